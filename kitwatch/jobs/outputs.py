@@ -1,0 +1,59 @@
+"""Where, under one root, each job publishes and where the next one looks for it."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from kitwatch import schemas
+from kitwatch.sources.history import History
+
+
+@dataclass(frozen=True)
+class Outputs:
+    """The layout of the output folder. Tables that staff open are CSV; the others are Parquet."""
+
+    spark: SparkSession
+    root: str
+
+    def path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
+
+    def daily_snapshots(self, daily_type: str) -> History:
+        return History(self.spark, self.path(f"summaries/{daily_type}"), schemas.DAILY_SUMMARIES)
+
+    def daily_csv_snapshots(self, daily_type: str) -> History:
+        path = self.path(f"summaries_csv/{daily_type}")
+        return History(self.spark, path, schemas.DAILY_SUMMARIES, "csv")
+
+    def export_snapshots(self, export_type: str) -> History:
+        return History(self.spark, self.path(f"exports/{export_type}"))
+
+    def rejected_files(self, selection: str) -> History:
+        path = self.path(f"quarantine/files/{selection}")
+        return History(self.spark, path, schemas.REJECTED_FILES)
+
+    @property
+    def rejected_summaries(self) -> History:
+        return History(self.spark, self.path("quarantine/summaries"), schemas.REJECTED_SUMMARIES)
+
+    @property
+    def wearable_overview(self) -> History:
+        return History(self.spark, self.path("wearable_overview"), schemas.WEARABLE_OVERVIEW, "csv")
+
+    @property
+    def hourly_coverage(self) -> History:
+        return History(self.spark, self.path("hourly_coverage"), schemas.HOURLY_COVERAGE, "csv")
+
+    @property
+    def hourly_handoff(self) -> str:
+        return self.path("handoff/hourly_coverage")
+
+    @property
+    def rosters(self) -> str:
+        return self.path("rosters")
+
+    @property
+    def reports(self) -> str:
+        return self.path("reports")

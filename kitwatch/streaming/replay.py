@@ -1,0 +1,33 @@
+"""Feeding an existing archive through the streaming jobs, to build up their tables."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kitwatch.functions.times import wall_time
+from kitwatch.runtime import spread
+from kitwatch.streaming.job import arrivals
+
+
+def split_by_arrival(rows: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:
+    """The rows stored before the first cut, between each two cuts, and from the last one on."""
+    before = [F.col("stored_at") < wall_time(cut) for cut in cuts]
+    bounds = zip([F.lit(False), *before], [*before, F.lit(True)])
+    return [rows.where(~before_start & before_end) for before_start, before_end in bounds]
+
+
+def replay(archive: DataFrame, folder: str, increments: int = 3) -> Iterator[DataFrame]:
+    """Land an archive's rows in ``folder`` in order of arrival, in parts of about equal size.
+
+    After each part this yields the stream over the folder, for a job to catch up with.
+    """
+    shares = [part / increments for part in range(increments)]
+    quantiles = archive.select(F.percentile_approx("stored_at", shares, 100)).first()[0]
+    starts = quantiles or [datetime.min] * increments
+    for part in split_by_arrival(archive, starts[1:]):
+        spread(part).write.mode("append").parquet(folder)
+        yield arrivals(archive.sparkSession, folder, archive.schema)
