@@ -22,7 +22,7 @@ class _Signal(NamedTuple):
 _SIGNALS = {
     "file_count": _Signal("ln(files)", 0.35),
     "file_size": _Signal("ln(mean_bytes)", 0.2),
-    "empty_files": _Signal("empty_files / (files + 1)", 0.1),
+    "empty_share": _Signal("empty_files / (files + 1)", 0.1),
     "arrival_time": _Signal("log1p(hours_off)", 1.0),
 }
 # The interquartile range of a normal distribution, in standard deviations.
