@@ -58,11 +58,6 @@ def _parse_object_array(text: Column, element_type: str) -> Column:
     return F.transform(F.array(parsed), elements_if_whole)[0]
 
 
-def field(record: Column, name: str) -> Column:
-    """A top-level field of a variant record; names are case-sensitive."""
-    return F.try_variant_get(record, f"$.{name}", "variant")
-
-
 def string_value(value: Column) -> Column:
     """A variant's text if it is a JSON string; other types are not converted."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
@@ -74,10 +69,29 @@ def integer_value(value: Column) -> Column:
 
 
 def object_entries(value: Column) -> Column:
-    """A variant as ``map<string,variant>`` if it is a JSON object."""
+    """A variant as ``map<string,variant>`` in order of name, if it is a JSON object."""
     return value.try_cast("map<string,variant>")
 
 
+def json_text(value: Column, entries: Column) -> Column:
+    """A variant as JSON without layout and with sorted names, given its ``object_entries``.
+
+    Spark renders a large object several times faster from a map than from a variant.
+    """
+    return F.coalesce(F.to_json(entries), F.to_json(value))
+
+
+def record_text(fields: Column) -> Column:
+    """``object_entries`` as JSON text that is the same for all equal records."""
+
+    def member(entry: Column) -> Column:
+        value = json_text(entry["value"], object_entries(entry["value"]))
+        return F.concat(F.to_json(entry["key"].cast("variant")), F.lit(":"), value)
+
+    members = F.array_join(F.transform(F.map_entries(fields), member), ",")
+    return F.concat(F.lit("{"), members, F.lit("}"))
+
+
 def json_type(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``."""
     spark_type = F.schema_of_variant(value)

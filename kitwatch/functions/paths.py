@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kitwatch.functions.text import blank_as_null, matches
-from kitwatch.functions.times import ISO_DATE, iso_date
+from kitwatch.functions.times import ISO_DATE, real_date
 
 
 def base_name(path: Column) -> Column:
@@ -15,19 +15,19 @@ def base_name(path: Column) -> Column:
 
 def iso_date_in(path: Column) -> Column:
     """The first ``yyyy-MM-dd`` in a path, so a folder's date beats the file name's."""
-    return iso_date(F.regexp_extract(path, ISO_DATE, 0))
+    return real_date(F.regexp_extract(path, ISO_DATE, 0))
 
 
 def folder_date_in(path: Column) -> Column:
     """The date of the first ``yyyy/MM/dd/`` folders in a path."""
-    folders = F.regexp_extract(path, "([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1)
-    return iso_date(F.replace(folders, F.lit("/"), F.lit("-")))
+    folders = F.regexp_extract(path, r"(\d{4}/\d\d/\d\d)/", 1)
+    return real_date(F.replace(folders, F.lit("/"), F.lit("-")))
 
 
 def imei_in(path: Column) -> Column:
     """The first 15 digits that stand directly before ``.txt``."""
     # Finding the ending and looking back is three times faster than trying at every digit.
-    return blank_as_null(F.regexp_extract(path, r"\.txt(?<=([0-9]{15})\.txt)", 1))
+    return blank_as_null(F.regexp_extract(path, r"\.txt(?<=(\d{15})\.txt)", 1))
 
 
 def is_under(path: Column, root: str) -> Column:

@@ -12,10 +12,12 @@ from kitwatch.functions.text import matches
 
 # Possessive quantifiers keep the match linear and off the call stack, however long the map is.
 _SPACE = r"[ \t\r\n]*+"
-_INTEGER = "-?+[0-9]{1,9}+"
+_INTEGER = r"-?+\d{1,9}+"
 _ENTRY = f"""(?:'{_INTEGER}'|"{_INTEGER}"){_SPACE}:{_SPACE}(?:{_INTEGER}|None|null){_SPACE}"""
 _EMPTY_MAP = rf"{_SPACE}\{{{_SPACE}\}}{_SPACE}"
-_FILLED_MAP = rf"{_SPACE}\{{{_SPACE}{_ENTRY}(?:,{_SPACE}{_ENTRY})*+\}}{_SPACE}"
+# Nearly every entry is written in one of two ways. Trying those first halves the time.
+_USUAL_ENTRY = r"""'\d{1,9}+': \d{1,9}+, |"\d{1,9}+":\d{1,9}+,"""
+_FILLED_MAP = rf"{_SPACE}\{{(?:{_USUAL_ENTRY}|{_SPACE}{_ENTRY}, ?+)*+{_SPACE}{_ENTRY}\}}{_SPACE}"
 
 
 def map_status(text: Column) -> Column:
@@ -30,7 +32,12 @@ def map_status(text: Column) -> Column:
 
 def reading_count(text: Column) -> Column:
     """How many entries of an ``ok`` map have a reading."""
-    return F.regexp_count(text, F.lit(f":{_SPACE}[-0-9]"))
+
+    def occurrences(character: str) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+    # Every entry has one colon, and both ways to write a missing reading have one "n".
+    return occurrences(":") - occurrences("n")
 
 
 def parse_sample_map(text: Column) -> Column:
@@ -39,9 +46,19 @@ def parse_sample_map(text: Column) -> Column:
     return F.from_json(as_json, "map<string,int>", {"allowNumericLeadingZeros": "true"})
 
 
+def entry_offsets(parsed: Column) -> Column:
+    return F.map_keys(parsed).cast("array<int>")
+
+
+def reading_instants(parsed: Column, start_epoch: Column) -> Column:
+    """The instants at which a parsed map has a reading, in the order written."""
+    with_reading = F.map_filter(parsed, lambda _, reading: reading.isNotNull())
+    return F.transform(F.map_keys(with_reading), lambda offset: start_epoch + offset.cast("int"))
+
+
 def readings_by_offset(parsed: Column) -> Column:
     """A parsed map as ``map<int,int>``; an offset written twice keeps its greatest reading."""
-    offsets = F.map_keys(parsed).cast("array<int>")
+    offsets = entry_offsets(parsed)
     readings = F.map_values(parsed)
     distinct_offsets = F.array_distinct(offsets)
 

@@ -26,9 +26,14 @@ def wall_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def real_date(digits: Column) -> Column:
+    """Text known to be shaped ``yyyy-MM-dd`` as a date; null if there is no such day or year."""
+    return F.replace(digits, F.lit("0000-"), F.lit("none")).try_cast("date")
+
+
 def iso_date(text: Column) -> Column:
-    """A real date written exactly ``yyyy-MM-dd``, else null. There is no year zero."""
-    return F.regexp_substr(text, F.lit(rf"\A(?!0000){ISO_DATE}\z")).try_cast("date")
+    """A real date written exactly ``yyyy-MM-dd``, else null."""
+    return real_date(F.regexp_extract(text, rf"\A{ISO_DATE}\z", 0))
 
 
 def hand_typed_time(text: Column) -> Column:
@@ -48,6 +53,11 @@ def wall_seconds(wall: Column) -> Column:
     return days * DAY + F.hour(wall) * HOUR + F.minute(wall) * 60 + F.second(wall)
 
 
+def seconds_into(day: Column, wall: Column) -> Column:
+    """The whole seconds from the midnight that starts a date to a wall time, as written."""
+    return wall_seconds(wall) - F.unix_date(day).cast("bigint") * DAY
+
+
 def from_wall_seconds(seconds: Column) -> Column:
     return wall_time(datetime(1970, 1, 1)) + seconds.cast("interval second")
 
@@ -64,9 +74,9 @@ def local_date(epoch: Column, zone: str) -> Column:
     return F.date_from_unix_date(F.floor(_local_seconds(epoch, zone) / DAY).cast("int"))
 
 
-def local_hour(epoch: Column, zone: str) -> Column:
-    """The wall-clock hour, 0 to 23; both passes of the repeated autumn hour get the same one."""
-    return (F.pmod(_local_seconds(epoch, zone), DAY) / HOUR).cast("int")
+def wall_hour(epoch: Column, zone: str) -> Column:
+    """Wall-clock hours since 1970; both passes of the repeated autumn hour get the same one."""
+    return F.floor(_local_seconds(epoch, zone) / HOUR).cast("int")
 
 
 def midnight_epoch(day: Column, zone: str) -> Column:

@@ -2,80 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from datetime import date
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.functions.times import wall_time
-from kitwatch.jobs.outputs import Outputs
 from kitwatch.operators import exports
 from kitwatch.runtime import materialize, run_together, spread, stage
-from kitwatch.settings import Settings
+from kitwatch.study import Study
 
 # Field names come from the data. Beyond this many, the rarer ones share one column.
 MAX_FIELD_COLUMNS = 2000
 OTHER_FIELDS = "other_fields"
 
 
-def quarantine_files(files: DataFrame, outputs: Outputs, selection: str, day: date) -> None:
+def _quarantine(study: Study, files: DataFrame, selection: str) -> None:
     """Keep the files of a selection that can't be repaired, so that somebody can look at them."""
-    outputs.rejected_files(selection).publish(exports.rejected_files(files), day)
+    history = study.outputs.rejected_files(selection)
+    history.publish(exports.rejected_files(files), study.settings.run_date)
 
 
-def screen_files(files: DataFrame, outputs: Outputs, day: date) -> DataFrame:
+def screen_files(study: Study) -> DataFrame:
     """Every file's ``status`` and ``record_count``; the rejected ones are quarantined as well."""
     verdicts = materialize(
-        exports.check_bodies(files).selectExpr(
+        exports.check_bodies(spread(study.table("export_files"))).selectExpr(
             "file_path", "status", "record_count", "if(status = 'rejected', body, NULL) AS body"
         )
     )
-    outputs.rejected_files("all_files").publish(verdicts.where("status = 'rejected'"), day)
+    quarantine = study.outputs.rejected_files("all_files")
+    quarantine.publish(verdicts.where("status = 'rejected'"), study.settings.run_date)
     return verdicts.drop("body")
 
 
-def consolidate_dailies(files: DataFrame, outputs: Outputs, settings: Settings) -> DataFrame:
-    """Publish the run date's snapshot of ``daily_files`` and return it as stored."""
-    history = outputs.daily_snapshots(settings.daily_type)
+def consolidate_dailies(study: Study) -> DataFrame:
+    """Publish the run date's snapshot of daily summaries and return it as stored."""
+    files, settings = study.daily_files, study.settings
+    history = study.outputs.daily_snapshots(settings.daily_type)
     run_together(
-        outputs.spark,
+        study.spark,
         lambda: history.publish(exports.daily_summaries(files), settings.run_date),
-        lambda: quarantine_files(files, outputs, settings.daily_type, settings.run_date),
+        lambda: _quarantine(study, files, settings.daily_type),
     )
     return history.read(settings.run_date)
 
 
-def publish_csv_snapshot(export_files: DataFrame, outputs: Outputs, settings: Settings) -> None:
+def publish_csv_snapshot(study: Study) -> None:
     """Publish the daily summaries as CSV, from the files that had arrived before the run time."""
-    arrived = export_files.where(F.col("stored_at") < wall_time(settings.run_time))
-    summaries = exports.daily_summaries(spread(exports.daily_files(arrived, settings)))
-    outputs.daily_csv_snapshots(settings.daily_type).publish(summaries, settings.run_date)
+    settings = study.settings
+    arrived = study.daily_files.where(F.col("stored_at") < wall_time(settings.run_time))
+    history = study.outputs.daily_csv_snapshots(settings.daily_type)
+    history.publish(exports.daily_summaries(arrived), settings.run_date)
 
 
-def consolidate_types(
-    files: DataFrame,
-    outputs: Outputs,
-    day: date,
-    export_types: Sequence[str] = exports.EXPORT_TYPES,
-) -> DataFrame:
-    """Publish a snapshot of ``typed_files`` per type, with a column per field; return the records.
+def consolidate_types(study: Study) -> DataFrame:
+    """Publish a snapshot per export type, with a column per field, and return all their records.
 
     All types are parsed and freed of repeats in one pass. Each snapshot then reads only its own
     partition of that result.
     """
+    files = study.typed_files
     records, _ = run_together(
-        outputs.spark,
+        study.spark,
         lambda: stage(exports.typed_records(files), "export_type"),
-        lambda: quarantine_files(files, outputs, "all_types", day),
+        lambda: _quarantine(study, files, "all_types"),
     )
 
     def publish(export_type: str) -> None:
-        of_type = records.where(F.col("export_type") == export_type)
-        outputs.export_snapshots(export_type).publish(column_per_field(of_type), day)
+        snapshot = column_per_field(records.where(F.col("export_type") == export_type))
+        study.outputs.export_snapshots(export_type).publish(snapshot, study.settings.run_date)
 
-    run_together(outputs.spark, *(partial(publish, name) for name in export_types))
+    run_together(study.spark, *(partial(publish, name) for name in exports.EXPORT_TYPES))
     return records
 
 

@@ -10,13 +10,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from kitwatch.jobs import consolidation, report, wearables
-from kitwatch.jobs.outputs import Outputs
 from kitwatch.study import Study
 
 log = logging.getLogger(__name__)
 
 
-def run_morning(study: Study, outputs: Outputs) -> DataFrame:
+def run_morning(study: Study) -> DataFrame:
     """Run the three stages for the study's run time and return the published report.
 
     Each stage reads what the one before has just stored, and a failure stops the run, so a report
@@ -24,11 +23,12 @@ def run_morning(study: Study, outputs: Outputs) -> DataFrame:
     its own output for the run date, whether that was complete or not.
     """
     with _stage("consolidation", study):
-        snapshot = consolidation.consolidate_dailies(study.daily_files, outputs, study.settings)
+        consolidation.consolidate_dailies(study)
     with _stage("wearable statistics", study):
-        wearables.publish_statistics(study.holders, snapshot, outputs, study.settings)
+        wearables.publish_statistics(study)
     with _stage("report", study):
-        return report.publish_report(study, wearables.read_handoff(outputs), outputs)
+        handoff = wearables.read_handoff(study)
+        return report.publish_report(study.with_tables(hourly_coverage=handoff))
 
 
 @contextmanager

@@ -5,75 +5,78 @@ from __future__ import annotations
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitwatch.functions.paths import folder_name
-from kitwatch.jobs.outputs import Outputs
 from kitwatch.operators import report
+from kitwatch.operators.loans import so_far, with_each_date
 from kitwatch.runtime import materialize, run_together
+from kitwatch.sources.store import Folder
 from kitwatch.sources.tables import empty_table, reader, write_partitions, write_table
 from kitwatch.study import Study
 
 _ROW_ORDER = ("participant_id", "sensor_type", "imei", "short_code", "email")
 
 
-def publish_report(study: Study, hourly: DataFrame, outputs: Outputs) -> DataFrame:
-    """Build the report from the study's sensor files and an hourly hand-off, and publish it."""
-    dates = report.sampled_dates(hourly)
-    rows = report.completeness_report(study.assignments, study.deliveries, dates)
-    return publish_matrices(rows, outputs)
+def publish_report(study: Study) -> DataFrame:
+    """Build the study's completeness report, publish it and return its rows."""
+    rows = report.completeness_report(study.assignments, study.deliveries, study.wearable_dates)
+    return publish_matrices(study, rows)
 
 
-def publish_matrices(rows: DataFrame, outputs: Outputs) -> DataFrame:
+def publish_matrices(study: Study, rows: DataFrame) -> DataFrame:
     """Replace the matrix of every batch in a report, and return the rows that were published.
 
     Each batch has its own date columns, so each needs its own write. The report is computed and
     sorted once; the writes only filter and project it, and their files are numbered in row order.
     """
-    labelled = rows.withColumn("batch", folder_name(F.col("batch_name")))
-    ordered = materialize(labelled.orderBy("batch", *map(F.asc_nulls_last, _ROW_ORDER)))
-    calendars = (
-        ordered.selectExpr("batch", "explode_outer(days) AS day")
-        .groupBy("batch")
-        .agg(F.collect_set("day"))
+    ordered = materialize(rows.orderBy("batch_name", *map(F.asc_nulls_last, _ROW_ORDER)))
+    dates = ordered.selectExpr("batch_name", "explode_outer(days) AS date")
+    if study.settings.all_loan_days:
+        loan_days = with_each_date(so_far(study.loans, study.settings.run_date))
+        dates = dates.unionByName(loan_days.select("batch_name", "date"))
+    calendars = dates.groupBy("batch_name").agg(
+        folder_name(F.col("batch_name")), F.collect_set("date")
     )
 
-    def publish(batch: str, dates: list[date]) -> None:
-        matrix = report.matrix(ordered.where(F.col("batch") == batch), dates)
-        write_table(matrix, f"{outputs.reports}/batch={batch}", "csv")
+    def publish(batch_name: str | None, folder: str, calendar: list[date]) -> None:
+        matrix = report.matrix(ordered.where(F.col("batch_name").eqNullSafe(batch_name)), calendar)
+        write_table(matrix, f"{study.outputs.reports}/batch={folder}", "csv")
 
-    run_together(outputs.spark, *(partial(publish, *batch) for batch in calendars.collect()))
-    return ordered.drop("batch")
+    Folder(study.spark, study.outputs.reports).create()
+    run_together(study.spark, *(partial(publish, *batch) for batch in calendars.collect()))
+    return ordered
 
 
-def describe_matrices(batch_names: DataFrame, outputs: Outputs) -> DataFrame:
+def describe_matrices(study: Study, batch_names: DataFrame) -> DataFrame:
     """The columns of the stored matrices of some batches, and how many cells of each are filled.
 
     All matrices are read in one scan, by position and with their headers as ordinary rows.
     """
-    spark = outputs.spark
+    spark, root = study.spark, study.outputs.reports
     header_start = ";".join(report.MATRIX_COLUMNS)
-    lines = spark.read.text(outputs.reports).where(F.col("value").startswith(header_start))
-    width = lines.selectExpr("max(size(split(value, ';')))").first()[0]
-    cells = [f"cell_{position}" for position in range(width)]
+    headers = spark.read.text(root).where(F.col("value").startswith(header_start))
+    width = headers.selectExpr("max(size(split(value, ';')))").first()[0]
+    cells = [f"cell_{place}" for place in range(width or len(report.MATRIX_COLUMNS))]
     columns = ", ".join(f"{name} string" for name in (*cells, "batch"))
     count_cell = cells[report.MATRIX_COLUMNS.index("total_files_present")]
     return (
         reader(spark, "csv")
-        .load(outputs.reports, schema=columns, header="false")
+        .load(root, schema=columns, header="false")
         .selectExpr(
             "batch",
             f"{count_cell} = 'total_files_present' AS is_header",
             f"posexplode(array({', '.join(cells)})) AS (place, cell)",
         )
+        .where("cell IS NOT NULL")
         .groupBy("batch", "place")
         .agg(
-            F.expr("get(collect_set(if(is_header, cell, NULL)), 0) AS column_name"),
-            F.expr("count_if(NOT is_header AND cell IS NOT NULL) AS filled_cells"),
-            F.expr("count_if(NOT is_header) AS matrix_rows"),
+            F.expr("max(cell) FILTER (WHERE is_header) AS column_name"),
+            F.expr("count_if(NOT is_header) AS filled_cells"),
         )
-        .where("column_name IS NOT NULL")
+        # Every row has a total, so the fullest column is as long as the matrix.
+        .withColumn("matrix_rows", F.max("filled_cells").over(Window.partitionBy("batch")))
         .join(batch_names.distinct().withColumn("batch", folder_name(F.col("batch_name"))), "batch")
         .selectExpr(
             "batch_name", "column_name", "place + 1 AS position", "filled_cells", "matrix_rows"
@@ -81,21 +84,20 @@ def describe_matrices(batch_names: DataFrame, outputs: Outputs) -> DataFrame:
     )
 
 
-def backfill_counts(study: Study, outputs: Outputs, first_run: date, last_run: date) -> DataFrame:
+def backfill_counts(study: Study, first_run: date, last_run: date) -> DataFrame:
     """Store, under each run date of a range, the file counts that its run would have shown."""
     if first_run > last_run:
         raise ValueError(f"the range of run dates ends before it starts: {first_run}, {last_run}")
-    spark, path = outputs.spark, outputs.path("file_counts")
-    counts = report.counts_as_seen(
-        study.loans, study.inventory, first_run, last_run, study.settings.run_time.time()
-    )
-    counts = materialize(counts)
+    spark, path = study.spark, study.outputs.file_counts
+    loans, daily_at = materialize(study.loans), study.settings.run_time.time()
+    counts = report.counts_as_seen(loans, study.inventory, first_run, last_run, daily_at)
     write_partitions(counts, path, "run_date")
 
-    # A date without rows isn't touched by that write, but its earlier counts must go as well.
-    filled = {day for (day,) in counts.select("run_date").distinct().collect()}
+    # Dates before the first loan have no rows to write, but their earlier counts must go as well.
+    first_sent = loans.select(F.min("sent_at")).first()[0] or date.max
+    nothing = empty_table(spark, counts.drop("run_date").schema)
     for offset in range((last_run - first_run).days + 1):
-        if (day := first_run + timedelta(days=offset)) not in filled:
-            write_table(empty_table(spark, counts.drop("run_date").schema), f"{path}/run_date={day}")
+        if (day := first_run + timedelta(days=offset)) < first_sent:
+            write_table(nothing, f"{path}/run_date={day}")
     stored = spark.read.schema(counts.schema).parquet(path).select(counts.columns)
     return stored.where(F.col("run_date").between(first_run, last_run))

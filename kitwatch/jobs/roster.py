@@ -2,31 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.functions.paths import folder_name
-from kitwatch.jobs.outputs import Outputs
-from kitwatch.schemas import ENROLMENT, ROSTER
-from kitwatch.sources.tables import read_table, reader, write_partitions
+from kitwatch.runtime import materialize
+from kitwatch.sources.tables import write_partitions
+from kitwatch.study import Study
 
 
-def load_enrolment(spark: SparkSession, path: str, batch_name: str | None = None) -> DataFrame:
-    """Load an enrolment CSV as text. Give ``batch_name`` for the export of a single batch."""
-    defaults = None if batch_name is None else {"batch_name": batch_name, "remark": None}
-    return read_table(spark, path, ENROLMENT, "csv", defaults=defaults)
+def publish_rosters(study: Study) -> DataFrame:
+    """Replace the CSV roster of each of the study's batches, and return the rows published.
 
-
-def publish_rosters(roster: DataFrame, outputs: Outputs) -> None:
-    """Write each batch's roster as CSV. Batches that aren't in ``roster`` keep theirs."""
-    by_batch = roster.withColumn("batch", folder_name(F.col("batch_name")))
-    write_partitions(by_batch.hint("rebalance", "batch"), outputs.rosters, "batch", "csv")
-
-
-def read_rosters(outputs: Outputs, batch_name: str | None = None) -> DataFrame:
-    """The published roster of one batch, or those of all."""
-    rosters = reader(outputs.spark, "csv").schema(f"{ROSTER.toDDL()}, batch string")
-    rows = rosters.load(outputs.rosters)
-    if batch_name is not None:
-        rows = rows.where(F.col("batch") == folder_name(F.lit(batch_name)))
+    Other batches keep theirs. Give ``outputs.rosters`` as the location of ``roster`` to use them.
+    """
+    by_batch = study.roster.withColumn("batch", folder_name(F.col("batch_name")))
+    rows = materialize(by_batch.hint("rebalance", "batch"))
+    write_partitions(rows, study.outputs.rosters, "batch", "csv")
     return rows.drop("batch")

@@ -5,46 +5,28 @@ Both merges keep an extreme per key, so the order of increments and replays make
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from kitwatch.jobs.outputs import Outputs
 from kitwatch.operators import exports, inventory
-from kitwatch.runtime import spread
-from kitwatch.schemas import DAILY_SUMMARIES, DATE, LONG, TEXT, WALL_TIME, layout
-from kitwatch.settings import Settings
-from kitwatch.sources.incremental import IncrementalTable, period_of
-
-INVENTORY = layout(
-    file_path=TEXT,
-    family=TEXT,
-    imei=TEXT,
-    file_date=DATE,
-    first_stored_at=WALL_TIME,
-    last_stored_at=WALL_TIME,
-    size_bytes=LONG,
-)
+from kitwatch.schemas import DAILY_SUMMARIES, INVENTORY
+from kitwatch.sources.incremental import IncrementalTable
+from kitwatch.study import Study
 
 
-def stored_inventory(outputs: Outputs, settings: Settings) -> IncrementalTable:
-    period = period_of(F.col("file_date"), settings.storage_period)
-    return IncrementalTable(outputs.spark, outputs.path("inventory"), INVENTORY, period)
+def stored_inventory(study: Study) -> IncrementalTable:
+    path, period = study.outputs.path("inventory"), study.settings.storage_period
+    return IncrementalTable(study.spark, path, INVENTORY, "file_date", period)
 
 
-def merge_listing(listing: DataFrame, outputs: Outputs, settings: Settings) -> None:
-    """Insert the new paths among some listing rows, and update the known ones."""
-    files = inventory.device_inventory(inventory.uploads(listing, settings))
-    stored_inventory(outputs, settings).merge(files, inventory.combine_inventory)
+def merge_listing(study: Study) -> None:
+    """Insert the new paths in the study's ``device_listing``, and update the known ones."""
+    stored_inventory(study).merge(study.inventory, inventory.combine_inventory)
 
 
-def current_summaries(outputs: Outputs, settings: Settings) -> IncrementalTable:
-    period = period_of(F.col("calendar_date"), settings.storage_period)
-    path = outputs.path("current_summaries")
-    return IncrementalTable(outputs.spark, path, DAILY_SUMMARIES, period)
+def current_summaries(study: Study) -> IncrementalTable:
+    path, period = study.outputs.path("current_summaries"), study.settings.storage_period
+    return IncrementalTable(study.spark, path, DAILY_SUMMARIES, "calendar_date", period)
 
 
-def merge_exports(export_files: DataFrame, outputs: Outputs, settings: Settings) -> None:
-    """Insert the new wearable days in some export files, and replace versions that they beat."""
-    records = exports.daily_records(spread(exports.daily_files(export_files, settings)))
-    table = current_summaries(outputs, settings)
-    table.merge(exports.fullest_summaries(records), exports.fullest_summaries)
+def merge_exports(study: Study) -> None:
+    """Insert the new wearable days in the study's ``export_files``, and replace beaten versions."""
+    fullest = exports.fullest_summaries(exports.daily_records(study.daily_files))
+    current_summaries(study).merge(fullest, exports.fullest_summaries)

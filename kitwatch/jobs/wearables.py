@@ -8,89 +8,84 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.functions.paths import folder_name
-from kitwatch.jobs.outputs import Outputs
 from kitwatch.operators import exports, samples, snapshots, wearables
-from kitwatch.runtime import materialize, run_together, spread
+from kitwatch.runtime import run_together, spread
 from kitwatch.schemas import HOURLY_COVERAGE, TYPED_SNAPSHOTS
-from kitwatch.settings import Settings
 from kitwatch.sources.store import Folder
 from kitwatch.sources.tables import write_partitions, write_table
+from kitwatch.study import Study
 
 
-def publish_overview(
-    holders: DataFrame, summaries: DataFrame, outputs: Outputs, day: date
-) -> DataFrame:
-    """Publish the days reported per holder under ``day`` and return them as stored."""
-    outputs.wearable_overview.publish(wearables.wearable_overview(holders, summaries), day)
-    return outputs.wearable_overview.read(day)
-
-
-def quarantine_summaries(summaries: DataFrame, outputs: Outputs, day: date) -> DataFrame:
-    """Keep the summaries with unusable samples under ``day`` and return them as stored."""
-    outputs.rejected_summaries.publish(samples.rejected_summaries(summaries), day)
-    return outputs.rejected_summaries.read(day)
+def publish_statistics(study: Study) -> None:
+    """Publish the overview and the hourly coverage of the newest consolidated snapshot."""
+    settings = study.settings
+    snapshot = study.outputs.daily_snapshots(settings.daily_type).read_latest(settings.run_date)
+    summaries = exports.as_summaries(spread(snapshot))
+    run_together(
+        study.spark,
+        lambda: publish_overview(study, summaries),
+        lambda: publish_hourly_coverage(study, summaries, settings.run_date),
+    )
 
 
-def replace_handoff(holders: DataFrame, summaries: DataFrame, outputs: Outputs, zone: str) -> None:
-    """Count samples per holder and hour into the table that the report reads."""
-    profiles = wearables.day_profiles(samples.sample_days(summaries, zone), zone)
-    write_table(wearables.hourly_coverage(holders, profiles), outputs.hourly_handoff)
+def publish_overview(study: Study, summaries: DataFrame) -> DataFrame:
+    """Publish the days reported per holder under the run date and return them as stored."""
+    history, day = study.outputs.wearable_overview, study.settings.run_date
+    history.publish(wearables.wearable_overview(study.holders, summaries), day)
+    return history.read(day)
 
 
-def read_handoff(outputs: Outputs) -> DataFrame:
-    """The hourly hand-off. One whose write didn't finish is refused, not taken for silence."""
-    if not Folder(outputs.spark, outputs.hourly_handoff).has("_SUCCESS"):
-        raise FileNotFoundError(f"there is no finished hand-off at {outputs.hourly_handoff}")
-    return outputs.spark.read.schema(HOURLY_COVERAGE).parquet(outputs.hourly_handoff)
-
-
-def publish_hourly_coverage(
-    holders: DataFrame,
-    summaries: DataFrame,
-    outputs: Outputs,
-    settings: Settings,
-    snapshot_date: date | None = None,
-) -> DataFrame:
+def publish_hourly_coverage(study: Study, summaries: DataFrame, snapshot_date: date) -> DataFrame:
     """Replace the hand-off, keep a dated CSV copy, and set the unusable summaries aside."""
-    run_together(
-        outputs.spark,
-        lambda: replace_handoff(holders, summaries, outputs, settings.zone),
-        lambda: quarantine_summaries(summaries, outputs, snapshot_date or settings.run_date),
+    hourly, _ = run_together(
+        study.spark,
+        lambda: replace_handoff(study, summaries),
+        lambda: quarantine_summaries(study, summaries, snapshot_date),
     )
-    hourly = read_handoff(outputs)
-    outputs.hourly_coverage.publish(hourly, settings.run_date)
+    study.outputs.hourly_coverage.publish(hourly, study.settings.run_date)
     return hourly
 
 
-def publish_statistics(
-    holders: DataFrame, snapshot: DataFrame, outputs: Outputs, settings: Settings
-) -> None:
-    """Publish the overview and the hourly coverage of a consolidated snapshot."""
-    holders, summaries = materialize(holders), exports.with_sample_text(spread(snapshot))
-    run_together(
-        outputs.spark,
-        lambda: publish_overview(holders, summaries, outputs, settings.run_date),
-        lambda: publish_hourly_coverage(holders, summaries, outputs, settings),
-    )
+def quarantine_summaries(study: Study, summaries: DataFrame, snapshot_date: date) -> DataFrame:
+    """Keep a snapshot's summaries with unusable samples under its date; return them as stored."""
+    history = study.outputs.rejected_summaries
+    history.publish(samples.rejected_summaries(summaries), snapshot_date)
+    return history.read(snapshot_date)
+
+
+def replace_handoff(study: Study, summaries: DataFrame) -> DataFrame:
+    """Count samples per holder and hour into the table that the report reads, and return it."""
+    zone = study.settings.zone
+    profiles = wearables.day_profiles(samples.sample_days(summaries, zone), zone)
+    write_table(wearables.hourly_coverage(study.holders, profiles), study.outputs.hourly_handoff)
+    return read_handoff(study)
+
+
+def read_handoff(study: Study) -> DataFrame:
+    """The hourly hand-off. One whose write didn't finish is refused, not taken for silence."""
+    path = study.outputs.hourly_handoff
+    if not Folder(study.spark, path).has("_SUCCESS"):
+        raise FileNotFoundError(f"there is no finished hand-off at {path}")
+    return study.spark.read.schema(HOURLY_COVERAGE).parquet(path)
 
 
-def publish_samples(summaries: DataFrame, outputs: Outputs, zone: str) -> DataFrame:
-    """Store one row per token and instant in time order, and return the table.
+def publish_samples(study: Study) -> DataFrame:
+    """Store the newest snapshot as one row per token and instant in time order, and return it.
 
     Ranges are cut on both columns, so a token with very many samples spans several files.
     """
-    path = outputs.path("heart_rate_samples")
-    rows = samples.heart_rate_samples(summaries, zone)
+    path = study.outputs.path("heart_rate_samples")
+    rows = samples.heart_rate_samples(study.summaries, study.settings.zone)
     write_table(rows.orderBy("token", "sample_epoch"), path)
-    return outputs.spark.read.schema(rows.schema).parquet(path)
+    return study.spark.read.schema(rows.schema).parquet(path)
 
 
-def convert_text_snapshots(snapshot_rows: DataFrame, outputs: Outputs) -> DataFrame:
-    """Store text snapshots as a typed table with a folder per ``snapshot``, and return it."""
-    path = outputs.path("typed_snapshots")
-    counted = snapshots.with_reading_counts(snapshots.typed_summaries(snapshot_rows))
-    rows = snapshots.with_sample_maps(counted).select(
+def convert_text_snapshots(study: Study) -> DataFrame:
+    """Store the text snapshots as a typed table with a folder per ``snapshot``, and return it."""
+    path = study.outputs.path("typed_snapshots")
+    summaries = snapshots.typed_summaries(spread(study.table("snapshot_rows")))
+    rows = snapshots.with_sample_maps(snapshots.with_reading_counts(summaries)).select(
         *TYPED_SNAPSHOTS.names, folder_name(F.col("snapshot_path")).alias("snapshot")
     )
     write_partitions(rows, path, "snapshot")
-    return outputs.spark.read.schema(rows.schema).parquet(path)
+    return study.spark.read.schema(rows.schema).parquet(path)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitwatch.functions.times import DAY, HOUR, wall_seconds
+from kitwatch.functions.times import DAY, HOUR, seconds_into
 from kitwatch.operators.inventory import DEVICE_DAY
 from kitwatch.runtime import materialize
 from kitwatch.schemas import DEVICE
@@ -37,7 +37,7 @@ def anomaly_scores(inventory: DataFrame, threshold: float = 3.5, min_days: int =
     days, if it has ``min_days``, and finds those that change. ``score`` is the greater, and
     ``signal`` says what drove it. ``hours_off`` is how far outside their day files came on average.
     """
-    since_midnight = wall_seconds(F.col("first_stored_at")) - F.expr(f"unix_date(file_date) * {DAY}L")
+    since_midnight = seconds_into(F.col("file_date"), F.col("first_stored_at"))
     seconds_off = F.greatest(-since_midnight, since_midnight - DAY, F.lit(0))
     days = materialize(
         inventory.where("file_date IS NOT NULL")
@@ -56,20 +56,12 @@ def anomaly_scores(inventory: DataFrame, threshold: float = 3.5, min_days: int =
     own = days.groupBy(*DEVICE).agg(
         *(F.expr(f"if(count(*) >= {min_days}, median({n}), NULL) AS own_{n}") for n in _SIGNALS)
     )
-
-    def strongest_deviation(median: str) -> str:
-        deviations = (
-            f"struct(abs({name} - {median.format(name)}) / greatest({signal.least_spread}D,"
-            f" (fleet_{name}[2] - fleet_{name}[0]) / {_QUARTILE_RANGE}) AS score, '{name}' AS signal)"
-            for name, signal in _SIGNALS.items()
-        )
-        return f"greatest({', '.join(deviations)})"
-
+    from_fleet = [_deviation(name, F.col(f"fleet_{name}")[1]) for name in _SIGNALS]
+    from_own = [_deviation(name, F.col(f"own_{name}")) for name in _SIGNALS]
     return (
         days.join(fleet, "family")
         .join(own, list(DEVICE))
-        .withColumn("fleet", F.expr(strongest_deviation("fleet_{}[1]")))
-        .withColumn("own", F.expr(strongest_deviation("own_{}")))
+        .withColumns({"fleet": F.greatest(*from_fleet), "own": F.greatest(*from_own)})
         .withColumn("worst", F.greatest("fleet", "own"))
         .selectExpr(
             *DEVICE_DAY,
@@ -83,3 +75,11 @@ def anomaly_scores(inventory: DataFrame, threshold: float = 3.5, min_days: int =
             f"worst.score > {threshold} AS is_anomaly",
         )
     )
+
+
+def _deviation(name: str, median: Column) -> Column:
+    """How far a signal lies from a median, in its family's robust standard deviations."""
+    quartiles = F.col(f"fleet_{name}")
+    spread = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE
+    score = F.abs(F.col(name) - median) / F.greatest(spread, F.lit(_SIGNALS[name].least_spread))
+    return F.struct(score.alias("score"), F.lit(name).alias("signal"))

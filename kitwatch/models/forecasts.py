@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kitwatch.runtime import materialize
@@ -30,7 +30,7 @@ def next_day_silence(loan_days: DataFrame, training_end: date) -> DataFrame:
     The longer a sensor has been silent, the less likely it is to come back, and kits that are kept
     beyond the measurement week tend to be switched off. Steps on both counts let the model see it.
     """
-    before = Window.partitionBy(*LOAN).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    before = _earlier_dates(LOAN)
     cases = (
         _with_track_records(loan_days)
         .withColumns(
@@ -82,6 +82,10 @@ def loan_yield(loan_days: DataFrame, training_end: date) -> DataFrame:
     )
 
 
+def _earlier_dates(owner: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*owner).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _with_track_records(loan_days: DataFrame) -> DataFrame:
     """Add the share of measurement-week days that the device and the holder missed before."""
     days = materialize(
@@ -90,7 +94,7 @@ def _with_track_records(loan_days: DataFrame) -> DataFrame:
     extended = days
     for owner, keys in (("device", DEVICE), ("holder", ("participant_id",))):
         # The window runs over one row per date, however many loans an owner has at once.
-        before = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+        before = _earlier_dates(keys)
         missed, expected = (F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("missed", "all"))
         records = (
             days.groupBy(*keys, "date")

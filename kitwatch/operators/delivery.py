@@ -1,6 +1,6 @@
 """Delivery day by day: which days of a loan have data, and the patterns in those that don't.
 
-*Loan days* are the rows of ``loan_day_status``. Windows here run over the days of one loan or kit,
+*Loan days* are the rows of ``mark_loan_days``. Windows here run over the days of one loan or kit,
 or over one row per date, so the calendar bounds them however many files there are.
 """
 
@@ -21,17 +21,23 @@ from kitwatch.schemas import DEVICE, KIT, LOAN, SENSOR_TYPES, WEARABLE_TYPE
 _STATUS = "if(present, 'present', 'missing') AS status"
 
 
-def loan_day_status(loans: DataFrame, device_days: DataFrame, today: date) -> DataFrame:
-    """Every date up to ``today`` of every assigned loan, as ``present`` or ``missing``."""
-    delivered = device_days.selectExpr(*DEVICE, "file_date AS date", "files", "true AS present")
+def mark_loan_days(loans: DataFrame, active_days: DataFrame, today: date) -> DataFrame:
+    """Every ``date`` up to ``today`` of every assigned loan, and whether it is ``present``."""
+    delivered = active_days.withColumns({"date": F.col("file_date"), "present": F.lit(True)})
     return (
         with_each_date(so_far(loans.where("imei IS NOT NULL"), today))
-        .join(delivered, [*DEVICE, "date"], "left")
-        .fillna({"files": 0, "present": False})
+        .join(delivered.drop("file_date"), [*DEVICE, "date"], "left")
+        .fillna({"present": False})
         .selectExpr("*", "datediff(date, sent_at) + 1 AS day_number", _STATUS)
     )
 
 
+def loan_day_status(loans: DataFrame, device_days: DataFrame, today: date) -> DataFrame:
+    """The loan days with their number of ``files``, as ``present`` or ``missing``."""
+    days = mark_loan_days(loans, device_days, today).fillna(0, ["files"])
+    return days.select(*LOAN, "date", "day_number", "files", "status")
+
+
 def wearable_day_status(
     loans: DataFrame, holders: DataFrame, participant_days: DataFrame, today: date
 ) -> DataFrame:

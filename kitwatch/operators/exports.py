@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.functions import json_records
-from kitwatch.functions.json_records import field, integer_value, object_entries, string_value
+from kitwatch.functions.json_records import integer_value, object_entries, string_value
 from kitwatch.functions.paths import base_name, iso_date_in
 from kitwatch.functions.times import iso_date
 from kitwatch.operators.frames import with_parsed
@@ -42,6 +42,8 @@ STEPS_FIELD = "steps"
 SAMPLES_FIELD = "timeOffsetHeartRateSamples"
 
 LINEAGE = ("file_name", "file_date")
+# The two columns of JSON text that together hold the whole of a daily summary.
+PAYLOAD = ("samples", "other_fields")
 
 
 def with_lineage(files: DataFrame) -> DataFrame:
@@ -107,27 +109,32 @@ def rejected_files(files: DataFrame) -> DataFrame:
     return check_bodies(files).where("status = 'rejected'").select("file_path", "body")
 
 
-def _payloads(files: DataFrame) -> DataFrame:
-    """One row per record, as a variant ``payload``. A rejected file gives none, not even a part."""
+def _records(files: DataFrame) -> DataFrame:
+    """One row per record, with a map of its ``fields``. A rejected file gives not even a part."""
     # Without this, a name that occurs twice in one object would reject the whole file.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     records = json_records.parse_records(json_records.repair_body(F.col("body")))
-    return files.withColumn("payload", F.explode(records))
+    return files.withColumn("fields", F.explode(records)).withColumn(
+        "fields", object_entries(F.col("fields"))
+    )
 
 
 def daily_records(files: DataFrame) -> DataFrame:
     """The records of ``daily_files``, repeats included, whole and with their main fields typed."""
-    payload = F.col("payload")
-    return _payloads(files).select(
-        string_value(field(payload, TOKEN_FIELD)).alias("token"),
-        iso_date(string_value(field(payload, DATE_FIELD))).alias("calendar_date"),
-        integer_value(field(payload, START_FIELD)).alias("start_epoch"),
-        integer_value(field(payload, STEPS_FIELD)).alias("steps"),
-        F.array_size(F.map_keys(object_entries(field(payload, SAMPLES_FIELD)))).alias(
-            "sample_entries"
-        ),
-        *LINEAGE,
-        F.to_json(payload).alias("record"),
+    fields, entries = F.col("fields"), F.col("entries")
+    return (
+        _records(files)
+        .withColumn("entries", object_entries(fields[SAMPLES_FIELD]))
+        .select(
+            string_value(fields[TOKEN_FIELD]).alias("token"),
+            iso_date(string_value(fields[DATE_FIELD])).alias("calendar_date"),
+            integer_value(fields[START_FIELD]).alias("start_epoch"),
+            integer_value(fields[STEPS_FIELD]).alias("steps"),
+            F.array_size(F.map_keys(entries)).alias("sample_entries"),
+            *LINEAGE,
+            json_records.json_text(fields[SAMPLES_FIELD], entries).alias("samples"),
+            F.to_json(F.map_filter(fields, lambda k, _: k != SAMPLES_FIELD)).alias("other_fields"),
+        )
     )
 
 
@@ -136,14 +143,9 @@ def daily_summaries(files: DataFrame) -> DataFrame:
     return daily_records(files).distinct()
 
 
-def with_sample_text(summaries: DataFrame) -> DataFrame:
-    """Give ``daily_records`` the ``samples`` text that the wearable operators read."""
-    value = F.from_json("record", f"{SAMPLES_FIELD} string")[SAMPLES_FIELD]
-    # Text that merely looks like a map gets its quotes back, so that it is judged to be bad.
-    text = F.when(F.col("sample_entries").isNotNull(), value).otherwise(
-        F.concat(F.lit('"'), value, F.lit('"'))
-    )
-    return summaries.withColumn("samples", text).drop("record")
+def as_summaries(records: DataFrame) -> DataFrame:
+    """``daily_records`` as the wearable operators read them: a JSON null is a missing map."""
+    return records.withColumn("samples", F.expr("nullif(samples, 'null')")).drop("other_fields")
 
 
 def fullest_summaries(summaries: DataFrame) -> DataFrame:
@@ -151,7 +153,7 @@ def fullest_summaries(summaries: DataFrame) -> DataFrame:
 
     Ties are broken all the way down, so the winner doesn't depend on the order of arrival.
     """
-    ranking = F.struct("sample_entries", "file_date", "file_name", "steps", "start_epoch", "record")
+    ranking = F.struct("sample_entries", "file_date", "file_name", "steps", "start_epoch", *PAYLOAD)
     return (
         summaries.dropna(subset=["token", "calendar_date"])
         .groupBy("token", "calendar_date")
@@ -163,15 +165,15 @@ def fullest_summaries(summaries: DataFrame) -> DataFrame:
 
 def typed_records(files: DataFrame) -> DataFrame:
     """The distinct records of ``typed_files``. A file that serves two types is parsed once."""
-    payload = F.col("payload")
+    fields = F.col("fields")
     return (
-        _payloads(files)
+        _records(files)
         .select(
             F.explode("export_types").alias("export_type"),
             *LINEAGE,
-            string_value(field(payload, TOKEN_FIELD)).alias("token"),
-            F.size(object_entries(payload)).alias("field_count"),
-            F.to_json(payload).alias("record"),
+            string_value(fields[TOKEN_FIELD]).alias("token"),
+            F.size(fields).alias("field_count"),
+            json_records.record_text(fields).alias("record"),
         )
         .distinct()
     )

@@ -27,24 +27,45 @@ def uploads(listing: DataFrame, settings: Settings) -> DataFrame:
     return parse_paths(listing, settings).where("family IS NOT NULL AND imei IS NOT NULL")
 
 
-def device_inventory(uploaded: DataFrame) -> DataFrame:
-    """One row per file, with its first and last arrival and its latest size."""
-    return combine_inventory(
-        uploaded.selectExpr(
-            *FILE, "stored_at AS first_stored_at", "stored_at AS last_stored_at", "size_bytes"
-        )
+def device_inventory(listing: DataFrame, settings: Settings) -> DataFrame:
+    """One row per sensor file, with its first and last arrival and its latest size.
+
+    Rows are shuffled by path, which spreads a device that floods the store over all tasks. Paths
+    are parsed afterwards, so the shuffle carries nothing that can be derived from them.
+    """
+    arrivals = listing.selectExpr(
+        "file_path", "stored_at AS first_stored_at", "stored_at AS last_stored_at", "size_bytes"
     )
+    files = uploads(_per_file(arrivals, "file_path"), settings)
+    return files.select(*FILE, "first_stored_at", "last_stored_at", "size_bytes")
 
 
 def combine_inventory(rows: DataFrame) -> DataFrame:
     """Fold inventory rows of the same file into one. Order and repeats make no difference."""
-    return rows.groupBy(*FILE).agg(
-        F.expr("min(first_stored_at) AS first_stored_at"),
-        F.expr("max(last_stored_at) AS last_stored_at"),
-        F.expr("max(struct(last_stored_at, size_bytes)).size_bytes AS size_bytes"),
+    return _per_file(rows, *FILE)
+
+
+def _per_file(rows: DataFrame, *keys: str) -> DataFrame:
+    # Finding the latest size takes a sort. Paths begin alike, so their hash sorts much faster.
+    return (
+        rows.groupBy(F.xxhash64("file_path").alias("hash"), *keys)
+        .agg(
+            F.expr("min(first_stored_at) AS first_stored_at"),
+            F.expr("max(last_stored_at) AS last_stored_at"),
+            F.expr("max(struct(last_stored_at, size_bytes)).size_bytes AS size_bytes"),
+        )
+        .drop("hash")
     )
 
 
+def active_days(uploaded: DataFrame) -> DataFrame:
+    """The distinct devices and dates of some ``uploads``, null dates included.
+
+    Repeats don't matter to whether a day has a file, so no path has to be shuffled for this.
+    """
+    return uploaded.select(*DEVICE_DAY).distinct()
+
+
 def device_days(inventory: DataFrame) -> DataFrame:
     """One row per device and ``file_date``, null included.
 

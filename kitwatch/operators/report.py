@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitwatch.functions.times import ascending_range, date_list, first_run_after
@@ -103,16 +103,26 @@ def matrix(report: DataFrame, dates: Sequence[date]) -> DataFrame:
     return report.selectExpr(*MATRIX_COLUMNS, *cells)
 
 
-def week_matrix(report: DataFrame, batches: DataFrame, length: int = 8) -> DataFrame:
+def week_matrix(
+    assignments: DataFrame,
+    deliveries: DataFrame,
+    wearable_dates: DataFrame,
+    batches: DataFrame,
+    length: int = 8,
+) -> DataFrame:
     """All batches side by side: a row per kit and role, a column per day since the send date."""
+    worn = assignments.select(*KIT).distinct().join(wearable_dates, "participant_id", "left")
     cells = (
         f"if(array_contains(days, send_date + {n}), '{PRESENT_MARK}', NULL) AS day_{n + 1}"
         for n in range(length)
     )
     in_week = f"filter(days, day -> datediff(day, send_date) BETWEEN 0 AND {length - 1})"
     return (
-        report.select(*ROLE, "days")
-        .distinct()
+        deliveries.selectExpr(*ROLE, "file_date AS date")
+        .unionByName(worn.selectExpr(*KIT, f"'{WEARABLE_TYPE}' AS sensor_type", "date"))
+        .unionByName(assignments.select(*ROLE), allowMissingColumns=True)
+        .groupBy(*ROLE)
+        .agg(F.collect_set("date").alias("days"))
         .join(batches, "batch_name", "left")
         .selectExpr(*ROLE, *cells, f"size(days) - size({in_week}) AS other_days")
     )
@@ -123,28 +133,32 @@ def counts_as_seen(
 ) -> DataFrame:
     """Each loan's counts as every run in a range would have seen them, from one pass over files.
 
-    A run sees a file that arrived before it started and isn't dated after it.
+    A run sees a file that arrived before it started and isn't dated after it. Files are counted
+    under the first run that sees them, and a running total over a loan's runs does the rest.
     """
-
-    def each_run_since(rows: DataFrame, column: str) -> DataFrame:
-        runs = ascending_range(F.greatest(column, F.lit(first_run)), F.lit(last_run))
-        return rows.dropna(subset=[column]).withColumn("run_date", F.explode(runs))
-
-    seen_from = F.greatest(
+    first_seen = F.greatest(
         first_run_after(F.col("first_stored_at"), daily_at), "file_date", F.lit(first_run)
     )
-    arrivals = inventory.groupBy(*DEVICE_DAY, seen_from.alias("seen_from")).count()
-    run_loan = ("run_date", *LOAN)
-    seen = (
-        each_run_since(join_covering_loans(arrivals, loans, last_run), "seen_from")
-        .groupBy(*run_loan)
-        .agg(
-            F.expr("sum(count) AS total_files_present"),
-            F.expr("count(DISTINCT file_date) AS days_present"),
-            F.expr("max(file_date) AS last_file_date"),
+    arrivals = inventory.groupBy(*DEVICE_DAY, first_seen.alias("run_date")).count()
+    gains = join_covering_loans(arrivals.where(F.col("run_date") <= last_run), loans, last_run)
+    run_dates = ascending_range(F.greatest("sent_at", F.lit(first_run)), F.lit(last_run))
+    runs = loans.where("sent_at IS NOT NULL").select(F.explode(run_dates).alias("run_date"), *LOAN)
+    so_far = Window.partitionBy(*LOAN).orderBy("run_date")
+    return (
+        runs.unionByName(gains, allowMissingColumns=True)
+        .groupBy("run_date", *LOAN)
+        .agg(F.expr("coalesce(sum(count), 0) AS files"), F.collect_set("file_date").alias("dates"))
+        .withColumns(
+            {
+                "files": F.sum("files").over(so_far),
+                "dates": F.array_distinct(F.flatten(F.collect_list("dates").over(so_far))),
+            }
+        )
+        .selectExpr(
+            "run_date",
+            *LOAN,
+            "files AS total_files_present",
+            "CAST(size(dates) AS bigint) AS days_present",
+            "array_max(dates) AS last_file_date",
         )
-    )
-    expected = each_run_since(loans, "sent_at").select(*run_loan)
-    return join_same(expected, seen, run_loan, "left").fillna(
-        0, ["total_files_present", "days_present"]
     )

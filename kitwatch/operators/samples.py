@@ -1,20 +1,23 @@
 """Unpacking heart-rate series, and what can be said about them without knowing who wore them.
 
 The input is *summaries*: rows with ``token``, ``calendar_date``, ``start_epoch`` and the text of
-``samples``, from a text snapshot or from consolidated exports.
+``samples``, from a text snapshot or from consolidated exports. Samples stay packed in arrays
+wherever they can, because a row per sample is a hundred times as many rows to shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitwatch.functions.sample_maps import map_status, parse_sample_map
-from kitwatch.functions.times import local_date, local_time
+from kitwatch.functions.sample_maps import map_status, parse_sample_map, reading_instants
+from kitwatch.functions.times import HOUR, local_date, local_time
 from kitwatch.operators.frames import with_parsed
 from kitwatch.runtime import materialize
 
 SESSION_GAP_SECONDS = 1800
+# Up to this many series of one day are merged as whole arrays; more are merged instant by instant.
+PACKED_SERIES = 32
 
 
 def with_map_status(summaries: DataFrame) -> DataFrame:
@@ -39,21 +42,23 @@ def usable_summaries(summaries: DataFrame) -> DataFrame:
     return with_map_status(placed).where("map_status = 'ok'").drop("map_status")
 
 
-def map_entries(summaries: DataFrame) -> DataFrame:
-    """One row per entry of a usable map, with its ``sample_epoch`` and ``heart_rate`` or null."""
+def _series(summaries: DataFrame) -> DataFrame:
+    """The ``instants`` with a reading of each usable summary."""
+    instants = reading_instants(parse_sample_map(F.col("samples")), F.col("start_epoch"))
+    return usable_summaries(summaries).select("token", "start_epoch", instants.alias("instants"))
+
+
+def readings(summaries: DataFrame) -> DataFrame:
+    """``token, sample_epoch, heart_rate`` of every reading; a resent instant appears again."""
     entry = F.explode(parse_sample_map(F.col("samples"))).alias("offset", "heart_rate")
     return (
         usable_summaries(summaries)
-        .select("*", entry)
-        .withColumn("sample_epoch", F.expr("start_epoch + CAST(offset AS int)"))
+        .select("token", "start_epoch", entry)
+        .where("heart_rate IS NOT NULL")
+        .selectExpr("token", "start_epoch + CAST(offset AS int) AS sample_epoch", "heart_rate")
     )
 
 
-def readings(summaries: DataFrame) -> DataFrame:
-    """The ``map_entries`` with a reading; an instant that was resent appears again."""
-    return map_entries(summaries).where("heart_rate IS NOT NULL")
-
-
 def heart_rate_samples(summaries: DataFrame, zone: str) -> DataFrame:
     """One row per token and instant, with its greatest reading and whether resends disagree."""
     return (
@@ -67,54 +72,73 @@ def heart_rate_samples(summaries: DataFrame, zone: str) -> DataFrame:
     )
 
 
+def _only_date(zone: str) -> Column:
+    """The local date of a series' ``instants`` if they all share one, else null."""
+    first, last = (local_date(end("instants"), zone) for end in (F.array_min, F.array_max))
+    return F.when(first == last, first)
+
+
 def token_dates(summaries: DataFrame, zone: str) -> DataFrame:
     """The local dates on which each token has a sample."""
-    day = local_date(F.col("sample_epoch"), zone).alias("date")
-    return readings(summaries).select("token", day).distinct()
+    telling = F.when(_only_date(zone).isNull(), F.col("instants")).otherwise(
+        F.slice("instants", 1, 1)
+    )
+    return (
+        _series(summaries)
+        .select("token", F.explode(telling).alias("instant"))
+        .select("token", local_date(F.col("instant"), zone).alias("date"))
+        .distinct()
+    )
 
 
-def sample_days(summaries: DataFrame, zone: str, owner: str = "token") -> DataFrame:
-    """One row per ``owner`` and local ``date``, with its distinct ``instants`` in order.
+def sample_days(summaries: DataFrame, zone: str) -> DataFrame:
+    """One row per token and local ``date``, with its distinct ``instants`` in order."""
+    own_date = local_date(F.col("start_epoch") + 12 * HOUR, zone).alias("own_date")
+    crowded = summaries.groupBy("token", own_date).count().where(f"count > {PACKED_SERIES}")
+    series = _series(summaries).select("*", own_date).join(crowded, ["token", "own_date"], "left")
+    packed = F.col("count").isNull() & (_only_date(zone) == F.col("own_date"))
+    return merge_series(series, "token", packed, zone)
 
-    A day has at most 90,000 seconds, which bounds the set however often it is resent. Sets are
-    merged before the shuffle, so it moves packed arrays instead of a row per sample.
+
+def merge_series(series: DataFrame, owner: str, packed: Column, zone: str) -> DataFrame:
+    """Unite arrays of ``instants`` into one per ``owner`` and local ``date``.
+
+    ``packed`` may hold only for arrays within one date, and for at most ``PACKED_SERIES`` of a
+    day. The others are taken apart, and a day has no more than 90,000 seconds. That bounds the
+    state of a day however often it is resent, and the sets are merged before the shuffle too.
     """
-    day = local_date(F.col("sample_epoch"), zone).alias("date")
+    parts = F.when(packed, F.array("instants")).otherwise(
+        F.transform("instants", lambda instant: F.array(instant))
+    )
     return (
-        readings(summaries)
-        .groupBy(owner, day)
-        .agg(F.expr("sort_array(collect_set(sample_epoch)) AS instants"))
+        series.select(owner, F.explode(parts).alias("part"))
+        .groupBy(owner, local_date(F.col("part")[0], zone).alias("date"))
+        .agg(F.expr("sort_array(array_distinct(flatten(collect_set(part)))) AS instants"))
     )
 
 
-def each_instant(days: DataFrame) -> DataFrame:
-    """Unpack ``sample_days`` into a row per ``sample_epoch``, keeping their partitioning."""
-    return days.withColumn("sample_epoch", F.explode("instants")).drop("instants")
-
-
 def steps_between(instants: str) -> str:
     """SQL for the differences between the neighbours in a sorted array."""
     later = f"slice({instants}, 2, size({instants}))"
     return f"transform({later}, (instant, i) -> instant - {instants}[i])"
 
 
-def sample_spans(instants: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Summarise distinct instants by slots of ``gap`` seconds; a slot never holds two sessions."""
-    return (
-        instants.groupBy("token", "date", F.floor(F.col("sample_epoch") / gap))
-        .agg(
-            F.expr("min(sample_epoch) AS first_epoch"),
-            F.expr("max(sample_epoch) AS last_epoch"),
-            F.expr("count(*) AS samples"),
-        )
-        .select("token", "first_epoch", "last_epoch", "samples")
-    )
+def day_spans(days: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Cut each of the ``sample_days`` wherever it pauses for more than ``gap`` seconds."""
+    follows_on = f"get(instants, i) - get(instants, i - 1) <= {gap}"
+    cuts = f"filter(sequence(0, size(instants)), i -> ({follows_on}) IS NOT TRUE)"
+    spans = """
+        transform(slice(cuts, 2, size(cuts)), (cut, n) -> struct(
+            instants[cuts[n]] AS first_epoch,
+            instants[cut - 1] AS last_epoch,
+            CAST(cut - cuts[n] AS bigint) AS samples))"""
+    return days.withColumn("cuts", F.expr(cuts)).select("token", F.inline(F.expr(spans)))
 
 
 def merge_spans(spans: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Join a token's spans that overlap or lie at most ``gap`` seconds apart.
 
-    The window sees spans, of which a token has 48 a day at the usual gap, never samples.
+    The window sees spans, of which a token has at most 48 a day at the usual gap, never samples.
     """
     in_order = Window.partitionBy("token").orderBy("first_epoch", "last_epoch")
     reach = F.max("last_epoch").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -134,7 +158,7 @@ def merge_spans(spans: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
 def wear_sessions(days: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Unbroken periods of wear in ``sample_days``, each with the pause that came before it."""
     previous_end = F.lag("last_epoch").over(Window.partitionBy("token").orderBy("first_epoch"))
-    sessions = merge_spans(sample_spans(each_instant(days), gap), gap)
+    sessions = merge_spans(day_spans(days, gap), gap)
     return sessions.withColumn("gap_before", F.col("first_epoch") - previous_end)
 
 

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitwatch.functions.times import DAY, wall_seconds
+from kitwatch.functions.times import seconds_into
 from kitwatch.operators.samples import steps_between
 from kitwatch.runtime import materialize
 
@@ -21,7 +21,7 @@ def daily_device_sketches(uploads: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the devices that delivered, per family and ``file_date``."""
     return (
         uploads.where("file_date IS NOT NULL")
-        .groupBy("family", "file_date")
+        .groupBy("file_date", "family")
         .agg(F.hll_sketch_agg("imei", _SKETCH_BITS).alias("sketch"))
     )
 
@@ -41,11 +41,9 @@ def active_devices(sketches: DataFrame) -> DataFrame:
 
 def upload_delay(inventory: DataFrame) -> DataFrame:
     """Quantiles of the seconds from the start of a file's day to its arrival, per month."""
-    day_start = F.unix_date("file_date").cast("bigint") * DAY
-    delay = wall_seconds(F.col("first_stored_at")) - day_start
     return (
         inventory.where("file_date IS NOT NULL")
-        .withColumn("delay", delay)
+        .withColumn("delay", seconds_into(F.col("file_date"), F.col("first_stored_at")))
         .groupBy("family", F.expr("trunc(CAST(first_stored_at AS date), 'month') AS month"))
         .agg(
             F.expr("count(*) AS files"),
@@ -84,7 +82,8 @@ def sample_intervals(days: DataFrame) -> DataFrame:
     """Quantiles of the seconds between a token's neighbouring samples, from ``sample_days``.
 
     Intervals within a day are found where the day is stored. Only its first and last instant go
-    through the per-token window that finds the intervals between days.
+    through the per-token window that finds the intervals between days. A wearable has few
+    different intervals, so their histogram is smaller than a sketch would be, and exact.
     """
     days = materialize(days)
     within = days.selectExpr("token", f"explode({steps_between('instants')}) AS seconds")
@@ -94,12 +93,17 @@ def sample_intervals(days: DataFrame) -> DataFrame:
         .select("token", (F.col("first_epoch") - previous_end).alias("seconds"))
         .dropna()
     )
+    token = Window.partitionBy("token")
+    share_up_to = F.sum("count").over(token.orderBy("seconds")) / F.sum("count").over(token)
     return (
         within.unionByName(between)
+        .groupBy("token", "seconds")
+        .count()
+        .withColumn("share", share_up_to)
         .groupBy("token")
         .agg(
-            F.expr("count(*) AS intervals"),
-            F.percentile_approx("seconds", [0.5, 0.95], _QUANTILE_ACCURACY).alias("q"),
+            F.expr("sum(count) AS intervals"),
+            F.expr("min(seconds) FILTER (WHERE share >= 0.5) AS p50"),
+            F.expr("min(seconds) FILTER (WHERE share >= 0.95) AS p95"),
         )
-        .selectExpr("token", "intervals", "q[0] AS p50", "q[1] AS p95")
     )

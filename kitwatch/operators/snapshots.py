@@ -20,29 +20,25 @@ class Snapshot(NamedTuple):
     date: date
 
 
-def list_snapshots(rows: DataFrame) -> DataFrame:
+def list_snapshots(rows: DataFrame, newest: Snapshot | None) -> DataFrame:
     """One row per stored snapshot, with the date in its path and its number of rows."""
     sizes = rows.groupBy("snapshot_path").agg(F.count("*").alias("row_count"))
     dated = iso_date_in(F.col("snapshot_path")).alias("snapshot_date")
-    return sizes.select("snapshot_path", dated, "row_count")
+    return sizes.select("snapshot_path", dated, "row_count", _belongs_to(newest).alias("is_latest"))
 
 
-def newest_snapshot(snapshots: DataFrame, name: str, before: date | None = None) -> Snapshot | None:
+def newest_snapshot(paths: DataFrame, name: str, before: date | None = None) -> Snapshot | None:
     """The latest dated snapshot whose file name starts with ``name``; on a tie, the first path."""
-    candidates = snapshots.where(base_name(F.col("snapshot_path")).startswith(name))
+    path = F.col("snapshot_path")
+    named = paths.where(base_name(path).startswith(name))
+    candidates = named.select(path, iso_date_in(path).alias("day")).dropna()
     if before is not None:
-        candidates = candidates.where(F.col("snapshot_date") < before)
-    newest = (
-        candidates.select("snapshot_path", "snapshot_date")
-        .dropna()
-        .orderBy(F.desc("snapshot_date"), "snapshot_path")
-        .first()
-    )
+        candidates = candidates.where(F.col("day") < before)
+    newest = candidates.orderBy(F.desc("day"), path).first()
     return newest and Snapshot(*newest)
 
 
-def belongs_to(snapshot: Snapshot | None) -> Column:
-    """A literal test of the path, which the scan can use to skip the other snapshots."""
+def _belongs_to(snapshot: Snapshot | None) -> Column:
     return F.col("snapshot_path") == snapshot.path if snapshot else F.lit(False)
 
 
@@ -75,7 +71,7 @@ def with_sample_maps(summaries: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_diff(rows: DataFrame, old: Snapshot | None, new: Snapshot | None) -> DataFrame:
+def snapshot_diff(summaries: DataFrame, old: Snapshot | None, new: Snapshot | None) -> DataFrame:
     """The wearable days whose fullest summary appeared, vanished or changed size between two."""
     change = """
         CASE WHEN old_readings IS NULL THEN 'added'
@@ -83,12 +79,12 @@ def snapshot_diff(rows: DataFrame, old: Snapshot | None, new: Snapshot | None) -
              WHEN new_readings > old_readings THEN 'grown'
              ELSE 'shrunk' END AS change"""
     return (
-        with_reading_counts(typed_summaries(rows.where(belongs_to(old) | belongs_to(new))))
+        with_reading_counts(summaries)
         .dropna(subset=["token", "calendar_date"])
         .groupBy("token", "calendar_date")
         .agg(
-            F.max(F.when(belongs_to(old), F.col("readings"))).alias("old_readings"),
-            F.max(F.when(belongs_to(new), F.col("readings"))).alias("new_readings"),
+            F.max(F.when(_belongs_to(old), F.col("readings"))).alias("old_readings"),
+            F.max(F.when(_belongs_to(new), F.col("readings"))).alias("new_readings"),
         )
         .where("NOT old_readings <=> new_readings")
         .selectExpr("token", "calendar_date", change, "old_readings", "new_readings")

@@ -21,11 +21,9 @@ def identity_groups(accounts: DataFrame, links: DataFrame) -> DataFrame:
     A group is ``ambiguous`` if its wearable data could belong to more than one person.
     """
     link = "'link:' || link_id AS a"
-    edges = (
-        without_blanks(accounts)
-        .selectExpr(link, "'token:' || token AS b")
-        .unionByName(without_blanks(links).selectExpr(link, "'participant:' || participant_id AS b"))
-    )
+    to_tokens = without_blanks(accounts).selectExpr(link, "'token:' || token AS b")
+    to_people = without_blanks(links).selectExpr(link, "'participant:' || participant_id AS b")
+    edges = to_tokens.unionByName(to_people)
     nodes = materialize(
         edges.selectExpr("explode(array(a, b)) AS node")
         .dropna()

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitwatch.functions.times import HOUR, local_date, local_hour, midnight_epoch
+from kitwatch.functions.sample_maps import entry_offsets, parse_sample_map
+from kitwatch.functions.times import HOUR, midnight_epoch, wall_hour
 from kitwatch.operators import samples
 from kitwatch.operators.roster import without_blanks
 from kitwatch.runtime import materialize
-from kitwatch.schemas import HOURLY_COVERAGE, WEARABLE_OVERVIEW
+from kitwatch.schemas import WEARABLE_OVERVIEW
 
 HOURS = range(24)
 
@@ -46,49 +47,59 @@ def day_profiles(days: DataFrame, zone: str) -> DataFrame:
     """``sample_days`` as ``counts``: 24 numbers of samples, one per wall-clock hour."""
     counts = ", ".join(f"count_if(hour = {hour})" for hour in HOURS)
     return (
-        samples.each_instant(days)
-        .withColumn("hour", local_hour(F.col("sample_epoch"), zone))
+        days.select("token", "date", F.explode("instants").alias("instant"))
+        .withColumn("hour", F.pmod(wall_hour(F.col("instant"), zone), len(HOURS)))
         .groupBy("token", "date")
         .agg(F.expr(f"array({counts}) AS counts"))
     )
 
 
+def _each_hour(held_profiles: DataFrame) -> DataFrame:
+    hours = F.posexplode("counts").alias("hour", "measurements")
+    return held_profiles.select("participant_id", "token", "date", hours)
+
+
 def holder_hours(holders: DataFrame, profiles: DataFrame) -> DataFrame:
     """24 rows per holder and date with samples, the empty hours included."""
-    return holders.join(profiles, "token").select(
-        "participant_id", "token", "date", F.posexplode("counts").alias("hour", "measurements")
-    )
+    return _each_hour(holders.join(profiles, "token"))
 
 
 def hourly_coverage(holders: DataFrame, profiles: DataFrame) -> DataFrame:
     """``holder_hours``, plus one otherwise empty row for each participant without any sample."""
-    profiles = materialize(profiles)
-    sampled = holders.join(profiles.select("token").distinct(), "token")
-    placeholders = holders.select("participant_id").subtract(sampled.select("participant_id"))
-    hours = holder_hours(holders, profiles)
-    return hours.unionByName(placeholders, allowMissingColumns=True).select(HOURLY_COVERAGE.names)
+    held = materialize(holders.join(profiles, "token", "left"))
+    placeholders = (
+        held.groupBy("participant_id")
+        .agg(F.count("date").alias("days"))
+        .where("days = 0")
+        .select("participant_id")
+    )
+    return _each_hour(held).unionByName(placeholders, allowMissingColumns=True)
 
 
 def hourly_counts_per_summary(holders: DataFrame, summaries: DataFrame, zone: str) -> DataFrame:
-    """Readings per hour counted within each summary, so that a longer resend adds a second row."""
-    epoch = F.col("sample_epoch")
-    # Identical copies are dropped first, which leaves start and digest to identify a summary.
-    version = ["token", "start_epoch", "digest"]
-    versions = (
-        summaries.withColumn("digest", F.expr("unhex(sha2(samples, 256))"))
-        .groupBy(version)
-        .agg(F.any_value("samples").alias("samples"))
-    )
+    """Readings per hour counted within each summary, so that a longer resend adds a second row.
+
+    The counting happens inside a summary's own row; only distinct hourly results are shuffled.
+    """
+    start = F.col("start_epoch")
+    hours = F.transform(entry_offsets(F.col("parsed")), lambda at: wall_hour(start + at, zone))
+    read_hours = "zip_with(hours, map_values(parsed), (hour, reading) -> nvl2(reading, hour, NULL))"
     return (
-        samples.map_entries(versions)
-        .groupBy(
-            *version, local_date(epoch, zone).alias("date"), local_hour(epoch, zone).alias("hour")
-        )
-        .agg(F.count("heart_rate").alias("measurements"))
-        .select("token", "date", "hour", "measurements")
+        samples.usable_summaries(summaries)
+        .withColumn("parsed", parse_sample_map(F.col("samples")))
+        .withColumn("hours", hours)
+        .withColumn("read_hours", F.expr(read_hours))
+        .withColumn("at", F.explode(F.array_distinct("hours")))
+        .selectExpr("token", "at", "size(read_hours) - size(array_remove(read_hours, at)) AS read")
         .distinct()
         .join(holders, "token")
-        .select(HOURLY_COVERAGE.names)
+        .selectExpr(
+            "participant_id",
+            "token",
+            "date_from_unix_date(CAST(floor(at / 24) AS int)) AS date",
+            "pmod(at, 24) AS hour",
+            "CAST(read AS bigint) AS measurements",
+        )
     )
 
 
@@ -130,15 +141,17 @@ def hour_of_day_profile(hours: DataFrame) -> DataFrame:
     )
 
 
-def day_coverage(holders: DataFrame, summaries: DataFrame, zone: str) -> DataFrame:
+def day_coverage(holders: DataFrame, days: DataFrame, zone: str) -> DataFrame:
     """The share of each local day's elapsed hours with a sample, and its longest silence.
 
-    Hours are counted from local midnight, so the days of clock changes have 23 or 25.
+    The ``sample_days`` of a participant's tokens are taken together. Hours are counted from local
+    midnight, so the days of clock changes have 23 or 25.
     """
-    held = summaries.join(holders.hint("shuffle_hash"), "token")
+    token_counts = holders.groupBy("participant_id").count()
+    held = days.join(holders.join(token_counts, "participant_id"), "token")
     hour_numbers = f"transform(instants, instant -> (instant - day_start) div {HOUR})"
     return (
-        samples.sample_days(held, zone, owner="participant_id")
+        samples.merge_series(held, "participant_id", F.col("count") <= samples.PACKED_SERIES, zone)
         .withColumns(
             {
                 "day_start": midnight_epoch(F.col("date"), zone),

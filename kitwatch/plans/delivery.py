@@ -5,72 +5,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kitwatch.operators import delivery, wearables
-from kitwatch.plans.panel import SETTINGS, open_study
-from kitwatch.schemas import LOAN
+from kitwatch.plans.panel import PANEL
+from kitwatch.settings import Settings
 from kitwatch.study import Study
 
 
 def _wearable_days(study: Study) -> DataFrame:
     totals = wearables.participant_days(study.holders, study.sample_days)
-    return delivery.wearable_day_status(study.loans, study.holders, totals, SETTINGS.run_date)
+    return delivery.wearable_day_status(study.loans, study.holders, totals, study.settings.run_date)
 
 
-def loan_day_status(spark: SparkSession, folder: str) -> DataFrame:
+def loan_day_status(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Every day of every sensor loan so far, as present or missing."""
-    days = open_study(spark, folder).loan_days
-    return days.select(*LOAN, "date", "day_number", "files", "status")
+    study = Study(spark, folder, settings)
+    return delivery.loan_day_status(study.loans, study.device_days, settings.run_date)
 
 
-def wearable_day_status(spark: SparkSession, folder: str) -> DataFrame:
+def wearable_day_status(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Every kit day of a wearer as present or missing, and their days outside any kit."""
-    return _wearable_days(open_study(spark, folder))
+    return _wearable_days(Study(spark, folder, settings))
 
 
-def morning_call_list(spark: SparkSession, folder: str) -> DataFrame:
+def morning_call_list(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Whom to contact today, because a sensor that they still hold has gone quiet."""
-    study = open_study(spark, folder)
-    return delivery.morning_call_list(study.assignments, study.loan_days, SETTINGS.run_date)
+    study = Study(spark, folder, settings)
+    return delivery.morning_call_list(study.assignments, study.loan_days, settings.run_date)
 
 
-def delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def delivery_gaps(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The stretches of missing days in loans: late starts, dropouts and interruptions."""
-    return delivery.delivery_gaps(open_study(spark, folder).loan_days)
+    return delivery.delivery_gaps(Study(spark, folder, settings).loan_days)
 
 
-def completeness_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def completeness_rollup(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The share of expected days with data per batch and device type, with subtotals."""
-    study = open_study(spark, folder)
+    study = Study(spark, folder, settings)
     return delivery.completeness_rollup(study.loan_days, _wearable_days(study))
 
 
-def loan_day_curve(spark: SparkSession, folder: str) -> DataFrame:
+def loan_day_curve(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """How delivery rises and falls over the days of a loan, per sensor type."""
-    return delivery.loan_day_curve(open_study(spark, folder).loan_days)
+    return delivery.loan_day_curve(Study(spark, folder, settings).loan_days)
 
 
-def full_kit_days(spark: SparkSession, folder: str) -> DataFrame:
+def full_kit_days(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Per kit, the days on which all its devices delivered, which are the ones analyses can use."""
-    study = open_study(spark, folder)
+    study = Study(spark, folder, settings)
     return delivery.full_kit_days(
-        study.loans, study.loan_days, study.wearable_dates, SETTINGS.run_date
+        study.loans, study.loan_days, study.wearable_dates, settings.run_date
     )
 
 
-def fleet_daily_delivery(spark: SparkSession, folder: str) -> DataFrame:
+def fleet_daily_delivery(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The daily share of lent devices that deliver, with a flag on outages of a whole family."""
-    return delivery.fleet_daily_delivery(open_study(spark, folder).loan_days)
+    return delivery.fleet_daily_delivery(Study(spark, folder, settings).loan_days)
 
 
-def device_track_record(spark: SparkSession, folder: str) -> DataFrame:
+def device_track_record(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Each device's record over all its loans, to choose which to repair or retire."""
-    return delivery.device_track_record(open_study(spark, folder).loan_days)
+    return delivery.device_track_record(Study(spark, folder, settings).loan_days)
 
 
-def late_filled_days(spark: SparkSession, folder: str) -> DataFrame:
+def late_filled_days(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The loan days that a report showed as missing only because their files were late."""
-    return delivery.late_filled_days(open_study(spark, folder).deliveries, SETTINGS.run_time.time())
+    deliveries = Study(spark, folder, settings).deliveries
+    return delivery.late_filled_days(deliveries, settings.run_time.time())
 
 
-def empty_file_days(spark: SparkSession, folder: str) -> DataFrame:
+def empty_file_days(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The loan days that the report shows as present although their files hold nothing."""
-    return delivery.empty_file_days(open_study(spark, folder).deliveries)
+    return delivery.empty_file_days(Study(spark, folder, settings).deliveries)

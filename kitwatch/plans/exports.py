@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import date, datetime, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,54 +10,63 @@ from pyspark.sql import functions as F
 
 from kitwatch.jobs import consolidation, upserts
 from kitwatch.operators import exports
-from kitwatch.plans.panel import SETTINGS, fresh_outputs, open_study
-from kitwatch.runtime import run_together, spread
+from kitwatch.plans.panel import EXPORT_CUTS, PANEL
+from kitwatch.runtime import run_together, scratch_folder, spread
+from kitwatch.settings import Settings
 from kitwatch.sources.trees import read_tree, write_tree
 from kitwatch.streaming.replay import split_by_arrival
+from kitwatch.study import Study
 
 
-def export_tree_load(spark: SparkSession, folder: str) -> DataFrame:
+def export_tree_load(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Unpack the export archive into a folder tree, and list that tree with sizes and checksums."""
-    root = fresh_outputs(spark).path("export_files")
-    write_tree(spread(open_study(spark, folder).table("export_files")), root)
-    return exports.with_lineage(read_tree(spark, root, SETTINGS.zone)).selectExpr(
+    root = scratch_folder(spark, "exports")
+    write_tree(spread(Study(spark, folder, settings).table("export_files")), root)
+    return exports.with_lineage(read_tree(spark, root, settings.zone)).selectExpr(
         "file_path", "file_name", "size_bytes", "sha2(body, 256) AS body_sha256"
     )
 
 
-def export_file_selection(spark: SparkSession, folder: str) -> DataFrame:
+def export_file_selection(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
     """Every export file with its lineage, and why the daily consolidation takes or skips it."""
-    paths = open_study(spark, folder).table("export_files").select("file_path")
-    return exports.selection(paths, SETTINGS.daily_type, SETTINGS.start_date)
+    paths = Study(spark, folder, settings).table("export_files").select("file_path")
+    return exports.selection(paths, settings.daily_type, settings.start_date)
 
 
-def export_body_repair(spark: SparkSession, folder: str) -> DataFrame:
+def export_body_repair(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Whether each export is sound, repairable or rejected; the rejected ones are quarantined."""
-    files = spread(open_study(spark, folder).table("export_files"))
-    return consolidation.screen_files(files, fresh_outputs(spark), SETTINGS.run_date)
+    return consolidation.screen_files(Study(spark, folder, settings))
 
 
-def daily_exports_consolidate(spark: SparkSession, folder: str) -> DataFrame:
+def daily_exports_consolidate(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
     """Publish the run date's snapshot of daily summaries, and return its typed columns."""
-    files = open_study(spark, folder).daily_files
-    return consolidation.consolidate_dailies(files, fresh_outputs(spark), SETTINGS).drop("record")
+    return consolidation.consolidate_dailies(Study(spark, folder, settings)).drop(*exports.PAYLOAD)
 
 
-def all_exports_consolidate(spark: SparkSession, folder: str) -> DataFrame:
+def all_exports_consolidate(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
     """Publish a snapshot of each of the eight export types, whatever their fields."""
-    files = open_study(spark, folder).typed_files
-    return consolidation.consolidate_types(files, fresh_outputs(spark), SETTINGS.run_date)
+    return consolidation.consolidate_types(Study(spark, folder, settings))
 
 
-def snapshot_publish_rerun(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish three mornings' CSV snapshots, redo the middle one, and summarise the history."""
-    files, outputs = open_study(spark, folder).table("export_files"), fresh_outputs(spark)
-    publish = partial(consolidation.publish_csv_snapshot, files, outputs)
-    mornings = [replace(SETTINGS, run_time=SETTINGS.run_time - timedelta(ago)) for ago in (2, 1, 0)]
+def snapshot_publish_rerun(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
+    """Publish three mornings' CSV snapshots, and summarise the history after a rerun.
+
+    The rerun narrows yesterday's snapshot to its last week of exports.
+    """
+    study, publish = Study(spark, folder, settings), consolidation.publish_csv_snapshot
+    mornings = [study.with_settings(run_time=settings.run_time - timedelta(n)) for n in (2, 1, 0)]
     run_together(spark, *(partial(publish, morning) for morning in mornings))
-    publish(replace(mornings[1], start_date=date(2026, 1, 22)))
+    publish(mornings[1].with_settings(start_date=mornings[1].settings.run_date - timedelta(7)))
     return (
-        outputs.daily_csv_snapshots(SETTINGS.daily_type)
+        study.outputs.daily_csv_snapshots(settings.daily_type)
         .read_all()
         .groupBy("snapshot_date", "file_date")
         .agg(
@@ -69,21 +77,20 @@ def snapshot_publish_rerun(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def summary_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def summary_upsert(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Build the table of each wearable day's fullest summary from three increments."""
-    outputs = fresh_outputs(spark)
-    cuts = [datetime(2025, 10, 26), datetime(2026, 1, 26)]
-    for increment in split_by_arrival(open_study(spark, folder).table("export_files"), cuts):
-        upserts.merge_exports(increment, outputs, SETTINGS)
-    return upserts.current_summaries(outputs, SETTINGS).read().drop("record")
+    study = Study(spark, folder, settings)
+    for increment in split_by_arrival(study.table("export_files"), EXPORT_CUTS):
+        upserts.merge_exports(study.with_tables(export_files=increment))
+    return upserts.current_summaries(study).read().drop(*exports.PAYLOAD)
 
 
-def export_field_drift(spark: SparkSession, folder: str) -> DataFrame:
+def export_field_drift(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The fields of each export type, with the JSON types they have had and when."""
-    return exports.field_drift(exports.typed_records(open_study(spark, folder).typed_files))
+    return exports.field_drift(exports.typed_records(Study(spark, folder, settings).typed_files))
 
 
-def export_type_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def export_type_coverage(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Which of the export types arrive for each participant, and over which period."""
-    study = open_study(spark, folder)
+    study = Study(spark, folder, settings)
     return exports.type_coverage(study.holders, exports.typed_records(study.typed_files))

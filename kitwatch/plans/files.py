@@ -2,82 +2,83 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kitwatch.jobs import upserts
 from kitwatch.operators import attribution, inventory, sketches
-from kitwatch.operators.loans import join_covering_loans
-from kitwatch.plans.panel import SETTINGS, fresh_outputs, open_study
+from kitwatch.plans.panel import LISTING_CUTS, PANEL
 from kitwatch.schemas import LOAN
+from kitwatch.settings import Settings
 from kitwatch.sources.tables import write_table
 from kitwatch.streaming.replay import split_by_arrival
+from kitwatch.study import Study
 
 
-def device_inventory(spark: SparkSession, folder: str) -> DataFrame:
+def device_inventory(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Every sensor file with the device and day that its path names."""
-    return open_study(spark, folder).inventory.select(*inventory.FILE, "first_stored_at")
+    return Study(spark, folder, settings).inventory.select(*inventory.FILE, "first_stored_at")
 
 
-def inventory_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def inventory_upsert(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Build the stored inventory from three increments, one of which is delivered twice."""
-    outputs = fresh_outputs(spark)
-    cuts = [datetime(2026, 1, 1), datetime(2026, 1, 26)]
-    first, second, third = split_by_arrival(open_study(spark, folder).listing, cuts)
+    study = Study(spark, folder, settings)
+    first, second, third = split_by_arrival(study.table("device_listing"), LISTING_CUTS)
     for increment in (first, second, third, second):
-        upserts.merge_listing(increment, outputs, SETTINGS)
-    return upserts.stored_inventory(outputs, SETTINGS).read()
+        upserts.merge_listing(study.with_tables(device_listing=increment))
+    return upserts.stored_inventory(study).read()
 
 
-def listing_path_audit(spark: SparkSession, folder: str) -> DataFrame:
+def listing_path_audit(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Usable and unusable paths per day of arrival, so that a change in naming gets noticed."""
-    return inventory.audit_paths(open_study(spark, folder).listing, SETTINGS)
+    return inventory.audit_paths(Study(spark, folder, settings).listing, settings)
 
 
-def upload_bursts(spark: SparkSession, folder: str) -> DataFrame:
+def upload_bursts(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The device days with far more files than usual, which inflate the report's totals."""
-    return inventory.upload_bursts(open_study(spark, folder).device_days)
+    return inventory.upload_bursts(Study(spark, folder, settings).device_days)
 
 
-def loan_files(spark: SparkSession, folder: str) -> DataFrame:
+def loan_files(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Every sensor file with each kit that held its device on its day."""
-    study = open_study(spark, folder)
-    files = join_covering_loans(study.inventory, study.loans, SETTINGS.run_date)
-    return files.select(*LOAN, "file_path", "file_date", "first_stored_at")
+    study = Study(spark, folder, settings)
+    return study.on_loan(study.inventory).select(*LOAN, "file_path", "file_date", "first_stored_at")
 
 
-def silent_devices(spark: SparkSession, folder: str) -> DataFrame:
+def silent_devices(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The loans without any file, and the likely reason."""
-    study = open_study(spark, folder)
-    return attribution.silent_devices(study.loans, study.device_days)
+    study = Study(spark, folder, settings)
+    return attribution.silent_devices(study.loans, study.active_days)
 
 
-def unattributed_files(spark: SparkSession, folder: str) -> DataFrame:
+def unattributed_files(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The files that belong to no loan, per device and reason."""
-    study = open_study(spark, folder)
-    return attribution.unattributed_files(study.loans, study.device_days, SETTINGS.run_date)
+    study = Study(spark, folder, settings)
+    return attribution.unattributed_files(study.loans, study.device_days, settings.run_date)
 
 
-def imei_typo_matches(spark: SparkSession, folder: str) -> DataFrame:
+def imei_typo_matches(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The devices that were probably meant where a loan's IMEI has never delivered."""
-    study = open_study(spark, folder)
-    return attribution.imei_typo_matches(study.loans, study.device_days, SETTINGS.run_date)
+    study = Study(spark, folder, settings)
+    return attribution.imei_typo_matches(study.loans, study.device_days, settings.run_date)
 
 
-def approx_active_devices(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_devices(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
     """Distinct delivering devices per day, week and to date, from stored daily sketches."""
-    daily = sketches.daily_device_sketches(open_study(spark, folder).uploads)
-    path = fresh_outputs(spark).path("device_sketches")
+    study = Study(spark, folder, settings)
+    daily, path = sketches.daily_device_sketches(study.uploads), study.outputs.device_sketches
     write_table(daily, path)
     return sketches.active_devices(spark.read.schema(daily.schema).parquet(path))
 
 
-def approx_upload_delay(spark: SparkSession, folder: str) -> DataFrame:
+def approx_upload_delay(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Monthly quantiles of how long files take to arrive, to choose the lateness to allow."""
-    return sketches.upload_delay(open_study(spark, folder).inventory)
+    return sketches.upload_delay(Study(spark, folder, settings).inventory)
 
 
-def approx_heavy_uploaders(spark: SparkSession, folder: str) -> DataFrame:
+def approx_heavy_uploaders(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
     """The devices behind at least a hundredth of a month's uploads."""
-    return sketches.heavy_uploaders(open_study(spark, folder).uploads)
+    return sketches.heavy_uploaders(Study(spark, folder, settings).uploads)

@@ -6,30 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kitwatch.models import anomalies, effects, forecasts, wear_patterns
 from kitwatch.operators.delivery import loan_outcomes
-from kitwatch.plans.panel import TRAINING_END, open_study
+from kitwatch.plans.panel import PANEL
+from kitwatch.settings import Settings
+from kitwatch.study import Study
 
 
-def device_or_holder_effects(spark: SparkSession, folder: str) -> DataFrame:
+def device_or_holder_effects(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
     """Each device's and each participant's share of present days, corrected for the other."""
-    return effects.device_and_holder_effects(loan_outcomes(open_study(spark, folder).loan_days))
+    outcomes = loan_outcomes(Study(spark, folder, settings).loan_days)
+    return effects.device_and_holder_effects(outcomes)
 
 
-def next_day_silence_model(spark: SparkSession, folder: str) -> DataFrame:
+def next_day_silence_model(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
     """For every loan day after the training period, the predicted chance that it has no data."""
-    return forecasts.next_day_silence(open_study(spark, folder).loan_days, TRAINING_END)
+    loan_days = Study(spark, folder, settings).loan_days
+    return forecasts.next_day_silence(loan_days, settings.training_end or settings.run_date)
 
 
-def loan_yield_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def loan_yield_forecast(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """For every loan after the training period, its days 4 to 7 as predicted after day 3."""
-    return forecasts.loan_yield(open_study(spark, folder).loan_days, TRAINING_END)
+    loan_days = Study(spark, folder, settings).loan_days
+    return forecasts.loan_yield(loan_days, settings.training_end or settings.run_date)
 
 
-def wear_pattern_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def wear_pattern_clusters(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
     """Every wearable day with the one of four typical wear patterns that it is closest to."""
-    study = open_study(spark, folder)
+    study = Study(spark, folder, settings)
     return wear_patterns.wear_patterns(study.holders, study.day_profiles)
 
 
-def device_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def device_anomaly_scores(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
     """How unusual each device day's files are in number, size and time of arrival."""
-    return anomalies.anomaly_scores(open_study(spark, folder).inventory)
+    return anomalies.anomaly_scores(Study(spark, folder, settings).inventory)

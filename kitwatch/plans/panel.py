@@ -1,25 +1,15 @@
-"""The settings and locations with which the ready-made queries run."""
+"""The settings with which the ready-made queries run unless they are given others."""
 
 from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
-
-from kitwatch.jobs.outputs import Outputs
-from kitwatch.runtime import scratch_folder
 from kitwatch.settings import Settings
-from kitwatch.study import Study
-
-SETTINGS = Settings(run_time=datetime(2026, 1, 30, 7), start_date=date(2025, 3, 25))
-
-# Models learn from what lies before this date and are applied to the rest.
-TRAINING_END = date(2025, 11, 1)
-
-
-def open_study(spark: SparkSession, folder: str, **tables: DataFrame) -> Study:
-    return Study(spark, SETTINGS, str(folder), **tables)
 
+PANEL = Settings(
+    run_time=datetime(2026, 1, 30, 7), start_date=date(2025, 3, 25), training_end=date(2025, 11, 1)
+)
 
-def fresh_outputs(spark: SparkSession) -> Outputs:
-    return Outputs(spark, scratch_folder(spark, "outputs"))
+# The arrival times at which the panel's archives are cut into increments for the merging jobs.
+LISTING_CUTS = (datetime(2026, 1, 1), datetime(2026, 1, 26))
+EXPORT_CUTS = (datetime(2025, 10, 26), datetime(2026, 1, 26))

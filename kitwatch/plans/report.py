@@ -8,64 +8,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kitwatch.jobs import report as jobs
 from kitwatch.jobs.morning import run_morning
-from kitwatch.jobs.roster import publish_rosters, read_rosters
-from kitwatch.jobs.wearables import read_handoff, replace_handoff
 from kitwatch.operators import report
-from kitwatch.plans.panel import SETTINGS, fresh_outputs, open_study
-from kitwatch.runtime import run_together
+from kitwatch.plans.panel import PANEL
+from kitwatch.settings import Settings
 from kitwatch.study import Study
 
 
-def _report_rows(study: Study) -> DataFrame:
-    return report.completeness_report(study.assignments, study.deliveries, study.wearable_dates)
-
-
-def device_file_counts(spark: SparkSession, folder: str) -> DataFrame:
+def device_file_counts(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """How many files each assigned sensor delivered during its loan, 0 for a silent one."""
-    study = open_study(spark, folder)
+    study = Study(spark, folder, settings)
     return report.device_file_counts(study.assignments, study.deliveries)
 
 
-def device_overview(spark: SparkSession, folder: str) -> DataFrame:
+def device_overview(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Each sensor's number of files, beside the days on which its role delivered."""
-    study = open_study(spark, folder)
+    study = Study(spark, folder, settings)
     return report.days_as_text(report.device_overview(study.assignments, study.deliveries))
 
 
-def completeness_report(spark: SparkSession, folder: str) -> DataFrame:
+def completeness_report(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Publish the main report: per participant and device, how much came and on which days.
 
-    As in production, it is built from a published roster and a published hourly hand-off.
+    It is built from a published ``roster`` and ``hourly_coverage`` where the settings locate them,
+    and otherwise from the tables that those are made of.
     """
-    study, outputs = open_study(spark, folder), fresh_outputs(spark)
-    run_together(
-        spark,
-        lambda: publish_rosters(study.roster, outputs),
-        lambda: replace_handoff(study.holders, study.summaries, outputs, SETTINGS.zone),
-    )
-    published = open_study(spark, folder, roster=read_rosters(outputs))
-    return report.days_as_text(jobs.publish_report(published, read_handoff(outputs), outputs))
+    return report.days_as_text(jobs.publish_report(Study(spark, folder, settings)))
 
 
-def morning_run(spark: SparkSession, folder: str) -> DataFrame:
+def morning_run(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Run the whole morning, from raw exports and the listing to the published report."""
-    return report.days_as_text(run_morning(open_study(spark, folder), fresh_outputs(spark)))
+    return report.days_as_text(run_morning(Study(spark, folder, settings)))
 
 
-def report_matrix_publish(spark: SparkSession, folder: str) -> DataFrame:
+def report_matrix_publish(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
     """Publish each batch's participant-by-date matrix, and describe the columns as stored."""
-    outputs = fresh_outputs(spark)
-    published = jobs.publish_matrices(_report_rows(open_study(spark, folder)), outputs)
-    return jobs.describe_matrices(published.select("batch_name"), outputs)
+    study = Study(spark, folder, settings)
+    return jobs.describe_matrices(study, jobs.publish_report(study).select("batch_name"))
 
 
-def week_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def week_matrix(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The first eight days of every batch side by side, by days since the kits were sent."""
-    study = open_study(spark, folder)
-    return report.week_matrix(_report_rows(study), study.table("study_batches"))
+    study = Study(spark, folder, settings)
+    delivered, batches = study.on_loan(study.active_days), study.table("study_batches")
+    return report.week_matrix(study.assignments, delivered, study.wearable_dates, batches)
 
 
-def report_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def report_backfill(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Store the file counts of the last eight mornings as each of them would have seen them."""
-    study, today = open_study(spark, folder), SETTINGS.run_date
-    return jobs.backfill_counts(study, fresh_outputs(spark), today - timedelta(days=7), today)
+    today = settings.run_date
+    return jobs.backfill_counts(Study(spark, folder, settings), today - timedelta(days=7), today)

@@ -4,58 +4,60 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitwatch.jobs.roster import load_enrolment, publish_rosters, read_rosters
+from kitwatch.jobs.roster import publish_rosters
 from kitwatch.operators import attribution, loans, roster, tangles
-from kitwatch.plans.panel import SETTINGS, fresh_outputs, open_study
-from kitwatch.sources.tables import write_table
+from kitwatch.plans.panel import PANEL
+from kitwatch.schemas import ENROLMENT
+from kitwatch.settings import Settings
+from kitwatch.sources.tables import read_table, write_table
+from kitwatch.study import Study
 
 
-def roster_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish every batch's roster of participants, devices and tokens, and read it back."""
-    outputs = fresh_outputs(spark)
-    publish_rosters(open_study(spark, folder).roster, outputs)
-    return read_rosters(outputs)
+def roster_build(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
+    """Publish every batch's roster of participants with their sensors, tracker and tokens."""
+    return publish_rosters(Study(spark, folder, settings))
 
 
-def enrolment_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+def enrolment_csv_load(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Hand the enrolment over as semicolon CSV and load it again, with its text intact."""
-    path = fresh_outputs(spark).path("enrolment")
-    write_table(open_study(spark, folder).table("enrolment"), path, "csv")
-    return load_enrolment(spark, path)
+    study = Study(spark, folder, settings)
+    path = study.outputs.path("enrolment_export")
+    write_table(study.table("enrolment"), path, "csv")
+    return read_table(spark, path, ENROLMENT, "csv")
 
 
-def participant_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def participant_tokens(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Every participant with each of their wearable tokens, or with null if they have none."""
-    return open_study(spark, folder).holders
+    return Study(spark, folder, settings).holders
 
 
-def device_loans(spark: SparkSession, folder: str) -> DataFrame:
+def device_loans(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The period for which each kit held each of its sensors; open loans end at the run time."""
-    return open_study(spark, folder).loans.drop("last_day")
+    return Study(spark, folder, settings).loans.drop("last_day")
 
 
-def kit_return_curve(spark: SparkSession, folder: str) -> DataFrame:
+def kit_return_curve(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The share of each batch's kits still out after so many days, to plan the next lending."""
-    return loans.kit_return_curve(open_study(spark, folder).loans)
+    return loans.kit_return_curve(Study(spark, folder, settings).loans)
 
 
-def roster_validation(spark: SparkSession, folder: str) -> DataFrame:
+def roster_validation(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The faults in the enrolment that would make a working device look silent."""
-    table = open_study(spark, folder).table
+    table = Study(spark, folder, settings).table
     return roster.validate_enrolment(table("enrolment"), table("study_batches"), table("trackers"))
 
 
-def overlapping_loans(spark: SparkSession, folder: str) -> DataFrame:
+def overlapping_loans(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The pairs of kits that were booked one device at once, and so are both credited its files."""
-    return attribution.overlapping_loans(open_study(spark, folder).loans, SETTINGS.run_date)
+    return attribution.overlapping_loans(Study(spark, folder, settings).loans, settings.run_date)
 
 
-def loan_conflict_groups(spark: SparkSession, folder: str) -> DataFrame:
+def loan_conflict_groups(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The kits that double bookings tie together, so that each tangle is corrected as a whole."""
-    return tangles.loan_conflict_groups(open_study(spark, folder).loans, SETTINGS.run_date)
+    return tangles.loan_conflict_groups(Study(spark, folder, settings).loans, settings.run_date)
 
 
-def identity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The people, numbers and tokens that the lookups tie together, and which ties are ambiguous."""
-    table = open_study(spark, folder).table
+def identity_groups(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
+    """The people, numbers and tokens that the lookups tie together, ambiguously or not."""
+    table = Study(spark, folder, settings).table
     return tangles.identity_groups(table("wearable_accounts"), table("account_links"))

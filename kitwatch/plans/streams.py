@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitwatch.functions.paths import is_under
+from kitwatch.operators.exports import PAYLOAD
 from kitwatch.operators.report import days_as_text
-from kitwatch.plans.panel import SETTINGS, fresh_outputs, open_study
-from kitwatch.runtime import scratch_folder
+from kitwatch.plans.panel import PANEL
+from kitwatch.settings import Settings
 from kitwatch.streaming.alerts import SilenceAlerts
 from kitwatch.streaming.job import StreamJob
 from kitwatch.streaming.replay import replay
@@ -20,76 +21,78 @@ from kitwatch.streaming.report import IncrementalReport
 from kitwatch.streaming.sensors import LoanDayCounts, PairedDays
 from kitwatch.streaming.timely import TimelyDeviceDays
 from kitwatch.streaming.wearables import DailyExports, HourlyCoverage, WearSessions
+from kitwatch.study import Study
 
 
-def _feed(job: StreamJob, archive: DataFrame) -> None:
-    for stream in replay(archive, f"{job.root}/landing"):
+def _replayed(job: StreamJob, study: Study) -> DataFrame:
+    for stream in replay(study.table(job.reads), f"{job.root}/replay"):
         job.catch_up(stream)
+    return job.result()
 
 
-def stream_daily_exports(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_exports(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The daily summaries, consolidated from new export files only."""
-    job = DailyExports(spark, scratch_folder(spark, "stream"), SETTINGS)
-    _feed(job, open_study(spark, folder).table("export_files"))
-    return job.summaries().drop("record")
+    study = Study(spark, folder, settings)
+    return _replayed(DailyExports(study), study).drop(*PAYLOAD)
 
 
-def stream_hourly_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_coverage(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
     """Samples per participant and hour, kept current without counting resent ones twice."""
-    study = open_study(spark, folder)
-    job = HourlyCoverage(spark, scratch_folder(spark, "stream"), SETTINGS, study.holders)
-    _feed(job, study.table("export_files"))
-    return job.counts.read()
+    study = Study(spark, folder, settings)
+    return _replayed(HourlyCoverage(study), study)
 
 
-def stream_wear_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_wear_sessions(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Periods of wear, extended and merged as late samples fill the pauses between them."""
-    job = WearSessions(spark, scratch_folder(spark, "stream"), SETTINGS)
-    _feed(job, open_study(spark, folder).table("export_files"))
-    return job.sessions()
+    study = Study(spark, folder, settings)
+    return _replayed(WearSessions(study), study)
 
 
-def stream_device_days(spark: SparkSession, folder: str) -> DataFrame:
+def stream_device_days(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Files per loan and day, kept current as paths arrive."""
-    study = open_study(spark, folder)
-    job = LoanDayCounts(spark, scratch_folder(spark, "stream"), SETTINGS, study.loans)
-    _feed(job, study.table("device_listing"))
-    return job.counts.read()
+    study = Study(spark, folder, settings)
+    return _replayed(LoanDayCounts(study), study)
 
 
-def stream_device_days_bounded_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Files per device and day, where a day closes after three more and later rows are set aside."""
-    job = TimelyDeviceDays(spark, scratch_folder(spark, "stream"), SETTINGS, lateness_days=3)
-    _feed(job, open_study(spark, folder).table("device_listing"))
-    return job.counts.read()
+def stream_device_days_bounded_state(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
+    """Files per device and day; a day closes after three more, and later rows are set aside."""
+    study = Study(spark, folder, settings)
+    return _replayed(TimelyDeviceDays(study, lateness_days=3), study)
 
 
-def stream_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_silence_alerts(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
     """The alerts, up to the run time, for lent devices that sent nothing for 36 hours."""
-    study, now = open_study(spark, folder), SETTINGS.run_time
-    job = SilenceAlerts(spark, scratch_folder(spark, "stream"), SETTINGS, study.loans, until=now)
-    _feed(job, study.table("device_listing"))
-    job.advance_clock(now)
-    return job.alerts.read()
+    study = Study(spark, folder, settings)
+    job = SilenceAlerts(study, until=settings.run_time)
+    _replayed(job, study)
+    job.advance_clock(settings.run_time)
+    return job.result()
 
 
-def stream_paired_days(spark: SparkSession, folder: str) -> DataFrame:
+def stream_paired_days(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The days whose portable measurements can be located, because the tracker delivered too."""
-    study = open_study(spark, folder)
-    job = PairedDays(spark, scratch_folder(spark, "stream"), SETTINGS, study.loans)
-    listing, path = study.table("device_listing"), F.col("file_path")
-    air = replay(listing.where(is_under(path, SETTINGS.air_root)), f"{job.root}/air")
-    track = replay(listing.where(is_under(path, SETTINGS.track_root)), f"{job.root}/track")
+    study = Study(spark, folder, settings)
+    job, listing, path = PairedDays(study), study.table("device_listing"), F.col("file_path")
+    air = replay(listing.where(is_under(path, settings.air_root)), f"{job.root}/replay/air")
+    track = replay(listing.where(is_under(path, settings.track_root)), f"{job.root}/replay/track")
     for air_stream, track_stream in zip(air, track, strict=True):
         job.catch_up(air_stream.unionByName(track_stream))
-    return job.paired()
+    return job.result()
 
 
-def stream_completeness_report(spark: SparkSession, folder: str) -> DataFrame:
+def stream_completeness_report(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
     """The full report, republished after each increment of sensor paths and exports."""
-    study, outputs = open_study(spark, folder), fresh_outputs(spark)
-    job = IncrementalReport(study, outputs)
-    listing = replay(study.table("device_listing"), outputs.path("landing/device_listing"))
-    exports = replay(study.table("export_files"), outputs.path("landing/export_files"))
+    study = Study(spark, folder, settings)
+    job = IncrementalReport(study)
+    listing = replay(study.table("device_listing"), study.outputs.path("replay/device_listing"))
+    exports = replay(study.table("export_files"), study.outputs.path("replay/export_files"))
     versions = [job.refresh(*streams) for streams in zip(listing, exports, strict=True)]
     return days_as_text(versions[-1])

@@ -8,117 +8,124 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kitwatch.jobs import wearables as jobs
 from kitwatch.operators import report, samples, sketches, snapshots, wearables
-from kitwatch.plans.panel import SETTINGS, fresh_outputs, open_study
-from kitwatch.runtime import spread
+from kitwatch.plans.panel import PANEL
+from kitwatch.settings import Settings
 from kitwatch.study import Study
 
 
 def _snapshot_date(study: Study) -> date:
-    return study.newest_snapshot.date if study.newest_snapshot else SETTINGS.run_date
+    return study.newest_snapshot.date if study.newest_snapshot else study.settings.run_date
 
 
-def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The stored snapshots, with a mark on the one that the wearable statistics read."""
-    study = open_study(spark, folder)
-    return study.snapshots.withColumn("is_latest", snapshots.belongs_to(study.newest_snapshot))
+    study = Study(spark, folder, settings)
+    return snapshots.list_snapshots(study.snapshots.read(), study.newest_snapshot)
 
 
-def snapshot_typed_load(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_typed_load(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Convert all text snapshots into a typed table, and return it without its sample maps."""
-    rows = spread(open_study(spark, folder).table("snapshot_rows"))
-    return jobs.convert_text_snapshots(rows, fresh_outputs(spark)).drop("samples", "snapshot")
+    return jobs.convert_text_snapshots(Study(spark, folder, settings)).drop("samples", "snapshot")
 
 
-def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_diff(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The wearable days that differ between the newest snapshot and the one before it."""
-    study = open_study(spark, folder)
+    study = Study(spark, folder, settings)
     new = study.newest_snapshot
-    old = new and snapshots.newest_snapshot(study.snapshots, SETTINGS.daily_type, before=new.date)
-    return snapshots.snapshot_diff(spread(study.table("snapshot_rows")), old, new)
+    old = new and snapshots.newest_snapshot(study.snapshots.paths(), settings.daily_type, new.date)
+    return snapshots.snapshot_diff(study.summaries_in(old, new), old, new)
 
 
-def sample_map_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def sample_map_quarantine(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
     """Quarantine the newest snapshot's summaries whose samples can't be used."""
-    study = open_study(spark, folder)
-    return jobs.quarantine_summaries(study.summaries, fresh_outputs(spark), _snapshot_date(study))
+    study = Study(spark, folder, settings)
+    return jobs.quarantine_summaries(study, study.summaries, _snapshot_date(study))
 
 
-def resent_summaries(spark: SparkSession, folder: str) -> DataFrame:
+def resent_summaries(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The wearable days that came more than once, and whether their fullest copy has it all."""
-    return samples.resent_summaries(open_study(spark, folder).summaries)
+    return samples.resent_summaries(Study(spark, folder, settings).summaries)
 
 
-def unknown_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def unknown_tokens(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The tokens whose summaries reach no participant, and the lookup at which that goes wrong."""
-    study = open_study(spark, folder)
+    study = Study(spark, folder, settings)
     accounts, links = study.table("wearable_accounts"), study.table("account_links")
     return wearables.unknown_tokens(study.summaries, study.holders, accounts, links)
 
 
-def wearable_overview(spark: SparkSession, folder: str) -> DataFrame:
+def wearable_overview(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Publish for how many days each wearable reported, and the first and last of them."""
-    study, outputs = open_study(spark, folder), fresh_outputs(spark)
-    return jobs.publish_overview(study.holders, study.summaries, outputs, SETTINGS.run_date)
+    study = Study(spark, folder, settings)
+    return jobs.publish_overview(study, study.summaries)
 
 
-def heart_rate_samples(spark: SparkSession, folder: str) -> DataFrame:
+def heart_rate_samples(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Store the newest snapshot's heart rates as one row per token and instant."""
-    summaries = open_study(spark, folder).summaries
-    return jobs.publish_samples(summaries, fresh_outputs(spark), SETTINGS.zone)
+    return jobs.publish_samples(Study(spark, folder, settings))
 
 
-def hourly_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_coverage(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Publish the samples per participant and local hour, and hand them on to the report."""
-    study = open_study(spark, folder)
-    return jobs.publish_hourly_coverage(
-        study.holders, study.summaries, fresh_outputs(spark), SETTINGS, _snapshot_date(study)
-    )
+    study = Study(spark, folder, settings)
+    return jobs.publish_hourly_coverage(study, study.summaries, _snapshot_date(study))
 
 
-def hourly_counts_per_summary(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_counts_per_summary(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
     """Hourly counts in which each summary stands alone, to compare with figures made that way."""
-    study = open_study(spark, folder)
-    return wearables.hourly_counts_per_summary(study.holders, study.summaries, SETTINGS.zone)
+    study = Study(spark, folder, settings)
+    return wearables.hourly_counts_per_summary(study.holders, study.summaries, settings.zone)
 
 
-def daily_sample_totals(spark: SparkSession, folder: str) -> DataFrame:
+def daily_sample_totals(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Samples, hours with samples and a presence flag per participant and local date."""
-    study = open_study(spark, folder)
+    study = Study(spark, folder, settings)
     hourly = wearables.hourly_coverage(study.holders, study.day_profiles)
     return wearables.daily_sample_totals(hourly)
 
 
-def wearable_availability(spark: SparkSession, folder: str) -> DataFrame:
+def wearable_availability(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
     """The dates on which each participant has heart rates, as read from the hourly hand-off."""
-    study, outputs = open_study(spark, folder), fresh_outputs(spark)
-    jobs.replace_handoff(study.holders, study.summaries, outputs, SETTINGS.zone)
-    dates = report.sampled_dates(jobs.read_handoff(outputs))
+    study = Study(spark, folder, settings)
+    dates = report.sampled_dates(jobs.replace_handoff(study, study.summaries))
     return report.days_as_text(report.wearable_availability(dates))
 
 
-def reported_versus_sampled_days(spark: SparkSession, folder: str) -> DataFrame:
+def reported_versus_sampled_days(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
     """The dates that the overview counts and the report doesn't, or the other way about."""
-    study = open_study(spark, folder)
+    study = Study(spark, folder, settings)
     return wearables.reported_versus_sampled(study.holders, study.summaries, study.sample_days)
 
 
-def day_coverage_true_length(spark: SparkSession, folder: str) -> DataFrame:
+def day_coverage_true_length(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
     """The covered share of each participant's local days, also when a day has 23 or 25 hours."""
-    study = open_study(spark, folder)
-    return wearables.day_coverage(study.holders, study.summaries, SETTINGS.zone)
+    study = Study(spark, folder, settings)
+    return wearables.day_coverage(study.holders, study.sample_days, settings.zone)
 
 
-def hour_of_day_profile(spark: SparkSession, folder: str) -> DataFrame:
+def hour_of_day_profile(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """How often wearables are worn at each hour of the week."""
-    study = open_study(spark, folder)
+    study = Study(spark, folder, settings)
     return wearables.hour_of_day_profile(wearables.holder_hours(study.holders, study.day_profiles))
 
 
-def wear_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def wear_sessions(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Each wearable's periods of wear, which end at a pause of more than half an hour."""
-    return samples.wear_sessions(open_study(spark, folder).sample_days)
+    return samples.wear_sessions(Study(spark, folder, settings).sample_days)
 
 
-def approx_sample_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def approx_sample_intervals(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
     """Each wearable's usual time between samples, against which to judge its hourly counts."""
-    return sketches.sample_intervals(open_study(spark, folder).sample_days)
+    return sketches.sample_intervals(Study(spark, folder, settings).sample_days)

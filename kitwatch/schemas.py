@@ -86,6 +86,15 @@ ROSTER = layout(
     gps_imei=TEXT,
     token=TEXT,
 )
+INVENTORY = layout(
+    file_path=TEXT,
+    family=TEXT,
+    imei=TEXT,
+    file_date=DATE,
+    first_stored_at=WALL_TIME,
+    last_stored_at=WALL_TIME,
+    size_bytes=LONG,
+)
 DAILY_SUMMARIES = layout(
     token=TEXT,
     calendar_date=DATE,
@@ -94,7 +103,8 @@ DAILY_SUMMARIES = layout(
     sample_entries=INT,
     file_name=TEXT,
     file_date=DATE,
-    record=TEXT,
+    samples=TEXT,
+    other_fields=TEXT,
 )
 TYPED_SNAPSHOTS = layout(
     snapshot_path=TEXT,

@@ -1,13 +1,14 @@
-"""What a run needs to know besides its data. Nothing in the library reads the clock."""
+"""What a run needs to know besides its data. No job reads the clock or the environment."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date, datetime
 
 from kitwatch.schemas import SENSOR_TYPES
 
-STORAGE_PERIODS = ("week", "month", "quarter", "year")
+STORAGE_PERIODS = ("day", "week", "month", "quarter", "year")
 
 
 @dataclass(frozen=True)
@@ -17,27 +18,45 @@ class Settings:
     Attributes:
         run_time: Wall time of the run in ``zone``. Loans that are still open end here.
         start_date: Daily exports dated earlier, or not at all, are ignored. None takes them all.
+        training_end: Forecasts learn from what lies before this date and are made for the rest.
+            None stands for the run date.
+        output_root: The folder under which jobs publish. None takes a new one in the cluster's
+            shared folder, for a run whose result is all that is wanted.
+        locations: The paths of input tables that don't lie in the study's folder, by name.
+        batch_name: Limits the run to one batch. An enrolment or roster without that column is
+            taken to be this batch's.
+        send_date: The day on which the kits of ``batch_name`` went out. It stands in for the
+            ``study_batches`` table.
         zone: The time zone in which participants live; it defines a wearable's days and hours.
         sensor_types: The roles to monitor, out of ``static``, ``dynamic`` and ``gps``.
         air_root: The folder under which both kinds of air sensor upload.
         track_root: The folder under which trackers upload.
         daily_type: The word in a path that marks daily summaries. It also names their snapshots.
+        all_loan_days: Whether a batch's matrix also has columns for loan days without any data.
         storage_period: How much of the calendar one partition of an incrementally kept table
-            holds. A merge rewrites only the periods it touches, so large fleets want ``week``.
+            holds. A merge rewrites only the periods it touches, so large fleets want ``day``.
     """
 
     run_time: datetime
     start_date: date | None = None
+    training_end: date | None = None
+    output_root: str | None = None
+    locations: Mapping[str, str] = field(default_factory=dict)
+    batch_name: str | None = None
+    send_date: date | None = None
     zone: str = "Europe/Amsterdam"
     sensor_types: tuple[str, ...] = SENSOR_TYPES
     air_root: str = "sensors/AIR UNITS"
     track_root: str = "sensors/TRACK UNITS"
     daily_type: str = "dailies"
+    all_loan_days: bool = False
     storage_period: str = "month"
 
     def __post_init__(self) -> None:
         if self.run_time.tzinfo is not None:
             raise ValueError("run_time is wall time in the study's zone and takes no tzinfo")
+        if self.send_date is not None and self.batch_name is None:
+            raise ValueError("send_date needs the batch_name that it belongs to")
         if self.storage_period not in STORAGE_PERIODS:
             raise ValueError(f"storage_period must be one of {', '.join(STORAGE_PERIODS)}")
 

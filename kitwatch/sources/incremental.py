@@ -9,61 +9,82 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from bisect import bisect_right
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kitwatch.runtime import materialize
 from kitwatch.sources.store import Folder
 from kitwatch.sources.tables import empty_table
 
 _PERIOD = "period"
 
 
-def period_of(day: Column, length: str) -> Column:
-    """The label of the week, month, quarter or year that holds a date."""
-    return F.coalesce(F.trunc(day, length).cast("string"), F.lit("undated"))
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written but not yet part of their table, and the folder of each period."""
+
+    rows: DataFrame
+    periods: dict[str, str]
 
 
 @dataclass(frozen=True)
 class _Manifest:
-    version: int = 0
     last_increment: int = -1
     folders: dict[str, list[str]] = field(default_factory=dict)
 
 
 class IncrementalTable:
-    """A table with one writer. ``period`` labels a row, and must depend only on what is stored.
+    """A table with one writer, split into periods by its date or time column ``by``, if any.
 
     A change may carry the number of its increment, such as a stream's batch id. The table skips
     numbers it has seen, which makes changes that aren't idempotent safe to retry.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, period: Column) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        by: str | None = None,
+        period: str = "month",
+    ) -> None:
         self._spark = spark
         self._root = root
         self._schema = schema
-        self._period = period
         self._manifests = Folder(spark, f"{root}/manifests")
+        versions = (name.removesuffix(".json") for name in self._manifests.names())
+        self._version = max((int(number) for number in versions if number.isdigit()), default=0)
+        day = (F.col(by) if by else F.lit(None)).cast("date")
+        first_day = day if period == "day" else F.trunc(day, period)
+        self._label = F.coalesce(first_day.cast("string"), F.lit("undated")).alias(_PERIOD)
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of some periods."""
         return self._load(self._folders(periods))
 
     def periods(self) -> list[str]:
+        """The periods that have rows, each named by its first date."""
         return sorted(self._manifest().folders)
 
-    def periods_in(self, rows: DataFrame) -> list[str]:
-        return [label for (label,) in rows.select(self._period).distinct().collect()]
+    def periods_from(self, day: str) -> list[str]:
+        """The periods that can hold rows dated on or after a day written ``yyyy-MM-dd``."""
+        periods = self.periods()
+        return periods[max(bisect_right(periods, day) - 1, 0) :]
+
+    def folders_in_use(self) -> list[str]:
+        """The data folders of the current version; a retention job may expire all others."""
+        return [f"{self._root}/{folder}" for folder in self._folders(None)]
 
     def has_applied(self, increment: int | None) -> bool:
         return increment is not None and increment <= self._manifest().last_increment
 
     def append(self, rows: DataFrame, increment: int | None = None) -> None:
-        self.replace(rows, (), increment)
+        if not self.has_applied(increment):
+            self.publish(self.draft(rows), increment)
 
     def merge(
         self,
@@ -71,53 +92,62 @@ class IncrementalTable:
         combine: Callable[[DataFrame], DataFrame],
         increment: int | None = None,
     ) -> None:
-        """Rewrite the periods that ``changes`` touch; ``combine`` folds old and new rows by key."""
-        if self.has_applied(increment):
-            return
-        changes = materialize(changes)
-        periods = self.periods_in(changes)
-        if periods:
-            self.replace(combine(self.read(periods).unionByName(changes)), periods, increment)
+        """Insert or update rows. ``changes`` has one per key; ``combine`` folds rows by key.
 
-    def replace(
-        self, rows: DataFrame, periods: Collection[str], increment: int | None = None
-    ) -> None:
-        """In one step, drop what is stored for ``periods`` and add ``rows``."""
+        Periods that the table doesn't have yet are written once and periods without a change are
+        left alone; only those in between are combined and rewritten.
+        """
         if self.has_applied(increment):
             return
+        folders = self.draft(changes).periods
+        shared = folders.keys() & self.periods()
+        if shared:
+            both = self._load([*self._folders(shared), *(folders[period] for period in shared)])
+            folders = {**folders, **self.draft(combine(both)).periods}
+        self._commit(folders, increment, shared)
+
+    def draft(self, rows: DataFrame) -> Draft:
+        """Compute and write ``rows`` once, which also tells the periods they fall in."""
+        written = f"data/{uuid.uuid4().hex}"
+        labelled = rows.select(*self._schema.names, self._label)
+        labelled.write.partitionBy(_PERIOD).parquet(f"{self._root}/{written}")
+        folders = {
+            name.removeprefix(f"{_PERIOD}="): f"{written}/{name}"
+            for name in Folder(self._spark, f"{self._root}/{written}").names()
+            if name.startswith(f"{_PERIOD}=")
+        }
+        return Draft(self._load(folders.values()), folders)
+
+    def publish(
+        self, draft: Draft, increment: int | None = None, replacing: Collection[str] = ()
+    ) -> None:
+        """In one step, drop what is stored for the periods in ``replacing`` and add a draft."""
+        if not self.has_applied(increment):
+            self._commit(draft.periods, increment, replacing)
+
+    def _commit(self, added: dict[str, str], increment: int | None, gone: Collection[str]) -> None:
         current = self._manifest()
-        version = current.version + 1
-        written = f"data/{version:010d}-{uuid.uuid4().hex[:12]}"
-        labelled = rows.select(*self._schema.names, self._period.alias(_PERIOD))
-        labelled.hint("rebalance", _PERIOD).write.partitionBy(_PERIOD).parquet(
-            f"{self._root}/{written}"
-        )
-
-        folders = {p: list(paths) for p, paths in current.folders.items() if p not in periods}
-        for name in Folder(self._spark, f"{self._root}/{written}").names():
-            column, _, period = name.partition("=")
-            if column == _PERIOD:
-                folders.setdefault(period, []).append(f"{written}/{name}")
+        folders = {period: kept for period, kept in current.folders.items() if period not in gone}
+        for period, folder in added.items():
+            folders.setdefault(period, []).append(folder)
         last_increment = current.last_increment if increment is None else increment
-        manifest = _Manifest(version, last_increment, folders)
-        self._manifests.create_text(f"{version:010d}.json", json.dumps(asdict(manifest)))
-
-    def folders_in_use(self) -> list[str]:
-        """The data folders of the current version; a retention job may expire all others."""
-        return [f"{self._root}/{folder}" for folder in self._folders(None)]
+        manifest = json.dumps(asdict(_Manifest(last_increment, folders)))
+        self._manifests.create_text(f"{self._version + 1}.json", manifest)
 
     def _folders(self, periods: Collection[str] | None) -> list[str]:
         stored = self._manifest().folders
         return [path for p in stored if periods is None or p in periods for path in stored[p]]
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _load(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self._root}/{folder}" for folder in folders]
+        if not paths:
             return empty_table(self._spark, self._schema)
-        source = self._spark.read.schema(self._schema)
-        return source.parquet(*(f"{self._root}/{folder}" for folder in folders))
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _manifest(self) -> _Manifest:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
+        """The newest manifest, which another process may have published since the last look."""
+        while self._manifests.has(f"{self._version + 1}.json"):
+            self._version += 1
+        if not self._version:
             return _Manifest()
-        return _Manifest(**json.loads(self._manifests.read_text(names[-1])))
+        return _Manifest(**json.loads(self._manifests.read_text(f"{self._version}.json")))

@@ -57,3 +57,11 @@ class Outputs:
     @property
     def reports(self) -> str:
         return self.path("reports")
+
+    @property
+    def file_counts(self) -> str:
+        return self.path("file_counts")
+
+    @property
+    def device_sketches(self) -> str:
+        return self.path("device_sketches")

@@ -11,7 +11,7 @@ class Folder:
     """A folder on any Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -20,6 +20,9 @@ class Folder:
         """The absolute path with its scheme, spelled as Spark's file sources spell it."""
         return self._fs.makeQualified(self._root).toString()
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._root)
+
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
@@ -28,10 +31,15 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names directly inside this folder, sorted."""
-        if not self._fs.exists(self._root):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename something inside this folder; nothing is ever replaced."""
+        if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.qualified}/{new_name} was written by another run")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -41,14 +49,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.qualified}/{name} was written by another run")
+        self.move(draft, name)
 
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)

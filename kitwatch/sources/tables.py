@@ -30,8 +30,9 @@ _CSV_DIALECT = {
 _READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": "true", "enforceSchema": "false"}}
 _WRITE_OPTIONS = {"csv": {**_CSV_DIALECT, "emptyValue": ""}}
 
-# The headers that the administration's own exports use, and the columns they stand for.
-ADMINISTRATION_HEADERS = {
+# The headers in the files of the administration and of the wearable service, and the columns
+# they stand for.
+FOREIGN_HEADERS = {
     "Studienummer": "participant_id",
     "Deelname": "participates",
     "Naam": "name",
@@ -40,14 +41,22 @@ ADMINISTRATION_HEADERS = {
     "pakket retour": "returned_at",
     "IMEI statisch": "static_imei",
     "Short code statisch": "static_code",
+    "short_code_statisch": "static_code",
     "IMEI dynamisch": "dynamic_imei",
     "Short code dynamisch": "dynamic_code",
+    "short_code_dynamisch": "dynamic_code",
     "GPS": "gps_barcode",
     "QR CODE": "gps_code",
     "IMEI": "gps_imei",
+    "GPS IMEI": "gps_imei",
     "random_nr": "link_id",
     "AID": "participant_id",
     "access token": "token",
+    "garmin_access_token": "token",
+    "userAccessToken": "token",
+    "calendarDate": "calendar_date",
+    "startTimeInSeconds": "start_epoch",
+    "timeOffsetHeartRateSamples": "samples",
 }
 
 
@@ -55,10 +64,10 @@ class MissingColumnsError(ValueError):
     """A table lacks columns that a job needs."""
 
 
-def format_of(path: str) -> str:
-    """The format that a path's ending names; folders without one hold Parquet."""
+def format_of(path: str) -> str | None:
+    """The table format that a path's ending names, if any."""
     ending = path.rstrip("/").rpartition(".")[2].lower()
-    return ending if ending in ("csv", "json", "orc") else "parquet"
+    return ending if ending in ("parquet", "csv", "json", "orc") else None
 
 
 def reader(spark: SparkSession, file_format: str) -> DataFrameReader:
@@ -76,18 +85,18 @@ def read_table(
 ) -> DataFrame:
     """Load a table that somebody else wrote, with exactly the columns and types of ``schema``.
 
-    Columns are found by name or by the administration's header. CSV is read as text and never
+    Columns are found by name or by one of ``FOREIGN_HEADERS``. CSV is read as text and never
     inferred, so ids keep their leading zeros. A column that is absent takes its value from
     ``defaults``; without one, loading stops with an error that names it.
     """
-    file_format = file_format or format_of(path)
+    file_format = file_format or format_of(path) or "parquet"
     source = reader(spark, file_format).options(**options)
     rows = source.load(path)
     if file_format == "csv":
         rows = source.schema(layout(**dict.fromkeys(rows.columns, TEXT))).load(path)
     known = {
         header: name
-        for header, name in ADMINISTRATION_HEADERS.items()
+        for header, name in FOREIGN_HEADERS.items()
         if header in rows.columns and name not in rows.columns
     }
     return conform(rows.withColumnsRenamed(known) if known else rows, schema, defaults, path)

@@ -1,15 +1,31 @@
-"""Folder trees of many small files, as tables."""
+"""Folder trees of many small files, as tables.
+
+Spark's own file sources gather every path in one place before they read, and they skip empty
+files, which count as deliveries here. So trees are listed and read by tasks instead.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kitwatch.functions.paths import base_name
 from kitwatch.functions.times import local_time
+from kitwatch.runtime import stage
+from kitwatch.sources import file_tasks
 from kitwatch.sources.store import Folder
 
+# The tasks' code travels with them, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(file_tasks)
+
+# How many folders a task lists below each one it is given before the rest is shared out again.
+FOLDERS_PER_START = 32
+FILES_PER_TASK = 10_000
+
+_ENTRIES = "file_path string, size_bytes bigint, modified_ns bigint, pending boolean"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Hadoop refuses colons and empty segments, and its listings hide names that start with . or _
@@ -19,32 +35,50 @@ _UNSTORABLE_PATH = r":|(?:\A|/)(?:[._/]|\z)"
 def list_tree(spark: SparkSession, root: str, zone: str, name_prefix: str = "") -> DataFrame:
     """``file_path, size_bytes, stored_at`` of the files at every depth, without opening any.
 
-    Paths are relative to ``root``. Spark's listing leaves out empty and hidden files and has to
-    hold all paths at once, so a large archive is better read from its store's own catalogue.
+    Paths are relative to ``root``; names that start with a dot are left out. The tree is walked in
+    passes, so a branch that holds most of the folders is still listed by many tasks.
     """
-    return _scan(spark, root, zone, name_prefix, streaming=False).drop("body")
+    folder = Folder(spark, root)
+    if not folder.exists():
+        raise FileNotFoundError(f"there is no folder {root}")
+    walk = partial(file_tasks.list_folders, folder.qualified, FOLDERS_PER_START)
+    pending, count = spark.sql("SELECT '' AS file_path"), 1
+    passes = []
+    while count:
+        tasks = min(count, 4 * spark.sparkContext.defaultParallelism)
+        passes.append(stage(pending.repartition(tasks, "file_path").mapInArrow(walk, _ENTRIES)))
+        pending = passes[-1].where("pending").select("file_path")
+        count = pending.count()
+    modified = F.expr("modified_ns div 1000000000")
+    return (
+        reduce(DataFrame.unionByName, passes)
+        .where(~F.col("pending") & base_name(F.col("file_path")).startswith(name_prefix))
+        .select("file_path", "size_bytes", local_time(modified, zone).alias("stored_at"))
+    )
 
 
-def read_tree(
-    spark: SparkSession, root: str, zone: str, name_prefix: str = "", *, streaming: bool = False
-) -> DataFrame:
+def read_tree(spark: SparkSession, root: str, zone: str, name_prefix: str = "") -> DataFrame:
     """The rows of ``list_tree`` with each file's whole content as one UTF-8 ``body``."""
-    return _scan(spark, root, zone, name_prefix, streaming)
-
-
-def _scan(
-    spark: SparkSession, root: str, zone: str, name_prefix: str, streaming: bool
-) -> DataFrame:
-    literal_prefix = "".join(c if c.isalnum() else f"\\{c}" for c in name_prefix)
-    files = (
-        (spark.readStream if streaming else spark.read)
-        .format("binaryFile")
-        .schema(_BINARY_FILE)
-        .options(recursiveFileLookup="true", pathGlobFilter=f"{literal_prefix}*")
-        .load(root)
+    return with_bodies(list_tree(spark, root, zone, name_prefix), root)
+
+
+def with_bodies(files: DataFrame, root: str) -> DataFrame:
+    """Read the files that rows of ``list_tree`` name. Filter the rows first to open fewer."""
+    spark = files.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK)
+    read = partial(file_tasks.read_files, Folder(spark, root).qualified)
+    return (
+        files.repartition(tasks, "file_path")
+        .mapInArrow(read, f"{files.schema.toDDL()}, body binary")
+        .withColumn("body", F.col("body").cast("string"))
     )
+
+
+def watch_tree(spark: SparkSession, root: str, zone: str) -> DataFrame:
+    """A stream with the columns of ``read_tree``, of the non-empty files that appear in a tree."""
+    source = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     root_prefix = F.lit(Folder(spark, root).qualified.rstrip("/") + "/")
-    return files.select(
+    return source.load(root, recursiveFileLookup="true").select(
         F.substr("path", F.length(root_prefix) + 1).alias("file_path"),
         F.col("length").alias("size_bytes"),
         local_time(F.unix_seconds("modificationTime"), zone).alias("stored_at"),
@@ -52,28 +86,15 @@ def _scan(
     )
 
 
-def write_tree(files: DataFrame, root: str) -> None:
-    """Store each ``body`` as a UTF-8 file at its ``file_path`` under ``root``.
+def write_tree(files: DataFrame, root: str) -> int:
+    """Store each ``body`` as a UTF-8 file at its ``file_path`` under ``root``; return how many.
 
-    Rows that a listing could never return are skipped: those without content, and paths that are
-    hidden or would leave the root. Tasks write their own files, and a retry writes the same bytes.
+    Rows without content are skipped, and so are paths that are hidden or would leave the root.
+    Tasks write their own files, and a retry writes the same bytes.
     """
     folder = Folder(files.sparkSession, root)
     folder.create()
-    target = folder.qualified
-
-    def write_files(rows: Iterable[Row]) -> None:
-        from pyarrow import fs
-
-        if target.startswith("file:"):
-            store, base = fs.LocalFileSystem(), target.removeprefix("file:")
-        else:
-            store, base = fs.FileSystem.from_uri(target.replace("s3a://", "s3://", 1))
-        for file_path, body in rows:
-            path = f"{base}/{file_path}"
-            store.create_dir(path.rpartition("/")[0])
-            with store.open_output_stream(path, compression=None) as stream:
-                stream.write(body.encode())
-
+    write = partial(file_tasks.write_files, folder.qualified)
     storable = (F.col("body") != "") & ~F.col("file_path").rlike(_UNSTORABLE_PATH)
-    files.where(storable).select("file_path", "body").foreachPartition(write_files)
+    contents = files.where(storable).select("file_path", F.col("body").cast("binary"))
+    return contents.mapInArrow(write, "file_path string").count()

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitwatch.functions.times import wall_seconds, wall_time
 from kitwatch.operators.inventory import uploads
 from kitwatch.operators.loans import join_covering_loans
-from kitwatch.runtime import materialize
+from kitwatch.runtime import materialize, run_together
 from kitwatch.schemas import DEVICE, FLAG, TEXT, WALL_TIME, layout
-from kitwatch.settings import Settings
 from kitwatch.streaming.job import StreamJob
+from kitwatch.study import Study
 
 ALERTS = layout(
     family=TEXT, imei=TEXT, last_seen_at=WALL_TIME, alert_at=WALL_TIME, resumed_at=WALL_TIME
@@ -22,31 +22,31 @@ LAST_SEEN = layout(family=TEXT, imei=TEXT, last_seen_at=WALL_TIME, overdue=FLAG)
 
 
 class SilenceAlerts(StreamJob):
-    """Keeps ``alerts``: one row per silence, which gets its ``resumed_at`` when data comes again.
+    """Keeps one alert per silence, which gets its ``resumed_at`` when data comes again.
 
     The state is one row per device. The newest arrival of any device is the clock, so an alert
     doesn't wait for the silent device itself; ``advance_clock`` covers the time in which nothing
     arrives at all. The stream must be in ``stored_at`` order. Arrivals after ``until`` are ignored.
     """
 
+    name = "silence_alerts"
+    reads = "device_listing"
+
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        settings: Settings,
-        loans: DataFrame,
-        silence: timedelta = timedelta(hours=36),
-        until: datetime = datetime.max,
+        self, study: Study, silence: timedelta = timedelta(hours=36), until: datetime = datetime.max
     ) -> None:
         if silence < timedelta(seconds=1):
             raise ValueError("silence must be at least a second")
-        super().__init__(spark, root, settings)
-        self.alerts = self.table("alerts", ALERTS, by="last_seen_at")
+        super().__init__(study)
+        self._alerts = self.table("alerts", ALERTS, by="last_seen_at")
         self._last_seen = self.table("last_seen", LAST_SEEN)
-        self._loans = materialize(loans.select(*DEVICE, "sent_at", "last_day"))
+        self._loans = materialize(study.loans.select(*DEVICE, "sent_at", "last_day"))
         self._seconds = int(silence.total_seconds())
         self._until = until
 
+    def result(self) -> DataFrame:
+        return self._alerts.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return uploads(stream.where(F.col("stored_at") <= wall_time(self._until)), self.settings)
 
@@ -92,9 +92,14 @@ class SilenceAlerts(StreamJob):
         on_loan = join_covering_loans(
             news, self._loans, self.settings.run_date, day="alert_date", how="left_semi"
         )
-        self.alerts.merge(on_loan.select(ALERTS.names), _close_alerts, increment)
         waiting = pauses.where("resumed_at IS NULL").withColumn("overdue", F.expr("overdue OR due"))
-        self._last_seen.replace(waiting, self._last_seen.periods(), increment)
+        _, last_seen = run_together(
+            self.spark,
+            lambda: self._alerts.merge(on_loan, _close_alerts, increment),
+            lambda: self._last_seen.draft(waiting),
+        )
+        # The state moves on last, so that a retry finds the same pauses as the first attempt.
+        self._last_seen.publish(last_seen, increment, replacing=self._last_seen.periods())
 
 
 def _close_alerts(alerts: DataFrame) -> DataFrame:

@@ -3,44 +3,56 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from kitwatch.settings import Settings
-from kitwatch.sources.incremental import IncrementalTable, period_of
+from kitwatch.sources.incremental import IncrementalTable
+from kitwatch.study import Study
 
 
 def arrivals(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
-    """A stream of the Parquet files that appear in a landing folder.
+    """A stream of the Parquet files that appear in a landing folder, at any depth.
 
     Options such as ``maxBytesPerTrigger`` cut a large backlog into micro-batches.
     """
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    source = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
+    return source.parquet(folder)
 
 
 class StreamJob(ABC):
-    """Folds each micro-batch into tables under ``root``, where its checkpoint also lies.
+    """Folds each micro-batch into tables under the study's outputs, beside its checkpoint.
 
     Spark offers a micro-batch again if the job stopped before it was committed. ``apply`` must
     then change nothing twice, which it achieves by passing ``increment`` on to its tables.
+
+    Attributes:
+        name: The folder under ``streams`` that belongs to the job.
+        reads: The input table whose rows the job's stream carries.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
-        self.spark = spark
-        self.root = root
-        self.settings = settings
+    name: ClassVar[str]
+    reads: ClassVar[str]
+
+    def __init__(self, study: Study) -> None:
+        self.spark = study.spark
+        self.settings = study.settings
+        self.root = study.outputs.path(f"streams/{self.name}")
 
-    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan."""
+        return stream
 
     @abstractmethod
     def apply(self, rows: DataFrame, increment: int) -> None:
         """Update the stored tables with one micro-batch of ``prepare``."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The table that the job keeps current, as it is stored now."""
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep running at an interval such as ``1 hour``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -58,6 +70,5 @@ class StreamJob(ABC):
 
     def table(self, name: str, schema: StructType, by: str | None = None) -> IncrementalTable:
         """One of the job's tables, split into periods by the date or time column ``by``."""
-        day = (F.col(by) if by else F.lit(None)).cast("date")
-        period = period_of(day, self.settings.storage_period)
-        return IncrementalTable(self.spark, f"{self.root}/{name}", schema, period)
+        period = self.settings.storage_period
+        return IncrementalTable(self.spark, f"{self.root}/{name}", schema, by, period)

@@ -1,4 +1,4 @@
-"""Feeding an existing archive through the streaming jobs, to build up their tables."""
+"""Feeding an existing archive through the incremental jobs, to build up their tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.functions.times import wall_time
-from kitwatch.runtime import spread
+from kitwatch.sources.store import Folder
 from kitwatch.streaming.job import arrivals
 
 
@@ -21,13 +21,21 @@ def split_by_arrival(rows: DataFrame, cuts: Sequence[datetime]) -> list[DataFram
 
 
 def replay(archive: DataFrame, folder: str, increments: int = 3) -> Iterator[DataFrame]:
-    """Land an archive's rows in ``folder`` in order of arrival, in parts of about equal size.
+    """Land an archive's rows under a new ``folder`` in order of arrival, in parts of similar size.
 
-    After each part this yields the stream over the folder, for a job to catch up with.
+    All parts are written in one pass and then revealed one by one. After each, this yields the
+    stream of what has landed, for a job to catch up with.
     """
+    spark = archive.sparkSession
     shares = [part / increments for part in range(increments)]
-    quantiles = archive.select(F.percentile_approx("stored_at", shares, 100)).first()[0]
-    starts = quantiles or [datetime.min] * increments
-    for part in split_by_arrival(archive, starts[1:]):
-        spread(part).write.mode("append").parquet(folder)
-        yield arrivals(archive.sparkSession, folder, archive.schema)
+    starts = archive.select(F.percentile_approx("stored_at", shares, 100)).first()[0] or []
+    part = sum(((F.col("stored_at") > wall_time(cut)).cast("int") for cut in starts[1:]), F.lit(0))
+    parts = archive.hint("rebalance", "file_path").withColumn("part", part)
+    parts.write.partitionBy("part").parquet(f"{folder}/waiting")
+
+    store = Folder(spark, folder)
+    Folder(spark, f"{folder}/landed").create()
+    for number in range(increments):
+        if store.has(f"waiting/part={number}"):
+            store.move(f"waiting/part={number}", f"landed/{number}")
+        yield arrivals(spark, f"{folder}/landed", archive.schema)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from kitwatch.jobs.outputs import Outputs
 from kitwatch.jobs.report import publish_matrices
 from kitwatch.operators.report import completeness_report
 from kitwatch.runtime import materialize, run_together
@@ -20,21 +19,19 @@ class IncrementalReport:
     gives silent devices their rows.
     """
 
-    def __init__(self, study: Study, outputs: Outputs) -> None:
-        spark, settings = study.spark, study.settings
-        self._outputs = outputs
-        self._assignments = materialize(study.assignments)
-        self._holders = materialize(study.holders)
-        self._sensors = LoanDayCounts(spark, outputs.path("streams/sensors"), settings, study.loans)
-        self._wearables = SampledDates(spark, outputs.path("streams/wearables"), settings)
+    def __init__(self, study: Study) -> None:
+        self._study = study.with_tables(roster=materialize(study.roster))
+        self._sensors = LoanDayCounts(self._study)
+        self._wearables = SampledDates(self._study)
 
     def refresh(self, listing: DataFrame, export_files: DataFrame) -> DataFrame:
         """Catch up with both streams, republish every batch's matrix and return the report."""
+        study = self._study
         run_together(
-            self._outputs.spark,
+            study.spark,
             lambda: self._sensors.catch_up(listing),
             lambda: self._wearables.catch_up(export_files),
         )
-        wearable_dates = self._holders.join(self._wearables.dates.read(), "token")
-        rows = completeness_report(self._assignments, self._sensors.counts.read(), wearable_dates)
-        return publish_matrices(rows, self._outputs)
+        wearable_dates = study.holders.join(self._wearables.result(), "token")
+        rows = completeness_report(study.assignments, self._sensors.result(), wearable_dates)
+        return publish_matrices(study, rows)

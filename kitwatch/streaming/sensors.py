@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitwatch.operators.inventory import DEVICE_DAY, FILE, uploads
+from kitwatch.operators.inventory import DEVICE_DAY, device_inventory, uploads
 from kitwatch.operators.loans import join_covering_loans
-from kitwatch.runtime import materialize
+from kitwatch.runtime import materialize, spread
 from kitwatch.schemas import DATE, KIT, LOAN, LONG, TEXT, WALL_TIME, layout
-from kitwatch.settings import Settings
 from kitwatch.streaming.job import StreamJob
+from kitwatch.study import Study
 
-SEEN_PATHS = layout(file_path=TEXT, file_date=DATE)
+SEEN_FILES = layout(
+    file_path=TEXT, family=TEXT, imei=TEXT, file_date=DATE, first_stored_at=WALL_TIME
+)
 LOAN_DAY_COUNTS = layout(
     **dict.fromkeys(LOAN, TEXT), file_date=DATE, files=LONG, first_stored_at=WALL_TIME
 )
@@ -26,35 +30,38 @@ KIT_DAYS = layout(
 
 
 class LoanDayCounts(StreamJob):
-    """Keeps ``counts``: the distinct files per loan and day, and when the first one came."""
+    """Keeps the number of distinct files per loan and day, and when the first one came."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, settings: Settings, loans: DataFrame
-    ) -> None:
-        super().__init__(spark, root, settings)
-        self.counts = self.table("counts", LOAN_DAY_COUNTS, by="file_date")
-        self._seen = self.table("seen_paths", SEEN_PATHS, by="file_date")
-        self._loans = materialize(loans)
+    name = "loan_day_counts"
+    reads = "device_listing"
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return uploads(stream, self.settings).where("file_date IS NOT NULL")
+    def __init__(self, study: Study) -> None:
+        super().__init__(study)
+        self._counts = self.table("counts", LOAN_DAY_COUNTS, by="file_date")
+        self._seen = self.table("seen_files", SEEN_FILES, by="file_date")
+        self._loans = materialize(study.loans)
+
+    def result(self) -> DataFrame:
+        return self._counts.read()
 
     def apply(self, rows: DataFrame, increment: int) -> None:
-        files = materialize(rows.groupBy(*FILE).agg(F.expr("min(stored_at) AS first_stored_at")))
-        seen = self._seen.read(self._seen.periods_in(files)).selectExpr("file_path", "true AS seen")
-        files = materialize(files.join(seen, "file_path", "left"))
-        days = files.groupBy(*DEVICE_DAY).agg(
-            F.expr("count_if(seen IS NULL) AS files"),
-            F.expr("min(first_stored_at) AS first_stored_at"),
+        files = device_inventory(spread(rows, "file_path"), self.settings)
+        arrived = self._seen.draft(files.where("file_date IS NOT NULL"))
+        new = arrived.rows.join(self._seen.read(arrived.periods), "file_path", "left_anti")
+        # A known path adds no file, but it may turn out to have been stored earlier.
+        days = (
+            new.withColumn("files", F.lit(1))
+            .unionByName(arrived.rows.withColumn("files", F.lit(0)))
+            .transform(_add_counts, DEVICE_DAY)
         )
         gains = join_covering_loans(days, self._loans, self.settings.run_date)
         # Paths are recorded last, so that a retry finds the same ones new as the first attempt.
-        self.counts.merge(gains.select(LOAN_DAY_COUNTS.names), _add_counts, increment)
-        self._seen.append(files.where("seen IS NULL"), increment)
+        self._counts.merge(gains, _add_counts, increment)
+        self._seen.publish(arrived, increment)
 
 
-def _add_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*LOAN, "file_date").agg(
+def _add_counts(counts: DataFrame, keys: Sequence[str] = (*LOAN, "file_date")) -> DataFrame:
+    return counts.groupBy(*keys).agg(
         F.expr("sum(files) AS files"), F.expr("min(first_stored_at) AS first_stored_at")
     )
 
@@ -66,12 +73,16 @@ class PairedDays(StreamJob):
     row without ``ready_at``, so the halves may be any time apart without growing a join's state.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, settings: Settings, loans: DataFrame
-    ) -> None:
-        super().__init__(spark, root, settings)
+    name = "paired_days"
+    reads = "device_listing"
+
+    def __init__(self, study: Study) -> None:
+        super().__init__(study)
         self._days = self.table("kit_days", KIT_DAYS, by="file_date")
-        self._loans = materialize(loans.where("sensor_type IN ('dynamic', 'gps')"))
+        self._loans = materialize(study.loans.where("sensor_type IN ('dynamic', 'gps')"))
+
+    def result(self) -> DataFrame:
+        return self._days.read().where("ready_at IS NOT NULL")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return uploads(stream, self.settings).where("file_date IS NOT NULL")
@@ -86,9 +97,6 @@ class PairedDays(StreamJob):
         )
         self._days.merge(_pair_halves(halves), _pair_halves, increment)
 
-    def paired(self) -> DataFrame:
-        return self._days.read().where("ready_at IS NOT NULL")
-
 
 def _pair_halves(halves: DataFrame) -> DataFrame:
     both = F.expr("dynamic_at IS NOT NULL AND gps_at IS NOT NULL")

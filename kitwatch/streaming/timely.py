@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kitwatch.functions.times import DAY
 from kitwatch.operators.inventory import DEVICE_DAY, uploads
-from kitwatch.runtime import materialize, run_together
+from kitwatch.runtime import run_together, stage
 from kitwatch.schemas import DATE, LONG, TEXT, WALL_TIME, layout
-from kitwatch.settings import Settings
 from kitwatch.streaming.job import StreamJob
+from kitwatch.study import Study
 
 DEVICE_DAY_COUNTS = layout(family=TEXT, imei=TEXT, file_date=DATE, files=LONG, rows_set_aside=LONG)
 SET_ASIDE = layout(
@@ -22,7 +22,7 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class TimelyDeviceDays(StreamJob):
-    """Keeps ``counts`` of the files that arrive within ``lateness_days`` of their day.
+    """Keeps counts of the files that arrive within ``lateness_days`` of their day.
 
     Rows that come later, or before their day has begun, go to ``set_aside``. Only timely rows move
     the watermark, so a wrong folder date can't close a day early. Spark forgets a day's paths once
@@ -31,21 +31,22 @@ class TimelyDeviceDays(StreamJob):
     ``state_partitions`` is fixed by the first start and defaults to the cluster's cores.
     """
 
+    name = "timely_device_days"
+    reads = "device_listing"
+
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        settings: Settings,
-        lateness_days: int = 3,
-        state_partitions: int | None = None,
+        self, study: Study, lateness_days: int = 3, state_partitions: int | None = None
     ) -> None:
         if lateness_days < 0:
             raise ValueError("lateness_days can't be negative")
-        super().__init__(spark, root, settings)
-        self.counts = self.table("counts", DEVICE_DAY_COUNTS, by="file_date")
+        super().__init__(study)
+        self._counts = self.table("counts", DEVICE_DAY_COUNTS, by="file_date")
         self.set_aside = self.table("set_aside", SET_ASIDE, by="stored_at")
         self._lateness_days = lateness_days
-        self._state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+        self._state_partitions = state_partitions or self.spark.sparkContext.defaultParallelism
+
+    def result(self) -> DataFrame:
+        return self._counts.read()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         days_late = F.datediff(F.col("stored_at").cast("date"), "file_date")
@@ -64,13 +65,16 @@ class TimelyDeviceDays(StreamJob):
         return first_sightings.unionByName(rows.where("NOT timely"))
 
     def apply(self, rows: DataFrame, increment: int) -> None:
-        rows = materialize(rows)
+        rows = stage(rows.withColumn("file_path", F.expr("if(timely, NULL, file_path)")))
+        # Spark also runs a micro-batch without rows when it only has state to forget.
+        if rows.isEmpty():
+            return
         gains = rows.groupBy(*DEVICE_DAY).agg(
             F.expr("count_if(timely) AS files"), F.expr("count_if(NOT timely) AS rows_set_aside")
         )
         run_together(
             self.spark,
-            lambda: self.counts.merge(gains, _add_counts, increment),
+            lambda: self._counts.merge(gains, _add_counts, increment),
             lambda: self.set_aside.append(rows.where("NOT timely"), increment),
         )
 

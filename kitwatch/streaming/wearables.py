@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
-from kitwatch.functions.times import local_date, local_hour
-from kitwatch.operators import exports, samples
+from kitwatch.functions.times import local_date
+from kitwatch.operators import exports, samples, wearables
 from kitwatch.operators.frames import join_same
-from kitwatch.runtime import materialize, run_together
+from kitwatch.runtime import materialize, run_together, spread, stage
 from kitwatch.schemas import (
     DAILY_SUMMARIES,
     DATE,
@@ -22,8 +22,9 @@ from kitwatch.schemas import (
     TEXT,
     layout,
 )
-from kitwatch.settings import Settings
+from kitwatch.sources.incremental import Draft
 from kitwatch.streaming.job import StreamJob
+from kitwatch.study import Study
 
 DIGESTED_SUMMARIES = StructType([*DAILY_SUMMARIES, StructField("digest", BinaryType())])
 TOKEN_DATES = layout(token=TEXT, date=DATE)
@@ -34,8 +35,10 @@ SESSIONS = layout(token=TEXT, first_epoch=LONG, last_epoch=LONG, samples=LONG, e
 class _ExportJob(StreamJob):
     """Reads the files of daily summaries, and keeps those beyond repair in ``rejected_files``."""
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
-        super().__init__(spark, root, settings)
+    reads = "export_files"
+
+    def __init__(self, study: Study) -> None:
+        super().__init__(study)
         self.rejected_files = self.table("rejected_files", REJECTED_FILES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -44,7 +47,7 @@ class _ExportJob(StreamJob):
     def apply(self, rows: DataFrame, increment: int) -> None:
         run_together(
             self.spark,
-            lambda: self._apply_records(exports.daily_records(rows), increment),
+            lambda: self._apply_records(exports.daily_records(spread(rows)), increment),
             lambda: self.rejected_files.append(exports.rejected_files(rows), increment),
         )
 
@@ -56,76 +59,87 @@ class _ExportJob(StreamJob):
 class DailyExports(_ExportJob):
     """Keeps every distinct record with its lineage, as the batch consolidation would."""
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
-        super().__init__(spark, root, settings)
+    name = "daily_exports"
+
+    def __init__(self, study: Study) -> None:
+        super().__init__(study)
         self._records = self.table("records", DIGESTED_SUMMARIES, by="file_date")
 
-    def summaries(self) -> DataFrame:
+    def result(self) -> DataFrame:
         return self._records.read().drop("digest")
 
     def _apply_records(self, records: DataFrame, increment: int) -> None:
         # Stored records are recognised by their digest, so their text isn't read again.
-        digest = F.expr("unhex(sha2(record, 256))")
-        identity = (*exports.LINEAGE, "digest")
-        arrived = materialize(records.distinct().withColumn("digest", digest))
-        stored = self._records.read(self._records.periods_in(arrived)).select(*identity)
-        self._records.append(join_same(arrived, stored, identity, "left_anti"), increment)
+        digest = F.unhex(F.sha2(F.concat_ws("\n", *exports.PAYLOAD), 256))
+        new = self._records.draft(records.distinct().withColumn("digest", digest))
+        if shared := new.periods.keys() & self._records.periods():
+            identity = (*exports.LINEAGE, "digest")
+            stored = self._records.read(shared).select(*identity)
+            new = self._records.draft(join_same(new.rows, stored, identity, "left_anti"))
+        self._records.publish(new, increment)
 
 
 class _SampleJob(_ExportJob):
     """Passes on each instant when it first arrives; bad maps go to ``rejected_summaries``."""
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
-        super().__init__(spark, root, settings)
+    def __init__(self, study: Study) -> None:
+        super().__init__(study)
         self.rejected_summaries = self.table("rejected_summaries", REJECTED_SUMMARIES)
         self._seen = self.table("seen_instants", SEEN_INSTANTS, by="date")
 
     def _apply_records(self, records: DataFrame, increment: int) -> None:
-        summaries = materialize(exports.with_sample_text(records))
+        summaries = stage(exports.as_summaries(records))
         rejected = samples.rejected_summaries(summaries)
         fresh, _ = run_together(
             self.spark,
             lambda: self._unseen(samples.sample_days(summaries, self.settings.zone)),
             lambda: self.rejected_summaries.append(rejected, increment),
         )
-        # Instants are recorded last, so that a retry finds the same ones new as the first attempt.
-        self._apply_instants(samples.each_instant(fresh), increment)
-        self._seen.append(fresh, increment)
-
-    def _unseen(self, days: DataFrame) -> DataFrame:
-        days, key = materialize(days), ["token", "date"]
+        if fresh.periods:
+            # Instants are recorded last, so a retry finds the same ones new as the first attempt.
+            self._apply_days(fresh.rows, increment)
+            self._seen.publish(fresh, increment)
+
+    def _unseen(self, days: DataFrame) -> Draft:
+        arrived, key = self._seen.draft(days), ["token", "date"]
+        shared = arrived.periods.keys() & self._seen.periods()
+        if not shared:
+            return arrived
         # A day's stored arrays are disjoint, so together they hold no more than its seconds.
         seen = (
-            self._seen.read(self._seen.periods_in(days))
-            .join(days, key, "left_semi")
+            self._seen.read(shared)
+            .join(arrived.rows, key, "left_semi")
             .groupBy(key)
             .agg(F.expr("flatten(collect_list(instants)) AS seen"))
         )
-        return materialize(
-            days.join(seen, key, "left")
+        return self._seen.draft(
+            arrived.rows.join(seen, key, "left")
             .selectExpr(*key, "coalesce(array_except(instants, seen), instants) AS instants")
             .where("size(instants) > 0")
         )
 
     @abstractmethod
-    def _apply_instants(self, instants: DataFrame, increment: int) -> None:
-        """Update the stored tables with new ``token, date, sample_epoch`` rows."""
+    def _apply_days(self, days: DataFrame, increment: int) -> None:
+        """Update the stored tables with ``sample_days`` that hold new instants only."""
 
 
 class HourlyCoverage(_SampleJob):
-    """Keeps ``counts``: the samples per holder, local date and hour."""
+    """Keeps the number of samples per holder, local date and hour."""
+
+    name = "hourly_coverage"
 
-    def __init__(
-        self, spark: SparkSession, root: str, settings: Settings, holders: DataFrame
-    ) -> None:
-        super().__init__(spark, root, settings)
-        self.counts = self.table("counts", HOURLY_COVERAGE, by="date")
-        self._holders = materialize(holders)
+    def __init__(self, study: Study) -> None:
+        super().__init__(study)
+        self._counts = self.table("counts", HOURLY_COVERAGE, by="date")
+        self._holders = materialize(study.holders)
 
-    def _apply_instants(self, instants: DataFrame, increment: int) -> None:
-        hour = local_hour(F.col("sample_epoch"), self.settings.zone).alias("hour")
-        gains = instants.groupBy("token", "date", hour).agg(F.expr("count(*) AS measurements"))
-        self.counts.merge(gains.join(self._holders, "token"), _add_measurements, increment)
+    def result(self) -> DataFrame:
+        return self._counts.read()
+
+    def _apply_days(self, days: DataFrame, increment: int) -> None:
+        profiles = wearables.day_profiles(days, self.settings.zone)
+        gains = wearables.holder_hours(self._holders, profiles).where("measurements > 0")
+        self._counts.merge(gains, _add_measurements, increment)
 
 
 def _add_measurements(counts: DataFrame) -> DataFrame:
@@ -137,42 +151,40 @@ def _add_measurements(counts: DataFrame) -> DataFrame:
 class WearSessions(_SampleJob):
     """Keeps the periods of wear. Late samples extend sessions, or merge them into one."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        settings: Settings,
-        gap: int = samples.SESSION_GAP_SECONDS,
-    ) -> None:
-        super().__init__(spark, root, settings)
+    name = "wear_sessions"
+
+    def __init__(self, study: Study, gap: int = samples.SESSION_GAP_SECONDS) -> None:
+        super().__init__(study)
         self._sessions = self.table("sessions", SESSIONS, by="end_date")
         self._gap = gap
 
-    def sessions(self) -> DataFrame:
+    def result(self) -> DataFrame:
         return self._sessions.read().drop("end_date")
 
-    def _apply_instants(self, instants: DataFrame, increment: int) -> None:
-        spans = materialize(samples.sample_spans(instants, self._gap))
+    def _apply_days(self, days: DataFrame, increment: int) -> None:
+        zone, table = self.settings.zone, self._sessions
         # Sessions are stored by their end, and one that ended more than a gap before the earliest
         # new sample can't change.
-        reach = local_date(F.col("first_epoch") - self._gap, "UTC").alias("end_date")
-        reached = self._sessions.periods_in(spans.select(reach))
-        if not reached:
-            return
-        periods = [period for period in self._sessions.periods() if period >= min(reached)]
-        stored = self._sessions.read(periods).drop("end_date")
-        merged = samples.merge_spans(stored.unionByName(spans), self._gap)
-        end_date = local_date(F.col("last_epoch"), "UTC")
-        self._sessions.replace(merged.withColumn("end_date", end_date), periods, increment)
+        reach = local_date(F.min(F.col("instants")[0]) - self._gap, zone)
+        periods = table.periods_from(days.select(reach.cast("string")).first()[0])
+        spans = table.read(periods).drop("end_date").unionByName(samples.day_spans(days, self._gap))
+        merged = samples.merge_spans(spans, self._gap)
+        dated = merged.withColumn("end_date", local_date(F.col("last_epoch"), zone))
+        table.publish(table.draft(dated), increment, replacing=periods)
 
 
 class SampledDates(_ExportJob):
-    """Keeps ``dates``: the local dates on which each token has a sample."""
+    """Keeps the local dates on which each token has a sample."""
+
+    name = "sampled_dates"
+
+    def __init__(self, study: Study) -> None:
+        super().__init__(study)
+        self._dates = self.table("dates", TOKEN_DATES, by="date")
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings) -> None:
-        super().__init__(spark, root, settings)
-        self.dates = self.table("dates", TOKEN_DATES, by="date")
+    def result(self) -> DataFrame:
+        return self._dates.read()
 
     def _apply_records(self, records: DataFrame, increment: int) -> None:
-        dates = samples.token_dates(exports.with_sample_text(records), self.settings.zone)
-        self.dates.merge(dates, lambda rows: rows.distinct(), increment)
+        dates = samples.token_dates(exports.as_summaries(records), self.settings.zone)
+        self._dates.merge(dates, lambda rows: rows.distinct(), increment)

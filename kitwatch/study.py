@@ -2,63 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kitwatch.operators import exports, inventory, loans, roster, samples, snapshots, wearables
-from kitwatch.operators.delivery import loan_day_status
-from kitwatch.runtime import spread
-from kitwatch.schemas import INPUT_TABLES, ROSTER
+from kitwatch.operators.delivery import mark_loan_days
+from kitwatch.operators.report import sampled_dates
+from kitwatch.runtime import scratch_folder, spread
 from kitwatch.settings import Settings
-from kitwatch.sources.store import Folder
-from kitwatch.sources.tables import conform, read_table
-from kitwatch.sources.trees import list_tree, read_tree
-
-_SCHEMAS = {**INPUT_TABLES, "roster": ROSTER}
-_TREE_READERS = {"device_listing": list_tree, "export_files": read_tree}
+from kitwatch.sources.inputs import Inputs
+from kitwatch.sources.outputs import Outputs
+from kitwatch.sources.text_snapshots import SnapshotFolder, SnapshotTable
+from kitwatch.sources.trees import list_tree, with_bodies
 
 
 class Study:
     """Lazy DataFrames over one study's data; only the tables that a job uses are opened.
 
-    A table is taken from ``tables`` if it is given there. Otherwise it is looked up in ``folder``
-    as ``<name>.parquet`` or ``<name>.csv``; ``device_listing`` and ``export_files`` may also be
-    folder trees of that name. A published ``roster`` in ``tables`` stands in for the enrolment and
-    its lookups.
+    A table is taken from ``tables`` if it is given there, and otherwise found as ``Inputs``
+    describes. A published ``roster`` stands in for the enrolment and its lookups, and a published
+    ``hourly_coverage`` for the wearable snapshots that the report would otherwise read.
     """
 
     def __init__(
         self,
         spark: SparkSession,
+        folder: str | None,
         settings: Settings,
-        folder: str | None = None,
         **tables: DataFrame,
     ) -> None:
-        if unknown := set(tables) - set(_SCHEMAS):
-            raise ValueError(f"a study has no table named {', '.join(sorted(unknown))}")
         self.spark = spark
-        self.settings = settings
+        self.outputs = Outputs(spark, settings.output_root or scratch_folder(spark, "outputs"))
+        self.settings = replace(settings, output_root=self.outputs.root)
         self._folder = folder
-        self._tables = {
-            name: conform(rows, _SCHEMAS[name], source=name) for name, rows in tables.items()
-        }
+        self._given = tables
+        self._inputs = Inputs(spark, folder, settings, tables)
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = self._open(name)
-        return self._tables[name]
-
-    def _open(self, name: str) -> DataFrame:
-        if self._folder is not None:
-            folder = Folder(self.spark, self._folder)
-            for stored in (f"{name}.parquet", f"{name}.csv"):
-                if folder.has(stored):
-                    return read_table(self.spark, f"{self._folder}/{stored}", _SCHEMAS[name])
-            if name in _TREE_READERS and folder.has(name):
-                tree = _TREE_READERS[name](self.spark, f"{self._folder}/{name}", self.settings.zone)
-                return conform(tree, _SCHEMAS[name])
-        raise FileNotFoundError(f"table {name} was neither given nor found in {self._folder}")
+        return self._inputs.table(name)
+
+    def with_tables(self, **tables: DataFrame) -> Study:
+        """The same study and outputs, with some inputs given or replaced."""
+        return Study(self.spark, self._folder, self.settings, **{**self._given, **tables})
+
+    def with_settings(self, **changes: object) -> Study:
+        """The same study and outputs, with some settings changed."""
+        return Study(self.spark, self._folder, replace(self.settings, **changes), **self._given)
 
     # People and their kits
 
@@ -72,20 +64,20 @@ class Study:
 
     @cached_property
     def equipment(self) -> DataFrame:
-        if "roster" in self._tables:
+        if self._inputs.is_given("roster"):
             return self.table("roster").drop("token")
         return roster.equipment(self.enrolled, self.table("study_batches"), self.table("trackers"))
 
     @cached_property
     def roster(self) -> DataFrame:
-        if "roster" in self._tables:
+        if self._inputs.is_given("roster"):
             return self.table("roster")
         return roster.build_roster(self.equipment, self.account_tokens)
 
     @cached_property
     def holders(self) -> DataFrame:
         """Every participant with each of their wearable tokens, or with null."""
-        if "roster" in self._tables:
+        if self._inputs.is_given("roster"):
             pairs = self.table("roster").select("participant_id", "token")
             return pairs.where("participant_id IS NOT NULL").distinct()
         return roster.participant_tokens(self.enrolled, self.account_tokens)
@@ -110,7 +102,11 @@ class Study:
 
     @cached_property
     def inventory(self) -> DataFrame:
-        return inventory.device_inventory(self.uploads)
+        return inventory.device_inventory(self.listing, self.settings)
+
+    @cached_property
+    def active_days(self) -> DataFrame:
+        return inventory.active_days(self.uploads)
 
     @cached_property
     def device_days(self) -> DataFrame:
@@ -118,38 +114,52 @@ class Study:
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        """The device days that fall in a loan, once for each such loan."""
-        return loans.join_covering_loans(self.device_days, self.loans, self.settings.run_date)
+        return self.on_loan(self.device_days)
 
     @cached_property
     def loan_days(self) -> DataFrame:
-        return loan_day_status(self.loans, self.device_days, self.settings.run_date)
+        return mark_loan_days(self.loans, self.active_days, self.settings.run_date)
+
+    def on_loan(self, dated: DataFrame) -> DataFrame:
+        """The files or device days that fall in a loan, once for each such loan."""
+        return loans.join_covering_loans(dated, self.loans, self.settings.run_date)
 
     # Wearable exports
 
     @cached_property
     def daily_files(self) -> DataFrame:
-        return spread(exports.daily_files(self.table("export_files"), self.settings))
+        return self._export_files(lambda files: exports.daily_files(files, self.settings))
 
     @cached_property
     def typed_files(self) -> DataFrame:
-        return spread(exports.typed_files(self.table("export_files")))
+        return self._export_files(exports.typed_files)
+
+    def _export_files(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The exports that ``choose`` picks by their paths; in a tree, no others are opened."""
+        if root := self._inputs.raw_folder("export_files"):
+            return with_bodies(choose(list_tree(self.spark, root, self.settings.zone)), root)
+        return spread(choose(self.table("export_files")))
 
     # Text snapshots of daily summaries
 
     @cached_property
-    def snapshots(self) -> DataFrame:
-        return snapshots.list_snapshots(self.table("snapshot_rows"))
+    def snapshots(self) -> SnapshotFolder | SnapshotTable:
+        if folder := self._inputs.raw_folder("snapshot_rows"):
+            return SnapshotFolder(self.spark, folder)
+        return SnapshotTable(self.table("snapshot_rows"))
 
     @cached_property
     def newest_snapshot(self) -> snapshots.Snapshot | None:
-        return snapshots.newest_snapshot(self.snapshots, self.settings.daily_type)
+        return snapshots.newest_snapshot(self.snapshots.paths(), self.settings.daily_type)
+
+    def summaries_in(self, *chosen: snapshots.Snapshot | None) -> DataFrame:
+        """The typed rows of some snapshots; None stands for an empty one."""
+        rows = self.snapshots.read([snapshot.path for snapshot in chosen if snapshot])
+        return snapshots.typed_summaries(spread(rows))
 
     @cached_property
     def summaries(self) -> DataFrame:
-        """The typed rows of the newest snapshot; none if there is no snapshot."""
-        rows = self.table("snapshot_rows").where(snapshots.belongs_to(self.newest_snapshot))
-        return snapshots.typed_summaries(spread(rows))
+        return self.summaries_in(self.newest_snapshot)
 
     @cached_property
     def sample_days(self) -> DataFrame:
@@ -161,5 +171,7 @@ class Study:
 
     @cached_property
     def wearable_dates(self) -> DataFrame:
-        """Each holder with the local dates on which their token has a sample."""
+        """Each participant with the local dates on which one of their tokens has a sample."""
+        if self._inputs.is_given("hourly_coverage"):
+            return sampled_dates(self.table("hourly_coverage"))
         return self.holders.join(samples.token_dates(self.summaries, self.settings.zone), "token")
