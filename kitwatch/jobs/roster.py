@@ -6,17 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.functions.paths import folder_name
+from kitwatch.operators.roster import without_blanks
 from kitwatch.runtime import materialize
-from kitwatch.sources.tables import write_partitions
+from kitwatch.schemas import ROSTER
+from kitwatch.sources.tables import empty_table, write_partitions, write_table
 from kitwatch.study import Study
 
 
 def publish_rosters(study: Study) -> DataFrame:
-    """Replace the CSV roster of each of the study's batches, and return the rows published.
+    """Replace the CSV roster of each batch in the enrolment, and return the rows published.
 
     Other batches keep theirs. Give ``outputs.rosters`` as the location of ``roster`` to use them.
     """
-    by_batch = study.roster.withColumn("batch", folder_name(F.col("batch_name")))
-    rows = materialize(by_batch.hint("rebalance", "batch"))
-    write_partitions(rows, study.outputs.rosters, "batch", "csv")
+    root, batch = study.outputs.rosters, folder_name(F.col("batch_name")).alias("batch")
+    rows = materialize(study.roster.select("*", batch).hint("rebalance", "batch"))
+    write_partitions(rows, root, "batch", "csv")
+
+    # A batch in which nobody takes part has no rows to write, but its earlier roster must go too.
+    invited = without_blanks(study.table("enrolment")).select("batch_name").distinct()
+    for (folder,) in invited.subtract(rows.select("batch_name").distinct()).select(batch).collect():
+        write_table(empty_table(study.spark, ROSTER), f"{root}/batch={folder}", "csv")
     return rows.drop("batch")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.functions.text import imei_corrections, is_imei
+from kitwatch.operators.frames import run_of_dates
 from kitwatch.operators.inventory import DEVICE_DAY
 from kitwatch.operators.loans import join_covering_loans, so_far
 from kitwatch.runtime import materialize
@@ -64,6 +65,31 @@ def unattributed_files(loans: DataFrame, device_days: DataFrame, today: date) ->
     )
 
 
+def deliveries_after_return(loans: DataFrame, device_days: DataFrame, today: date) -> DataFrame:
+    """The returned loans whose device went straight on delivering, on days that no loan claims.
+
+    Either the return was typed too early and the report misses usable days, or the device still
+    records on its way back, which for a tracker means locations that nobody consented to.
+    """
+    runs = (
+        unclaimed_days(device_days.where("file_date IS NOT NULL"), loans, today)
+        .withColumn("run", run_of_dates(DEVICE, "file_date"))
+        .groupBy(*DEVICE, "run")
+        .agg(
+            F.expr("min(file_date) AS first_date"),
+            F.expr("max(file_date) AS last_date"),
+            F.expr("count(*) AS days"),
+            F.expr("sum(files) AS files"),
+        )
+    )
+    return (
+        loans.where("NOT is_open AND sent_at <= last_day")
+        .withColumn("first_date", F.date_add("last_day", 1))
+        .join(runs, [*DEVICE, "first_date"])
+        .select(*LOAN, "loan_end", "first_date", "last_date", "days", "files")
+    )
+
+
 def imei_typo_matches(loans: DataFrame, device_days: DataFrame, today: date) -> DataFrame:
     """For loans of a device that was never seen, the similar devices that delivered meanwhile."""
     days = materialize(device_days.select(*DEVICE_DAY, "files"))
@@ -123,3 +149,27 @@ def overlapping_loans(loans: DataFrame, today: date) -> DataFrame:
             "datediff(least(last_day, later_end), first_date) + 1 AS shared_days",
         )
     )
+
+
+def blocked_bookings(loans: DataFrame, today: date) -> DataFrame:
+    """The loans of batches yet to be sent whose device hasn't come back from an earlier one."""
+    still_out = (
+        loans.where(F.col("is_open") & (F.col("sent_at") <= today) & is_imei(F.col("imei")))
+        .groupBy(*DEVICE)
+        .agg(
+            F.expr("count(*) AS open_loans"),
+            F.expr("max(struct(sent_at, batch_name, participant_id)) AS latest"),
+        )
+    )
+    return (
+        loans.where(F.col("sent_at") > today)
+        .join(still_out, list(DEVICE))
+        .selectExpr(
+            *LOAN,
+            "sent_at",
+            "open_loans",
+            "latest.batch_name AS holder_batch",
+            "latest.participant_id AS holder_id",
+            "latest.sent_at AS out_since",
+        )
+    )

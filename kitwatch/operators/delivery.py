@@ -6,14 +6,13 @@ or over one row per date, so the calendar bounds them however many files there a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, time, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitwatch.functions.times import first_run_after
-from kitwatch.operators.frames import join_same
+from kitwatch.operators.frames import join_same, run_of_dates
 from kitwatch.operators.loans import kit_periods, so_far, with_each_date
 from kitwatch.runtime import materialize
 from kitwatch.schemas import DEVICE, KIT, LOAN, SENSOR_TYPES, WEARABLE_TYPE
@@ -42,8 +41,7 @@ def wearable_day_status(
     loans: DataFrame, holders: DataFrame, participant_days: DataFrame, today: date
 ) -> DataFrame:
     """Every kit day of a participant with a wearable, and their sampled days outside any kit."""
-    wearers = holders.where("token IS NOT NULL").select("participant_id").distinct()
-    kits = so_far(kit_periods(loans), today).join(wearers, "participant_id")
+    kits = so_far(kit_periods(loans), today).join(_wearers(holders), "participant_id")
     return (
         with_each_date(kits)
         .selectExpr(*KIT, "date", "true AS in_loan")
@@ -54,11 +52,6 @@ def wearable_day_status(
     )
 
 
-def _run_of_dates(owner: Sequence[str]) -> Column:
-    """A label that an owner's consecutive dates share."""
-    return F.date_sub("date", F.row_number().over(Window.partitionBy(*owner).orderBy("date")))
-
-
 def delivery_gaps(loan_days: DataFrame) -> DataFrame:
     """Each unbroken stretch of missing days, and where in its loan it lies."""
     kind = """
@@ -68,7 +61,7 @@ def delivery_gaps(loan_days: DataFrame) -> DataFrame:
              ELSE 'inner' END AS kind"""
     return (
         loan_days.where("NOT present")
-        .withColumn("run", _run_of_dates(LOAN))
+        .withColumn("run", run_of_dates(LOAN))
         .groupBy(*LOAN, "sent_at", "last_day", "run")
         .agg(
             F.expr("min(date) AS first_date"),
@@ -138,7 +131,7 @@ def full_kit_days(
         .agg(F.expr(f"{every_role} AS complete"))
         .where("complete")
         .join(worn, ["participant_id", "date"], "left")
-        .withColumn("run", _run_of_dates(KIT))
+        .withColumn("run", run_of_dates(KIT))
         .groupBy(*KIT, "run")
         .agg(F.expr("count(*) AS days"), F.expr("count(worn) AS worn_days"))
         .groupBy(*KIT)
@@ -230,8 +223,46 @@ def morning_call_list(
             F.expr("max(silence) AS silent_days"),
         )
     )
+    return _with_contacts(assignments, quiet)
+
+
+def wearable_call_list(
+    assignments: DataFrame,
+    loans: DataFrame,
+    holders: DataFrame,
+    wearable_dates: DataFrame,
+    today: date,
+    grace_days: int = 2,
+) -> DataFrame:
+    """The wearers who still hold a kit but have had no sample since ``grace_days`` ago.
+
+    A silence that began before the kit was sent is counted from that day.
+    """
+    since = today - timedelta(days=grace_days)
+    latest = (
+        wearable_dates.where(F.col("date") <= today)
+        .groupBy("participant_id")
+        .agg(F.max("date").alias("last_sampled"))
+    )
+    silent_days = F.datediff(F.lit(today), F.greatest("last_sampled", "sent_at"))
+    quiet = (
+        kit_periods(loans)
+        .where(F.col("is_open") & (F.col("sent_at") <= since))
+        .join(_wearers(holders), "participant_id")
+        .join(latest, "participant_id", "left")
+        .where(f"last_sampled IS NULL OR last_sampled < DATE '{since}'")
+        .select(*KIT, "last_sampled", silent_days.alias("silent_days"))
+    )
+    return _with_contacts(assignments, quiet)
+
+
+def _wearers(holders: DataFrame) -> DataFrame:
+    return holders.where("token IS NOT NULL").select("participant_id").distinct()
+
+
+def _with_contacts(assignments: DataFrame, kits: DataFrame) -> DataFrame:
     contacts = assignments.groupBy(*KIT).agg(F.min("email").alias("email"))
-    return join_same(contacts, quiet, KIT, "inner")
+    return join_same(contacts, kits, KIT, "inner")
 
 
 def late_filled_days(deliveries: DataFrame, daily_at: time) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitwatch.functions import json_records
@@ -119,8 +119,11 @@ def _records(files: DataFrame) -> DataFrame:
     )
 
 
-def daily_records(files: DataFrame) -> DataFrame:
-    """The records of ``daily_files``, repeats included, whole and with their main fields typed."""
+def daily_records(files: DataFrame, *kept: str) -> DataFrame:
+    """The records of ``daily_files``, repeats included, whole and with their main fields typed.
+
+    Of the files' own columns, they have the lineage and those named in ``kept``.
+    """
     fields, entries = F.col("fields"), F.col("entries")
     return (
         _records(files)
@@ -134,6 +137,7 @@ def daily_records(files: DataFrame) -> DataFrame:
             *LINEAGE,
             json_records.json_text(fields[SAMPLES_FIELD], entries).alias("samples"),
             F.to_json(F.map_filter(fields, lambda k, _: k != SAMPLES_FIELD)).alias("other_fields"),
+            *kept,
         )
     )
 
@@ -163,6 +167,38 @@ def fullest_summaries(summaries: DataFrame) -> DataFrame:
     )
 
 
+def arrival_lag(files: DataFrame) -> DataFrame:
+    """Per month, how many wearable days first came, and came in full, so many days after the day.
+
+    The shares are cumulative. They tell how long to wait before taking a missing day for lost.
+    """
+    days = (
+        daily_records(files, "stored_at")
+        .dropna(subset=["token", "calendar_date"])
+        .withColumn("lag", F.expr("datediff(CAST(stored_at AS date), calendar_date)"))
+        .groupBy("token", "calendar_date")
+        .agg(
+            F.expr("min(lag) AS first_lag"),
+            F.expr("min(struct(-coalesce(sample_entries, 0), lag)).lag AS fullest_lag"),
+        )
+    )
+    month = Window.partitionBy("month")
+
+    def share_so_far(count: str) -> Column:
+        return F.sum(count).over(month.orderBy("days_after")) / F.sum(count).over(month)
+
+    return (
+        days.selectExpr(
+            "trunc(calendar_date, 'month') AS month",
+            "explode(map(true, first_lag, false, fullest_lag)) AS (is_first, days_after)",
+        )
+        .groupBy("month", "days_after")
+        .agg(F.expr("count_if(is_first) AS first_came"), F.expr("count_if(!is_first) AS completed"))
+        .withColumn("share_come", share_so_far("first_came"))
+        .withColumn("share_complete", share_so_far("completed"))
+    )
+
+
 def typed_records(files: DataFrame) -> DataFrame:
     """The distinct records of ``typed_files``. A file that serves two types is parsed once."""
     fields = F.col("fields")

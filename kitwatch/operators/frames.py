@@ -1,10 +1,10 @@
-"""Two DataFrame idioms that most operators need."""
+"""DataFrame idioms that several operators need."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,3 +23,8 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     parsed = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(parsed)))
+
+
+def run_of_dates(owner: Sequence[str], day: str = "date") -> Column:
+    """A label that an owner's consecutive dates share. An owner must have each date only once."""
+    return F.date_sub(day, F.row_number().over(Window.partitionBy(*owner).orderBy(day)))

@@ -34,20 +34,21 @@ def account_tokens(accounts: DataFrame, links: DataFrame) -> DataFrame:
     return people.join(tokens, "link_id").select("participant_id", "token").distinct()
 
 
-def participant_tokens(people: DataFrame, tokens: DataFrame) -> DataFrame:
+def participant_tokens(enrolment: DataFrame, tokens: DataFrame) -> DataFrame:
     """Every participant with each of their ``account_tokens``, or with null if they have none."""
-    participants = people.select("participant_id").dropna().distinct()
+    participants = enrolled(enrolment).select("participant_id").dropna().distinct()
     return participants.join(tokens, "participant_id", "left")
 
 
-def equipment(people: DataFrame, batches: DataFrame, trackers: DataFrame) -> DataFrame:
+def equipment(enrolment: DataFrame, batches: DataFrame, trackers: DataFrame) -> DataFrame:
     """The roster without its tokens, which is all that sensor jobs need.
 
     The batch's send date replaces the one typed in the enrolment, which is unreliable.
     """
     send_dates = batches.selectExpr("batch_name", "send_date AS sent_at")
     return (
-        people.drop("sent_at")
+        enrolled(enrolment)
+        .drop("sent_at")
         .join(send_dates, "batch_name", "left")
         .join(without_blanks(trackers).distinct(), F.expr("gps_barcode = gps_code"), "left")
         .select([name for name in ROSTER.names if name != "token"])

@@ -18,6 +18,8 @@ from kitwatch.runtime import materialize
 SESSION_GAP_SECONDS = 1800
 # Up to this many series of one day are merged as whole arrays; more are merged instant by instant.
 PACKED_SERIES = 32
+# The heart rates, in beats per minute, that a living wearer can have.
+PLAUSIBLE_RATES = (25, 230)
 
 
 def with_map_status(summaries: DataFrame) -> DataFrame:
@@ -72,6 +74,27 @@ def heart_rate_samples(summaries: DataFrame, zone: str) -> DataFrame:
     )
 
 
+def heart_rate_quality(samples: DataFrame, stuck_after: int = 20) -> DataFrame:
+    """Per token and local date, whether its ``heart_rate_samples`` can be believed.
+
+    The report counts any reading as data. A day ``is_stuck`` if at least ``stuck_after`` samples
+    all have one value, and ``is_usable`` unless it is stuck or mostly implausible.
+    """
+    implausible = ~F.col("heart_rate").between(*PLAUSIBLE_RATES)
+    return (
+        samples.groupBy("token", F.col("local_time").cast("date").alias("date"))
+        .agg(
+            F.expr("count(*) AS samples"),
+            F.count_if(implausible).alias("implausible"),
+            F.expr("count_if(conflicting) AS conflicting"),
+            F.expr("min(heart_rate) AS min_rate"),
+            F.expr("max(heart_rate) AS max_rate"),
+        )
+        .withColumn("is_stuck", F.expr(f"samples >= {stuck_after} AND min_rate = max_rate"))
+        .withColumn("is_usable", F.expr("NOT is_stuck AND 2 * implausible < samples"))
+    )
+
+
 def _only_date(zone: str) -> Column:
     """The local date of a series' ``instants`` if they all share one, else null."""
     first, last = (local_date(end("instants"), zone) for end in (F.array_min, F.array_max))

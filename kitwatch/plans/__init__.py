@@ -1,5 +1,24 @@
-"""Ready-made queries: functions of ``(spark, folder)`` over a folder of the study's tables.
+"""Ready-made queries: functions of ``(spark, folder, settings)`` over a study's tables.
 
-They use the settings of ``panel.SETTINGS``. Those that publish do so under a fresh path in the
-cluster's shared folder. For other settings or locations, use ``Study`` and the jobs directly.
+Without settings they use those of ``panel.PANEL``. The ones that publish do so under the
+settings' ``output_root``, or else under a new path in the cluster's shared folder.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from kitwatch.plans import delivery, exports, files, models, report, roster, streams, wearables
+
+
+def catalogue() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by its name: the public functions of this package's modules."""
+    return {
+        name: function
+        for module in (report, roster, files, delivery, exports, wearables, streams, models)
+        for name, function in vars(module).items()
+        if inspect.getmodule(function) is module and not name.startswith("_")
+    }

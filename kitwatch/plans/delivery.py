@@ -75,3 +75,11 @@ def late_filled_days(spark: SparkSession, folder: str, settings: Settings = PANE
 def empty_file_days(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The loan days that the report shows as present although their files hold nothing."""
     return delivery.empty_file_days(Study(spark, folder, settings).deliveries)
+
+
+def wearable_call_list(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
+    """Whom to contact today, because their wearable has stopped while they still hold a kit."""
+    study = Study(spark, folder, settings)
+    return delivery.wearable_call_list(
+        study.assignments, study.loans, study.holders, study.wearable_dates, settings.run_date
+    )

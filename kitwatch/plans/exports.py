@@ -14,7 +14,7 @@ from kitwatch.plans.panel import EXPORT_CUTS, PANEL
 from kitwatch.runtime import run_together, scratch_folder, spread
 from kitwatch.settings import Settings
 from kitwatch.sources.trees import read_tree, write_tree
-from kitwatch.streaming.replay import split_by_arrival
+from kitwatch.streaming.landing import split_by_arrival
 from kitwatch.study import Study
 
 
@@ -94,3 +94,8 @@ def export_type_coverage(spark: SparkSession, folder: str, settings: Settings =
     """Which of the export types arrive for each participant, and over which period."""
     study = Study(spark, folder, settings)
     return exports.type_coverage(study.holders, exports.typed_records(study.typed_files))
+
+
+def summary_arrival_lag(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
+    """How many days pass before a wearable day arrives, and before its fullest version does."""
+    return exports.arrival_lag(Study(spark, folder, settings).daily_files)

@@ -10,7 +10,7 @@ from kitwatch.plans.panel import LISTING_CUTS, PANEL
 from kitwatch.schemas import LOAN
 from kitwatch.settings import Settings
 from kitwatch.sources.tables import write_table
-from kitwatch.streaming.replay import split_by_arrival
+from kitwatch.streaming.landing import split_by_arrival
 from kitwatch.study import Study
 
 
@@ -82,3 +82,11 @@ def approx_heavy_uploaders(
 ) -> DataFrame:
     """The devices behind at least a hundredth of a month's uploads."""
     return sketches.heavy_uploaders(Study(spark, folder, settings).uploads)
+
+
+def deliveries_after_return(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
+    """The devices that kept delivering after their typed return, which may have been too early."""
+    study = Study(spark, folder, settings)
+    return attribution.deliveries_after_return(study.loans, study.device_days, settings.run_date)

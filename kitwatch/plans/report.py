@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kitwatch.jobs import report as jobs
 from kitwatch.jobs.morning import run_morning
+from kitwatch.jobs.roster import publish_rosters
+from kitwatch.jobs.wearables import replace_handoff
 from kitwatch.operators import report
 from kitwatch.plans.panel import PANEL
+from kitwatch.runtime import run_together
 from kitwatch.settings import Settings
 from kitwatch.study import Study
 
@@ -59,3 +63,21 @@ def report_backfill(spark: SparkSession, folder: str, settings: Settings = PANEL
     """Store the file counts of the last eight mornings as each of them would have seen them."""
     today = settings.run_date
     return jobs.backfill_counts(Study(spark, folder, settings), today - timedelta(days=7), today)
+
+
+def report_calendar_publish(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
+    """As ``report_matrix_publish``, with a column for every loan day, so that outages show."""
+    return report_matrix_publish(spark, folder, replace(settings, all_loan_days=True))
+
+
+def report_from_handoffs(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
+    """Publish the rosters and the hourly hand-off, and build the report from them as stored."""
+    study = Study(spark, folder, settings)
+    run_together(
+        spark, lambda: publish_rosters(study), lambda: replace_handoff(study, study.summaries)
+    )
+    published = {"roster": study.outputs.rosters, "hourly_coverage": study.outputs.hourly_handoff}
+    reader = study.with_settings(locations={**settings.locations, **published})
+    return report.days_as_text(jobs.publish_report(reader))

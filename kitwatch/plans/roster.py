@@ -43,8 +43,8 @@ def kit_return_curve(spark: SparkSession, folder: str, settings: Settings = PANE
 
 def roster_validation(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The faults in the enrolment that would make a working device look silent."""
-    table = Study(spark, folder, settings).table
-    return roster.validate_enrolment(table("enrolment"), table("study_batches"), table("trackers"))
+    study = Study(spark, folder, settings)
+    return roster.validate_enrolment(*study.tables("enrolment", "study_batches", "trackers"))
 
 
 def overlapping_loans(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
@@ -59,5 +59,10 @@ def loan_conflict_groups(spark: SparkSession, folder: str, settings: Settings =
 
 def identity_groups(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The people, numbers and tokens that the lookups tie together, ambiguously or not."""
-    table = Study(spark, folder, settings).table
-    return tangles.identity_groups(table("wearable_accounts"), table("account_links"))
+    study = Study(spark, folder, settings)
+    return tangles.identity_groups(*study.tables("wearable_accounts", "account_links"))
+
+
+def blocked_bookings(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
+    """The devices booked for a coming batch that are still out, and who had them last."""
+    return attribution.blocked_bookings(Study(spark, folder, settings).loans, settings.run_date)

@@ -1,11 +1,14 @@
 """Queries that replay the archive through a streaming job and return what it has stored.
 
 The archive arrives in three increments. The job stops after each and resumes from its checkpoint,
-as it does when it is scheduled once a day.
+as it does when it is scheduled once a day. A replay starts from empty tables in a new folder, so
+it never touches those of a live job.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from kitwatch.plans.panel import PANEL
 from kitwatch.settings import Settings
 from kitwatch.streaming.alerts import SilenceAlerts
 from kitwatch.streaming.job import StreamJob
-from kitwatch.streaming.replay import replay
+from kitwatch.streaming.landing import replay
 from kitwatch.streaming.report import IncrementalReport
 from kitwatch.streaming.sensors import LoanDayCounts, PairedDays
 from kitwatch.streaming.timely import TimelyDeviceDays
@@ -24,15 +27,19 @@ from kitwatch.streaming.wearables import DailyExports, HourlyCoverage, WearSessi
 from kitwatch.study import Study
 
 
+def _new_study(spark: SparkSession, folder: str, settings: Settings) -> Study:
+    return Study(spark, folder, replace(settings, output_root=None))
+
+
 def _replayed(job: StreamJob, study: Study) -> DataFrame:
-    for stream in replay(study.table(job.reads), f"{job.root}/replay"):
+    for stream in replay(study.table(job.reads)):
         job.catch_up(stream)
     return job.result()
 
 
 def stream_daily_exports(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The daily summaries, consolidated from new export files only."""
-    study = Study(spark, folder, settings)
+    study = _new_study(spark, folder, settings)
     return _replayed(DailyExports(study), study).drop(*PAYLOAD)
 
 
@@ -40,19 +47,19 @@ def stream_hourly_coverage(
     spark: SparkSession, folder: str, settings: Settings = PANEL
 ) -> DataFrame:
     """Samples per participant and hour, kept current without counting resent ones twice."""
-    study = Study(spark, folder, settings)
+    study = _new_study(spark, folder, settings)
     return _replayed(HourlyCoverage(study), study)
 
 
 def stream_wear_sessions(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Periods of wear, extended and merged as late samples fill the pauses between them."""
-    study = Study(spark, folder, settings)
+    study = _new_study(spark, folder, settings)
     return _replayed(WearSessions(study), study)
 
 
 def stream_device_days(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Files per loan and day, kept current as paths arrive."""
-    study = Study(spark, folder, settings)
+    study = _new_study(spark, folder, settings)
     return _replayed(LoanDayCounts(study), study)
 
 
@@ -60,7 +67,7 @@ def stream_device_days_bounded_state(
     spark: SparkSession, folder: str, settings: Settings = PANEL
 ) -> DataFrame:
     """Files per device and day; a day closes after three more, and later rows are set aside."""
-    study = Study(spark, folder, settings)
+    study = _new_study(spark, folder, settings)
     return _replayed(TimelyDeviceDays(study, lateness_days=3), study)
 
 
@@ -68,7 +75,7 @@ def stream_silence_alerts(
     spark: SparkSession, folder: str, settings: Settings = PANEL
 ) -> DataFrame:
     """The alerts, up to the run time, for lent devices that sent nothing for 36 hours."""
-    study = Study(spark, folder, settings)
+    study = _new_study(spark, folder, settings)
     job = SilenceAlerts(study, until=settings.run_time)
     _replayed(job, study)
     job.advance_clock(settings.run_time)
@@ -77,10 +84,10 @@ def stream_silence_alerts(
 
 def stream_paired_days(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The days whose portable measurements can be located, because the tracker delivered too."""
-    study = Study(spark, folder, settings)
+    study = _new_study(spark, folder, settings)
     job, listing, path = PairedDays(study), study.table("device_listing"), F.col("file_path")
-    air = replay(listing.where(is_under(path, settings.air_root)), f"{job.root}/replay/air")
-    track = replay(listing.where(is_under(path, settings.track_root)), f"{job.root}/replay/track")
+    air = replay(listing.where(is_under(path, settings.air_root)))
+    track = replay(listing.where(is_under(path, settings.track_root)))
     for air_stream, track_stream in zip(air, track, strict=True):
         job.catch_up(air_stream.unionByName(track_stream))
     return job.result()
@@ -90,9 +97,9 @@ def stream_completeness_report(
     spark: SparkSession, folder: str, settings: Settings = PANEL
 ) -> DataFrame:
     """The full report, republished after each increment of sensor paths and exports."""
-    study = Study(spark, folder, settings)
+    study = _new_study(spark, folder, settings)
     job = IncrementalReport(study)
-    listing = replay(study.table("device_listing"), study.outputs.path("replay/device_listing"))
-    exports = replay(study.table("export_files"), study.outputs.path("replay/export_files"))
+    listing = replay(study.table("device_listing"))
+    exports = replay(study.table("export_files"))
     versions = [job.refresh(*streams) for streams in zip(listing, exports, strict=True)]
     return days_as_text(versions[-1])

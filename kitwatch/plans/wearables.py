@@ -129,3 +129,9 @@ def approx_sample_intervals(
 ) -> DataFrame:
     """Each wearable's usual time between samples, against which to judge its hourly counts."""
     return sketches.sample_intervals(Study(spark, folder, settings).sample_days)
+
+
+def heart_rate_quality(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
+    """Which wearable days count as present although their readings are stuck or impossible."""
+    summaries = Study(spark, folder, settings).summaries
+    return samples.heart_rate_quality(samples.heart_rate_samples(summaries, settings.zone))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kitwatch.schemas import HOURLY_COVERAGE, INPUT_TABLES, ROSTER
 from kitwatch.settings import Settings
 from kitwatch.sources.store import Folder
-from kitwatch.sources.tables import conform, format_of, read_table
+from kitwatch.sources.tables import conform, empty_table, format_of, read_table
 from kitwatch.sources.text_snapshots import SnapshotFolder
 from kitwatch.sources.trees import list_tree, read_tree
 
@@ -60,11 +60,21 @@ class Inputs:
             self._opened[name] = rows
         return self._opened[name]
 
+    def locate(self, name: str) -> str:
+        if name in self._settings.locations:
+            return self._settings.locations[name]
+        if self._folder is not None:
+            folder = Folder(self._spark, str(self._folder))
+            for stored in (f"{name}.parquet", f"{name}.csv", name):
+                if folder.has(stored):
+                    return f"{self._folder}/{stored}"
+        raise FileNotFoundError(f"table {name} was neither given nor found in {self._folder}")
+
     def raw_folder(self, name: str) -> str | None:
         """The folder of raw files that a table is made from, if it isn't stored as a table."""
         if name in self._given or name not in _RAW_READERS:
             return None
-        path = self._locate(name)
+        path = self.locate(name)
         return None if format_of(path) else path
 
     def _open(self, name: str) -> DataFrame:
@@ -78,16 +88,9 @@ class Inputs:
             return conform(spark.range(1), schema, {**defaults, "send_date": settings.send_date})
         if folder := self.raw_folder(name):
             return conform(_RAW_READERS[name](spark, folder, settings.zone), schema)
-        path = self._locate(name)
-        file_format = format_of(path) or ("csv" if name == "roster" else "parquet")
-        return read_table(spark, path, schema, file_format, defaults=defaults)
-
-    def _locate(self, name: str) -> str:
-        if name in self._settings.locations:
-            return self._settings.locations[name]
-        if self._folder is not None:
-            folder = Folder(self._spark, str(self._folder))
-            for stored in (f"{name}.parquet", f"{name}.csv", name):
-                if folder.has(stored):
-                    return f"{self._folder}/{stored}"
-        raise FileNotFoundError(f"table {name} was neither given nor found in {self._folder}")
+        path = self.locate(name)
+        if name != "roster" or format_of(path):
+            return read_table(spark, path, schema, defaults=defaults)
+        if all(entry.startswith(("_", ".")) for entry in Folder(spark, path).require().names()):
+            return empty_table(spark, schema)
+        return read_table(spark, path, schema, "csv", defaults=defaults)

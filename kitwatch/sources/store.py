@@ -20,8 +20,11 @@ class Folder:
         """The absolute path with its scheme, spelled as Spark's file sources spell it."""
         return self._fs.makeQualified(self._root).toString()
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._root)
+    def require(self) -> Folder:
+        """This folder, after making sure that it exists."""
+        if not self._fs.exists(self._root):
+            raise FileNotFoundError(f"there is no folder {self.qualified}")
+        return self
 
     def create(self) -> None:
         self._fs.mkdirs(self._root)
@@ -31,7 +34,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names directly inside this folder, sorted."""
-        if not self.exists():
+        if not self._fs.exists(self._root):
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
 

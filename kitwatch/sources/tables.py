@@ -85,14 +85,16 @@ def read_table(
 ) -> DataFrame:
     """Load a table that somebody else wrote, with exactly the columns and types of ``schema``.
 
-    Columns are found by name or by one of ``FOREIGN_HEADERS``. CSV is read as text and never
-    inferred, so ids keep their leading zeros. A column that is absent takes its value from
-    ``defaults``; without one, loading stops with an error that names it.
+    Columns are found by name or by one of ``FOREIGN_HEADERS``. CSV, with semicolons or commas, is
+    read as text and never inferred, so ids keep their leading zeros. A column that is absent takes
+    its value from ``defaults``; without one, loading stops with an error that names it.
     """
     file_format = file_format or format_of(path) or "parquet"
     source = reader(spark, file_format).options(**options)
     rows = source.load(path)
     if file_format == "csv":
+        if len(rows.columns) == 1 and "," in rows.columns[0]:
+            rows = source.option("sep", ",").load(path)
         rows = source.schema(layout(**dict.fromkeys(rows.columns, TEXT))).load(path)
     known = {
         header: name
@@ -148,19 +150,24 @@ def nested_as_json(rows: DataFrame) -> DataFrame:
     return rows.withColumns(rendered) if rendered else rows
 
 
-def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Publish a table in place of its earlier version. An empty one keeps its columns."""
-    _writer(rows, file_format).save(path)
+def write_table(
+    rows: DataFrame, path: str, file_format: str = "parquet", *, replace: bool = True
+) -> None:
+    """Publish a table in place of its earlier version. An empty one keeps its columns.
+
+    Without ``replace``, a path that is taken stops the write instead.
+    """
+    _writer(rows, file_format).save(path, mode="overwrite" if replace else "error")
 
 
 def write_partitions(rows: DataFrame, root: str, column: str, file_format: str = "parquet") -> None:
     """Publish one folder per value of ``column``; folders of other values are left alone."""
     writer = _writer(rows, file_format).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).save(root)
+    writer.partitionBy(column).save(root, mode="overwrite")
 
 
 def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     if file_format == "csv":
         rows = nested_as_json(rows)
     options = _WRITE_OPTIONS.get(file_format, {})
-    return rows.write.mode("overwrite").format(file_format).options(**options)
+    return rows.write.format(file_format).options(**options)

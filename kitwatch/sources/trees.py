@@ -26,7 +26,6 @@ FOLDERS_PER_START = 32
 FILES_PER_TASK = 10_000
 
 _ENTRIES = "file_path string, size_bytes bigint, modified_ns bigint, pending boolean"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Hadoop refuses colons and empty segments, and its listings hide names that start with . or _
 _UNSTORABLE_PATH = r":|(?:\A|/)(?:[._/]|\z)"
@@ -38,9 +37,7 @@ def list_tree(spark: SparkSession, root: str, zone: str, name_prefix: str = "")
     Paths are relative to ``root``; names that start with a dot are left out. The tree is walked in
     passes, so a branch that holds most of the folders is still listed by many tasks.
     """
-    folder = Folder(spark, root)
-    if not folder.exists():
-        raise FileNotFoundError(f"there is no folder {root}")
+    folder = Folder(spark, root).require()
     walk = partial(file_tasks.list_folders, folder.qualified, FOLDERS_PER_START)
     pending, count = spark.sql("SELECT '' AS file_path"), 1
     passes = []
@@ -74,18 +71,6 @@ def with_bodies(files: DataFrame, root: str) -> DataFrame:
     )
 
 
-def watch_tree(spark: SparkSession, root: str, zone: str) -> DataFrame:
-    """A stream with the columns of ``read_tree``, of the non-empty files that appear in a tree."""
-    source = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    root_prefix = F.lit(Folder(spark, root).qualified.rstrip("/") + "/")
-    return source.load(root, recursiveFileLookup="true").select(
-        F.substr("path", F.length(root_prefix) + 1).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        local_time(F.unix_seconds("modificationTime"), zone).alias("stored_at"),
-        F.col("content").cast("string").alias("body"),
-    )
-
-
 def write_tree(files: DataFrame, root: str) -> int:
     """Store each ``body`` as a UTF-8 file at its ``file_path`` under ``root``; return how many.
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kitwatch.operators import exports, inventory, loans, roster, samples, snapshots, wearables
 from kitwatch.operators.delivery import mark_loan_days
 from kitwatch.operators.report import sampled_dates
-from kitwatch.runtime import scratch_folder, spread
+from kitwatch.runtime import run_together, scratch_folder, spread
 from kitwatch.settings import Settings
 from kitwatch.sources.inputs import Inputs
 from kitwatch.sources.outputs import Outputs
@@ -39,10 +39,14 @@ class Study:
         self.settings = replace(settings, output_root=self.outputs.root)
         self._folder = folder
         self._given = tables
-        self._inputs = Inputs(spark, folder, settings, tables)
+        self.inputs = Inputs(spark, folder, settings, tables)
 
     def table(self, name: str) -> DataFrame:
-        return self._inputs.table(name)
+        return self.inputs.table(name)
+
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables, opened side by side, since checking a table's columns takes a job."""
+        return run_together(self.spark, *(partial(self.table, name) for name in names))
 
     def with_tables(self, **tables: DataFrame) -> Study:
         """The same study and outputs, with some inputs given or replaced."""
@@ -54,33 +58,29 @@ class Study:
 
     # People and their kits
 
-    @cached_property
-    def enrolled(self) -> DataFrame:
-        return roster.enrolled(self.table("enrolment"))
-
     @cached_property
     def account_tokens(self) -> DataFrame:
-        return roster.account_tokens(self.table("wearable_accounts"), self.table("account_links"))
+        return roster.account_tokens(*self.tables("wearable_accounts", "account_links"))
 
     @cached_property
     def equipment(self) -> DataFrame:
-        if self._inputs.is_given("roster"):
+        if self.inputs.is_given("roster"):
             return self.table("roster").drop("token")
-        return roster.equipment(self.enrolled, self.table("study_batches"), self.table("trackers"))
+        return roster.equipment(*self.tables("enrolment", "study_batches", "trackers"))
 
     @cached_property
     def roster(self) -> DataFrame:
-        if self._inputs.is_given("roster"):
+        if self.inputs.is_given("roster"):
             return self.table("roster")
         return roster.build_roster(self.equipment, self.account_tokens)
 
     @cached_property
     def holders(self) -> DataFrame:
         """Every participant with each of their wearable tokens, or with null."""
-        if self._inputs.is_given("roster"):
+        if self.inputs.is_given("roster"):
             pairs = self.table("roster").select("participant_id", "token")
             return pairs.where("participant_id IS NOT NULL").distinct()
-        return roster.participant_tokens(self.enrolled, self.account_tokens)
+        return roster.participant_tokens(self.table("enrolment"), self.account_tokens)
 
     @cached_property
     def assignments(self) -> DataFrame:
@@ -136,7 +136,7 @@ class Study:
 
     def _export_files(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The exports that ``choose`` picks by their paths; in a tree, no others are opened."""
-        if root := self._inputs.raw_folder("export_files"):
+        if root := self.inputs.raw_folder("export_files"):
             return with_bodies(choose(list_tree(self.spark, root, self.settings.zone)), root)
         return spread(choose(self.table("export_files")))
 
@@ -144,7 +144,7 @@ class Study:
 
     @cached_property
     def snapshots(self) -> SnapshotFolder | SnapshotTable:
-        if folder := self._inputs.raw_folder("snapshot_rows"):
+        if folder := self.inputs.raw_folder("snapshot_rows"):
             return SnapshotFolder(self.spark, folder)
         return SnapshotTable(self.table("snapshot_rows"))
 
@@ -172,6 +172,6 @@ class Study:
     @cached_property
     def wearable_dates(self) -> DataFrame:
         """Each participant with the local dates on which one of their tokens has a sample."""
-        if self._inputs.is_given("hourly_coverage"):
+        if self.inputs.is_given("hourly_coverage"):
             return sampled_dates(self.table("hourly_coverage"))
         return self.holders.join(samples.token_dates(self.summaries, self.settings.zone), "token")
