@@ -60,21 +60,18 @@ def describe_matrices(study: Study, batch_names: DataFrame) -> DataFrame:
     width = headers.selectExpr("max(size(split(value, ';')))").first()[0]
     cells = [f"cell_{place}" for place in range(width or len(report.MATRIX_COLUMNS))]
     columns = ", ".join(f"{name} string" for name in (*cells, "batch"))
-    count_cell = cells[report.MATRIX_COLUMNS.index("total_files_present")]
+    total = "total_files_present"
+    is_header = f"{cells[report.MATRIX_COLUMNS.index(total)]} = '{total}' AS is_header"
     return (
         reader(spark, "csv")
         .load(root, schema=columns, header="false")
-        .selectExpr(
-            "batch",
-            f"{count_cell} = 'total_files_present' AS is_header",
-            f"posexplode(array({', '.join(cells)})) AS (place, cell)",
-        )
+        .selectExpr("batch", is_header, f"array({', '.join(cells)}) AS cells")
+        .selectExpr("batch", "is_header", "posexplode_outer(cells) AS (place, cell)")
         .where("cell IS NOT NULL")
+        .groupBy("batch", "place", F.expr("if(is_header, cell, NULL) AS name"))
+        .agg(F.expr("count_if(NOT is_header) AS filled"))
         .groupBy("batch", "place")
-        .agg(
-            F.expr("max(cell) FILTER (WHERE is_header) AS column_name"),
-            F.expr("count_if(NOT is_header) AS filled_cells"),
-        )
+        .agg(F.expr("max(name) AS column_name"), F.expr("sum(filled) AS filled_cells"))
         # Every row has a total, so the fullest column is as long as the matrix.
         .withColumn("matrix_rows", F.max("filled_cells").over(Window.partitionBy("batch")))
         .join(batch_names.distinct().withColumn("batch", folder_name(F.col("batch_name"))), "batch")

@@ -50,6 +50,7 @@ def anomaly_scores(inventory: DataFrame, threshold: float = 3.5, min_days: int =
         )
         .selectExpr("*", *(f"{signal.value} AS {name}" for name, signal in _SIGNALS.items()))
     )
+    # One row for each of the two families.
     fleet = days.groupBy("family").agg(
         *(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"fleet_{name}") for name in _SIGNALS)
     )
@@ -59,7 +60,7 @@ def anomaly_scores(inventory: DataFrame, threshold: float = 3.5, min_days: int =
     from_fleet = [_deviation(name, F.col(f"fleet_{name}")[1]) for name in _SIGNALS]
     from_own = [_deviation(name, F.col(f"own_{name}")) for name in _SIGNALS]
     return (
-        days.join(fleet, "family")
+        days.join(F.broadcast(fleet), "family")
         .join(own, list(DEVICE))
         .withColumns({"fleet": F.greatest(*from_fleet), "own": F.greatest(*from_own)})
         .withColumn("worst", F.greatest("fleet", "own"))

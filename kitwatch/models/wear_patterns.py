@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.operators.wearables import HOURS
 from kitwatch.runtime import materialize, run_together
 
+# A day's pattern is the integer ``worn``, with a bit for each hour that has a sample.
+_HOUR_BITS = [f"double(bit_get(worn, {hour}))" for hour in HOURS]
+
 
 def wear_patterns(
     holders: DataFrame, profiles: DataFrame, clusters: int = 4, starts: int = 4
@@ -20,31 +24,48 @@ def wear_patterns(
 
     Equal days are clustered once, weighted by how often they occur. ``distance`` is squared and
     measured to the cluster's mean. Of several seeded ``starts``, the tightest result is kept.
+    Days are assigned where they lie, so the commonest pattern never gathers in one task.
     """
-    worn_bits = " + ".join(f"if(counts[{hour}] > 0, {1 << hour}, 0)" for hour in HOURS)
+    worn = " + ".join(f"if(counts[{hour}] > 0, {1 << hour}, 0)" for hour in HOURS)
     days = materialize(
-        holders.join(profiles.selectExpr("token", "date", f"{worn_bits} AS worn"), "token")
-    )
-    hours = F.expr(f"transform(sequence(0, {HOURS[-1]}), hour -> double(bit_get(worn, hour)))")
-    patterns = materialize(days.groupBy("worn").count().withColumn("hours", hours)).withColumn(
-        "features", array_to_vector(F.col("hours"))
+        holders.join(profiles.selectExpr("token", "date", f"{worn} AS worn"), "token")
     )
-    assigned = _assign_clusters(patterns, clusters, starts)
-    means = ", ".join(f"sum(hours[{hour}] * count) / sum(count)" for hour in HOURS)
-    centres = assigned.groupBy("cluster").agg(F.expr(f"array({means}) AS centre"))
-    squares = "zip_with(hours, centre, (x, mean) -> pow(x - mean, 2))"
-    measured = assigned.join(centres, "cluster").selectExpr(
-        "worn", "cluster", f"aggregate({squares}, 0D, (total, x) -> total + x) AS distance"
-    )
-    return days.join(measured, "worn").selectExpr(
-        "participant_id", "token", "date", "bit_count(worn) AS worn_hours", "cluster", "distance"
+    patterns = materialize(days.groupBy("worn").count())
+    cluster = _nearest(_centres(patterns, clusters, starts))
+    shares = ", ".join(f"sum({bit} * count) / sum(count)" for bit in _HOUR_BITS)
+    # One row per cluster.
+    means = patterns.groupBy(cluster).agg(F.expr(f"array({shares}) AS mean"))
+    return (
+        days.select("*", cluster)
+        .join(F.broadcast(means), "cluster", "left")
+        .selectExpr(
+            "participant_id",
+            "token",
+            "date",
+            "bit_count(worn) AS worn_hours",
+            "cluster",
+            f"{_squared_distance('mean')} AS distance",
+        )
     )
 
 
-def _assign_clusters(patterns: DataFrame, clusters: int, starts: int) -> DataFrame:
+def _centres(patterns: DataFrame, clusters: int, starts: int) -> list[Sequence[float]]:
     if patterns.isEmpty():
-        return patterns.withColumn("cluster", F.lit(0))
-    kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster", maxIter=200, tol=0.0)
-    fits = (partial(kmeans.fit, patterns, {kmeans.seed: seed}) for seed in range(starts))
+        return [[0.0] * len(HOURS)]
+    features = array_to_vector(F.expr(f"array({', '.join(_HOUR_BITS)})"))
+    points = patterns.withColumn("features", features)
+    kmeans = KMeans(k=clusters, weightCol="count", maxIter=200, tol=0.0)
+    fits = (partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in range(starts))
     models = run_together(patterns.sparkSession, *fits)
-    return min(models, key=lambda model: model.summary.trainingCost).transform(patterns)
+    return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+
+
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    points = ", ".join(f"array({', '.join(f'{x}D' for x in centre)})" for centre in centres)
+    distance = _squared_distance("centre")
+    ranked = f"transform(array({points}), (centre, cluster) -> struct({distance}, cluster))"
+    return F.expr(f"array_min({ranked}).cluster AS cluster")
+
+
+def _squared_distance(point: str) -> str:
+    return " + ".join(f"pow({bit} - {point}[{hour}], 2)" for hour, bit in enumerate(_HOUR_BITS))

@@ -174,7 +174,8 @@ def loan_outcomes(loan_days: DataFrame) -> DataFrame:
 def device_track_record(loan_days: DataFrame) -> DataFrame:
     """Each device's delivery over all its loans, ranked in its family by missing days.
 
-    Ranks come from a histogram of missing days, so a family is never sorted in one task.
+    Ranks come from a histogram of missing days, so a family is never sorted in one task. The
+    histogram can be broadcast: it takes n²/2 missing days to have n different totals.
     """
     outcomes = materialize(loan_outcomes(loan_days))
     devices = outcomes.groupBy(*DEVICE).agg(
@@ -201,7 +202,7 @@ def device_track_record(loan_days: DataFrame) -> DataFrame:
     return (
         devices.join(streaks, list(DEVICE), "left")
         .fillna(0, ["silent_streak"])
-        .join(ranks, ["family", "missing_days"])
+        .join(F.broadcast(ranks), ["family", "missing_days"])
         .select(*DEVICE, *measures, "silent_streak", "worst_rank")
     )
 

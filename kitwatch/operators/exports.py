@@ -227,8 +227,9 @@ def field_drift(records: DataFrame) -> DataFrame:
             F.expr("max(file_date) AS last_date"),
         )
     )
+    # One row for each of the eight types.
     totals = records.groupBy("export_type").agg(F.expr("count(*) AS total"))
-    return fields.join(totals, "export_type").selectExpr(
+    return fields.join(F.broadcast(totals), "export_type").selectExpr(
         "export_type",
         "field",
         "json_type",

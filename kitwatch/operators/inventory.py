@@ -104,7 +104,7 @@ def upload_bursts(days: DataFrame, factor: float = 5) -> DataFrame:
     """The ``device_days`` with more than ``factor`` times their family's median number of files.
 
     Spark's exact median keeps a count per distinct value and combines those before the shuffle,
-    so its state stays small however many days a family has.
+    so its state stays small however many days a family has. The two families are broadcast.
     """
     days = materialize(days.where("file_date IS NOT NULL").select(*DEVICE_DAY, "files"))
     families = days.groupBy("family").agg(F.median("files").alias("family_median"))
@@ -112,7 +112,7 @@ def upload_bursts(days: DataFrame, factor: float = 5) -> DataFrame:
     limit = F.col("family_median") * factor
     kind = F.when(F.col("device_median") > limit, "chronic").otherwise("burst")
     return (
-        days.join(families, "family")
+        days.join(F.broadcast(families), "family")
         .where(F.col("files") > limit)
         .join(devices, list(DEVICE))
         .select(*DEVICE_DAY, "files", "family_median", "device_median", kind.alias("kind"))
