@@ -9,6 +9,8 @@ from dataclasses import fields
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
+from pyspark.sql import DataFrame
+
 from kitwatch.jobs import consolidation, report, upserts, wearables
 from kitwatch.jobs.morning import run_morning
 from kitwatch.jobs.roster import publish_rosters
@@ -20,7 +22,7 @@ from kitwatch.sources.tables import format_of, write_table
 from kitwatch.streaming.alerts import SilenceAlerts
 from kitwatch.streaming.landing import input_stream
 from kitwatch.streaming.report import IncrementalReport
-from kitwatch.streaming.sensors import LoanDayCounts, PairedDays
+from kitwatch.streaming.sensors import DeviceDayCounts, LoanDayCounts, PairedDays
 from kitwatch.streaming.timely import TimelyDeviceDays
 from kitwatch.streaming.wearables import DailyExports, HourlyCoverage, WearSessions
 from kitwatch.study import Study
@@ -42,6 +44,7 @@ STREAM_JOBS = {
         DailyExports,
         HourlyCoverage,
         WearSessions,
+        DeviceDayCounts,
         LoanDayCounts,
         TimelyDeviceDays,
         PairedDays,
@@ -72,11 +75,12 @@ def _backfill(study: Study, options: argparse.Namespace) -> None:
 
 
 def _stream(study: Study, options: argparse.Namespace) -> None:
-    """Bring a streaming job up to date with its landing folder, or keep it running."""
+    """Bring a streaming job up to date with what has arrived since its last run."""
     job = STREAM_JOBS[options.name](study)
-    if options.every and study.inputs.raw_folder(job.reads):
-        raise ValueError(f"--every needs {job.reads} to be a landing folder of Parquet files")
-    job.start(input_stream(study, job.reads), options.every).awaitTermination()
+    job.catch_up(input_stream(study, job.reads))
+    if isinstance(job, SilenceAlerts):
+        job.advance_clock(study.settings.run_time)
+    _deliver(job.result(), options.save)
 
 
 def _refresh(study: Study, options: argparse.Namespace) -> None:
@@ -86,10 +90,13 @@ def _refresh(study: Study, options: argparse.Namespace) -> None:
 
 
 def _query(study: Study, options: argparse.Namespace) -> None:
-    """Run one of the ready-made queries, and save its result or show the first rows."""
-    rows = catalogue()[options.name](study.spark, options.input, study.settings)
-    if options.save:
-        write_table(rows, options.save, format_of(options.save) or "parquet", replace=False)
+    """Run one of the ready-made queries."""
+    _deliver(catalogue()[options.name](study.spark, options.input, study.settings), options.save)
+
+
+def _deliver(rows: DataFrame, path: str | None) -> None:
+    if path:
+        write_table(rows, path, format_of(path) or "parquet", replace=False)
     else:
         rows.show(truncate=60)
 
@@ -120,11 +127,11 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("last", type=date.fromisoformat, help="the last run date")
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAM_JOBS)
-    stream.add_argument("--every", help="keep running at an interval such as '1 hour'")
     command("refresh", _refresh)
     query = command("query", _query, publishes=False)
     query.add_argument("name", choices=catalogue(), metavar="NAME")
-    query.add_argument("--save", help="a new path for the result; its ending names the format")
+    for sub in (stream, query):
+        sub.add_argument("--save", help="store the result at a new path instead of showing it")
     commands.add_parser("queries", help="List the ready-made queries.")
     return parser
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, time
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from kitwatch.functions.times import ascending_range, date_list, first_run_after
 from kitwatch.operators.frames import join_same
 from kitwatch.operators.inventory import DEVICE_DAY
 from kitwatch.operators.loans import join_covering_loans
-from kitwatch.runtime import materialize
-from kitwatch.schemas import KIT, LOAN, ROLE, WEARABLE_TYPE
+from kitwatch.runtime import materialize, run_together
+from kitwatch.schemas import KIT, LOAN, ROLE, TEXT, WEARABLE_TYPE, layout
 
 MATRIX_COLUMNS = (
     "participant_id",
@@ -87,7 +88,12 @@ def completeness_report(
             "coalesce(days, array()) AS days",
         )
     )
-    return device_overview(assignments, deliveries).unionByName(wearables, allowMissingColumns=True)
+    sensors, wearables = run_together(
+        assignments.sparkSession,
+        partial(device_overview, assignments, deliveries),
+        partial(materialize, wearables),
+    )
+    return sensors.unionByName(wearables, allowMissingColumns=True)
 
 
 def days_as_text(report: DataFrame) -> DataFrame:
@@ -95,12 +101,17 @@ def days_as_text(report: DataFrame) -> DataFrame:
 
 
 def matrix(report: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """The report with a column per date, ascending, that holds ``yes`` or null. No shuffle."""
-    cells = (
-        f"if(array_contains(days, DATE '{day}'), '{PRESENT_MARK}', NULL) AS `{day}`"
-        for day in sorted(dates)
-    )
-    return report.selectExpr(*MATRIX_COLUMNS, *cells)
+    """The report with a column per date, ascending, that holds ``yes`` or null.
+
+    A row's days are read as the fields of one struct. Unlike a pivot that needs no shuffle, and
+    unlike a test per column its cost follows the row's days instead of the matrix's width.
+    """
+    if not dates:
+        return report.select(*MATRIX_COLUMNS)
+    marks = f"map_from_entries(transform(days, day -> (string(day), '{PRESENT_MARK}')))"
+    columns = layout(**dict.fromkeys(map(str, sorted(dates)), TEXT))
+    cells = F.from_json(F.to_json(F.expr(marks)), columns)
+    return report.select(*MATRIX_COLUMNS, F.inline(F.array(cells)))
 
 
 def week_matrix(

@@ -1,7 +1,7 @@
 """Who takes part, and with which sensors, tracker and wearable.
 
 Empty text counts as missing. All other text is matched exactly, and a missing key matches nothing.
-Lookups are made distinct before they are joined, so repeated rows never multiply.
+Tables are made distinct before they are joined, so repeated rows never multiply.
 """
 
 from __future__ import annotations
@@ -48,7 +48,8 @@ def equipment(enrolment: DataFrame, batches: DataFrame, trackers: DataFrame) ->
     send_dates = batches.selectExpr("batch_name", "send_date AS sent_at")
     return (
         enrolled(enrolment)
-        .drop("sent_at")
+        .drop("sent_at", "participates", "remark")
+        .distinct()
         .join(send_dates, "batch_name", "left")
         .join(without_blanks(trackers).distinct(), F.expr("gps_barcode = gps_code"), "left")
         .select([name for name in ROSTER.names if name != "token"])

@@ -144,32 +144,31 @@ def hour_of_day_profile(hours: DataFrame) -> DataFrame:
 def day_coverage(holders: DataFrame, days: DataFrame, zone: str) -> DataFrame:
     """The share of each local day's elapsed hours with a sample, and its longest silence.
 
-    The ``sample_days`` of a participant's tokens are taken together. Hours are counted from local
-    midnight, so the days of clock changes have 23 or 25.
+    The ``sample_days`` of a participant's tokens are taken together. Most have only one, and its
+    days are measured once, however many people share it.
     """
-    token_counts = holders.groupBy("participant_id").count()
-    held = days.join(holders.join(token_counts, "participant_id"), "token")
+    held = holders.where("token IS NOT NULL")
+    held = materialize(held.join(held.groupBy("participant_id").count(), "participant_id"))
+    packed = F.col("count") <= samples.PACKED_SERIES
+    united = samples.merge_series(
+        days.join(held.where("count > 1"), "token"), "participant_id", packed, zone
+    )
+    alone = _measure_days(days, "token", zone).join(held.where("count = 1"), "token")
+    return _measure_days(united, "participant_id", zone).unionByName(alone.drop("token", "count"))
+
+
+def _measure_days(days: DataFrame, owner: str, zone: str) -> DataFrame:
+    """Hours are counted from local midnight, so the days of clock changes have 23 or 25."""
     hour_numbers = f"transform(instants, instant -> (instant - day_start) div {HOUR})"
     return (
-        samples.merge_series(held, "participant_id", F.col("count") <= samples.PACKED_SERIES, zone)
-        .withColumns(
-            {
-                "day_start": midnight_epoch(F.col("date"), zone),
-                "day_end": midnight_epoch(F.date_add("date", 1), zone),
-            }
-        )
-        .withColumns(
-            {
-                "day_hours": F.expr(f"CAST(ceil((day_end - day_start) / {HOUR}) AS int)"),
-                "covered_hours": F.expr(f"size(array_distinct({hour_numbers}))"),
-                "marks": F.expr("concat(array(day_start), instants, array(day_end))"),
-            }
-        )
+        days.withColumn("day_start", midnight_epoch(F.col("date"), zone))
+        .withColumn("day_end", midnight_epoch(F.date_add("date", 1), zone))
+        .withColumn("marks", F.expr("concat(array(day_start), instants, array(day_end))"))
         .selectExpr(
-            "participant_id",
+            owner,
             "date",
-            "day_hours",
-            "covered_hours",
+            f"CAST(ceil((day_end - day_start) / {HOUR}) AS int) AS day_hours",
+            f"size(array_distinct({hour_numbers})) AS covered_hours",
             "covered_hours / day_hours AS coverage",
             f"array_max({samples.steps_between('marks')}) AS longest_gap",
         )

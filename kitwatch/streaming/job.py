@@ -45,7 +45,11 @@ class StreamJob(ABC):
         """The table that the job keeps current, as it is stored now."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep running at an interval such as ``1 hour``."""
+        """Process what has arrived and stop, or keep running at an interval such as ``1 hour``.
+
+        A job keeps the roster and run time that it was made with, so one that uses loans has to
+        be made anew each day.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from kitwatch.jobs.report import publish_matrices
 from kitwatch.operators.report import completeness_report
 from kitwatch.runtime import materialize, run_together
-from kitwatch.streaming.sensors import LoanDayCounts
+from kitwatch.streaming.sensors import DeviceDayCounts
 from kitwatch.streaming.wearables import SampledDates
 from kitwatch.study import Study
 
@@ -16,12 +16,12 @@ class IncrementalReport:
     """Two streams keep a table of days each; the report is a small batch job over those tables.
 
     A stream can only tell what has arrived. Joining its tables to the roster afterwards is what
-    gives silent devices their rows.
+    gives silent devices their rows, and what lets a corrected roster apply to earlier files too.
     """
 
     def __init__(self, study: Study) -> None:
         self._study = study.with_tables(roster=materialize(study.roster))
-        self._sensors = LoanDayCounts(self._study)
+        self._sensors = DeviceDayCounts(self._study)
         self._wearables = SampledDates(self._study)
 
     def refresh(self, listing: DataFrame, export_files: DataFrame) -> DataFrame:
@@ -33,5 +33,6 @@ class IncrementalReport:
             lambda: self._wearables.catch_up(export_files),
         )
         wearable_dates = study.holders.join(self._wearables.result(), "token")
-        rows = completeness_report(study.assignments, self._sensors.result(), wearable_dates)
+        deliveries = study.on_loan(self._sensors.result())
+        rows = completeness_report(study.assignments, deliveries, wearable_dates)
         return publish_matrices(study, rows)

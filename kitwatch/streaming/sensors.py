@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +11,13 @@ from pyspark.sql import functions as F
 from kitwatch.operators.inventory import DEVICE_DAY, device_inventory, uploads
 from kitwatch.operators.loans import join_covering_loans
 from kitwatch.runtime import materialize, spread
-from kitwatch.schemas import DATE, KIT, LOAN, LONG, TEXT, WALL_TIME, layout
+from kitwatch.schemas import DATE, DEVICE, KIT, LOAN, LONG, TEXT, WALL_TIME, layout
 from kitwatch.streaming.job import StreamJob
 from kitwatch.study import Study
 
 SEEN_FILES = layout(
     file_path=TEXT, family=TEXT, imei=TEXT, file_date=DATE, first_stored_at=WALL_TIME
 )
-LOAN_DAY_COUNTS = layout(
-    **dict.fromkeys(LOAN, TEXT), file_date=DATE, files=LONG, first_stored_at=WALL_TIME
-)
 KIT_DAYS = layout(
     **dict.fromkeys(KIT, TEXT),
     file_date=DATE,
@@ -29,17 +27,20 @@ KIT_DAYS = layout(
 )
 
 
-class LoanDayCounts(StreamJob):
-    """Keeps the number of distinct files per loan and day, and when the first one came."""
+class DeviceDayCounts(StreamJob):
+    """Keeps the number of distinct files per device and day, and when the first one came."""
 
-    name = "loan_day_counts"
+    name = "device_day_counts"
     reads = "device_listing"
+    owner: tuple[str, ...] = DEVICE
 
     def __init__(self, study: Study) -> None:
         super().__init__(study)
-        self._counts = self.table("counts", LOAN_DAY_COUNTS, by="file_date")
+        counts = layout(
+            **dict.fromkeys(self.owner, TEXT), file_date=DATE, files=LONG, first_stored_at=WALL_TIME
+        )
+        self._counts = self.table("counts", counts, by="file_date")
         self._seen = self.table("seen_files", SEEN_FILES, by="file_date")
-        self._loans = materialize(study.loans)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -47,21 +48,42 @@ class LoanDayCounts(StreamJob):
     def apply(self, rows: DataFrame, increment: int) -> None:
         files = device_inventory(spread(rows, "file_path"), self.settings)
         arrived = self._seen.draft(files.where("file_date IS NOT NULL"))
-        new = arrived.rows.join(self._seen.read(arrived.periods), "file_path", "left_anti")
+        known = _among(arrived.rows, self._seen.read(arrived.periods))
         # A known path adds no file, but it may turn out to have been stored earlier.
-        days = (
-            new.withColumn("files", F.lit(1))
-            .unionByName(arrived.rows.withColumn("files", F.lit(0)))
-            .transform(_add_counts, DEVICE_DAY)
+        weighted = arrived.rows.withColumn("files", F.lit(1)).unionByName(
+            known.withColumn("files", F.lit(-1))
         )
-        gains = join_covering_loans(days, self._loans, self.settings.run_date)
+        gains = self._per_owner(_add_counts(DEVICE, weighted))
         # Paths are recorded last, so that a retry finds the same ones new as the first attempt.
-        self._counts.merge(gains, _add_counts, increment)
+        self._counts.merge(gains, partial(_add_counts, self.owner), increment)
         self._seen.publish(arrived, increment)
 
+    def _per_owner(self, device_days: DataFrame) -> DataFrame:
+        return device_days
+
+
+class LoanDayCounts(DeviceDayCounts):
+    """Keeps those numbers per loan and day, for the loans as they are when a file arrives."""
+
+    name = "loan_day_counts"
+    owner = LOAN
+
+    def __init__(self, study: Study) -> None:
+        super().__init__(study)
+        self._loans = materialize(study.loans)
+
+    def _per_owner(self, device_days: DataFrame) -> DataFrame:
+        return join_covering_loans(device_days, self._loans, self.settings.run_date)
+
+
+def _among(files: DataFrame, others: DataFrame) -> DataFrame:
+    # Paths begin alike, so a join sorts them much faster by their hash.
+    left, right = (rows.withColumn("hash", F.xxhash64("file_path")) for rows in (files, others))
+    return left.join(right, ["hash", "file_path"], "left_semi").drop("hash")
+
 
-def _add_counts(counts: DataFrame, keys: Sequence[str] = (*LOAN, "file_date")) -> DataFrame:
-    return counts.groupBy(*keys).agg(
+def _add_counts(owner: Sequence[str], counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*owner, "file_date").agg(
         F.expr("sum(files) AS files"), F.expr("min(first_stored_at) AS first_stored_at")
     )
 
