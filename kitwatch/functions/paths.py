@@ -20,7 +20,8 @@ def iso_date_in(path: Column) -> Column:
 
 def folder_date_in(path: Column) -> Column:
     """The date of the first ``yyyy/MM/dd/`` folders in a path."""
-    folders = F.regexp_extract(path, r"(\d{4}/\d\d/\d\d)/", 1)
+    # Stepping over the root in one go is faster than trying a match at each of its letters.
+    folders = F.regexp_extract(path, r"(?s)\A\D*+.*?(\d{4}/\d\d/\d\d)/", 1)
     return real_date(F.replace(folders, F.lit("/"), F.lit("-")))
 
 

@@ -79,6 +79,12 @@ def wall_hour(epoch: Column, zone: str) -> Column:
     return F.floor(_local_seconds(epoch, zone) / HOUR).cast("int")
 
 
+def steady_offset(first: Column, last: Column, zone: str) -> Column:
+    """The seconds that clocks are ahead of UTC between two instants; null if they may change."""
+    before, after = (_local_seconds(epoch, zone) - epoch for epoch in (first, last))
+    return F.when((before == after) & (last - first <= 2 * DAY), before)
+
+
 def midnight_epoch(day: Column, zone: str) -> Column:
     """The instant at which a local date starts."""
     as_written = F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY)

@@ -27,8 +27,7 @@ def run_morning(study: Study) -> DataFrame:
     with _stage("wearable statistics", study):
         wearables.publish_statistics(study)
     with _stage("report", study):
-        handoff = wearables.read_handoff(study)
-        return report.publish_report(study.with_tables(hourly_coverage=handoff))
+        return report.publish_report(study, wearables.read_handoff(study))
 
 
 @contextmanager

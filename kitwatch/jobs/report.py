@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.functions.paths import folder_name
 from kitwatch.operators import report
 from kitwatch.operators.loans import so_far, with_each_date
 from kitwatch.runtime import materialize, run_together
-from kitwatch.sources.store import Folder
+from kitwatch.schemas import MATRIX_DESCRIPTION
 from kitwatch.sources.tables import empty_table, reader, write_partitions, write_table
 from kitwatch.study import Study
 
 _ROW_ORDER = ("participant_id", "sensor_type", "imei", "short_code", "email")
 
 
-def publish_report(study: Study) -> DataFrame:
-    """Build the study's completeness report, publish it and return its rows."""
-    rows = report.completeness_report(study.assignments, study.deliveries, study.wearable_dates)
+def publish_report(study: Study, handoff: DataFrame | None = None) -> DataFrame:
+    """Build the study's completeness report, publish it and return its rows.
+
+    Wearable days come from the hourly ``handoff`` if one is given.
+    """
+    study = study.settled
+    worn = study.wearable_dates if handoff is None else report.sampled_dates(handoff)
+    rows = report.completeness_report(study.assignments, study.deliveries, worn)
     return publish_matrices(study, rows)
 
 
@@ -30,6 +35,7 @@ def publish_matrices(study: Study, rows: DataFrame) -> DataFrame:
 
     Each batch has its own date columns, so each needs its own write. The report is computed and
     sorted once; the writes only filter and project it, and their files are numbered in row order.
+    What is collected is one row of dates per batch.
     """
     ordered = materialize(rows.orderBy("batch_name", *map(F.asc_nulls_last, _ROW_ORDER)))
     dates = ordered.selectExpr("batch_name", "explode_outer(days) AS date")
@@ -42,43 +48,39 @@ def publish_matrices(study: Study, rows: DataFrame) -> DataFrame:
 
     def publish(batch_name: str | None, folder: str, calendar: list[date]) -> None:
         matrix = report.matrix(ordered.where(F.col("batch_name").eqNullSafe(batch_name)), calendar)
-        write_table(matrix, f"{study.outputs.reports}/batch={folder}", "csv")
+        write_table(matrix, _matrix_path(study, folder), "csv")
 
-    Folder(study.spark, study.outputs.reports).create()
     run_together(study.spark, *(partial(publish, *batch) for batch in calendars.collect()))
     return ordered
 
 
 def describe_matrices(study: Study, batch_names: DataFrame) -> DataFrame:
-    """The columns of the stored matrices of some batches, and how many cells of each are filled.
-
-    All matrices are read in one scan, by position and with their headers as ordinary rows.
-    """
-    spark, root = study.spark, study.outputs.reports
-    header_start = ";".join(report.MATRIX_COLUMNS)
-    headers = spark.read.text(root).where(F.col("value").startswith(header_start))
-    width = headers.selectExpr("max(size(split(value, ';')))").first()[0]
-    cells = [f"cell_{place}" for place in range(width or len(report.MATRIX_COLUMNS))]
-    columns = ", ".join(f"{name} string" for name in (*cells, "batch"))
-    total = "total_files_present"
-    is_header = f"{cells[report.MATRIX_COLUMNS.index(total)]} = '{total}' AS is_header"
-    return (
-        reader(spark, "csv")
-        .load(root, schema=columns, header="false")
-        .selectExpr("batch", is_header, f"array({', '.join(cells)}) AS cells")
-        .selectExpr("batch", "is_header", "posexplode_outer(cells) AS (place, cell)")
-        .where("cell IS NOT NULL")
-        .groupBy("batch", "place", F.expr("if(is_header, cell, NULL) AS name"))
-        .agg(F.expr("count_if(NOT is_header) AS filled"))
-        .groupBy("batch", "place")
-        .agg(F.expr("max(name) AS column_name"), F.expr("sum(filled) AS filled_cells"))
-        # Every row has a total, so the fullest column is as long as the matrix.
-        .withColumn("matrix_rows", F.max("filled_cells").over(Window.partitionBy("batch")))
-        .join(batch_names.distinct().withColumn("batch", folder_name(F.col("batch_name"))), "batch")
-        .selectExpr(
-            "batch_name", "column_name", "place + 1 AS position", "filled_cells", "matrix_rows"
+    """The columns of the stored matrices of some batches, and how many cells of each are filled."""
+
+    def describe(batch_name: str | None, folder: str) -> DataFrame:
+        stored = reader(study.spark, "csv").load(_matrix_path(study, folder))
+        header = F.split(F.lit(";".join(stored.columns)), ";")
+        return (
+            stored.selectExpr("array(*) AS cells")
+            .selectExpr("posexplode_outer(cells) AS (place, cell)")
+            .groupBy("place")
+            .agg(
+                F.lit(batch_name).cast("string").alias("batch_name"),
+                header[F.col("place")].alias("column_name"),
+                F.expr("place + 1 AS position"),
+                F.expr("count(cell) AS filled_cells"),
+                F.expr("count(*) AS matrix_rows"),
+            )
+            .drop("place")
         )
-    )
+
+    batches = batch_names.distinct().select("batch_name", folder_name(F.col("batch_name")))
+    described = run_together(study.spark, *(partial(describe, *row) for row in batches.collect()))
+    return reduce(DataFrame.unionByName, described, empty_table(study.spark, MATRIX_DESCRIPTION))
+
+
+def _matrix_path(study: Study, folder: str) -> str:
+    return f"{study.outputs.reports}/batch={folder}"
 
 
 def backfill_counts(study: Study, first_run: date, last_run: date) -> DataFrame:

@@ -18,7 +18,7 @@ from kitwatch.study import Study
 
 def publish_statistics(study: Study) -> None:
     """Publish the overview and the hourly coverage of the newest consolidated snapshot."""
-    settings = study.settings
+    study, settings = study.settled, study.settings
     snapshot = study.outputs.daily_snapshots(settings.daily_type).read_latest(settings.run_date)
     summaries = exports.as_summaries(spread(snapshot))
     run_together(

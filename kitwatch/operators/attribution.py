@@ -18,9 +18,9 @@ from kitwatch.schemas import DEVICE, KIT, LOAN, ROLE
 def silent_devices(loans: DataFrame, active_days: DataFrame) -> DataFrame:
     """The loans during which no file arrived, with the likely reason.
 
-    A device's history is its set of dates, so the calendar bounds it and not the number of files.
+    A device has each of its ``active_days`` once, so the calendar bounds its history.
     """
-    histories = active_days.groupBy(*DEVICE).agg(F.collect_set("file_date").alias("dates"))
+    histories = active_days.groupBy(*DEVICE).agg(F.collect_list("file_date").alias("dates"))
     reason = """
         CASE WHEN imei IS NULL THEN 'unassigned'
              WHEN sent_at IS NULL OR last_day < sent_at THEN 'no_loan_days'

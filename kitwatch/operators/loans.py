@@ -80,7 +80,9 @@ def join_covering_loans(
         F.explode(F.sequence(week("sent_at"), week("last_day"))).alias("_week"),
     )
     covers = F.expr(f"family = _family AND imei = _imei AND {day} BETWEEN sent_at AND last_day")
-    joined = dated.join(loan_weeks, covers & (week(day) == F.col("_week")), how)
+    # Device numbers begin alike, so the join sorts much faster with a hash as its first key.
+    same_hash = F.xxhash64("imei", week(day)) == F.xxhash64("_imei", "_week")
+    joined = dated.join(loan_weeks, same_hash & covers & (week(day) == F.col("_week")), how)
     return joined.drop("_family", "_imei", "_week")
 
 

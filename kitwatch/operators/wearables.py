@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.functions.sample_maps import entry_offsets, parse_sample_map
-from kitwatch.functions.times import HOUR, midnight_epoch, wall_hour
+from kitwatch.functions.times import HOUR, midnight_epoch, steady_offset, wall_hour
 from kitwatch.operators import samples
 from kitwatch.operators.roster import without_blanks
 from kitwatch.runtime import materialize
@@ -81,12 +81,18 @@ def hourly_counts_per_summary(holders: DataFrame, summaries: DataFrame, zone: st
 
     The counting happens inside a summary's own row; only distinct hourly results are shuffled.
     """
-    start = F.col("start_epoch")
-    hours = F.transform(entry_offsets(F.col("parsed")), lambda at: wall_hour(start + at, zone))
+    start, ahead = F.col("start_epoch"), F.col("ahead")
+    first, last = (start + end("offsets") for end in (F.array_min, F.array_max))
+    # Looking up the zone is slow inside a lambda, and needed only around a change of the clocks.
+    hours = F.when(
+        ahead.isNull(), F.transform("offsets", lambda at: wall_hour(start + at, zone))
+    ).otherwise(F.transform("offsets", lambda at: F.floor((start + at + ahead) / HOUR).cast("int")))
     read_hours = "zip_with(hours, map_values(parsed), (hour, reading) -> nvl2(reading, hour, NULL))"
     return (
         samples.usable_summaries(summaries)
         .withColumn("parsed", parse_sample_map(F.col("samples")))
+        .withColumn("offsets", entry_offsets(F.col("parsed")))
+        .withColumn("ahead", steady_offset(first, last, zone))
         .withColumn("hours", hours)
         .withColumn("read_hours", F.expr(read_hours))
         .withColumn("at", F.explode(F.array_distinct("hours")))

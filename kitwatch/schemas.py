@@ -122,6 +122,9 @@ WEARABLE_OVERVIEW = layout(
     participant_id=TEXT, token=TEXT, days_reported=LONG, min_date=DATE, max_date=DATE
 )
 HOURLY_COVERAGE = layout(participant_id=TEXT, token=TEXT, date=DATE, hour=INT, measurements=LONG)
+MATRIX_DESCRIPTION = layout(
+    batch_name=TEXT, column_name=TEXT, position=INT, filled_cells=LONG, matrix_rows=LONG
+)
 REJECTED_FILES = layout(file_path=TEXT, body=TEXT)
 REJECTED_SUMMARIES = layout(
     token=TEXT, calendar_date=DATE, file_name=TEXT, reason=TEXT, samples=TEXT

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from kitwatch.jobs.report import publish_matrices
 from kitwatch.operators.report import completeness_report
-from kitwatch.runtime import materialize, run_together
+from kitwatch.runtime import run_together
 from kitwatch.streaming.sensors import DeviceDayCounts
 from kitwatch.streaming.wearables import SampledDates
 from kitwatch.study import Study
@@ -20,7 +20,7 @@ class IncrementalReport:
     """
 
     def __init__(self, study: Study) -> None:
-        self._study = study.with_tables(roster=materialize(study.roster))
+        self._study = study.settled
         self._sensors = DeviceDayCounts(self._study)
         self._wearables = SampledDates(self._study)
 

@@ -77,9 +77,10 @@ class LoanDayCounts(DeviceDayCounts):
 
 
 def _among(files: DataFrame, others: DataFrame) -> DataFrame:
-    # Paths begin alike, so a join sorts them much faster by their hash.
+    # Paths begin alike, so they sort much faster by their hash. They also compress so well that
+    # their stored size would make Spark broadcast far too many.
     left, right = (rows.withColumn("hash", F.xxhash64("file_path")) for rows in (files, others))
-    return left.join(right, ["hash", "file_path"], "left_semi").drop("hash")
+    return left.join(right.hint("merge"), ["hash", "file_path"], "left_semi").drop("hash")
 
 
 def _add_counts(owner: Sequence[str], counts: DataFrame) -> DataFrame:

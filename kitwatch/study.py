@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kitwatch.operators import exports, inventory, loans, roster, samples, snapshots, wearables
 from kitwatch.operators.delivery import mark_loan_days
 from kitwatch.operators.report import sampled_dates
-from kitwatch.runtime import run_together, scratch_folder, spread
+from kitwatch.runtime import materialize, run_together, scratch_folder, spread
 from kitwatch.settings import Settings
 from kitwatch.sources.inputs import Inputs
 from kitwatch.sources.outputs import Outputs
@@ -58,6 +58,15 @@ class Study:
 
     # People and their kits
 
+    @cached_property
+    def settled(self) -> Study:
+        """The same study with its roster computed once, for a job that uses it several times."""
+        study = self.with_tables()
+        study.inputs, study.settled = self.inputs, study
+        parts = (partial(materialize, rows) for rows in (self.equipment, self.holders))
+        study.equipment, study.holders = run_together(self.spark, *parts)
+        return study
+
     @cached_property
     def account_tokens(self) -> DataFrame:
         return roster.account_tokens(*self.tables("wearable_accounts", "account_links"))
