@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.functions.paths import folder_name
-from kitwatch.operators.roster import without_blanks
-from kitwatch.runtime import materialize
+from kitwatch.operators.roster import batches_without_participants
+from kitwatch.runtime import materialize, run_together
 from kitwatch.schemas import ROSTER
 from kitwatch.sources.tables import empty_table, write_partitions, write_table
 from kitwatch.study import Study
@@ -19,11 +21,13 @@ def publish_rosters(study: Study) -> DataFrame:
     Other batches keep theirs. Give ``outputs.rosters`` as the location of ``roster`` to use them.
     """
     root, batch = study.outputs.rosters, folder_name(F.col("batch_name")).alias("batch")
-    rows = materialize(study.roster.select("*", batch).hint("rebalance", "batch"))
+    rows, deserted = run_together(
+        study.spark,
+        partial(materialize, study.roster.select("*", batch).hint("rebalance", "batch")),
+        batches_without_participants(study.table("enrolment")).select(batch).collect,
+    )
     write_partitions(rows, root, "batch", "csv")
-
-    # A batch in which nobody takes part has no rows to write, but its earlier roster must go too.
-    invited = without_blanks(study.table("enrolment")).select("batch_name").distinct()
-    for (folder,) in invited.subtract(rows.select("batch_name").distinct()).select(batch).collect():
+    # These batches have no rows to write, but their earlier rosters must go too.
+    for (folder,) in deserted:
         write_table(empty_table(study.spark, ROSTER), f"{root}/batch={folder}", "csv")
     return rows.drop("batch")

@@ -15,6 +15,19 @@ def join_same(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which one key may hold a large share, with an aggregate on the same keys.
+
+    Spark would run that join inside the aggregate's own tasks, where it can neither split a
+    crowded key nor see how small the aggregate turned out. With the keys' hash as a further key
+    both sides get their own shuffle, which adaptive execution splits or turns into a broadcast.
+    """
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
+
+
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are costly to compute, and compute each only once per row.
 

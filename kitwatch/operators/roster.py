@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kitwatch.functions.text import is_imei
 from kitwatch.functions.times import hand_typed_time
+from kitwatch.operators.frames import join_skewed
 from kitwatch.schemas import KIT, ROSTER
 
 # The value of ``participates`` for invitees who take part.
@@ -86,10 +87,17 @@ def validate_enrolment(enrolment: DataFrame, batches: DataFrame, trackers: DataF
     return (
         without_blanks(enrolment)
         .join(batches, "batch_name", "left")
-        .join(barcodes, "gps_barcode", "left")
+        .transform(join_skewed, barcodes, ["gps_barcode"], "left")
         .withColumn("returned", hand_typed_time(F.col("returned_at")))
         .select(*KIT, F.explode(issues).alias("issue"))
         .where("issue IS NOT NULL")
         .groupBy(*KIT, "issue")
         .agg(F.count("*").alias("enrolment_rows"))
     )
+
+
+def batches_without_participants(enrolment: DataFrame) -> DataFrame:
+    """The ``batch_name`` of each batch in which no invitee takes part."""
+    taking_part = F.count_if(F.col("participates") == CONSENT).alias("participants")
+    batches = without_blanks(enrolment).groupBy("batch_name").agg(taking_part)
+    return batches.where("participants = 0").select("batch_name")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kitwatch.functions.sample_maps import map_status, parse_sample_map, reading_instants
 from kitwatch.functions.times import HOUR, local_date, local_time
-from kitwatch.operators.frames import with_parsed
+from kitwatch.operators.frames import join_skewed, with_parsed
 from kitwatch.runtime import materialize
 
 SESSION_GAP_SECONDS = 1800
@@ -21,6 +21,9 @@ PACKED_SERIES = 32
 # The heart rates, in beats per minute, that a living wearer can have.
 PLAUSIBLE_RATES = (25, 230)
 
+# A start must leave all its samples within the years 1 to 9999; JSON allows any integer.
+_HAS_START = "start_epoch BETWEEN -60000000000 AND 250000000000"
+
 
 def with_map_status(summaries: DataFrame) -> DataFrame:
     return with_parsed(summaries, map_status=map_status(F.col("samples")))
@@ -28,9 +31,9 @@ def with_map_status(summaries: DataFrame) -> DataFrame:
 
 def rejected_summaries(summaries: DataFrame) -> DataFrame:
     """The summaries whose samples can't be used, with the reason and the original text."""
-    reason = """
+    reason = f"""
         CASE WHEN map_status = 'bad' THEN 'bad_map'
-             WHEN map_status = 'ok' AND start_epoch IS NULL THEN 'no_start'
+             WHEN map_status = 'ok' AND ({_HAS_START}) IS NOT TRUE THEN 'no_start'
              WHEN map_status = 'ok' AND token IS NULL THEN 'no_token' END AS reason"""
     return (
         with_map_status(summaries)
@@ -40,7 +43,7 @@ def rejected_summaries(summaries: DataFrame) -> DataFrame:
 
 
 def usable_summaries(summaries: DataFrame) -> DataFrame:
-    placed = summaries.where("token IS NOT NULL AND start_epoch IS NOT NULL")
+    placed = summaries.where(f"token IS NOT NULL AND {_HAS_START}")
     return with_map_status(placed).where("map_status = 'ok'").drop("map_status")
 
 
@@ -116,9 +119,10 @@ def token_dates(summaries: DataFrame, zone: str) -> DataFrame:
 
 def sample_days(summaries: DataFrame, zone: str) -> DataFrame:
     """One row per token and local ``date``, with its distinct ``instants`` in order."""
+    key = ["token", "own_date"]
     own_date = local_date(F.col("start_epoch") + 12 * HOUR, zone).alias("own_date")
     crowded = summaries.groupBy("token", own_date).count().where(f"count > {PACKED_SERIES}")
-    series = _series(summaries).select("*", own_date).join(crowded, ["token", "own_date"], "left")
+    series = join_skewed(_series(summaries).select("*", own_date), crowded, key, "left")
     packed = F.col("count").isNull() & (_only_date(zone) == F.col("own_date"))
     return merge_series(series, "token", packed, zone)
 
@@ -199,7 +203,7 @@ def resent_summaries(summaries: DataFrame) -> DataFrame:
     # Most days are sent once, which shows without reading their samples.
     repeated_days = summaries.groupBy(day).count().where("count > 1")
     versions = materialize(
-        with_map_status(summaries.join(repeated_days, day, "left_semi"))
+        with_map_status(join_skewed(summaries, repeated_days, day, "left_semi"))
         .where("map_status IN ('ok', 'empty') AND start_epoch IS NOT NULL")
         .withColumn("parsed", parse_sample_map(F.col("samples")))
         .withColumn("pairs", F.expr(pairs))

@@ -30,7 +30,7 @@ def inventory_upsert(spark: SparkSession, folder: str, settings: Settings = PANE
 
 def listing_path_audit(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Usable and unusable paths per day of arrival, so that a change in naming gets noticed."""
-    return inventory.audit_paths(Study(spark, folder, settings).listing, settings)
+    return inventory.audit_paths(Study(spark, folder, settings).table("device_listing"), settings)
 
 
 def upload_bursts(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:

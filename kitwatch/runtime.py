@@ -70,16 +70,16 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     return stored.select(rows.columns) if partition_by else stored
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits to keep half of them busy.
 
     Well-compressed text expands into a lot of parsing work per split. Large inputs have enough
     splits by themselves and are returned as they are, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() >= cores:
+    if 2 * scan.rdd.getNumPartitions() >= cores:
         return scan
-    return scan.repartition(cores, *keys)
+    return scan.repartition(cores)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

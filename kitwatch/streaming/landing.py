@@ -60,7 +60,7 @@ def replay(archive: DataFrame, increments: int = 3) -> Iterator[DataFrame]:
     starts = busy.select(F.percentile_approx("minute", shares)).first()[0] or []
     part = sum(((minute > cut).cast("int") for cut in starts[1:]), F.lit(0))
     root = scratch_folder(spark, "replay")
-    parts = archive.hint("rebalance", "file_path").withColumn("part", part)
+    parts = archive.hint("rebalance").withColumn("part", part)
     parts.write.partitionBy("part").parquet(f"{root}/waiting")
 
     folder = Folder(spark, root)

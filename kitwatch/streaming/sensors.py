@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kitwatch.operators.inventory import DEVICE_DAY, device_inventory, uploads
 from kitwatch.operators.loans import join_covering_loans
-from kitwatch.runtime import materialize, spread
+from kitwatch.runtime import materialize
 from kitwatch.schemas import DATE, DEVICE, KIT, LOAN, LONG, TEXT, WALL_TIME, layout
 from kitwatch.streaming.job import StreamJob
 from kitwatch.study import Study
@@ -46,7 +46,7 @@ class DeviceDayCounts(StreamJob):
         return self._counts.read()
 
     def apply(self, rows: DataFrame, increment: int) -> None:
-        files = device_inventory(spread(rows, "file_path"), self.settings)
+        files = device_inventory(rows, self.settings)
         arrived = self._seen.draft(files.where("file_date IS NOT NULL"))
         known = _among(arrived.rows, self._seen.read(arrived.periods))
         # A known path adds no file, but it may turn out to have been stored earlier.

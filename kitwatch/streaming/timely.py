@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kitwatch.functions.times import DAY
-from kitwatch.operators.inventory import DEVICE_DAY, uploads
+from kitwatch.operators.inventory import DEVICE_DAY, FILE, uploads
 from kitwatch.runtime import run_together, stage
 from kitwatch.schemas import DATE, LONG, TEXT, WALL_TIME, layout
 from kitwatch.streaming.job import StreamJob
@@ -55,17 +55,22 @@ class TimelyDeviceDays(StreamJob):
             .where("file_date IS NOT NULL")
             .withColumn("timely", days_late.between(0, self._lateness_days))
         )
+        # Unlike dropDuplicates, an aggregate folds the copies of a path before the shuffle. The
+        # current timestamp only tells micro-batches apart; Spark keeps it the same on a retry.
         first_sightings = (
             rows.where("timely")
             .withColumn("day", F.timestamp_seconds(F.unix_date("file_date").cast("bigint") * DAY))
             .withWatermark("day", f"{self._lateness_days + 1} days")
-            .dropDuplicates(["day", "file_path"])
-            .drop("day")
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("day", *FILE)
+            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+            .where("is_new")
+            .selectExpr(*DEVICE_DAY, "true AS timely")
         )
-        return first_sightings.unionByName(rows.where("NOT timely"))
+        return rows.where("NOT timely").unionByName(first_sightings, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, increment: int) -> None:
-        rows = stage(rows.withColumn("file_path", F.expr("if(timely, NULL, file_path)")))
+        rows = stage(rows)
         # Spark also runs a micro-batch without rows when it only has state to forget.
         if rows.isEmpty():
             return

@@ -101,17 +101,13 @@ class Study:
 
     # Sensor files
 
-    @cached_property
-    def listing(self) -> DataFrame:
-        return spread(self.table("device_listing"), "file_path")
-
     @cached_property
     def uploads(self) -> DataFrame:
-        return inventory.uploads(self.listing, self.settings)
+        return inventory.uploads(spread(self.table("device_listing")), self.settings)
 
     @cached_property
     def inventory(self) -> DataFrame:
-        return inventory.device_inventory(self.listing, self.settings)
+        return inventory.device_inventory(self.table("device_listing"), self.settings)
 
     @cached_property
     def active_days(self) -> DataFrame:

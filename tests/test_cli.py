@@ -57,13 +57,20 @@ def test_roster_then_morning(run, tmp_path):
     assert csv_lines(tmp_path / "out/reports/batch=january")[1:] == MATRIX
 
 
-def test_refresh_picks_up_only_what_is_new(run, tmp_path):
+def test_refresh_picks_up_new_files_and_a_corrected_roster(run, tmp_path):
     run("refresh")
     assert csv_lines(tmp_path / "out/reports/batch=january")[1:] == MATRIX
     store(tmp_path / "in", {f"device_listing/{upload(1, january(23))[0]}": "reading"})
+    store(tmp_path / "in", {"enrolment.csv": ENROLMENT.replace(imei(2), imei(1))})
     run("refresh")
-    *_, static = csv_lines(tmp_path / "out/reports/batch=january")
+    _, dynamic, *_, static = csv_lines(tmp_path / "out/reports/batch=january")
     assert static[4:] == ["2", "static", "yes", "yes"]
+    assert dynamic[4:] == ["2", "dynamic", "yes", "yes"]
+
+
+def test_a_streaming_job_hands_over_what_it_has_stored(run, tmp_path):
+    run("stream", "hourly_coverage", "--save", str(tmp_path / "hours.csv"))
+    assert csv_lines(tmp_path / "hours.csv")[1:] == [["001", "tA", "2026-01-23", "0", "1"]]
 
 
 def test_a_query_is_saved_but_never_over_something_else(run, tmp_path):

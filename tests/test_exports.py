@@ -6,7 +6,7 @@ import json
 from dataclasses import replace
 
 from kitwatch.jobs import consolidation, upserts
-from kitwatch.operators import exports
+from kitwatch.operators import exports, samples
 from kitwatch.plans.panel import PANEL
 from kitwatch.schemas import DAILY_SUMMARIES
 from tests.support import csv_lines, daily_record, export, january, rows
@@ -37,8 +37,8 @@ def test_the_csv_snapshot_keeps_every_field(make_study):
     consolidation.publish_csv_snapshot(study)
 
     stored = dict(zip(*csv_lines(study.outputs.daily_csv_snapshots("dailies").path(TODAY))))
-    samples = {exports.SAMPLES_FIELD: json.loads(stored["samples"])}
-    assert {**json.loads(stored["other_fields"]), **samples} == record
+    series = {exports.SAMPLES_FIELD: json.loads(stored["samples"])}
+    assert {**json.loads(stored["other_fields"]), **series} == record
     assert (stored["steps"], stored["file_name"]) == ("", "dailies.json")
 
 
@@ -78,9 +78,19 @@ def test_each_type_gets_a_column_per_field(make_study):
 
 
 def test_a_shorter_resend_does_not_replace_the_fuller_summary(make_study):
-    for number, samples in enumerate([{"1": 60}, {"1": 60, "2": 61}, {"3": 62}]):
-        file = export(january(24 + number), [daily_record("tA", DAY, samples)])
+    for number, series in enumerate([{"1": 60}, {"1": 60, "2": 61}, {"3": 62}]):
+        file = export(january(24 + number), [daily_record("tA", DAY, series)])
         study = make_study(export_files=[file])
         upserts.merge_exports(study)
     current = upserts.current_summaries(study).read()
     assert rows(current, "file_date", "samples") == [(january(25), '{"1":60,"2":61}')]
+
+
+def test_a_start_beyond_any_calendar_is_set_aside_instead_of_stopping_the_run(make_study):
+    starts = [{"startTimeInSeconds": start} for start in (2**63 - 1, -(10**15))]
+    records = [daily_record("tA", DAY, {"15": 60}, **start) for start in [{}, *starts]]
+    files = make_study(export_files=[export(DAY, records)]).daily_files
+    summaries = exports.as_summaries(exports.daily_records(files))
+
+    assert rows(samples.token_dates(summaries, PANEL.zone)) == [("tA", DAY)]
+    assert rows(samples.rejected_summaries(summaries), "reason") == [("no_start",)] * 2

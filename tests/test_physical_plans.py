@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from kitwatch import Study
 from kitwatch.operators import attribution, delivery, exports, report, samples, wearables
+from kitwatch.operators.frames import join_skewed
 from kitwatch.plans.panel import PANEL
 from kitwatch.runtime import shared_folder, spread
 
@@ -80,3 +82,23 @@ def test_a_scan_with_enough_splits_is_not_shuffled(study):
 def test_scratch_data_goes_to_the_folder_that_the_cluster_names(spark):
     named = spark.conf.get("spark.checkpoint.dir", None)
     assert shared_folder(spark) == (named or spark.sparkContext.getCheckpointDir())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
+def test_a_crowded_key_is_split_when_rows_meet_their_aggregate(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(30_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+
+    joined = join_skewed(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 30_000
+    assert "skew=true" in plan_of(joined)
