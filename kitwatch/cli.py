@@ -34,7 +34,6 @@ BATCH_JOBS: dict[str, Callable[[Study], object]] = {
     "consolidate-types": consolidation.consolidate_types,
     "csv-snapshot": consolidation.publish_csv_snapshot,
     "wearables": wearables.publish_statistics,
-    "report": report.publish_report,
     "merge-listing": upserts.merge_listing,
     "merge-exports": upserts.merge_exports,
 }
@@ -69,6 +68,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         options.run(study, options)
 
 
+def _report(study: Study, options: argparse.Namespace) -> None:
+    """Publish each batch's matrix, from the latest hand-off unless another one is given."""
+    is_given = study.inputs.is_given("hourly_coverage")
+    report.publish_report(study, None if is_given else wearables.read_handoff(study))
+
+
 def _backfill(study: Study, options: argparse.Namespace) -> None:
     """Store the file counts that the runs of missed mornings would have shown."""
     report.backfill_counts(study, options.first, options.last)
@@ -122,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, job in BATCH_JOBS.items():
         command(name, job)
+    command("report", _report)
     backfill = command("backfill", _backfill)
     backfill.add_argument("first", type=date.fromisoformat, help="the first run date")
     backfill.add_argument("last", type=date.fromisoformat, help="the last run date")

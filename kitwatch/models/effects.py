@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitwatch.operators.frames import join_skewed
+from kitwatch.operators.frames import join_by_hash
 from kitwatch.runtime import materialize, stage
 from kitwatch.schemas import DEVICE
 
@@ -33,7 +33,7 @@ def device_and_holder_effects(
     mean = F.lit(pairs.selectExpr("coalesce(sum(shares) / sum(loans), 0)").first()[0])
     load = (F.sum("loans").alias("total_loans"), (F.sum("loans") + shrinkage).alias("weight"))
     excess = F.sum(F.col("shares") - F.col("loans") * mean).alias("excess")
-    links = stage(join_skewed(pairs, pairs.groupBy(*DEVICE).agg(*load, excess), DEVICE))
+    links = stage(join_by_hash(pairs, pairs.groupBy(*DEVICE).agg(*load, excess), DEVICE))
     unexplained = F.col("shares") - F.col("loans") * (mean + F.expr("excess / weight"))
     holders = links.groupBy(_HOLDER).agg(*load, F.sum(unexplained).alias("residual"))
     # Every diagonal entry exceeds the rest of its row by the shrinkage, which bounds the error.
@@ -84,7 +84,7 @@ def _with_response(state: DataFrame, links: DataFrame) -> DataFrame:
         .agg(F.expr("sum(loans * direction / weight) AS shift"))
     )
     absorbed = (
-        join_skewed(links, devices, DEVICE)
+        join_by_hash(links, devices, DEVICE)
         .groupBy(_HOLDER)
         .agg(F.expr("sum(loans * shift) AS absorbed"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.functions.text import imei_corrections, is_imei
-from kitwatch.operators.frames import join_skewed, run_of_dates
+from kitwatch.operators.frames import join_by_hash, run_of_dates
 from kitwatch.operators.inventory import DEVICE_DAY
 from kitwatch.operators.loans import join_covering_loans, so_far
 from kitwatch.runtime import materialize
@@ -27,7 +27,7 @@ def silent_devices(loans: DataFrame, active_days: DataFrame) -> DataFrame:
              WHEN dates IS NULL THEN 'never_seen'
              ELSE 'outside_loan' END AS reason"""
     return (
-        join_skewed(loans, histories, DEVICE, "left")
+        join_by_hash(loans, histories, DEVICE, "left")
         .where("exists(dates, day -> day BETWEEN sent_at AND last_day) IS NOT TRUE")
         .withColumn("last_file_before", F.expr("array_max(filter(dates, day -> day < sent_at))"))
         .selectExpr(*LOAN, reason, "last_file_before")
@@ -96,10 +96,10 @@ def imei_typo_matches(loans: DataFrame, device_days: DataFrame, today: date) ->
     known = days.select(*DEVICE).distinct()
     corrected = (
         loans.where("imei IS NOT NULL AND sent_at <= last_day")
-        .transform(join_skewed, known, DEVICE, "left_anti")
+        .transform(join_by_hash, known, DEVICE, "left_anti")
         .withColumnRenamed("imei", "typed")
         .withColumn("imei", F.explode(imei_corrections(F.col("typed"))))
-        .transform(join_skewed, known, DEVICE, "left_semi")
+        .transform(join_by_hash, known, DEVICE, "left_semi")
     )
     unclaimed = unclaimed_days(days, loans, today).withColumnRenamed("files", "unclaimed")
     return (
@@ -163,7 +163,7 @@ def blocked_bookings(loans: DataFrame, today: date) -> DataFrame:
     )
     return (
         loans.where(F.col("sent_at") > today)
-        .transform(join_skewed, still_out, DEVICE)
+        .transform(join_by_hash, still_out, DEVICE)
         .selectExpr(
             *LOAN,
             "sent_at",

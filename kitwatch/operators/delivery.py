@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitwatch.functions.times import first_run_after
-from kitwatch.operators.frames import join_same, join_skewed, run_of_dates
+from kitwatch.operators.frames import join_by_hash, join_same, run_of_dates
 from kitwatch.operators.loans import kit_periods, so_far, with_each_date
 from kitwatch.runtime import materialize
 from kitwatch.schemas import DEVICE, KIT, LOAN, SENSOR_TYPES, WEARABLE_TYPE
@@ -187,7 +187,7 @@ def device_track_record(loan_days: DataFrame) -> DataFrame:
         F.expr("max(sent_at) FILTER (WHERE present_days > 0) AS last_working"),
     )
     streaks = (
-        join_skewed(outcomes, devices.select(*DEVICE, "last_working"), DEVICE)
+        join_by_hash(outcomes, devices.select(*DEVICE, "last_working"), DEVICE)
         .where("last_working IS NULL OR sent_at > last_working")
         .groupBy(*DEVICE)
         .agg(F.expr("count(*) AS silent_streak"))

@@ -15,14 +15,15 @@ def join_same(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
-def join_skewed(
+def join_by_hash(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows, of which one key may hold a large share, with an aggregate on the same keys.
+    """An ordinary join on ``keys``, with their hash as a further key, for rows that may be skewed.
 
-    Spark would run that join inside the aggregate's own tasks, where it can neither split a
-    crowded key nor see how small the aggregate turned out. With the keys' hash as a further key
-    both sides get their own shuffle, which adaptive execution splits or turns into a broadcast.
+    Spark runs a join with an aggregate on the same keys inside the aggregate's own tasks, where it
+    can neither split a crowded key nor see how small the aggregate turned out. The hash gives both
+    sides a shuffle of their own, which adaptive execution splits or turns into a broadcast. Keys
+    that begin alike, as paths and device numbers do, also sort much faster by it.
     """
     left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, lookup))
     return left.join(right, ["_hash", *keys], how).drop("_hash")

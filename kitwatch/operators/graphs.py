@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitwatch.operators.frames import join_skewed
+from kitwatch.operators.frames import join_by_hash
 from kitwatch.runtime import stage
 from kitwatch.schemas import INT, layout
 
@@ -40,7 +40,7 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _link_larger_neighbours(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to its smallest neighbour."""
     targets = _smallest_neighbours(edges).withColumnRenamed("node", "component")
-    return join_skewed(edges, targets, ["component"], "left").selectExpr(
+    return join_by_hash(edges, targets, ["component"], "left").selectExpr(
         "node", "coalesce(smallest, component) AS component", "smallest IS NOT NULL AS moved"
     )
 
@@ -48,7 +48,7 @@ def _link_larger_neighbours(edges: DataFrame) -> DataFrame:
 def _link_smaller_neighbours(edges: DataFrame) -> DataFrame:
     """Hand every node's other smaller neighbours to its smallest neighbour."""
     return (
-        join_skewed(edges, _smallest_neighbours(edges), ["node"])
+        join_by_hash(edges, _smallest_neighbours(edges), ["node"])
         .selectExpr(
             "if(component = smallest, node, component) AS node",
             "smallest AS component",
@@ -68,7 +68,7 @@ def clique_components(memberships: DataFrame, task_limit: int = TASK_MEMBERSHIPS
     """
     memberships = stage(memberships.select("node", "clique"))
     leaders = memberships.groupBy("clique").agg(F.min("node").alias("leader"))
-    to_leaders = join_skewed(memberships, leaders, ["clique"]).select("node", "leader")
+    to_leaders = join_by_hash(memberships, leaders, ["clique"]).select("node", "leader")
     labels = connected_components(to_leaders)
     labelled = memberships.join(labels, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
@@ -76,7 +76,7 @@ def clique_components(memberships: DataFrame, task_limit: int = TASK_MEMBERSHIPS
     sizes = labelled.groupBy("component").agg(
         F.expr("count(DISTINCT node) AS nodes"), F.expr(f"count(*) <= {task_limit} AS fits_task")
     )
-    sized = stage(join_skewed(labelled, sizes, ["component"]))
+    sized = stage(join_by_hash(labelled, sizes, ["component"]))
     distances = _walk_components(sized.where("fits_task").drop("fits_task"))
     large = sized.where("NOT fits_task")
     return distances if large.isEmpty() else distances.unionByName(_search_levels(large))
@@ -114,7 +114,7 @@ def _search_levels(memberships: DataFrame) -> DataFrame:
     while not distances.where("hops IS NULL").isEmpty():
         frontier = distances.where(F.col("hops") == level).select("node")
         cliques = memberships.join(frontier, "node").select("clique").distinct()
-        reached = join_skewed(memberships, cliques, ["clique"]).selectExpr("node", "true AS near")
+        reached = join_by_hash(memberships, cliques, ["clique"]).selectExpr("node", "true AS near")
         level += 1
         distances = stage(
             distances.join(reached.distinct(), "node", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kitwatch.functions.text import is_imei
 from kitwatch.functions.times import hand_typed_time
-from kitwatch.operators.frames import join_skewed
+from kitwatch.operators.frames import join_by_hash
 from kitwatch.schemas import KIT, ROSTER
 
 # The value of ``participates`` for invitees who take part.
@@ -87,7 +87,7 @@ def validate_enrolment(enrolment: DataFrame, batches: DataFrame, trackers: DataF
     return (
         without_blanks(enrolment)
         .join(batches, "batch_name", "left")
-        .transform(join_skewed, barcodes, ["gps_barcode"], "left")
+        .transform(join_by_hash, barcodes, ["gps_barcode"], "left")
         .withColumn("returned", hand_typed_time(F.col("returned_at")))
         .select(*KIT, F.explode(issues).alias("issue"))
         .where("issue IS NOT NULL")

@@ -7,19 +7,15 @@ wherever they can, because a row per sample is a hundred times as many rows to s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.functions.sample_maps import map_status, parse_sample_map, reading_instants
 from kitwatch.functions.times import HOUR, local_date, local_time
-from kitwatch.operators.frames import join_skewed, with_parsed
-from kitwatch.runtime import materialize
+from kitwatch.operators.frames import join_by_hash, with_parsed
 
-SESSION_GAP_SECONDS = 1800
 # Up to this many series of one day are merged as whole arrays; more are merged instant by instant.
 PACKED_SERIES = 32
-# The heart rates, in beats per minute, that a living wearer can have.
-PLAUSIBLE_RATES = (25, 230)
 
 # A start must leave all its samples within the years 1 to 9999; JSON allows any integer.
 _HAS_START = "start_epoch BETWEEN -60000000000 AND 250000000000"
@@ -77,27 +73,6 @@ def heart_rate_samples(summaries: DataFrame, zone: str) -> DataFrame:
     )
 
 
-def heart_rate_quality(samples: DataFrame, stuck_after: int = 20) -> DataFrame:
-    """Per token and local date, whether its ``heart_rate_samples`` can be believed.
-
-    The report counts any reading as data. A day ``is_stuck`` if at least ``stuck_after`` samples
-    all have one value, and ``is_usable`` unless it is stuck or mostly implausible.
-    """
-    implausible = ~F.col("heart_rate").between(*PLAUSIBLE_RATES)
-    return (
-        samples.groupBy("token", F.col("local_time").cast("date").alias("date"))
-        .agg(
-            F.expr("count(*) AS samples"),
-            F.count_if(implausible).alias("implausible"),
-            F.expr("count_if(conflicting) AS conflicting"),
-            F.expr("min(heart_rate) AS min_rate"),
-            F.expr("max(heart_rate) AS max_rate"),
-        )
-        .withColumn("is_stuck", F.expr(f"samples >= {stuck_after} AND min_rate = max_rate"))
-        .withColumn("is_usable", F.expr("NOT is_stuck AND 2 * implausible < samples"))
-    )
-
-
 def _only_date(zone: str) -> Column:
     """The local date of a series' ``instants`` if they all share one, else null."""
     first, last = (local_date(end("instants"), zone) for end in (F.array_min, F.array_max))
@@ -122,7 +97,7 @@ def sample_days(summaries: DataFrame, zone: str) -> DataFrame:
     key = ["token", "own_date"]
     own_date = local_date(F.col("start_epoch") + 12 * HOUR, zone).alias("own_date")
     crowded = summaries.groupBy("token", own_date).count().where(f"count > {PACKED_SERIES}")
-    series = join_skewed(_series(summaries).select("*", own_date), crowded, key, "left")
+    series = join_by_hash(_series(summaries).select("*", own_date), crowded, key, "left")
     packed = F.col("count").isNull() & (_only_date(zone) == F.col("own_date"))
     return merge_series(series, "token", packed, zone)
 
@@ -148,89 +123,3 @@ def steps_between(instants: str) -> str:
     """SQL for the differences between the neighbours in a sorted array."""
     later = f"slice({instants}, 2, size({instants}))"
     return f"transform({later}, (instant, i) -> instant - {instants}[i])"
-
-
-def day_spans(days: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Cut each of the ``sample_days`` wherever it pauses for more than ``gap`` seconds."""
-    follows_on = f"get(instants, i) - get(instants, i - 1) <= {gap}"
-    cuts = f"filter(sequence(0, size(instants)), i -> ({follows_on}) IS NOT TRUE)"
-    spans = """
-        transform(slice(cuts, 2, size(cuts)), (cut, n) -> struct(
-            instants[cuts[n]] AS first_epoch,
-            instants[cut - 1] AS last_epoch,
-            CAST(cut - cuts[n] AS bigint) AS samples))"""
-    return days.withColumn("cuts", F.expr(cuts)).select("token", F.inline(F.expr(spans)))
-
-
-def merge_spans(spans: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Join a token's spans that overlap or lie at most ``gap`` seconds apart.
-
-    The window sees spans, of which a token has at most 48 a day at the usual gap, never samples.
-    """
-    in_order = Window.partitionBy("token").orderBy("first_epoch", "last_epoch")
-    reach = F.max("last_epoch").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("breaks", F.col("first_epoch") - reach > gap)
-        .withColumn("session", F.count_if("breaks").over(in_order))
-        .groupBy("token", "session")
-        .agg(
-            F.expr("min(first_epoch) AS first_epoch"),
-            F.expr("max(last_epoch) AS last_epoch"),
-            F.expr("sum(samples) AS samples"),
-        )
-        .drop("session")
-    )
-
-
-def wear_sessions(days: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Unbroken periods of wear in ``sample_days``, each with the pause that came before it."""
-    previous_end = F.lag("last_epoch").over(Window.partitionBy("token").orderBy("first_epoch"))
-    sessions = merge_spans(day_spans(days, gap), gap)
-    return sessions.withColumn("gap_before", F.col("first_epoch") - previous_end)
-
-
-def resent_summaries(summaries: DataFrame) -> DataFrame:
-    """Classify the wearable days that were sent more than once by how their copies relate.
-
-    ``contained`` days lose nothing if only the fullest copy is kept; ``scattered`` days lose
-    instants, and ``conflicting`` days have two readings for one instant.
-    """
-    day = ["token", "calendar_date"]
-    pairs = """
-        sort_array(transform(
-            filter(map_entries(parsed), e -> e.value IS NOT NULL),
-            e -> struct(start_epoch + CAST(e.key AS int) AS instant, e.value AS reading)))"""
-    # Most days are sent once, which shows without reading their samples.
-    repeated_days = summaries.groupBy(day).count().where("count > 1")
-    versions = materialize(
-        with_map_status(join_skewed(summaries, repeated_days, day, "left_semi"))
-        .where("map_status IN ('ok', 'empty') AND start_epoch IS NOT NULL")
-        .withColumn("parsed", parse_sample_map(F.col("samples")))
-        .withColumn("pairs", F.expr(pairs))
-        .withColumn("content", F.expr("filter(pairs, (pair, i) -> NOT pair <=> get(pairs, i - 1))"))
-        .groupBy(*day, "content")
-        .count()
-    )
-    copies = versions.groupBy(day).agg(
-        F.expr("sum(count) AS copies"),
-        F.expr("count(*) AS versions"),
-        F.expr("CAST(max(size(array_distinct(content.instant))) AS bigint) AS fullest"),
-    )
-    instants = (
-        versions.select(*day, F.inline("content"))
-        .groupBy(*day, "instant")
-        .agg(F.expr("min(reading) < max(reading) AS conflicting"))
-        .groupBy(day)
-        .agg(F.expr("count(*) AS instants"), F.expr("bool_or(conflicting) AS conflicting"))
-    )
-    kind = """
-        CASE WHEN versions = 1 THEN 'identical'
-             WHEN conflicting THEN 'conflicting'
-             WHEN fullest = instants THEN 'contained'
-             ELSE 'scattered' END AS kind"""
-    return (
-        copies.where("copies > 1")
-        .join(instants, day, "left")
-        .fillna(0, ["instants"])
-        .selectExpr(*day, "copies", "versions", "instants", "fullest", kind)
-    )

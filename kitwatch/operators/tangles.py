@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.operators.attribution import holdings
-from kitwatch.operators.frames import join_skewed
+from kitwatch.operators.frames import join_by_hash
 from kitwatch.operators.graphs import clique_components, connected_components
 from kitwatch.operators.loans import join_covering_loans
 from kitwatch.operators.roster import without_blanks
@@ -40,7 +40,7 @@ def identity_groups(accounts: DataFrame, links: DataFrame) -> DataFrame:
         F.expr("count_if(kind = 'participant') AS participants"),
         F.expr("count_if(kind = 'token') AS tokens"),
     )
-    return join_skewed(nodes, groups, ["group_id"]).selectExpr(
+    return join_by_hash(nodes, groups, ["group_id"]).selectExpr(
         *nodes.columns, "participants", "tokens", "tokens > 0 AND participants > 1 AS ambiguous"
     )
 
@@ -57,7 +57,7 @@ def loan_conflict_groups(loans: DataFrame, today: date) -> DataFrame:
         "struct(batch_name, participant_id) AS node", "struct(family, imei, start) AS clique"
     )
     contested = holders.groupBy("clique").count().where("count > 1")
-    return clique_components(join_skewed(holders, contested, ["clique"], "left_semi")).selectExpr(
+    return clique_components(join_by_hash(holders, contested, ["clique"], "left_semi")).selectExpr(
         "node.*",
         "component.batch_name AS group_batch",
         "component.participant_id AS group_participant",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kitwatch.functions.sample_maps import entry_offsets, parse_sample_map
 from kitwatch.functions.times import HOUR, midnight_epoch, steady_offset, wall_hour
 from kitwatch.operators import samples
-from kitwatch.operators.frames import join_skewed
+from kitwatch.operators.frames import join_by_hash
 from kitwatch.operators.roster import without_blanks
 from kitwatch.runtime import materialize
 from kitwatch.schemas import WEARABLE_OVERVIEW
@@ -32,12 +32,12 @@ def token_reports(summaries: DataFrame) -> DataFrame:
 
 def wearable_overview(holders: DataFrame, summaries: DataFrame) -> DataFrame:
     """Days reported per holder, with the first and last date over all the participant's tokens."""
-    reports = join_skewed(holders, token_reports(summaries), ["token"], "left")
+    reports = join_by_hash(holders, token_reports(summaries), ["token"], "left")
     periods = reports.groupBy("participant_id").agg(
         F.expr("min(min_date) AS min_date"), F.expr("max(max_date) AS max_date")
     )
     return (
-        join_skewed(reports.drop("min_date", "max_date"), periods, ["participant_id"])
+        join_by_hash(reports.drop("min_date", "max_date"), periods, ["participant_id"])
         .fillna(0, ["days_reported"])
         .select(WEARABLE_OVERVIEW.names)
     )
@@ -155,7 +155,7 @@ def day_coverage(holders: DataFrame, days: DataFrame, zone: str) -> DataFrame:
     """
     held = holders.where("token IS NOT NULL")
     token_counts = held.groupBy("participant_id").count()
-    held = materialize(join_skewed(held, token_counts, ["participant_id"]))
+    held = materialize(join_by_hash(held, token_counts, ["participant_id"]))
     packed = F.col("count") <= samples.PACKED_SERIES
     united = samples.merge_series(
         days.join(held.where("count > 1"), "token"), "participant_id", packed, zone
@@ -205,7 +205,7 @@ def unknown_tokens(
     """The tokens that deliver but reach no participant, with the step at which the link breaks."""
     linked = without_blanks(links).dropna().selectExpr("link_id", "true AS linked").distinct()
     registered = (
-        join_skewed(without_blanks(accounts), linked, ["link_id"], "left")
+        join_by_hash(without_blanks(accounts), linked, ["link_id"], "left")
         .groupBy("token")
         .agg(F.expr("count(linked) AS links"))
     )

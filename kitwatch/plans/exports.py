@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitwatch.jobs import consolidation, upserts
-from kitwatch.operators import exports
+from kitwatch.operators import export_audits, exports
 from kitwatch.plans.panel import EXPORT_CUTS, PANEL
 from kitwatch.runtime import run_together, scratch_folder, spread
 from kitwatch.settings import Settings
@@ -87,15 +87,16 @@ def summary_upsert(spark: SparkSession, folder: str, settings: Settings = PANEL)
 
 def export_field_drift(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The fields of each export type, with the JSON types they have had and when."""
-    return exports.field_drift(exports.typed_records(Study(spark, folder, settings).typed_files))
+    files = Study(spark, folder, settings).typed_files
+    return export_audits.field_drift(exports.typed_records(files))
 
 
 def export_type_coverage(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Which of the export types arrive for each participant, and over which period."""
     study = Study(spark, folder, settings)
-    return exports.type_coverage(study.holders, exports.typed_records(study.typed_files))
+    return export_audits.type_coverage(study.holders, exports.typed_records(study.typed_files))
 
 
 def summary_arrival_lag(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """How many days pass before a wearable day arrives, and before its fullest version does."""
-    return exports.arrival_lag(Study(spark, folder, settings).daily_files)
+    return export_audits.arrival_lag(Study(spark, folder, settings).daily_files)

@@ -7,7 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kitwatch.jobs import wearables as jobs
-from kitwatch.operators import report, samples, sketches, snapshots, wearables
+from kitwatch.operators import (
+    report,
+    sample_audits,
+    samples,
+    sessions,
+    sketches,
+    snapshots,
+    wearables,
+)
 from kitwatch.plans.panel import PANEL
 from kitwatch.settings import Settings
 from kitwatch.study import Study
@@ -46,7 +54,7 @@ def sample_map_quarantine(
 
 def resent_summaries(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The wearable days that came more than once, and whether their fullest copy has it all."""
-    return samples.resent_summaries(Study(spark, folder, settings).summaries)
+    return sample_audits.resent_summaries(Study(spark, folder, settings).summaries)
 
 
 def unknown_tokens(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
@@ -121,7 +129,7 @@ def hour_of_day_profile(spark: SparkSession, folder: str, settings: Settings = P
 
 def wear_sessions(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Each wearable's periods of wear, which end at a pause of more than half an hour."""
-    return samples.wear_sessions(Study(spark, folder, settings).sample_days)
+    return sessions.wear_sessions(Study(spark, folder, settings).sample_days)
 
 
 def approx_sample_intervals(
@@ -134,4 +142,4 @@ def approx_sample_intervals(
 def heart_rate_quality(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Which wearable days count as present although their readings are stuck or impossible."""
     summaries = Study(spark, folder, settings).summaries
-    return samples.heart_rate_quality(samples.heart_rate_samples(summaries, settings.zone))
+    return sample_audits.heart_rate_quality(samples.heart_rate_samples(summaries, settings.zone))

@@ -21,6 +21,9 @@ from kitwatch.sources.store import Folder
 from kitwatch.sources.tables import empty_table
 
 _PERIOD = "period"
+# Every task writes a file for each period it has rows of. Beyond this many tasks, that would leave
+# so many small files that gathering the periods first is worth a shuffle.
+_FILES_PER_PERIOD = 200
 
 
 @dataclass(frozen=True)
@@ -110,6 +113,8 @@ class IncrementalTable:
         """Compute and write ``rows`` once, which also tells the periods they fall in."""
         written = f"data/{uuid.uuid4().hex}"
         labelled = rows.select(*self._schema.names, self._label)
+        if int(self._spark.conf.get("spark.sql.shuffle.partitions")) > _FILES_PER_PERIOD:
+            labelled = labelled.hint("rebalance", _PERIOD)
         labelled.write.partitionBy(_PERIOD).parquet(f"{self._root}/{written}")
         folders = {
             name.removeprefix(f"{_PERIOD}="): f"{written}/{name}"

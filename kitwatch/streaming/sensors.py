@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitwatch.operators.frames import join_by_hash
 from kitwatch.operators.inventory import DEVICE_DAY, device_inventory, uploads
 from kitwatch.operators.loans import join_covering_loans
 from kitwatch.runtime import materialize
@@ -48,7 +49,9 @@ class DeviceDayCounts(StreamJob):
     def apply(self, rows: DataFrame, increment: int) -> None:
         files = device_inventory(rows, self.settings)
         arrived = self._seen.draft(files.where("file_date IS NOT NULL"))
-        known = _among(arrived.rows, self._seen.read(arrived.periods))
+        # Paths compress so well that their stored size would make Spark broadcast far too many.
+        seen = self._seen.read(arrived.periods).hint("merge")
+        known = join_by_hash(arrived.rows, seen, ["file_path"], "left_semi")
         # A known path adds no file, but it may turn out to have been stored earlier.
         weighted = arrived.rows.withColumn("files", F.lit(1)).unionByName(
             known.withColumn("files", F.lit(-1))
@@ -76,13 +79,6 @@ class LoanDayCounts(DeviceDayCounts):
         return join_covering_loans(device_days, self._loans, self.settings.run_date)
 
 
-def _among(files: DataFrame, others: DataFrame) -> DataFrame:
-    # Paths begin alike, so they sort much faster by their hash. They also compress so well that
-    # their stored size would make Spark broadcast far too many.
-    left, right = (rows.withColumn("hash", F.xxhash64("file_path")) for rows in (files, others))
-    return left.join(right.hint("merge"), ["hash", "file_path"], "left_semi").drop("hash")
-
-
 def _add_counts(owner: Sequence[str], counts: DataFrame) -> DataFrame:
     return counts.groupBy(*owner, "file_date").agg(
         F.expr("sum(files) AS files"), F.expr("min(first_stored_at) AS first_stored_at")

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 from kitwatch.functions.times import local_date
 from kitwatch.operators import exports, samples, wearables
 from kitwatch.operators.frames import join_same
+from kitwatch.operators.sessions import SESSION_GAP_SECONDS, day_spans, merge_spans
 from kitwatch.runtime import materialize, run_together, spread, stage
 from kitwatch.schemas import (
     DAILY_SUMMARIES,
@@ -153,7 +154,7 @@ class WearSessions(_SampleJob):
 
     name = "wear_sessions"
 
-    def __init__(self, study: Study, gap: int = samples.SESSION_GAP_SECONDS) -> None:
+    def __init__(self, study: Study, gap: int = SESSION_GAP_SECONDS) -> None:
         super().__init__(study)
         self._sessions = self.table("sessions", SESSIONS, by="end_date")
         self._gap = gap
@@ -167,8 +168,8 @@ class WearSessions(_SampleJob):
         # new sample can't change.
         reach = local_date(F.min(F.col("instants")[0]) - self._gap, zone)
         periods = table.periods_from(days.select(reach.cast("string")).first()[0])
-        spans = table.read(periods).drop("end_date").unionByName(samples.day_spans(days, self._gap))
-        merged = samples.merge_spans(spans, self._gap)
+        spans = table.read(periods).drop("end_date").unionByName(day_spans(days, self._gap))
+        merged = merge_spans(spans, self._gap)
         dated = merged.withColumn("end_date", local_date(F.col("last_epoch"), zone))
         table.publish(table.draft(dated), increment, replacing=periods)
 

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from kitwatch import Study
+from kitwatch.plans import catalogue
 from kitwatch.plans.panel import PANEL
 from kitwatch.runtime import session_builder
 from kitwatch.schemas import INPUT_TABLES
@@ -21,11 +23,12 @@ _SESSION_ZONE = "America/Los_Angeles"
 def spark(tmp_path_factory):
     session = (
         session_builder()
-        .master("local[4]")
+        .master("local[8]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
         .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", _SESSION_ZONE)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -52,6 +55,27 @@ def folders(data_dir, tmp_path_factory) -> dict[str, str]:
     }
 
 
+@pytest.fixture(scope="session", autouse=True)
+def running(request):
+    """The queries of all selected tests with a ``study`` and a ``query``, started ahead of them.
+
+    On small tables a query mostly waits for its many short stages, so they run side by side.
+    """
+    given = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    cases = [(params["study"], params["query"]) for params in given if "query" in params]
+    if not cases:
+        yield {}
+        return
+    spark, folders = map(request.getfixturevalue, ("spark", "folders"))
+
+    def run(study: str, query: str):
+        return catalogue()[query](spark, folders[study]).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def make_study(spark, tmp_path):
     """Builds a study from lists of rows; the tables that are left out are empty."""

@@ -9,7 +9,7 @@ import pytest
 
 from kitwatch import Study
 from kitwatch.operators import attribution, delivery, exports, report, samples, wearables
-from kitwatch.operators.frames import join_skewed
+from kitwatch.operators.frames import join_by_hash
 from kitwatch.plans.panel import PANEL
 from kitwatch.runtime import shared_folder, spread
 
@@ -99,6 +99,6 @@ def test_a_crowded_key_is_split_when_rows_meet_their_aggregate(spark, plan_of):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     rows = session.range(30_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
 
-    joined = join_skewed(rows, rows.groupBy("key").count(), ["key"])
+    joined = join_by_hash(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan_of(joined)

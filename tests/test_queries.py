@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from kitwatch.plans import catalogue, sql
@@ -12,25 +10,11 @@ from tests.support import comparable, database
 STATED = [name for name in catalogue() if name in sql.names()]
 
 
-@pytest.fixture(scope="module")
-def running(request, spark, folders):
-    """Starts all selected queries ahead of their tests; small ones spend most time waiting."""
-
-    def run(study: str, name: str):
-        return catalogue()[name](spark, folders[study]).toArrow()
-
-    selected = (item for item in request.session.items if item.module is request.module)
-    cases = [item.callspec.params for item in selected]
-    with ThreadPoolExecutor(4) as pool:
-        yield {(case["study"], case["name"]): pool.submit(run, **case) for case in cases}
-        pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("study", ["panel", "awkward"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_sql(running, folders, study, name):
-    expected = database(folders[study]).sql(sql.statement(name)).to_arrow_table()
-    result = running[study, name].result()
+@pytest.mark.parametrize("query", STATED)
+def test_query_agrees_with_its_sql(running, folders, study, query):
+    expected = database(folders[study]).sql(sql.statement(query)).to_arrow_table()
+    result = running[study, query].result()
 
     assert {f.name: f.type for f in result.schema} == {f.name: f.type for f in expected.schema}
     assert comparable(result) == comparable(expected)
@@ -38,6 +22,6 @@ def test_query_agrees_with_its_sql(running, folders, study, name):
 
 
 @pytest.mark.parametrize("study", ["empty"])
-@pytest.mark.parametrize("name", catalogue())
-def test_study_without_rows_gives_no_rows(running, study, name):
-    assert running[study, name].result().num_rows == 0
+@pytest.mark.parametrize("query", catalogue())
+def test_study_without_rows_gives_no_rows(running, study, query):
+    assert running[study, query].result().num_rows == 0

@@ -13,6 +13,7 @@ from zoneinfo import ZoneInfo
 import pytest
 
 from kitwatch.operators import samples, sketches
+from kitwatch.operators.sessions import wear_sessions
 from kitwatch.plans.panel import PANEL
 from tests.support import ZONE, january, midnight, rows, summary
 
@@ -65,7 +66,7 @@ def test_sessions_end_only_at_a_longer_pause(make_study, gap):
                 expected.append([token, instant, instant, 0, instant - before])
             expected[-1][2:4] = instant, expected[-1][3] + 1
 
-    sessions = samples.wear_sessions(make_study(snapshot_rows=SUMMARIES).sample_days, gap)
+    sessions = wear_sessions(make_study(snapshot_rows=SUMMARIES).sample_days, gap)
     assert rows(sessions) == sorted(map(tuple, expected))
 
 

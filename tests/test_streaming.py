@@ -70,7 +70,7 @@ def test_a_job_that_dies_between_its_tables_loses_and_doubles_nothing(
     create_text = Folder.create_text
 
     def die_at_last_table(folder, *arguments):
-        if f"/{last_table}/" in folder.qualified:
+        if f"{job.root}/{last_table}/" in folder.qualified:
             raise OSError("machine lost")
         create_text(folder, *arguments)
 
