@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,12 +29,18 @@ def repair_body(body: Column) -> Column:
 
 def parse_records(text: Column) -> Column:
     """The records, as variants, of a text that is exactly one JSON array of objects, else null."""
-    return _parse_object_array(_keep_zero_fractions(text), "variant")
+    marked = _once(text, _keep_zero_fractions)
+    return _once(marked, lambda value: _parse_object_array(value, "variant"))
 
 
 def count_records(text: Column) -> Column:
     """The size of ``parse_records``, found without building the records."""
-    return F.array_size(_parse_object_array(text, _SEAL))
+    return F.array_size(_once(text, lambda value: _parse_object_array(value, _SEAL)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is referred to."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _keep_zero_fractions(text: Column) -> Column:
@@ -54,8 +62,7 @@ def _parse_object_array(text: Column, element_type: str) -> Column:
         all_objects = F.forall(elements, lambda element: element.try_cast(_SEAL).isNotNull())
         return F.when(reached_seal & all_objects, elements)
 
-    # Passing the parsed value through a lambda names it, so that it is parsed only once.
-    return F.transform(F.array(parsed), elements_if_whole)[0]
+    return _once(parsed, elements_if_whole)
 
 
 def string_value(value: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitwatch.functions.times import DAY, HOUR, seconds_into
@@ -36,6 +36,7 @@ def anomaly_scores(inventory: DataFrame, threshold: float = 3.5, min_days: int =
     family and finds devices that are always odd; ``own_score`` compares with the device's own
     days, if it has ``min_days``, and finds those that change. ``score`` is the greater, and
     ``signal`` says what drove it. ``hours_off`` is how far outside their day files came on average.
+    ``anomalies_in_week`` tells a failing device from one bad day.
     """
     since_midnight = seconds_into(F.col("file_date"), F.col("first_stored_at"))
     seconds_off = F.greatest(-since_midnight, since_midnight - DAY, F.lit(0))
@@ -59,6 +60,7 @@ def anomaly_scores(inventory: DataFrame, threshold: float = 3.5, min_days: int =
     )
     from_fleet = [_deviation(name, F.col(f"fleet_{name}")[1]) for name in _SIGNALS]
     from_own = [_deviation(name, F.col(f"own_{name}")) for name in _SIGNALS]
+    past_week = Window.partitionBy(*DEVICE).orderBy(F.unix_date("file_date")).rangeBetween(-6, 0)
     return (
         days.join(F.broadcast(fleet), "family")
         .join(own, list(DEVICE))
@@ -75,6 +77,7 @@ def anomaly_scores(inventory: DataFrame, threshold: float = 3.5, min_days: int =
             "worst.*",
             f"worst.score > {threshold} AS is_anomaly",
         )
+        .withColumn("anomalies_in_week", F.count_if("is_anomaly").over(past_week))
     )
 
 

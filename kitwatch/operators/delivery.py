@@ -25,7 +25,7 @@ def mark_loan_days(loans: DataFrame, active_days: DataFrame, today: date) -> Dat
     delivered = active_days.withColumns({"date": F.col("file_date"), "present": F.lit(True)})
     return (
         with_each_date(so_far(loans.where("imei IS NOT NULL"), today))
-        .join(delivered.drop("file_date"), [*DEVICE, "date"], "left")
+        .transform(join_by_hash, delivered.drop("file_date"), [*DEVICE, "date"], "left")
         .fillna({"present": False})
         .selectExpr("*", "datediff(date, sent_at) + 1 AS day_number", _STATUS)
     )

@@ -1,7 +1,7 @@
 -- uses: export_records
 SELECT DISTINCT ON (export_type, file_name, file_date, content)
     export_type, file_name, file_date, token,
-    CAST(len(json_keys(record)) AS INTEGER) AS field_count, CAST(record AS VARCHAR) AS record
+    CAST(len(json_keys(record)) AS INTEGER) AS field_count, content AS record
 FROM export_records
 JOIN unnest([
     'daily', 'stress', 'pulseox', 'sleep', 'usermetric', 'epoch', 'bodycomposition', 'respiration'

@@ -1,15 +1,8 @@
 -- uses: export_file_selection, readable_exports
-WITH records AS (
-    SELECT file_path, unnest(records) AS record FROM readable_exports
-), contents AS (
-    SELECT record, md5(to_json(list_sort(list([fullkey, type, CAST(atom AS VARCHAR)])))) AS content
-    FROM (SELECT DISTINCT record FROM records), json_tree(record)
-    GROUP BY record
-)
 SELECT
     *,
+    CAST(json_normalize(record) AS VARCHAR) AS content,
     if(json_type(record, 'userAccessToken') = 'VARCHAR', record ->> 'userAccessToken', NULL)
         AS token
-FROM records
-JOIN contents USING (record)
+FROM (SELECT file_path, unnest(records) AS record FROM readable_exports)
 JOIN export_file_selection USING (file_path)

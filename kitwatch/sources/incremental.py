@@ -36,6 +36,7 @@ class Draft:
 
 @dataclass(frozen=True)
 class _Manifest:
+    period: str
     last_increment: int = -1
     folders: dict[str, list[str]] = field(default_factory=dict)
 
@@ -58,6 +59,7 @@ class IncrementalTable:
         self._spark = spark
         self._root = root
         self._schema = schema
+        self._period = period
         self._manifests = Folder(spark, f"{root}/manifests")
         versions = (name.removesuffix(".json") for name in self._manifests.names())
         self._version = max((int(number) for number in versions if number.isdigit()), default=0)
@@ -132,11 +134,13 @@ class IncrementalTable:
 
     def _commit(self, added: dict[str, str], increment: int | None, gone: Collection[str]) -> None:
         current = self._manifest()
+        if current.period != self._period:
+            raise ValueError(f"{self._root} is split by {current.period}, not by {self._period}")
         folders = {period: kept for period, kept in current.folders.items() if period not in gone}
         for period, folder in added.items():
             folders.setdefault(period, []).append(folder)
         last_increment = current.last_increment if increment is None else increment
-        manifest = json.dumps(asdict(_Manifest(last_increment, folders)))
+        manifest = json.dumps(asdict(_Manifest(self._period, last_increment, folders)))
         self._manifests.create_text(f"{self._version + 1}.json", manifest)
 
     def _folders(self, periods: Collection[str] | None) -> list[str]:
@@ -154,5 +158,5 @@ class IncrementalTable:
         while self._manifests.has(f"{self._version + 1}.json"):
             self._version += 1
         if not self._version:
-            return _Manifest()
+            return _Manifest(self._period)
         return _Manifest(**json.loads(self._manifests.read_text(f"{self._version}.json")))

@@ -29,6 +29,8 @@ _CSV_DIALECT = {
 }
 _READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": "true", "enforceSchema": "false"}}
 _WRITE_OPTIONS = {"csv": {**_CSV_DIALECT, "emptyValue": ""}}
+# Readers tell a finished table by its _SUCCESS file, which some clusters switch off.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # The headers in the files of the administration and of the wearable service, and the columns
 # they stand for.
@@ -125,7 +127,7 @@ def conform(
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer drops from the joins and unions it is part of."""
     nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
-    return spark.range(1).selectExpr(*nulls).limit(0)
+    return spark.range(1).selectExpr(*nulls).where("false")
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], source: str) -> None:
@@ -169,5 +171,5 @@ def write_partitions(rows: DataFrame, root: str, column: str, file_format: str =
 def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     if file_format == "csv":
         rows = nested_as_json(rows)
-    options = _WRITE_OPTIONS.get(file_format, {})
+    options = {**_WRITE_OPTIONS.get(file_format, {}), **_MARK_SUCCESS}
     return rows.write.format(file_format).options(**options)

@@ -93,6 +93,14 @@ class TimelyDeviceDays(StreamJob):
         finally:
             conf.set(_SHUFFLE_PARTITIONS, previous)
 
+    def catch_up(self, stream: DataFrame) -> None:
+        """As for any job, but fail if timely rows came only after their day had been closed."""
+        query = self.start(stream)
+        query.awaitTermination()
+        states = (state for batch in query.recentProgress for state in batch.stateOperators)
+        if any(state.numRowsDroppedByWatermark for state in states):
+            raise RuntimeError("files went uncounted because the stream isn't in stored_at order")
+
 
 def _add_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*DEVICE_DAY).agg(

@@ -60,15 +60,11 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def comparable(table: pa.Table) -> Counter:
-    """A table's rows, whatever their order, the last digits of floats or the layout of JSON."""
-
-    def value(name: str, cell: object) -> object:
-        if name == "record":
-            return json.dumps(json.loads(cell), sort_keys=True)
-        return round(cell, 9) if isinstance(cell, float) else cell
-
+    """A table's rows, whatever their order, the order of columns or the last digits of floats."""
+    columns = [table[name].to_pylist() for name in sorted(table.column_names)]
     return Counter(
-        tuple((name, value(name, row[name])) for name in sorted(row)) for row in table.to_pylist()
+        tuple(round(cell, 9) if isinstance(cell, float) else cell for cell in row)
+        for row in zip(*columns)
     )
 
 

@@ -145,3 +145,4 @@ def test_anomaly_scores_single_out_the_planted_faults(make_study):
     assert all(day.score is not None for day in scores)
     flagged = {(day.imei, day.file_date.day): day.signal for day in scores if day.is_anomaly}
     assert flagged == {(imei(device), day): fault[0] for (device, day), fault in faults.items()}
+    assert {day.imei for day in scores if day.anomalies_in_week > 1} == {imei(5)}

@@ -187,3 +187,10 @@ def test_a_roster_rerun_replaces_its_own_batches_even_by_nothing(make_study):
     stored = [csv_lines(f"{study.outputs.rosters}/batch={batch}") for batch in batches]
     assert all(lines[0] == ROSTER.names for lines in stored)
     assert [[line[1] for line in lines[1:]] for lines in stored] == [["001"], ["002"], []]
+
+
+def test_repeats_row_order_and_partitioning_make_no_difference(make_study):
+    tables = {name: 3 * records[::-1] for name, records in STUDY.items() if name != "study_batches"}
+    study = make_study(MONDAY, **{**STUDY, **tables})
+    jobs.publish_report(study.with_tables(**{n: study.table(n).repartition(5) for n in tables}))
+    assert matrix_of(study) == MATRIX

@@ -141,3 +141,10 @@ def test_a_merge_that_stops_leaves_the_previous_version(spark, tmp_path):
     with pytest.raises(Exception, match="executor lost"):
         table.merge(frame(spark, COUNTS, [(january(5), 2), (january(6), 2)]), failing)
     assert rows(IncrementalTable(spark, str(tmp_path), COUNTS).read()) == [(january(5), 1)]
+
+
+def test_a_table_keeps_the_period_it_was_made_with(spark, tmp_path):
+    day = frame(spark, COUNTS, [(january(5), 1)])
+    IncrementalTable(spark, str(tmp_path), COUNTS, "day", "month").merge(day, _add)
+    with pytest.raises(ValueError, match="split by month"):
+        IncrementalTable(spark, str(tmp_path), COUNTS, "day", "week").merge(day, _add)

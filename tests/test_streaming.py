@@ -116,6 +116,13 @@ def test_closed_days_leave_no_state(make_study, tmp_path):
     assert sum(files for (files,) in rows(job.result(), "files")) == 22
 
 
+def test_files_lost_to_a_stream_out_of_order_do_not_go_unnoticed(make_study, tmp_path):
+    job = TimelyDeviceDays(make_study())
+    job.catch_up(land(job, tmp_path / "in", [upload(1, january(20))]))
+    with pytest.raises(RuntimeError, match="stored_at order"):
+        job.catch_up(land(job, tmp_path / "in", [upload(1, january(2))]))
+
+
 def test_an_alert_is_raised_by_the_clock_and_closed_by_the_next_file(make_study, tmp_path):
     kit = [enrol("001", static_imei=imei(1))]
     job = SilenceAlerts(make_study(study_batches=[("january", january(22))], enrolment=kit))
