@@ -94,3 +94,16 @@ def test_a_start_beyond_any_calendar_is_set_aside_instead_of_stopping_the_run(ma
 
     assert rows(samples.token_dates(summaries, PANEL.zone)) == [("tA", DAY)]
     assert rows(samples.rejected_summaries(summaries), "reason") == [("no_start",)] * 2
+
+
+def test_screening_quarantines_rejected_bodies_unchanged(make_study):
+    bodies = {"sound": "[{}]", "mended": "{}[]", "cut": ' [{"a":1},\r\n{"é', "unread": None}
+    study = make_study(export_files=[{"file_path": p, "body": body} for p, body in bodies.items()])
+    assert rows(consolidation.screen_files(study)) == [
+        ("cut", "rejected", 0),
+        ("mended", "repaired", 1),
+        ("sound", "ok", 1),
+        ("unread", "rejected", 0),
+    ]
+    quarantined = study.outputs.rejected_files("all_files").read(TODAY)
+    assert rows(quarantined) == [("cut", bodies["cut"]), ("unread", None)]
