@@ -103,7 +103,10 @@ def _walk_components(memberships: DataFrame) -> DataFrame:
         return distinct.append_column("hops", pa.array([hops[n] for n in row_of], pa.int32()))
 
     kept = {name: memberships.schema[name].dataType for name in ("node", "component", "nodes")}
-    return memberships.groupBy("component").applyInArrow(walk, layout(**kept, hops=INT))
+    # Components are tiny in bytes, so Spark would otherwise give them all to one task.
+    cores = memberships.sparkSession.sparkContext.defaultParallelism
+    components = memberships.repartition(cores, "component").groupBy("component")
+    return components.applyInArrow(walk, layout(**kept, hops=INT))
 
 
 def _search_levels(memberships: DataFrame) -> DataFrame:

@@ -16,6 +16,10 @@ from kitwatch.sources.store import Folder
 from kitwatch.sources.trees import list_tree, with_bodies
 from kitwatch.study import Study
 
+# An archive in time order gives each part only a few files. Small row groups let many tasks share
+# them without a shuffle.
+_ROW_GROUP_BYTES = 2 << 20
+
 
 def arrivals(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
     """A stream of the Parquet files that appear in a landing folder, at any depth.
@@ -48,20 +52,20 @@ def input_stream(study: Study, name: str) -> DataFrame:
 
 
 def replay(archive: DataFrame, increments: int = 3) -> Iterator[DataFrame]:
-    """Land an existing archive in order of arrival, in parts that span about equally many minutes.
+    """Land an existing archive in order of arrival, in parts that span about equally many days.
 
     All parts are written in one pass and then revealed one by one. After each, this yields the
     stream of what has landed, for a new job to catch up with.
     """
     spark = archive.sparkSession
-    minute = F.floor(wall_seconds(F.col("stored_at")) / 60)
+    day = F.col("stored_at").cast("date")
     shares = [part / increments for part in range(increments)]
-    busy = archive.select(minute.alias("minute")).distinct()
-    starts = busy.select(F.percentile_approx("minute", shares)).first()[0] or []
-    part = sum(((minute > cut).cast("int") for cut in starts[1:]), F.lit(0))
+    days = archive.select(day.alias("day")).distinct()
+    starts = days.select(F.percentile_approx("day", shares)).first()[0] or []
+    part = sum(((day > cut).cast("int") for cut in starts[1:]), F.lit(0))
     root = scratch_folder(spark, "replay")
-    parts = archive.hint("rebalance").withColumn("part", part)
-    parts.write.partitionBy("part").parquet(f"{root}/waiting")
+    writer = archive.withColumn("part", part).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy("part").parquet(f"{root}/waiting")
 
     folder = Folder(spark, root)
     Folder(spark, f"{root}/landed").create()
