@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pytest
 
 from kitwatch import Study
-from kitwatch.operators import attribution, delivery, exports, report, samples, wearables
+from kitwatch.operators import attribution, delivery, exports, report, sessions, wearables
 from kitwatch.operators.frames import join_by_hash
 from kitwatch.plans.panel import PANEL
 from kitwatch.runtime import shared_folder, spread
@@ -24,7 +24,7 @@ OPERATORS = {
     "daily_summaries": lambda s: exports.daily_summaries(s.daily_files),
     "typed_records": lambda s: exports.typed_records(s.typed_files),
     "holder_hours": lambda s: wearables.holder_hours(s.holders, s.day_profiles),
-    "wear_sessions": lambda s: samples.wear_sessions(s.sample_days),
+    "wear_sessions": lambda s: sessions.wear_sessions(s.sample_days),
 }
 
 
