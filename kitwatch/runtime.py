@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from kitwatch.sources.store import Folder
+
 T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
@@ -63,10 +65,31 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     Unlike a checkpoint, the table has a true size, so loops don't compound size estimates from
     one step to the next, and its consumers can skip partitions and columns.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
+    return _stored(rows, scratch_folder(rows.sparkSession, "stage"), partition_by)
+
+
+class Scratch:
+    """Staged tables that are needed only inside a ``with`` block, and are released at its end.
+
+    What the block hands on must not read them any more: give it to :func:`stage` first.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = Folder(spark, f"{shared_folder(spark).rstrip('/')}/kitwatch").draft("steps")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.discard()
+
+    def stage(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        return _stored(rows, f"{self._folder.qualified}/{uuid.uuid4().hex}", partition_by)
+
+
+def _stored(rows: DataFrame, path: str, partition_by: tuple[str, ...]) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
-    stored = spark.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(rows.columns) if partition_by else stored
 
 

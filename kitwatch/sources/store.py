@@ -11,6 +11,7 @@ class Folder:
     """A folder on any Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -60,5 +61,18 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
+    def draft(self, prefix: str) -> Draft:
+        """A new, empty folder inside this one, under a name that nothing has used before."""
+        made = Draft(self._spark, f"{self.qualified}/{prefix}-{uuid.uuid4().hex}")
+        made.create()
+        return made
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
+
+
+class Draft(Folder):
+    """A folder that this run made with :meth:`Folder.draft`, and may therefore remove again."""
+
+    def discard(self) -> None:
+        self._fs.delete(self._root, True)
