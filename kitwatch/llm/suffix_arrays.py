@@ -59,12 +59,14 @@ def _double_prefixes(symbols: DataFrame, scratch: Scratch) -> DataFrame:
     rows, depth, finished = scratch.stage(with_parts(rows, "symbol", 1)), 1, []
     while not finished or not rows.isEmpty():
         prefixes = rows.groupBy(*parts).agg(F.expr("count(*) > 1 AS shared"))
+        longer = F.col("remaining") >= depth
+        ranks = F.when(longer, F.array_append("ranks", F.col("rank"))).otherwise(F.col("ranks"))
         depth *= _RANKS_PER_PASS
         refined = rows.join(scratch.stage(with_rank(prefixes, *parts)), parts)
         tied = F.bool_or(F.col("shared") & (F.col("remaining") >= depth)).over(sequence)
         refined = scratch.stage(
             with_parts(refined, "rank", depth)
-            .withColumns({"ranks": F.array_append("ranks", F.col("rank")), "tied": tied})
+            .withColumns({"ranks": ranks, "tied": tied})
             .drop("rank", "shared")
         )
         finished.append(refined.where("NOT tied"))
