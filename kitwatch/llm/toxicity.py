@@ -27,7 +27,7 @@ from kitwatch.llm.documents import texts
 from kitwatch.llm.segments import maximal_segments
 from kitwatch.runtime import Scratch, spread
 
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
 MIN_LOG_ODDS = 1.0
 
 _COUNTED_BYTES = 16 << 20
@@ -80,7 +80,8 @@ class CleanText:
 class ToxicityModel:
     markers: Markers
     clean: CleanText
-    # The logistic curve from evidence to probability.
+    # The share of toxic texts among those without evidence, and the logistic curve above that.
+    floor: float
     intercept: float
     slope: float
 
@@ -92,7 +93,7 @@ def fit_toxicity(
 
     Null ids and other labels are ignored, and an id with both labels counts as toxic. Copies and
     most near copies count once. The calibration scores each document as if it had been left out.
-    Without both classes there are no markers, and every text gets the smoothed share of toxic ones.
+    Without both classes there are no markers, and all texts get the same score.
     """
     sample = (
         labels.where("doc_id IS NOT NULL AND CAST(toxic AS int) IN (0, 1)")
@@ -115,8 +116,12 @@ def fit_toxicity(
         segmented = scratch.stage(_with_segments(examples, markers, "toxic int"))
         clean = _fit_clean_text(segmented.where("toxic = 0"))
         points = segmented.select(clean.evidence(), "toxic").toArrow()
-    curve = _fit_curve(*(column.to_numpy() for column in points.columns))
-    return ToxicityModel(markers, clean, *curve)
+    evidence, toxic = (column.to_numpy() for column in points.columns)
+    # Toxic texts without any marker say nothing about what markers mean, and would flatten the curve.
+    unexplained = (evidence == 0) & (toxic == 1)
+    floor = float(unexplained.sum() / ((evidence == 0).sum() + 1))
+    curve = _fit_curve(evidence[~unexplained], toxic[~unexplained])
+    return ToxicityModel(markers, clean, floor, *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float = 0.05) -> DataFrame:
@@ -131,7 +136,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     rated = F.transform("segments", lambda s: s.withField("p_value", F.exp(-model.clean.surprise(s))))
     return _with_segments(texts(docs), model.markers, "doc_id long").select(
         "doc_id",
-        (1 / (1 + odds_against)).alias("score"),
+        (model.floor + (1 - model.floor) / (1 + odds_against)).alias("score"),
         F.filter(rated, lambda passage: passage["p_value"] <= significance).alias("passages"),
     )
 
@@ -214,14 +219,15 @@ class _Tokens:
         inside[marks[:, None] + np.arange(3)] = False
         self.words = arrays.split_words(data, bounds, inside)
 
-    def features(self) -> np.ndarray:
-        """A row with the tokens' hashes, and a row for each length of stem."""
-        starts, lengths = self.words.starts, self.words.ends - self.words.starts
-        stems = [
-            arrays.leading_bytes(self.data, starts, np.minimum(lengths, size)) for size in STEM_BYTES
-        ]
-        stems = [np.where(lengths >= n, s, self.words.hashes) for n, s in zip(STEM_BYTES, stems)]
-        return np.stack([self.words.hashes, *stems]).view(np.int64)
+    def features(self) -> tuple[np.ndarray, np.ndarray]:
+        """A row for each distinct token, with its hash and its stems, and the row of each token."""
+        rows, hashes = pd.factorize(self.words.hashes)
+        example = np.empty(len(hashes), np.intp)
+        example[rows] = np.arange(len(rows))
+        starts, sizes = self.words.starts[example, None], np.array(STEM_BYTES)
+        fits = starts + sizes <= self.words.ends[example, None]
+        stems = np.where(fits, arrays.leading_bytes(self.data, starts, sizes), hashes[:, None])
+        return np.column_stack([hashes, stems]).view(np.int64), rows
 
 
 def _sign(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
@@ -242,8 +248,9 @@ def _count(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
             present = []
             for part in arrays.text_slices([batch.filter(pc.equal(batch["toxic"], label))]):
                 tokens = _Tokens(part["text"])
-                per_text = np.split(tokens.features(), tokens.words.bounds[1:-1], axis=1)
-                present += map(arrays.distinct, per_text)
+                features, rows = tokens.features()
+                for own in np.split(rows, tokens.words.bounds[1:-1]):
+                    present.append(arrays.distinct(features[arrays.distinct(own)]))
             features, counts = np.unique(np.concatenate(present), return_counts=True)
             yield pa.record_batch(
                 {"feature": features, "clean": counts * (1 - label), "toxic": counts * label}
@@ -256,18 +263,18 @@ def _segment(shared: Broadcast, batches: arrays.Batches) -> Iterator[pa.RecordBa
     background = markers.log_odds[-1, -1]
     for batch in arrays.text_slices(batches):
         tokens = _Tokens(batch["text"])
-        words, features = tokens.words, tokens.features()
+        words, (features, kinds) = tokens.words, tokens.features()
         found = markers.hashes.get_indexer(features.ravel()).reshape(features.shape)
-        hits = np.flatnonzero((found >= 0).any(axis=0))
+        hits = np.flatnonzero((found >= 0).any(axis=1)[kinds])
         hit_bounds = np.searchsorted(hits, words.bounds)
         variant = -1
         if "toxic" in batch.column_names:
-            variant = batch["toxic"].to_numpy()[arrays.owners_of(hit_bounds)]
+            variant = batch["toxic"].to_numpy()[arrays.owners_of(hit_bounds), None]
         # The tokens between two hits all score the same, so they are scanned as one.
         scores = np.column_stack(
             [
                 (np.diff(hits, prepend=-1) - 1) * background,
-                markers.log_odds[variant, found[:, hits]].max(axis=0),
+                markers.log_odds[variant, found[kinds[hits]]].max(axis=1),
             ]
         )
         rows = [
