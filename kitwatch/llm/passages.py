@@ -5,6 +5,9 @@
    first in the corpus. There are thus never more matches than seeds, however common a passage is.
 3. The matches between two documents are chained, and only promising pairs fetch their texts.
 4. Chains are aligned and extended word by word, so every passage is confirmed on the texts.
+
+A copy is therefore measured against the place where its words first stood. What two later copies
+share beyond that is found only if it is long enough to give a chain of its own.
 """
 
 from __future__ import annotations

@@ -24,6 +24,25 @@ from kitwatch.llm.toxicity import fit_toxicity, score_toxicity
 TRAINING_MIX = Mix(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 TOXIC_FROM = 0.7
 
+# What nearest_vectors returns, in DuckDB's SQL and by brute force, for the tests to compare.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [CAST(floor(256 * CAST(x AS DOUBLE)) AS BIGINT) FOR x IN embedding] AS weights
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+        coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.weights, c.weights)]), 0) AS score
+    FROM vectors q JOIN vectors c ON c.vec_id != q.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id,
+    CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank,
+    vec_id, CAST(score AS BIGINT) AS score
+FROM scores
+QUALIFY rank <= 5
+"""
+
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum."""
