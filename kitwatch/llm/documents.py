@@ -43,6 +43,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), F.struct("*").alias("row"))
 
 
+def look_up(rows: DataFrame, findings: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join wide rows with narrow ``findings`` that have one row per key.
+
+    Findings grow with the corpus, so they are never broadcast. They are hashed partition by
+    partition, which lets the texts stream past them without being sorted.
+    """
+    return rows.join(findings.hint("shuffle_hash"), keys, how)
+
+
 def delete_lines(rows: DataFrame, numbers: str, separator: str = "\n") -> DataFrame:
     """Take lines out of ``row.text``: those in the array ``numbers``, counted from 0, if any.
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitwatch.llm import arrays, set_sketch
-from kitwatch.llm.documents import KEY, id_in, key_columns, keyed_rows, texts
+from kitwatch.llm.documents import KEY, id_in, key_columns, keyed_rows, look_up, texts
 from kitwatch.llm.scans import with_rank
 from kitwatch.operators.frames import join_by_hash
 from kitwatch.operators.graphs import connected_components
@@ -84,7 +84,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     )
     survivors = stage(survivors)
     rows = keyed_rows(docs)
-    single = rows.join(survivors.where("NOT repeated"), KEY, "left_semi")
+    single = look_up(rows, survivors.where("NOT repeated"), KEY, "left_semi")
     repeated = rows.join(stage(survivors.where("repeated")), KEY, "left_semi").dropDuplicates(KEY)
     return single.unionByName(repeated).select("row.*")
 
@@ -121,7 +121,7 @@ def _links(nodes: DataFrame, keyed: DataFrame, similarity: Similarity, scratch:
     members = scratch.stage(_bucket_members(nodes, similarity, scratch))
     wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first.*")
     node_texts = scratch.stage(
-        keyed.join(scratch.stage(wanted), KEY).select("node", "text").dropDuplicates(["node"])
+        look_up(keyed, wanted, KEY).select("node", "text").dropDuplicates(["node"])
     )
     anchored = scratch.stage(
         _anchors(members)
