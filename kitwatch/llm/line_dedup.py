@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitwatch.llm.documents import KEY, delete_lines, id_in, key_columns, keyed_rows, texts
+from kitwatch.llm.documents import KEY, delete_lines, id_in, key_columns, keyed_rows, look_up, texts
 from kitwatch.llm.scans import with_preceding
 from kitwatch.llm.suffix_arrays import PLACE, along_document, suffix_array
 from kitwatch.runtime import Scratch, stage
@@ -62,7 +62,7 @@ def remove_repeated_runs(
         .groupBy(*KEY)
         .agg(F.expr("flatten(collect_list(sequence(fresh, position + n_lines - 1))) AS deleted"))
     )
-    rows = delete_lines(keyed_rows(docs).join(stage(deleted), KEY, "left"), "deleted", _LINE_END)
+    rows = delete_lines(look_up(keyed_rows(docs), deleted, KEY, "left"), "deleted", _LINE_END)
     if drop_emptied:
         rows = rows.where("deleted IS NULL OR row.text != ''")
     if count_as:
@@ -105,7 +105,7 @@ def _repeatable_lines(docs: DataFrame, min_lines: int, min_chars: int, scratch:
     to_the_end = stretch.orderBy(F.desc("position"))
     within_reach = stretch.orderBy("chars_left").rangeBetween(1 - min_chars, 0)
     return (
-        lines.join(scratch.stage(repeated), "symbol", "left_semi")
+        look_up(lines, scratch.stage(repeated), ["symbol"], "left_semi")
         .groupBy(*KEY)
         .agg(F.expr("sort_array(collect_set(struct(position, symbol, chars))) AS lines"))
         .select(*KEY, F.posexplode("lines").alias("number", "line"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.llm import arrays
-from kitwatch.llm.documents import KEY, delete_lines, key_columns, keyed_rows, texts
+from kitwatch.llm.documents import KEY, delete_lines, key_columns, keyed_rows, look_up, texts
 from kitwatch.runtime import stage
 
 REPEAT_WINDOW = 8
@@ -82,12 +82,8 @@ def filter_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
         .select(*place, "kept", "removed_lines")
         .distinct()
     )
-    rows = (
-        keyed_rows(docs)
-        .select("*", _host(F.col("row")[rules.host]))
-        .join(stage(changed), place, "left")
-        .where("kept IS NOT FALSE")
-    )
+    rows = keyed_rows(docs).select("*", _host(F.col("row")[rules.host]))
+    rows = look_up(rows, changed, place, "left").where("kept IS NOT FALSE")
     return delete_lines(rows, "removed_lines").select("row.*")
 
 
