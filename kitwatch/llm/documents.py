@@ -20,16 +20,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def valid_text() -> Column:
+    """The ``text``, in which any bytes that aren't UTF-8 read as the replacement character."""
+    return F.make_valid_utf8(F.col("text").cast("string"))
+
+
 def texts(docs: DataFrame, *more: Column) -> DataFrame:
     """Only ``doc_id``, ``text`` and the columns asked for, in enough partitions for all cores."""
-    return spread(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more))
+    return spread(docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"), *more))
 
 
 def key_columns() -> list[Column]:
     """The columns of ``KEY``, from ``doc_id`` and ``text``."""
     return [
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"),
-        F.xxhash64(F.col("text").cast("string")).alias("digest"),
+        F.xxhash64(valid_text()).alias("digest"),
     ]
 
 

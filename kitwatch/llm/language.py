@@ -36,8 +36,7 @@ class Ngrams:
 
         A text gets a space at both ends. N-grams that would run past it get bucket ``2 ** bits``.
         """
-        lowered = pc.utf8_lower(column).cast(pa.large_binary()).to_pylist()
-        padded = [f" {text.decode(errors='replace')} " if text else "" for text in lowered]
+        padded = [f" {text} " if text else "" for text in pc.utf8_lower(column).to_pylist()]
         points = np.maximum(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"), ord(" "))
         bounds = arrays.bounds_of(np.fromiter(map(len, padded), np.int64, len(padded)))
         buckets = np.empty((self.longest, len(points)), np.intp)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitwatch.llm.documents import WORD, texts
+from kitwatch.llm.documents import WORD, texts, valid_text
 from kitwatch.llm.scans import with_preceding, with_rank
 from kitwatch.operators.frames import join_same
 from kitwatch.runtime import Scratch, stage
@@ -83,8 +83,7 @@ def _source(mix: Mix) -> Column:
 
 
 def _draw(mix: Mix) -> Column:
-    identity = F.col("doc_id").cast("long"), F.col("text").cast("string")
-    return F.xxhash64(F.lit(mix.seed), *identity).alias("draw")
+    return F.xxhash64(F.lit(mix.seed), F.col("doc_id").cast("long"), valid_text()).alias("draw")
 
 
 def _sized(docs: DataFrame, mix: Mix) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from functools import partial
 
@@ -11,20 +10,15 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
 
 from kitwatch.llm import arrays
 from kitwatch.llm.documents import texts
+from kitwatch.llm.tokens import TOKEN, Encoder, default_tokenizer, load_tokenizer, token_widths
 from kitwatch.runtime import stage
 
 SEQUENCE_LENGTH = 1024
-# Token ids are stored as little-endian unsigned 32-bit integers.
-TOKEN = np.dtype("<u4")
 
 _SLICE_BYTES = 4 << 20
-# A task remembers the ids of this many words at most, and only of words up to this many bytes.
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_LENGTH = 40
 
 _TOKENIZED = "doc_id long, part int, local_offset long, doc_tokens long, ids binary"
 _PIECES = (
@@ -33,11 +27,6 @@ _PIECES = (
 )
 
 
-def default_tokenizer() -> str:
-    """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str | None = None,
@@ -60,10 +49,8 @@ def pack_documents(
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
-    tokenizer = Tokenizer.from_file(tokenizer_file or default_tokenizer())
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    tokenizer = load_tokenizer(tokenizer_file or default_tokenizer())
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, token_widths(tokenizer)))
     tokenized = stage(texts(docs).mapInArrow(partial(_tokenize, shared, end_id), _TOKENIZED))
     # One row per partition, whatever the number of documents.
     part_offsets = (
@@ -100,11 +87,9 @@ def assemble_sequences(
 
 
 def _tokenize(shared: Broadcast, end_id: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    part, counted, known = TaskContext.get().partitionId(), 0, {}
+    part, counted, encoder = TaskContext.get().partitionId(), 0, Encoder(*shared.value)
     for batch in arrays.text_slices(batches, _SLICE_BYTES):
-        ids, bounds = _encode(shared.value, batch["text"], known)
+        ids, bounds = encoder.encode(batch["text"])
         ids = np.insert(ids, bounds[1:], end_id)
         bounds += np.arange(len(bounds))
         yield pa.record_batch(
@@ -119,51 +104,6 @@ def _tokenize(shared: Broadcast, end_id: int, batches: arrays.Batches) -> Iterat
         counted += len(ids)
 
 
-def _encode(
-    tokenizer: Tokenizer, column: pa.Array, known: dict[bytes, bytes]
-) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of the texts and each text's bounds. A word is tokenised once and then ``known``."""
-    data, bounds = arrays.flat_bytes(column)
-    cuts = _safe_cuts(tokenizer, data, bounds)
-    words = arrays.binary_runs(data, cuts).dictionary_encode()
-    if len(known) > _REMEMBERED_WORDS:
-        known.clear()
-
-    def learn(word: bytes) -> bytes:
-        (encoding,) = tokenizer.encode_batch_fast([word.decode(errors="replace")], False, False)
-        ids = np.array(encoding.ids, TOKEN).tobytes()
-        if len(word) <= _REMEMBERED_LENGTH:
-            known[word] = ids
-        return ids
-
-    encoded = [known.get(word) or learn(word) for word in words.dictionary.to_pylist()]
-    ids, word_bounds = arrays.flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
-    return ids.view(TOKEN), word_bounds[np.searchsorted(cuts, bounds)] // TOKEN.itemsize
-
-
-def _safe_cuts(tokenizer: Tokenizer, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Offsets at which texts can be tokenised in parts with the same result as whole.
-
-    Plain byte-level tokenizers never join a space to a visible character before it, here one of
-    ASCII or a two-byte letter. Other tokenizers get whole texts.
-    """
-    cut = np.zeros(len(data) + 1, bool)
-    splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
-    if (
-        isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and tokenizer.normalizer is None
-        and not any(" " in token.content or token.rstrip for token in added)
-    ):
-        after_ascii = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F)
-        after_letter = (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-        cut[2:-1] = (data[2:] == 0x20) & (after_ascii | after_letter)
-    cut[bounds] = True
-    return np.flatnonzero(cut)
-
-
 def _cut(sequence_length: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, bounds = arrays.flat_bytes(batch["ids"])

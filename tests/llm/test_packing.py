@@ -13,7 +13,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from kitwatch.llm import queries
-from kitwatch.llm.packing import TOKEN, assemble_sequences, default_tokenizer, pack_documents
+from kitwatch.llm.packing import assemble_sequences, pack_documents
+from kitwatch.llm.tokens import TOKEN, default_tokenizer
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import rows
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from kitwatch.llm.packing import TOKEN, default_tokenizer
+from kitwatch.llm.tokens import TOKEN, default_tokenizer
 from tests.llm.support import ODD_ROWS, documents, edited, prose, words_of
 
 
