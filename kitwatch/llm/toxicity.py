@@ -91,9 +91,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` 0 or 1 by their ``doc_id``.
 
-    Null ids and other labels are ignored, and an id with both labels counts as toxic. Copies and
-    most near copies count once. The calibration scores each document as if it had been left out.
-    Without both classes there are no markers, and all texts get the same score.
+    Null ids and other labels are ignored, and an id with both labels counts as toxic. Repeated ids,
+    copies and most near copies count once. The calibration scores each document as if it had been
+    left out. Without both classes there are no markers, and all texts get the same score.
     """
     sample = (
         labels.where("doc_id IS NOT NULL AND CAST(toxic AS int) IN (0, 1)")
@@ -107,7 +107,9 @@ def fit_toxicity(
             scratch.stage(
                 texts(docs)
                 .join(F.broadcast(sample), "doc_id")
-                .mapInArrow(_sign, "doc_id long, text string, toxic int, signature long")
+                .groupBy("doc_id", "toxic")
+                .agg(F.min("text").alias("text"))
+                .mapInArrow(_sign, "doc_id long, toxic int, text string, signature long")
             )
         )
         firsts = examples.groupBy("signature", "toxic").agg(F.min("doc_id").alias("doc_id"))
