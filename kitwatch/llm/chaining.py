@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,7 @@ from kitwatch.llm.segments import maximal_segments
 
 # Beyond a chain's ends, an alignment goes on if this many words agree after a skip of a few words.
 _RESUME_WORDS = 4
-_SKIPS = sorted(((a, b) for a in range(5) for b in range(5) if a or b), key=lambda s: (max(s), sum(s)))
+_SKIPS = sorted(filter(any, product(range(5), repeat=2)), key=lambda skip: (max(skip), sum(skip)))
 
 
 class Match(NamedTuple):
@@ -130,7 +131,8 @@ def align(
         room = min(right.start - left.end, right.source - left.source_end)
         head = _agreeing(text, source, left.end, left.source_end, 1, room)
         tail = _agreeing(text, source, right.start - 1, right.source - 1, -1, room - head)
-        a, b, c, d = left.end + head, right.start - tail, left.source_end + head, right.source - tail
+        a, b = left.end + head, right.start - tail
+        c, d = left.source_end + head, right.source - tail
         steps[-1] = steps[-1]._replace(end=a, source_end=c)
         steps.append(Passage(a, b, c, d, edit_distance(text[a:b], source[c:d])))
         steps.append(Passage(b, right.end, d, right.source_end, 0))

@@ -24,7 +24,7 @@ def repeated_runs(
     """One row for each later copy of a maximal run of lines.
 
     The ``n_lines`` lines from ``position`` in ``doc_id`` repeat those from ``source_position`` in
-    ``source_id``. Positions count from 0 and skip blank lines; white space around a line is ignored.
+    ``source_id``. Positions count from 0 and skip blank lines; space around a line is ignored.
 
     A run starts wherever at least ``min_lines`` lines with at least ``min_chars`` characters, line
     ends included, also stand earlier in the corpus: in a document with a smaller id, or further up
@@ -87,7 +87,9 @@ def _runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
         )
 
 
-def _repeatable_lines(docs: DataFrame, min_lines: int, min_chars: int, scratch: Scratch) -> DataFrame:
+def _repeatable_lines(
+    docs: DataFrame, min_lines: int, min_chars: int, scratch: Scratch
+) -> DataFrame:
     """The line ids that may lie in a run, and how many lines a run from each would ``need``.
 
     A line that occurs only once ends every match, so it can stand in for the end of a sequence.

@@ -97,7 +97,7 @@ def _with_copies(rows: DataFrame, quotas: DataFrame) -> DataFrame:
 
 
 def _quotas(sized: DataFrame, mix: Mix) -> DataFrame:
-    """Per source: its ``target``, its whole ``epochs``, and the ``last_draw`` that is taken again."""
+    """Per source: its ``target``, its whole ``epochs``, and the ``last_draw`` taken once more."""
     with Scratch(sized.sparkSession) as scratch:
         sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
         sources = scratch.stage(_with_weight(sizes, mix.weights, scratch))

@@ -116,7 +116,9 @@ def _with_survivors(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
 
 
-def _links(nodes: DataFrame, keyed: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _links(
+    nodes: DataFrame, keyed: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
     """Verified links that connect the same nodes as all links between bucket mates would."""
     members = scratch.stage(_bucket_members(nodes, similarity, scratch))
     wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first.*")
@@ -210,11 +212,13 @@ def _by_tile(members: DataFrame) -> DataFrame:
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of all texts, and the bounds of each text's."""
     words = arrays.split_words(*arrays.flat_bytes(pc.ascii_lower(column)))
+    # A text that is too short for a shingle is padded to one.
     counts = np.diff(words.bounds)
     padded_bounds = arrays.bounds_of(np.where(counts > 0, np.maximum(counts, width), 0))
     padded = np.zeros(padded_bounds[-1], np.uint64)
     padded[arrays.ranges(padded_bounds[:-1], counts)] = words.hashes
-    hashes, _, bounds = arrays.window_hashes(words._replace(hashes=padded, bounds=padded_bounds), width)
+    words = words._replace(hashes=padded, bounds=padded_bounds)
+    hashes, _, bounds = arrays.window_hashes(words, width)
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         hashes[start:end].sort()
     fresh = np.ones(len(hashes) + 1, bool)
@@ -229,11 +233,12 @@ def _sketch(similarity: Similarity, batches: arrays.Batches) -> Iterator[pa.Reco
         shingles, bounds = shingle_sets(batch["text"], similarity.shingle_words)
         contents = [xxhash.xxh3_128_digest(own) for own in np.split(shingles, bounds[1:-1])]
         registers = set_sketch.sketch(shingles, bounds, count)
+        register_bounds = count * np.arange(len(bounds))
         yield (
             batch.drop_columns(["text"])
             .append_column("n_shingles", pa.array(np.diff(bounds)))
             .append_column("content", pa.array(contents, pa.binary()))
-            .append_column("registers", arrays.binary_runs(registers, count * np.arange(len(bounds))))
+            .append_column("registers", arrays.binary_runs(registers, register_bounds))
         )
 
 
@@ -266,7 +271,8 @@ def _plausible_pairs(tile: pa.RecordBatch, similarity: Similarity) -> tuple[np.n
     registers = arrays.flat_bytes(tile["registers"])[0].view(set_sketch.REGISTER)
     registers = registers.reshape(len(tile), -1)
     side = np.arange(len(tile)) if tile["low"][0] == tile["high"][0] else block
-    sizes_fit = 100 * np.minimum.outer(size, size) >= similarity.percent * np.maximum.outer(size, size)
+    smaller, larger = np.minimum.outer(size, size), np.maximum.outer(size, size)
+    sizes_fit = 100 * smaller >= similarity.percent * larger
     a, b = np.nonzero(np.less.outer(side, side) & np.not_equal.outer(label, label) & sizes_fit)
     bands = registers.view(f"V{similarity.band_registers * registers.itemsize}")
     earlier = bands[:, : tile["band"][0].as_py()]
@@ -281,7 +287,7 @@ def _plausible_pairs(tile: pa.RecordBatch, similarity: Similarity) -> tuple[np.n
 
 
 def _screen_tiles(similarity: Similarity, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    """Keep the members that have a plausible partner in their tile: only their texts are fetched."""
+    """Keep the members with a plausible partner in their tile: only their texts are fetched."""
     for tile in arrays.groups(batches, _TILE):
         a, b = _plausible_pairs(tile, similarity)
         if len(a):

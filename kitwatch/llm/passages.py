@@ -46,7 +46,7 @@ class Repeats:
     # The cost of a skipped word, against 1 for a matched word, and the longest gap that is aligned.
     gap_cost: float = 0.1
     max_gap: int = 64
-    # Chains that span fewer words aren't aligned. The seeds of an unedited passage span at least 34.
+    # Chains that span fewer words aren't aligned. That of an unedited passage spans at least 34.
     min_chain_words: int = 20
 
 
@@ -54,7 +54,7 @@ def repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFram
     """One row for each passage of ``doc_id`` that repeats an earlier one of ``source_id``.
 
     ``start`` and ``end``, like ``source_start`` and ``source_end``, are in code points with the end
-    exclusive. The passage has ``words`` words from ``first_word`` on and differs by ``edits`` words.
+    exclusive. The passage has ``words`` words from ``first_word`` on, with ``edits`` word edits.
     Earlier means in a document with a smaller id, or further up in the same one. A to Z match in
     either case, and all white space is alike. Passages from different sources may overlap.
 
@@ -117,7 +117,7 @@ def _seed_matches(keyed: DataFrame, repeats: Repeats, scratch: Scratch) -> DataF
     """The ``word`` of every seed that occurred before, and its ``source_word`` in the source.
 
     Seeds are shuffled once. Of those that are equal within a batch of documents, only the first
-    competes to be the first of the corpus. The others are salted, and look up the winner afterwards.
+    competes to be the first of the corpus. The others are salted, and look up the winner later.
     """
     place = F.struct(*KEY, "word")
     rivals = Window.partitionBy("seed", "salt").orderBy(*KEY, "word")
@@ -208,9 +208,8 @@ def _located_words(column: pa.Array) -> Iterator[tuple[list[int], np.ndarray, np
     for part in arrays.text_slices([pa.record_batch({"text": column})]):
         data, bounds = arrays.flat_bytes(pc.ascii_lower(part["text"]))
         words = arrays.split_words(data, bounds)
-        starts, ends, origins = (
-            arrays.code_point_offsets(data, offsets) for offsets in (words.starts, words.ends, bounds)
-        )
+        in_code_points = partial(arrays.code_point_offsets, data)
+        starts, ends, origins = map(in_code_points, (words.starts, words.ends, bounds))
         for own, origin in zip(map(slice, words.bounds[:-1], words.bounds[1:]), origins):
             yield words.hashes[own].tolist(), starts[own] - origin, ends[own] - origin
 
@@ -226,7 +225,8 @@ def _align(repeats: Repeats, batches: arrays.Batches) -> Iterator[pa.RecordBatch
             for passage in _align_chains(batch["chains"][row].as_py(), text, source, repeats):
                 here = starts[passage.start], ends[passage.end - 1]
                 there = source_starts[passage.source], source_ends[passage.source_end - 1]
-                found.append((*here, *there, passage.start, passage.end - passage.start, passage.edits))
+                length = passage.end - passage.start
+                found.append((*here, *there, passage.start, length, passage.edits))
                 rows.append(row)
         result = pairs.take(pa.array(rows, pa.int64()))
         for name, values in zip(_PASSAGE, np.array(found, np.int64).reshape(-1, len(_PASSAGE)).T):

@@ -254,5 +254,5 @@ def _scan(redact: bool, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
             text = (raw or b"").decode()
             spans.append(_spans(automaton, text, (raw or b"").lower().decode()))
             redacted.append(_redacted(text, spans[-1]) if redact and raw is not None else None)
-        result = pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(spans, pa.list_(_SPAN))})
+        result = batch.select(["doc_id"]).append_column("spans", pa.array(spans, pa.list_(_SPAN)))
         yield result.append_column("text", pa.array(redacted, pa.string())) if redact else result

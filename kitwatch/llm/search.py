@@ -116,7 +116,8 @@ def _search_shard(k: int, queries: pa.Table, shard: pa.Table) -> pa.Table:
         exact = np.int64 if heaviest * np.abs(query_weights[own] * 1.0).sum() < 2**62 else object
         scores = np.zeros(len(ids), exact)
         for start, end, weight in zip(starts[own], ends[own], query_weights[own].tolist()):
-            np.add.at(scores, rows[start:end], weights[start:end].astype(exact, copy=False) * weight)
+            postings = weights[start:end].astype(exact, copy=False)
+            np.add.at(scores, rows[start:end], postings * weight)
         scores = scores.clip(_LONG.min, _LONG.max).astype(np.int64)
         others = np.flatnonzero(ids != query_id)
         best = others[_select(scores[others], k)]

@@ -14,7 +14,7 @@ from kitwatch.llm import arrays
 
 REGISTER = np.dtype("<u2")
 # The spacing of register values and the rate of the exponential distribution. With these, sets of
-# up to 2**32 elements stay clear of the truncation, and unrelated sets agree in 1 of 8,000 registers.
+# up to 2**32 elements are never truncated, and unrelated sets agree in 1 of 8,000 registers.
 BASE = 1.0005
 RATE = 25.0
 

@@ -115,7 +115,6 @@ def _with_common_prefixes(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
 def _with_symbol(probes: DataFrame, suffixes: DataFrame, whose: str, name: str) -> DataFrame:
     """Add the symbol that lies ``step`` positions after the place in the columns ``whose``."""
     symbols = suffixes.selectExpr(*(f"{key} AS at_{key}" for key in PLACE), f"symbol AS {name}")
-    there = F.expr(
-        f"{whose}doc = at_doc AND {whose}digest = at_digest AND {whose}position + step = at_position"
-    )
+    same_document = f"{whose}doc = at_doc AND {whose}digest = at_digest"
+    there = F.expr(f"{same_document} AND {whose}position + step = at_position")
     return probes.join(symbols, there).select(*probes.columns, name)

@@ -47,7 +47,7 @@ def token_widths(tokenizer: Tokenizer) -> np.ndarray | None:
         and not splitter.add_prefix_space
         and vocabulary.keys() >= set(splitter.alphabet())
         and tokenizer.normalizer is None
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added.values())
+        and not any(" " in own.content or own.lstrip or own.rstrip for own in added.values())
     ):
         return None
     widths = np.zeros(max(vocabulary.values()) + 1, np.int64)

@@ -119,7 +119,7 @@ def fit_toxicity(
         clean = _fit_clean_text(segmented.where("toxic = 0"))
         points = segmented.select(clean.evidence(), "toxic").toArrow()
     evidence, toxic = (column.to_numpy() for column in points.columns)
-    # Toxic texts without any marker say nothing about what markers mean, and would flatten the curve.
+    # Toxic texts without a marker say nothing about what markers mean, and would flatten the curve.
     unexplained = (evidence == 0) & (toxic == 1)
     floor = float(unexplained.sum() / ((evidence == 0).sum() + 1))
     curve = _fit_curve(evidence[~unexplained], toxic[~unexplained])
@@ -135,7 +135,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     Null and repeated ids are handed on, other columns are ignored, and no rows give no rows.
     """
     odds_against = F.exp(-model.intercept - model.clean.evidence() * model.slope)
-    rated = F.transform("segments", lambda s: s.withField("p_value", F.exp(-model.clean.surprise(s))))
+    surprise = model.clean.surprise
+    rated = F.transform("segments", lambda s: s.withField("p_value", F.exp(-surprise(s))))
     return _with_segments(texts(docs), model.markers, "doc_id long").select(
         "doc_id",
         (model.floor + (1 - model.floor) / (1 + odds_against)).alias("score"),
@@ -185,7 +186,7 @@ def _fit_markers(examples: DataFrame, training: Training, scratch: Scratch) -> M
 
 
 def _fit_clean_text(segmented: DataFrame) -> CleanText:
-    """Fit the tail by maximum likelihood, after one imagined segment with the decay of true odds."""
+    """Fit the tail by maximum likelihood, with a prior of one segment and a decay of 1."""
     excess = f"aggregate(segments, 0D, (total, s) -> total + s.score - {MIN_LOG_ODDS}D)"
     totals = segmented.selectExpr("sum(size(segments))", "sum(n_tokens)", f"sum({excess})").first()
     segments, tokens, excesses = (1 + (total or 0) for total in totals)
@@ -233,7 +234,7 @@ class _Tokens:
 
 
 def _sign(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    """Add the smallest shingle hash, which copies share; for a shorter text, a hash of its words."""
+    """Add the smallest shingle hash, which copies share; for a shorter text, its words' hash."""
     for batch in arrays.text_slices(batches):
         words = _Tokens(batch["text"]).words
         shingles, _, bounds = arrays.window_hashes(words, _SIGNATURE_WORDS)
@@ -294,8 +295,8 @@ def _segment(shared: Broadcast, batches: arrays.Batches) -> Iterator[pa.RecordBa
 def _in_code_points(tokens: _Tokens, rows: np.ndarray) -> pa.Array:
     """Each text's list of segments, from rows of text, first token, last token and score."""
     text, first, last = rows[:, :3].astype(np.int64).T
-    offsets = np.stack([tokens.text_bounds[text], tokens.words.starts[first], tokens.words.ends[last]])
-    origin, start, end = arrays.code_point_offsets(tokens.data, offsets)
+    offsets = tokens.text_bounds[text], tokens.words.starts[first], tokens.words.ends[last]
+    origin, start, end = arrays.code_point_offsets(tokens.data, np.stack(offsets))
     segments = pa.StructArray.from_arrays(
         [start - origin, end - origin, rows[:, 3].copy()], ["start", "end", "score"]
     )

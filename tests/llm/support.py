@@ -17,12 +17,12 @@ DOCUMENTS = layout(doc_id=LONG, text=TEXT, source=TEXT, lang=TEXT)
 
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "doc digest row host kept line lines all_lines removed_lines deleted position rank node content "
-    "repeated size draw copies copy place target ids part score spans toxic seed count a.b"
+    "doc digest row host kept line lines all_lines removed_lines deleted position rank node "
+    "content repeated size draw copies copy place target ids part score spans toxic seed count a.b"
 ).split()
 
 
-def prose(seed: object, words: int, syllables: str = "ka lo mi ne su ra té vi do pa ber gün") -> str:
+def prose(seed: object, words: int, syllables="ka lo mi ne su ra té vi do pa ber gün") -> str:
     chance, parts = random.Random(str(seed)), syllables.split()
     return " ".join("".join(chance.choices(parts, k=chance.randint(1, 4))) for _ in range(words))
 

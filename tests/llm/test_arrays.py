@@ -16,6 +16,7 @@ from kitwatch.llm.segments import maximal_segments
 from tests.llm.support import words_of
 
 unhurried = settings(deadline=None, database=None)
+_matches = st.builds(Match, st.integers(0, 50), st.integers(0, 50), st.integers(1, 9))
 
 
 @unhurried
@@ -51,7 +52,7 @@ def _chain_score(chain) -> float:
 
 
 @unhurried
-@given(st.sets(st.builds(Match, *[st.integers(0, 50)] * 2, st.integers(1, 9)), min_size=1, max_size=8))
+@given(st.sets(_matches, min_size=1, max_size=8))
 def test_the_first_chain_is_the_best_of_all_subsets(matches):
     matches = sorted(matches)
     subsets = (s for size in range(len(matches)) for s in combinations(matches, size + 1))
@@ -71,12 +72,12 @@ def test_the_sketch_of_a_union_is_the_merge_of_its_parts():
     assert (set_sketch.merge(first, nothing) == first).all()
 
 
-@pytest.mark.parametrize(("only_first", "common", "only_second"), [(10, 75, 15), (25, 75, 0), (45, 40, 15)])
-def test_the_joint_estimate_is_unbiased_and_dismisses_only_distant_pairs(only_first, common, only_second):
+@pytest.mark.parametrize(("only_first", "common"), [(10, 75), (25, 75), (45, 40)])
+def test_the_joint_estimate_is_unbiased_and_dismisses_only_distant_pairs(only_first, common):
     starts = 1000 * np.arange(2000)
     first = _sketches([start + np.arange(only_first + common) for start in starts])
     second = _sketches([start + np.arange(only_first, 100) for start in starts])
-    estimate = set_sketch.JointEstimate(first, second, only_first + common, common + only_second)
+    estimate = set_sketch.JointEstimate(first, second, only_first + common, 100 - only_first)
 
     assert estimate.similarity().mean() == pytest.approx(common / 100, abs=0.005)
     assert estimate.similarity().std() < 0.04

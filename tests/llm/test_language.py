@@ -14,7 +14,7 @@ from tests.support import rows
 
 # The first two have the same letters, so only their order tells them apart.
 SYLLABLES = {"one": "kal mor tis", "two": "lak rom sit", "three": "日 本 語"}
-LABELLED = [(n, prose(n, 30, parts), None, name) for name, parts in SYLLABLES.items() for n in range(9)]
+LABELLED = [(n, prose(n, 30, SYLLABLES[name]), None, name) for name in SYLLABLES for n in range(9)]
 
 
 def test_unseen_texts_get_their_language_and_texts_without_letters_none(spark):
@@ -25,7 +25,8 @@ def test_unseen_texts_get_their_language_and_texts_without_letters_none(spark):
     cases = [(prose("new", 5, parts).upper(), name) for name, parts in SYLLABLES.items()]
     cases += [(late_turn, "two"), (None, "und"), ("", "und"), ("12 ?! 😀", "und")]
     found = identify_languages(documents(spark, enumerate(text for text, _ in cases)), model)
-    assert [row[1:] for row in rows(found)] == [(n, pytest.approx(float(n != "und"))) for _, n in cases]
+    expected = [(name, pytest.approx(float(name != "und"))) for _, name in cases]
+    assert [row[1:] for row in rows(found)] == expected
 
     odd = identify_languages(documents(spark, ODD_ROWS), model).collect()
     assert Counter(row.doc_id for row in odd) == Counter(row[0] for row in ODD_ROWS)

@@ -30,7 +30,8 @@ def test_the_suffix_array_and_its_common_prefixes(spark, uncoalesced):
         found = rows(suffix_array(symbols, scratch), "rank", "doc", "position", "lcp")
 
     before = [[], *(suffix for suffix, *_ in suffixes)]
-    expected = [(doc, at, len(commonprefix([s, other]))) for (s, doc, at), other in zip(suffixes, before)]
+    pairs = zip(suffixes, before)
+    expected = [(doc, at, len(commonprefix([own, other]))) for (own, doc, at), other in pairs]
     assert [row[1:] for row in found] == expected
 
 

@@ -10,7 +10,8 @@ from tests.llm.support import ODD_ROWS, assert_columns_untouched, documents, edi
 
 
 def _texts() -> list[str]:
-    base, passage, distinct = prose("base", 200), prose("passage", 60), [f"w{n}" for n in range(300)]
+    base, passage = prose("base", 200), prose("passage", 60)
+    distinct = [f"w{n}" for n in range(300)]
     return [
         *(edited(base, copy, copy % 9) for copy in range(1, 70)),
         *[base.upper().replace("É", "é").replace("Ü", "ü").replace(" ", "\n\t")] * 40,

@@ -24,7 +24,10 @@ AWKWARD = [(n, "".join(random.Random(n).choices(_PARTS, k=30))) for n in range(1
 
 @pytest.mark.parametrize(
     ("vocabulary", "records"),
-    [("byte_bpe_50k.json", [(1, prose(1, 300)), *AWKWARD, *ODD_ROWS]), ("word_bpe_49k.json", AWKWARD)],
+    [
+        ("byte_bpe_50k.json", [(1, prose(1, 300)), *AWKWARD, *ODD_ROWS]),
+        ("word_bpe_49k.json", AWKWARD),
+    ],
 )
 def test_pieces_give_back_every_row_and_fill_every_sequence(spark, vocabulary, records):
     path = str(Path(default_tokenizer()).with_name(vocabulary))

@@ -40,7 +40,8 @@ def test_the_decisions_of_every_stage_reach_the_packed_tokens(spark, tmp_path):
 
     assert packed.keys() == {(n, text if left is ... else left) for n, text, left in cases if left}
     assert set(packed.values()) == {1, 2}
-    once, taken = (sum(len(words_of(text)) for _, text in rows) for rows in (packed, packed.elements()))
+    once = sum(len(words_of(text)) for _, text in packed)
+    taken = sum(len(words_of(text)) for _, text in packed.elements())
     assert abs(taken - 1.5 * once) <= 100
 
 

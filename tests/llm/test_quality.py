@@ -32,10 +32,10 @@ def test_measures_follow_their_definitions(spark):
         "a <b> 50% #1\n\n \n \na <b> 50% #1\nA <b> 50% #1\na <b> 50% #1\r",
     ]
     records = [*enumerate(texts), *ODD_ROWS]
-    found = assess_documents(documents(spark, records)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
-    )
-    assert Counter(map(tuple, found.collect())) == Counter((r[0], *_measures(r[1])) for r in records)
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    found = assess_documents(documents(spark, records)).select("doc_id", *measures, "base_failed")
+    expected = [(record[0], *_measures(record[1])) for record in records]
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
 
 
 def test_boilerplate_goes_per_host_and_takes_depleted_documents_with_it(spark):

@@ -27,11 +27,12 @@ def test_sparse_vectors_with_many_ties_across_shards_and_blocks(spark):
     records = [(n, list(vector), list(vector.values())) for n, vector in vectors.items()]
     unusable = [(None, [1], [9]), (90, None, None), (91, [1], [None]), (92, [1, 2], [9])]
     table = frame(spark, SPARSE, records + records[:9] + unusable)
-    table = table.withColumns(dict.fromkeys(["score", "rank", "shard", "fingerprint"], F.lit("own")))
+    table = table.withColumns(dict.fromkeys(["score", "rank", "shard", "fingerprint"], F.lit("x")))
 
     expected = []
     for query in range(0, 81, 4):
-        scores = {n: sum(w * v.get(t, 0) for t, w in vectors[query].items()) for n, v in vectors.items()}
+        asked = vectors[query].items()
+        scores = {n: sum(w * v.get(t, 0) for t, w in asked) for n, v in vectors.items()}
         best = sorted(scores.keys() - {query}, key=lambda n: (-scores[n], n))[:3]
         expected += [(query, rank, n, scores[n]) for rank, n in enumerate(best, start=1)]
     found = top_k(table.where("vec_id % 4 = 0"), table, 3, shard_rows=12, block_queries=8)
