@@ -27,7 +27,7 @@ def list_folders(root: str, budget: int, batches: Batches) -> Iterator[pa.Record
                 if not queue:
                     break
                 entries = store.get_file_info(fs.FileSelector(queue.popleft().path))
-                visible = [entry for entry in entries if not entry.base_name.startswith(".")]
+                visible = [entry for entry in entries if not _is_checksum(entry)]
                 queue.extend(entry for entry in visible if entry.type == fs.FileType.Directory)
                 yield _described([entry for entry in visible if entry.is_file], base)
             yield _described(list(queue), base)
@@ -61,6 +61,11 @@ def write_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
         yield batch.select(["file_path"])
 
 
+def _is_checksum(entry: fs.FileInfo) -> bool:
+    """Whether an entry is the side file in which Hadoop keeps another file's checksum."""
+    return entry.is_file and entry.base_name.startswith(".") and entry.extension == "crc"
+
+
 def _open_store(root: str) -> tuple[fs.FileSystem, str]:
     if root.startswith("file:"):
         store, base = fs.LocalFileSystem(), root.removeprefix("file:")

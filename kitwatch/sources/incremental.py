@@ -21,9 +21,6 @@ from kitwatch.sources.store import Folder
 from kitwatch.sources.tables import empty_table
 
 _PERIOD = "period"
-# Every task writes a file for each period it has rows of. Beyond this many tasks, that would leave
-# so many small files that gathering the periods first is worth a shuffle.
-_FILES_PER_PERIOD = 200
 
 
 @dataclass(frozen=True)
@@ -63,7 +60,8 @@ class IncrementalTable:
         self._manifests = Folder(spark, f"{root}/manifests")
         versions = (name.removesuffix(".json") for name in self._manifests.names())
         self._version = max((int(number) for number in versions if number.isdigit()), default=0)
-        day = (F.col(by) if by else F.lit(None)).cast("date")
+        self._order = [_PERIOD, by] if by else [_PERIOD]
+        self._day = day = (F.col(by) if by else F.lit(None)).cast("date")
         first_day = day if period == "day" else F.trunc(day, period)
         self._label = F.coalesce(first_day.cast("string"), F.lit("undated")).alias(_PERIOD)
 
@@ -71,6 +69,12 @@ class IncrementalTable:
         """The current rows, or only those of some periods."""
         return self._load(self._folders(periods))
 
+    def read_dates_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just the dates that some other ``rows`` have."""
+        touched = rows.select(self._label, self._day).distinct().collect()
+        wanted = self._day.isin([day for _, day in touched if day]) | self._day.isNull()
+        return self.read({period for period, _ in touched}).where(wanted)
+
     def periods(self) -> list[str]:
         """The periods that have rows, each named by its first date."""
         return sorted(self._manifest().folders)
@@ -114,10 +118,10 @@ class IncrementalTable:
     def draft(self, rows: DataFrame) -> Draft:
         """Compute and write ``rows`` once, which also tells the periods they fall in."""
         written = f"data/{uuid.uuid4().hex}"
-        labelled = rows.select(*self._schema.names, self._label)
-        if int(self._spark.conf.get("spark.sql.shuffle.partitions")) > _FILES_PER_PERIOD:
-            labelled = labelled.hint("rebalance", _PERIOD)
-        labelled.write.partitionBy(_PERIOD).parquet(f"{self._root}/{written}")
+        # Few files for each period, in which a filter on the date can skip most row groups.
+        labelled = rows.select(*self._schema.names, self._label).hint("rebalance", _PERIOD)
+        writer = labelled.sortWithinPartitions(*self._order).write.partitionBy(_PERIOD)
+        writer.parquet(f"{self._root}/{written}")
         folders = {
             name.removeprefix(f"{_PERIOD}="): f"{written}/{name}"
             for name in Folder(self._spark, f"{self._root}/{written}").names()

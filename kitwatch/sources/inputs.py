@@ -16,8 +16,12 @@ from kitwatch.sources.trees import list_tree, read_tree
 
 SCHEMAS = {**INPUT_TABLES, "roster": ROSTER, "hourly_coverage": HOURLY_COVERAGE}
 
+# The hand-off holds no free text, so each row is one line and many tasks can share a CSV file.
+_OPTIONS = {"hourly_coverage": {"multiLine": "false"}}
+
 _RAW_READERS = {
     "device_listing": list_tree,
+    "endurance_listing": list_tree,
     "export_files": read_tree,
     "snapshot_rows": lambda spark, folder, zone: SnapshotFolder(spark, folder).read(),
 }
@@ -28,8 +32,8 @@ class Inputs:
 
     A table that isn't ``given`` lies at its path in the settings' ``locations``, or else in
     ``folder`` as ``<name>.parquet``, ``<name>.csv`` or ``<name>``. Without a format's ending,
-    ``device_listing``, ``export_files`` and ``snapshot_rows`` are the folders that hold the raw
-    files, a ``roster`` is CSV, and all other tables are Parquet.
+    the listings, ``export_files`` and ``snapshot_rows`` are the folders that hold the raw files,
+    a ``roster`` is CSV, and all other tables are Parquet.
     """
 
     def __init__(
@@ -90,7 +94,7 @@ class Inputs:
             return conform(_RAW_READERS[name](spark, folder, settings.zone), schema)
         path = self.locate(name)
         if name != "roster" or format_of(path):
-            return read_table(spark, path, schema, defaults=defaults)
+            return read_table(spark, path, schema, defaults=defaults, **_OPTIONS.get(name, {}))
         if all(entry.startswith(("_", ".")) for entry in Folder(spark, path).require().names()):
             return empty_table(spark, schema)
         return read_table(spark, path, schema, "csv", defaults=defaults)

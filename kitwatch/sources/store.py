@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,6 +62,14 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
+    def stamp_in_order(self) -> None:
+        """Give the entries modification times that rise with their names, and end just now."""
+        names = self.names()
+        start = time.time_ns() // 1_000_000
+        for place, name in enumerate(names):
+            self._fs.setTimes(self._child(name), start + place, -1)
+        time.sleep(len(names) / 1000)
+
     def draft(self, prefix: str) -> Draft:
         """A new, empty folder inside this one, under a name that nothing has used before."""
         made = Draft(self._spark, f"{self.qualified}/{prefix}-{uuid.uuid4().hex}")

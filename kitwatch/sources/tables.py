@@ -18,6 +18,10 @@ from pyspark.sql.types import (
 
 from kitwatch.functions.text import whole_number
 from kitwatch.schemas import TEXT, layout
+from kitwatch.sources.store import Folder
+
+# The folder, beside a table, that holds its earlier versions. Spark's readers pass over it.
+REPLACED = "_replaced"
 
 # Quotes are doubled, a backslash is an ordinary character and outer spaces are part of the value.
 _CSV_DIALECT = {
@@ -153,13 +157,38 @@ def nested_as_json(rows: DataFrame) -> DataFrame:
 
 
 def write_table(
-    rows: DataFrame, path: str, file_format: str = "parquet", *, replace: bool = True
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    *,
+    replace: bool = True,
+    notes: Mapping[str, str] | None = None,
 ) -> None:
     """Publish a table in place of its earlier version. An empty one keeps its columns.
 
-    Without ``replace``, a path that is taken stops the write instead.
+    It is written beside its path and moved there when it is whole, so a write that fails leaves the
+    earlier version readable. One that succeeds keeps that version under ``REPLACED``. ``notes`` are
+    small files that appear together with the table. Without ``replace``, a path that is taken stops
+    the write instead.
     """
-    _writer(rows, file_format).save(path, mode="overwrite" if replace else "error")
+    spark, writer = rows.sparkSession, _writer(rows, file_format)
+    if not replace:
+        writer.save(path, mode="error")
+        return
+    above, _, name = Folder(spark, path).qualified.rpartition("/")
+    parent = Folder(spark, f"{above}/")
+    draft = parent.draft("_draft")
+    written = f"{draft.qualified}/table"
+    try:
+        writer.save(written)
+        for note, text in (notes or {}).items():
+            Folder(spark, written).create_text(note, text)
+        if parent.has(name):
+            shelf = Folder(spark, f"{above}/{REPLACED}").draft("version")
+            parent.move(name, f"{shelf.qualified}/{name}")
+        parent.move(written, name)
+    finally:
+        draft.discard()
 
 
 def write_partitions(rows: DataFrame, root: str, column: str, file_format: str = "parquet") -> None:

@@ -34,8 +34,8 @@ _UNSTORABLE_PATH = r":|(?:\A|/)(?:[._/]|\z)"
 def list_tree(spark: SparkSession, root: str, zone: str, name_prefix: str = "") -> DataFrame:
     """``file_path, size_bytes, stored_at`` of the files at every depth, without opening any.
 
-    Paths are relative to ``root``; names that start with a dot are left out. The tree is walked in
-    passes, so a branch that holds most of the folders is still listed by many tasks.
+    Paths are relative to ``root``; only ``.NAME.crc`` side files are left out. The tree is walked
+    in passes, so a branch that holds most of the folders is still listed by many tasks.
     """
     folder = Folder(spark, root).require()
     walk = partial(file_tasks.list_folders, folder.qualified, FOLDERS_PER_START)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from kitwatch import Study
 from kitwatch.operators.wearables import token_reports
 from kitwatch.plans.panel import PANEL
+from kitwatch.runtime import Scratch
 from kitwatch.schemas import DATE, EXPORT_FILES, HOURLY_COVERAGE, LONG, TEXT, TRACKERS, layout
 from kitwatch.sources import trees
 from kitwatch.sources.history import History
@@ -65,6 +67,7 @@ def test_unknown_and_absent_tables_are_refused(spark, tmp_path):
 def test_a_tree_is_listed_to_any_depth_with_its_empty_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(trees, "FOLDERS_PER_START", 2)
     sizes = {"top.txt": 1, "a b/%20+/empty.txt": 0, "x/y/z/w/v/é.txt": 3, "x/_y/empty too": 0}
+    sizes |= {f".x_{imei(1)}.txt": 1, ".hidden/own.crc": 2}
     for name, size in {**sizes, "x/.top.txt.crc": 1}.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(b"x" * size)
@@ -114,6 +117,33 @@ def test_a_rerun_replaces_only_its_own_snapshot(spark, tmp_path, file_format):
     assert rows(history.read_latest(up_to=january(27))) == [(january(1), 27)]
 
 
+def test_a_rerun_that_fails_leaves_the_earlier_snapshot(spark, tmp_path):
+    history, counts = History(spark, str(tmp_path), COUNTS, "csv"), [(january(1), 1)]
+    history.publish(frame(spark, COUNTS, counts), january(27))
+    failure = F.raise_error(F.lit("executor lost")).cast("bigint")
+    with pytest.raises(Exception, match="executor lost"):
+        history.publish(frame(spark, COUNTS, counts).withColumn("total", failure), january(27))
+
+    assert rows(history.read_latest()) == counts
+    assert [entry.name for entry in tmp_path.iterdir()] == ["snapshot_date=2026-01-27"]
+
+
+def test_one_large_csv_handoff_is_read_by_several_tasks(spark, tmp_path):
+    path, session = tmp_path / "hours.csv", spark.newSession()
+    path.write_text(";".join(HOURLY_COVERAGE.names) + "\n001;tA;2026-01-23;7;240" * 2000)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    study = Study(session, None, replace(PANEL, locations={"hourly_coverage": str(path)}))
+    shares = study.table("hourly_coverage").groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) > 3 and sum(count for _, count in shares) == 2000
+
+
+def test_scratch_tables_are_released_at_the_end_of_their_block(spark):
+    with Scratch(spark) as scratch:
+        stored = scratch.stage(spark.range(1)).inputFiles()[0].removeprefix("file:")
+        assert Path(stored).exists()
+    assert not Path(stored).exists()
+
+
 def _add(counts):
     return counts.groupBy("day").agg(F.sum("total").alias("total"))
 
