@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitwatch.functions.text import imei_corrections, is_imei
@@ -70,21 +70,25 @@ def deliveries_after_return(loans: DataFrame, device_days: DataFrame, today: dat
 
     Either the return was typed too early and the report misses usable days, or the device still
     records on its way back, which for a tracker means locations that nobody consented to.
+
+    Files of the return date itself are to be expected. Only the days after it count, up to the
+    first one without an unclaimed file.
     """
+    rest_of_run = Window.partitionBy(*DEVICE, "run").orderBy(F.desc("file_date"))
     runs = (
         unclaimed_days(device_days.where("file_date IS NOT NULL"), loans, today)
         .withColumn("run", run_of_dates(DEVICE, "file_date"))
-        .groupBy(*DEVICE, "run")
-        .agg(
-            F.expr("min(file_date) AS first_date"),
-            F.expr("max(file_date) AS last_date"),
-            F.expr("count(*) AS days"),
-            F.expr("sum(files) AS files"),
+        .select(
+            *DEVICE,
+            F.col("file_date").alias("first_date"),
+            F.max("file_date").over(rest_of_run).alias("last_date"),
+            F.count("*").over(rest_of_run).alias("days"),
+            F.sum("files").over(rest_of_run).alias("files"),
         )
     )
     return (
         loans.where("NOT is_open AND sent_at <= last_day")
-        .withColumn("first_date", F.date_add("last_day", 1))
+        .withColumn("first_date", F.date_add(F.col("loan_end").cast("date"), 1))
         .join(runs, [*DEVICE, "first_date"])
         .select(*LOAN, "loan_end", "first_date", "last_date", "days", "files")
     )
@@ -152,14 +156,15 @@ def overlapping_loans(loans: DataFrame, today: date) -> DataFrame:
 
 
 def blocked_bookings(loans: DataFrame, today: date) -> DataFrame:
-    """The loans of batches yet to be sent whose device hasn't come back from an earlier one."""
+    """The loans of batches yet to be sent whose device hasn't come back from its latest loan.
+
+    An older loan that was never closed doesn't count: the device has been lent out since.
+    """
     still_out = (
-        loans.where(F.col("is_open") & (F.col("sent_at") <= today) & is_imei(F.col("imei")))
+        loans.where((F.col("sent_at") <= today) & is_imei(F.col("imei")))
         .groupBy(*DEVICE)
-        .agg(
-            F.expr("count(*) AS open_loans"),
-            F.expr("max(struct(sent_at, batch_name, participant_id)) AS latest"),
-        )
+        .agg(F.expr("max(struct(sent_at, is_open, batch_name, participant_id)) AS latest"))
+        .where("latest.is_open")
     )
     return (
         loans.where(F.col("sent_at") > today)
@@ -167,7 +172,6 @@ def blocked_bookings(loans: DataFrame, today: date) -> DataFrame:
         .selectExpr(
             *LOAN,
             "sent_at",
-            "open_loans",
             "latest.batch_name AS holder_batch",
             "latest.participant_id AS holder_id",
             "latest.sent_at AS out_since",
