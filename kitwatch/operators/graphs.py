@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from functools import reduce
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.operators.frames import join_by_hash
-from kitwatch.runtime import stage
-from kitwatch.schemas import INT, layout
+from kitwatch.runtime import Scratch, stage
 
-# The most memberships that one task will hold in order to walk a component by itself.
-TASK_MEMBERSHIPS = 100_000
+# The levels of a search are stored together after this many, so that no plan grows with its depth.
+_LEVELS_PER_TABLE = 32
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -59,69 +58,40 @@ def _link_smaller_neighbours(edges: DataFrame) -> DataFrame:
     )
 
 
-def clique_components(memberships: DataFrame, task_limit: int = TASK_MEMBERSHIPS) -> DataFrame:
+def clique_components(memberships: DataFrame) -> DataFrame:
     """``node, component, nodes, hops`` in a graph given as ``node, clique`` memberships.
 
     All members of a clique are neighbours, but their pairs are never formed. ``hops`` is the
-    distance to the component's smallest node. Components within ``task_limit`` are each walked in
-    one step, however deep they are; larger ones are searched level by level with joins.
+    distance to the component's smallest node.
     """
-    memberships = stage(memberships.select("node", "clique"))
-    leaders = memberships.groupBy("clique").agg(F.min("node").alias("leader"))
-    to_leaders = join_by_hash(memberships, leaders, ["clique"]).select("node", "leader")
-    labels = connected_components(to_leaders)
-    labelled = memberships.join(labels, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
-    sizes = labelled.groupBy("component").agg(
-        F.expr("count(DISTINCT node) AS nodes"), F.expr(f"count(*) <= {task_limit} AS fits_task")
-    )
-    sized = stage(join_by_hash(labelled, sizes, ["component"]))
-    distances = _walk_components(sized.where("fits_task").drop("fits_task"))
-    large = sized.where("NOT fits_task")
-    return distances if large.isEmpty() else distances.unionByName(_search_levels(large))
-
-
-def _walk_components(memberships: DataFrame) -> DataFrame:
-    def walk(rows: pa.Table) -> pa.Table:
-        nodes = [repr(node) for node in rows["node"].to_pylist()]
-        cliques_of, members = defaultdict(list), defaultdict(list)
-        for node, clique in zip(nodes, map(repr, rows["clique"].to_pylist())):
-            cliques_of[node].append(clique)
-            members[clique].append(node)
-        queue = deque([repr(rows["component"][0].as_py())])
-        hops = {queue[0]: 0}
-        while queue:
-            node = queue.popleft()
-            for clique in cliques_of[node]:
-                for neighbour in members.pop(clique, ()):
-                    if neighbour not in hops:
-                        hops[neighbour] = hops[node] + 1
-                        queue.append(neighbour)
-        row_of = {node: row for row, node in enumerate(nodes)}
-        distinct = rows.select(["node", "component", "nodes"]).take(list(row_of.values()))
-        return distinct.append_column("hops", pa.array([hops[n] for n in row_of], pa.int32()))
-
-    kept = {name: memberships.schema[name].dataType for name in ("node", "component", "nodes")}
-    # Components are tiny in bytes, so Spark would otherwise give them all to one task.
-    cores = memberships.sparkSession.sparkContext.defaultParallelism
-    components = memberships.repartition(cores, "component").groupBy("component")
-    return components.applyInArrow(walk, layout(**kept, hops=INT))
-
-
-def _search_levels(memberships: DataFrame) -> DataFrame:
-    distances = memberships.selectExpr(
-        "node", "component", "nodes", "if(node = component, 0, NULL) AS hops"
-    ).distinct()
-    level = 0
-    while not distances.where("hops IS NULL").isEmpty():
-        frontier = distances.where(F.col("hops") == level).select("node")
-        cliques = memberships.join(frontier, "node").select("clique").distinct()
-        reached = join_by_hash(memberships, cliques, ["clique"]).selectExpr("node", "true AS near")
-        level += 1
-        distances = stage(
-            distances.join(reached.distinct(), "node", "left")
-            .withColumn("hops", F.coalesce("hops", F.when(F.col("near"), level)))
-            .drop("near")
+    with Scratch(memberships.sparkSession) as scratch:
+        memberships = scratch.stage(memberships.select("node", "clique"))
+        leaders = memberships.groupBy("clique").agg(F.min("node").alias("leader"))
+        to_leaders = join_by_hash(memberships, leaders, ["clique"]).select("node", "leader")
+        rooted = memberships.join(connected_components(to_leaders), "node", "left").withColumn(
+            "component", F.when(F.col("component").isNull(), F.col("node"))
         )
-    return distances
+        distances = stage(_search_levels(rooted, scratch))
+    sizes = distances.groupBy("component").agg(F.expr("count(*) AS nodes"))
+    sized = join_by_hash(distances, sizes, ["component"])
+    return sized.select("node", "component", "nodes", "hops")
+
+
+def _search_levels(memberships: DataFrame, scratch: Scratch) -> DataFrame:
+    """Search all components at once, outwards from the nodes that have their ``component`` already.
+
+    A level stores only its frontier and the memberships that have yet to be reached.
+    """
+    gathered, levels = [], []
+    for hops in count():
+        memberships = scratch.stage(memberships)
+        frontier = memberships.where("component IS NOT NULL")
+        waiting = memberships.where("component IS NULL").drop("component")
+        levels.append(frontier.select("node", "component", F.lit(hops).alias("hops")))
+        if waiting.isEmpty():
+            return reduce(DataFrame.union, gathered + levels).distinct()
+        if len(levels) == _LEVELS_PER_TABLE:
+            gathered, levels = [*gathered, scratch.stage(reduce(DataFrame.union, levels))], []
+        cliques = frontier.select("clique", "component").distinct()
+        reached = join_by_hash(waiting, cliques, ["clique"]).select("node", "component").distinct()
+        memberships = join_by_hash(waiting, reached, ["node"], "left")

@@ -43,13 +43,13 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     assert rows(labels) == sorted(expected)
 
 
-@pytest.mark.parametrize("task_limit", [1000, 5])
-def test_hops_are_the_same_whether_or_not_a_component_fits_a_task(spark, task_limit):
-    cliques = [[1, 9], [9, 3, 4], [4, 2], [2, 7, 8], [3, 8], [20, 21], list(range(30, 60))]
+def test_hops_in_a_cycle_a_large_clique_and_a_long_chain(spark):
+    cliques = [[1, 9], [9, 3, 4], [4, 2], [2, 7, 8], [3, 8], [20, 21], list(range(30, 330))]
+    cliques += pairwise([400, *range(435, 400, -1)])
     memberships = [(node, number) for number, clique in enumerate(cliques) for node in clique]
     graph = search((a, b) for clique in cliques for a in clique for b in clique)
 
-    found = clique_components(frame(spark, layout(node=INT, clique=INT), memberships), task_limit)
+    found = clique_components(frame(spark, layout(node=INT, clique=INT), memberships))
     expected = [(node, first, len(group), hops) for node, (first, group, hops) in graph.items()]
     assert rows(found) == sorted(expected)
 
