@@ -1,4 +1,9 @@
-"""Strict parsing of JSON record arrays, and typed access to records of unknown layout."""
+"""Strict parsing of JSON record arrays, and typed access to records of unknown layout.
+
+Spark's JSON parser would round long numbers to doubles. So every number but a short integer is
+*wrapped* in a string before parsing, marked by a leading U+0001, and unwrapped when it is written
+out again. Its digits are never converted. A real string that starts with the mark gets a second.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +15,13 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "struct<seal:string>"
 
-# Everything up to and including the next number that ends in ".0", stepping over strings.
-_UP_TO_ZERO_FRACTION = r'\G(?:[^".]++|"(?:[^"\\]++|\\.)*+"|\.(?!0++[^0-9eE]))*+\.0++'
+_MARK, _WRITTEN_MARK = "\x01", r"\u0001"
+# JSON has one way to write the mark, and an opening quote never follows a backslash.
+_OPENS_MARKED = r'"(?<!\\")\\u0001'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SHORT_INTEGER = r"(?:-?+[1-9]\d{0,17}+|0)(?![\d.eE])"
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+(?=\s*+[,\]}])"
+_NEXT_LONG_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_SHORT_INTEGER})*+)({_NUMBER})'
 
 
 def opens_array(body: Column) -> Column:
@@ -29,13 +39,18 @@ def repair_body(body: Column) -> Column:
 
 def parse_records(text: Column) -> Column:
     """The records, as variants, of a text that is exactly one JSON array of objects, else null."""
-    marked = _once(text, _keep_zero_fractions)
-    return _once(marked, lambda value: _parse_object_array(value, "variant"))
+    return _only_objects(_parse_array(text, "variant"))
 
 
 def count_records(text: Column) -> Column:
     """The size of ``parse_records``, found without building the records."""
-    return F.array_size(_once(text, lambda value: _parse_object_array(value, _SEAL)))
+    return F.array_size(_only_objects(_parse_array(text, _SEAL)))
+
+
+def parse_value(text: Column) -> Column:
+    """A text that is exactly one JSON value as a variant, else null."""
+    values = _parse_array(F.concat(F.lit("["), text, F.lit("]")), "variant")
+    return _once(values, lambda found: F.when(F.array_size(found) == 1, found[0]))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -43,36 +58,57 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _keep_zero_fractions(text: Column) -> Column:
-    """Write ``60.0`` as ``60.0e0``, so that a variant doesn't render it as the integer ``60``."""
-    marked = F.regexp_replace(text, _UP_TO_ZERO_FRACTION, "$0e0")
-    return F.when(text.contains(".0"), marked).otherwise(text)
+def _wrapped(text: Column) -> Column:
+    doubled = F.regexp_replace(text, _OPENS_MARKED, r"$0\\u0001")
+    guarded = F.when(text.contains(_WRITTEN_MARK), doubled).otherwise(text)
+    return F.regexp_replace(guarded, _NEXT_LONG_NUMBER, r'$1"\\u0001$2"')
 
 
-def _parse_object_array(text: Column, element_type: str) -> Column:
+def _parse_array(text: Column, element_type: str) -> Column:
     # from_json ignores whatever follows the first complete value. So the text is parsed inside an
     # outer array that ends with the text's own hash, which is only reached if nothing follows.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',[{"seal":"'), seal, F.lit('"}]]'))
-    parsed = F.from_json(sealed, f"array<array<{element_type}>>", _STRICT)
+    def parse(value: Column) -> Column:
+        seal = F.xxhash64(value).cast("string")
+        sealed = F.concat(F.lit("["), _wrapped(value), F.lit(',[{"seal":"'), seal, F.lit('"}]]'))
+
+        def elements_if_whole(outer: Column) -> Column:
+            reached_seal = F.get(F.get(outer, 1), 0).try_cast(_SEAL)["seal"] == seal
+            return F.when(reached_seal, F.get(outer, 0))
+
+        parsed = F.from_json(sealed, f"array<array<{element_type}>>", _STRICT)
+        return _once(parsed, elements_if_whole)
+
+    return _once(text, parse)
+
+
+def _only_objects(elements: Column) -> Column:
+    def is_object(element: Column) -> Column:
+        return element.try_cast(_SEAL).isNotNull()
+
+    return _once(elements, lambda found: F.when(F.forall(found, is_object), found))
+
+
+def _is_wrapped_number(text: Column) -> Column:
+    return text.startswith(_MARK) & ~text.startswith(2 * _MARK)
 
-    def elements_if_whole(outer: Column) -> Column:
-        elements = F.get(outer, 0)
-        reached_seal = F.get(F.get(outer, 1), 0).try_cast(_SEAL)["seal"] == seal
-        all_objects = F.forall(elements, lambda element: element.try_cast(_SEAL).isNotNull())
-        return F.when(reached_seal & all_objects, elements)
 
-    return _once(parsed, elements_if_whole)
+def _unmarked(text: Column) -> Column:
+    return F.when(text.startswith(_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def string_value(value: Column) -> Column:
     """A variant's text if it is a JSON string; other types are not converted."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    text = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return _once(text, lambda found: F.when(~_is_wrapped_number(found), _unmarked(found)))
 
 
 def integer_value(value: Column) -> Column:
-    """A variant's number if it is a JSON integer; other types are not converted."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
+    """A variant's number if it is a JSON integer of 64 bits; other types are not converted."""
+    spark_type = F.schema_of_variant(value)
+    digits = F.regexp_extract(value.cast("string"), r"\A\x01(-?\d+)\z", 1)
+    return F.when(spark_type == "BIGINT", value.cast("bigint")).when(
+        spark_type == "STRING", digits.try_cast("bigint")
+    )
 
 
 def object_entries(value: Column) -> Column:
@@ -80,32 +116,90 @@ def object_entries(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
-def json_text(value: Column, entries: Column) -> Column:
-    """A variant as JSON without layout and with sorted names, given its ``object_entries``.
+def array_elements(value: Column) -> Column:
+    return value.try_cast("array<variant>")
+
+
+def field_name(key: Column) -> Column:
+    """A key of ``object_entries`` as it was written."""
+    return _unmarked(key)
+
+
+def json_type(value: Column) -> Column:
+    """``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``."""
+    spark_type = F.schema_of_variant(value)
+    return (
+        F.when(value.try_cast("struct<>").isNotNull(), "object")
+        .when(F.is_variant_null(value), "null")
+        .when(spark_type.startswith("ARRAY"), "array")
+        .when(spark_type == "BOOLEAN", "boolean")
+        .when(string_value(value).isNotNull(), "string")
+        .otherwise("number")
+    )
+
+
+def rendered(value: Column, entries: Column) -> Column:
+    """A variant without layout and with sorted names, for :func:`as_written` or :func:`by_value`.
 
-    Spark renders a large object several times faster from a map than from a variant.
+    Spark renders a large object several times faster from its ``object_entries``.
     """
     return F.coalesce(F.to_json(entries), F.to_json(value))
 
 
-def record_text(fields: Column) -> Column:
-    """``object_entries`` as JSON text that is the same for all equal records."""
+def rendered_record(fields: Column) -> Column:
+    """As :func:`rendered`, for the ``object_entries`` of a record."""
 
     def member(entry: Column) -> Column:
-        value = json_text(entry["value"], object_entries(entry["value"]))
+        value = rendered(entry["value"], object_entries(entry["value"]))
         return F.concat(F.to_json(entry["key"].cast("variant")), F.lit(":"), value)
 
     members = F.array_join(F.transform(F.map_entries(fields), member), ",")
     return F.concat(F.lit("{"), members, F.lit("}"))
 
 
-def json_type(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(value.try_cast("struct<>").isNotNull(), "object")
-        .when(F.is_variant_null(value), "null")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.isin("STRING", "BOOLEAN"), F.lower(spark_type))
-        .otherwise("number")
+def as_written(text: Column) -> Column:
+    """Rendered text as JSON in which every number is spelled as in the source."""
+    numbers = F.regexp_replace(text, rf'{_OPENS_MARKED}([-\d][^"]*+)"', "$1")
+    restored = F.regexp_replace(numbers, _OPENS_MARKED, '"')
+    return F.when(text.contains(_WRITTEN_MARK), restored).otherwise(text)
+
+
+def by_value(text: Column) -> Column:
+    """Rendered text in a form that is the same for all spellings of its numbers.
+
+    ``0.0001`` equals ``1e-4``. An integer such as ``60`` stays apart from ``60.0``, because only
+    the first counts as a number of steps or as a reading.
+    """
+    parts = F.split(text, rf"{_OPENS_MARKED}(?=[-\d])")
+    respelled = F.transform(parts, lambda part, i: F.when(i == 0, part).otherwise(_respelled(part)))
+    return F.when(text.contains(_WRITTEN_MARK), F.array_join(respelled, "")).otherwise(text)
+
+
+def _respelled(part: Column) -> Column:
+    """Text that starts inside a wrapped number, with that number as digits and a power of ten."""
+    shape = r'(?s)\A(-?)(\d+)\.?(\d*)[eE]?([-+]?\d*)"(.*)'
+    sign, whole, fraction, exponent, rest = (F.regexp_extract(part, shape, n) for n in range(1, 6))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    significant = F.rtrim(digits, F.lit("0"))
+    shift = F.length(digits) - F.length(significant) - F.length(fraction)
+    written_power = F.when(exponent == "", "0").otherwise(exponent).try_cast("decimal(37,0)")
+    power = F.coalesce((written_power + shift).cast("string"), F.concat_ws(" ", exponent, shift))
+    signed = F.when(digits == "", "").otherwise(sign)
+    number = (
+        F.when(F.concat(fraction, exponent) == "", whole)
+        .when(digits == "", "0e0")
+        .otherwise(F.concat(significant, F.lit("e"), power))
     )
+    return F.concat(signed, number, rest)
+
+
+def cell_texts(record: Column) -> Column:
+    """A record's JSON text as a map of its fields: strings unquoted, all else as JSON, or null."""
+
+    def cell(_: Column, value: Column) -> Column:
+        text = value.cast("string")
+        is_text = value.try_cast("struct<>").isNull() & (F.schema_of_variant(value) == "STRING")
+        return _once(text, lambda t: F.when(is_text, _unmarked(t)).otherwise(as_written(t)))
+
+    cells = F.transform_values(object_entries(parse_value(record)), cell)
+    return F.transform_keys(cells, lambda key, _: field_name(key))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from kitwatch.functions.text import matches
 
+# An offset has at most nine digits.
+MAX_OFFSET = 10**9
+
 # Possessive quantifiers keep the match linear and off the call stack, however long the map is.
 _SPACE = r"[ \t\r\n]*+"
 _INTEGER = r"-?+\d{1,9}+"
@@ -51,20 +54,14 @@ def entry_offsets(parsed: Column) -> Column:
 
 
 def reading_instants(parsed: Column, start_epoch: Column) -> Column:
-    """The instants at which a parsed map has a reading, in the order written."""
+    """The instants at which a parsed map has a reading, in the order written; null on overflow."""
     with_reading = F.map_filter(parsed, lambda _, reading: reading.isNotNull())
-    return F.transform(F.map_keys(with_reading), lambda offset: start_epoch + offset.cast("int"))
+    return F.transform(F.map_keys(with_reading), lambda at: F.try_add(start_epoch, at.cast("int")))
 
 
 def readings_by_offset(parsed: Column) -> Column:
     """A parsed map as ``map<int,int>``; an offset written twice keeps its greatest reading."""
-    offsets = entry_offsets(parsed)
-    readings = F.map_values(parsed)
-    distinct_offsets = F.array_distinct(offsets)
-
-    def greatest_at(offset: Column) -> Column:
-        return F.array_max(F.zip_with(offsets, readings, lambda o, r: F.when(o == offset, r)))
-
-    return F.when(
-        F.size(distinct_offsets) == F.size(offsets), F.map_from_arrays(offsets, readings)
-    ).otherwise(F.map_from_arrays(distinct_offsets, F.transform(distinct_offsets, greatest_at)))
+    entries = F.sort_array(F.map_entries(parsed).cast("array<struct<key: int, value: int>>"))
+    following = F.slice(entries, 2, F.size(entries))
+    last = F.zip_with(entries, following, lambda a, b: F.when(~a["key"].eqNullSafe(b["key"]), a))
+    return F.map_from_entries(F.array_compact(last))

@@ -91,6 +91,12 @@ def midnight_epoch(day: Column, zone: str) -> Column:
     return F.unix_seconds(F.to_utc_timestamp(as_written, zone))
 
 
+def in_calendar(epoch: Column, zone: str) -> Column:
+    """Whether an instant's local date can be written ``yyyy-MM-dd``: in the years 1 to 9999."""
+    first, beyond = (midnight_epoch(F.expr(f"make_date({y}, 1, 1)"), zone) for y in (1, 10000))
+    return (epoch >= first) & (epoch < beyond)
+
+
 def last_date_before(end: Column) -> Column:
     """The last date whose midnight lies before a wall time."""
     return (end - F.expr("INTERVAL 1 MICROSECOND")).cast("date")

@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.functions.times import wall_time
-from kitwatch.operators import exports
-from kitwatch.runtime import materialize, run_together, spread, stage
+from kitwatch.operators import export_audits, exports
+from kitwatch.runtime import Scratch, materialize, run_together, spread, stage
+from kitwatch.sources.field_snapshots import read_cells, write_with_headers
 from kitwatch.study import Study
 
-# Field names come from the data. Beyond this many, the rarer ones share one column.
-MAX_FIELD_COLUMNS = 2000
-OTHER_FIELDS = "other_fields"
 
-
-def _quarantine(study: Study, files: DataFrame, selection: str) -> None:
+def quarantine_files(study: Study, parsed: DataFrame, selection: str) -> None:
     """Keep the files of a selection that can't be repaired, so that somebody can look at them."""
     history = study.outputs.rejected_files(selection)
-    history.publish(exports.rejected_files(files), study.settings.run_date)
+    history.publish(exports.rejected_files(parsed), study.settings.run_date)
 
 
 def screen_files(study: Study) -> DataFrame:
@@ -38,13 +36,15 @@ def screen_files(study: Study) -> DataFrame:
 
 def consolidate_dailies(study: Study) -> DataFrame:
     """Publish the run date's snapshot of daily summaries and return it as stored."""
-    files, settings = study.daily_files, study.settings
+    settings = study.settings
     history = study.outputs.daily_snapshots(settings.daily_type)
-    run_together(
-        study.spark,
-        lambda: history.publish(exports.daily_summaries(files), settings.run_date),
-        lambda: _quarantine(study, files, settings.daily_type),
-    )
+    with Scratch(study.spark) as scratch:
+        parsed = scratch.stage(exports.without_repeats(exports.parse_dailies(study.daily_files)))
+        run_together(
+            study.spark,
+            lambda: history.publish(exports.accepted(parsed), settings.run_date),
+            lambda: quarantine_files(study, parsed, settings.daily_type),
+        )
     return history.read(settings.run_date)
 
 
@@ -57,54 +57,74 @@ def publish_csv_snapshot(study: Study) -> None:
 
 
 def consolidate_types(study: Study) -> DataFrame:
-    """Publish a snapshot per export type, with a column per field, and return all their records.
+    """Publish a Parquet snapshot per export type, with a column per field; return the records."""
+
+    def publish(export_type: str, records: DataFrame, names: list[str]) -> None:
+        snapshot = exports.column_per_field(records, names)
+        study.outputs.export_snapshots(export_type).publish(snapshot, study.settings.run_date)
+
+    return _for_each_type(study, "all_types", publish)
+
 
-    All types are parsed and freed of repeats in one pass. Each snapshot then reads only its own
-    partition of that result.
+def publish_csv_exports(study: Study) -> dict[str, int]:
+    """Publish a CSV snapshot per export type, with a column per field; return their widths.
+
+    Headers are the fields' exact names. The lineage takes the place of fields with its names.
     """
-    files = study.typed_files
-    records, _ = run_together(
-        study.spark,
-        lambda: stage(exports.typed_records(files), "export_type"),
-        lambda: _quarantine(study, files, "all_types"),
+    widths = {}
+
+    def publish(export_type: str, records: DataFrame, names: list[str]) -> None:
+        names = [name for name in names if name not in exports.LINEAGE]
+        headers = [*names, *exports.LINEAGE]
+        path = study.outputs.export_csv_snapshots(export_type).path(study.settings.run_date)
+        write_with_headers(exports.column_per_field(records, names), headers, path)
+        widths[export_type] = len(headers)
+
+    _for_each_type(study, "csv_" + "_".join(sorted(study.settings.export_types)), publish)
+    return widths
+
+
+def describe_csv_exports(study: Study, widths: dict[str, int]) -> DataFrame:
+    """One row for each column of the CSV snapshots that ``publish_csv_exports`` has stored."""
+
+    def read(export_type: str, width: int) -> tuple[list[dict], DataFrame]:
+        path = study.outputs.export_csv_snapshots(export_type).path(study.settings.run_date)
+        headers, rows = read_cells(study.spark, path, width)
+        columns = [
+            {"export_type": export_type, "place": place, "column_name": header}
+            for place, header in enumerate(headers)
+        ]
+        return columns, rows.withColumn("export_type", F.lit(export_type))
+
+    stored = run_together(study.spark, *(partial(read, *snapshot) for snapshot in widths.items()))
+    columns = pa.Table.from_pylist([column for own, _ in stored for column in own])
+    cells = reduce(DataFrame.unionByName, (rows for _, rows in stored))
+    return (
+        study.spark.createDataFrame(columns)
+        .join(export_audits.column_profiles(cells), ["export_type", "place"], "left")
+        .drop("place")
+        .fillna(0)
     )
 
-    def publish(export_type: str) -> None:
-        snapshot = column_per_field(records.where(F.col("export_type") == export_type))
-        study.outputs.export_snapshots(export_type).publish(snapshot, study.settings.run_date)
-
-    run_together(study.spark, *(partial(publish, name) for name in exports.EXPORT_TYPES))
-    return records
 
+def _for_each_type(
+    study: Study, selection: str, publish: Callable[[str, DataFrame, list[str]], None]
+) -> DataFrame:
+    """Call ``publish`` with each type, its records and its field names; return all the records.
 
-def column_per_field(records: DataFrame, max_columns: int = MAX_FIELD_COLUMNS) -> DataFrame:
-    """Spread records over a text column per top-level field; nested values stay JSON."""
-    fields = records.select(
-        *exports.LINEAGE, F.from_json("record", "map<string,string>").alias("fields")
+    All types are parsed and freed of repeats in one pass, and their fields are found in another.
+    Each snapshot then reads only its own partition.
+    """
+    parsed = stage(exports.parse_types(study.typed_files), "export_type")
+    records = parsed.where("export_type IS NOT NULL").drop("rejected")
+    fields, _ = run_together(
+        study.spark,
+        lambda: dict(exports.field_names(records).collect()),
+        lambda: quarantine_files(study, parsed.where("export_type IS NULL"), selection),
     )
-    commonest = (
-        fields.selectExpr("explode(map_keys(fields)) AS name")
-        .groupBy("name")
-        .count()
-        .orderBy(F.desc("count"), "name")
-        .take(max_columns + 1)
+    writes = (
+        partial(publish, name, records.where(F.col("export_type") == name), fields.get(name, []))
+        for name in set(study.settings.export_types)
     )
-    names = sorted(row["name"] for row in commonest[:max_columns])
-    labels = _distinct_labels(names, taken=(*exports.LINEAGE, OTHER_FIELDS, "snapshot_date"))
-    columns = [F.col("fields")[name].alias(label) for name, label in zip(names, labels)]
-    if len(commonest) > max_columns:
-        others = F.map_filter("fields", lambda name, _: ~name.isin(names))
-        columns.append(others.alias(OTHER_FIELDS))
-    return fields.select(*columns, *exports.LINEAGE)
-
-
-def _distinct_labels(names: Iterable[str], taken: Iterable[str]) -> list[str]:
-    """Column names for fields. Spark ignores case in column names, while JSON doesn't."""
-    used = {"", *(name.lower() for name in taken)}
-    labels = []
-    for label in names:
-        while label.lower() in used:
-            label += "_"
-        used.add(label.lower())
-        labels.append(label)
-    return labels
+    run_together(study.spark, *writes)
+    return records

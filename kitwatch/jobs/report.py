@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kitwatch.functions.paths import folder_name
 from kitwatch.operators import report
 from kitwatch.operators.loans import so_far, with_each_date
-from kitwatch.runtime import materialize, run_together
+from kitwatch.runtime import materialize, run_together, stage
 from kitwatch.schemas import MATRIX_DESCRIPTION
 from kitwatch.sources.tables import empty_table, reader, write_partitions, write_table
 from kitwatch.study import Study
@@ -33,25 +33,24 @@ def publish_report(study: Study, handoff: DataFrame | None = None) -> DataFrame:
 def publish_matrices(study: Study, rows: DataFrame) -> DataFrame:
     """Replace the matrix of every batch in a report, and return the rows that were published.
 
-    Each batch has its own date columns, so each needs its own write. The report is computed and
-    sorted once; the writes only filter and project it, and their files are numbered in row order.
-    What is collected is one row of dates per batch.
+    Each batch has its own date columns, so each needs its own write. The report is computed once
+    and stored by batch; a write reads and sorts only its own partition, and its files are numbered
+    in row order. What is collected is one row of dates per batch.
     """
-    ordered = materialize(rows.orderBy("batch_name", *map(F.asc_nulls_last, _ROW_ORDER)))
-    dates = ordered.selectExpr("batch_name", "explode_outer(days) AS date")
+    batch_folder = folder_name(F.col("batch_name"))
+    stored = stage(rows.withColumn("batch", batch_folder).hint("rebalance", "batch"), "batch")
+    dates = stored.selectExpr("batch_name", "explode_outer(days) AS date")
     if study.settings.all_loan_days:
         loan_days = with_each_date(so_far(study.loans, study.settings.run_date))
         dates = dates.unionByName(loan_days.select("batch_name", "date"))
-    calendars = dates.groupBy("batch_name").agg(
-        folder_name(F.col("batch_name")), F.collect_set("date")
-    )
+    calendars = dates.groupBy("batch_name").agg(batch_folder, F.collect_set("date"))
 
-    def publish(batch_name: str | None, folder: str, calendar: list[date]) -> None:
-        matrix = report.matrix(ordered.where(F.col("batch_name").eqNullSafe(batch_name)), calendar)
-        write_table(matrix, _matrix_path(study, folder), "csv")
+    def publish(folder: str, calendar: list[date]) -> None:
+        ordered = stored.where(F.col("batch") == folder).orderBy(*map(F.asc_nulls_last, _ROW_ORDER))
+        write_table(report.matrix(ordered, calendar), _matrix_path(study, folder), "csv")
 
-    run_together(study.spark, *(partial(publish, *batch) for batch in calendars.collect()))
-    return ordered
+    run_together(study.spark, *(partial(publish, *batch[1:]) for batch in calendars.collect()))
+    return stored.drop("batch")
 
 
 def describe_matrices(study: Study, batch_names: DataFrame) -> DataFrame:

@@ -8,13 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.functions.paths import folder_name
-from kitwatch.operators import exports, samples, snapshots, wearables
-from kitwatch.runtime import run_together, spread
+from kitwatch.jobs.consolidation import quarantine_files
+from kitwatch.operators import exports, measures, samples, snapshots, wearables
+from kitwatch.runtime import Scratch, run_together, spread
 from kitwatch.schemas import HOURLY_COVERAGE, TYPED_SNAPSHOTS
 from kitwatch.sources.store import Folder
 from kitwatch.sources.tables import write_partitions, write_table
 from kitwatch.study import Study
 
+_RUN_DATE = "_run_date"
+
+
+class StaleHandoffError(RuntimeError):
+    """The wearable statistics haven't been run for the date that the report is for."""
+
 
 def publish_statistics(study: Study) -> None:
     """Publish the overview and the hourly coverage of the newest consolidated snapshot."""
@@ -49,7 +56,7 @@ def publish_hourly_coverage(study: Study, summaries: DataFrame, snapshot_date: d
 def quarantine_summaries(study: Study, summaries: DataFrame, snapshot_date: date) -> DataFrame:
     """Keep a snapshot's summaries with unusable samples under its date; return them as stored."""
     history = study.outputs.rejected_summaries
-    history.publish(samples.rejected_summaries(summaries), snapshot_date)
+    history.publish(samples.rejected_summaries(summaries, study.settings.zone), snapshot_date)
     return history.read(snapshot_date)
 
 
@@ -57,18 +64,41 @@ def replace_handoff(study: Study, summaries: DataFrame) -> DataFrame:
     """Count samples per holder and hour into the table that the report reads, and return it."""
     zone = study.settings.zone
     profiles = wearables.day_profiles(samples.sample_days(summaries, zone), zone)
-    write_table(wearables.hourly_coverage(study.holders, profiles), study.outputs.hourly_handoff)
+    hourly = wearables.hourly_coverage(study.holders, profiles)
+    notes = {_RUN_DATE: str(study.settings.run_date)}
+    write_table(hourly, study.outputs.hourly_handoff, notes=notes)
     return read_handoff(study)
 
 
 def read_handoff(study: Study) -> DataFrame:
-    """The hourly hand-off. One whose write didn't finish is refused, not taken for silence."""
-    path = study.outputs.hourly_handoff
-    if not Folder(study.spark, path).has("_SUCCESS"):
+    """The run date's hourly hand-off. Another day's is refused, not taken for silence since."""
+    path, today = study.outputs.hourly_handoff, study.settings.run_date
+    folder = Folder(study.spark, path)
+    if not folder.has(_RUN_DATE):
         raise FileNotFoundError(f"there is no finished hand-off at {path}")
+    if (made_for := folder.read_text(_RUN_DATE)) != str(today):
+        raise StaleHandoffError(f"the hand-off at {path} is that of {made_for}, not of {today}")
     return study.spark.read.schema(HOURLY_COVERAGE).parquet(path)
 
 
+def publish_measures(study: Study) -> DataFrame:
+    """Publish the daily figures of everything that the wearables measure, from the raw exports."""
+    settings, outputs = study.settings, study.outputs
+    files = study.export_files(lambda listed: measures.measured_files(listed, settings))
+    with Scratch(study.spark) as scratch:
+        parsed = scratch.stage(measures.parse_measures(files))
+        records = exports.accepted(parsed)
+        daily = measures.daily_measures(study.holders, records, settings.zone)
+        rejected = measures.rejected_readings(records, settings.zone)
+        run_together(
+            study.spark,
+            lambda: outputs.daily_measures.publish(daily, settings.run_date),
+            lambda: outputs.rejected_readings.publish(rejected, settings.run_date),
+            lambda: quarantine_files(study, parsed, "measures"),
+        )
+    return outputs.daily_measures.read(settings.run_date)
+
+
 def publish_samples(study: Study) -> DataFrame:
     """Store the newest snapshot as one row per token and instant in time order, and return it.
 

@@ -7,15 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitwatch.functions.json_records import json_type, object_entries
-from kitwatch.operators.exports import EXPORT_TYPES, daily_records
+from kitwatch.functions import json_records
+from kitwatch.functions.json_records import json_type, object_entries, parse_value
+from kitwatch.operators.exports import daily_records
+from kitwatch.operators.frames import with_parsed
+from kitwatch.schemas import EXPORT_TYPES
 
 
 def field_drift(records: DataFrame) -> DataFrame:
     """Which top-level fields each type's ``typed_records`` carry, as which JSON type and when."""
-    entries = object_entries(F.parse_json("record"))
+    entries = object_entries(parse_value(F.col("record")))
     fields = (
         records.select("export_type", "file_date", F.explode(entries).alias("field", "value"))
+        .withColumn("field", json_records.field_name(F.col("field")))
         .groupBy("export_type", "field", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.expr("count(*) AS records"),
@@ -36,6 +40,37 @@ def field_drift(records: DataFrame) -> DataFrame:
     )
 
 
+def column_profiles(rows: DataFrame) -> DataFrame:
+    """What the ``cells`` of each ``export_type`` hold at each ``place``.
+
+    Cells that are JSON objects or arrays count by their entries, and all others by their text.
+    """
+    cell, value = F.col("cell"), F.col("value")
+    cells = rows.select("export_type", F.posexplode("cells").alias("place", "cell"))
+    entries = F.coalesce(
+        F.array_size(F.map_keys(object_entries(value))),
+        F.array_size(json_records.array_elements(value)),
+    )
+    return (
+        with_parsed(cells, value=F.when(cell.rlike(r"\A\s*+[\[{]"), parse_value(cell)))
+        .withColumn("entries", entries)
+        .groupBy("export_type", "place", F.expr("if(entries IS NULL, cell, NULL) AS plain"))
+        .agg(
+            F.expr("count(*) AS rows"),
+            F.expr("count(cell) AS filled"),
+            F.expr("sum(entries) AS entries"),
+        )
+        .groupBy("export_type", "place")
+        .agg(
+            F.expr("sum(rows) AS snapshot_rows"),
+            F.expr("sum(filled) AS filled_cells"),
+            F.expr("sum(entries) AS nested_entries"),
+            F.expr("count(plain) AS plain_values"),
+            F.expr("max(plain) AS max_value"),
+        )
+    )
+
+
 def type_coverage(
     holders: DataFrame, records: DataFrame, export_types: Sequence[str] = EXPORT_TYPES
 ) -> DataFrame:

@@ -1,7 +1,10 @@
 """The wearable service's JSON files: which to take, how to repair them, and their records.
 
-A record is kept as canonical JSON text: fields sorted at every depth, without layout. Equal
-records then have equal text, so removing repeats is an ordinary ``distinct``.
+A record is kept as JSON text with its fields sorted at every depth, without layout, and with its
+numbers as they were written. Its ``digest`` is the same for all records of equal value.
+
+Each body is parsed once. The ``parse_`` functions return its records, or else one row in which the
+file is ``rejected``; ``accepted`` and ``rejected_files`` take the two apart.
 """
 
 from __future__ import annotations
@@ -17,20 +20,9 @@ from kitwatch.functions.json_records import integer_value, object_entries, strin
 from kitwatch.functions.paths import base_name, iso_date_in
 from kitwatch.functions.times import iso_date
 from kitwatch.operators.frames import with_parsed
-from kitwatch.schemas import DAILY_SUMMARIES
+from kitwatch.schemas import DAILY_SUMMARIES, TEXT, layout
 from kitwatch.settings import Settings
 
-# The words by which a path names its export type.
-EXPORT_TYPES = (
-    "daily",
-    "stress",
-    "pulseox",
-    "sleep",
-    "usermetric",
-    "epoch",
-    "bodycomposition",
-    "respiration",
-)
 # Paths with one of these words hold earlier output or one-off copies, not deliveries.
 EXCLUDED_WORDS = ("processed", "extra_export")
 
@@ -51,19 +43,19 @@ def with_lineage(files: DataFrame) -> DataFrame:
     return files.withColumns({"file_name": base_name(path), "file_date": iso_date_in(path)})
 
 
-def _is_excluded() -> Column:
+def is_excluded() -> Column:
     return F.col("file_path").rlike("|".join(EXCLUDED_WORDS))
 
 
-def _is_of_type(export_type: str) -> Column:
+def is_of_type(export_type: str) -> Column:
     return F.lower("file_path").contains(export_type)
 
 
 def selection(files: DataFrame, export_type: str, start_date: date | None) -> DataFrame:
     """Add lineage and a ``decision``: ``selected``, or the first reason not to take the file."""
     decision = (
-        F.when(_is_excluded(), "excluded")
-        .when(~_is_of_type(export_type), "other_type")
+        F.when(is_excluded(), "excluded")
+        .when(~is_of_type(export_type), "other_type")
         .otherwise("selected")
     )
     if start_date is not None:
@@ -81,11 +73,13 @@ def daily_files(files: DataFrame, settings: Settings) -> DataFrame:
     return decided.where("decision = 'selected'").drop("decision")
 
 
-def typed_files(files: DataFrame, export_types: Sequence[str] = EXPORT_TYPES) -> DataFrame:
-    """The files of any of the types, with their lineage and the ``export_types`` they serve."""
-    served = F.array_compact(F.array(*(F.when(_is_of_type(name), name) for name in export_types)))
-    files = with_lineage(files.where(~_is_excluded())).withColumn("export_types", served)
-    return files.where("size(export_types) > 0")
+def typed_files(files: DataFrame, settings: Settings) -> DataFrame:
+    """The files of the chosen types, with their lineage and the ``export_types`` they serve."""
+    served = F.array(*(F.when(is_of_type(name), name) for name in settings.export_types))
+    files = with_lineage(files.where(~is_excluded()))
+    if settings.start_date is not None:
+        files = files.where(F.col("file_date") >= settings.start_date)
+    return files.withColumn("export_types", F.array_compact(served)).where("size(export_types) > 0")
 
 
 def check_bodies(files: DataFrame) -> DataFrame:
@@ -104,52 +98,96 @@ def check_bodies(files: DataFrame) -> DataFrame:
     )
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame) -> DataFrame:
+    """One row per record, with a map of its ``fields``. A rejected file gives not even a part.
+
+    A name that occurs twice in an object needs ``runtime.REQUIRED_CONF`` in the session.
+    """
+    records = json_records.parse_records(json_records.repair_body(F.col("body")))
+    or_none = F.coalesce(records, F.array(F.lit(None).cast("variant")))
+    record = F.col("fields")
+    return files.withColumn("fields", F.explode(or_none)).withColumns(
+        {
+            "rejected": F.when(record.isNull(), F.struct("file_path", "body")),
+            "fields": object_entries(record),
+        }
+    )
+
+
+def each_unless_rejected(values: str) -> Column:
+    """A row for each of the values, but only one for a rejected file."""
+    return F.explode_outer(F.when(F.col("rejected").isNull(), F.col(values)))
+
+
+def accepted(parsed: DataFrame) -> DataFrame:
+    return parsed.where("rejected.file_path IS NULL").drop("rejected")
+
+
+def rejected_files(parsed: DataFrame) -> DataFrame:
     """Path and unchanged body of the files that can't be repaired."""
-    return check_bodies(files).where("status = 'rejected'").select("file_path", "body")
+    return parsed.where("rejected.file_path IS NOT NULL").select("rejected.*")
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """One row per record, with a map of its ``fields``. A rejected file gives not even a part."""
-    # Without this, a name that occurs twice in one object would reject the whole file.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    records = json_records.parse_records(json_records.repair_body(F.col("body")))
-    return files.withColumn("fields", F.explode(records)).withColumn(
-        "fields", object_entries(F.col("fields"))
+def _with_texts(records: DataFrame, **rendered: Column) -> DataFrame:
+    """Add columns of JSON text, and the ``digest`` of their values."""
+    values = F.concat_ws("\n", *(json_records.by_value(F.col(name)) for name in rendered))
+    texts = {name: json_records.as_written(F.col(name)) for name in rendered}
+    return with_parsed(records, **rendered).withColumns(
+        {**texts, "digest": F.unhex(F.sha2(values, 256))}
     )
 
 
-def daily_records(files: DataFrame, *kept: str) -> DataFrame:
+def without_repeats(parsed: DataFrame) -> DataFrame:
+    """Keep one spelling of each record. A record sent under another file name is no repeat."""
+    texts = [name for name in parsed.columns if name in (*PAYLOAD, "record")]
+    others = [name for name in parsed.columns if name not in (*texts, "digest")]
+    return (
+        parsed.groupBy("digest", *others)
+        .agg(F.min(F.struct(*texts)).alias("texts"))
+        .select("digest", *others, "texts.*")
+        .select(parsed.columns)
+    )
+
+
+def parse_dailies(files: DataFrame, *kept: str) -> DataFrame:
     """The records of ``daily_files``, repeats included, whole and with their main fields typed.
 
     Of the files' own columns, they have the lineage and those named in ``kept``.
     """
     fields, entries = F.col("fields"), F.col("entries")
-    return (
-        _records(files)
-        .withColumn("entries", object_entries(fields[SAMPLES_FIELD]))
-        .select(
-            string_value(fields[TOKEN_FIELD]).alias("token"),
-            iso_date(string_value(fields[DATE_FIELD])).alias("calendar_date"),
-            integer_value(fields[START_FIELD]).alias("start_epoch"),
-            integer_value(fields[STEPS_FIELD]).alias("steps"),
-            F.array_size(F.map_keys(entries)).alias("sample_entries"),
-            *LINEAGE,
-            json_records.json_text(fields[SAMPLES_FIELD], entries).alias("samples"),
-            F.to_json(F.map_filter(fields, lambda k, _: k != SAMPLES_FIELD)).alias("other_fields"),
-            *kept,
-        )
+    records = _with_texts(
+        parse_files(files).withColumn("entries", object_entries(fields[SAMPLES_FIELD])),
+        samples=json_records.rendered(fields[SAMPLES_FIELD], entries),
+        other_fields=F.to_json(F.map_filter(fields, lambda name, _: name != SAMPLES_FIELD)),
+    )
+    return records.select(
+        string_value(fields[TOKEN_FIELD]).alias("token"),
+        iso_date(string_value(fields[DATE_FIELD])).alias("calendar_date"),
+        integer_value(fields[START_FIELD]).alias("start_epoch"),
+        integer_value(fields[STEPS_FIELD]).alias("steps"),
+        F.array_size(F.map_keys(entries)).alias("sample_entries"),
+        *LINEAGE,
+        *PAYLOAD,
+        *kept,
+        "digest",
+        "rejected",
     )
 
 
+def daily_records(files: DataFrame, *kept: str) -> DataFrame:
+    """``parse_dailies`` for a reader that has no use for the rejected files."""
+    return accepted(parse_dailies(files, *kept)).drop("digest")
+
+
 def daily_summaries(files: DataFrame) -> DataFrame:
-    """``daily_records`` without repeats. A record sent under another file name is no repeat."""
-    return daily_records(files).distinct()
+    """``daily_records`` without repeats."""
+    return accepted(without_repeats(parse_dailies(files))).drop("digest")
 
 
 def as_summaries(records: DataFrame) -> DataFrame:
     """``daily_records`` as the wearable operators read them: a JSON null is a missing map."""
-    return records.withColumn("samples", F.expr("nullif(samples, 'null')")).drop("other_fields")
+    summaries = records.drop("other_fields", "digest")
+    return summaries.withColumn("samples", F.expr("nullif(samples, 'null')"))
 
 
 def fullest_summaries(summaries: DataFrame) -> DataFrame:
@@ -167,17 +205,46 @@ def fullest_summaries(summaries: DataFrame) -> DataFrame:
     )
 
 
-def typed_records(files: DataFrame) -> DataFrame:
+def parse_types(files: DataFrame) -> DataFrame:
     """The distinct records of ``typed_files``. A file that serves two types is parsed once."""
     fields = F.col("fields")
-    return (
-        _records(files)
-        .select(
-            F.explode("export_types").alias("export_type"),
-            *LINEAGE,
-            string_value(fields[TOKEN_FIELD]).alias("token"),
-            F.size(fields).alias("field_count"),
-            json_records.record_text(fields).alias("record"),
-        )
-        .distinct()
+    records = _with_texts(parse_files(files), record=json_records.rendered_record(fields)).select(
+        each_unless_rejected("export_types").alias("export_type"),
+        *LINEAGE,
+        string_value(fields[TOKEN_FIELD]).alias("token"),
+        F.size(fields).alias("field_count"),
+        "record",
+        "digest",
+        "rejected",
     )
+    return without_repeats(records).drop("digest")
+
+
+def typed_records(files: DataFrame) -> DataFrame:
+    return accepted(parse_types(files))
+
+
+def field_names(records: DataFrame) -> DataFrame:
+    """For each ``export_type`` of some ``typed_records``, the sorted ``names`` of its fields."""
+    keys = F.map_keys(object_entries(json_records.parse_value(F.col("record"))))
+    names = F.sort_array(F.collect_set(json_records.field_name(F.col("key")))).alias("names")
+    return records.withColumn("key", F.explode(keys)).groupBy("export_type").agg(names)
+
+
+def column_per_field(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Spread ``typed_records`` over a text column for each of the fields, then their lineage.
+
+    Nested values stay JSON. Spark ignores case in column names while JSON doesn't, so a name that
+    is taken gets underscores. The cost of a row follows its own fields, not the table's width.
+    """
+    used, labels = {"", *LINEAGE, "snapshot_date"}, []
+    for label in names:
+        while label.lower() in used:
+            label += "_"
+        used.add(label.lower())
+        labels.append(label)
+    if not names:
+        return records.select(*LINEAGE)
+    texts = F.to_json(json_records.cell_texts(F.col("record")))
+    cells = F.from_json(texts, layout(**dict.fromkeys(names, TEXT)))
+    return records.select(F.inline(F.array(cells)), *LINEAGE).toDF(*labels, *LINEAGE)

@@ -27,14 +27,15 @@ def resent_summaries(summaries: DataFrame) -> DataFrame:
             e -> struct(start_epoch + CAST(e.key AS int) AS instant, e.value AS reading)))"""
     # Most days are sent once, which shows without reading their samples.
     repeated_days = summaries.groupBy(day).count().where("count > 1")
+    folded = summaries.groupBy(*day, "start_epoch", "samples").agg(F.expr("count(*) AS equal"))
     versions = materialize(
-        with_map_status(join_by_hash(summaries, repeated_days, day, "left_semi"))
+        with_map_status(join_by_hash(folded, repeated_days, day, "left_semi"))
         .where("map_status IN ('ok', 'empty') AND start_epoch IS NOT NULL")
         .withColumn("parsed", parse_sample_map(F.col("samples")))
         .withColumn("pairs", F.expr(pairs))
         .withColumn("content", F.expr("filter(pairs, (pair, i) -> NOT pair <=> get(pairs, i - 1))"))
         .groupBy(*day, "content")
-        .count()
+        .agg(F.expr("sum(equal) AS count"))
     )
     copies = versions.groupBy(day).agg(
         F.expr("sum(count) AS copies"),

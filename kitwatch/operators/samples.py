@@ -7,115 +7,158 @@ wherever they can, because a row per sample is a hundred times as many rows to s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitwatch.functions.sample_maps import map_status, parse_sample_map, reading_instants
-from kitwatch.functions.times import HOUR, local_date, local_time
-from kitwatch.operators.frames import join_by_hash, with_parsed
+from kitwatch.functions import sample_maps
+from kitwatch.functions.sample_maps import MAX_OFFSET, map_status, parse_sample_map
+from kitwatch.functions.times import DAY, in_calendar, local_date, local_time, steady_offset
+from kitwatch.operators.frames import with_parsed
 
-# Up to this many series of one day are merged as whole arrays; more are merged instant by instant.
-PACKED_SERIES = 32
+# The reasons for which single samples are lost: no date can be written for them, or their instant
+# doesn't fit in 64 bits. The other samples of their summary still count.
+BEYOND_CALENDAR, OVERFLOW = "beyond_calendar", "overflow"
 
-# A start must leave all its samples within the years 1 to 9999; JSON allows any integer.
-_HAS_START = "start_epoch BETWEEN -60000000000 AND 250000000000"
+# The different versions of one day are merged in up to this many shares, and then the shares are.
+_SHARES = 256
 
 
 def with_map_status(summaries: DataFrame) -> DataFrame:
     return with_parsed(summaries, map_status=map_status(F.col("samples")))
 
 
-def rejected_summaries(summaries: DataFrame) -> DataFrame:
-    """The summaries whose samples can't be used, with the reason and the original text."""
-    reason = f"""
-        CASE WHEN map_status = 'bad' THEN 'bad_map'
-             WHEN map_status = 'ok' AND ({_HAS_START}) IS NOT TRUE THEN 'no_start'
-             WHEN map_status = 'ok' AND token IS NULL THEN 'no_token' END AS reason"""
+def _is_placed(instant: Column, zone: str | None) -> Column:
+    """Whether an instant exists and, if a ``zone`` is given, has a date there."""
+    return instant.isNotNull() & (in_calendar(instant, zone) if zone else True)
+
+
+def _all_placed(zone: str | None) -> Column:
+    """Tells from the start alone, for all but absurd ones, that no sample needs to be looked at."""
+    first, last = (F.try_add("start_epoch", F.lit(at)) for at in (-MAX_OFFSET, MAX_OFFSET))
+    return _is_placed(first, zone) & _is_placed(last, zone)
+
+
+def _instants() -> Column:
+    return sample_maps.reading_instants(parse_sample_map(F.col("samples")), F.col("start_epoch"))
+
+
+def rejected_summaries(summaries: DataFrame, zone: str | None, *kept: str) -> DataFrame:
+    """The summaries with samples that can't be used, with the reason and the original text.
+
+    Give no ``zone`` for a job that works on instants and needs no dates.
+    """
+    lost = F.exists(_instants(), lambda instant: ~_is_placed(instant, zone))
+    reason = (
+        F.when(F.col("map_status") == "bad", "bad_map")
+        .when(F.col("map_status") != "ok", None)
+        .when(F.col("start_epoch").isNull(), "no_start")
+        .when(F.col("token").isNull(), "no_token")
+        .when(~_all_placed(zone) & lost, BEYOND_CALENDAR if zone else OVERFLOW)
+    )
     return (
         with_map_status(summaries)
-        .selectExpr("token", "calendar_date", "file_name", reason, "samples")
+        .select("token", "calendar_date", "file_name", reason.alias("reason"), "samples", *kept)
         .where("reason IS NOT NULL")
     )
 
 
 def usable_summaries(summaries: DataFrame) -> DataFrame:
-    placed = summaries.where(f"token IS NOT NULL AND {_HAS_START}")
+    placed = summaries.dropna(subset=["token", "start_epoch"])
     return with_map_status(placed).where("map_status = 'ok'").drop("map_status")
 
 
-def _series(summaries: DataFrame) -> DataFrame:
-    """The ``instants`` with a reading of each usable summary."""
-    instants = reading_instants(parse_sample_map(F.col("samples")), F.col("start_epoch"))
-    return usable_summaries(summaries).select("token", "start_epoch", instants.alias("instants"))
+def _series(summaries: DataFrame, zone: str | None) -> DataFrame:
+    """The sorted ``instants`` with a reading of each usable summary."""
+    placed = F.filter("written", lambda instant: _is_placed(instant, zone))
+    instants = F.sort_array(F.when(_all_placed(zone), F.col("written")).otherwise(placed))
+    series = usable_summaries(summaries).withColumn("written", _instants())
+    return series.select("token", instants.alias("instants"))
 
 
-def readings(summaries: DataFrame) -> DataFrame:
-    """``token, sample_epoch, heart_rate`` of every reading; a resent instant appears again."""
-    entry = F.explode(parse_sample_map(F.col("samples"))).alias("offset", "heart_rate")
+def readings(summaries: DataFrame, zone: str, *kept: str) -> DataFrame:
+    """``token, sample_epoch, reading`` of every reading; a resent instant appears again."""
+    entry = F.explode(parse_sample_map(F.col("samples"))).alias("offset", "reading")
+    instant = F.expr("try_add(start_epoch, CAST(offset AS int)) AS sample_epoch")
     return (
         usable_summaries(summaries)
-        .select("token", "start_epoch", entry)
-        .where("heart_rate IS NOT NULL")
-        .selectExpr("token", "start_epoch + CAST(offset AS int) AS sample_epoch", "heart_rate")
+        .select("token", "start_epoch", entry, *kept)
+        .select("token", instant, "reading", *kept)
+        .where(F.col("reading").isNotNull() & _is_placed(F.col("sample_epoch"), zone))
     )
 
 
 def heart_rate_samples(summaries: DataFrame, zone: str) -> DataFrame:
     """One row per token and instant, with its greatest reading and whether resends disagree."""
     return (
-        readings(summaries)
+        readings(summaries, zone)
         .groupBy("token", "sample_epoch")
         .agg(
             local_time(F.col("sample_epoch"), zone).alias("local_time"),
-            F.expr("max(heart_rate) AS heart_rate"),
-            F.expr("min(heart_rate) < max(heart_rate) AS conflicting"),
+            F.expr("max(reading) AS heart_rate"),
+            F.expr("min(reading) < max(reading) AS conflicting"),
         )
     )
 
 
-def _only_date(zone: str) -> Column:
-    """The local date of a series' ``instants`` if they all share one, else null."""
-    first, last = (local_date(end("instants"), zone) for end in (F.array_min, F.array_max))
-    return F.when(first == last, first)
+def _cut_at_days(series: DataFrame, days: Column, one_day: Column) -> DataFrame:
+    """A row for each run of a series' ``instants`` that have the same number in ``days``."""
+    cuts = "filter(sequence(0, size(days)), i -> NOT get(days, i) <=> get(days, i - 1))"
+    part = "slice(instants, cuts[n] + 1, cut - cuts[n])"
+    parts = f"coalesce(transform(slice(cuts, 2, size(cuts)), (cut, n) -> {part}), array(instants))"
+    return (
+        series.withColumn("days", F.when(~one_day, days))
+        .withColumn("cuts", F.when(F.col("days").isNotNull(), F.expr(cuts)))
+        .select("token", F.explode(F.expr(parts)).alias("instants"))
+        .where("size(instants) > 0")
+    )
+
+
+def _dated_series(summaries: DataFrame, zone: str) -> DataFrame:
+    """The summaries' series, cut so that each has one local ``date``."""
+    first, last = (F.try_element_at("instants", F.lit(end)) for end in (1, -1))
+    series = _series(summaries, zone).withColumn("ahead", steady_offset(first, last, zone))
+    # Looking up the zone is slow inside a lambda, and needed only around a change of the clocks.
+    looked_up = F.transform("instants", lambda at: F.unix_date(local_date(at, zone)))
+    shifted = F.transform("instants", lambda at: F.floor((at + F.col("ahead")) / DAY))
+    days = F.when(F.col("ahead").isNull(), looked_up).otherwise(shifted)
+    parts = _cut_at_days(series, days, local_date(first, zone) == local_date(last, zone))
+    return parts.withColumn("date", local_date(first, zone))
 
 
 def token_dates(summaries: DataFrame, zone: str) -> DataFrame:
     """The local dates on which each token has a sample."""
-    telling = F.when(_only_date(zone).isNull(), F.col("instants")).otherwise(
-        F.slice("instants", 1, 1)
-    )
-    return (
-        _series(summaries)
-        .select("token", F.explode(telling).alias("instant"))
-        .select("token", local_date(F.col("instant"), zone).alias("date"))
-        .distinct()
-    )
+    return _dated_series(summaries, zone).select("token", "date").distinct()
 
 
 def sample_days(summaries: DataFrame, zone: str) -> DataFrame:
     """One row per token and local ``date``, with its distinct ``instants`` in order."""
-    key = ["token", "own_date"]
-    own_date = local_date(F.col("start_epoch") + 12 * HOUR, zone).alias("own_date")
-    crowded = summaries.groupBy("token", own_date).count().where(f"count > {PACKED_SERIES}")
-    series = join_by_hash(_series(summaries).select("*", own_date), crowded, key, "left")
-    packed = F.col("count").isNull() & (_only_date(zone) == F.col("own_date"))
-    return merge_series(series, "token", packed, zone)
+    return merge_series(_dated_series(summaries, zone), ["token", "date"])
+
 
+def sample_blocks(summaries: DataFrame) -> DataFrame:
+    """As ``sample_days`` for any instants at all: per ``block``, the whole days since 1970."""
+    one_day = F.expr(f"array_min(instants) div {DAY} = array_max(instants) div {DAY}")
+    days = F.expr(f"transform(instants, instant -> instant div {DAY})")
+    parts = _cut_at_days(_series(summaries, None), days, one_day)
+    numbered = parts.withColumn("block", F.expr(f"get(instants, 0) div {DAY}"))
+    return merge_series(numbered, ["token", "block"])
 
-def merge_series(series: DataFrame, owner: str, packed: Column, zone: str) -> DataFrame:
-    """Unite arrays of ``instants`` into one per ``owner`` and local ``date``.
 
-    ``packed`` may hold only for arrays within one date, and for at most ``PACKED_SERIES`` of a
-    day. The others are taken apart, and a day has no more than 90,000 seconds. That bounds the
-    state of a day however often it is resent, and the sets are merged before the shuffle too.
+def merge_series(series: DataFrame, day: Sequence[str]) -> DataFrame:
+    """Unite arrays of ``instants`` into one sorted array for each value of the columns ``day``.
+
+    Equal arrays are folded before the shuffle, and different ones are dealt out by their content.
+    A day that is resent without end is thus shared by many tasks, and what they hand on is bounded
+    by the seconds in a day.
     """
-    parts = F.when(packed, F.array("instants")).otherwise(
-        F.transform("instants", lambda instant: F.array(instant))
-    )
+    united = F.array_distinct(F.flatten(F.collect_set("instants")))
     return (
-        series.select(owner, F.explode(parts).alias("part"))
-        .groupBy(owner, local_date(F.col("part")[0], zone).alias("date"))
-        .agg(F.expr("sort_array(array_distinct(flatten(collect_set(part)))) AS instants"))
+        series.groupBy(*day, F.pmod(F.xxhash64("instants"), F.lit(_SHARES)))
+        .agg(united.alias("instants"))
+        .groupBy(*day)
+        .agg(F.sort_array(united).alias("instants"))
     )
 
 

@@ -35,7 +35,7 @@ def merge_spans(spans: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     in_order = Window.partitionBy("token").orderBy("first_epoch", "last_epoch")
     reach = F.max("last_epoch").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("breaks", F.col("first_epoch") - reach > gap)
+        spans.withColumn("breaks", F.col("first_epoch") > F.try_add(reach, F.lit(gap)))
         .withColumn("session", F.count_if("breaks").over(in_order))
         .groupBy("token", "session")
         .agg(

@@ -156,10 +156,8 @@ def day_coverage(holders: DataFrame, days: DataFrame, zone: str) -> DataFrame:
     held = holders.where("token IS NOT NULL")
     token_counts = held.groupBy("participant_id").count()
     held = materialize(join_by_hash(held, token_counts, ["participant_id"]))
-    packed = F.col("count") <= samples.PACKED_SERIES
-    united = samples.merge_series(
-        days.join(held.where("count > 1"), "token"), "participant_id", packed, zone
-    )
+    several = days.join(held.where("count > 1"), "token")
+    united = samples.merge_series(several, ["participant_id", "date"])
     alone = _measure_days(days, "token", zone).join(held.where("count = 1"), "token")
     return _measure_days(united, "participant_id", zone).unionByName(alone.drop("token", "count"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitwatch.jobs import consolidation, upserts
+from kitwatch.jobs.wearables import publish_measures
 from kitwatch.operators import export_audits, exports
 from kitwatch.plans.panel import EXPORT_CUTS, PANEL
 from kitwatch.runtime import run_together, scratch_folder, spread
@@ -18,6 +20,10 @@ from kitwatch.streaming.landing import split_by_arrival
 from kitwatch.study import Study
 
 
+def _whole_archive(spark: SparkSession, folder: str, settings: Settings) -> Study:
+    return Study(spark, folder, replace(settings, start_date=None))
+
+
 def export_tree_load(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Unpack the export archive into a folder tree, and list that tree with sizes and checksums."""
     root = scratch_folder(spark, "exports")
@@ -50,8 +56,22 @@ def daily_exports_consolidate(
 def all_exports_consolidate(
     spark: SparkSession, folder: str, settings: Settings = PANEL
 ) -> DataFrame:
-    """Publish a snapshot of each of the eight export types, whatever their fields."""
-    return consolidation.consolidate_types(Study(spark, folder, settings))
+    """Publish a snapshot of each of the eight export types, whatever their fields and dates."""
+    return consolidation.consolidate_types(_whole_archive(spark, folder, settings))
+
+
+def export_csv_publish(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
+    """Publish the daily summaries and each export type as CSV, and describe the stored columns."""
+    chosen = (settings.daily_type, *settings.export_types)
+    study = Study(spark, folder, replace(settings, export_types=chosen))
+    return consolidation.describe_csv_exports(study, consolidation.publish_csv_exports(study))
+
+
+def wearable_daily_measures(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
+    """Publish each participant's daily figures of heart rate, sleep and five more measures."""
+    return publish_measures(Study(spark, folder, settings))
 
 
 def snapshot_publish_rerun(
@@ -87,14 +107,15 @@ def summary_upsert(spark: SparkSession, folder: str, settings: Settings = PANEL)
 
 def export_field_drift(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """The fields of each export type, with the JSON types they have had and when."""
-    files = Study(spark, folder, settings).typed_files
+    files = _whole_archive(spark, folder, settings).typed_files
     return export_audits.field_drift(exports.typed_records(files))
 
 
 def export_type_coverage(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Which of the export types arrive for each participant, and over which period."""
-    study = Study(spark, folder, settings)
-    return export_audits.type_coverage(study.holders, exports.typed_records(study.typed_files))
+    study = _whole_archive(spark, folder, settings)
+    records = exports.typed_records(study.typed_files)
+    return export_audits.type_coverage(study.holders, records, settings.export_types)
 
 
 def summary_arrival_lag(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:

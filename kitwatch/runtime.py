@@ -17,6 +17,8 @@ T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
 
+# Without this, a name that occurs twice in one JSON object would reject the whole export file.
+REQUIRED_CONF = {"spark.sql.variant.allowDuplicateKeys": "true"}
 # Every job is correct without these; they make it faster or more tolerant of skew.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -29,7 +31,14 @@ RECOMMENDED_CONF = {
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the recommended settings; master and resources are left to the caller."""
-    return SparkSession.builder.appName("kitwatch").config(map=RECOMMENDED_CONF)
+    return SparkSession.builder.appName("kitwatch").config(map=REQUIRED_CONF | RECOMMENDED_CONF)
+
+
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere the required settings."""
+    for name, value in REQUIRED_CONF.items():
+        spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

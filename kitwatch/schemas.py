@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     MapType,
@@ -68,6 +69,7 @@ INPUT_TABLES = {
     "device_listing": DEVICE_LISTING,
     "export_files": EXPORT_FILES,
     "snapshot_rows": SNAPSHOT_ROWS,
+    "endurance_listing": DEVICE_LISTING,
 }
 
 # Tables that one job publishes and another reads.
@@ -129,6 +131,17 @@ REJECTED_FILES = layout(file_path=TEXT, body=TEXT)
 REJECTED_SUMMARIES = layout(
     token=TEXT, calendar_date=DATE, file_name=TEXT, reason=TEXT, samples=TEXT
 )
+REJECTED_READINGS = StructType([*REJECTED_SUMMARIES, StructField("measure", TEXT)])
+DAILY_MEASURES = layout(
+    participant_id=TEXT,
+    token=TEXT,
+    measure=TEXT,
+    date=DATE,
+    readings=LONG,
+    min_value=LONG,
+    max_value=LONG,
+    mean_value=DoubleType(),
+)
 
 # A kit is what one participant borrows in one batch; a role is one kind of device in a kit; a
 # loan is one device in a role. A device is known by its number and the tree it uploads to.
@@ -153,5 +166,17 @@ SENSOR_ROLES = {
 }
 SENSOR_TYPES = tuple(SENSOR_ROLES)
 
+# The words by which a path names its export type.
+EXPORT_TYPES = (
+    "daily",
+    "stress",
+    "pulseox",
+    "sleep",
+    "usermetric",
+    "epoch",
+    "bodycomposition",
+    "respiration",
+)
+
 # The sensor_type under which reports list a participant's wearable.
 WEARABLE_TYPE = "garmin"

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
-from kitwatch.schemas import SENSOR_TYPES
+from kitwatch.schemas import EXPORT_TYPES, SENSOR_TYPES
 
 STORAGE_PERIODS = ("day", "week", "month", "quarter", "year")
 
@@ -17,7 +17,7 @@ class Settings:
 
     Attributes:
         run_time: Wall time of the run in ``zone``. Loans that are still open end here.
-        start_date: Daily exports dated earlier, or not at all, are ignored. None takes them all.
+        start_date: Exports dated earlier, or not at all, are ignored. None takes them all.
         training_end: Forecasts learn from what lies before this date and are made for the rest.
             None stands for the run date.
         output_root: The folder under which jobs publish. None takes a new one in the cluster's
@@ -32,9 +32,11 @@ class Settings:
         air_root: The folder under which both kinds of air sensor upload.
         track_root: The folder under which trackers upload.
         daily_type: The word in a path that marks daily summaries. It also names their snapshots.
+        export_types: The words in paths that mark the types to consolidate with a column per field.
         all_loan_days: Whether a batch's matrix also has columns for loan days without any data.
         storage_period: How much of the calendar one partition of an incrementally kept table
             holds. A merge rewrites only the periods it touches, so large fleets want ``day``.
+        batch_bytes: How much of a backlog a stream takes on in one micro-batch.
     """
 
     run_time: datetime
@@ -49,14 +51,18 @@ class Settings:
     air_root: str = "sensors/AIR UNITS"
     track_root: str = "sensors/TRACK UNITS"
     daily_type: str = "dailies"
+    export_types: tuple[str, ...] = EXPORT_TYPES
     all_loan_days: bool = False
     storage_period: str = "month"
+    batch_bytes: int = 4 << 30
 
     def __post_init__(self) -> None:
         if self.run_time.tzinfo is not None:
             raise ValueError("run_time is wall time in the study's zone and takes no tzinfo")
         if self.send_date is not None and self.batch_name is None:
             raise ValueError("send_date needs the batch_name that it belongs to")
+        if not self.export_types or not all(name.isidentifier() for name in self.export_types):
+            raise ValueError("export_types must be one or more plain words")
         if self.storage_period not in STORAGE_PERIODS:
             raise ValueError(f"storage_period must be one of {', '.join(STORAGE_PERIODS)}")
 

@@ -30,6 +30,17 @@ class Outputs:
     def export_snapshots(self, export_type: str) -> History:
         return History(self.spark, self.path(f"exports/{export_type}"))
 
+    def export_csv_snapshots(self, export_type: str) -> History:
+        return History(self.spark, self.path(f"exports_csv/{export_type}"), file_format="csv")
+
+    @property
+    def daily_measures(self) -> History:
+        return History(self.spark, self.path("daily_measures"), schemas.DAILY_MEASURES)
+
+    @property
+    def rejected_readings(self) -> History:
+        return History(self.spark, self.path("quarantine/readings"), schemas.REJECTED_READINGS)
+
     def rejected_files(self, selection: str) -> History:
         path = self.path(f"quarantine/files/{selection}")
         return History(self.spark, path, schemas.REJECTED_FILES)

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
-from kitwatch.functions.times import local_date
+from kitwatch.functions.times import DAY, in_calendar
 from kitwatch.operators import exports, samples, wearables
-from kitwatch.operators.frames import join_same
+from kitwatch.operators.frames import join_by_hash, join_same
 from kitwatch.operators.sessions import SESSION_GAP_SECONDS, day_spans, merge_spans
-from kitwatch.runtime import materialize, run_together, spread, stage
+from kitwatch.runtime import Scratch, materialize, run_together, spread
 from kitwatch.schemas import (
     DAILY_SUMMARIES,
     DATE,
@@ -30,6 +30,7 @@ from kitwatch.study import Study
 DIGESTED_SUMMARIES = StructType([*DAILY_SUMMARIES, StructField("digest", BinaryType())])
 TOKEN_DATES = layout(token=TEXT, date=DATE)
 SEEN_INSTANTS = layout(token=TEXT, date=DATE, instants=ArrayType(LONG))
+SEEN_BLOCKS = StructType([*SEEN_INSTANTS, StructField("block", LONG)])
 SESSIONS = layout(token=TEXT, first_epoch=LONG, last_epoch=LONG, samples=LONG, end_date=DATE)
 
 
@@ -46,15 +47,21 @@ class _ExportJob(StreamJob):
         return exports.daily_files(stream, self.settings)
 
     def apply(self, rows: DataFrame, increment: int) -> None:
-        run_together(
-            self.spark,
-            lambda: self._apply_records(exports.daily_records(spread(rows)), increment),
-            lambda: self.rejected_files.append(exports.rejected_files(rows), increment),
-        )
+        with Scratch(self.spark) as scratch:
+            parsed = scratch.stage(self._needed(exports.parse_dailies(spread(rows))))
+            run_together(
+                self.spark,
+                lambda: self._apply_records(exports.accepted(parsed), increment),
+                lambda: self.rejected_files.append(exports.rejected_files(parsed), increment),
+            )
+
+    @abstractmethod
+    def _needed(self, parsed: DataFrame) -> DataFrame:
+        """What the job uses of a micro-batch's parsed records."""
 
     @abstractmethod
     def _apply_records(self, records: DataFrame, increment: int) -> None:
-        """Update the stored tables with a micro-batch's records, repeats included."""
+        """Update the stored tables with a micro-batch's records."""
 
 
 class DailyExports(_ExportJob):
@@ -69,40 +76,64 @@ class DailyExports(_ExportJob):
     def result(self) -> DataFrame:
         return self._records.read().drop("digest")
 
+    def _needed(self, parsed: DataFrame) -> DataFrame:
+        return exports.without_repeats(parsed)
+
     def _apply_records(self, records: DataFrame, increment: int) -> None:
         # Stored records are recognised by their digest, so their text isn't read again.
-        digest = F.unhex(F.sha2(F.concat_ws("\n", *exports.PAYLOAD), 256))
-        new = self._records.draft(records.distinct().withColumn("digest", digest))
-        if shared := new.periods.keys() & self._records.periods():
-            identity = (*exports.LINEAGE, "digest")
-            stored = self._records.read(shared).select(*identity)
-            new = self._records.draft(join_same(new.rows, stored, identity, "left_anti"))
-        self._records.publish(new, increment)
+        identity = (*exports.LINEAGE, "digest")
+        stored = self._records.read_dates_of(records).select(*identity)
+        self._records.append(join_same(records, stored, identity, "left_anti"), increment)
 
 
-class _SampleJob(_ExportJob):
-    """Passes on each instant when it first arrives; bad maps go to ``rejected_summaries``."""
+class _SummaryJob(_ExportJob):
+    """Works on samples, and keeps the summaries with any it can't use in ``rejected_summaries``."""
+
+    needs_dates = True
 
     def __init__(self, study: Study) -> None:
         super().__init__(study)
         self.rejected_summaries = self.table("rejected_summaries", REJECTED_SUMMARIES)
-        self._seen = self.table("seen_instants", SEEN_INSTANTS, by="date")
+
+    def _needed(self, parsed: DataFrame) -> DataFrame:
+        return exports.as_summaries(parsed)
 
     def _apply_records(self, records: DataFrame, increment: int) -> None:
-        summaries = stage(exports.as_summaries(records))
-        rejected = samples.rejected_summaries(summaries)
-        fresh, _ = run_together(
+        zone = self.settings.zone if self.needs_dates else None
+        rejected = samples.rejected_summaries(records, zone)
+        run_together(
             self.spark,
-            lambda: self._unseen(samples.sample_days(summaries, self.settings.zone)),
+            lambda: self._apply_summaries(records, increment),
             lambda: self.rejected_summaries.append(rejected, increment),
         )
+
+    @abstractmethod
+    def _apply_summaries(self, summaries: DataFrame, increment: int) -> None:
+        """Update the stored tables with a micro-batch's summaries, repeats included."""
+
+
+class _SampleJob(_SummaryJob):
+    """Passes on each instant when it first arrives."""
+
+    seen_layout = SEEN_INSTANTS
+    day_key = ("token", "date")
+
+    def __init__(self, study: Study) -> None:
+        super().__init__(study)
+        self._seen = self.table("seen_instants", self.seen_layout, by="date")
+
+    def _days(self, summaries: DataFrame) -> DataFrame:
+        return samples.sample_days(summaries, self.settings.zone)
+
+    def _apply_summaries(self, summaries: DataFrame, increment: int) -> None:
+        fresh = self._unseen(self._days(summaries))
         if fresh.periods:
             # Instants are recorded last, so a retry finds the same ones new as the first attempt.
             self._apply_days(fresh.rows, increment)
             self._seen.publish(fresh, increment)
 
     def _unseen(self, days: DataFrame) -> Draft:
-        arrived, key = self._seen.draft(days), ["token", "date"]
+        arrived, key = self._seen.draft(days), list(self.day_key)
         shared = arrived.periods.keys() & self._seen.periods()
         if not shared:
             return arrived
@@ -115,7 +146,7 @@ class _SampleJob(_ExportJob):
         )
         return self._seen.draft(
             arrived.rows.join(seen, key, "left")
-            .selectExpr(*key, "coalesce(array_except(instants, seen), instants) AS instants")
+            .withColumn("instants", F.expr("coalesce(array_except(instants, seen), instants)"))
             .where("size(instants) > 0")
         )
 
@@ -150,31 +181,64 @@ def _add_measurements(counts: DataFrame) -> DataFrame:
 
 
 class WearSessions(_SampleJob):
-    """Keeps the periods of wear. Late samples extend sessions, or merge them into one."""
+    """Keeps the periods of wear. Late samples extend sessions, or merge them into one.
+
+    Dates only say where rows are stored, so instants beyond any calendar give sessions too.
+    """
 
     name = "wear_sessions"
+    needs_dates = False
+    seen_layout = SEEN_BLOCKS
+    day_key = ("token", "block")
 
     def __init__(self, study: Study, gap: int = SESSION_GAP_SECONDS) -> None:
         super().__init__(study)
-        self._sessions = self.table("sessions", SESSIONS, by="end_date")
+        self.sessions = self.table("sessions", SESSIONS, by="end_date")
         self._gap = gap
 
     def result(self) -> DataFrame:
-        return self._sessions.read().drop("end_date")
+        return self.sessions.read().drop("end_date")
+
+    def _days(self, summaries: DataFrame) -> DataFrame:
+        blocks = samples.sample_blocks(summaries)
+        return blocks.withColumn("date", _storage_date(F.col("block")))
 
     def _apply_days(self, days: DataFrame, increment: int) -> None:
-        zone, table = self.settings.zone, self._sessions
-        # Sessions are stored by their end, and one that ended more than a gap before the earliest
-        # new sample can't change.
-        reach = local_date(F.min(F.col("instants")[0]) - self._gap, zone)
-        periods = table.periods_from(days.select(reach.cast("string")).first()[0])
-        spans = table.read(periods).drop("end_date").unionByName(day_spans(days, self._gap))
-        merged = merge_spans(spans, self._gap)
-        dated = merged.withColumn("end_date", local_date(F.col("last_epoch"), zone))
-        table.publish(table.draft(dated), increment, replacing=periods)
-
-
-class SampledDates(_ExportJob):
+        spans = day_spans(days, self._gap)
+        reach = spans.groupBy("token").agg(
+            F.try_subtract(F.min("first_epoch"), F.lit(self._gap)).alias("since"),
+            F.try_add(F.max("last_epoch"), F.lit(self._gap)).alias("until"),
+        )
+        touched = (
+            join_by_hash(self.sessions.read(self._periods_in_reach(days)), reach, ["token"])
+            .where("(last_epoch < since OR first_epoch > until) IS NOT TRUE")
+            .select(spans.columns)
+        )
+        # Old sessions are taken back by their negatives. Those that stay as they were cancel out,
+        # and their periods aren't rewritten.
+        changes = (
+            merge_spans(touched.union(spans), self._gap)
+            .union(touched.withColumn("samples", -F.col("samples")))
+            .withColumn("end_date", _storage_date(F.expr(f"last_epoch div {DAY}")))
+        )
+        self.sessions.merge(_net_sessions(changes), _net_sessions, increment)
+
+    def _periods_in_reach(self, days: DataFrame) -> list[str]:
+        """Sessions are stored by their end; one that ended before all new samples can't change."""
+        earliest = _storage_date(F.min("block") - self._gap // DAY - 1).cast("string")
+        return self.sessions.periods_from(days.select(earliest).first()[0] or "")
+
+
+def _storage_date(block: Column) -> Column:
+    return F.when(in_calendar(block * float(DAY), "UTC"), F.date_from_unix_date(block.cast("int")))
+
+
+def _net_sessions(sessions: DataFrame) -> DataFrame:
+    totals = sessions.groupBy("token", "first_epoch", "last_epoch", "end_date")
+    return totals.agg(F.expr("sum(samples) AS samples")).where("samples != 0")
+
+
+class SampledDates(_SummaryJob):
     """Keeps the local dates on which each token has a sample."""
 
     name = "sampled_dates"
@@ -186,6 +250,6 @@ class SampledDates(_ExportJob):
     def result(self) -> DataFrame:
         return self._dates.read()
 
-    def _apply_records(self, records: DataFrame, increment: int) -> None:
-        dates = samples.token_dates(exports.as_summaries(records), self.settings.zone)
+    def _apply_summaries(self, summaries: DataFrame, increment: int) -> None:
+        dates = samples.token_dates(summaries, self.settings.zone)
         self._dates.merge(dates, lambda rows: rows.distinct(), increment)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kitwatch.operators import exports, inventory, loans, roster, samples, snapshots, wearables
 from kitwatch.operators.delivery import mark_loan_days
 from kitwatch.operators.report import sampled_dates
-from kitwatch.runtime import materialize, run_together, scratch_folder, spread
+from kitwatch.runtime import materialize, prepare_session, run_together, scratch_folder, spread
 from kitwatch.settings import Settings
 from kitwatch.sources.inputs import Inputs
 from kitwatch.sources.outputs import Outputs
@@ -25,6 +25,8 @@ class Study:
     A table is taken from ``tables`` if it is given there, and otherwise found as ``Inputs``
     describes. A published ``roster`` stands in for the enrolment and its lookups, and a published
     ``hourly_coverage`` for the wearable snapshots that the report would otherwise read.
+
+    Making a study puts ``runtime.REQUIRED_CONF`` into the session.
     """
 
     def __init__(
@@ -34,7 +36,7 @@ class Study:
         settings: Settings,
         **tables: DataFrame,
     ) -> None:
-        self.spark = spark
+        self.spark = prepare_session(spark)
         self.outputs = Outputs(spark, settings.output_root or scratch_folder(spark, "outputs"))
         self.settings = replace(settings, output_root=self.outputs.root)
         self._folder = folder
@@ -133,13 +135,13 @@ class Study:
 
     @cached_property
     def daily_files(self) -> DataFrame:
-        return self._export_files(lambda files: exports.daily_files(files, self.settings))
+        return self.export_files(lambda files: exports.daily_files(files, self.settings))
 
     @cached_property
     def typed_files(self) -> DataFrame:
-        return self._export_files(exports.typed_files)
+        return self.export_files(lambda files: exports.typed_files(files, self.settings))
 
-    def _export_files(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def export_files(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The exports that ``choose`` picks by their paths; in a tree, no others are opened."""
         if root := self.inputs.raw_folder("export_files"):
             return with_bodies(choose(list_tree(self.spark, root, self.settings.zone)), root)

@@ -5,8 +5,11 @@ from __future__ import annotations
 import json
 from dataclasses import replace
 
+import pyarrow.parquet as pq
+
 from kitwatch.jobs import consolidation, upserts
 from kitwatch.operators import exports, samples
+from kitwatch.operators.export_audits import field_drift
 from kitwatch.plans.panel import PANEL
 from kitwatch.schemas import DAILY_SUMMARIES
 from tests.support import csv_lines, daily_record, export, january, rows
@@ -60,7 +63,7 @@ def test_each_type_gets_a_column_per_field(make_study):
         export(DAY, "[{}][{}]", "sleep"),
     ]
     study = make_study(export_files=files)
-    records = consolidation.consolidate_types(study)
+    consolidation.consolidate_types(study)
 
     stress = study.outputs.export_snapshots("stress").read(TODAY)
     assert stress.columns == ["A", "a_", "file_name_", "x.y", "file_name", "file_date"]
@@ -72,9 +75,55 @@ def test_each_type_gets_a_column_per_field(make_study):
     assert study.outputs.export_snapshots("epoch").read(TODAY).isEmpty()
     assert rows(study.outputs.rejected_files("all_types").read(TODAY), "body") == [("[{}][{}]",)]
 
-    narrow = consolidation.column_per_field(records, max_columns=1)
-    assert narrow.columns[:2] == ["x.y", "other_fields"]
-    assert sum(len(row.other_fields) for row in narrow.collect()) == 3
+
+def test_no_field_is_too_rare_for_a_column(make_study):
+    records = [{f"field{n}": n for n in range(start, 2005, 5)} for start in range(5)]
+    settings = replace(PANEL, export_types=("stress",))
+    study = make_study(settings, export_files=[export(DAY, records, "stress")])
+    consolidation.consolidate_types(study)
+
+    stored = pq.read_table(study.outputs.export_snapshots("stress").path(TODAY), partitioning=None)
+    assert stored.num_columns == 2005 + len(exports.LINEAGE)
+    assert all(stored[f"field{n}"].drop_null().to_pylist() == [str(n)] for n in range(2005))
+
+
+def test_numbers_keep_their_digits_and_are_compared_by_value(make_study):
+    alike = [["0.0001", "1e-4", "10.0E-5"], ["-0.0", "0.0", "0e9"], ["[1.50]", "[15e-1]"]]
+    apart = ["9007199254740993.0", "9007199254740992.0", "1" * 45, "1" * 44 + "2"]
+    apart += ["1e400", '"1e-4"']
+    values = [*apart, *(value for group in alike for value in group)]
+    body = "[" + ",".join(f'{{"n": {value} }}' for value in values) + "]"
+    study = make_study(export_files=[export(DAY, body, "dailies_stress")])
+
+    expected = sorted((f'{{"n":{value}}}',) for value in [*apart, *(group[0] for group in alike)])
+    records = exports.typed_records(study.typed_files)
+    assert rows(records, "record") == expected
+    assert rows(exports.daily_summaries(study.daily_files), "other_fields") == expected
+    kinds = rows(field_drift(records), "json_type", "records")
+    assert kinds == [("array", 1), ("number", 7), ("string", 1)]
+
+
+def test_csv_snapshots_have_exact_headers_and_only_the_chosen_types_and_dates(make_study):
+    body = '[{"a":1e400,"A":{"b":[2.50]},"":"x;\\"y","file_name":"own","on":true,"no":null,"e":""}]'
+    files = [export(DAY, body, "stress_sleep"), export(january(22), [{"early": 1}], "stress")]
+    settings = replace(PANEL, start_date=DAY, export_types=("stress", "epoch"))
+    study = make_study(settings, export_files=files)
+    widths = consolidation.publish_csv_exports(study)
+
+    snapshots = {n: study.outputs.export_csv_snapshots(n) for n in ("stress", "epoch", "sleep")}
+    assert csv_lines(snapshots["stress"].path(TODAY)) == [
+        ["", "A", "a", "e", "no", "on", "file_name", "file_date"],
+        ['x;"y', '{"b":[2.50]}', "1e400", "", "", "true", "stress_sleep.json", "2026-01-23"],
+    ]
+    assert csv_lines(snapshots["epoch"].path(TODAY)) == [["file_name", "file_date"]]
+    assert snapshots["sleep"].dates() == []
+    assert rows(consolidation.describe_csv_exports(study, widths))[1:6] == [
+        ("epoch", "file_name", 0, 0, 0, 0, None),
+        ("stress", "", 1, 1, 0, 1, 'x;"y'),
+        ("stress", "A", 1, 1, 1, 0, None),
+        ("stress", "a", 1, 1, 0, 1, "1e400"),
+        ("stress", "e", 1, 0, 0, 0, None),
+    ]
 
 
 def test_a_shorter_resend_does_not_replace_the_fuller_summary(make_study):
@@ -93,7 +142,8 @@ def test_a_start_beyond_any_calendar_is_set_aside_instead_of_stopping_the_run(ma
     summaries = exports.as_summaries(exports.daily_records(files))
 
     assert rows(samples.token_dates(summaries, PANEL.zone)) == [("tA", DAY)]
-    assert rows(samples.rejected_summaries(summaries), "reason") == [("no_start",)] * 2
+    reasons = [rows(samples.rejected_summaries(summaries, z), "reason") for z in (PANEL.zone, None)]
+    assert reasons == [[("beyond_calendar",)] * 2, [("overflow",)]]
 
 
 def test_screening_quarantines_rejected_bodies_unchanged(make_study):

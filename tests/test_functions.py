@@ -124,13 +124,15 @@ def test_an_offset_written_twice_keeps_its_greatest_reading(spark):
 
 def _record_texts(body):
     records = json_records.parse_records(json_records.repair_body(body))
-    return F.transform(records, lambda r: json_records.record_text(json_records.object_entries(r)))
+    fields = F.transform(records, json_records.object_entries)
+    return F.transform(F.transform(fields, json_records.rendered_record), json_records.as_written)
 
 
 def test_a_body_is_taken_whole_or_not_at_all(spark):
     counts = {' [{"a":1},{"a":2}]\n': 2, '{"a":1},{"a":2}[]\n': 2, "[]": 0, '{"a":"[]"}]': 1}
     rejected = [None, "", "{}", "[1]", "[null]", "[[]]", '["{}"]', "[{}][{}]", "[{}],[{}]", "[{}]x"]
     rejected += ['{"a":1}{"a":2}[]', '[{"a":1},{"a"', "[{'a':1}]", '[{"a":NaN}]', "[{},]", "[{}]]"]
+    rejected += ['[{1.5:2}]', '[{"a":01.5}]', '[{"a":1.}]', '[{"a":.5}]', '[{"a":1-2.5}]', "[1.5]"]
     expected = {**counts, **dict.fromkeys(rejected)}
     check(spark, lambda body: json_records.count_records(json_records.repair_body(body)), expected)
     check(spark, lambda body: F.array_size(_record_texts(body)), expected)
@@ -139,7 +141,9 @@ def test_a_body_is_taken_whole_or_not_at_all(spark):
 _scalars = (
     st.none()
     | st.booleans()
-    | st.integers(-(2**63), 2**63 - 1)
+    | st.integers(-(10**45), 10**45)
+    | st.floats(allow_nan=False, allow_infinity=False)
+    | st.sampled_from(["\x01", "\x011.5", '"\x012', "\\u0001"])
     | st.sampled_from([60.0, 0.5, -1.25, 1e22, "60.0", '"[]', "\\"])
     | st.text(max_size=6)
 )

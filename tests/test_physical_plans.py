@@ -102,3 +102,11 @@ def test_a_crowded_key_is_split_when_rows_meet_their_aggregate(spark, plan_of):
     joined = join_by_hash(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_day_that_is_resent_without_end_is_shared_by_many_tasks(study, plan_of):
+    plan = plan_of(study.sample_days)
+    first, second = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert (first.count("#"), second.count("#")) == (3, 2)
+    assert plan.count("partial_collect_set") == 2 and "Join" not in plan
+    assert plan.count("ReadSchema") == 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -113,6 +114,8 @@ def test_a_failed_stage_stops_the_morning_and_a_restart_completes_it(
     with caplog.at_level(logging.INFO, "kitwatch"):
         run_morning(study)
     assert "report for 2026-01-26 finished" in caplog.text
+    with pytest.raises(wearables.StaleHandoffError, match="2026-01-26"):
+        wearables.read_handoff(study.with_settings(run_time=PANEL.run_time))
     assert matrix_of(study) == MATRIX
     assert outputs.daily_snapshots("dailies").read_all().count() == len(WORN)
     assert rows(outputs.rejected_files("dailies").read(today), "body") == [('[{"cut off',)]
@@ -194,3 +197,11 @@ def test_repeats_row_order_and_partitioning_make_no_difference(make_study):
     study = make_study(MONDAY, **{**STUDY, **tables})
     jobs.publish_report(study.with_tables(**{n: study.table(n).repartition(5) for n in tables}))
     assert matrix_of(study) == MATRIX
+
+
+def test_each_matrix_reads_only_the_partition_of_its_batch(make_study, monkeypatch, capsys):
+    written = []
+    monkeypatch.setattr(jobs, "write_table", lambda matrix, *_: written.append(matrix))
+    jobs.publish_report(make_study(MONDAY, **STUDY))
+    written[0].explain("formatted")
+    assert re.search(r"PartitionFilters: .*batch#\d+ = \w+", capsys.readouterr().out)

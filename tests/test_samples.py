@@ -12,17 +12,17 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
-from kitwatch.operators import samples, sketches
+from kitwatch.operators import sketches
 from kitwatch.operators.sessions import wear_sessions
 from kitwatch.plans.panel import PANEL
 from tests.support import ZONE, january, midnight, rows, summary
 
 
 def _series() -> list[tuple[str, date, dict]]:
-    """One token resends a day far more often than is merged whole; some series leave their day."""
+    """One token resends a day over and over; some series leave their day."""
     chance = random.Random(3)
     days = [date(2025, 3, 30), date(2025, 10, 26), january(23), january(24)]
-    owners = [("tFlood", days[1])] * 3 * samples.PACKED_SERIES
+    owners = [("tFlood", days[1])] * 96
     owners += [(chance.choice(["tA", "tB", "tFlood"]), chance.choice(days)) for _ in range(30)]
     series = [("tLone", january(1), {"5": 60})]
     for token, day in owners:

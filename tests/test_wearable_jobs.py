@@ -7,10 +7,20 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from kitwatch.jobs import wearables as jobs
-from kitwatch.operators import report, samples, wearables
+from kitwatch.operators import report, wearables
 from kitwatch.plans.panel import PANEL
 from kitwatch.schemas import HOURLY_COVERAGE
-from tests.support import ZONE, csv_lines, enrol, january, midnight, rows, summary
+from tests.support import (
+    ZONE,
+    csv_lines,
+    daily_record,
+    enrol,
+    export,
+    january,
+    midnight,
+    rows,
+    summary,
+)
 
 DAY = january(23)
 WEARER = {
@@ -63,10 +73,31 @@ def test_typed_snapshots_hold_maps_and_can_be_read_one_by_one(spark, make_study)
 
 
 def test_the_days_of_very_many_tokens_of_one_participant_are_united(make_study):
-    tokens = [f"t{number}" for number in range(samples.PACKED_SERIES + 8)]
+    tokens = [f"t{number}" for number in range(40)]
     study = make_study(
         **{**WEARER, "wearable_accounts": [("L1", token) for token in tokens]},
         snapshot_rows=[summary(t, DAY, {"0": 60, str(1800 * n): 60}) for n, t in enumerate(tokens)],
     )
     coverage = wearables.day_coverage(study.holders, study.sample_days, ZONE)
     assert rows(coverage) == [("001", DAY, 24, 20, 20 / 24, 86_400 - 39 * 1800)]
+
+
+def test_measures_that_cannot_be_used_are_quarantined_with_their_reason(make_study):
+    millis = {"startTimeInSeconds": 1000 * midnight(DAY)}
+    weighing = {"userAccessToken": "tA", "weightGrams": 70_000, **millis}
+    files = [
+        export(DAY, [daily_record("tA", DAY, {"0": 60}, steps=7, **millis)]),
+        export(DAY, [daily_record("tA", DAY, None, stressByOffset={"x": 1})], "stress"),
+        export(DAY, [weighing], "bodycomposition"),
+        export(DAY, "[{", "sleep_stress"),
+    ]
+    study = make_study(**WEARER, export_files=files)
+    assert rows(jobs.publish_measures(study)) == [("001", "tA", "steps", DAY, 1, 7, 7, 7.0)]
+
+    outputs, today = study.outputs, PANEL.run_date
+    assert rows(outputs.rejected_readings.read(today), "measure", "reason", "samples") == [
+        ("heart_rate", "beyond_calendar", '{"0":60}'),
+        ("stress", "bad_map", '{"x":1}'),
+        ("weight", "beyond_calendar", "70000"),
+    ]
+    assert rows(outputs.rejected_files("measures").read(today), "body") == [("[{",)]
