@@ -16,7 +16,7 @@ from kitwatch.jobs.morning import run_morning
 from kitwatch.jobs.roster import publish_rosters
 from kitwatch.plans import catalogue
 from kitwatch.runtime import session_builder
-from kitwatch.schemas import SENSOR_TYPES
+from kitwatch.schemas import EXPORT_TYPES, SENSOR_TYPES
 from kitwatch.settings import STORAGE_PERIODS, Settings
 from kitwatch.sources.tables import format_of, write_table
 from kitwatch.streaming.alerts import SilenceAlerts
@@ -32,7 +32,9 @@ BATCH_JOBS: dict[str, Callable[[Study], object]] = {
     "roster": publish_rosters,
     "consolidate": consolidation.consolidate_dailies,
     "consolidate-types": consolidation.consolidate_types,
-    "csv-snapshot": consolidation.publish_csv_snapshot,
+    "csv-snapshot": consolidation.publish_csv_exports,
+    "csv-summaries": consolidation.publish_csv_snapshot,
+    "measures": wearables.publish_measures,
     "wearables": wearables.publish_statistics,
     "merge-listing": upserts.merge_listing,
     "merge-exports": upserts.merge_exports,
@@ -69,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _report(study: Study, options: argparse.Namespace) -> None:
-    """Publish each batch's matrix, from the latest hand-off unless another one is given."""
+    """Publish each batch's matrix, from the run date's hand-off unless another one is given."""
     is_given = study.inputs.is_given("hourly_coverage")
     report.publish_report(study, None if is_given else wearables.read_handoff(study))
 
@@ -82,7 +84,7 @@ def _backfill(study: Study, options: argparse.Namespace) -> None:
 def _stream(study: Study, options: argparse.Namespace) -> None:
     """Bring a streaming job up to date with what has arrived since its last run."""
     job = STREAM_JOBS[options.name](study)
-    job.catch_up(input_stream(study, job.reads))
+    job.catch_up(input_stream(study, job.reads, job.in_order))
     if isinstance(job, SilenceAlerts):
         job.advance_clock(study.settings.run_time)
     _deliver(job.result(), options.save)
@@ -112,6 +114,9 @@ def _settings(options: argparse.Namespace) -> Settings:
     given.setdefault("run_time", now.replace(tzinfo=None, microsecond=0))
     given["locations"] = dict(given.get("locations", ()))
     given["sensor_types"] = tuple(given.get("sensor_types", SENSOR_TYPES))
+    all_types = (given.get("daily_type", Settings.daily_type), *EXPORT_TYPES)
+    by_default = all_types if options.command == "csv-snapshot" else EXPORT_TYPES
+    given["export_types"] = tuple(given.get("export_types", by_default))
     return Settings(**given)
 
 
@@ -155,7 +160,7 @@ def _add_study_options(parser: argparse.ArgumentParser, publishes: bool) -> None
         help="an input table that lies elsewhere",
     )
     add("--run-time", type=datetime.fromisoformat, help="local time of the run (default: now)")
-    add("--start-date", type=day, help="ignore daily exports dated earlier")
+    add("--start-date", type=day, help="ignore exports dated earlier")
     add("--training-end", type=day, help="forecasts learn from the days before this one")
     add("--batch", dest="batch_name", help="limit the run to one batch")
     add("--send-date", type=day, help="the day on which that batch's kits went out")
@@ -164,6 +169,8 @@ def _add_study_options(parser: argparse.ArgumentParser, publishes: bool) -> None
     add("--air-root", help=f"where air sensors upload (default: {Settings.air_root})")
     add("--track-root", help=f"where trackers upload (default: {Settings.track_root})")
     add("--daily-type", help=f"what marks daily summaries (default: {Settings.daily_type})")
+    add("--export-types", nargs="+", metavar="TYPE", help="the types to publish (default: all)")
+    add("--batch-bytes", type=int, help="how much of a backlog a stream takes on at a time")
     add("--all-loan-days", action="store_true", help="give days without any data a column too")
     add("--storage-period", choices=STORAGE_PERIODS, help="how incremental tables are split")
 

@@ -32,7 +32,7 @@ def _new_study(spark: SparkSession, folder: str, settings: Settings) -> Study:
 
 
 def _replayed(job: StreamJob, study: Study) -> DataFrame:
-    for stream in replay(study.table(job.reads)):
+    for stream in replay(study.table(job.reads), study.settings.batch_bytes, job.in_order):
         job.catch_up(stream)
     return job.result()
 
@@ -86,8 +86,8 @@ def stream_paired_days(spark: SparkSession, folder: str, settings: Settings = PA
     """The days whose portable measurements can be located, because the tracker delivered too."""
     study = _new_study(spark, folder, settings)
     job, listing, path = PairedDays(study), study.table("device_listing"), F.col("file_path")
-    air = replay(listing.where(is_under(path, settings.air_root)))
-    track = replay(listing.where(is_under(path, settings.track_root)))
+    air = replay(listing.where(is_under(path, settings.air_root)), settings.batch_bytes)
+    track = replay(listing.where(is_under(path, settings.track_root)), settings.batch_bytes)
     for air_stream, track_stream in zip(air, track, strict=True):
         job.catch_up(air_stream.unionByName(track_stream))
     return job.result()
@@ -99,7 +99,7 @@ def stream_completeness_report(
     """The full report, republished after each increment of sensor paths and exports."""
     study = _new_study(spark, folder, settings)
     job = IncrementalReport(study)
-    listing = replay(study.table("device_listing"))
-    exports = replay(study.table("export_files"))
+    listing = replay(study.table("device_listing"), settings.batch_bytes)
+    exports = replay(study.table("export_files"), settings.batch_bytes)
     versions = [job.refresh(*streams) for streams in zip(listing, exports, strict=True)]
     return days_as_text(versions[-1])

@@ -31,6 +31,7 @@ class SilenceAlerts(StreamJob):
 
     name = "silence_alerts"
     reads = "device_listing"
+    in_order = True
 
     def __init__(
         self, study: Study, silence: timedelta = timedelta(hours=36), until: datetime = datetime.max

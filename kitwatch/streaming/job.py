@@ -22,10 +22,12 @@ class StreamJob(ABC):
     Attributes:
         name: The folder under ``streams`` that belongs to the job.
         reads: The input table whose rows the job's stream carries.
+        in_order: Whether its micro-batches have to follow each other in ``stored_at`` order.
     """
 
     name: ClassVar[str]
     reads: ClassVar[str]
+    in_order: ClassVar[bool] = False
 
     def __init__(self, study: Study) -> None:
         self.spark = study.spark

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,29 +19,48 @@ from kitwatch.sources.trees import list_tree, with_bodies
 from kitwatch.study import Study
 
 # An archive in time order gives each part only a few files. Small row groups let many tasks share
-# them without a shuffle.
-_ROW_GROUP_BYTES = 2 << 20
+# them without a shuffle, and a limit on their rows lets a micro-batch end between two of them.
+_LANDED_FILES = {"parquet.block.size": 2 << 20, "maxRecordsPerFile": 5_000_000}
 
 
-def arrivals(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
+def arrivals(
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None
+) -> DataFrame:
     """A stream of the Parquet files that appear in a landing folder, at any depth.
 
-    Options such as ``maxBytesPerTrigger`` cut a large backlog into micro-batches.
+    ``batch_bytes`` cuts a backlog into micro-batches of whole files, the oldest first.
     """
-    source = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    source = spark.readStream.schema(schema).options(recursiveFileLookup="true", **limit)
     return source.parquet(folder)
 
 
-def input_stream(study: Study, name: str) -> DataFrame:
-    """A study's ``device_listing`` or ``export_files`` as a stream.
+def input_stream(study: Study, name: str, in_order: bool = False) -> DataFrame:
+    """A study's ``device_listing`` or ``export_files`` as a stream of bounded micro-batches.
 
-    A Parquet table is its own landing folder. Of a tree of raw files, those that are new are landed
-    now; Spark's own file stream would skip empty files and names that start with an underscore.
+    With ``in_order``, whatever is new is first sorted by ``stored_at`` into a queue, so that a
+    backlog may be laid out in any way and can still be cut into batches that follow each other.
+    """
+    spark, schema, folder = study.spark, INPUT_TABLES[name], _landing_folder(study, name)
+    if in_order:
+        queue = study.outputs.path(f"landing/{name}_in_order")
+        Folder(spark, f"{queue}/rows").create()
+        sorter = arrivals(spark, folder, schema).writeStream.foreachBatch(partial(_enqueue, queue))
+        query = sorter.trigger(availableNow=True).start(checkpointLocation=f"{queue}/checkpoint")
+        query.awaitTermination()
+        folder = f"{queue}/rows"
+    return arrivals(spark, folder, schema, study.settings.batch_bytes)
+
+
+def _landing_folder(study: Study, name: str) -> str:
+    """A Parquet table is its own landing folder. Of a tree of raw files, the new ones land now.
+
+    Spark's own file stream would skip empty files and names that start with an underscore.
     """
     spark, schema = study.spark, INPUT_TABLES[name]
     root = study.inputs.raw_folder(name)
     if root is None:
-        return arrivals(spark, study.inputs.locate(name), schema)
+        return study.inputs.locate(name)
     landing = study.outputs.path(f"landing/{name}")
     Folder(spark, landing).create()
     landed = spark.read.schema(schema).parquet(landing)
@@ -47,15 +68,31 @@ def input_stream(study: Study, name: str) -> DataFrame:
     new = listed.join(landed, ["file_path", "stored_at"], "left_anti")
     if "body" in schema.names:
         new = with_bodies(stage(new), root)
-    new.select(schema.names).write.mode("append").parquet(landing)
-    return arrivals(spark, landing, schema)
+    new.select(schema.names).write.mode("append").options(**_LANDED_FILES).parquet(landing)
+    return landing
+
+
+def _enqueue(queue: str, rows: DataFrame, increment: int) -> None:
+    folder, draft = Folder(rows.sparkSession, queue), f"sorted-{uuid.uuid4().hex}"
+    if not folder.has(f"rows/{increment}"):
+        rows.orderBy("stored_at").write.options(**_LANDED_FILES).parquet(f"{queue}/{draft}")
+        _reveal(rows.sparkSession, queue, draft, f"rows/{increment}")
+
+
+def _reveal(spark: SparkSession, root: str, written: str, landed: str) -> None:
+    """Move finished files to where a stream takes them, in the order of their names."""
+    Folder(spark, f"{root}/{written}").stamp_in_order()
+    Folder(spark, root).move(written, landed)
 
 
-def replay(archive: DataFrame, increments: int = 3) -> Iterator[DataFrame]:
+def replay(
+    archive: DataFrame, batch_bytes: int | None = None, in_order: bool = False, increments: int = 3
+) -> Iterator[DataFrame]:
     """Land an existing archive in order of arrival, in parts that span about equally many days.
 
     All parts are written in one pass and then revealed one by one. After each, this yields the
-    stream of what has landed, for a new job to catch up with.
+    stream of what has landed, for a new job to catch up with. With ``in_order``, the micro-batches
+    within a part follow each other too.
     """
     spark = archive.sparkSession
     day = F.col("stored_at").cast("date")
@@ -63,16 +100,17 @@ def replay(archive: DataFrame, increments: int = 3) -> Iterator[DataFrame]:
     days = archive.select(day.alias("day")).distinct()
     starts = days.select(F.percentile_approx("day", shares)).first()[0] or []
     part = sum(((day > cut).cast("int") for cut in starts[1:]), F.lit(0))
+    parts = archive.withColumn("part", part)
+    if in_order:
+        parts = parts.orderBy("part", "stored_at")
     root = scratch_folder(spark, "replay")
-    writer = archive.withColumn("part", part).write.option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer.partitionBy("part").parquet(f"{root}/waiting")
+    parts.write.options(**_LANDED_FILES).partitionBy("part").parquet(f"{root}/waiting")
 
-    folder = Folder(spark, root)
     Folder(spark, f"{root}/landed").create()
     for number in range(increments):
-        if folder.has(f"waiting/part={number}"):
-            folder.move(f"waiting/part={number}", f"landed/{number}")
-        yield arrivals(spark, f"{root}/landed", archive.schema)
+        if Folder(spark, root).has(f"waiting/part={number}"):
+            _reveal(spark, root, f"waiting/part={number}", f"landed/{number}")
+        yield arrivals(spark, f"{root}/landed", archive.schema, batch_bytes)
 
 
 def split_by_arrival(rows: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:

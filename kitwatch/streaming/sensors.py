@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kitwatch.operators.frames import join_by_hash
 from kitwatch.operators.inventory import DEVICE_DAY, device_inventory, uploads
 from kitwatch.operators.loans import join_covering_loans
-from kitwatch.runtime import materialize
+from kitwatch.runtime import Scratch, materialize
 from kitwatch.schemas import DATE, DEVICE, KIT, LOAN, LONG, TEXT, WALL_TIME, layout
 from kitwatch.streaming.job import StreamJob
 from kitwatch.study import Study
@@ -41,25 +41,26 @@ class DeviceDayCounts(StreamJob):
             **dict.fromkeys(self.owner, TEXT), file_date=DATE, files=LONG, first_stored_at=WALL_TIME
         )
         self._counts = self.table("counts", counts, by="file_date")
-        self._seen = self.table("seen_files", SEEN_FILES, by="file_date")
+        self.seen_files = self.table("seen_files", SEEN_FILES, by="file_date")
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
     def apply(self, rows: DataFrame, increment: int) -> None:
-        files = device_inventory(rows, self.settings)
-        arrived = self._seen.draft(files.where("file_date IS NOT NULL"))
-        # Paths compress so well that their stored size would make Spark broadcast far too many.
-        seen = self._seen.read(arrived.periods).hint("merge")
-        known = join_by_hash(arrived.rows, seen, ["file_path"], "left_semi")
-        # A known path adds no file, but it may turn out to have been stored earlier.
-        weighted = arrived.rows.withColumn("files", F.lit(1)).unionByName(
-            known.withColumn("files", F.lit(-1))
-        )
-        gains = self._per_owner(_add_counts(DEVICE, weighted))
+        files = device_inventory(rows, self.settings).where("file_date IS NOT NULL")
+        with Scratch(self.spark) as scratch:
+            arrived = scratch.stage(files.select(SEEN_FILES.names))
+            # Paths compress so well that their stored size would make Spark broadcast far too many.
+            seen = self.seen_files.read_dates_of(arrived).hint("merge")
+            new = self.seen_files.draft(join_by_hash(arrived, seen, ["file_path"], "left_anti"))
+            # A known path adds no file, but it may turn out to have been stored earlier.
+            weighted = arrived.withColumn("files", F.lit(0)).unionByName(
+                new.rows.withColumn("files", F.lit(1))
+            )
+            gains = self._per_owner(_add_counts(DEVICE, weighted))
+            self._counts.merge(gains, partial(_add_counts, self.owner), increment)
         # Paths are recorded last, so that a retry finds the same ones new as the first attempt.
-        self._counts.merge(gains, partial(_add_counts, self.owner), increment)
-        self._seen.publish(arrived, increment)
+        self.seen_files.publish(new, increment)
 
     def _per_owner(self, device_days: DataFrame) -> DataFrame:
         return device_days

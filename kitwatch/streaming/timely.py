@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +20,7 @@ SET_ASIDE = layout(
     file_path=TEXT, family=TEXT, imei=TEXT, file_date=DATE, size_bytes=LONG, stored_at=WALL_TIME
 )
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class TimelyDeviceDays(StreamJob):
@@ -28,11 +30,13 @@ class TimelyDeviceDays(StreamJob):
     the watermark, so a wrong folder date can't close a day early. Spark forgets a day's paths once
     the watermark passes it. The stream must be in ``stored_at`` order.
 
-    ``state_partitions`` is fixed by the first start and defaults to the cluster's cores.
+    The paths of open days are kept in RocksDB, off the heap. ``state_partitions`` is fixed by the
+    first start and defaults to the cluster's cores.
     """
 
     name = "timely_device_days"
     reads = "device_listing"
+    in_order = True
 
     def __init__(
         self, study: Study, lateness_days: int = 3, state_partitions: int | None = None
@@ -86,12 +90,15 @@ class TimelyDeviceDays(StreamJob):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         # A query copies the session's settings when it starts, so they can be restored at once.
         conf = stream.sparkSession.conf
-        previous = conf.get(_SHUFFLE_PARTITIONS)
-        conf.set(_SHUFFLE_PARTITIONS, self._state_partitions)
-        try:
+        own = {
+            "spark.sql.shuffle.partitions": self._state_partitions,
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        }
+        with ExitStack() as restore:
+            for name, value in own.items():
+                restore.callback(conf.set, name, conf.get(name))
+                conf.set(name, value)
             return super().start(stream, every)
-        finally:
-            conf.set(_SHUFFLE_PARTITIONS, previous)
 
     def catch_up(self, stream: DataFrame) -> None:
         """As for any job, but fail if timely rows came only after their day had been closed."""

@@ -57,6 +57,14 @@ def test_roster_then_morning(run, tmp_path):
     assert csv_lines(tmp_path / "out/reports/batch=january")[1:] == MATRIX
 
 
+def test_csv_snapshots_follow_the_chosen_types_and_start_date(run, tmp_path):
+    stored = tmp_path / "out/exports_csv/dailies/snapshot_date=2026-01-26"
+    run("csv-snapshot", "--export-types", "dailies")
+    assert [line[0] for line in csv_lines(stored)] == ["calendarDate", "2026-01-23"]
+    run("csv-snapshot", "--export-types", "dailies", "--start-date", "2026-01-25")
+    assert csv_lines(stored) == [["file_name", "file_date"]]
+
+
 def test_refresh_picks_up_new_files_and_a_corrected_roster(run, tmp_path):
     run("refresh")
     assert csv_lines(tmp_path / "out/reports/batch=january")[1:] == MATRIX

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 import uuid
-from datetime import datetime, time, timedelta
+from dataclasses import replace
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,10 +18,10 @@ from kitwatch.plans.panel import PANEL
 from kitwatch.schemas import INPUT_TABLES
 from kitwatch.sources.store import Folder
 from kitwatch.streaming.alerts import SilenceAlerts
-from kitwatch.streaming.landing import arrivals, replay
-from kitwatch.streaming.sensors import LoanDayCounts, PairedDays
+from kitwatch.streaming.landing import arrivals, input_stream, replay
+from kitwatch.streaming.sensors import DeviceDayCounts, LoanDayCounts, PairedDays
 from kitwatch.streaming.timely import TimelyDeviceDays
-from kitwatch.streaming.wearables import DailyExports, HourlyCoverage, WearSessions
+from kitwatch.streaming.wearables import DailyExports, HourlyCoverage, SampledDates, WearSessions
 from tests import awkward_study
 from tests.support import (
     arrow_table,
@@ -34,6 +35,7 @@ from tests.support import (
     midnight,
     rows,
     upload,
+    write_study,
 )
 
 
@@ -103,6 +105,66 @@ def test_a_late_sample_merges_two_stored_sessions(make_study, tmp_path):
     assert deliver("late", {"0": 60, "1800": 61}) == [(-1800, 1800, 3)]
 
 
+def test_a_late_sample_rewrites_only_the_month_that_it_changes(make_study, tmp_path):
+    job, days = WearSessions(make_study()), [date(2025, month, 9) for month in (4, 5, 6)]
+    records = [daily_record(token, day, {"0": 60}) for token in ("tA", "tB") for day in days]
+    job.catch_up(land(job, tmp_path / "in", [export(january(1), records)]))
+    before = set(job.sessions.folders_in_use())
+    late = export(january(2), [daily_record("tA", days[0], {"60": 60})])
+    job.catch_up(land(job, tmp_path / "in", [late]))
+
+    assert [gone[-10:] for gone in before - set(job.sessions.folders_in_use())] == ["2025-04-01"]
+    assert rows(job.result(), "samples") == [(1,)] * 5 + [(2,)]
+
+
+def test_a_start_in_milliseconds_gives_a_session_but_no_date(make_study, tmp_path):
+    start = 1000 * midnight(january(1))
+    sessions, dates = WearSessions(make_study()), SampledDates(make_study())
+    for day, series in ((1, {"0": 60}), (2, {"0": 60, "15": 61})):
+        record = daily_record("tA", january(1), series, startTimeInSeconds=start)
+        stream = land(sessions, tmp_path / "in", [export(january(day), [record])])
+        sessions.catch_up(stream)
+    dates.catch_up(stream)
+
+    assert rows(sessions.result()) == [("tA", start, start + 15, 2)]
+    assert rows(sessions.rejected_summaries.read()) == rows(dates.result()) == []
+    assert rows(dates.rejected_summaries.read(), "reason") == [("beyond_calendar",)] * 2
+
+
+def test_a_record_that_returns_in_another_spelling_is_a_repeat(make_study, tmp_path):
+    job = DailyExports(make_study())
+    deliveries = [("0.0001", "9007199254740993.0"), ("1e-4", "9007199254740992.0")]
+    for folder, numbers in enumerate(deliveries):
+        body = '[{{"n":{}}},{{"n":{}}}]'.format(*numbers)
+        job.catch_up(land(job, tmp_path / "in", [export(january(1), body, folder=str(folder))]))
+    kept = [text[5:-1] for (text,) in rows(job.result(), "other_fields")]
+    assert kept == ["0.0001", "9007199254740992.0", "9007199254740993.0"]
+
+
+def test_a_repeated_path_is_stored_once_but_may_have_come_earlier(make_study, tmp_path):
+    job = DeviceDayCounts(make_study())
+    for hour in (12, 9):
+        again = upload(1, january(5), stored_at=datetime(2026, 1, 5, hour))
+        job.catch_up(land(job, tmp_path / "in", [again]))
+    assert rows(job.result()) == [("air", imei(1), january(5), 1, datetime(2026, 1, 5, 9))]
+    assert job.seen_files.read().count() == len(job.seen_files.folders_in_use()) == 1
+
+
+def test_a_backlog_in_any_order_runs_in_bounded_batches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    folder = write_study(tmp_path, device_listing=[upload(1, january(n)) for n in range(30, 0, -1)])
+    study = Study(session, folder, replace(PANEL, batch_bytes=1))
+    job = TimelyDeviceDays(study, lateness_days=1, state_partitions=1)
+    query = job.start(input_stream(study, job.reads, job.in_order))
+    query.awaitTermination()
+
+    states = [batch.stateOperators[0] for batch in query.recentProgress]
+    assert max(state.numRowsUpdated for state in states) == 10
+    assert "rocksdbPutCount" in states[0].customMetrics
+    assert rows(job.result(), "files") == [(1,)] * 30
+
+
 def test_closed_days_leave_no_state(make_study, tmp_path):
     job = TimelyDeviceDays(make_study(), lateness_days=1)
     job.catch_up(land(job, tmp_path / "in", [upload(1, january(day)) for day in range(1, 21)]))
