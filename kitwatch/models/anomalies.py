@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kitwatch.functions.times import DAY, HOUR, seconds_into
@@ -23,67 +23,116 @@ _SIGNALS = {
     "file_count": _Signal("ln(files)", 0.35),
     "file_size": _Signal("ln(mean_bytes)", 0.2),
     "empty_share": _Signal("empty_files / (files + 1)", 0.1),
-    "arrival_time": _Signal("log1p(hours_off)", 1.0),
+    "arrival_time": _Signal("log1p(hours_off)", 0.7),
 }
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
+# A signal is odd on a day on which it lies more standard deviations than this from its median.
+_ODD_DAY = 2.5
+_MEASURED = ("files", "empty_files", "mean_bytes", "hours_off")
 
 
-def anomaly_scores(inventory: DataFrame, threshold: float = 3.5, min_days: int = 7) -> DataFrame:
+def anomaly_scores(
+    inventory: DataFrame, threshold: float = 3.5, window_days: int = 14, min_days: int = 7
+) -> DataFrame:
     """Score each device day on its number of files, their sizes and when they came.
 
-    Scores count robust standard deviations from a median. ``fleet_score`` compares with the whole
-    family and finds devices that are always odd; ``own_score`` compares with the device's own
-    days, if it has ``min_days``, and finds those that change. ``score`` is the greater, and
-    ``signal`` says what drove it. ``hours_off`` is how far outside their day files came on average.
-    ``anomalies_in_week`` tells a failing device from one bad day.
+    ``day_score`` counts the robust standard deviations by which the day lies from the median of its
+    family, or of the device itself if that has ``min_days``. ``hours_off`` is how far outside their
+    day the earlier half of its files came, so one late file among others doesn't show.
+
+    Sound devices have odd days too, so those alone flag nothing. ``score`` says how much more often
+    the same ``signal`` was odd in the last ``window_days`` than it is in the family, again in
+    standard deviations. It is 0 on a day that isn't odd, and above ``threshold`` on an anomaly.
     """
-    since_midnight = seconds_into(F.col("file_date"), F.col("first_stored_at"))
-    seconds_off = F.greatest(-since_midnight, since_midnight - DAY, F.lit(0))
-    days = materialize(
-        inventory.where("file_date IS NOT NULL")
-        .groupBy(*DEVICE_DAY)
-        .agg(
-            F.expr("count(*) AS files"),
-            F.expr("count_if(size_bytes = 0) AS empty_files"),
-            F.expr("avg(size_bytes) FILTER (WHERE size_bytes > 0) AS mean_bytes"),
-            F.avg(seconds_off / HOUR).alias("hours_off"),
-        )
-        .selectExpr("*", *(f"{signal.value} AS {name}" for name, signal in _SIGNALS.items()))
-    )
-    # One row for each of the two families.
+    days = materialize(_device_days(inventory))
+    # Both tables of the fleet have one row for each of the two families.
     fleet = days.groupBy("family").agg(
         *(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"fleet_{name}") for name in _SIGNALS)
     )
     own = days.groupBy(*DEVICE).agg(
         *(F.expr(f"if(count(*) >= {min_days}, median({n}), NULL) AS own_{n}") for n in _SIGNALS)
     )
-    from_fleet = [_deviation(name, F.col(f"fleet_{name}")[1]) for name in _SIGNALS]
-    from_own = [_deviation(name, F.col(f"own_{name}")) for name in _SIGNALS]
-    past_week = Window.partitionBy(*DEVICE).orderBy(F.unix_date("file_date")).rangeBetween(-6, 0)
-    return (
+    judged = materialize(
         days.join(F.broadcast(fleet), "family")
         .join(own, list(DEVICE))
-        .withColumns({"fleet": F.greatest(*from_fleet), "own": F.greatest(*from_own)})
-        .withColumn("worst", F.greatest("fleet", "own"))
-        .selectExpr(
+        .select(*DEVICE_DAY, *_MEASURED, *(_deviation(name).alias(name) for name in _SIGNALS))
+    )
+    rates = judged.groupBy("family").agg(
+        *(((F.count_if(_is_odd(n)) + 1) / (F.count("*") + 2)).alias(f"rate_{n}") for n in _SIGNALS)
+    )
+    recent = Window.partitionBy(*DEVICE).orderBy(F.unix_date("file_date"))
+    recent = recent.rangeBetween(1 - window_days, 0)
+    return (
+        judged.join(F.broadcast(rates), "family")
+        .withColumn("worst", F.greatest(*(_recurrence(name, recent) for name in _SIGNALS)))
+        .select(
             *DEVICE_DAY,
-            "files",
-            "empty_files",
-            "mean_bytes",
-            "hours_off",
-            "fleet.score AS fleet_score",
-            "own.score AS own_score",
-            "worst.*",
-            f"worst.score > {threshold} AS is_anomaly",
+            *_MEASURED,
+            F.greatest(*_SIGNALS).alias("day_score"),
+            "worst.signal",
+            F.expr("coalesce(worst.odd_days, 0) AS odd_days"),
+            F.expr("coalesce(worst.score, 0) AS score"),
         )
-        .withColumn("anomalies_in_week", F.count_if("is_anomaly").over(past_week))
+        .withColumn("is_anomaly", F.col("score") > threshold)
     )
 
 
-def _deviation(name: str, median: Column) -> Column:
-    """How far a signal lies from a median, in its family's robust standard deviations."""
-    quartiles = F.col(f"fleet_{name}")
+def device_verdicts(scores: DataFrame) -> DataFrame:
+    """One row per device of ``anomaly_scores``: whether it ``is_failing``, how, and when it did."""
+    return scores.groupBy(*DEVICE).agg(
+        F.expr("count(*) AS days"),
+        F.expr("max(score) AS score"),
+        F.expr("bool_or(is_anomaly) AS is_failing"),
+        F.expr("max_by(signal, struct(score, signal)) FILTER (WHERE is_anomaly) AS fault"),
+        F.expr("count_if(is_anomaly) AS anomalous_days"),
+        F.expr("min(file_date) FILTER (WHERE is_anomaly) AS first_flagged"),
+        F.expr("max(file_date) FILTER (WHERE is_anomaly) AS last_flagged"),
+    )
+
+
+def _device_days(inventory: DataFrame) -> DataFrame:
+    since_midnight = seconds_into(F.col("file_date"), F.col("first_stored_at"))
+    hours_off = F.ceil(F.greatest(-since_midnight, since_midnight - DAY, F.lit(0)) / HOUR)
+    return (
+        inventory.where("file_date IS NOT NULL")
+        .groupBy(*DEVICE_DAY)
+        .agg(
+            F.expr("count(*) AS files"),
+            F.expr("count_if(size_bytes = 0) AS empty_files"),
+            F.expr("avg(size_bytes) FILTER (WHERE size_bytes > 0) AS mean_bytes"),
+            F.percentile_approx(hours_off, 0.5).alias("hours_off"),
+        )
+        .selectExpr("*", *(f"{signal.value} AS {name}" for name, signal in _SIGNALS.items()))
+    )
+
+
+def _is_odd(name: str) -> Column:
+    return F.col(name) > _ODD_DAY
+
+
+def _recurrence(name: str, recent: WindowSpec) -> Column:
+    """On an odd day, the root of the binomial deviance of the other recent days' oddness.
+
+    The day itself is left out, since it is only looked at because it is odd.
+    """
+    odd_days = F.count_if(_is_odd(name)).over(recent)
+    others, rate = F.count("*").over(recent) - 1, F.col(f"rate_{name}")
+    outcomes = (odd_days - 1, others * rate), (others - odd_days + 1, others * (1 - rate))
+    terms = (F.when(n > 0, n * F.log(n / expected)).otherwise(0) for n, expected in outcomes)
+    score = F.when(odd_days - 1 > others * rate, F.sqrt(F.abs(2 * sum(terms)))).otherwise(0.0)
+    found = score.alias("score"), odd_days.alias("odd_days"), F.lit(name).alias("signal")
+    return F.when(_is_odd(name), F.struct(*found))
+
+
+def _deviation(name: str) -> Column:
+    """How far a signal lies from either median, in its family's robust standard deviations.
+
+    A day that is closer to the family than the device usually is counts as a recovery.
+    """
+    value, usual, quartiles = F.col(name), F.col(f"own_{name}"), F.col(f"fleet_{name}")
     spread = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE
-    score = F.abs(F.col(name) - median) / F.greatest(spread, F.lit(_SIGNALS[name].least_spread))
-    return F.struct(score.alias("score"), F.lit(name).alias("signal"))
+    from_family = F.abs(value - quartiles[1])
+    from_usual = F.when(from_family > F.abs(usual - quartiles[1]), F.abs(value - usual))
+    distance = F.greatest(from_family, from_usual)
+    return distance / F.greatest(spread, F.lit(_SIGNALS[name].least_spread))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kitwatch.models import anomalies, effects, forecasts, wear_patterns
 from kitwatch.operators.delivery import loan_outcomes
+from kitwatch.operators.inventory import device_inventory
 from kitwatch.plans.panel import PANEL
 from kitwatch.settings import Settings
 from kitwatch.study import Study
@@ -44,5 +45,11 @@ def wear_pattern_clusters(
 def device_anomaly_scores(
     spark: SparkSession, folder: str, settings: Settings = PANEL
 ) -> DataFrame:
-    """How unusual each device day's files are in number, size and time of arrival."""
+    """How unusual each device day's files are in number, size and arrival, and how often so."""
     return anomalies.anomaly_scores(Study(spark, folder, settings).inventory)
+
+
+def endurance_verdicts(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
+    """Which of the sensors on the endurance bench are wearing out, in what way and since when."""
+    listing = Study(spark, folder, settings).table("endurance_listing")
+    return anomalies.device_verdicts(anomalies.anomaly_scores(device_inventory(listing, settings)))

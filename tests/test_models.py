@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 from datetime import date, datetime, time, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -120,29 +122,33 @@ def test_wear_patterns_are_a_stable_clustering(spark, folders, study):
     assert len(found) < 500 or to_own.sum() <= 0.5 * ((points - points.mean(0)) ** 2).sum()
 
 
-def test_anomaly_scores_single_out_the_planted_faults(make_study):
+def test_failing_devices_rank_first_although_sound_ones_have_odd_days_too(make_study):
+    chance = random.Random(7)
     faults = {
-        (1, 10): ("file_count", {"files": 90}),
-        (2, 11): ("file_size", {"size": 40}),
-        (3, 12): ("empty_share", {"size": 0}),
-        (4, 13): ("arrival_time", {"days_late": 12}),
-        **{(5, day): ("file_count", {"files": 60}) for day in range(1, 15)},
+        1: ("file_count", {"files": 60}),
+        2: ("file_size", {"size": 400}),
+        3: ("empty_share", {"size": 0}),
+        4: ("arrival_time", {"late_share": 1}),
     }
 
-    def device_day(device: int, day: int, files=None, size=None, days_late=0) -> list[tuple]:
-        stored_at = datetime.combine(january(day) + timedelta(days_late), time(9))
-        size = 4000 + 50 * day if size is None else size
-        names = map(str, range(files or 4 + (device + day) % 3))
-        return [upload(device, january(day), n, size=size, stored_at=stored_at) for n in names]
-
-    listing = [upload(9, january(1), str(number), size=None) for number in range(5)]
-    for device in range(1, 9):
-        for day in range(1, 15):
-            listing += 2 * device_day(device, day, **faults.get((device, day), ("", {}))[1])
-
-    scores = anomalies.anomaly_scores(make_study(device_listing=listing).inventory).collect()
-    assert len(scores) == 8 * 14 + 1
-    assert all(day.score is not None for day in scores)
-    flagged = {(day.imei, day.file_date.day): day.signal for day in scores if day.is_anomaly}
-    assert flagged == {(imei(device), day): fault[0] for (device, day), fault in faults.items()}
-    assert {day.imei for day in scores if day.anomalies_in_week > 1} == {imei(5)}
+    def device_day(device: int, day: int, files=None, size=4000, late_share=0.07) -> list[tuple]:
+        def stored_at() -> datetime:
+            days_late = chance.randint(1, 20) * (chance.random() < late_share)
+            return datetime.combine(january(day) + timedelta(days_late), time(9))
+
+        names = map(str, range(files or chance.randint(2, 6)))
+        return [upload(device, january(day), n, size=size, stored_at=stored_at()) for n in names]
+
+    listing = [upload(99, january(1), size=None)]
+    for device, day in product(range(1, 81), range(1, 29)):
+        failing = device in faults and day >= 12 and day % 5
+        one_odd_day = faults[device % 4 + 1][1] if day == device % 28 else {}
+        listing += 2 * device_day(device, day, **(faults[device][1] if failing else one_odd_day))
+
+    scores = materialize(anomalies.anomaly_scores(make_study(device_listing=listing).inventory))
+    assert scores.where("score IS NOT NULL").count() == 80 * 28 + 1
+    ranked = anomalies.device_verdicts(scores).orderBy(F.desc("score")).collect()
+    planted = {imei(device): kind for device, (kind, _) in faults.items()}
+    assert {unit.imei: unit.fault for unit in ranked[:4]} == planted
+    assert all(january(12) <= unit.first_flagged <= january(21) for unit in ranked[:4])
+    assert not any(unit.is_failing for unit in ranked[4:])
