@@ -12,7 +12,7 @@ from kitwatch.plans import catalogue
 from kitwatch.plans.panel import PANEL
 from kitwatch.runtime import session_builder
 from kitwatch.schemas import INPUT_TABLES
-from tests import awkward_study
+from tests import awkward_study, worked_study
 from tests.support import frame, write_study
 
 # The session's zone is neither UTC nor the study's, so a result that depends on it shows up.
@@ -40,19 +40,29 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder with the tables")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+class _Folders(dict):
+    """Looks for the realistic study only when a test asks for it."""
+
+    def __missing__(self, study: str) -> str:
+        return {"panel": str(_data_dir() / "sf0.01")}[study]
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    return _data_dir()
 
 
 @pytest.fixture(scope="session")
-def folders(data_dir, tmp_path_factory) -> dict[str, str]:
-    """Three studies: one of realistic shape, one full of odd rows, and one without any rows."""
-    return {
-        "panel": str(data_dir / "sf0.01"),
-        "awkward": write_study(tmp_path_factory.mktemp("awkward"), **awkward_study.tables()),
-        "empty": write_study(tmp_path_factory.mktemp("empty")),
-    }
+def folders(tmp_path_factory) -> dict[str, str]:
+    """Studies of realistic shape, full of odd rows, small enough to work out, and without rows."""
+    made = {"awkward": awkward_study.tables(), "worked": worked_study.TABLES, "empty": {}}
+    return _Folders({n: write_study(tmp_path_factory.mktemp(n), **made[n]) for n in made})
 
 
 @pytest.fixture(scope="session", autouse=True)
