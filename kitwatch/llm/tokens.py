@@ -17,6 +17,7 @@ TOKEN = np.dtype("<u4")
 # An encoder forgets the words it knows when they take more bytes than this.
 _REMEMBERED_BYTES = 8 << 20
 _WORDS_PER_CALL = 200
+_NOTHING = pa.array([], pa.binary())
 
 
 def default_tokenizer() -> str:
@@ -63,8 +64,7 @@ class Encoder:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._widths = tokenizer, widths
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._words = self._word_ids = _NOTHING
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the bounds of each text's."""
@@ -74,29 +74,27 @@ class Encoder:
             cut[:-1] = _is_seam(data)
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
-        words = arrays.binary_runs(data, cuts).dictionary_encode()
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([word for word in distinct if word not in self._known])
-        encoded = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        ids, word_bounds = arrays.flat_bytes(encoded.take(words.indices))
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._words = self._word_ids = _NOTHING
+        # Words are numbered as they first appear, so the known ones keep their numbers.
+        known = len(self._words)
+        words = pa.concat_arrays([self._words, arrays.binary_runs(data, cuts)]).dictionary_encode()
+        self._words = words.dictionary
+        self._word_ids = pa.concat_arrays([self._word_ids, self._tokenize(self._words[known:])])
+        ids, word_bounds = arrays.flat_bytes(self._word_ids.take(words.indices[known:]))
         return ids.view(TOKEN), word_bounds[np.searchsorted(cuts, bounds)] // TOKEN.itemsize
 
-    def _learn(self, words: list[bytes]) -> None:
-        self._known_bytes += sum(map(len, words))
+    def _tokenize(self, words: pa.Array) -> pa.Array:
         if self._widths is None:
-            self._known |= {word: np.array(self._ids(word), TOKEN).tobytes() for word in words}
-            return
+            each = (np.array(self._ids(word), TOKEN).tobytes() for word in words.to_pylist())
+            return pa.array(each, pa.binary())
         # A call costs as much as a word, so words go in together and their ids are cut apart again.
-        data, bounds = arrays.flat_bytes(pa.array(words, pa.large_binary()))
+        data, bounds = arrays.flat_bytes(words)
         joins = np.append(_is_seam(data)[bounds[:-1]], False)
         joins[::_WORDS_PER_CALL] = False
         joined = arrays.binary_runs(data, bounds[~joins]).to_pylist()
         ids = np.fromiter(chain.from_iterable(map(self._ids, joined)), TOKEN)
-        id_bounds = np.searchsorted(arrays.bounds_of(self._widths[ids]), bounds)
-        encoded = arrays.binary_runs(ids, id_bounds).to_numpy(zero_copy_only=False)
-        self._known.update(zip(words, encoded))
+        return arrays.binary_runs(ids, np.searchsorted(arrays.bounds_of(self._widths[ids]), bounds))
 
     def _ids(self, text: bytes) -> list[int]:
         return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
