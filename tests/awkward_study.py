@@ -99,6 +99,7 @@ def _listing(chance: random.Random) -> list[tuple]:
         later = stored_at + timedelta(days=chance.choice([0, 0, 2, 9]))
         listing.append((path, chance.choice([0, 64, None]), later))
     listing += [upload(FLOODING_DEVICE, january(24), f"loop{n % 100}") for n in range(120)]
+    listing += [upload(1, date(2025, 10, day)) for day in (29, 30)]
     air, number = "sensors/AIR UNITS", imei(3)
     paths = [
         f"{air}/2026/01/23",
