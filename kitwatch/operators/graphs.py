@@ -25,11 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of passes, the edge list never grows, and a hub's neighbours are never gathered.
     """
     edges = edges.toDF("a", "b").where("a != b")
-    edges = stage(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS component").distinct())
-    while True:
-        edges = stage(_link_smaller_neighbours(_link_larger_neighbours(edges)))
-        if edges.where("moved").isEmpty():
-            return edges.drop("moved")
+    edges = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS component")
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.stage(edges.distinct())
+        while True:
+            closer = scratch.stage(_link_smaller_neighbours(_link_larger_neighbours(edges)))
+            scratch.release(edges)
+            if (edges := closer).where("moved").isEmpty():
+                return scratch.keep(edges).drop("moved")
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from kitwatch.sources.store import Folder
+from kitwatch.sources.store import Draft, Folder
 
 T = TypeVar("T")
 
@@ -78,22 +78,35 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 
 class Scratch:
-    """Staged tables that are needed only inside a ``with`` block, and are released at its end.
+    """Staged tables that are released at the end of a ``with`` block, unless they are kept.
 
-    What the block hands on must not read them any more: give it to :func:`stage` first.
+    What the block hands on must read only kept tables, or be given to :func:`stage` first.
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self._folder = Folder(spark, f"{shared_folder(spark).rstrip('/')}/kitwatch").draft("steps")
+        self._folder = Folder(spark, f"{shared_folder(spark).rstrip('/')}/kitwatch")
+        self._drafts: dict[DataFrame, Draft] = {}
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        self._folder.discard()
-
-    def stage(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        return _stored(rows, f"{self._folder.qualified}/{uuid.uuid4().hex}", partition_by)
+        for table in list(self._drafts):
+            self.release(table)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        draft = self._folder.draft("step")
+        table = _stored(rows, f"{draft.qualified}/rows", ())
+        self._drafts[table] = draft
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Free a table early, such as the previous step of a loop."""
+        self._drafts.pop(table).discard()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        del self._drafts[table]
+        return table
 
 
 def _stored(rows: DataFrame, path: str, partition_by: tuple[str, ...]) -> DataFrame:

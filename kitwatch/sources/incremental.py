@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 from kitwatch.sources.store import Folder
 from kitwatch.sources.tables import empty_table
 
+FOLDERS_PER_PERIOD = 16
+
 _PERIOD = "period"
 
 
@@ -129,12 +131,14 @@ class IncrementalTable:
         }
         return Draft(self._load(folders.values()), folders)
 
-    def publish(
-        self, draft: Draft, increment: int | None = None, replacing: Collection[str] = ()
-    ) -> None:
-        """In one step, drop what is stored for the periods in ``replacing`` and add a draft."""
-        if not self.has_applied(increment):
-            self._commit(draft.periods, increment, replacing)
+    def publish(self, draft: Draft, increment: int | None = None) -> None:
+        """Add a draft's rows, and compact the periods that have gathered too many folders."""
+        if self.has_applied(increment):
+            return
+        self._commit(draft.periods, increment, ())
+        stored = self._manifest().folders
+        if crowded := [period for period in stored if len(stored[period]) > FOLDERS_PER_PERIOD]:
+            self._commit(self.draft(self.read(crowded)).periods, None, crowded)
 
     def _commit(self, added: dict[str, str], increment: int | None, gone: Collection[str]) -> None:
         current = self._manifest()

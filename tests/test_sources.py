@@ -14,7 +14,7 @@ from kitwatch.operators.wearables import token_reports
 from kitwatch.plans.panel import PANEL
 from kitwatch.runtime import Scratch
 from kitwatch.schemas import DATE, EXPORT_FILES, HOURLY_COVERAGE, LONG, TEXT, TRACKERS, layout
-from kitwatch.sources import trees
+from kitwatch.sources import incremental, trees
 from kitwatch.sources.history import History
 from kitwatch.sources.incremental import IncrementalTable
 from kitwatch.sources.tables import MissingColumnsError, read_table, write_table
@@ -161,6 +161,15 @@ def test_a_merge_rewrites_only_the_periods_it_touches_and_only_once(spark, tmp_p
     assert table.periods_from("2026-01-20") == ["2026-01-01", "undated"]
 
 
+def test_a_period_with_many_appends_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "FOLDERS_PER_PERIOD", 2)
+    table = IncrementalTable(spark, str(tmp_path), COUNTS, by="day")
+    for increment in (0, 1, 2, 2):
+        table.append(frame(spark, COUNTS, [(january(5), increment)]), increment)
+    assert rows(table.read(), "total") == [(0,), (1,), (2,)]
+    assert len(table.folders_in_use()) == 1
+
+
 def test_a_merge_that_stops_leaves_the_previous_version(spark, tmp_path):
     table = IncrementalTable(spark, str(tmp_path), COUNTS, by="day", period="day")
     table.merge(frame(spark, COUNTS, [(january(5), 1)]), _add)
