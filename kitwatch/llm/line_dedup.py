@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitwatch.llm.documents import KEY, delete_lines, id_in, key_columns, keyed_rows, look_up, texts
+from kitwatch.llm.documents import (
+    KEY,
+    delete_lines,
+    id_in,
+    key_columns,
+    keyed_rows,
+    look_up,
+    valid_text,
+)
 from kitwatch.llm.scans import with_preceding
 from kitwatch.llm.suffix_arrays import PLACE, along_document, suffix_array
 from kitwatch.runtime import Scratch, stage
@@ -97,8 +105,7 @@ def _repeatable_lines(
     """
     line = F.btrim("line", F.lit(_WHITE_SPACE))
     lines = scratch.stage(
-        texts(docs)
-        .select(*key_columns(), "text")
+        docs.select(*key_columns(), valid_text().alias("text"))
         .select(*KEY, F.posexplode(F.split("text", _LINE_END)).alias("position", "line"))
         .select(*PLACE, F.xxhash64(line).alias("symbol"), (F.length(line) + 1).alias("chars"))
     ).where("chars > 1")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitwatch.llm.documents import WORD, texts, valid_text
+from kitwatch.llm.documents import WORD, valid_text
 from kitwatch.llm.scans import with_preceding, with_rank
 from kitwatch.operators.frames import join_same
 from kitwatch.runtime import Scratch, stage
@@ -87,8 +87,8 @@ def _draw(mix: Mix) -> Column:
 
 
 def _sized(docs: DataFrame, mix: Mix) -> DataFrame:
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    return texts(docs, _source(mix)).select("doc_id", "source", size.alias("size"), _draw(mix))
+    size = F.regexp_count(F.coalesce(valid_text(), F.lit("")), F.lit(WORD)).cast("long")
+    return docs.select(F.col("doc_id").cast("long"), _source(mix), size.alias("size"), _draw(mix))
 
 
 def _with_copies(rows: DataFrame, quotas: DataFrame) -> DataFrame:
@@ -111,8 +111,9 @@ def _quotas(sized: DataFrame, mix: Mix) -> DataFrame:
 
 def _with_weight(sources: DataFrame, weights: Mapping | Sequence, scratch: Scratch) -> DataFrame:
     if isinstance(weights, Mapping):
-        named = [(name, float(weight)) for name, weight in weights.items()]
-        table = sources.sparkSession.createDataFrame(named, "source string, weight double")
+        names = F.lit(list(weights)).cast("array<string>")
+        named = F.arrays_zip(names, F.lit([float(weight) for weight in weights.values()]))
+        table = sources.sparkSession.range(1).select(F.inline(named)).toDF("source", "weight")
         return join_same(sources, table, ["source"], "left").fillna({"weight": 0.0})
     ranked = scratch.stage(with_rank(sources, F.asc_nulls_last("source")))
     pattern = F.lit([float(weight) for weight in weights])
