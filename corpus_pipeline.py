@@ -17,7 +17,7 @@ from kitwatch.llm.near_dedup import drop_near_duplicates
 from kitwatch.llm.packing import pack_documents
 from kitwatch.llm.quality import filter_documents
 from kitwatch.llm.queries import TRAINING_MIX
-from kitwatch.runtime import Scratch, stage
+from kitwatch.runtime import Scratch
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,14 +57,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents.parquet`` in ``sf_dir``, and return the packed pieces.
 
-    The tables between the stages lie in the cluster's shared folder and are released at the end.
+    Each stage's table lies in the cluster's shared folder until the next one has been written.
     """
     docs = read_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
     with Scratch(spark) as scratch:
-        for _, step in earlier:
-            docs = scratch.stage(step(spark, docs, sf_dir))
-        return stage(last(spark, docs, sf_dir))
+        for number, (_, step) in enumerate(STAGES):
+            previous, docs = docs, scratch.stage(step(spark, docs, sf_dir))
+            if number:
+                scratch.release(previous)
+        return scratch.keep(docs)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
