@@ -5,9 +5,10 @@
    first in the corpus. There are thus never more matches than seeds, however common a passage is.
 3. The matches between two documents are chained, and only promising pairs fetch their texts.
 4. Chains are aligned and extended word by word, so every passage is confirmed on the texts.
+5. The seeds of a repeat may all lead to places that hold only parts of it. Such *doubtful* stretches
+   are settled exactly, by comparing their windows of a passage's least length.
 
-A copy is therefore measured against the place where its words first stood. What two later copies
-share beyond that is found only if it is long enough to give a chain of its own.
+No window of that length is therefore left whole in two places.
 """
 
 from __future__ import annotations
@@ -21,15 +22,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from kitwatch.llm import arrays, chaining
 from kitwatch.llm.documents import KEY, id_in, key_columns, texts
+from kitwatch.llm.seeds import repeated_seeds
+from kitwatch.operators.frames import join_by_hash
 from kitwatch.runtime import Scratch, stage
 
 _SOURCE = ["source_doc", "source_digest"]
-_PAIR = "doc long, digest long, source_doc long, source_digest long"
-_SEEDS = "seed long, doc long, digest long, word int, own_word int, salt long, crowded boolean"
+_PAIR = dict.fromkeys([*KEY, *_SOURCE], pa.int64())
 _CHAINS = pa.list_(pa.list_(pa.struct({name: pa.int32() for name in chaining.Match._fields})))
+# A lead is a pair of documents with its chains, or one document with a doubtful stretch of words.
+_LEADS = pa.schema({**_PAIR, "chains": _CHAINS, "low": pa.int64(), "high": pa.int64()})
+_WINDOWS = "content long, doc long, digest long, word long, start long, end long"
 _PASSAGE = ("start", "end", "source_start", "source_end", "first_word", "words", "edits")
 
 
@@ -40,7 +46,7 @@ class Repeats:
     # A passage has at least this many words, and at least this share of them needs no edit.
     min_words: int = 50
     min_identity: float = 0.8
-    # Two texts share a seed wherever seed_words + window - 1 words in a row are the same.
+    # The words in a k-mer, and the number of k-mers in a row of which one is a seed.
     seed_words: int = 8
     window: int = 9
     # The cost of a skipped word, against 1 for a matched word, and the longest gap that is aligned.
@@ -49,6 +55,10 @@ class Repeats:
     # Chains that span fewer words aren't aligned. That of an unedited passage spans at least 34.
     min_chain_words: int = 20
 
+    def __post_init__(self) -> None:
+        if self.min_words < max(self.seed_words + self.window - 1, self.min_chain_words):
+            raise ValueError("a passage must be long enough to hold a seed and a chain")
+
 
 def repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """One row for each passage of ``doc_id`` that repeats an earlier one of ``source_id``.
@@ -56,14 +66,14 @@ def repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFram
     ``start`` and ``end``, like ``source_start`` and ``source_end``, are in code points with the end
     exclusive. The passage has ``words`` words from ``first_word`` on, with ``edits`` word edits.
     Earlier means in a document with a smaller id, or further up in the same one. A to Z match in
-    either case, and all white space is alike. Passages from different sources may overlap.
+    either case, and all white space is alike. Passages may overlap, but none lies in another.
 
     Null and empty texts have no passages, and long ones are searched whole. Documents without an
     id come last, and ties in the id are broken by a hash of the text. Rows with the same id and
     text are one document. Other columns are ignored, and an empty table gives no rows.
     """
     passages = _passages(_keyed(docs), repeats)
-    return passages.select(id_in("doc").alias("doc_id"), "source_id", *_PASSAGE).distinct()
+    return passages.select(id_in("doc").alias("doc_id"), "source_id", *_PASSAGE)
 
 
 def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -76,7 +86,7 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
     found = (
         _passages(keyed, repeats)
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set(F.struct(*_PASSAGE, "source_id"))).alias("passages"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_PASSAGE, "source_id"))).alias("passages"))
     )
     rows = keyed.join(found, KEY, "left").select(
         id_in("doc").alias("doc_id"),
@@ -92,115 +102,150 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _passages(keyed: DataFrame, repeats: Repeats) -> DataFrame:
-    matches = "array<array<struct<start: int, source: int, length: int>>>"
     with Scratch(keyed.sparkSession) as scratch:
-        chains = stage(
-            _seed_matches(keyed, repeats, scratch)
-            .groupBy(*KEY, *_SOURCE)
-            .agg(
-                F.collect_list(F.struct("word", "source_word")).alias("seeds"),
-                (F.max("word") - F.min("word") + repeats.seed_words).alias("span"),
-            )
-            .where(F.col("span") >= repeats.min_chain_words)
-            .mapInArrow(partial(_chain, repeats), f"{_PAIR}, chains {matches}")
+        leads = stage(
+            repeated_seeds(keyed, repeats.seed_words, repeats.window, scratch)
+            .groupBy(*KEY)
+            .agg(F.collect_set(F.struct("word", "own_word", "first")).alias("seeds"))
+            .mapInArrow(partial(_leads, repeats), from_arrow_schema(_LEADS))
         )
-    numbers = ", ".join(f"{name} long" for name in _PASSAGE)
-    return (
-        chains.join(keyed.toDF(*_SOURCE, "source_text"), _SOURCE)
+    # Every join below takes the texts in the same shape, so that Spark shuffles them only once.
+    aligned = (
+        leads.where("chains IS NOT NULL")
+        .join(keyed.withColumnsRenamed(dict(zip(KEY, _SOURCE))), _SOURCE)
+        .withColumnRenamed("text", "source_text")
         .join(keyed, KEY)
-        .mapInArrow(partial(_align, repeats), f"{_PAIR}, {numbers}")
+        .mapInArrow(partial(_align, repeats), ", ".join(f"{n} long" for n in (*_PAIR, *_PASSAGE)))
+    )
+    exact = _equal_windows(leads.where("chains IS NULL"), keyed, repeats.min_words)
+    end = F.col("first_word") + F.col("words")
+    before = (
+        Window.partitionBy(*KEY)
+        .orderBy("first_word", F.desc("words"), "edits", "source_doc", "source_start")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        aligned.unionByName(exact)
+        .withColumn("reached", F.coalesce(F.max(end).over(before), F.lit(0)))
+        .where(end > F.col("reached"))
         .withColumn("source_id", id_in("source_doc"))
     )
 
 
-def _seed_matches(keyed: DataFrame, repeats: Repeats, scratch: Scratch) -> DataFrame:
-    """The ``word`` of every seed that occurred before, and its ``source_word`` in the source.
-
-    Seeds are shuffled once. Of those that are equal within a batch of documents, only the first
-    competes to be the first of the corpus. The others are salted, and look up the winner later.
-    """
-    place = F.struct(*KEY, "word")
-    rivals = Window.partitionBy("seed", "salt").orderBy(*KEY, "word")
-    seeds = scratch.stage(
-        keyed.mapInArrow(partial(_seeds, repeats), _SEEDS)
-        .withColumn("first", F.first(place).over(rivals.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(F.expr("crowded OR salt != 0") | (F.col("first") != place))
-        .withColumn("seed", F.when(F.col("crowded"), F.col("seed")))
+def _equal_windows(doubtful: DataFrame, keyed: DataFrame, width: int) -> DataFrame:
+    """The passages of doubtful stretches whose windows stand earlier in other such stretches."""
+    windows = (
+        doubtful.groupBy(*KEY)
+        .agg(F.collect_set(F.array("low", "high")).alias("stretches"))
+        .join(keyed, KEY)
+        .mapInArrow(partial(_windows, width), _WINDOWS)
+        .distinct()
     )
-    winners = scratch.stage(seeds.where("crowded AND salt = 0").select("seed", "first").distinct())
-    salted = seeds.where("salt != 0 AND own_word IS NULL").drop("first").join(winners, "seed")
-    between = (
-        seeds.where("salt = 0")
-        .unionByName(salted)
+    place = F.struct(*KEY, "word", "start", "end")
+    firsts = windows.groupBy("content").agg(F.min(place).alias("first"))
+    diagonal = [*KEY, *_SOURCE, "shift"]
+    along = Window.partitionBy(*diagonal).orderBy("word")
+    return (
+        join_by_hash(windows, firsts, ["content"])
         .where(F.col("first") != place)
-        .select(*KEY, "word", "first.*")
+        .withColumns({f"source_{key}": F.col("first")[key] for key in KEY})
+        .withColumn("shift", F.expr("word - first.word"))
+        .withColumn("run", F.col("word") - F.row_number().over(along))
+        .groupBy(*diagonal, "run")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.min("first.start").alias("source_start"),
+            F.max("first.end").alias("source_end"),
+            F.min("word").alias("first_word"),
+            (F.count("*") + width - 1).alias("words"),
+            F.lit(0).alias("edits"),
+        )
+        .drop("shift", "run")
     )
-    within = seeds.where("own_word IS NOT NULL").select(*KEY, "word", *KEY, "own_word")
-    return between.union(within).toDF(*KEY, "word", *_SOURCE, "source_word")
-
-
-def _minimizers(column: pa.Array, repeats: Repeats) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, text and first word of each k-mer that is the smallest in some window of them."""
-    words = arrays.split_words(*arrays.flat_bytes(pc.ascii_lower(column)))
-    hashes, firsts, bounds = arrays.window_hashes(words, repeats.seed_words)
-    counts = np.maximum(np.diff(bounds) - repeats.window + 1, 0)
-    smallest = hashes.copy()
-    for step in range(1, repeats.window):
-        np.minimum(smallest[:-step], hashes[step:], out=smallest[:-step])
-    whole = np.zeros(len(hashes), bool)
-    whole[arrays.ranges(bounds[:-1], counts)] = True
-    chosen = whole & (hashes == smallest)
-    for step in range(1, repeats.window):
-        chosen[step:] |= whole[:-step] & (hashes[step:] == smallest[:-step])
-    owners = arrays.owners_of(bounds)[chosen]
-    return hashes[chosen].view(np.int64), owners, firsts[chosen] - words.bounds[owners]
-
-
-def _seeds(repeats: Repeats, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+
+
+def _leads(repeats: Repeats, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        batch = batch.sort_by([(key, "ascending") for key in KEY])
-        found, done = [], 0
-        for part in arrays.text_slices([batch]):
-            seeds, rows, words = _minimizers(part["text"], repeats)
-            found.append(np.stack([seeds, rows + done, words]))
-            done += len(part)
-        found = np.concatenate(found, axis=1)
-        seeds, rows, words = found[:, np.argsort(found[0], kind="stable")]
-        again = np.zeros(len(seeds), bool)
-        again[1:] = seeds[1:] == seeds[:-1]
-        own = again & (rows == np.roll(rows, 1))
-        words, digests = words.astype(np.int32), batch["digest"].to_numpy()[rows]
-        result = pa.table(
+        word, own_word, first = batch["seeds"].flatten().flatten()
+        word, own_word, *first_key, first_word = map(np.asarray, (word, own_word, *first.flatten()))
+        rows = arrays.owners_of(batch["seeds"].offsets.to_numpy())
+        key = np.stack([batch[name].to_numpy()[rows] for name in KEY])
+        pair = np.concatenate([key, np.where(own_word < 0, first_key, key)])
+        source_word = np.where(own_word < 0, first_word, own_word)
+        leads = list(_chained(pair, word, source_word, repeats))
+
+        # A long row of seeds on one diagonal is sure to be aligned. Any other row of seeds that is
+        # long enough is doubtful, both where it stands and where its seeds first stood.
+        low, high = _row_of(np.vstack([pair, word - source_word]), word, repeats)
+        unsure = high - low < repeats.min_words
+        low, high = _row_of(np.vstack([key, unsure]), word, repeats)
+        stretch = np.stack([low - repeats.window + 1, high + repeats.window - 1])
+        doubtful = unsure & (stretch[1] - stretch[0] >= repeats.min_words)
+        for place in (key, stretch), (first_key, stretch + first_word - word):
+            distinct = set(map(tuple, np.vstack(place)[:, doubtful].T.tolist()))
+            leads += (dict(zip([*KEY, "low", "high"], lead)) for lead in distinct)
+        yield pa.RecordBatch.from_pylist(leads, _LEADS)
+
+
+def _sorted_runs(groups: np.ndarray, word: np.ndarray, gap: float) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds' order by group and word, and the bounds of the runs without a longer gap."""
+    order = np.lexsort([word, *groups])
+    groups = groups[:, order]
+    apart = (groups[:, 1:] != groups[:, :-1]).any(axis=0) | (np.diff(word[order]) > gap)
+    return order, np.flatnonzero(np.concatenate([[True], apart, [True]]))
+
+
+def _row_of(groups: np.ndarray, word: np.ndarray, repeats: Repeats) -> np.ndarray:
+    """For each seed, the first word and the end of its group's unbroken row of seeds around it."""
+    order, bounds = _sorted_runs(groups, word, repeats.window)
+    ends = np.stack([word[order[bounds[:-1]]], word[order[bounds[1:] - 1]] + repeats.seed_words])
+    spans = np.empty((2, len(word)), np.int64)
+    spans[:, order] = ends[:, arrays.owners_of(bounds)]
+    return spans
+
+
+def _chained(
+    pair: np.ndarray, word: np.ndarray, source_word: np.ndarray, repeats: Repeats
+) -> Iterator[dict]:
+    """Each pair of documents that has chains worth aligning, with those chains."""
+    order, bounds = _sorted_runs(pair, word, np.inf)
+    spans = word[order[bounds[1:] - 1]] + repeats.seed_words - word[order[bounds[:-1]]]
+    for number in np.flatnonzero(spans >= repeats.min_chain_words):
+        own = order[bounds[number] : bounds[number + 1]]
+        matches = chaining.merge_seeds(word[own], source_word[own], repeats.seed_words)
+        chains = [
+            part
+            for chain in chaining.best_chains(matches, repeats.gap_cost)
+            for part in chaining.split_at_gaps(chain, repeats.max_gap)
+            if part[-1].end - part[0].start >= repeats.min_chain_words
+        ]
+        if chains:
+            yield dict(zip(_PAIR, pair[:, own[0]].tolist()), chains=chains)
+
+
+def _windows(width: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+    """The hash and place of every ``width`` words in a row inside a text's ``stretches``."""
+    for batch in arrays.text_slices(batches):
+        data, bounds = arrays.flat_bytes(pc.ascii_lower(batch["text"]))
+        words = arrays.split_words(data, bounds)
+        hashes, firsts, window_bounds = arrays.window_hashes(words, width)
+        inside = np.zeros(len(hashes), bool)
+        for own, stretches in zip(np.split(inside, window_bounds[1:-1]), batch["stretches"]):
+            for low, high in stretches.as_py():
+                own[max(low, 0) : max(high - width + 1, 0)] = True
+        rows, firsts = arrays.owners_of(window_bounds)[inside], firsts[inside]
+        offsets = np.stack([bounds[rows], words.starts[firsts], words.ends[firsts + width - 1]])
+        origin, start, end = arrays.code_point_offsets(data, offsets)
+        yield pa.record_batch(
             {
-                "seed": np.ascontiguousarray(seeds),
-                "doc": batch["doc"].to_numpy()[rows],
-                "digest": digests,
-                "word": words,
-                "own_word": pa.array(np.roll(words, 1), mask=~own),
-                "salt": np.where(again, digests | 1, 0),
-                "crowded": again | np.roll(again, -1),
+                "content": hashes[inside].view(np.int64),
+                **{key: batch[key].take(rows) for key in KEY},
+                "word": firsts - words.bounds[rows],
+                "start": start - origin,
+                "end": end - origin,
             }
         )
-        # In the order of their documents, seeds compress much better.
-        yield from result.take(np.argsort(rows, kind="stable")).to_batches(1 << 16)
-
-
-def _chain(repeats: Repeats, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        starts, sources = (field.to_numpy() for field in batch["seeds"].values.flatten())
-        bounds = batch["seeds"].offsets.to_pylist()
-        found = []
-        for own in map(slice, bounds[:-1], bounds[1:]):
-            matches = chaining.merge_seeds(starts[own], sources[own], repeats.seed_words)
-            parts = [
-                part
-                for chain in chaining.best_chains(matches, repeats.gap_cost)
-                for part in chaining.split_at_gaps(chain, repeats.max_gap)
-                if part[-1].end - part[0].start >= repeats.min_chain_words
-            ]
-            found.append(parts or None)
-        pairs = batch.select([*KEY, *_SOURCE])
-        yield pairs.append_column("chains", pa.array(found, _CHAINS)).drop_null()
 
 
 def _located_words(column: pa.Array) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:

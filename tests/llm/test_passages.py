@@ -45,6 +45,28 @@ def test_every_copy_of_a_passage_is_covered_and_every_passage_is_real(spark):
     assert len(left) < 0.002 * len(repeated)
 
 
+def test_no_window_is_left_whole_in_two_places_however_its_parts_came_first(spark):
+    chance, texts = random.Random(3), []
+    for topic in range(40):
+        words = prose(("topic", topic), 70).split()
+        for copy, length in enumerate([35, 45, 49, 49, 50, 52, 55, 55, 60]):
+            start = chance.randrange(len(words) - length + 1)
+            part = f"{_own((topic, copy), 3)} {' '.join(words[start : start + length])}"
+            texts.append(f"{texts.pop()} {part}" if copy and chance.random() < 0.3 else part)
+
+    removed, whole = defaultdict(set), Counter()
+    for row in repeated_passages(documents(spark, enumerate(texts))).collect():
+        copy = words_of(texts[row.doc_id][row.start : row.end])
+        source = words_of(texts[row.source_id][row.source_start : row.source_end])
+        assert (row.source_id, row.source_start) < (row.doc_id, row.start)
+        assert len(copy) == row.words >= 50 and edit_distance(copy, source) <= row.edits
+        removed[row.doc_id].update(range(row.first_word, row.first_word + row.words))
+    for doc_id, words in enumerate(map(words_of, texts)):
+        for at in range(len(words) - 49):
+            whole[tuple(words[at : at + 50])] += removed[doc_id].isdisjoint(range(at, at + 50))
+    assert max(whole.values()) == 1
+
+
 def test_later_copies_go_even_with_edits_and_everything_else_stays(spark):
     words = prose("passage", 120).split()
     passage, short, inner = " ".join(words), " ".join(words[:49]), prose("inner", 55)
