@@ -26,11 +26,13 @@ def repeated_seeds(keyed: DataFrame, seed_words: int, window: int, scratch: Scra
 
     Seeds are shuffled once. Of those that are equal within a batch of documents, only the first
     competes to be the first of the corpus. The others are salted, and look up the winner later.
+    Documents are sorted beforehand, so that a task that runs again forms the same batches.
     """
     place = F.struct(*KEY, "word")
     rivals = Window.partitionBy("seed", "salt").orderBy(*KEY, "word")
     seeds = scratch.stage(
-        keyed.mapInArrow(partial(_seeds, seed_words, window), _SEEDS)
+        keyed.sortWithinPartitions(KEY)
+        .mapInArrow(partial(_seeds, seed_words, window), _SEEDS)
         .withColumn("first", F.first(place).over(rivals.rowsBetween(Window.unboundedPreceding, 0)))
         .where(F.col("crowded") | (F.col("first") != place))
         .withColumn("seed", F.when(F.col("crowded"), F.col("seed")))
@@ -62,7 +64,6 @@ def _minimizers(column: pa.Array, seed_words: int, window: int) -> np.ndarray:
 
 def _seeds(seed_words: int, window: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        batch = batch.sort_by([(key, "ascending") for key in KEY])
         found, done = [], 0
         for part in arrays.text_slices([batch]):
             found.append(_minimizers(part["text"], seed_words, window))
