@@ -171,26 +171,29 @@ def by_value(text: Column) -> Column:
     the first counts as a number of steps or as a reading.
     """
     parts = F.split(text, rf"{_OPENS_MARKED}(?=[-\d])")
-    respelled = F.transform(parts, lambda part, i: F.when(i == 0, part).otherwise(_respelled(part)))
-    return F.when(text.contains(_WRITTEN_MARK), F.array_join(respelled, "")).otherwise(text)
 
+    def respell(part: Column, place: Column) -> Column:
+        pieces = F.regexp_replace(part, r'\A(-?)(\d+)\.?(\d*)[eE]?([-+]?\d*)"', "$1;$2;$3;$4;")
+        return F.when(place == 0, part).otherwise(_once(F.split(pieces, ";", 5), _normal_form))
 
-def _respelled(part: Column) -> Column:
-    """Text that starts inside a wrapped number, with that number as digits and a power of ten."""
-    shape = r'(?s)\A(-?)(\d+)\.?(\d*)[eE]?([-+]?\d*)"(.*)'
-    sign, whole, fraction, exponent, rest = (F.regexp_extract(part, shape, n) for n in range(1, 6))
+    respelled = F.array_join(F.transform(parts, respell), "")
+    return F.when(text.contains(_WRITTEN_MARK), respelled).otherwise(text)
+
+
+def _normal_form(pieces: Column) -> Column:
+    """A number as its significant digits and a power of ten, followed by the text after it."""
+    sign, whole, fraction, exponent, rest = (pieces[place] for place in range(5))
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
     significant = F.rtrim(digits, F.lit("0"))
     shift = F.length(digits) - F.length(significant) - F.length(fraction)
     written_power = F.when(exponent == "", "0").otherwise(exponent).try_cast("decimal(37,0)")
     power = F.coalesce((written_power + shift).cast("string"), F.concat_ws(" ", exponent, shift))
-    signed = F.when(digits == "", "").otherwise(sign)
     number = (
         F.when(F.concat(fraction, exponent) == "", whole)
         .when(digits == "", "0e0")
         .otherwise(F.concat(significant, F.lit("e"), power))
     )
-    return F.concat(signed, number, rest)
+    return F.concat(F.when(digits == "", "").otherwise(sign), number, rest)
 
 
 def cell_texts(record: Column) -> Column:
@@ -202,4 +205,8 @@ def cell_texts(record: Column) -> Column:
         return _once(text, lambda t: F.when(is_text, _unmarked(t)).otherwise(as_written(t)))
 
     cells = F.transform_values(object_entries(parse_value(record)), cell)
-    return F.transform_keys(cells, lambda key, _: field_name(key))
+    # Most records hold nothing that Spark's own, much faster conversion would change.
+    return F.when(
+        _wrapped(record).contains(_WRITTEN_MARK),
+        F.transform_keys(cells, lambda key, _: field_name(key)),
+    ).otherwise(F.from_json(record, "map<string,string>"))

@@ -115,7 +115,7 @@ def _for_each_type(
     All types are parsed and freed of repeats in one pass, and their fields are found in another.
     Each snapshot then reads only its own partition.
     """
-    parsed = stage(exports.parse_types(study.typed_files), "export_type")
+    parsed = stage(exports.with_cells(exports.parse_types(study.typed_files)), "export_type")
     records = parsed.where("export_type IS NOT NULL").drop("rejected")
     fields, _ = run_together(
         study.spark,
@@ -127,4 +127,4 @@ def _for_each_type(
         for name in set(study.settings.export_types)
     )
     run_together(study.spark, *writes)
-    return records
+    return records.drop("cells")

@@ -17,6 +17,8 @@ from kitwatch.sources.tables import empty_table, reader, write_partitions, write
 from kitwatch.study import Study
 
 _ROW_ORDER = ("participant_id", "sensor_type", "imei", "short_code", "email")
+# About half of what a spreadsheet can open.
+_ROWS_PER_FILE = 500_000
 
 
 def publish_report(study: Study, handoff: DataFrame | None = None) -> DataFrame:
@@ -39,15 +41,22 @@ def publish_matrices(study: Study, rows: DataFrame) -> DataFrame:
     """
     batch_folder = folder_name(F.col("batch_name"))
     stored = stage(rows.withColumn("batch", batch_folder).hint("rebalance", "batch"), "batch")
-    dates = stored.selectExpr("batch_name", "explode_outer(days) AS date")
+    dates = stored.selectExpr("batch_name", "posexplode_outer(days) AS (place, date)").selectExpr(
+        "batch_name", "date", "coalesce(place, 0) = 0 AS starts_row"
+    )
     if study.settings.all_loan_days:
         loan_days = with_each_date(so_far(study.loans, study.settings.run_date))
-        dates = dates.unionByName(loan_days.select("batch_name", "date"))
-    calendars = dates.groupBy("batch_name").agg(batch_folder, F.collect_set("date"))
-
-    def publish(folder: str, calendar: list[date]) -> None:
-        ordered = stored.where(F.col("batch") == folder).orderBy(*map(F.asc_nulls_last, _ROW_ORDER))
-        write_table(report.matrix(ordered, calendar), _matrix_path(study, folder), "csv")
+        dates = dates.unionByName(loan_days.select("batch_name", "date"), allowMissingColumns=True)
+    calendars = dates.groupBy("batch_name").agg(
+        batch_folder, F.collect_set("date"), F.count_if("starts_row")
+    )
+
+    def publish(folder: str, calendar: list[date], size: int) -> None:
+        order = [F.asc_nulls_last(name) for name in _ROW_ORDER]
+        own = stored.where(F.col("batch") == folder)
+        files = own.repartitionByRange(size // _ROWS_PER_FILE + 1, *order)
+        matrix = report.matrix(files.sortWithinPartitions(*order), calendar)
+        write_table(matrix, _matrix_path(study, folder), "csv")
 
     run_together(study.spark, *(partial(publish, *batch[1:]) for batch in calendars.collect()))
     return stored.drop("batch")

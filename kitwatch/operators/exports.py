@@ -224,15 +224,19 @@ def typed_records(files: DataFrame) -> DataFrame:
     return accepted(parse_types(files))
 
 
+def with_cells(records: DataFrame) -> DataFrame:
+    """Add ``cells`` to ``typed_records``: a JSON object with the text of each field."""
+    return records.withColumn("cells", F.to_json(json_records.cell_texts(F.col("record"))))
+
+
 def field_names(records: DataFrame) -> DataFrame:
-    """For each ``export_type`` of some ``typed_records``, the sorted ``names`` of its fields."""
-    keys = F.map_keys(object_entries(json_records.parse_value(F.col("record"))))
-    names = F.sort_array(F.collect_set(json_records.field_name(F.col("key")))).alias("names")
-    return records.withColumn("key", F.explode(keys)).groupBy("export_type").agg(names)
+    """For each ``export_type`` of records ``with_cells``, the sorted ``names`` of its fields."""
+    names = records.selectExpr("export_type", "explode(json_object_keys(cells)) AS name")
+    return names.groupBy("export_type").agg(F.expr("sort_array(collect_set(name)) AS names"))
 
 
 def column_per_field(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Spread ``typed_records`` over a text column for each of the fields, then their lineage.
+    """Spread records ``with_cells`` over a text column for each of the fields, then their lineage.
 
     Nested values stay JSON. Spark ignores case in column names while JSON doesn't, so a name that
     is taken gets underscores. The cost of a row follows its own fields, not the table's width.
@@ -245,6 +249,5 @@ def column_per_field(records: DataFrame, names: Sequence[str]) -> DataFrame:
         labels.append(label)
     if not names:
         return records.select(*LINEAGE)
-    texts = F.to_json(json_records.cell_texts(F.col("record")))
-    cells = F.from_json(texts, layout(**dict.fromkeys(names, TEXT)))
+    cells = F.from_json("cells", layout(**dict.fromkeys(names, TEXT)))
     return records.select(F.inline(F.array(cells)), *LINEAGE).toDF(*labels, *LINEAGE)
