@@ -130,7 +130,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the passages of 50 words or more that it repeats, and their sources."""
-    return remove_repeated_passages(read_table(spark, folder, "documents"))
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return cleaned.withColumn("source_ids", F.array_distinct("passages.source_id"))
 
 
 def _fold(folds: int) -> Column:

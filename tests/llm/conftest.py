@@ -1,7 +1,11 @@
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from kitwatch import runtime
+
 
 @pytest.fixture
 def uncoalesced(spark):
@@ -10,3 +14,23 @@ def uncoalesced(spark):
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture(autouse=True)
+def plans(monkeypatch):
+    """The plans of all tables that a test stages. None of them may pair all rows with all others."""
+    found, store = [], runtime._stored
+
+    def recording(rows, *arguments):
+        found.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return store(rows, *arguments)
+
+    monkeypatch.setattr(runtime, "_stored", recording)
+    yield found
+    assert not re.findall("Cartesian|NestedLoop", "".join(found))
+
+
+@pytest.fixture
+def without_python(plans):
+    yield
+    assert plans and not re.findall("Python|Arrow|Pandas", "".join(plans))

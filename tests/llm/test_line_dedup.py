@@ -52,7 +52,7 @@ def test_runs_are_those_of_a_search_through_all_earlier_lines(spark, uncoalesced
     assert rows(repeated_runs(docs, min_lines=2, min_chars=18)) == expected
 
 
-def test_later_copies_go_and_everything_else_stays_as_it_is(spark):
+def test_later_copies_go_and_everything_else_stays_as_it_is(spark, without_python):
     a, b, c, d = (prose(line, 8) for line in range(4))
     cases = [
         (1, f"{a}\n{b}\n{c}\n", f"{a}\n{b}\n{c}\n"),

@@ -33,7 +33,7 @@ def test_the_excess_of_clamped_sources_is_reshared_until_none_is_above(spark, un
     }
 
 
-def test_the_mix_holds_what_was_planned_however_the_rows_are_arranged(spark):
+def test_the_mix_holds_what_was_planned_however_the_rows_are_arranged(spark, without_python):
     records, mix = RECORDS + ODD_ROWS, Mix({"a": 1, None: 1.5, "odd": 150}, budget=1.4)
     plan = plan_mix(documents(spark, records), mix).collect()
     sizes = Counter((record[0], len(words_of(record[1]))) for record in records)

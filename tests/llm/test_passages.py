@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+
+from kitwatch.llm import queries
 from kitwatch.llm.chaining import edit_distance
 from kitwatch.llm.passages import remove_repeated_passages, repeated_passages
 from tests.llm.support import ODD_ROWS, documents, edited, prose, words_of
@@ -91,3 +94,12 @@ def test_later_copies_go_even_with_edits_and_everything_else_stays(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_the_query_accounts_for_every_word_of_every_document(spark, data_dir):
+    folder = data_dir / "sf0.001"
+    docs = pq.read_table(folder / "documents.parquet").to_pylist()
+    found = queries.deduplicated_passages(spark, str(folder)).collect()
+    totals = {row.doc_id: len(words_of(row.text)) + row.removed_words for row in found}
+    assert totals == {doc["doc_id"]: len(words_of(doc["text"])) for doc in docs}
+    assert {(bool(row.source_ids), row.removed_words >= 50) for row in found} == {(0, 0), (1, 1)}
