@@ -50,7 +50,8 @@ def pack_documents(
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
     tokenizer = load_tokenizer(tokenizer_file or default_tokenizer())
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, token_widths(tokenizer)))
+    parts = {"tokenizer": tokenizer, "widths": token_widths(tokenizer)}
+    shared = docs.sparkSession.sparkContext.broadcast(parts)
     tokenized = stage(texts(docs).mapInArrow(partial(_tokenize, shared, end_id), _TOKENIZED))
     # One row per partition, whatever the number of documents.
     part_offsets = (
@@ -87,7 +88,10 @@ def assemble_sequences(
 
 
 def _tokenize(shared: Broadcast, end_id: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    part, counted, encoder = TaskContext.get().partitionId(), 0, Encoder(*shared.value)
+    # A worker holds on to a broadcast value between tasks, and with it to the words it has learned.
+    held = shared.value
+    encoder = held.setdefault("encoder", Encoder(held["tokenizer"], held["widths"]))
+    part, counted = TaskContext.get().partitionId(), 0
     for batch in arrays.text_slices(batches, _SLICE_BYTES):
         ids, bounds = encoder.encode(batch["text"])
         ids = np.insert(ids, bounds[1:], end_id)

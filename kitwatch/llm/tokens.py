@@ -15,8 +15,9 @@ from kitwatch.llm import arrays
 TOKEN = np.dtype("<u4")
 
 # An encoder forgets the words it knows when they take more bytes than this.
-_REMEMBERED_BYTES = 8 << 20
+_REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 200
+_SEAMS = " \n,."
 _NOTHING = pa.array([], pa.binary())
 
 
@@ -35,8 +36,8 @@ def load_tokenizer(path: str) -> Tokenizer:
 def token_widths(tokenizer: Tokenizer) -> np.ndarray | None:
     """The bytes of text that each id stands for, if the tokenizer is plain byte-level BPE.
 
-    Such a tokenizer never joins a space to a visible character before it, so texts can be cut and
-    joined there without changing their ids.
+    Such a tokenizer always starts a new token at a *seam*, so texts can be cut and joined there
+    without changing their ids.
     """
     model, splitter = tokenizer.model, tokenizer.pre_tokenizer
     vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
@@ -48,7 +49,8 @@ def token_widths(tokenizer: Tokenizer) -> np.ndarray | None:
         and not splitter.add_prefix_space
         and vocabulary.keys() >= set(splitter.alphabet())
         and tokenizer.normalizer is None
-        and not any(" " in own.content or own.lstrip or own.rstrip for own in added.values())
+        and not any(own.lstrip or own.rstrip for own in added.values())
+        and all(set(_SEAMS).isdisjoint(own.content) for own in added.values())
     ):
         return None
     widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -78,10 +80,12 @@ class Encoder:
             self._words = self._word_ids = _NOTHING
         # Words are numbered as they first appear, so the known ones keep their numbers.
         known = len(self._words)
-        words = pa.concat_arrays([self._words, arrays.binary_runs(data, cuts)]).dictionary_encode()
-        self._words = words.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._tokenize(self._words[known:])])
-        ids, word_bounds = arrays.flat_bytes(self._word_ids.take(words.indices[known:]))
+        words = arrays.binary_runs(data, cuts).dictionary_encode()
+        numbered = pa.concat_arrays([self._words, words.dictionary]).dictionary_encode()
+        word_ids = pa.concat_arrays([self._word_ids, self._tokenize(numbered.dictionary[known:])])
+        self._words, self._word_ids = numbered.dictionary, word_ids
+        encoded = word_ids.take(numbered.indices[known:]).take(words.indices)
+        ids, word_bounds = arrays.flat_bytes(encoded)
         return ids.view(TOKEN), word_bounds[np.searchsorted(cuts, bounds)] // TOKEN.itemsize
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
@@ -101,8 +105,13 @@ class Encoder:
 
 
 def _is_seam(data: np.ndarray) -> np.ndarray:
-    """Whether each byte is a space that follows a visible ASCII character or a two-byte letter."""
-    after_visible = np.zeros(len(data), bool)
+    """Whether each byte is white space after a visible character, or a stop after a letter.
+
+    Only ASCII and two-byte characters are recognised. Elsewhere a text just isn't cut.
+    """
+    after_visible, after_letter = np.zeros((2, len(data)), bool)
     after_visible[1:] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
     after_visible[2:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    return after_visible & (data == 0x20)
+    after_letter[1:] = data[:-1] - ord("a") < 26
+    space, feed, comma, period = (data == ord(character) for character in _SEAMS)
+    return (after_visible & (space | feed)) | (after_letter & (comma | period))

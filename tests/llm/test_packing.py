@@ -19,6 +19,7 @@ from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import rows
 
 _PARTS = [" ", " ", "\n", " ", " ", "é", "日", "a", "the", "'s", "'", "7", "!", "<|endoftext|>"]
+_PARTS += [".", ",", "×", "\n"]
 AWKWARD = [(n, "".join(random.Random(n).choices(_PARTS, k=30))) for n in range(100, 200)]
 
 
