@@ -131,11 +131,16 @@ class IncrementalTable:
         }
         return Draft(self._load(folders.values()), folders)
 
-    def publish(self, draft: Draft, increment: int | None = None) -> None:
-        """Add a draft's rows, and compact the periods that have gathered too many folders."""
+    def publish(
+        self, draft: Draft, increment: int | None = None, replacing: Collection[str] = ()
+    ) -> None:
+        """In one step, drop what is stored for the periods in ``replacing`` and add a draft.
+
+        Periods that have gathered too many folders are compacted afterwards.
+        """
         if self.has_applied(increment):
             return
-        self._commit(draft.periods, increment, ())
+        self._commit(draft.periods, increment, replacing)
         stored = self._manifest().folders
         if crowded := [period for period in stored if len(stored[period]) > FOLDERS_PER_PERIOD]:
             self._commit(self.draft(self.read(crowded)).periods, None, crowded)
