@@ -15,7 +15,7 @@ from kitwatch.llm import arrays
 TOKEN = np.dtype("<u4")
 
 # An encoder forgets the words it knows when they take more bytes than this.
-_REMEMBERED_BYTES = 24 << 20
+_REMEMBERED_BYTES = 12 << 20
 _WORDS_PER_CALL = 200
 _SEAMS = " \n,."
 _NOTHING = pa.array([], pa.binary())
