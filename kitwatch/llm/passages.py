@@ -5,8 +5,8 @@
    first in the corpus. There are thus never more matches than seeds, however common a passage is.
 3. The matches between two documents are chained, and only promising pairs fetch their texts.
 4. Chains are aligned and extended word by word, so every passage is confirmed on the texts.
-5. The seeds of a repeat may all lead to places that hold only parts of it. Such *doubtful* stretches
-   are settled exactly, by comparing their windows of a passage's least length.
+5. The seeds of a repeat may all lead to places that hold only parts of it. Such *doubtful*
+   stretches are settled exactly, by comparing their windows of a passage's least length.
 
 No window of that length is therefore left whole in two places.
 """

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+import threading
 
 import pytest
 
@@ -18,11 +19,13 @@ def uncoalesced(spark):
 
 @pytest.fixture(autouse=True)
 def plans(monkeypatch):
-    """The plans of all tables that a test stages. None of them may pair all rows with all others."""
+    """The plans of the tables that a test stages. None may pair all rows with all others."""
     found, store = [], runtime._stored
 
     def recording(rows, *arguments):
-        found.append(rows._jdf.queryExecution().sparkPlan().toString())
+        # Other threads are running the queries of other tests.
+        if threading.current_thread() is threading.main_thread():
+            found.append(rows._jdf.queryExecution().sparkPlan().toString())
         return store(rows, *arguments)
 
     monkeypatch.setattr(runtime, "_stored", recording)
