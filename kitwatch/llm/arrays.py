@@ -56,13 +56,17 @@ def reduce_runs(merge: np.ufunc, values: np.ndarray, bounds: np.ndarray, dtype=N
     return merged
 
 
+def sized_slices(lengths: np.ndarray, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive slices of ``lengths``, each of which adds up to about ``size``."""
+    starts = np.flatnonzero(np.diff(bounds_of(lengths)[:-1] // size, prepend=-1)).tolist()
+    return map(slice, starts, [*starts[1:], len(lengths)])
+
+
 def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of ``text``. No text is ever cut."""
     for batch in batches:
-        before = bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
-        starts = np.flatnonzero(np.diff(before // size, prepend=-1)).tolist()
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            yield batch[start:end]
+        for part in sized_slices(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), size):
+            yield batch[part]
 
 
 def groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -109,15 +113,21 @@ class Words(NamedTuple):
 
 
 def split_words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray | None = None) -> Words:
+    """The words of :func:`word_ranges`, hashed and told apart by their texts."""
+    starts, ends = word_ranges(data, bounds, inside)
+    return Words(hash_ranges(data, starts, ends), starts, ends, np.searchsorted(starts, bounds))
+
+
+def word_ranges(
+    data: np.ndarray, bounds: np.ndarray, inside: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The runs of bytes that are ``inside`` a word: by default, of all but ASCII white space."""
     if inside is None:
         inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[bounds] = False
-    starts = np.flatnonzero(inside & ~joined[:-1])
-    ends = np.flatnonzero(inside & ~joined[1:]) + 1
-    return Words(hash_ranges(data, starts, ends), starts, ends, np.searchsorted(starts, bounds))
+    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
 
 
 def leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

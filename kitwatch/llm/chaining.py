@@ -13,7 +13,10 @@ from kitwatch.llm.segments import maximal_segments
 
 # Beyond a chain's ends, an alignment goes on if this many words agree after a skip of a few words.
 _RESUME_WORDS = 4
-_SKIPS = sorted(filter(any, product(range(5), repeat=2)), key=lambda skip: (max(skip), sum(skip)))
+_SKIPS = sorted(
+    filter(any, product(range(_RESUME_WORDS + 1), repeat=2)),
+    key=lambda skip: (max(skip), sum(skip)),
+)
 
 
 class Match(NamedTuple):
@@ -40,6 +43,14 @@ class Passage(NamedTuple):
     edits: int
 
 
+class Excerpt(NamedTuple):
+    """The words of a source from ``low`` up to ``high``, and chains that count from ``low``."""
+
+    low: int
+    high: int
+    chains: list[list[Match]]
+
+
 class _PrefixMaxima:
     """A Fenwick tree for the best ``(score, match)`` among the first slots."""
 
@@ -116,6 +127,31 @@ def split_at_gaps(chain: list[Match], max_gap: int) -> Iterator[list[Match]]:
     yield part
 
 
+def needed_excerpts(chains: list[list[Match]], text_words: int, source_words: int) -> list[Excerpt]:
+    """The disjoint parts of the source in which the chains align just as in the whole of it.
+
+    No skip is longer than the agreement that has to follow it. An alignment therefore advances at
+    most twice as fast in the source as in the text, and the ends of the text bound it.
+    """
+    reaches = [
+        (
+            max(chain[0].source - 2 * chain[0].start, 0),
+            min(chain[-1].source_end + 2 * (text_words - chain[-1].end), source_words),
+        )
+        for chain in chains
+    ]
+    found: list[Excerpt] = []
+    for low, high in sorted(reaches):
+        if found and low <= found[-1].high:
+            found[-1] = found[-1]._replace(high=max(high, found[-1].high))
+        else:
+            found.append(Excerpt(low, high, []))
+    for chain, (low, _) in zip(chains, reaches):
+        own = found[bisect_right(found, low, key=lambda excerpt: excerpt.low) - 1]
+        own.chains.append([match._replace(source=match.source - own.low) for match in chain])
+    return found
+
+
 def align(
     chain: list[Match], text: list[int], source: list[int], min_identity: float
 ) -> list[Passage]:

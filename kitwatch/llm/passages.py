@@ -3,7 +3,7 @@
 1. Each text gives *seeds*, the minimizers of its word k-mers.
 2. A seed is matched with one earlier place only: its previous one in the same text, or else its
    first in the corpus. There are thus never more matches than seeds, however common a passage is.
-3. The matches between two documents are chained, and only promising pairs fetch their texts.
+3. The matches between two documents are chained. Promising chains fetch an excerpt of the source.
 4. Chains are aligned and extended word by word, so every passage is confirmed on the texts.
 5. The seeds of a repeat may all lead to places that hold only parts of it. Such *doubtful*
    stretches are settled exactly, by comparing their windows of a passage's least length.
@@ -13,9 +13,11 @@ No window of that length is therefore left whole in two places.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +28,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kitwatch.llm import arrays, chaining
 from kitwatch.llm.documents import KEY, id_in, key_columns, texts
+from kitwatch.llm.excerpts import SOURCE, with_excerpts
 from kitwatch.llm.seeds import repeated_seeds
 from kitwatch.operators.frames import join_by_hash
 from kitwatch.runtime import Scratch, stage
 
-_SOURCE = ["source_doc", "source_digest"]
-_PAIR = dict.fromkeys([*KEY, *_SOURCE], pa.int64())
+_PAIR = dict.fromkeys([*KEY, *SOURCE], pa.int64())
 _CHAINS = pa.list_(pa.list_(pa.struct({name: pa.int32() for name in chaining.Match._fields})))
-# A lead is a pair of documents with its chains, or one document with a doubtful stretch of words.
-_LEADS = pa.schema({**_PAIR, "chains": _CHAINS, "low": pa.int64(), "high": pa.int64()})
+# A lead is a stretch of a source's words with a document's chains in it, or else a doubtful stretch
+# of the document's own words.
+_STRETCH = dict.fromkeys(["low", "high"], pa.int64())
+_LEADS = pa.schema({**_PAIR, **_STRETCH, "chains": _CHAINS, "pack": pa.int64()})
 _WINDOWS = "content long, doc long, digest long, word long, start long, end long"
 _PASSAGE = ("start", "end", "source_start", "source_end", "first_word", "words", "edits")
 
@@ -54,6 +58,8 @@ class Repeats:
     max_gap: int = 64
     # Chains that span fewer words aren't aligned. That of an unedited passage spans at least 34.
     min_chain_words: int = 20
+    # A document meets the excerpts of its sources in packs of about this many words.
+    pack_words: int = 1 << 18
 
     def __post_init__(self) -> None:
         if self.min_words < max(self.seed_words + self.window - 1, self.min_chain_words):
@@ -105,17 +111,13 @@ def _passages(keyed: DataFrame, repeats: Repeats) -> DataFrame:
     with Scratch(keyed.sparkSession) as scratch:
         leads = stage(
             repeated_seeds(keyed, repeats.seed_words, repeats.window, scratch)
-            .groupBy(*KEY)
+            .groupBy(*KEY, "n_words")
             .agg(F.collect_set(F.struct("word", "own_word", "first")).alias("seeds"))
             .mapInArrow(partial(_leads, repeats), from_arrow_schema(_LEADS))
         )
     # Every join below takes the texts in the same shape, so that Spark shuffles them only once.
-    aligned = (
-        leads.where("chains IS NOT NULL")
-        .join(keyed.withColumnsRenamed(dict(zip(KEY, _SOURCE))), _SOURCE)
-        .withColumnRenamed("text", "source_text")
-        .join(keyed, KEY)
-        .mapInArrow(partial(_align, repeats), ", ".join(f"{n} long" for n in (*_PAIR, *_PASSAGE)))
+    aligned = with_excerpts(leads.where("chains IS NOT NULL"), keyed).mapInArrow(
+        partial(_align, repeats), ", ".join(f"{name} long" for name in (*_PAIR, *_PASSAGE))
     )
     exact = _equal_windows(leads.where("chains IS NULL"), keyed, repeats.min_words)
     end = F.col("first_word") + F.col("words")
@@ -143,7 +145,7 @@ def _equal_windows(doubtful: DataFrame, keyed: DataFrame, width: int) -> DataFra
     )
     place = F.struct(*KEY, "word", "start", "end")
     firsts = windows.groupBy("content").agg(F.min(place).alias("first"))
-    diagonal = [*KEY, *_SOURCE, "shift"]
+    diagonal = [*KEY, *SOURCE, "shift"]
     along = Window.partitionBy(*diagonal).orderBy("word")
     return (
         join_by_hash(windows, firsts, ["content"])
@@ -168,12 +170,14 @@ def _equal_windows(doubtful: DataFrame, keyed: DataFrame, width: int) -> DataFra
 def _leads(repeats: Repeats, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         word, own_word, first = batch["seeds"].flatten().flatten()
-        word, own_word, *first_key, first_word = map(np.asarray, (word, own_word, *first.flatten()))
+        word, own_word = np.asarray(word), np.asarray(own_word)
+        *first_key, first_length, first_word = map(np.asarray, first.flatten())
         rows = arrays.owners_of(batch["seeds"].offsets.to_numpy())
         key = np.stack([batch[name].to_numpy()[rows] for name in KEY])
         pair = np.concatenate([key, np.where(own_word < 0, first_key, key)])
         source_word = np.where(own_word < 0, first_word, own_word)
-        leads = list(_chained(pair, word, source_word, repeats))
+        lengths = np.stack([batch["n_words"].to_numpy()[rows], first_length])
+        leads = list(_chained(pair, lengths, word, source_word, repeats))
 
         # A long row of seeds on one diagonal is sure to be aligned. Any other row of seeds that is
         # long enough is doubtful, both where it stands and where its seeds first stood.
@@ -206,9 +210,14 @@ def _row_of(groups: np.ndarray, word: np.ndarray, repeats: Repeats) -> np.ndarra
 
 
 def _chained(
-    pair: np.ndarray, word: np.ndarray, source_word: np.ndarray, repeats: Repeats
+    pair: np.ndarray,
+    lengths: np.ndarray,
+    word: np.ndarray,
+    source_word: np.ndarray,
+    repeats: Repeats,
 ) -> Iterator[dict]:
-    """Each pair of documents that has chains worth aligning, with those chains."""
+    """A lead for each excerpt of a source in which a document has chains worth aligning."""
+    fetched: Counter[tuple[int, ...]] = Counter()
     order, bounds = _sorted_runs(pair, word, np.inf)
     spans = word[order[bounds[1:] - 1]] + repeats.seed_words - word[order[bounds[:-1]]]
     for number in np.flatnonzero(spans >= repeats.min_chain_words):
@@ -220,8 +229,16 @@ def _chained(
             for part in chaining.split_at_gaps(chain, repeats.max_gap)
             if part[-1].end - part[0].start >= repeats.min_chain_words
         ]
-        if chains:
-            yield dict(zip(_PAIR, pair[:, own[0]].tolist()), chains=chains)
+        keys = tuple(pair[:, own[0]].tolist())
+        if chains and keys[:2] == keys[2:]:
+            # A text that repeats itself is at hand in full, so it asks for a single word.
+            excerpts = [chaining.Excerpt(0, 1, chains)]
+        else:
+            excerpts = chaining.needed_excerpts(chains, *lengths[:, own[0]].tolist())
+        for excerpt in excerpts:
+            pack = fetched[keys[:2]] // repeats.pack_words
+            fetched[keys[:2]] += excerpt.high - excerpt.low
+            yield dict(zip(_PAIR, keys), **excerpt._asdict(), pack=pack)
 
 
 def _windows(width: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
@@ -260,23 +277,25 @@ def _located_words(column: pa.Array) -> Iterator[tuple[list[int], np.ndarray, np
 
 
 def _align(repeats: Repeats, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = batch.select([*KEY, *_SOURCE])
-        both = zip(_located_words(batch["text"]), _located_words(batch["source_text"]))
-        rows, found = [], []
-        for row, ((text, starts, ends), (source, source_starts, source_ends)) in enumerate(both):
-            if all(batch[own][row] == batch[other][row] for own, other in zip(KEY, _SOURCE)):
-                source = text
-            for passage in _align_chains(batch["chains"][row].as_py(), text, source, repeats):
-                here = starts[passage.start], ends[passage.end - 1]
-                there = source_starts[passage.source], source_ends[passage.source_end - 1]
-                length = passage.end - passage.start
-                found.append((*here, *there, passage.start, length, passage.edits))
-                rows.append(row)
-        result = pairs.take(pa.array(rows, pa.int64()))
-        for name, values in zip(_PASSAGE, np.array(found, np.int64).reshape(-1, len(_PASSAGE)).T):
-            result = result.append_column(name, pa.array(values))
-        yield result
+    for batch in arrays.text_slices(batches):
+        leads = pa.RecordBatch.from_struct_array(batch["requests"].flatten())
+        located = zip(leads.drop_columns(["excerpt"]).to_pylist(), _located_words(leads["excerpt"]))
+        counts, found = batch["requests"].value_lengths().to_pylist(), []
+        for own, count in zip(_located_words(batch["text"]), counts):
+            text, starts, ends = own
+            for lead, excerpt in islice(located, count):
+                pair, origin = [lead[name] for name in _PAIR], lead["origin"]
+                if pair[:2] == pair[2:]:
+                    excerpt, origin = own, 0
+                source, source_starts, source_ends = excerpt
+                for passage in _align_chains(lead["chains"], text, source, repeats):
+                    here = starts[passage.start], ends[passage.end - 1]
+                    there = source_starts[passage.source], source_ends[passage.source_end - 1]
+                    words = passage.start, passage.end - passage.start
+                    found.append((*pair, *here, *np.add(there, origin), *words, passage.edits))
+        names = [*_PAIR, *_PASSAGE]
+        columns = np.array(found, np.int64).reshape(-1, len(names)).T
+        yield pa.record_batch(list(columns.copy()), names)
 
 
 def _align_chains(

@@ -15,20 +15,24 @@ from kitwatch.llm import arrays
 from kitwatch.llm.documents import KEY
 from kitwatch.runtime import Scratch
 
-_SEEDS = "seed long, doc long, digest long, word int, own_word int, salt long, crowded boolean"
+_SEEDS = (
+    "seed long, doc long, digest long, n_words int, word int, own_word int, "
+    "salt long, crowded boolean"
+)
 
 
 def repeated_seeds(keyed: DataFrame, seed_words: int, window: int, scratch: Scratch) -> DataFrame:
     """The ``KEY`` and ``word`` of every seed that occurred before, and its ``first`` place.
 
-    ``own_word`` is its previous place in the same text, or -1. Two texts share a seed wherever
-    ``seed_words + window - 1`` words in a row are the same.
+    ``own_word`` is its previous place in the same text, or -1. Both places come with the
+    ``n_words`` of their text. Two texts share a seed wherever ``seed_words + window - 1`` words in
+    a row are the same.
 
     Seeds are shuffled once. Of those that are equal within a batch of documents, only the first
     competes to be the first of the corpus. The others are salted, and look up the winner later.
     Documents are sorted beforehand, so that a task that runs again forms the same batches.
     """
-    place = F.struct(*KEY, "word")
+    place = F.struct(*KEY, "n_words", "word")
     rivals = Window.partitionBy("seed", "salt").orderBy(*KEY, "word")
     seeds = scratch.stage(
         keyed.sortWithinPartitions(KEY)
@@ -42,12 +46,12 @@ def repeated_seeds(keyed: DataFrame, seed_words: int, window: int, scratch: Scra
         seeds.where("salt = 0")
         .unionByName(seeds.where("salt != 0").drop("first").join(winners, "seed"))
         .where(F.col("first") != place)
-        .select(*KEY, "word", "own_word", "first")
+        .select(*KEY, "n_words", "word", "own_word", "first")
     )
 
 
 def _minimizers(column: pa.Array, seed_words: int, window: int) -> np.ndarray:
-    """The hash, text and first word of each k-mer that is the smallest in some window of them."""
+    """The hash, text, text length and first word of each k-mer that is a window's smallest."""
     words = arrays.split_words(*arrays.flat_bytes(pc.ascii_lower(column)))
     hashes, firsts, bounds = arrays.window_hashes(words, seed_words)
     smallest = hashes.copy()
@@ -59,7 +63,8 @@ def _minimizers(column: pa.Array, seed_words: int, window: int) -> np.ndarray:
     for step in range(1, window):
         chosen[step:] |= whole[:-step] & (hashes[step:] == smallest[:-step])
     owners = arrays.owners_of(bounds)[chosen]
-    return np.stack([hashes[chosen].view(np.int64), owners, firsts[chosen] - words.bounds[owners]])
+    lengths, places = np.diff(words.bounds)[owners], firsts[chosen] - words.bounds[owners]
+    return np.stack([hashes[chosen].view(np.int64), owners, lengths, places])
 
 
 def _seeds(seed_words: int, window: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
@@ -70,7 +75,7 @@ def _seeds(seed_words: int, window: int, batches: arrays.Batches) -> Iterator[pa
             found[-1][1] += done
             done += len(part)
         found = np.concatenate(found, axis=1)
-        seeds, rows, words = found[:, np.argsort(found[0], kind="stable")]
+        seeds, rows, lengths, words = found[:, np.argsort(found[0], kind="stable")]
         again = np.zeros(len(seeds), bool)
         again[1:] = seeds[1:] == seeds[:-1]
         words, digests = words.astype(np.int32), batch["digest"].to_numpy()[rows]
@@ -79,6 +84,7 @@ def _seeds(seed_words: int, window: int, batches: arrays.Batches) -> Iterator[pa
                 "seed": np.ascontiguousarray(seeds),
                 "doc": batch["doc"].to_numpy()[rows],
                 "digest": digests,
+                "n_words": lengths.astype(np.int32),
                 "word": words,
                 "own_word": np.where(again & (rows == np.roll(rows, 1)), np.roll(words, 1), -1),
                 "salt": np.where(again, digests | 1, 0),
