@@ -127,16 +127,19 @@ def split_at_gaps(chain: list[Match], max_gap: int) -> Iterator[list[Match]]:
     yield part
 
 
-def needed_excerpts(chains: list[list[Match]], text_words: int, source_words: int) -> list[Excerpt]:
+def needed_excerpts(
+    chains: list[list[Match]], text_words: int, source_words: int, margin: int = 0
+) -> list[Excerpt]:
     """The disjoint parts of the source in which the chains align just as in the whole of it.
 
     No skip is longer than the agreement that has to follow it. An alignment therefore advances at
-    most twice as fast in the source as in the text, and the ends of the text bound it.
+    most twice as fast in the source as in the text, and the ends of the text bound it. To be
+    widened as well, it needs a ``margin`` of one word for each further edit.
     """
     reaches = [
         (
-            max(chain[0].source - 2 * chain[0].start, 0),
-            min(chain[-1].source_end + 2 * (text_words - chain[-1].end), source_words),
+            max(chain[0].source - 2 * chain[0].start - margin, 0),
+            min(chain[-1].source_end + 2 * (text_words - chain[-1].end) + margin, source_words),
         )
         for chain in chains
     ]
@@ -183,6 +186,20 @@ def align(
     ]
 
 
+def widenings(
+    core: Passage, text: list[int], source: list[int], most_edits: int
+) -> Iterator[Passage]:
+    """The ``core``, and the longest passages around it for up to ``most_edits`` on either side.
+
+    Each begins and ends with a word that agrees, but needs no row of such words between its edits.
+    """
+    before = _furthest(text, source, core.start - 1, core.source - 1, -1, most_edits)
+    after = _furthest(text, source, core.end, core.source_end, 1, most_edits)
+    for (a, c, left), (b, d, right) in product(before, after):
+        edits = left + core.edits + right
+        yield Passage(core.start - a, core.end + b, core.source - c, core.source_end + d, edits)
+
+
 def edit_distance(first: list[int], second: list[int]) -> int:
     row = list(range(len(second) + 1))
     for word in first:
@@ -201,6 +218,34 @@ def _agreeing(text: list[int], source: list[int], x: int, y: int, step: int, mos
     return count
 
 
+def _furthest(
+    text: list[int], source: list[int], x: int, y: int, step: int, most_edits: int
+) -> list[tuple[int, int, int]]:
+    """``words, source words, edits`` up to the furthest agreeing word, for ever more edits.
+
+    Only the furthest point of each diagonal is carried from one edit to the next (Ukkonen 1985).
+    """
+    own_room, other_room = (len(text) - x, len(source) - y) if step > 0 else (x + 1, y + 1)
+    found, front = [(0, 0, 0)], {0: 0}
+    for edits in range(most_edits + 1):
+        best, following = found[-1], {}
+        for shift, own in front.items():
+            a, b = x + step * own, y + step * (own + shift)
+            if source is text and b >= a:
+                continue
+            if own < own_room and own + shift < other_room and text[a] == source[b]:
+                own += _agreeing(text, source, a, b, step, own_room)
+                if own > best[0]:
+                    best = own, own + shift, edits
+            for turn, reach in (shift, own + 1), (shift - 1, own + 1), (shift + 1, own):
+                if following.get(turn, -1) < reach <= own_room and reach + turn <= other_room:
+                    following[turn] = reach
+        if best is not found[-1]:
+            found.append(best)
+        front = following
+    return found
+
+
 def _extend(text: list[int], source: list[int], x: int, y: int, step: int) -> list[Match]:
     """The matches met on the way outwards from ``x`` and ``y``, across small edits."""
     found = []

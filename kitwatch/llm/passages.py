@@ -1,6 +1,6 @@
 """Substring deduplication: find passages that repeat earlier text, even with edits; remove them.
 
-1. Each text gives *seeds*, the minimizers of its word k-mers.
+1. Each text gives *seeds*: all its word k-mers, so short that no passage can be without one.
 2. A seed is matched with one earlier place only: its previous one in the same text, or else its
    first in the corpus. There are thus never more matches than seeds, however common a passage is.
 3. The matches between two documents are chained. Promising chains fetch an excerpt of the source.
@@ -13,11 +13,13 @@ No window of that length is therefore left whole in two places.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,8 @@ _STRETCH = dict.fromkeys(["low", "high"], pa.int64())
 _LEADS = pa.schema({**_PAIR, **_STRETCH, "chains": _CHAINS, "pack": pa.int64()})
 _WINDOWS = "content long, doc long, digest long, word long, start long, end long"
 _PASSAGE = ("start", "end", "source_start", "source_end", "first_word", "words", "edits")
+# Keeps a passage at exactly the least identity from being lost to rounding.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -50,20 +54,32 @@ class Repeats:
     # A passage has at least this many words, and at least this share of them needs no edit.
     min_words: int = 50
     min_identity: float = 0.8
-    # The words in a k-mer, and the number of k-mers in a row of which one is a seed.
-    seed_words: int = 8
-    window: int = 9
     # The cost of a skipped word, against 1 for a matched word, and the longest gap that is aligned.
     gap_cost: float = 0.1
     max_gap: int = 64
-    # Chains that span fewer words aren't aligned. That of an unedited passage spans at least 34.
-    min_chain_words: int = 20
     # A document meets the excerpts of its sources in packs of about this many words.
     pack_words: int = 1 << 18
 
     def __post_init__(self) -> None:
-        if self.min_words < max(self.seed_words + self.window - 1, self.min_chain_words):
-            raise ValueError("a passage must be long enough to hold a seed and a chain")
+        if self.min_words < 1 or not 0 < self.min_identity <= 1:
+            raise ValueError("min_words must be positive, and min_identity above 0 and at most 1")
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The longest k-mer of which every passage shares one with its source."""
+        return max(k for k in range(1, self.min_words + 1) if self._spared(k) > 0)
+
+    @cached_property
+    def min_seeds(self) -> int:
+        """How many seeds every passage shares with its source."""
+        return self._spared(self.seed_words)
+
+    def most_edits(self, words: int) -> int:
+        return int((1 - self.min_identity) * words + _ROUNDING)
+
+    def _spared(self, k: int) -> int:
+        """The k-mers of a passage that are left if each edit spoils ``k`` of them."""
+        return ceil(self.min_words * (1 - k * (1 - self.min_identity)) - _ROUNDING) - k + 1
 
 
 def repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -110,7 +126,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _passages(keyed: DataFrame, repeats: Repeats) -> DataFrame:
     with Scratch(keyed.sparkSession) as scratch:
         leads = stage(
-            repeated_seeds(keyed, repeats.seed_words, repeats.window, scratch)
+            repeated_seeds(keyed, repeats.seed_words, scratch)
             .groupBy(*KEY, "n_words")
             .agg(F.collect_set(F.struct("word", "own_word", "first")).alias("seeds"))
             .mapInArrow(partial(_leads, repeats), from_arrow_schema(_LEADS))
@@ -183,8 +199,7 @@ def _leads(repeats: Repeats, batches: arrays.Batches) -> Iterator[pa.RecordBatch
         # long enough is doubtful, both where it stands and where its seeds first stood.
         low, high = _row_of(np.vstack([pair, word - source_word]), word, repeats)
         unsure = high - low < repeats.min_words
-        low, high = _row_of(np.vstack([key, unsure]), word, repeats)
-        stretch = np.stack([low - repeats.window + 1, high + repeats.window - 1])
+        stretch = _row_of(np.vstack([key, unsure]), word, repeats)
         doubtful = unsure & (stretch[1] - stretch[0] >= repeats.min_words)
         for place in (key, stretch), (first_key, stretch + first_word - word):
             distinct = set(map(tuple, np.vstack(place)[:, doubtful].T.tolist()))
@@ -202,7 +217,7 @@ def _sorted_runs(groups: np.ndarray, word: np.ndarray, gap: float) -> tuple[np.n
 
 def _row_of(groups: np.ndarray, word: np.ndarray, repeats: Repeats) -> np.ndarray:
     """For each seed, the first word and the end of its group's unbroken row of seeds around it."""
-    order, bounds = _sorted_runs(groups, word, repeats.window)
+    order, bounds = _sorted_runs(groups, word, 1)
     ends = np.stack([word[order[bounds[:-1]]], word[order[bounds[1:] - 1]] + repeats.seed_words])
     spans = np.empty((2, len(word)), np.int64)
     spans[:, order] = ends[:, arrays.owners_of(bounds)]
@@ -216,31 +231,41 @@ def _chained(
     source_word: np.ndarray,
     repeats: Repeats,
 ) -> Iterator[dict]:
-    """A lead for each excerpt of a source in which a document has chains worth aligning."""
+    """A lead for each excerpt of a source in which a document has chains worth aligning.
+
+    A lone match is worth it only among as many seeds from its source as a passage must have.
+    """
+    margin = repeats.most_edits(repeats.min_words)
     fetched: Counter[tuple[int, ...]] = Counter()
     order, bounds = _sorted_runs(pair, word, np.inf)
-    spans = word[order[bounds[1:] - 1]] + repeats.seed_words - word[order[bounds[:-1]]]
-    for number in np.flatnonzero(spans >= repeats.min_chain_words):
+    counts, spans = np.diff(bounds), word[order[bounds[1:] - 1]] + 1 - word[order[bounds[:-1]]]
+    for number in np.flatnonzero((counts >= repeats.min_seeds) | (spans > counts)):
         own = order[bounds[number] : bounds[number + 1]]
+        places = word[own].tolist()
         matches = chaining.merge_seeds(word[own], source_word[own], repeats.seed_words)
         chains = [
             part
             for chain in chaining.best_chains(matches, repeats.gap_cost)
             for part in chaining.split_at_gaps(chain, repeats.max_gap)
-            if part[-1].end - part[0].start >= repeats.min_chain_words
+            if len(part) > 1 or _around(part[0], places, repeats.min_words) >= repeats.min_seeds
         ]
         keys = tuple(pair[:, own[0]].tolist())
         if chains and keys[:2] == keys[2:]:
             # A text that repeats itself is at hand in full, so it asks for a single word.
             excerpts = [chaining.Excerpt(0, 1, chains)]
         else:
-            excerpts = chaining.needed_excerpts(chains, *lengths[:, own[0]].tolist())
+            excerpts = chaining.needed_excerpts(chains, *lengths[:, own[0]].tolist(), margin)
         for excerpt in excerpts:
             pack = fetched[keys[:2]] // repeats.pack_words
             fetched[keys[:2]] += excerpt.high - excerpt.low
             yield dict(zip(_PAIR, keys), **excerpt._asdict(), pack=pack)
 
 
+def _around(match: chaining.Match, places: list[int], reach: int) -> int:
+    """How many of the sorted places are within ``reach`` of a match."""
+    return bisect_left(places, match.end + reach) - bisect_left(places, match.start - reach)
+
+
 def _windows(width: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     """The hash and place of every ``width`` words in a row inside a text's ``stretches``."""
     for batch in arrays.text_slices(batches):
@@ -307,13 +332,27 @@ def _align_chains(
         chain = [chaining.Match(**match) for match in described]
         if covered[chain[0].start : chain[-1].end].all():
             continue
-        for passage in chaining.align(chain, text, source, repeats.min_identity):
-            words = covered[passage.start : passage.end]
-            if len(words) >= repeats.min_words and not words.all():
-                words[:] = True
+        for core in chaining.align(chain, text, source, repeats.min_identity - _ROUNDING):
+            if covered[core.start : core.end].all():
+                continue
+            if passage := _widened(core, text, source, repeats):
+                covered[passage.start : passage.end] = True
                 yield passage
 
 
+def _widened(
+    core: chaining.Passage, text: list[int], source: list[int], repeats: Repeats
+) -> chaining.Passage | None:
+    """The passage around ``core``, if any, in which agreeing words most outnumber the edits."""
+    passages = (
+        wide
+        for wide in chaining.widenings(core, text, source, repeats.most_edits(repeats.min_words))
+        if (words := wide.end - wide.start) >= repeats.min_words
+        and wide.edits <= repeats.most_edits(words)
+    )
+    return max(passages, key=lambda wide: wide.end - wide.start - 2 * wide.edits, default=None)
+
+
 def _remove(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     for batch in arrays.text_slices(batches):
         changed = pc.greater(batch["passages"].value_lengths(), 0)

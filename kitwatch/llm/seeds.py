@@ -1,4 +1,4 @@
-"""Seeds, the minimizers of a text's word k-mers, and where each of them first stands."""
+"""Seeds, all the word k-mers of a text, and where each of them first stands."""
 
 from __future__ import annotations
 
@@ -19,14 +19,15 @@ _SEEDS = (
     "seed long, doc long, digest long, n_words int, word int, own_word int, "
     "salt long, crowded boolean"
 )
+# A batch has about this much text, which bounds the seeds that a task sorts at once.
+_BATCH_BYTES = 1 << 22
 
 
-def repeated_seeds(keyed: DataFrame, seed_words: int, window: int, scratch: Scratch) -> DataFrame:
+def repeated_seeds(keyed: DataFrame, seed_words: int, scratch: Scratch) -> DataFrame:
     """The ``KEY`` and ``word`` of every seed that occurred before, and its ``first`` place.
 
     ``own_word`` is its previous place in the same text, or -1. Both places come with the
-    ``n_words`` of their text. Two texts share a seed wherever ``seed_words + window - 1`` words in
-    a row are the same.
+    ``n_words`` of their text. Two texts share a seed wherever ``seed_words`` words in a row agree.
 
     Seeds are shuffled once. Of those that are equal within a batch of documents, only the first
     competes to be the first of the corpus. The others are salted, and look up the winner later.
@@ -36,7 +37,7 @@ def repeated_seeds(keyed: DataFrame, seed_words: int, window: int, scratch: Scra
     rivals = Window.partitionBy("seed", "salt").orderBy(*KEY, "word")
     seeds = scratch.stage(
         keyed.sortWithinPartitions(KEY)
-        .mapInArrow(partial(_seeds, seed_words, window), _SEEDS)
+        .mapInArrow(partial(_seeds, seed_words), _SEEDS)
         .withColumn("first", F.first(place).over(rivals.rowsBetween(Window.unboundedPreceding, 0)))
         .where(F.col("crowded") | (F.col("first") != place))
         .withColumn("seed", F.when(F.col("crowded"), F.col("seed")))
@@ -50,28 +51,20 @@ def repeated_seeds(keyed: DataFrame, seed_words: int, window: int, scratch: Scra
     )
 
 
-def _minimizers(column: pa.Array, seed_words: int, window: int) -> np.ndarray:
-    """The hash, text, text length and first word of each k-mer that is a window's smallest."""
+def _kmers(column: pa.Array, seed_words: int) -> np.ndarray:
+    """The hash, text, text length and first word of each k-mer."""
     words = arrays.split_words(*arrays.flat_bytes(pc.ascii_lower(column)))
     hashes, firsts, bounds = arrays.window_hashes(words, seed_words)
-    smallest = hashes.copy()
-    for step in range(1, window):
-        np.minimum(smallest[:-step], hashes[step:], out=smallest[:-step])
-    whole = np.zeros(len(hashes), bool)
-    whole[arrays.ranges(bounds[:-1], np.maximum(np.diff(bounds) - window + 1, 0))] = True
-    chosen = whole & (hashes == smallest)
-    for step in range(1, window):
-        chosen[step:] |= whole[:-step] & (hashes[step:] == smallest[:-step])
-    owners = arrays.owners_of(bounds)[chosen]
-    lengths, places = np.diff(words.bounds)[owners], firsts[chosen] - words.bounds[owners]
-    return np.stack([hashes[chosen].view(np.int64), owners, lengths, places])
+    owners = arrays.owners_of(bounds)
+    lengths, places = np.diff(words.bounds)[owners], firsts - words.bounds[owners]
+    return np.stack([hashes.view(np.int64), owners, lengths, places])
 
 
-def _seeds(seed_words: int, window: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
+def _seeds(seed_words: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.text_slices(batches, _BATCH_BYTES):
         found, done = [], 0
         for part in arrays.text_slices([batch]):
-            found.append(_minimizers(part["text"], seed_words, window))
+            found.append(_kmers(part["text"], seed_words))
             found[-1][1] += done
             done += len(part)
         found = np.concatenate(found, axis=1)

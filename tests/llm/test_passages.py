@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pyarrow.parquet as pq
 
@@ -92,6 +93,37 @@ def test_later_copies_go_even_with_edits_and_everything_else_stays(spark):
     assert [(p.source_id, p.edits) for r in found if r.doc_id == 3 for p in r.passages] == [(1, 6)]
 
 
+def _planted(name: object, length: int, percent: int, kind: str) -> tuple[str, str]:
+    """A made-up source, and its copy of ``length`` words with edits between the first and last."""
+    chance, edits = random.Random(str(name)), length * (100 - percent) // 100
+    copy = prose(("planted", name), length).split()
+    source = [[word] for word in copy]
+    even = [(n + 1) * length // (edits + 1) for n in range(edits)]
+    for place in even if kind == "even" else chance.sample(range(1, length - 1), edits):
+        ways = [[f"old{place}"], [], [f"old{place}", copy[place]]]
+        source[place] = chance.choice(ways) if kind == "mixed" else ways[0]
+    return " ".join(word for words in source for word in words), " ".join(copy)
+
+
+def test_short_copies_are_found_down_to_the_least_identity(spark):
+    kinds = ["even", "replaced", "mixed"]
+    cases, texts = list(product([50, 60, 75, 100], [80, 85, 90, 95], kinds, range(20))), []
+    for n, case in enumerate(cases):
+        for side, passage in zip("ab", _planted(n, *case[:3])):
+            texts.append(f"{_own(f'{n}{side}')} {passage} {_own(f'{side}{n}')}")
+
+    covered = defaultdict(set)
+    for row in repeated_passages(documents(spark, enumerate(texts))).collect():
+        copy = words_of(texts[row.doc_id][row.start : row.end])
+        source = words_of(texts[row.source_id][row.source_start : row.source_end])
+        assert (row.doc_id % 2, row.source_id) == (1, row.doc_id - 1)
+        assert len(copy) == row.words >= 50
+        assert edit_distance(copy, source) <= row.edits <= 0.2 * row.words
+        covered[row.doc_id // 2].update(range(row.first_word, row.first_word + row.words))
+    assert len(covered) == len(cases)
+    assert sum(map(len, covered.values())) > 0.99 * sum(case[0] for case in cases)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
