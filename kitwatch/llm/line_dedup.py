@@ -18,7 +18,7 @@ from kitwatch.llm.scans import with_preceding
 from kitwatch.llm.suffix_arrays import PLACE, along_document, suffix_array
 from kitwatch.runtime import Scratch, stage
 
-MIN_LINES = 2
+MIN_LINES = 1
 MIN_CHARS = 50
 
 # Blank lines belong to the line before them, so they neither count towards a run nor break one.

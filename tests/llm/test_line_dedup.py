@@ -59,7 +59,7 @@ def test_later_copies_go_and_everything_else_stays_as_it_is(spark, without_pytho
         (2, f"\nnew\n\n {a}\r\n\n{b}\nend", "\nnew\n\nend"),
         (3, f"{a}\n{b}\n{c}", ""),
         (3, f"{a}\n{b}\n{c}", ""),
-        (4, f"{a}\nother\n{c}\n-\n-", f"{a}\nother\n{c}\n-\n-"),
+        (4, f"{a}\nother\n{c}\n-\n-", f"{a}\nother\n-\n-"),
         (5, f"-\n-\n{d}\n{d}\n{d}\n{d}", f"-\n-\n{d}"),
         (None, f"{b}\n{c}\nlast", "last"),
     ]
@@ -71,5 +71,18 @@ def test_later_copies_go_and_everything_else_stays_as_it_is(spark, without_pytho
     assert_columns_untouched(result, found)
 
 
+def test_one_line_is_a_run_if_it_is_long_enough(spark):
+    long, enough, short = prose("one line", 2000), "x" * 49, "y" * 48
+    cases = [
+        (1, long, long),
+        (2, long, ""),
+        (3, f"before\n{long}\nafter", "before\nafter"),
+        (4, f"{enough}\none\n{short}", f"{enough}\none\n{short}"),
+        (5, f"{enough}\ntwo\n{short}", f"two\n{short}"),
+    ]
+    docs = documents(spark, [case[:2] for case in cases])
+    assert rows(remove_repeated_runs(docs), "doc_id", "text") == [case[::2] for case in cases]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_runs(documents(spark, [])).collect() == []

@@ -33,6 +33,7 @@ def test_the_decisions_of_every_stage_reach_the_packed_tokens(spark, tmp_path):
         (11, f"{own[9]}\n{own[10]}", None),
         (12, edited(own[0], 1, 1), None),
         (13, edited(own[11], 1, 1), None),
+        (14, f"{own[1]}\n{own[14]}", own[14]),
     ]
     odd = [row[:2] for row in ODD_ROWS if len(words_of(row[1])) < 1000]
     cases += [(n, text, ... if len(words_of(text)) >= 20 else None) for n, text in odd]
