@@ -1,12 +1,14 @@
 """Substring deduplication: find passages that repeat earlier text, even with edits; remove them.
 
 1. Each text gives *seeds*: all its word k-mers, so short that no passage can be without one.
-2. A seed is matched with one earlier place only: its previous one in the same text, or else its
-   first in the corpus. There are thus never more matches than seeds, however common a passage is.
+2. A seed is matched with its first place in the corpus and its previous one in the same text.
+   That gives at most two matches for each seed, however common a passage is.
 3. The matches between two documents are chained. Promising chains fetch an excerpt of the source.
 4. Chains are aligned and extended word by word, so every passage is confirmed on the texts.
 5. The seeds of a repeat may all lead to places that hold only parts of it. Such *doubtful*
    stretches are settled exactly, by comparing their windows of a passage's least length.
+6. For edited copies, the doubtful seeds outside all passages are matched again among themselves,
+   which leads each to its next source, until none is in doubt.
 
 No window of that length is therefore left whole in two places.
 """
@@ -17,7 +19,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from itertools import islice
 from math import ceil
 
@@ -31,20 +33,24 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from kitwatch.llm import arrays, chaining
 from kitwatch.llm.documents import KEY, id_in, key_columns, texts
 from kitwatch.llm.excerpts import SOURCE, with_excerpts
-from kitwatch.llm.seeds import repeated_seeds
+from kitwatch.llm.seeds import rematched_seeds, repeated_seeds
 from kitwatch.operators.frames import join_by_hash
 from kitwatch.runtime import Scratch, stage
 
 _PAIR = dict.fromkeys([*KEY, *SOURCE], pa.int64())
 _CHAINS = pa.list_(pa.list_(pa.struct({name: pa.int32() for name in chaining.Match._fields})))
 # A lead is a stretch of a source's words with a document's chains in it, or else a doubtful stretch
-# of the document's own words.
+# of the document's own words, or else the words at which its doubtful seeds start.
 _STRETCH = dict.fromkeys(["low", "high"], pa.int64())
-_LEADS = pa.schema({**_PAIR, **_STRETCH, "chains": _CHAINS, "pack": pa.int64()})
+_LEADS = pa.schema(
+    {**_PAIR, **_STRETCH, "chains": _CHAINS, "pack": pa.int64(), "doubtful": pa.list_(pa.int32())}
+)
 _WINDOWS = "content long, doc long, digest long, word long, start long, end long"
 _PASSAGE = ("start", "end", "source_start", "source_end", "first_word", "words", "edits")
 # Keeps a passage at exactly the least identity from being lost to rounding.
 _ROUNDING = 1e-9
+# Whole documents are chained in slices of about this many seeds.
+_SLICE_SEEDS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -125,17 +131,26 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def _passages(keyed: DataFrame, repeats: Repeats) -> DataFrame:
     with Scratch(keyed.sparkSession) as scratch:
-        leads = stage(
-            repeated_seeds(keyed, repeats.seed_words, scratch)
-            .groupBy(*KEY, "n_words")
-            .agg(F.collect_set(F.struct("word", "own_word", "first")).alias("seeds"))
-            .mapInArrow(partial(_leads, repeats), from_arrow_schema(_LEADS))
-        )
-    # Every join below takes the texts in the same shape, so that Spark shuffles them only once.
-    aligned = with_excerpts(leads.where("chains IS NOT NULL"), keyed).mapInArrow(
-        partial(_align, repeats), ", ".join(f"{name} long" for name in (*_PAIR, *_PASSAGE))
-    )
-    exact = _equal_windows(leads.where("chains IS NULL"), keyed, repeats.min_words)
+        with Scratch(keyed.sparkSession) as seeding:
+            seeds = repeated_seeds(keyed, repeats.seed_words, seeding)
+            leads = scratch.stage(_leads_of(seeds, repeats))
+        # Every join here takes the texts in the same shape, so that Spark shuffles them only once.
+        stretches = leads.where("chains IS NULL AND doubtful IS NULL")
+        exact = _equal_windows(stretches, keyed, repeats.min_words)
+        found = [scratch.stage(_aligned(leads, keyed, repeats).unionByName(exact))]
+        turns = 1
+        left = scratch.stage(_still_doubtful(leads, found[-1], repeats, turns).join(keyed, KEY))
+        # The first places of a seed are never in doubt, so every pass leaves fewer.
+        while not left.isEmpty():
+            scratch.release(leads)
+            keyed, turns = left.drop("doubtful"), 2 * turns
+            seeds = rematched_seeds(left, repeats.seed_words, turns)
+            leads = scratch.stage(_leads_of(seeds, repeats, "turn"))
+            found.append(scratch.stage(_aligned(leads, keyed, repeats)))
+            doubtful = _still_doubtful(leads, found[-1], repeats, turns)
+            previous, left = left, scratch.stage(doubtful.join(keyed, KEY))
+            scratch.release(previous)
+        passages = reduce(DataFrame.unionByName, map(scratch.keep, found))
     end = F.col("first_word") + F.col("words")
     before = (
         Window.partitionBy(*KEY)
@@ -143,13 +158,42 @@ def _passages(keyed: DataFrame, repeats: Repeats) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        aligned.unionByName(exact)
-        .withColumn("reached", F.coalesce(F.max(end).over(before), F.lit(0)))
+        passages.withColumn("reached", F.coalesce(F.max(end).over(before), F.lit(0)))
         .where(end > F.col("reached"))
         .withColumn("source_id", id_in("source_doc"))
     )
 
 
+def _leads_of(seeds: DataFrame, repeats: Repeats, *apart: str) -> DataFrame:
+    return (
+        seeds.groupBy(*KEY, "n_words", *apart)
+        .agg(F.collect_set(F.struct("word", "own_word", "first")).alias("seeds"))
+        .mapInArrow(partial(_leads, repeats), from_arrow_schema(_LEADS))
+    )
+
+
+def _aligned(leads: DataFrame, keyed: DataFrame, repeats: Repeats) -> DataFrame:
+    return with_excerpts(leads.where("chains IS NOT NULL").drop("doubtful"), keyed).mapInArrow(
+        partial(_align, repeats), ", ".join(f"{name} long" for name in (*_PAIR, *_PASSAGE))
+    )
+
+
+def _still_doubtful(leads: DataFrame, found: DataFrame, repeats: Repeats, turns: int) -> DataFrame:
+    """Each document's seeds that were ``doubtful`` in all turns and lie in no passage ``found``."""
+    inside = F.expr(f"sequence(int(first_word), int(first_word + words - {repeats.seed_words}))")
+    settled = found.groupBy(*KEY).agg(F.flatten(F.collect_list(inside)).alias("settled"))
+    return (
+        leads.where("doubtful IS NOT NULL")
+        .groupBy(*KEY)
+        .agg(F.collect_list("doubtful").alias("by_turn"))
+        .where(F.size("by_turn") == turns)
+        .withColumn("doubtful", F.reduce("by_turn", F.col("by_turn")[0], F.array_intersect))
+        .join(settled, KEY, "left")
+        .selectExpr(*KEY, "array_except(doubtful, coalesce(settled, array())) AS doubtful")
+        .where("size(doubtful) > 0")
+    )
+
+
 def _equal_windows(doubtful: DataFrame, keyed: DataFrame, width: int) -> DataFrame:
     """The passages of doubtful stretches whose windows stand earlier in other such stretches."""
     windows = (
@@ -184,7 +228,12 @@ def _equal_windows(doubtful: DataFrame, keyed: DataFrame, width: int) -> DataFra
 
 
 def _leads(repeats: Repeats, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
+    slices = (
+        batch[part]
+        for batch in batches
+        for part in arrays.sized_slices(batch["seeds"].value_lengths().to_numpy(), _SLICE_SEEDS)
+    )
+    for batch in slices:
         word, own_word, first = batch["seeds"].flatten().flatten()
         word, own_word = np.asarray(word), np.asarray(own_word)
         *first_key, first_length, first_word = map(np.asarray, first.flatten())
@@ -193,11 +242,16 @@ def _leads(repeats: Repeats, batches: arrays.Batches) -> Iterator[pa.RecordBatch
         pair = np.concatenate([key, np.where(own_word < 0, first_key, key)])
         source_word = np.where(own_word < 0, first_word, own_word)
         lengths = np.stack([batch["n_words"].to_numpy()[rows], first_length])
-        leads = list(_chained(pair, lengths, word, source_word, repeats))
+        both = (own_word >= 0) & (key != first_key).any(axis=0)
+        nearest = pair, lengths, word, source_word
+        earliest = np.vstack([key, first_key]), lengths, word, first_word
+        matches = (np.hstack([one, other[..., both]]) for one, other in zip(nearest, earliest))
+        diagonal = np.vstack([pair, word - source_word])
+        leads = [*_chained(*matches, repeats), *_doubtful_seeds(rows, diagonal, word, repeats)]
 
         # A long row of seeds on one diagonal is sure to be aligned. Any other row of seeds that is
         # long enough is doubtful, both where it stands and where its seeds first stood.
-        low, high = _row_of(np.vstack([pair, word - source_word]), word, repeats)
+        low, high = _row_of(diagonal, word, repeats)
         unsure = high - low < repeats.min_words
         stretch = _row_of(np.vstack([key, unsure]), word, repeats)
         doubtful = unsure & (stretch[1] - stretch[0] >= repeats.min_words)
@@ -207,6 +261,21 @@ def _leads(repeats: Repeats, batches: arrays.Batches) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist(leads, _LEADS)
 
 
+def _doubtful_seeds(
+    rows: np.ndarray, diagonal: np.ndarray, word: np.ndarray, repeats: Repeats
+) -> Iterator[dict]:
+    """For each document, the seeds that are dense enough for a passage but lead different ways."""
+    places = (rows << 32) + word
+    order = np.argsort(places)
+    places, ways, low = places[order], diagonal[:, order], np.arange(len(word))
+    high = np.searchsorted(places, places + repeats.min_words)
+    forks = arrays.bounds_of((ways[:, 1:] != ways[:, :-1]).any(axis=0))
+    unsure = (high - low >= repeats.min_seeds) & (forks[high - 1] > forks)
+    chosen = order[low < np.maximum.accumulate(np.where(unsure, high, 0))]
+    for own in filter(len, np.split(chosen, np.flatnonzero(np.diff(rows[chosen])) + 1)):
+        yield dict(zip(KEY, diagonal[:, own[0]].tolist()), doubtful=word[own])
+
+
 def _sorted_runs(groups: np.ndarray, word: np.ndarray, gap: float) -> tuple[np.ndarray, np.ndarray]:
     """The seeds' order by group and word, and the bounds of the runs without a longer gap."""
     order = np.lexsort([word, *groups])

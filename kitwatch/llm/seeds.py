@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kitwatch.llm import arrays
 from kitwatch.llm.documents import KEY
+from kitwatch.operators.frames import join_by_hash
 from kitwatch.runtime import Scratch
 
 _SEEDS = (
@@ -51,20 +52,40 @@ def repeated_seeds(keyed: DataFrame, seed_words: int, scratch: Scratch) -> DataF
     )
 
 
-def _kmers(column: pa.Array, seed_words: int) -> np.ndarray:
-    """The hash, text, text length and first word of each k-mer."""
-    words = arrays.split_words(*arrays.flat_bytes(pc.ascii_lower(column)))
+def rematched_seeds(keyed: DataFrame, seed_words: int, turns: int) -> DataFrame:
+    """Like :func:`repeated_seeds`, among the seeds at the texts' ``doubtful`` words alone.
+
+    In each ``turn``, the next of a seed's places counts as its ``first``.
+    """
+    place = F.struct(*KEY, "n_words", "word")
+    seeds = keyed.mapInArrow(partial(_seeds, seed_words), _SEEDS)
+    turn = F.row_number().over(Window.partitionBy("seed").orderBy(*KEY, "word"))
+    sources = seeds.select("seed", place.alias("first"), turn.alias("turn"))
+    return (
+        join_by_hash(seeds, sources.where(F.col("turn") <= turns), ["seed"])
+        .where(F.col("first") < place)
+        .select(*KEY, "n_words", "word", F.lit(-1).alias("own_word"), "first", "turn")
+    )
+
+
+def _kmers(batch: pa.RecordBatch, seed_words: int) -> np.ndarray:
+    """The hash, text, text length and first word of each k-mer, or of each ``doubtful`` one."""
+    words = arrays.split_words(*arrays.flat_bytes(pc.ascii_lower(batch["text"])))
     hashes, firsts, bounds = arrays.window_hashes(words, seed_words)
     owners = arrays.owners_of(bounds)
     lengths, places = np.diff(words.bounds)[owners], firsts - words.bounds[owners]
-    return np.stack([hashes.view(np.int64), owners, lengths, places])
+    found = np.stack([hashes.view(np.int64), owners, lengths, places])
+    if "doubtful" not in batch.column_names:
+        return found
+    rows = arrays.owners_of(batch["doubtful"].offsets.to_numpy())
+    return found[:, np.sort(bounds[rows] + batch["doubtful"].flatten().to_numpy())]
 
 
 def _seeds(seed_words: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     for batch in arrays.text_slices(batches, _BATCH_BYTES):
         found, done = [], 0
         for part in arrays.text_slices([batch]):
-            found.append(_kmers(part["text"], seed_words))
+            found.append(_kmers(part, seed_words))
             found[-1][1] += done
             done += len(part)
         found = np.concatenate(found, axis=1)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import pyarrow.parquet as pq
+import pytest
 
 from kitwatch.llm import queries
 from kitwatch.llm.chaining import edit_distance
@@ -124,6 +125,23 @@ def test_short_copies_are_found_down_to_the_least_identity(spark):
     assert sum(map(len, covered.values())) > 0.99 * sum(case[0] for case in cases)
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [
+        [(0, 45), (45, 90)],
+        [(0, 23), (23, 45), (45, 68), (68, 90), (0, 45), (23, 68), (45, 90)],
+    ],
+)
+def test_an_edited_copy_is_found_although_its_parts_stood_earlier(spark, parts):
+    # The passage and its one changed word are made up for the test.
+    words = _own("passage", 90).split()
+    texts = [*(words[low:high] for low, high in parts), words, [*words[:45], "new", *words[46:]]]
+    found = repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    assert [(row.doc_id, row.source_id, row.words, row.edits) for row in found] == [
+        (len(parts) + 1, len(parts), 90, 1)
+    ]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
