@@ -1,7 +1,7 @@
 """Ready-made queries: each applies one operator, with its production settings, to a whole table.
 
 They are functions of ``(spark, folder)``, where the folder holds ``documents.parquet``,
-``labels.parquet`` and ``embeddings.parquet``.
+``labels.parquet``, ``embeddings.parquet``, ``pages.parquet`` and ``conversations.parquet``.
 """
 
 from __future__ import annotations
@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitwatch.llm.documents import read_table
+from kitwatch.llm.extraction import extract_main_text
 from kitwatch.llm.language import fit_languages, identify_languages
 from kitwatch.llm.line_dedup import remove_repeated_runs
+from kitwatch.llm.manifest import build_manifest, inclusion_proofs
 from kitwatch.llm.mixing import Mix, plan_mix
 from kitwatch.llm.near_dedup import near_duplicate_groups
 from kitwatch.llm.packing import pack_documents
 from kitwatch.llm.passages import remove_repeated_passages
 from kitwatch.llm.pii import BASE_KINDS, find_personal_data
+from kitwatch.llm.prefix_trie import prefix_trie, with_ending_digests
 from kitwatch.llm.quality import assess_documents
 from kitwatch.llm.search import quantized_vectors, top_k
 from kitwatch.llm.toxicity import fit_toxicity, score_toxicity
@@ -134,5 +137,20 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.withColumn("source_ids", F.array_distinct("passages.source_id"))
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article as plain text, without its markup and the furniture around it."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's leaf in the corpus's Merkle tree, and the proof that leads to the root."""
+    return inclusion_proofs(build_manifest(read_table(spark, folder, "documents")))
+
+
+def shared_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each way in which conversations begin, how many do, and the text that sharing it saves."""
+    return with_ending_digests(prefix_trie(read_table(spark, folder, "conversations")))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -20,6 +20,11 @@ def with_rank(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order).withColumn("rank", F.monotonically_increasing_id())
 
 
+def block_of(rank: str) -> Column:
+    """The partition of the sort that gave a rank. Within one, ranks have no gaps."""
+    return F.shiftright(rank, _PARTITION_SHIFT)
+
+
 def with_preceding(
     rows: DataFrame,
     name: str,
@@ -39,7 +44,7 @@ def with_preceding(
         return Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
 
     block = [*keys, "block"]
-    rows = rows.withColumn("block", F.shiftright(order, _PARTITION_SHIFT))
+    rows = rows.withColumn("block", block_of(order))
     carried = (
         rows.groupBy(*block)
         .agg(merge(value).alias("total"))
