@@ -96,7 +96,7 @@ LAYOUTS = {
         "1 < 2, unbroken next end",
     ),
     "with character references": (
-        f"<p> &lt;b&gt;\t&amp;amp;\r\n&eacute;&#233;&#xE9;&nbsp;&#128512; AT&T &#{'9' * 5000}; </p>",
+        f"<p> &lt;b&gt;\t&amp;amp;\r\n&eacute;&#233;&#xE9;&nbsp;&#128512; AT&T &#{'9' * 5000}; ",
         "<b> &amp; ééé 😀 AT&T �",
     ),
 }
@@ -138,7 +138,8 @@ def test_surges_and_dives_agree_with_a_scan_of_each_page(pages, window):
 
 
 @pytest.mark.parametrize(
-    "piece", ["<a ", '<a b="', "<!--", "<script>", "<script ", "<div>", "<b>x", "</b>", "<nav>x", "&"]
+    "piece",
+    ["<a ", '<a b="', "<!--", "<script>", "<script ", "<div>", "<b>x", "</b>", "<nav>x", "&"],
 )
 def test_markup_that_never_ends_takes_linear_time(piece):
     started = time.process_time()
@@ -150,7 +151,8 @@ def test_odd_rows_each_get_a_text(spark):
     long = [prose(("long", number), 300) for number in range(800)]
     pages = [(1, "u", None), (2, None, ""), (None, "u", "plain  text"), *[(3, "u", "<p>é😀")] * 2]
     pages += [(3, "v", "<p>" + "<p>".join(long)), (4, "u", "y" * 70_000)]
-    table = frame(spark, PAGES, pages).withColumns({n: F.lit(7) for n in ("text", "n_chars", "a.b")})
+    clashing = dict.fromkeys(["text", "n_chars", "a.b"], F.lit(7))
+    table = frame(spark, PAGES, pages).withColumns(clashing)
 
     assert rows(extract_main_text(table)) == [
         (None, "u", "plain text", 10, 1),

@@ -29,7 +29,7 @@ def sha(*parts: str) -> str:
 
 def leaf_of(doc: dict, fields=FIELDS) -> str:
     values = (doc[name] for name in fields)
-    return sha(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+    return sha(*("-" if v is None else f"{len(str(v).encode())}:{v}" for v in values))
 
 
 def tree_of(nodes: list[str], fanout: int) -> tuple[str, list[list[tuple[str, str]]]]:
@@ -87,8 +87,9 @@ def test_proofs_agree_with_a_plain_tree(spark, uncoalesced, fanout, sizes, odd):
 
 def test_a_stored_manifest_tells_sound_rows_from_changed_and_foreign_ones(spark, tmp_path):
     records = [(number, f"text {number}", f"s{number % 2}") for number in range(40)] + ODD_ROWS
-    build_manifest(table_of(spark, records), OWN_FIELDS, fanout=12).write(str(tmp_path / "manifest"))
-    manifest = Manifest.read(spark, str(tmp_path / "manifest"))
+    path = str(tmp_path / "manifest")
+    build_manifest(table_of(spark, records), OWN_FIELDS, fanout=12).write(path)
+    manifest = Manifest.read(spark, path)
     changed = [(1, "Text 1", "s1"), (2, "text 2", "s1"), (9001, "", "odd"), (9009, "third", "odd")]
     foreign = [(77, "text 77", "s1"), (None, "no id", "odd")]
 
@@ -105,7 +106,8 @@ def test_an_empty_table_has_no_root_and_vouches_for_nothing(spark):
     manifest = build_manifest(documents(spark, []), OWN_FIELDS)
     assert manifest.root() is None
     assert inclusion_proofs(manifest).collect() == []
-    assert rows(verify_documents(documents(spark, [(1, "a", "s")]), manifest), "verified") == [(False,)]
+    stranger = documents(spark, [(1, "a", "s")])
+    assert rows(verify_documents(stranger, manifest), "verified") == [(False,)]
 
 
 def test_the_query_proves_every_document(spark, data_dir):
