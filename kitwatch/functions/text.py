@@ -29,6 +29,12 @@ def whole_number(text: Column) -> Column:
     )
 
 
+def signed_integer(text: Column) -> Column:
+    """Any integer of 64 bits, also if it is written with a fraction of zeros."""
+    digits = F.substring_index(text, ".", 1)
+    return F.when(matches(text, r"[-+]?[0-9]++(?:\.0*+)?"), digits.try_cast("bigint"))
+
+
 def is_imei(text: Column) -> Column:
     return matches(text, "[0-9]{15}")
 

@@ -13,6 +13,7 @@ from kitwatch.operators import report
 from kitwatch.operators.loans import so_far, with_each_date
 from kitwatch.runtime import materialize, run_together, stage
 from kitwatch.schemas import MATRIX_DESCRIPTION
+from kitwatch.sources.swaps import readable_path
 from kitwatch.sources.tables import empty_table, reader, write_partitions, write_table
 from kitwatch.study import Study
 
@@ -66,7 +67,8 @@ def describe_matrices(study: Study, batch_names: DataFrame) -> DataFrame:
     """The columns of the stored matrices of some batches, and how many cells of each are filled."""
 
     def describe(batch_name: str | None, folder: str) -> DataFrame:
-        stored = reader(study.spark, "csv").load(_matrix_path(study, folder))
+        path = readable_path(study.spark, _matrix_path(study, folder))
+        stored = reader(study.spark, "csv").load(path)
         header = F.split(F.lit(";".join(stored.columns)), ";")
         return (
             stored.selectExpr("array(*) AS cells")

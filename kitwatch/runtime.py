@@ -4,21 +4,29 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Thread
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from kitwatch.sources.store import Draft, Folder
 
 T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
-
-# Without this, a name that occurs twice in one JSON object would reject the whole export file.
-REQUIRED_CONF = {"spark.sql.variant.allowDuplicateKeys": "true"}
+OBSERVATION_SECONDS = 30
+
+REQUIRED_CONF = {
+    # Without this, a name that occurs twice in one JSON object would reject the whole export file.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # The source of folder trees takes filters, and catches up fully after an interrupted batch.
+    "spark.sql.python.filterPushdown.enabled": "true",
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
+}
 # Every job is correct without these; they make it faster or more tolerant of skew.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -41,6 +49,18 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def as_active(spark: SparkSession) -> Iterator[None]:
+    """Make a session the active one of this thread for the length of a block."""
+    sessions = getattr(spark._jvm, "org.apache.spark.sql.SparkSession")
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        sessions.setActiveSession(before.get() if before.isDefined() else None)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
 
@@ -94,12 +114,22 @@ class Scratch:
         for table in list(self._drafts):
             self.release(table)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         draft = self._folder.draft("step")
-        table = _stored(rows, f"{draft.qualified}/rows", ())
+        table = _stored(rows, f"{draft.qualified}/rows", partition_by)
         self._drafts[table] = draft
         return table
 
+    def stage_observed(self, rows: DataFrame, *totals: Column) -> tuple[DataFrame, dict]:
+        """As :meth:`stage`, with named aggregates that are taken on the way, in the same pass."""
+        observation, figures = Observation(), {}
+        table = self.stage(rows.observe(observation, *totals))
+        # The figures come as an event, and a very busy cluster may drop events.
+        waiting = Thread(target=lambda: figures.update(observation.get), daemon=True)
+        waiting.start()
+        waiting.join(OBSERVATION_SECONDS)
+        return table, dict(figures) or table.select(*totals).first().asDict()
+
     def release(self, table: DataFrame) -> None:
         """Free a table early, such as the previous step of a loop."""
         self._drafts.pop(table).discard()
@@ -127,6 +157,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
+def may_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether data of a known size is within the session's limit for broadcast joins."""
+    return size_bytes <= spark._jconf.autoBroadcastJoinThreshold()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from itertools import groupby
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from kitwatch.schemas import DATE
 from kitwatch.sources.store import Folder
+from kitwatch.sources.swaps import readable_path, table_names
 from kitwatch.sources.tables import empty_table, reader, write_table
 
 _DATE_COLUMN = "snapshot_date"
@@ -30,6 +34,10 @@ class History:
     def path(self, day: date) -> str:
         return f"{self.root}/{_DATE_COLUMN}={day}"
 
+    def stored_path(self, day: date) -> str:
+        """Where a snapshot can be read, even if a rerun stopped in the middle of replacing it."""
+        return readable_path(self.spark, self.path(day))
+
     def publish(self, rows: DataFrame, day: date) -> None:
         """Store ``rows`` as the snapshot of ``day``, even if there are none."""
         if self.schema is not None:
@@ -38,12 +46,12 @@ class History:
 
     def dates(self) -> list[date]:
         """The dates with a finished snapshot, oldest first."""
-        folder = Folder(self.spark, self.root)
-        return [
+        days = (
             date.fromisoformat(name.partition("=")[2])
-            for name in folder.names()
-            if name.startswith(f"{_DATE_COLUMN}=") and folder.has(f"{name}/_SUCCESS")
-        ]
+            for name in table_names(self.spark, self.root)
+            if name.startswith(f"{_DATE_COLUMN}=")
+        )
+        return [day for day in days if Folder(self.spark, self.stored_path(day)).has("_SUCCESS")]
 
     def read(self, day: date) -> DataFrame:
         return self._load([day]).drop(_DATE_COLUMN)
@@ -60,6 +68,8 @@ class History:
         dated = StructType([*(self.schema or []), StructField(_DATE_COLUMN, DATE)])
         if not days:
             return empty_table(self.spark, dated)
-        source = reader(self.spark, self.file_format).option("basePath", self.root)
+        source = reader(self.spark, self.file_format)
         source = source.schema(dated) if self.schema else source.option("mergeSchema", "true")
-        return source.load([self.path(day) for day in days])
+        places = groupby(sorted(map(self.stored_path, days)), dirname)
+        tables = [source.option("basePath", base).load(list(paths)) for base, paths in places]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

@@ -16,12 +16,10 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from kitwatch.functions.text import whole_number
+from kitwatch.functions.text import signed_integer
 from kitwatch.schemas import TEXT, layout
 from kitwatch.sources.store import Folder
-
-# The folder, beside a table, that holds its earlier versions. Spark's readers pass over it.
-REPLACED = "_replaced"
+from kitwatch.sources.swaps import readable_path, replacing
 
 # Quotes are doubled, a backslash is an ordinary character and outer spaces are part of the value.
 _CSV_DIALECT = {
@@ -96,6 +94,7 @@ def read_table(
     its value from ``defaults``; without one, loading stops with an error that names it.
     """
     file_format = file_format or format_of(path) or "parquet"
+    path = readable_path(spark, path)
     source = reader(spark, file_format).options(**options)
     rows = source.load(path)
     if file_format == "csv":
@@ -145,7 +144,7 @@ def require_columns(rows: DataFrame, names: Iterable[str], source: str) -> None:
 def _converted(name: str, stored: DataType, wanted: DataType) -> Column:
     value = F.col(name)
     if isinstance(stored, StringType) and isinstance(wanted, IntegralType):
-        value = whole_number(value)
+        value = signed_integer(value)
     return value.try_cast(wanted).alias(name)
 
 
@@ -166,29 +165,18 @@ def write_table(
 ) -> None:
     """Publish a table in place of its earlier version. An empty one keeps its columns.
 
-    It is written beside its path and moved there when it is whole, so a write that fails leaves the
-    earlier version readable. One that succeeds keeps that version under ``REPLACED``. ``notes`` are
-    small files that appear together with the table. Without ``replace``, a path that is taken stops
-    the write instead.
+    It is swapped in when it is whole, so a write that stops at any point leaves the earlier version
+    readable. ``notes`` are small files that appear together with the table. Without ``replace``, a
+    path that is taken stops the write instead.
     """
     spark, writer = rows.sparkSession, _writer(rows, file_format)
     if not replace:
         writer.save(path, mode="error")
         return
-    above, _, name = Folder(spark, path).qualified.rpartition("/")
-    parent = Folder(spark, f"{above}/")
-    draft = parent.draft("_draft")
-    written = f"{draft.qualified}/table"
-    try:
+    with replacing(spark, path) as written:
         writer.save(written)
         for note, text in (notes or {}).items():
             Folder(spark, written).create_text(note, text)
-        if parent.has(name):
-            shelf = Folder(spark, f"{above}/{REPLACED}").draft("version")
-            parent.move(name, f"{shelf.qualified}/{name}")
-        parent.move(written, name)
-    finally:
-        draft.discard()
 
 
 def write_partitions(rows: DataFrame, root: str, column: str, file_format: str = "parquet") -> None:
