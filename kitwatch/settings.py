@@ -37,6 +37,10 @@ class Settings:
         storage_period: How much of the calendar one partition of an incrementally kept table
             holds. A merge rewrites only the periods it touches, so large fleets want ``day``.
         batch_bytes: How much of a backlog a stream takes on in one micro-batch.
+        sensors_since: In a tree of raw sensor files, the folders of earlier days aren't listed,
+            and undated files are ignored. None takes them all.
+        upload_seconds: The longest time that a raw file takes to be written. A stream over a tree
+            keeps looking into a folder for so long after its last change.
     """
 
     run_time: datetime
@@ -55,6 +59,8 @@ class Settings:
     all_loan_days: bool = False
     storage_period: str = "month"
     batch_bytes: int = 4 << 30
+    sensors_since: date | None = None
+    upload_seconds: float = 3600
 
     def __post_init__(self) -> None:
         if self.run_time.tzinfo is not None:

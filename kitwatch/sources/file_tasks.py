@@ -1,11 +1,10 @@
-"""What one task does with its share of a folder tree: list folders, read files or write them.
+"""What one task does with its share of a folder tree: read files or write them.
 
 Each function maps Arrow batches to Arrow batches. Paths are relative to the tree's ``root``.
 """
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -17,25 +16,9 @@ Batches = Iterable[pa.RecordBatch]
 _BATCH_BYTES = 16 << 20
 
 
-def list_folders(root: str, budget: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """List up to ``budget`` folders at or below each one given; the rest come back ``pending``."""
-    store, base = _open_store(root)
-    for batch in batches:
-        for start in batch["file_path"].to_pylist():
-            queue = deque([store.get_file_info(base + start)])
-            for _ in range(budget):
-                if not queue:
-                    break
-                entries = store.get_file_info(fs.FileSelector(queue.popleft().path))
-                visible = [entry for entry in entries if not _is_checksum(entry)]
-                queue.extend(entry for entry in visible if entry.type == fs.FileType.Directory)
-                yield _described([entry for entry in visible if entry.is_file], base)
-            yield _described(list(queue), base)
-
-
 def read_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Add the bytes of each file as its ``body``."""
-    store, base = _open_store(root)
+    store, base = open_store(root)
     for batch in batches:
         bodies, size = [], 0
         for done, file_path in enumerate(batch["file_path"].to_pylist(), start=1):
@@ -50,7 +33,7 @@ def read_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def write_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Store each ``body`` at its ``file_path``, and return the paths."""
-    store, base = _open_store(root)
+    store, base = open_store(root)
     for batch in batches:
         paths = [base + file_path for file_path in batch["file_path"].to_pylist()]
         for folder in {path.rpartition("/")[0] for path in paths}:
@@ -61,25 +44,10 @@ def write_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
         yield batch.select(["file_path"])
 
 
-def _is_checksum(entry: fs.FileInfo) -> bool:
-    """Whether an entry is the side file in which Hadoop keeps another file's checksum."""
-    return entry.is_file and entry.base_name.startswith(".") and entry.extension == "crc"
-
-
-def _open_store(root: str) -> tuple[fs.FileSystem, str]:
+def open_store(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a root as Hadoop spells it, and the root's path there, with a slash."""
     if root.startswith("file:"):
         store, base = fs.LocalFileSystem(), root.removeprefix("file:")
     else:
         store, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
     return store, base.rstrip("/") + "/"
-
-
-def _described(entries: list[fs.FileInfo], base: str) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "file_path": pa.array([e.path.removeprefix(base) for e in entries], pa.string()),
-            "size_bytes": pa.array([e.size for e in entries], pa.int64()),
-            "modified_ns": pa.array([e.mtime_ns for e in entries], pa.int64()),
-            "pending": pa.array([not e.is_file for e in entries], pa.bool_()),
-        }
-    )

@@ -1,57 +1,82 @@
-"""Folder trees of many small files, as tables.
+"""Folder trees of many small files, as tables and as streams.
 
 Spark's own file sources gather every path in one place before they read, and they skip empty
 files, which count as deliveries here. So trees are listed and read by tasks instead.
+
+Rows have ``file_path``, relative to the root, ``file_name``, ``file_date``, ``size_bytes`` and
+``stored_at``. Only ``.NAME.crc`` side files are left out. Further keyword arguments are the options
+that ``tree_source`` describes.
 """
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from datetime import date
+from functools import partial
+from threading import Lock
+from weakref import WeakSet
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitwatch.functions.paths import base_name
 from kitwatch.functions.times import local_time
-from kitwatch.runtime import stage
-from kitwatch.sources import file_tasks
+from kitwatch.runtime import as_active, prepare_session, stage
+from kitwatch.sources import file_tasks, path_filters, tree_source, tree_walk
 from kitwatch.sources.store import Folder
 
 # The tasks' code travels with them, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(file_tasks)
+for _module in (file_tasks, path_filters, tree_source, tree_walk):
+    cloudpickle.register_pickle_by_value(_module)
 
-# How many folders a task lists below each one it is given before the rest is shared out again.
-FOLDERS_PER_START = 32
 FILES_PER_TASK = 10_000
 
-_ENTRIES = "file_path string, size_bytes bigint, modified_ns bigint, pending boolean"
-
 # Hadoop refuses colons and empty segments, and its listings hide names that start with . or _
 _UNSTORABLE_PATH = r":|(?:\A|/)(?:[._/]|\z)"
+_LONGEST_NAME = 255
+
+_knowing_the_source: WeakSet[SparkSession] = WeakSet()
+_registering = Lock()
 
 
-def list_tree(spark: SparkSession, root: str, zone: str, name_prefix: str = "") -> DataFrame:
-    """``file_path, size_bytes, stored_at`` of the files at every depth, without opening any.
+def list_tree(
+    spark: SparkSession,
+    root: str,
+    zone: str,
+    name_prefix: str = "",
+    where: Column | str = "true",
+    **options: object,
+) -> DataFrame:
+    """The files at every depth that satisfy ``where``, without opening any.
 
-    Paths are relative to ``root``; only ``.NAME.crc`` side files are left out. The tree is walked
-    in passes, so a branch that holds most of the folders is still listed by many tasks.
+    Conditions on path, name and date are applied while listing, and a folder that they rule out is
+    never entered. The result is stored, so that the tree is walked once however often it is used.
     """
-    folder = Folder(spark, root).require()
-    walk = partial(file_tasks.list_folders, folder.qualified, FOLDERS_PER_START)
-    pending, count = spark.sql("SELECT '' AS file_path"), 1
-    passes = []
-    while count:
-        tasks = min(count, 4 * spark.sparkContext.defaultParallelism)
-        passes.append(stage(pending.repartition(tasks, "file_path").mapInArrow(walk, _ENTRIES)))
-        pending = passes[-1].where("pending").select("file_path")
-        count = pending.count()
-    modified = F.expr("modified_ns div 1000000000")
-    return (
-        reduce(DataFrame.unionByName, passes)
-        .where(~F.col("pending") & base_name(F.col("file_path")).startswith(name_prefix))
-        .select("file_path", "size_bytes", local_time(modified, zone).alias("stored_at"))
-    )
+    files = _load(spark, spark.read, root, zone, options).where(where)
+    return stage(files.where(F.col("file_name").startswith(name_prefix)) if name_prefix else files)
+
+
+def search_tree(
+    spark: SparkSession,
+    root: str,
+    zone: str,
+    name_pattern: str = "%",
+    first: date | None = None,
+    last: date | None = None,
+    **options: object,
+) -> DataFrame:
+    """The files whose whole name fits a pattern, in which ``%`` is any text.
+
+    Given a ``first`` or a ``last`` date, files dated outside them or not at all are left out.
+    """
+    day = F.col("file_date")
+    in_range = (day >= first if first else F.lit(True)) & (day <= last if last else True)
+    return list_tree(spark, root, zone, where=in_range, name_pattern=name_pattern, **options)
+
+
+def stream_tree(spark: SparkSession, root: str, zone: str, **options: object) -> DataFrame:
+    """The files as they arrive; with ``bodies=True``, also each one's content as UTF-8 text."""
+    files = _load(spark, spark.readStream, root, zone, options)
+    return _as_text(files) if "body" in files.columns else files
 
 
 def read_tree(spark: SparkSession, root: str, zone: str, name_prefix: str = "") -> DataFrame:
@@ -64,22 +89,60 @@ def with_bodies(files: DataFrame, root: str) -> DataFrame:
     spark = files.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK)
     read = partial(file_tasks.read_files, Folder(spark, root).qualified)
-    return (
-        files.repartition(tasks, "file_path")
-        .mapInArrow(read, f"{files.schema.toDDL()}, body binary")
-        .withColumn("body", F.col("body").cast("string"))
+    shared = files.repartition(tasks, "file_path")
+    return _as_text(shared.mapInArrow(read, f"{files.schema.toDDL()}, body binary"))
+
+
+def storable(files: DataFrame) -> DataFrame:
+    """The rows whose ``file_path`` can be a file under a root.
+
+    That leaves out paths that are hidden, too long or would leave the root, and those that are the
+    folder of another.
+    """
+    path, segments = F.col("file_path"), F.split("file_path", "/")
+    too_long = F.exists(segments, lambda name: F.octet_length(name) > _LONGEST_NAME)
+    files = files.where(~path.rlike(_UNSTORABLE_PATH) & ~too_long)
+    folders = (
+        files.select(path, F.posexplode(segments))
+        .selectExpr("substring_index(file_path, '/', pos) AS file_path")
+        .distinct()
     )
+    return files.join(folders, "file_path", "left_anti")
 
 
-def write_tree(files: DataFrame, root: str) -> int:
-    """Store each ``body`` as a UTF-8 file at its ``file_path`` under ``root``; return how many.
+def write_tree(files: DataFrame, root: str, keep_empty: bool = False) -> int:
+    """Store the ``body`` of each :func:`storable` row as a UTF-8 file; return how many.
 
-    Rows without content are skipped, and so are paths that are hidden or would leave the root.
-    Tasks write their own files, and a retry writes the same bytes.
+    A row without content is skipped, or gives an empty file with ``keep_empty``. Tasks write their
+    own files, and a retry writes the same bytes.
     """
     folder = Folder(files.sparkSession, root)
     folder.create()
     write = partial(file_tasks.write_files, folder.qualified)
-    storable = (F.col("body") != "") & ~F.col("file_path").rlike(_UNSTORABLE_PATH)
-    contents = files.where(storable).select("file_path", F.col("body").cast("binary"))
+    files = files.fillna("", ["body"]) if keep_empty else files.where("body != ''")
+    contents = storable(files).select("file_path", F.col("body").cast("binary"))
     return contents.mapInArrow(write, "file_path string").count()
+
+
+def _load(spark: SparkSession, reader, root: str, zone: str, options: dict) -> DataFrame:
+    """A new scan for each use, so that no use sees the filters that were pushed into another."""
+    given = {name: value for name, value in options.items() if value is not None}
+    source = reader.format(tree_source.TreeSource.name())
+    source = source.option("tasks", spark.sparkContext.defaultParallelism).options(**given)
+    # Spark looks for a source in the thread's active session, not in the one that reads.
+    with as_active(spark):
+        _register(spark)
+        files = source.load(Folder(spark, root).require().qualified)
+    stored_at = local_time(F.expr("modified_ns div 1000000000"), zone)
+    return files.withColumn("stored_at", stored_at).drop("modified_ns")
+
+
+def _register(spark: SparkSession) -> None:
+    with _registering:
+        if spark not in _knowing_the_source:
+            prepare_session(spark).dataSource.register(tree_source.TreeSource)
+            _knowing_the_source.add(spark)
+
+
+def _as_text(files: DataFrame) -> DataFrame:
+    return files.withColumn("body", F.col("body").cast("string"))

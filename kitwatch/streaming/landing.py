@@ -1,4 +1,4 @@
-"""Landing folders: Parquet files of listing rows or exports that appear for a stream to read."""
+"""Where streams come from: trees of raw files, and landing folders of Parquet files."""
 
 from __future__ import annotations
 
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kitwatch.functions.times import wall_time
-from kitwatch.runtime import scratch_folder, stage
+from kitwatch.runtime import scratch_folder
 from kitwatch.schemas import INPUT_TABLES
 from kitwatch.sources.store import Folder
-from kitwatch.sources.trees import list_tree, with_bodies
+from kitwatch.sources.trees import stream_tree
 from kitwatch.study import Study
 
 # An archive in time order gives each part only a few files. Small row groups let many tasks share
@@ -36,40 +36,37 @@ def arrivals(
 
 
 def input_stream(study: Study, name: str, in_order: bool = False) -> DataFrame:
-    """A study's ``device_listing`` or ``export_files`` as a stream of bounded micro-batches.
+    """A study's ``device_listing`` or ``export_files`` as a stream.
 
     With ``in_order``, whatever is new is first sorted by ``stored_at`` into a queue, so that a
     backlog may be laid out in any way and can still be cut into batches that follow each other.
     """
-    spark, schema, folder = study.spark, INPUT_TABLES[name], _landing_folder(study, name)
-    if in_order:
-        queue = study.outputs.path(f"landing/{name}_in_order")
-        Folder(spark, f"{queue}/rows").create()
-        sorter = arrivals(spark, folder, schema).writeStream.foreachBatch(partial(_enqueue, queue))
-        query = sorter.trigger(availableNow=True).start(checkpointLocation=f"{queue}/checkpoint")
-        query.awaitTermination()
-        folder = f"{queue}/rows"
-    return arrivals(spark, folder, schema, study.settings.batch_bytes)
+    spark, batch_bytes = study.spark, study.settings.batch_bytes
+    if not in_order:
+        return _source(study, name, batch_bytes)
+    queue = study.outputs.path(f"landing/{name}_in_order")
+    Folder(spark, f"{queue}/rows").create()
+    sorter = _source(study, name, None).writeStream.foreachBatch(partial(_enqueue, queue))
+    query = sorter.trigger(availableNow=True).start(checkpointLocation=f"{queue}/checkpoint")
+    query.awaitTermination()
+    return arrivals(spark, f"{queue}/rows", INPUT_TABLES[name], batch_bytes)
 
 
-def _landing_folder(study: Study, name: str) -> str:
-    """A Parquet table is its own landing folder. Of a tree of raw files, the new ones land now.
+def _source(study: Study, name: str, batch_bytes: int | None) -> DataFrame:
+    """A Parquet table is a landing folder. A tree of raw files is read where it lies.
 
-    Spark's own file stream would skip empty files and names that start with an underscore.
+    All that is new in a tree is one micro-batch, and of its exports only the daily ones are opened.
     """
-    spark, schema = study.spark, INPUT_TABLES[name]
+    spark, settings, schema = study.spark, study.settings, INPUT_TABLES[name]
     root = study.inputs.raw_folder(name)
     if root is None:
-        return study.inputs.locate(name)
-    landing = study.outputs.path(f"landing/{name}")
-    Folder(spark, landing).create()
-    landed = spark.read.schema(schema).parquet(landing)
-    listed = list_tree(spark, root, study.settings.zone)
-    new = listed.join(landed, ["file_path", "stored_at"], "left_anti")
-    if "body" in schema.names:
-        new = with_bodies(stage(new), root)
-    new.select(schema.names).write.mode("append").options(**_LANDED_FILES).parquet(landing)
-    return landing
+        return arrivals(spark, study.inputs.locate(name), schema, batch_bytes)
+    if name == "export_files":
+        options = {"bodies": True, "path_word": settings.daily_type, "since": settings.start_date}
+    else:
+        options = {"dates": "folders", "since": settings.sensors_since}
+    options["upload_seconds"] = settings.upload_seconds
+    return stream_tree(spark, root, settings.zone, **options).select(schema.names)
 
 
 def _enqueue(queue: str, rows: DataFrame, increment: int) -> None:
