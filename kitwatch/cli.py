@@ -18,7 +18,9 @@ from kitwatch.plans import catalogue
 from kitwatch.runtime import session_builder
 from kitwatch.schemas import EXPORT_TYPES, SENSOR_TYPES
 from kitwatch.settings import STORAGE_PERIODS, Settings
+from kitwatch.sources.path_filters import DATE_LAYOUTS
 from kitwatch.sources.tables import format_of, write_table
+from kitwatch.sources.trees import search_tree
 from kitwatch.streaming.alerts import SilenceAlerts
 from kitwatch.streaming.landing import input_stream
 from kitwatch.streaming.report import IncrementalReport
@@ -32,10 +34,12 @@ BATCH_JOBS: dict[str, Callable[[Study], object]] = {
     "roster": publish_rosters,
     "consolidate": consolidation.consolidate_dailies,
     "consolidate-types": consolidation.consolidate_types,
+    "typed-snapshot": consolidation.publish_typed_exports,
     "csv-snapshot": consolidation.publish_csv_exports,
     "csv-summaries": consolidation.publish_csv_snapshot,
     "measures": wearables.publish_measures,
     "wearables": wearables.publish_statistics,
+    "csv-wearables": wearables.publish_csv_statistics,
     "merge-listing": upserts.merge_listing,
     "merge-exports": upserts.merge_exports,
 }
@@ -101,6 +105,12 @@ def _query(study: Study, options: argparse.Namespace) -> None:
     _deliver(catalogue()[options.name](study.spark, options.input, study.settings), options.save)
 
 
+def _search(study: Study, options: argparse.Namespace) -> None:
+    """Catalogue a folder tree by name pattern and dates, without listing other days' folders."""
+    criteria = study.settings.zone, options.pattern, options.first, options.last
+    _deliver(search_tree(study.spark, options.root, *criteria, dates=options.dates), options.save)
+
+
 def _deliver(rows: DataFrame, path: str | None) -> None:
     if path:
         write_table(rows, path, format_of(path) or "parquet", replace=False)
@@ -115,7 +125,7 @@ def _settings(options: argparse.Namespace) -> Settings:
     given["locations"] = dict(given.get("locations", ()))
     given["sensor_types"] = tuple(given.get("sensor_types", SENSOR_TYPES))
     all_types = (given.get("daily_type", Settings.daily_type), *EXPORT_TYPES)
-    by_default = all_types if options.command == "csv-snapshot" else EXPORT_TYPES
+    by_default = all_types if options.command.endswith("-snapshot") else EXPORT_TYPES
     given["export_types"] = tuple(given.get("export_types", by_default))
     return Settings(**given)
 
@@ -141,7 +151,13 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh)
     query = command("query", _query, publishes=False)
     query.add_argument("name", choices=catalogue(), metavar="NAME")
-    for sub in (stream, query):
+    search = command("search", _search, publishes=False)
+    search.add_argument("root", help="the folder to search")
+    search.add_argument("pattern", nargs="?", default="%", help="a whole file name; %% is any text")
+    search.add_argument("--first", type=date.fromisoformat, help="the first date to find")
+    search.add_argument("--last", type=date.fromisoformat, help="the last date to find")
+    search.add_argument("--dates", choices=DATE_LAYOUTS, help="yyyy-MM-dd, or yyyy/MM/dd/ folders")
+    for sub in (stream, query, search):
         sub.add_argument("--save", help="store the result at a new path instead of showing it")
     commands.add_parser("queries", help="List the ready-made queries.")
     return parser
@@ -161,6 +177,7 @@ def _add_study_options(parser: argparse.ArgumentParser, publishes: bool) -> None
     )
     add("--run-time", type=datetime.fromisoformat, help="local time of the run (default: now)")
     add("--start-date", type=day, help="ignore exports dated earlier")
+    add("--sensors-since", type=day, help="list no earlier day in a tree of sensor files")
     add("--training-end", type=day, help="forecasts learn from the days before this one")
     add("--batch", dest="batch_name", help="limit the run to one batch")
     add("--send-date", type=day, help="the day on which that batch's kits went out")
@@ -171,6 +188,7 @@ def _add_study_options(parser: argparse.ArgumentParser, publishes: bool) -> None
     add("--daily-type", help=f"what marks daily summaries (default: {Settings.daily_type})")
     add("--export-types", nargs="+", metavar="TYPE", help="the types to publish (default: all)")
     add("--batch-bytes", type=int, help="how much of a backlog a stream takes on at a time")
+    add("--upload-seconds", type=float, help="the longest time a raw file takes to be written")
     add("--all-loan-days", action="store_true", help="give days without any data a column too")
     add("--storage-period", choices=STORAGE_PERIODS, help="how incremental tables are split")
 

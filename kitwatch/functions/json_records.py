@@ -22,6 +22,10 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SHORT_INTEGER = r"(?:-?+[1-9]\d{0,17}+|0)(?![\d.eE])"
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+(?=\s*+[,\]}])"
 _NEXT_LONG_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_SHORT_INTEGER})*+)({_NUMBER})'
+_PLAIN_NUMBER = r"-?+[\d.]{1,15}+(?:[eE][-+]?+\d\d?+)?+(?![\d.eE])"
+_NEXT_RISKY_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_SHORT_INTEGER}|{_PLAIN_NUMBER})*+)({_NUMBER})'
+# How much of a record's numbers is compared to choose between its spellings.
+_SPELLING_CHARS = 64
 
 
 def opens_array(body: Column) -> Column:
@@ -125,15 +129,14 @@ def field_name(key: Column) -> Column:
     return _unmarked(key)
 
 
-def json_type(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``."""
-    spark_type = F.schema_of_variant(value)
+def json_type(text: Column) -> Column:
+    """``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``, for JSON text."""
     return (
-        F.when(value.try_cast("struct<>").isNotNull(), "object")
-        .when(F.is_variant_null(value), "null")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(string_value(value).isNotNull(), "string")
+        F.when(text.startswith('"'), "string")
+        .when(text.startswith("{"), "object")
+        .when(text.startswith("["), "array")
+        .when(text.isin("true", "false"), "boolean")
+        .when(text == "null", "null")
         .otherwise("number")
     )
 
@@ -146,15 +149,13 @@ def rendered(value: Column, entries: Column) -> Column:
     return F.coalesce(F.to_json(entries), F.to_json(value))
 
 
-def rendered_record(fields: Column) -> Column:
-    """As :func:`rendered`, for the ``object_entries`` of a record."""
+def object_text(names: Column, texts: Column) -> Column:
+    """The JSON object with some names, and the JSON texts of their values."""
 
-    def member(entry: Column) -> Column:
-        value = rendered(entry["value"], object_entries(entry["value"]))
-        return F.concat(F.to_json(entry["key"].cast("variant")), F.lit(":"), value)
+    def member(name: Column, text: Column) -> Column:
+        return F.concat(F.to_json(name.cast("variant")), F.lit(":"), text)
 
-    members = F.array_join(F.transform(F.map_entries(fields), member), ",")
-    return F.concat(F.lit("{"), members, F.lit("}"))
+    return F.concat(F.lit("{"), F.array_join(F.zip_with(names, texts, member), ","), F.lit("}"))
 
 
 def as_written(text: Column) -> Column:
@@ -167,46 +168,69 @@ def as_written(text: Column) -> Column:
 def by_value(text: Column) -> Column:
     """Rendered text in a form that is the same for all spellings of its numbers.
 
-    ``0.0001`` equals ``1e-4``. An integer such as ``60`` stays apart from ``60.0``, because only
-    the first counts as a number of steps or as a reading.
+    ``0.0001`` equals ``1e-4``, and ``60`` equals ``60.0``.
     """
     parts = F.split(text, rf"{_OPENS_MARKED}(?=[-\d])")
 
     def respell(part: Column, place: Column) -> Column:
-        pieces = F.regexp_replace(part, r'\A(-?)(\d+)\.?(\d*)[eE]?([-+]?\d*)"', "$1;$2;$3;$4;")
-        return F.when(place == 0, part).otherwise(_once(F.split(pieces, ";", 5), _normal_form))
+        return F.when(place == 0, part).otherwise(_normal_form(part))
 
     respelled = F.array_join(F.transform(parts, respell), "")
     return F.when(text.contains(_WRITTEN_MARK), respelled).otherwise(text)
 
 
-def _normal_form(pieces: Column) -> Column:
-    """A number as its significant digits and a power of ten, followed by the text after it."""
-    sign, whole, fraction, exponent, rest = (pieces[place] for place in range(5))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    significant = F.rtrim(digits, F.lit("0"))
-    shift = F.length(digits) - F.length(significant) - F.length(fraction)
-    written_power = F.when(exponent == "", "0").otherwise(exponent).try_cast("decimal(37,0)")
-    power = F.coalesce((written_power + shift).cast("string"), F.concat_ws(" ", exponent, shift))
-    number = (
-        F.when(F.concat(fraction, exponent) == "", whole)
-        .when(digits == "", "0e0")
-        .otherwise(F.concat(significant, F.lit("e"), power))
-    )
-    return F.concat(F.when(digits == "", "").otherwise(sign), number, rest)
+def number_value(number: Column) -> Column:
+    """One number as :func:`by_value` writes it."""
+    return _normal_form(F.concat(number, F.lit('"')))
+
+
+def _normal_form(part: Column) -> Column:
+    """The number before a quote, as a short integer or as digits and a power; then the rest."""
+
+    def from_pieces(pieces: Column) -> Column:
+        sign, whole, fraction, exponent, rest = (pieces[place] for place in range(5))
+        digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+        significant = F.rtrim(digits, F.lit("0"))
+        shift = F.length(digits) - F.length(significant) - F.length(fraction)
+        written_power = F.when(exponent == "", "0").otherwise(exponent).try_cast("decimal(37,0)")
+        huge_power = F.concat_ws(" ", exponent, shift)
+        power = F.coalesce((written_power + shift).cast("string"), huge_power)
+        number = _once(F.concat(sign, significant, F.lit("e"), power), _written_out)
+        return F.concat(F.when(digits == "", "0").otherwise(number), rest)
+
+    pieces = F.regexp_replace(part, r'\A(-?)(\d+)\.?(\d*)[eE]?([-+]?\d*)"', "$1;$2;$3;$4;")
+    return _once(F.split(pieces, ";", 5), from_pieces)
+
+
+def _written_out(number: Column) -> Column:
+    is_whole = number.rlike(r"\A-?\d{1,18}e1?\d\z")
+    return F.coalesce(F.when(is_whole, number.try_cast("decimal(18,0)").cast("string")), number)
+
+
+def spelling(text: Column) -> Column:
+    """A short key by which rendered texts of equal value sort, those with most integers first."""
+
+    def key(numbers: Column) -> Column:
+        count = F.lpad(F.size(numbers).cast("string"), 9, "0")
+        beginning = F.left(F.array_join(numbers, ","), F.lit(_SPELLING_CHARS))
+        return F.concat_ws(" ", count, beginning, F.xxhash64(text))
+
+    numbers = F.regexp_extract_all(text, F.lit(rf'{_OPENS_MARKED}([-\d][^"]*+)"'))
+    return F.when(text.contains(_WRITTEN_MARK), _once(numbers, key)).otherwise("")
+
+
+def cell_text(text: Column) -> Column:
+    """A value's JSON text as a table's cell: a string unquoted, null as null, the rest as is."""
+    unescaped = F.parse_json(text).cast("string")
+    unquoted = F.when(text.contains("\\"), unescaped).otherwise(F.btrim(text, F.lit('"')))
+    return F.when(text.startswith('"'), unquoted).when(text != "null", text)
 
 
-def cell_texts(record: Column) -> Column:
-    """A record's JSON text as a map of its fields: strings unquoted, all else as JSON, or null."""
+def quote_long_numbers(text: Column) -> Column:
+    """JSON in which the numbers that a parser might round are strings of their digits."""
+    return F.regexp_replace(text, _NEXT_RISKY_NUMBER, '$1"$2"')
 
-    def cell(_: Column, value: Column) -> Column:
-        text = value.cast("string")
-        is_text = value.try_cast("struct<>").isNull() & (F.schema_of_variant(value) == "STRING")
-        return _once(text, lambda t: F.when(is_text, _unmarked(t)).otherwise(as_written(t)))
 
-    cells = F.transform_values(object_entries(parse_value(record)), cell)
-    # Most records hold nothing that Spark's own, much faster conversion would change.
-    return F.when(
-        _wrapped(record).contains(_WRITTEN_MARK),
-        F.transform_keys(cells, lambda key, _: field_name(key)),
-    ).otherwise(F.from_json(record, "map<string,string>"))
+def leaf_count(text: Column) -> Column:
+    """The strings, numbers and booleans at any depth of an object or array without layout."""
+    return F.regexp_count(F.regexp_replace(text, _STRING, "0"), F.lit(r"[\de][,\]}]"))

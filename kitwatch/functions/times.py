@@ -79,9 +79,14 @@ def wall_hour(epoch: Column, zone: str) -> Column:
     return F.floor(_local_seconds(epoch, zone) / HOUR).cast("int")
 
 
+def utc_offset(epoch: Column, zone: str) -> Column:
+    """The seconds that clocks are ahead of UTC at an instant."""
+    return _local_seconds(epoch, zone) - epoch
+
+
 def steady_offset(first: Column, last: Column, zone: str) -> Column:
     """The seconds that clocks are ahead of UTC between two instants; null if they may change."""
-    before, after = (_local_seconds(epoch, zone) - epoch for epoch in (first, last))
+    before, after = (utc_offset(epoch, zone) for epoch in (first, last))
     return F.when((before == after) & (last - first <= 2 * DAY), before)
 
 

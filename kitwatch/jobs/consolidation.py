@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Collection, Mapping
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -10,11 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.functions.times import wall_time
-from kitwatch.operators import export_audits, exports
+from kitwatch.operators import export_audits, exports, inference
+from kitwatch.operators.inference import FieldType
+from kitwatch.operators.repeats import with_row_ids, without_repeats
 from kitwatch.runtime import Scratch, materialize, run_together, spread, stage
 from kitwatch.sources.field_snapshots import read_cells, write_with_headers
 from kitwatch.study import Study
 
+log = logging.getLogger(__name__)
+
 
 def quarantine_files(study: Study, parsed: DataFrame, selection: str) -> None:
     """Keep the files of a selection that can't be repaired, so that somebody can look at them."""
@@ -39,12 +44,19 @@ def consolidate_dailies(study: Study) -> DataFrame:
     settings = study.settings
     history = study.outputs.daily_snapshots(settings.daily_type)
     with Scratch(study.spark) as scratch:
-        parsed = scratch.stage(exports.without_repeats(exports.parse_dailies(study.daily_files)))
-        run_together(
-            study.spark,
-            lambda: history.publish(exports.accepted(parsed), settings.run_date),
-            lambda: quarantine_files(study, parsed, settings.daily_type),
+        parsed, totals = scratch.stage_observed(
+            with_row_ids(exports.parse_dailies(study.daily_files)),
+            F.expr("count_if(rejected IS NULL) AS records"),
+            F.expr("count(rejected) AS files"),
         )
+        log.info("read %(records)d daily records and rejected %(files)d files", totals)
+
+        def publish() -> None:
+            summaries = without_repeats(exports.accepted(parsed), store=scratch.stage)
+            history.publish(summaries, settings.run_date)
+
+        quarantine = partial(quarantine_files, study, parsed, settings.daily_type)
+        run_together(study.spark, publish, quarantine)
     return history.read(settings.run_date)
 
 
@@ -53,17 +65,65 @@ def publish_csv_snapshot(study: Study) -> None:
     settings = study.settings
     arrived = study.daily_files.where(F.col("stored_at") < wall_time(settings.run_time))
     history = study.outputs.daily_csv_snapshots(settings.daily_type)
-    history.publish(exports.daily_summaries(arrived), settings.run_date)
+    with Scratch(study.spark) as scratch:
+        history.publish(exports.daily_summaries(arrived, scratch.stage), settings.run_date)
 
 
 def consolidate_types(study: Study) -> DataFrame:
-    """Publish a Parquet snapshot per export type, with a column per field; return the records."""
+    """Publish a Parquet snapshot per export type, with each field as text; return the records."""
 
     def publish(export_type: str, records: DataFrame, names: list[str]) -> None:
         snapshot = exports.column_per_field(records, names)
         study.outputs.export_snapshots(export_type).publish(snapshot, study.settings.run_date)
 
-    return _for_each_type(study, "all_types", publish)
+    records, names = _typed_records(study, "all_types", stage)
+    _for_each_type(study, records, names, publish)
+    return records.select("export_type", *exports.LINEAGE, "token", "field_count", "record")
+
+
+def publish_typed_exports(study: Study) -> None:
+    """Publish a Parquet snapshot per export type, with the types that its fields turn out to have.
+
+    Each column has the exact name of its field in its metadata, since its own may have been taken.
+    """
+
+    def publish(export_type: str, records: DataFrame, types: dict[str, FieldType]) -> None:
+        snapshot = inference.with_types(exports.column_per_field(records, list(types)), types)
+        study.outputs.typed_snapshots(export_type).publish(snapshot, study.settings.run_date)
+
+    with Scratch(study.spark) as scratch:
+        records, _ = _typed_records(study, _selection(study, "typed"), scratch.stage)
+        types = inference.infer_types(exports.field_values(records))
+        _for_each_type(study, records, types, publish)
+
+
+def describe_typed_exports(study: Study) -> DataFrame:
+    """One row for each field of the snapshots that ``publish_typed_exports`` has stored."""
+    day = study.settings.run_date
+    return _described(study, lambda name: study.outputs.typed_snapshots(name).read(day))
+
+
+def read_csv_export(study: Study, export_type: str) -> DataFrame:
+    """The run date's CSV snapshot of a type, with the types that its cells turn out to have."""
+    path = study.outputs.export_csv_snapshots(export_type).stored_path(study.settings.run_date)
+    headers, cells = read_cells(study.spark, path)
+    fields = headers[: -len(exports.LINEAGE)]
+    labelled = cells.toDF(*exports.column_labels(fields), *exports.LINEAGE)
+    typed = inference.with_inferred_types(labelled, fields)
+    return typed.withColumn("file_date", F.col("file_date").cast("date"))
+
+
+def describe_csv_types(study: Study) -> DataFrame:
+    """One row for each field of the stored CSV snapshots, as :func:`read_csv_export` reads it."""
+    return _described(study, partial(read_csv_export, study))
+
+
+def _described(study: Study, read: Callable[[str], DataFrame]) -> DataFrame:
+    names = sorted(set(study.settings.export_types))
+    tables = run_together(study.spark, *(partial(read, name) for name in names))
+    fields = inference.describe_columns(study.spark, dict(zip(names, tables)))
+    payload = fields.where(~F.col("field").isin(*exports.LINEAGE))
+    return payload.withColumnRenamed("table", "export_type")
 
 
 def publish_csv_exports(study: Study) -> dict[str, int]:
@@ -80,7 +140,9 @@ def publish_csv_exports(study: Study) -> dict[str, int]:
         write_with_headers(exports.column_per_field(records, names), headers, path)
         widths[export_type] = len(headers)
 
-    _for_each_type(study, "csv_" + "_".join(sorted(study.settings.export_types)), publish)
+    with Scratch(study.spark) as scratch:
+        records, names = _typed_records(study, _selection(study, "csv"), scratch.stage)
+        _for_each_type(study, records, names, publish)
     return widths
 
 
@@ -88,13 +150,14 @@ def describe_csv_exports(study: Study, widths: dict[str, int]) -> DataFrame:
     """One row for each column of the CSV snapshots that ``publish_csv_exports`` has stored."""
 
     def read(export_type: str, width: int) -> tuple[list[dict], DataFrame]:
-        path = study.outputs.export_csv_snapshots(export_type).path(study.settings.run_date)
+        path = study.outputs.export_csv_snapshots(export_type).stored_path(study.settings.run_date)
         headers, rows = read_cells(study.spark, path, width)
         columns = [
             {"export_type": export_type, "place": place, "column_name": header}
             for place, header in enumerate(headers)
         ]
-        return columns, rows.withColumn("export_type", F.lit(export_type))
+        cells = rows.select(F.array("*").alias("cells"), F.lit(export_type).alias("export_type"))
+        return columns, cells
 
     stored = run_together(study.spark, *(partial(read, *snapshot) for snapshot in widths.items()))
     columns = pa.Table.from_pylist([column for own, _ in stored for column in own])
@@ -107,24 +170,34 @@ def describe_csv_exports(study: Study, widths: dict[str, int]) -> DataFrame:
     )
 
 
-def _for_each_type(
-    study: Study, selection: str, publish: Callable[[str, DataFrame, list[str]], None]
-) -> DataFrame:
-    """Call ``publish`` with each type, its records and its field names; return all the records.
+def _selection(study: Study, prefix: str) -> str:
+    return "_".join([prefix, *sorted(study.settings.export_types)])
+
+
+def _typed_records(
+    study: Study, selection: str, store: Callable[..., DataFrame]
+) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The distinct records of all types, and each type's field names. Rejects are quarantined.
 
-    All types are parsed and freed of repeats in one pass, and their fields are found in another.
-    Each snapshot then reads only its own partition.
+    All types are parsed in one pass and stored by type, so each snapshot reads only its own.
     """
-    parsed = stage(exports.with_cells(exports.parse_types(study.typed_files)), "export_type")
-    records = parsed.where("export_type IS NOT NULL").drop("rejected")
-    fields, _ = run_together(
+    parsed = store(with_row_ids(exports.parse_types(study.typed_files)), "export_type")
+    accepted = parsed.where("export_type IS NOT NULL").drop("rejected")
+    records, names, _ = run_together(
         study.spark,
-        lambda: dict(exports.field_names(records).collect()),
+        lambda: exports.distinct_records(accepted, store),
+        lambda: dict(exports.field_names(accepted).collect()),
         lambda: quarantine_files(study, parsed.where("export_type IS NULL"), selection),
     )
+    return records, names
+
+
+def _for_each_type(
+    study: Study, records: DataFrame, fields: Mapping[str, Collection[str]], publish: Callable
+) -> None:
+    """Call ``publish`` with each type, its records and its fields, even if it has none."""
     writes = (
-        partial(publish, name, records.where(F.col("export_type") == name), fields.get(name, []))
+        partial(publish, name, records.where(F.col("export_type") == name), fields.get(name, {}))
         for name in set(study.settings.export_types)
     )
     run_together(study.spark, *writes)
-    return records.drop("cells")

@@ -13,20 +13,22 @@ from kitwatch.study import Study
 
 def stored_inventory(study: Study) -> IncrementalTable:
     path, period = study.outputs.path("inventory"), study.settings.storage_period
-    return IncrementalTable(study.spark, path, INVENTORY, "file_date", period)
+    fold = inventory.combine_inventory
+    return IncrementalTable(study.spark, path, INVENTORY, "file_date", period, fold)
 
 
 def merge_listing(study: Study) -> None:
     """Insert the new paths in the study's ``device_listing``, and update the known ones."""
-    stored_inventory(study).merge(study.inventory, inventory.combine_inventory)
+    stored_inventory(study).append(study.inventory)
 
 
 def current_summaries(study: Study) -> IncrementalTable:
     path, period = study.outputs.path("current_summaries"), study.settings.storage_period
-    return IncrementalTable(study.spark, path, DAILY_SUMMARIES, "calendar_date", period)
+    fold = exports.fullest_summaries
+    return IncrementalTable(study.spark, path, DAILY_SUMMARIES, "calendar_date", period, fold)
 
 
 def merge_exports(study: Study) -> None:
     """Insert the new wearable days in the study's ``export_files``, and replace beaten versions."""
     fullest = exports.fullest_summaries(exports.daily_records(study.daily_files))
-    current_summaries(study).merge(fullest, exports.fullest_summaries)
+    current_summaries(study).append(fullest)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,12 +13,17 @@ from pyspark.sql import functions as F
 from kitwatch.functions.paths import folder_name
 from kitwatch.jobs.consolidation import quarantine_files
 from kitwatch.operators import exports, measures, samples, snapshots, wearables
+from kitwatch.operators.sample_bitmaps import day_profiles, sample_bitmaps
 from kitwatch.runtime import Scratch, run_together, spread
 from kitwatch.schemas import HOURLY_COVERAGE, TYPED_SNAPSHOTS
 from kitwatch.sources.store import Folder
+from kitwatch.sources.swaps import readable_path
 from kitwatch.sources.tables import write_partitions, write_table
+from kitwatch.sources.text_snapshots import PublishedSnapshots
 from kitwatch.study import Study
 
+log = logging.getLogger(__name__)
+
 _RUN_DATE = "_run_date"
 
 
@@ -25,14 +33,56 @@ class StaleHandoffError(RuntimeError):
 
 def publish_statistics(study: Study) -> None:
     """Publish the overview and the hourly coverage of the newest consolidated snapshot."""
-    study, settings = study.settled, study.settings
+    settings = study.settings
     snapshot = study.outputs.daily_snapshots(settings.daily_type).read_latest(settings.run_date)
-    summaries = exports.as_summaries(spread(snapshot))
-    run_together(
-        study.spark,
-        lambda: publish_overview(study, summaries),
-        lambda: publish_hourly_coverage(study, summaries, settings.run_date),
-    )
+    _publish_both(study.settled, exports.as_summaries(spread(snapshot)), settings.run_date)
+
+
+def publish_csv_statistics(study: Study) -> None:
+    """Publish the overview and the hourly coverage of the newest published CSV snapshot.
+
+    That is the one with the greatest run date up to this run's, whenever it was written. Without
+    any, everybody has zero counts.
+    """
+    settings = study.settings
+    folder = study.outputs.export_csv_snapshots(settings.daily_type).root
+    published = PublishedSnapshots(study.spark, folder)
+    newest = [day for day in published.dates() if day <= settings.run_date][-1:]
+    rows = published.read([published.name_of(day) for day in newest])
+    summaries = snapshots.typed_summaries(spread(rows))
+    _publish_both(study.settled, summaries, max(newest, default=settings.run_date))
+
+
+def stored_statistics(study: Study) -> DataFrame:
+    """The run date's stored overview, with the totals of each holder's stored hours."""
+    outputs, day = study.outputs, study.settings.run_date
+    hourly = outputs.hourly_coverage.read(day)
+    return wearables.with_hour_totals(outputs.wearable_overview.read(day), hourly)
+
+
+def _publish_both(study: Study, summaries: DataFrame, snapshot_date: date) -> None:
+    with _screening(study, summaries, snapshot_date) as screened:
+        run_together(
+            study.spark,
+            lambda: publish_overview(study, screened),
+            lambda: _publish_hours(study, screened, snapshot_date),
+        )
+
+
+@contextmanager
+def _screening(study: Study, summaries: DataFrame, snapshot_date: date) -> Iterator[DataFrame]:
+    """The one pass over a snapshot. What it finds is counted on the way, and logged."""
+    with Scratch(study.spark) as scratch:
+        screened = samples.screened(summaries, study.settings.zone)
+        screened, totals = scratch.stage_observed(screened, *samples.screening_totals())
+        log.info(
+            "the snapshot of %s has %d summaries with %d samples; rejected: %s",
+            snapshot_date,
+            totals["summaries"],
+            totals["samples"],
+            ", ".join(f"{totals[reason]} {reason}" for reason in samples.REASONS),
+        )
+        yield screened
 
 
 def publish_overview(study: Study, summaries: DataFrame) -> DataFrame:
@@ -44,10 +94,16 @@ def publish_overview(study: Study, summaries: DataFrame) -> DataFrame:
 
 def publish_hourly_coverage(study: Study, summaries: DataFrame, snapshot_date: date) -> DataFrame:
     """Replace the hand-off, keep a dated CSV copy, and set the unusable summaries aside."""
+    with _screening(study, summaries, snapshot_date) as screened:
+        return _publish_hours(study, screened, snapshot_date)
+
+
+def _publish_hours(study: Study, screened: DataFrame, snapshot_date: date) -> DataFrame:
+    rejected = screened.where("reason IS NOT NULL")
     hourly, _ = run_together(
         study.spark,
-        lambda: replace_handoff(study, summaries),
-        lambda: quarantine_summaries(study, summaries, snapshot_date),
+        lambda: replace_handoff(study, screened),
+        lambda: study.outputs.rejected_summaries.publish(rejected, snapshot_date),
     )
     study.outputs.hourly_coverage.publish(hourly, study.settings.run_date)
     return hourly
@@ -62,8 +118,7 @@ def quarantine_summaries(study: Study, summaries: DataFrame, snapshot_date: date
 
 def replace_handoff(study: Study, summaries: DataFrame) -> DataFrame:
     """Count samples per holder and hour into the table that the report reads, and return it."""
-    zone = study.settings.zone
-    profiles = wearables.day_profiles(samples.sample_days(summaries, zone), zone)
+    profiles = day_profiles(sample_bitmaps(summaries, study.settings.zone))
     hourly = wearables.hourly_coverage(study.holders, profiles)
     notes = {_RUN_DATE: str(study.settings.run_date)}
     write_table(hourly, study.outputs.hourly_handoff, notes=notes)
@@ -72,7 +127,7 @@ def replace_handoff(study: Study, summaries: DataFrame) -> DataFrame:
 
 def read_handoff(study: Study) -> DataFrame:
     """The run date's hourly hand-off. Another day's is refused, not taken for silence since."""
-    path, today = study.outputs.hourly_handoff, study.settings.run_date
+    path, today = readable_path(study.spark, study.outputs.hourly_handoff), study.settings.run_date
     folder = Folder(study.spark, path)
     if not folder.has(_RUN_DATE):
         raise FileNotFoundError(f"there is no finished hand-off at {path}")

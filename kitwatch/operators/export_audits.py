@@ -16,27 +16,22 @@ from kitwatch.schemas import EXPORT_TYPES
 
 def field_drift(records: DataFrame) -> DataFrame:
     """Which top-level fields each type's ``typed_records`` carry, as which JSON type and when."""
-    entries = object_entries(parse_value(F.col("record")))
-    fields = (
-        records.select("export_type", "file_date", F.explode(entries).alias("field", "value"))
-        .withColumn("field", json_records.field_name(F.col("field")))
-        .groupBy("export_type", "field", json_type(F.col("value")).alias("json_type"))
+    fields = records.selectExpr(
+        "export_type", "file_date", "posexplode_outer(arrays_zip(names, texts)) AS (place, own)"
+    ).selectExpr("export_type", "file_date", "place", "own.names AS field", "own.texts AS text")
+    # A record counts towards its type's total with its first field, or as a row without any.
+    total = F.sum("opened").over(Window.partitionBy("export_type"))
+    return (
+        fields.groupBy("export_type", "field", json_type(F.col("text")).alias("json_type"))
         .agg(
             F.expr("count(*) AS records"),
+            F.expr("count_if(coalesce(place, 0) = 0) AS opened"),
             F.expr("min(file_date) AS first_date"),
             F.expr("max(file_date) AS last_date"),
         )
-    )
-    # One row for each of the eight types.
-    totals = records.groupBy("export_type").agg(F.expr("count(*) AS total"))
-    return fields.join(F.broadcast(totals), "export_type").selectExpr(
-        "export_type",
-        "field",
-        "json_type",
-        "records",
-        "records / total AS share",
-        "first_date",
-        "last_date",
+        .withColumn("share", F.col("records") / total)
+        .where("field IS NOT NULL")
+        .select("export_type", "field", "json_type", "records", "share", "first_date", "last_date")
     )
 
 

@@ -1,7 +1,8 @@
 """The wearable service's JSON files: which to take, how to repair them, and their records.
 
 A record is kept as JSON text with its fields sorted at every depth, without layout, and with its
-numbers as they were written. Its ``digest`` is the same for all records of equal value.
+numbers as they were written. Its ``digest`` is the same for all records of equal value and lineage,
+so a record sent under another file name is no repeat.
 
 Each body is parsed once. The ``parse_`` functions return its records, or else one row in which the
 file is ``rejected``; ``accepted`` and ``rejected_files`` take the two apart.
@@ -16,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitwatch.functions import json_records
-from kitwatch.functions.json_records import integer_value, object_entries, string_value
+from kitwatch.functions.json_records import integer_value, object_entries, rendered, string_value
 from kitwatch.functions.paths import base_name, iso_date_in
 from kitwatch.functions.times import iso_date
 from kitwatch.operators.frames import with_parsed
-from kitwatch.schemas import DAILY_SUMMARIES, TEXT, layout
+from kitwatch.operators.repeats import BOOKKEEPING, Store, with_row_ids, without_repeats
+from kitwatch.runtime import stage
+from kitwatch.schemas import DAILY_SUMMARIES
 from kitwatch.settings import Settings
 
 # Paths with one of these words hold earlier output or one-off copies, not deliveries.
@@ -47,6 +50,14 @@ def is_excluded() -> Column:
     return F.col("file_path").rlike("|".join(EXCLUDED_WORDS))
 
 
+def is_delivery_since(start_date: date | None) -> Column:
+    """What all selections ask of a file with lineage, in terms that let a source skip folders."""
+    wanted = F.lit(True) if start_date is None else F.col("file_date") >= start_date
+    for word in EXCLUDED_WORDS:
+        wanted &= ~F.col("file_path").contains(word)
+    return wanted
+
+
 def is_of_type(export_type: str) -> Column:
     return F.lower("file_path").contains(export_type)
 
@@ -128,25 +139,11 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
     return parsed.where("rejected.file_path IS NOT NULL").select("rejected.*")
 
 
-def _with_texts(records: DataFrame, **rendered: Column) -> DataFrame:
-    """Add columns of JSON text, and the ``digest`` of their values."""
-    values = F.concat_ws("\n", *(json_records.by_value(F.col(name)) for name in rendered))
-    texts = {name: json_records.as_written(F.col(name)) for name in rendered}
-    return with_parsed(records, **rendered).withColumns(
-        {**texts, "digest": F.unhex(F.sha2(values, 256))}
-    )
-
-
-def without_repeats(parsed: DataFrame) -> DataFrame:
-    """Keep one spelling of each record. A record sent under another file name is no repeat."""
-    texts = [name for name in parsed.columns if name in (*PAYLOAD, "record")]
-    others = [name for name in parsed.columns if name not in (*texts, "digest")]
-    return (
-        parsed.groupBy("digest", *others)
-        .agg(F.min(F.struct(*texts)).alias("texts"))
-        .select("digest", *others, "texts.*")
-        .select(parsed.columns)
-    )
+def _identity(text: Column) -> list[Column]:
+    """The ``digest`` and the ``spelling`` of a record, from all its rendered text."""
+    value = F.concat(F.to_json(F.struct(*LINEAGE)), json_records.by_value(text))
+    digest = F.unhex(F.sha2(value, 256))
+    return [digest.alias("digest"), json_records.spelling(text).alias("spelling")]
 
 
 def parse_dailies(files: DataFrame, *kept: str) -> DataFrame:
@@ -155,11 +152,11 @@ def parse_dailies(files: DataFrame, *kept: str) -> DataFrame:
     Of the files' own columns, they have the lineage and those named in ``kept``.
     """
     fields, entries = F.col("fields"), F.col("entries")
-    records = _with_texts(
+    records = with_parsed(
         parse_files(files).withColumn("entries", object_entries(fields[SAMPLES_FIELD])),
-        samples=json_records.rendered(fields[SAMPLES_FIELD], entries),
+        samples=rendered(fields[SAMPLES_FIELD], entries),
         other_fields=F.to_json(F.map_filter(fields, lambda name, _: name != SAMPLES_FIELD)),
-    )
+    ).withColumn("whole", F.concat_ws("\n", *PAYLOAD))
     return records.select(
         string_value(fields[TOKEN_FIELD]).alias("token"),
         iso_date(string_value(fields[DATE_FIELD])).alias("calendar_date"),
@@ -167,26 +164,27 @@ def parse_dailies(files: DataFrame, *kept: str) -> DataFrame:
         integer_value(fields[STEPS_FIELD]).alias("steps"),
         F.array_size(F.map_keys(entries)).alias("sample_entries"),
         *LINEAGE,
-        *PAYLOAD,
+        *(json_records.as_written(F.col(name)).alias(name) for name in PAYLOAD),
         *kept,
-        "digest",
+        *_identity(F.col("whole")),
         "rejected",
     )
 
 
 def daily_records(files: DataFrame, *kept: str) -> DataFrame:
     """``parse_dailies`` for a reader that has no use for the rejected files."""
-    return accepted(parse_dailies(files, *kept)).drop("digest")
+    return accepted(parse_dailies(files, *kept)).drop(*BOOKKEEPING)
 
 
-def daily_summaries(files: DataFrame) -> DataFrame:
-    """``daily_records`` without repeats."""
-    return accepted(without_repeats(parse_dailies(files))).drop("digest")
+def daily_summaries(files: DataFrame, store: Store = stage) -> DataFrame:
+    """``daily_records`` without repeats. The result reads the tables that ``store`` makes."""
+    records = store(with_row_ids(accepted(parse_dailies(files))))
+    return without_repeats(records, store=store).drop(*BOOKKEEPING)
 
 
 def as_summaries(records: DataFrame) -> DataFrame:
     """``daily_records`` as the wearable operators read them: a JSON null is a missing map."""
-    summaries = records.drop("other_fields", "digest")
+    summaries = records.drop("other_fields", *BOOKKEEPING)
     return summaries.withColumn("samples", F.expr("nullif(samples, 'null')"))
 
 
@@ -206,48 +204,81 @@ def fullest_summaries(summaries: DataFrame) -> DataFrame:
 
 
 def parse_types(files: DataFrame) -> DataFrame:
-    """The distinct records of ``typed_files``. A file that serves two types is parsed once."""
-    fields = F.col("fields")
-    records = _with_texts(parse_files(files), record=json_records.rendered_record(fields)).select(
-        each_unless_rejected("export_types").alias("export_type"),
+    """The records of ``typed_files``, repeats included. A file that serves two types is read once.
+
+    A record is the sorted ``names`` of its fields and the JSON ``texts`` of their values, from
+    which its cells, its types and its whole text all follow without parsing it again.
+    """
+    fields, values, joined = F.col("fields"), F.col("values"), F.col("joined")
+    records = with_parsed(
+        parse_files(files),
+        names=F.transform(F.map_keys(fields), json_records.field_name),
+        values=F.transform(F.map_values(fields), lambda v: rendered(v, object_entries(v))),
+    ).withColumn("joined", F.array_join(values, "\n"))
+    # Rendered JSON has no line breaks, so all values can be restored in one go.
+    texts = F.when(joined != "", F.split(json_records.as_written(joined), "\n")).otherwise(values)
+    whole = F.concat_ws("\n", F.to_json(F.map_keys(fields)), joined)
+    records = records.withColumn("whole", whole).select(
+        "export_types",
         *LINEAGE,
         string_value(fields[TOKEN_FIELD]).alias("token"),
-        F.size(fields).alias("field_count"),
-        "record",
-        "digest",
+        "names",
+        texts.alias("texts"),
+        *_identity(F.col("whole")),
         "rejected",
     )
-    return without_repeats(records).drop("digest")
+    typed = records.withColumn("export_type", each_unless_rejected("export_types"))
+    return typed.drop("export_types")
 
 
-def typed_records(files: DataFrame) -> DataFrame:
-    return accepted(parse_types(files))
+def distinct_records(stored: DataFrame, store: Store = stage) -> DataFrame:
+    """Stored records of ``parse_types`` without repeats, each also as the text of a ``record``."""
+    record = json_records.object_text(F.col("names"), F.col("texts"))
+    distinct = without_repeats(stored, "export_type", store=store).drop(*BOOKKEEPING)
+    return distinct.withColumns({"field_count": F.size("names"), "record": record})
 
 
-def with_cells(records: DataFrame) -> DataFrame:
-    """Add ``cells`` to ``typed_records``: a JSON object with the text of each field."""
-    return records.withColumn("cells", F.to_json(json_records.cell_texts(F.col("record"))))
+def typed_records(files: DataFrame) -> DataFrame:
+    """The ``distinct_records`` of ``typed_files``, for a reader with no use for rejected files."""
+    return distinct_records(stage(with_row_ids(accepted(parse_types(files)))))
 
 
 def field_names(records: DataFrame) -> DataFrame:
-    """For each ``export_type`` of records ``with_cells``, the sorted ``names`` of its fields."""
-    names = records.selectExpr("export_type", "explode(json_object_keys(cells)) AS name")
+    """For each ``export_type``, the sorted ``names`` of its records' fields."""
+    names = records.selectExpr("export_type", "explode(names) AS name")
     return names.groupBy("export_type").agg(F.expr("sort_array(collect_set(name)) AS names"))
 
 
-def column_per_field(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Spread records ``with_cells`` over a text column for each of the fields, then their lineage.
+def field_values(records: DataFrame) -> DataFrame:
+    """The export type as ``table``, and the ``name`` and ``text`` of each field of each record."""
+    values = records.selectExpr("export_type", "inline(arrays_zip(names, texts))")
+    return values.toDF("table", "name", "text")
 
-    Nested values stay JSON. Spark ignores case in column names while JSON doesn't, so a name that
-    is taken gets underscores. The cost of a row follows its own fields, not the table's width.
-    """
+
+def column_labels(names: Sequence[str]) -> list[str]:
+    """Spark ignores case in column names while JSON doesn't, so a taken name gets underscores."""
     used, labels = {"", *LINEAGE, "snapshot_date"}, []
     for label in names:
         while label.lower() in used:
             label += "_"
         used.add(label.lower())
         labels.append(label)
+    return labels
+
+
+def column_per_field(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Spread records over a column of text for each of the fields, followed by their lineage.
+
+    Strings are unquoted, and nested values stay JSON. A record's values are put in the order of the
+    columns by one hashed merge, so a row costs no more than its width.
+    """
     if not names:
         return records.select(*LINEAGE)
-    cells = F.from_json("cells", layout(**dict.fromkeys(names, TEXT)))
-    return records.select(F.inline(F.array(cells)), *LINEAGE).toDF(*labels, *LINEAGE)
+    columns = F.map_from_arrays(F.lit(list(names)), F.array_repeat(F.lit(0), len(names)))
+    own = F.map_from_arrays("names", "texts")
+    cells = F.map_zip_with(columns, own, lambda _, __, text: json_records.cell_text(text))
+    return (
+        with_parsed(records, cells=F.map_values(cells))
+        .selectExpr(*(f"cells[{place}]" for place in range(len(names))), *LINEAGE)
+        .toDF(*column_labels(names), *LINEAGE)
+    )

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from kitwatch.functions import sample_maps
 from kitwatch.functions.sample_maps import MAX_OFFSET, map_status, parse_sample_map
-from kitwatch.functions.times import DAY, in_calendar, local_date, local_time, steady_offset
+from kitwatch.functions.times import DAY, in_calendar, local_date, local_time, steady_offset, utc_offset
 from kitwatch.operators.frames import with_parsed
+from kitwatch.schemas import REJECTED_SUMMARIES
 
 # The reasons for which single samples are lost: no date can be written for them, or their instant
 # doesn't fit in 64 bits. The other samples of their summary still count.
 BEYOND_CALENDAR, OVERFLOW = "beyond_calendar", "overflow"
+REASONS = ("bad_map", "no_start", "no_token", BEYOND_CALENDAR)
 
 # The different versions of one day are merged in up to this many shares, and then the shares are.
 _SHARES = 256
@@ -44,26 +46,61 @@ def _instants() -> Column:
     return sample_maps.reading_instants(parse_sample_map(F.col("samples")), F.col("start_epoch"))
 
 
-def rejected_summaries(summaries: DataFrame, zone: str | None, *kept: str) -> DataFrame:
-    """The summaries with samples that can't be used, with the reason and the original text.
-
-    Give no ``zone`` for a job that works on instants and needs no dates.
-    """
-    lost = F.exists(_instants(), lambda instant: ~_is_placed(instant, zone))
-    reason = (
+def _reason(written: Column, zone: str | None) -> Column:
+    lost = F.exists(written, lambda instant: ~_is_placed(instant, zone))
+    return (
         F.when(F.col("map_status") == "bad", "bad_map")
         .when(F.col("map_status") != "ok", None)
         .when(F.col("start_epoch").isNull(), "no_start")
         .when(F.col("token").isNull(), "no_token")
         .when(~_all_placed(zone) & lost, BEYOND_CALENDAR if zone else OVERFLOW)
     )
+
+
+def _placed_in_order(written: Column, zone: str | None) -> Column:
+    placed = F.filter(written, lambda instant: _is_placed(instant, zone))
+    return F.sort_array(F.when(_all_placed(zone), written).otherwise(placed)).alias("instants")
+
+
+def rejected_summaries(summaries: DataFrame, zone: str | None, *kept: str) -> DataFrame:
+    """The summaries with samples that can't be used, with the reason and the original text.
+
+    Give no ``zone`` for a job that works on instants and needs no dates.
+    """
+    reason = _reason(_instants(), zone).alias("reason")
     return (
         with_map_status(summaries)
-        .select("token", "calendar_date", "file_name", reason.alias("reason"), "samples", *kept)
+        .select("token", "calendar_date", "file_name", reason, "samples", *kept)
         .where("reason IS NOT NULL")
     )
 
 
+def screened(summaries: DataFrame, zone: str | None, *kept: str) -> DataFrame:
+    """Every summary after one look at its map, for a job that needs both samples and rejects.
+
+    Those with a ``reason`` are the :func:`rejected_summaries`, and only they keep their text. The
+    usable ones have their sorted ``instants``. Once stored, the result stands in for the summaries
+    in every operator that needs no readings, and no map is validated or parsed again.
+    """
+    usable = F.expr("map_status = 'ok' AND token IS NOT NULL AND start_epoch IS NOT NULL")
+    written = F.col("written")
+    return (
+        with_parsed(with_map_status(summaries), written=F.when(usable, _instants()))
+        .withColumn("reason", _reason(written, zone))
+        .withColumn("samples", F.expr("if(reason IS NULL, NULL, samples)"))
+        .select(*REJECTED_SUMMARIES.names, _placed_in_order(written, zone), *kept)
+    )
+
+
+def screening_totals() -> list[Column]:
+    """Aggregates over :func:`screened` summaries: all of them, their samples, and each reason."""
+    return [
+        F.expr("count(*) AS summaries"),
+        F.expr("coalesce(sum(array_size(instants)), 0) AS samples"),
+        *(F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS),
+    ]
+
+
 def usable_summaries(summaries: DataFrame) -> DataFrame:
     placed = summaries.dropna(subset=["token", "start_epoch"])
     return with_map_status(placed).where("map_status = 'ok'").drop("map_status")
@@ -71,10 +108,10 @@ def usable_summaries(summaries: DataFrame) -> DataFrame:
 
 def _series(summaries: DataFrame, zone: str | None) -> DataFrame:
     """The sorted ``instants`` with a reading of each usable summary."""
-    placed = F.filter("written", lambda instant: _is_placed(instant, zone))
-    instants = F.sort_array(F.when(_all_placed(zone), F.col("written")).otherwise(placed))
+    if "instants" in summaries.columns:
+        return summaries.select("token", "instants").where("instants IS NOT NULL")
     series = usable_summaries(summaries).withColumn("written", _instants())
-    return series.select("token", instants.alias("instants"))
+    return series.select("token", _placed_in_order(F.col("written"), zone))
 
 
 def readings(summaries: DataFrame, zone: str, *kept: str) -> DataFrame:
@@ -127,6 +164,15 @@ def _dated_series(summaries: DataFrame, zone: str) -> DataFrame:
     return parts.withColumn("date", local_date(first, zone))
 
 
+def steady_series(summaries: DataFrame, zone: str) -> DataFrame:
+    """The series, cut so that each spans two days at most, with clocks equally far ``ahead``."""
+    first, last = (F.try_element_at("instants", F.lit(end)) for end in (1, -1))
+    spells = F.transform("instants", lambda at: F.floor(at / DAY) * 4 * DAY + utc_offset(at, zone))
+    is_steady = steady_offset(first, last, zone).isNotNull()
+    parts = _cut_at_days(_series(summaries, zone), spells, is_steady)
+    return parts.withColumn("ahead", utc_offset(first, zone))
+
+
 def token_dates(summaries: DataFrame, zone: str) -> DataFrame:
     """The local dates on which each token has a sample."""
     return _dated_series(summaries, zone).select("token", "date").distinct()

@@ -43,17 +43,6 @@ def wearable_overview(holders: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
-def day_profiles(days: DataFrame, zone: str) -> DataFrame:
-    """``sample_days`` as ``counts``: 24 numbers of samples, one per wall-clock hour."""
-    counts = ", ".join(f"count_if(hour = {hour})" for hour in HOURS)
-    return (
-        days.select("token", "date", F.explode("instants").alias("instant"))
-        .withColumn("hour", F.pmod(wall_hour(F.col("instant"), zone), len(HOURS)))
-        .groupBy("token", "date")
-        .agg(F.expr(f"array({counts}) AS counts"))
-    )
-
-
 def _each_hour(held_profiles: DataFrame) -> DataFrame:
     hours = F.posexplode("counts").alias("hour", "measurements")
     return held_profiles.select("participant_id", "token", "date", hours)
@@ -76,6 +65,17 @@ def hourly_coverage(holders: DataFrame, profiles: DataFrame) -> DataFrame:
     return _each_hour(held).unionByName(placeholders, allowMissingColumns=True)
 
 
+def with_hour_totals(overview: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Add to each holder the number of its ``hourly_coverage`` rows, filled hours and samples."""
+    holder = ["participant_id", "token"]
+    totals = hourly.groupBy(holder).agg(
+        F.expr("count(date) AS hour_rows"),
+        F.expr("count_if(measurements > 0) AS sampled_hours"),
+        F.expr("sum(measurements) AS measurements"),
+    )
+    return overview.join(totals, holder, "left").fillna(0)
+
+
 def hourly_counts_per_summary(holders: DataFrame, summaries: DataFrame, zone: str) -> DataFrame:
     """Readings per hour counted within each summary, so that a longer resend adds a second row.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from kitwatch.jobs import consolidation, upserts
 from kitwatch.jobs.wearables import publish_measures
 from kitwatch.operators import export_audits, exports
-from kitwatch.plans.panel import EXPORT_CUTS, PANEL
+from kitwatch.plans.panel import EXPORT_CUTS, MEASUREMENT_WEEK, PANEL
 from kitwatch.runtime import run_together, scratch_folder, spread
 from kitwatch.settings import Settings
-from kitwatch.sources.trees import read_tree, write_tree
+from kitwatch.sources.trees import read_tree, search_tree, write_tree
 from kitwatch.streaming.landing import split_by_arrival
 from kitwatch.study import Study
 
@@ -24,6 +24,11 @@ def _whole_archive(spark: SparkSession, folder: str, settings: Settings) -> Stud
     return Study(spark, folder, replace(settings, start_date=None))
 
 
+def _with_dailies(spark: SparkSession, folder: str, settings: Settings) -> Study:
+    chosen = (settings.daily_type, *settings.export_types)
+    return Study(spark, folder, replace(settings, export_types=chosen))
+
+
 def export_tree_load(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Unpack the export archive into a folder tree, and list that tree with sizes and checksums."""
     root = scratch_folder(spark, "exports")
@@ -33,6 +38,24 @@ def export_tree_load(spark: SparkSession, folder: str, settings: Settings = PANE
     )
 
 
+def export_tree_search(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
+    """Unpack the export archive, and find all files, the daily ones and those of one week."""
+    root = scratch_folder(spark, "exports")
+    write_tree(spread(Study(spark, folder, settings).table("export_files")), root, keep_empty=True)
+
+    def search(name: str, *criteria: object) -> DataFrame:
+        found = search_tree(spark, root, settings.zone, *criteria)
+        return found.select(F.lit(name).alias("search"), "*").drop("stored_at")
+
+    results = run_together(
+        spark,
+        partial(search, "all", "%"),
+        partial(search, "daily_names", "daily%"),
+        partial(search, "measurement_week", "%.json", *MEASUREMENT_WEEK),
+    )
+    return reduce(DataFrame.unionByName, results)
+
+
 def export_file_selection(
     spark: SparkSession, folder: str, settings: Settings = PANEL
 ) -> DataFrame:
@@ -62,11 +85,26 @@ def all_exports_consolidate(
 
 def export_csv_publish(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
     """Publish the daily summaries and each export type as CSV, and describe the stored columns."""
-    chosen = (settings.daily_type, *settings.export_types)
-    study = Study(spark, folder, replace(settings, export_types=chosen))
+    study = _with_dailies(spark, folder, settings)
     return consolidation.describe_csv_exports(study, consolidation.publish_csv_exports(study))
 
 
+def export_schema_inference(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
+    """Publish each export type with numeric and nested columns, and describe the stored fields."""
+    study = _with_dailies(spark, folder, settings)
+    consolidation.publish_typed_exports(study)
+    return consolidation.describe_typed_exports(study)
+
+
+def csv_schema_inference(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
+    """Publish the daily summaries as CSV, and describe the types with which they load again."""
+    study = Study(spark, folder, replace(settings, export_types=(settings.daily_type,)))
+    consolidation.publish_csv_exports(study)
+    return consolidation.describe_csv_types(study)
+
+
 def wearable_daily_measures(
     spark: SparkSession, folder: str, settings: Settings = PANEL
 ) -> DataFrame:

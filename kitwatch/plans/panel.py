@@ -10,6 +10,9 @@ PANEL = Settings(
     run_time=datetime(2026, 1, 30, 7), start_date=date(2025, 3, 25), training_end=date(2025, 11, 1)
 )
 
+# The first and the last day on which the panel's latest batch measured.
+MEASUREMENT_WEEK = (date(2026, 1, 22), date(2026, 1, 28))
+
 # The arrival times at which the panel's archives are cut into increments for the merging jobs.
 LISTING_CUTS = (datetime(2026, 1, 1), datetime(2026, 1, 26))
 EXPORT_CUTS = (datetime(2025, 10, 26), datetime(2026, 1, 26))

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from kitwatch.functions.paths import is_under
 from kitwatch.operators.exports import PAYLOAD
 from kitwatch.operators.report import days_as_text
-from kitwatch.plans.panel import PANEL
+from kitwatch.plans.panel import EXPORT_CUTS, PANEL
+from kitwatch.runtime import scratch_folder, spread
 from kitwatch.settings import Settings
+from kitwatch.sources.trees import storable, write_tree
 from kitwatch.streaming.alerts import SilenceAlerts
 from kitwatch.streaming.job import StreamJob
-from kitwatch.streaming.landing import replay
+from kitwatch.streaming.landing import input_stream, replay, split_by_arrival
 from kitwatch.streaming.report import IncrementalReport
 from kitwatch.streaming.sensors import LoanDayCounts, PairedDays
 from kitwatch.streaming.timely import TimelyDeviceDays
@@ -43,6 +45,17 @@ def stream_daily_exports(spark: SparkSession, folder: str, settings: Settings =
     return _replayed(DailyExports(study), study).drop(*PAYLOAD)
 
 
+def stream_export_tree(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:
+    """The daily summaries, consolidated from raw files as they appear in old and new folders."""
+    root = scratch_folder(spark, "exports")
+    archive = storable(spread(Study(spark, folder, settings).table("export_files")))
+    study = _new_study(spark, folder, replace(settings, locations={"export_files": root}))
+    for files in split_by_arrival(archive, EXPORT_CUTS):
+        write_tree(files, root, keep_empty=True)
+        DailyExports(study).catch_up(input_stream(study, "export_files"))
+    return DailyExports(study).result().drop(*PAYLOAD)
+
+
 def stream_hourly_coverage(
     spark: SparkSession, folder: str, settings: Settings = PANEL
 ) -> DataFrame:

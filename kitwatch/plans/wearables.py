@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kitwatch.functions.times import wall_time
 from kitwatch.jobs import wearables as jobs
+from kitwatch.jobs.consolidation import publish_csv_exports
 from kitwatch.operators import (
     report,
     sample_audits,
@@ -81,6 +85,23 @@ def hourly_coverage(spark: SparkSession, folder: str, settings: Settings = PANEL
     return jobs.publish_hourly_coverage(study, study.summaries, _snapshot_date(study))
 
 
+def stored_snapshot_statistics(
+    spark: SparkSession, folder: str, settings: Settings = PANEL
+) -> DataFrame:
+    """Publish today's CSV snapshot and then yesterday's, and run the statistics on the newest.
+
+    Each snapshot has the exports that had arrived by its run time. The statistics are a job of
+    their own, which knows only the folder that the snapshots were published in.
+    """
+    study = Study(spark, folder, replace(settings, export_types=(settings.daily_type,)))
+    for run_time in (settings.run_time, settings.run_time - timedelta(1)):
+        arrived = study.table("export_files").where(F.col("stored_at") < wall_time(run_time))
+        morning = study.with_settings(run_time=run_time)
+        publish_csv_exports(morning.with_tables(export_files=arrived))
+    jobs.publish_csv_statistics(study)
+    return jobs.stored_statistics(study)
+
+
 def hourly_counts_per_summary(
     spark: SparkSession, folder: str, settings: Settings = PANEL
 ) -> DataFrame:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kitwatch.schemas import TEXT, layout
 from kitwatch.sources.tables import reader, write_table
 
+_WIDEST_HEADER = 1_000_000
+
 
 def write_with_headers(rows: DataFrame, headers: Sequence[str], path: str) -> None:
     """Publish CSV under headers that may differ only in case.
@@ -27,10 +28,27 @@ def write_with_headers(rows: DataFrame, headers: Sequence[str], path: str) -> No
         session.catalog.dropGlobalTempView(view)
 
 
-def read_cells(spark: SparkSession, path: str, width: int) -> tuple[list[str], DataFrame]:
-    """The headers of a stored table of ``width`` columns, and its rows as arrays of ``cells``."""
+def read_cells(
+    spark: SparkSession, path: str, width: int | None = None
+) -> tuple[list[str], DataFrame]:
+    """The exact headers of a stored table, and its rows as text in columns ``cell_0`` and on.
+
+    Knowing the table's ``width`` saves a look at it.
+    """
+    # Left to guess, the reader would take a carriage return in a header for the end of all lines.
+    options = {"lineSep": "\n", "enforceSchema": True, "header": False}
+    source = reader(spark, "csv").options(**options, maxColumns=_WIDEST_HEADER)
+    width = width or len(source.load(path).columns)
     places = layout(**{f"cell_{place}": TEXT for place in range(width)})
-    source = reader(spark, "csv").schema(places).options(enforceSchema=True, maxColumns=width + 1)
-    headers = source.option("header", False).load(path).first()
-    rows = source.option("header", True).load(path).select(F.array("*").alias("cells"))
-    return [header or "" for header in headers], rows
+    source = source.schema(places).option("maxColumns", width + 1)
+    headers = source.load(path).first() or []
+    return [header or "" for header in headers], source.option("header", True).load(path)
+
+
+def read_fields(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
+    """Columns of text from the headers that ``fields`` gives for them; null where one is absent."""
+    headers, rows = read_cells(spark, path)
+    cells = dict(zip(headers, rows.columns))
+    return rows.selectExpr(
+        *(f"{cells.get(header, 'string(NULL)')} AS {name}" for name, header in fields.items())
+    )

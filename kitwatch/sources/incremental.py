@@ -1,48 +1,40 @@
-"""Parquet tables that are kept current by increments instead of being rebuilt.
+"""Parquet tables that are kept current by increments, which are merged when they are read.
 
-A table is split into periods of the calendar. A change writes the periods it touches to a new
-folder and then publishes a small manifest that lists the folders in force. Nothing is modified or
-deleted, so a run that stops half-way leaves the previous version readable.
+A change adds one *delta*, a plain Parquet table with a folder per period of the calendar, and then
+names it in a small manifest. It rewrites no period, so it costs what it brings, and a run that
+stops half-way leaves the previous version readable.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_right
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kitwatch.sources.store import Folder
 from kitwatch.sources.tables import empty_table
 
-FOLDERS_PER_PERIOD = 16
+# This many deltas of one generation are folded into one of the next, to keep reads short.
+DELTAS_PER_FOLD = 16
 
-_PERIOD = "period"
 
+class Draft(NamedTuple):
+    """A delta that is written but not yet part of its table, and the periods that it has."""
 
-@dataclass(frozen=True)
-class Draft:
-    """Rows that are written but not yet part of their table, and the folder of each period."""
-
+    name: str
     rows: DataFrame
-    periods: dict[str, str]
-
-
-@dataclass(frozen=True)
-class _Manifest:
-    period: str
-    last_increment: int = -1
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    periods: list[str]
 
 
 class IncrementalTable:
     """A table with one writer, split into periods by its date or time column ``by``, if any.
 
+    ``fold`` aggregates the rows of several deltas to one per key, as each delta must be by itself.
     A change may carry the number of its increment, such as a stream's batch id. The table skips
     numbers it has seen, which makes changes that aren't idempotent safe to retry.
     """
@@ -54,122 +46,91 @@ class IncrementalTable:
         schema: StructType,
         by: str | None = None,
         period: str = "month",
+        fold: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        self._spark = spark
-        self._root = root
-        self._schema = schema
-        self._period = period
+        self._spark, self._root, self._schema = spark, root, schema
+        self._period, self._fold = period, fold
+        self._day = (F.col(by) if by else F.lit(None)).cast("date")
         self._manifests = Folder(spark, f"{root}/manifests")
         versions = (name.removesuffix(".json") for name in self._manifests.names())
         self._version = max((int(number) for number in versions if number.isdigit()), default=0)
-        self._order = [_PERIOD, by] if by else [_PERIOD]
-        self._day = day = (F.col(by) if by else F.lit(None)).cast("date")
-        first_day = day if period == "day" else F.trunc(day, period)
-        self._label = F.coalesce(first_day.cast("string"), F.lit("undated")).alias(_PERIOD)
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or only those of some periods."""
-        return self._load(self._folders(periods))
+    def read(self, since: str | None = None) -> DataFrame:
+        """The current rows, or those of the periods from a day written ``yyyy-MM-dd`` on."""
+        first = self._label(F.lit(since).cast("date")) if since else ""
+        return self._folded(self._manifest()["deltas"], F.col("period") >= first)
 
-    def read_dates_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of just the dates that some other ``rows`` have."""
-        touched = rows.select(self._label, self._day).distinct().collect()
-        wanted = self._day.isin([day for _, day in touched if day]) | self._day.isNull()
-        return self.read({period for period, _ in touched}).where(wanted)
+    def read_unfolded(self, periods: Collection[str]) -> DataFrame:
+        """The rows that the deltas hold for some periods, each named by its first date."""
+        return self._load(self._manifest()["deltas"], F.col("period").isin(list(periods)))
 
-    def periods(self) -> list[str]:
-        """The periods that have rows, each named by its first date."""
-        return sorted(self._manifest().folders)
-
-    def periods_from(self, day: str) -> list[str]:
-        """The periods that can hold rows dated on or after a day written ``yyyy-MM-dd``."""
-        periods = self.periods()
-        return periods[max(bisect_right(periods, day) - 1, 0) :]
+    def read_dates_of(self, rows: DataFrame) -> DataFrame:
+        """As :meth:`read_unfolded`, for just the dates that some other ``rows`` have."""
+        touched = dict(rows.select(self._day, self._label(self._day)).distinct().collect())
+        wanted = self._day.isin(list(filter(None, touched))) | self._day.isNull()
+        return self.read_unfolded(set(touched.values())).where(wanted)
 
     def folders_in_use(self) -> list[str]:
         """The data folders of the current version; a retention job may expire all others."""
-        return [f"{self._root}/{folder}" for folder in self._folders(None)]
-
-    def has_applied(self, increment: int | None) -> bool:
-        return increment is not None and increment <= self._manifest().last_increment
+        return [f"{self._root}/data/{name}" for name in self._manifest()["deltas"]]
 
     def append(self, rows: DataFrame, increment: int | None = None) -> None:
-        if not self.has_applied(increment):
+        if not self._has_applied(increment):
             self.publish(self.draft(rows), increment)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        increment: int | None = None,
-    ) -> None:
-        """Insert or update rows. ``changes`` has one per key; ``combine`` folds rows by key.
-
-        Periods that the table doesn't have yet are written once and periods without a change are
-        left alone; only those in between are combined and rewritten.
-        """
-        if self.has_applied(increment):
-            return
-        folders = self.draft(changes).periods
-        shared = folders.keys() & self.periods()
-        if shared:
-            both = self._load([*self._folders(shared), *(folders[period] for period in shared)])
-            folders = {**folders, **self.draft(combine(both)).periods}
-        self._commit(folders, increment, shared)
-
     def draft(self, rows: DataFrame) -> Draft:
         """Compute and write ``rows`` once, which also tells the periods they fall in."""
-        written = f"data/{uuid.uuid4().hex}"
+        name = f"delta={uuid.uuid4().hex}"
+        labelled = rows.select(*self._schema.names, self._label(self._day).alias("period"))
         # Few files for each period, in which a filter on the date can skip most row groups.
-        labelled = rows.select(*self._schema.names, self._label).hint("rebalance", _PERIOD)
-        writer = labelled.sortWithinPartitions(*self._order).write.partitionBy(_PERIOD)
-        writer.parquet(f"{self._root}/{written}")
-        folders = {
-            name.removeprefix(f"{_PERIOD}="): f"{written}/{name}"
-            for name in Folder(self._spark, f"{self._root}/{written}").names()
-            if name.startswith(f"{_PERIOD}=")
-        }
-        return Draft(self._load(folders.values()), folders)
-
-    def publish(
-        self, draft: Draft, increment: int | None = None, replacing: Collection[str] = ()
-    ) -> None:
-        """In one step, drop what is stored for the periods in ``replacing`` and add a draft.
-
-        Periods that have gathered too many folders are compacted afterwards.
-        """
-        if self.has_applied(increment):
+        ordered = labelled.hint("rebalance", "period").sortWithinPartitions("period", self._day)
+        ordered.write.partitionBy("period").parquet(f"{self._root}/data/{name}")
+        written = Folder(self._spark, f"{self._root}/data/{name}").names()
+        periods = [folder.partition("=")[2] for folder in written if folder.startswith("period=")]
+        return Draft(name, self._load([name] if periods else []), periods)
+
+    def publish(self, draft: Draft, increment: int | None = None, replace: bool = False) -> None:
+        """Add a draft to the table or, with ``replace``, make it the whole table."""
+        if self._has_applied(increment):
             return
-        self._commit(draft.periods, increment, replacing)
-        stored = self._manifest().folders
-        if crowded := [period for period in stored if len(stored[period]) > FOLDERS_PER_PERIOD]:
-            self._commit(self.draft(self.read(crowded)).periods, None, crowded)
-
-    def _commit(self, added: dict[str, str], increment: int | None, gone: Collection[str]) -> None:
-        current = self._manifest()
-        if current.period != self._period:
-            raise ValueError(f"{self._root} is split by {current.period}, not by {self._period}")
-        folders = {period: kept for period, kept in current.folders.items() if period not in gone}
-        for period, folder in added.items():
-            folders.setdefault(period, []).append(folder)
-        last_increment = current.last_increment if increment is None else increment
-        manifest = json.dumps(asdict(_Manifest(self._period, last_increment, folders)))
-        self._manifests.create_text(f"{self._version + 1}.json", manifest)
-
-    def _folders(self, periods: Collection[str] | None) -> list[str]:
-        stored = self._manifest().folders
-        return [path for p in stored if periods is None or p in periods for path in stored[p]]
-
-    def _load(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self._root}/{folder}" for folder in folders]
-        if not paths:
+        manifest = self._manifest()
+        deltas, generation = {} if replace else manifest["deltas"], 0
+        while draft.periods:
+            deltas[draft.name] = generation
+            peers = [name for name in deltas if deltas[name] == generation]
+            if len(peers) < DELTAS_PER_FOLD:
+                break
+            deltas = {name: deltas[name] for name in deltas if name not in peers}
+            draft, generation = self.draft(self._folded(peers)), generation + 1
+        manifest |= {"deltas": deltas} | ({} if increment is None else {"increment": increment})
+        self._manifests.create_text(f"{self._version + 1}.json", json.dumps(manifest))
+
+    def _has_applied(self, increment: int | None) -> bool:
+        return increment is not None and increment <= self._manifest()["increment"]
+
+    def _label(self, day: Column) -> Column:
+        first_day = day if self._period == "day" else F.trunc(day, self._period)
+        return F.coalesce(first_day.cast("string"), F.lit("undated"))
+
+    def _folded(self, deltas: Collection[str], where: Column | str = "true") -> DataFrame:
+        rows = self._load(deltas, where)
+        return self._fold(rows).select(rows.columns) if self._fold and len(deltas) > 1 else rows
+
+    def _load(self, deltas: Collection[str], where: Column | str = "true") -> DataFrame:
+        if not deltas:
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        stored = StructType(list(self._schema)).add("delta", "string").add("period", "string")
+        source = self._spark.read.schema(stored).option("basePath", f"{self._root}/data")
+        rows = source.parquet(*(f"{self._root}/data/{name}" for name in deltas))
+        return rows.where(where).select(self._schema.names)
 
-    def _manifest(self) -> _Manifest:
+    def _manifest(self) -> dict:
         """The newest manifest, which another process may have published since the last look."""
         while self._manifests.has(f"{self._version + 1}.json"):
             self._version += 1
         if not self._version:
-            return _Manifest(self._period)
-        return _Manifest(**json.loads(self._manifests.read_text(f"{self._version}.json")))
+            return {"period": self._period, "increment": -1, "deltas": {}}
+        manifest = json.loads(self._manifests.read_text(f"{self._version}.json"))
+        if manifest["period"] != self._period:
+            raise ValueError(f"{self._root} is split by {manifest['period']}, not {self._period}")
+        return manifest

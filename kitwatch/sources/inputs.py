@@ -11,7 +11,7 @@ from kitwatch.schemas import HOURLY_COVERAGE, INPUT_TABLES, ROSTER
 from kitwatch.settings import Settings
 from kitwatch.sources.store import Folder
 from kitwatch.sources.tables import conform, empty_table, format_of, read_table
-from kitwatch.sources.text_snapshots import SnapshotFolder
+from kitwatch.sources.text_snapshots import snapshots_in
 from kitwatch.sources.trees import list_tree, read_tree
 
 SCHEMAS = {**INPUT_TABLES, "roster": ROSTER, "hourly_coverage": HOURLY_COVERAGE}
@@ -19,12 +19,8 @@ SCHEMAS = {**INPUT_TABLES, "roster": ROSTER, "hourly_coverage": HOURLY_COVERAGE}
 # The hand-off holds no free text, so each row is one line and many tasks can share a CSV file.
 _OPTIONS = {"hourly_coverage": {"multiLine": "false"}}
 
-_RAW_READERS = {
-    "device_listing": list_tree,
-    "endurance_listing": list_tree,
-    "export_files": read_tree,
-    "snapshot_rows": lambda spark, folder, zone: SnapshotFolder(spark, folder).read(),
-}
+_SENSOR_TREES = ("device_listing", "endurance_listing")
+_MAY_BE_RAW = (*_SENSOR_TREES, "export_files", "snapshot_rows")
 
 
 class Inputs:
@@ -76,7 +72,7 @@ class Inputs:
 
     def raw_folder(self, name: str) -> str | None:
         """The folder of raw files that a table is made from, if it isn't stored as a table."""
-        if name in self._given or name not in _RAW_READERS:
+        if name in self._given or name not in _MAY_BE_RAW:
             return None
         path = self.locate(name)
         return None if format_of(path) else path
@@ -91,10 +87,19 @@ class Inputs:
         if name == "study_batches" and settings.send_date is not None:
             return conform(spark.range(1), schema, {**defaults, "send_date": settings.send_date})
         if folder := self.raw_folder(name):
-            return conform(_RAW_READERS[name](spark, folder, settings.zone), schema)
+            return conform(self._open_raw(name, folder), schema)
         path = self.locate(name)
         if name != "roster" or format_of(path):
             return read_table(spark, path, schema, defaults=defaults, **_OPTIONS.get(name, {}))
         if all(entry.startswith(("_", ".")) for entry in Folder(spark, path).require().names()):
             return empty_table(spark, schema)
         return read_table(spark, path, schema, "csv", defaults=defaults)
+
+    def _open_raw(self, name: str, folder: str) -> DataFrame:
+        spark, zone = self._spark, self._settings.zone
+        if name in _SENSOR_TREES:
+            since = self._settings.sensors_since
+            return list_tree(spark, folder, zone, dates="folders", since=since)
+        if name == "export_files":
+            return read_tree(spark, folder, zone)
+        return snapshots_in(spark, folder).read()

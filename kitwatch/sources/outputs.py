@@ -30,6 +30,9 @@ class Outputs:
     def export_snapshots(self, export_type: str) -> History:
         return History(self.spark, self.path(f"exports/{export_type}"))
 
+    def typed_snapshots(self, export_type: str) -> History:
+        return History(self.spark, self.path(f"exports_typed/{export_type}"))
+
     def export_csv_snapshots(self, export_type: str) -> History:
         return History(self.spark, self.path(f"exports_csv/{export_type}"), file_format="csv")
 

@@ -1,18 +1,31 @@
-"""Dated CSV snapshots of daily summaries, as the rows of one table or as files in a folder."""
+"""Dated CSV snapshots of daily summaries, as one table, as files, or as they were published."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kitwatch.operators import exports
 from kitwatch.schemas import SNAPSHOT_ROWS
+from kitwatch.sources.field_snapshots import read_fields
+from kitwatch.sources.history import History
 from kitwatch.sources.store import Folder
 from kitwatch.sources.tables import empty_table, format_of, read_table
 
+_PUBLISHED_HEADERS = {
+    "token": exports.TOKEN_FIELD,
+    "calendar_date": exports.DATE_FIELD,
+    "start_epoch": exports.START_FIELD,
+    "steps": exports.STEPS_FIELD,
+    "samples": exports.SAMPLES_FIELD,
+    **{name: name for name in exports.LINEAGE},
+}
+
 
 @dataclass(frozen=True)
 class SnapshotTable:
@@ -56,3 +69,32 @@ class SnapshotFolder:
         defaults = {**dict.fromkeys(SNAPSHOT_ROWS.names), "snapshot_path": name}
         path = f"{self.folder}/{name}"
         return read_table(self.spark, path, SNAPSHOT_ROWS, defaults=defaults, multiLine="false")
+
+
+@dataclass(frozen=True)
+class PublishedSnapshots(SnapshotFolder):
+    """The CSV snapshots of one export type that the consolidation publishes, a folder per run date.
+
+    Each goes by the name ``TYPE_DATE``, and has its own header with a column for every field.
+    """
+
+    def name_of(self, day: date) -> str:
+        return f"{self.folder.rstrip('/').rpartition('/')[2]}_{day}"
+
+    def dates(self) -> list[date]:
+        return History(self.spark, self.folder).dates()
+
+    def _names(self) -> list[str]:
+        return [self.name_of(day) for day in self.dates()]
+
+    def _read_file(self, name: str) -> DataFrame:
+        day = date.fromisoformat(name.rpartition("_")[2])
+        path = History(self.spark, self.folder).stored_path(day)
+        rows = read_fields(self.spark, path, _PUBLISHED_HEADERS)
+        return rows.select(F.lit(name).alias("snapshot_path"), "*")
+
+
+def snapshots_in(spark: SparkSession, folder: str) -> SnapshotFolder:
+    """The snapshots in a folder, in whichever of the two layouts it has."""
+    published = PublishedSnapshots(spark, folder)
+    return published if published.dates() else SnapshotFolder(spark, folder)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kitwatch.functions.times import wall_seconds, wall_time
 from kitwatch.operators.inventory import uploads
 from kitwatch.operators.loans import join_covering_loans
-from kitwatch.runtime import materialize, run_together
+from kitwatch.runtime import Scratch, materialize, run_together
 from kitwatch.schemas import DEVICE, FLAG, TEXT, WALL_TIME, layout
 from kitwatch.streaming.job import StreamJob
 from kitwatch.study import Study
@@ -39,7 +39,7 @@ class SilenceAlerts(StreamJob):
         if silence < timedelta(seconds=1):
             raise ValueError("silence must be at least a second")
         super().__init__(study)
-        self._alerts = self.table("alerts", ALERTS, by="last_seen_at")
+        self._alerts = self.table("alerts", ALERTS, by="last_seen_at", fold=_close_alerts)
         self._last_seen = self.table("last_seen", LAST_SEEN)
         self._loans = materialize(study.loans.select(*DEVICE, "sent_at", "last_day"))
         self._seconds = int(silence.total_seconds())
@@ -52,10 +52,11 @@ class SilenceAlerts(StreamJob):
         return uploads(stream.where(F.col("stored_at") <= wall_time(self._until)), self.settings)
 
     def apply(self, rows: DataFrame, increment: int) -> None:
-        pauses = materialize(self._pauses(rows))
-        # More rows with the newest arrival time may follow, so only earlier moments have passed.
-        clock = pauses.select(F.max("last_seen_at")).scalar()
-        self._store(pauses, F.col("alert_at") < clock, increment)
+        with Scratch(self.spark) as scratch:
+            pauses = scratch.stage(self._pauses(rows))
+            # More rows with the newest arrival time may follow, so only earlier ones have passed.
+            clock = pauses.select(F.max("last_seen_at")).scalar()
+            self._store(pauses, F.col("alert_at") < clock, increment)
 
     def advance_clock(self, now: datetime) -> None:
         """Raise the alerts that are due at ``now``. Call it after catching up to that time."""
@@ -96,11 +97,11 @@ class SilenceAlerts(StreamJob):
         waiting = pauses.where("resumed_at IS NULL").withColumn("overdue", F.expr("overdue OR due"))
         _, last_seen = run_together(
             self.spark,
-            lambda: self._alerts.merge(on_loan, _close_alerts, increment),
+            lambda: self._alerts.append(on_loan, increment),
             lambda: self._last_seen.draft(waiting),
         )
         # The state moves on last, so that a retry finds the same pauses as the first attempt.
-        self._last_seen.publish(last_seen, increment, replacing=self._last_seen.periods())
+        self._last_seen.publish(last_seen, increment, replace=True)
 
 
 def _close_alerts(alerts: DataFrame) -> DataFrame:

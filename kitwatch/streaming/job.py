@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -66,7 +67,13 @@ class StreamJob(ABC):
         """Resume from the checkpoint, and return when everything that has arrived is stored."""
         self.start(stream).awaitTermination()
 
-    def table(self, name: str, schema: StructType, by: str | None = None) -> IncrementalTable:
+    def table(
+        self,
+        name: str,
+        schema: StructType,
+        by: str | None = None,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> IncrementalTable:
         """One of the job's tables, split into periods by the date or time column ``by``."""
         period = self.settings.storage_period
-        return IncrementalTable(self.spark, f"{self.root}/{name}", schema, by, period)
+        return IncrementalTable(self.spark, f"{self.root}/{name}", schema, by, period, fold)

@@ -40,7 +40,7 @@ class DeviceDayCounts(StreamJob):
         counts = layout(
             **dict.fromkeys(self.owner, TEXT), file_date=DATE, files=LONG, first_stored_at=WALL_TIME
         )
-        self._counts = self.table("counts", counts, by="file_date")
+        self._counts = self.table("counts", counts, "file_date", partial(_add_counts, self.owner))
         self.seen_files = self.table("seen_files", SEEN_FILES, by="file_date")
 
     def result(self) -> DataFrame:
@@ -58,7 +58,7 @@ class DeviceDayCounts(StreamJob):
                 new.rows.withColumn("files", F.lit(1))
             )
             gains = self._per_owner(_add_counts(DEVICE, weighted))
-            self._counts.merge(gains, partial(_add_counts, self.owner), increment)
+            self._counts.append(gains, increment)
         # Paths are recorded last, so that a retry finds the same ones new as the first attempt.
         self.seen_files.publish(new, increment)
 
@@ -98,7 +98,7 @@ class PairedDays(StreamJob):
 
     def __init__(self, study: Study) -> None:
         super().__init__(study)
-        self._days = self.table("kit_days", KIT_DAYS, by="file_date")
+        self._days = self.table("kit_days", KIT_DAYS, by="file_date", fold=_pair_halves)
         self._loans = materialize(study.loans.where("sensor_type IN ('dynamic', 'gps')"))
 
     def result(self) -> DataFrame:
@@ -115,7 +115,7 @@ class PairedDays(StreamJob):
             "if(sensor_type = 'dynamic', stored_at, NULL) AS dynamic_at",
             "if(sensor_type = 'gps', stored_at, NULL) AS gps_at",
         )
-        self._days.merge(_pair_halves(halves), _pair_halves, increment)
+        self._days.append(_pair_halves(halves), increment)
 
 
 def _pair_halves(halves: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kitwatch.functions.times import DAY
 from kitwatch.operators.inventory import DEVICE_DAY, FILE, uploads
-from kitwatch.runtime import run_together, stage
+from kitwatch.runtime import Scratch, run_together
 from kitwatch.schemas import DATE, LONG, TEXT, WALL_TIME, layout
 from kitwatch.streaming.job import StreamJob
 from kitwatch.study import Study
@@ -28,7 +28,8 @@ class TimelyDeviceDays(StreamJob):
 
     Rows that come later, or before their day has begun, go to ``set_aside``. Only timely rows move
     the watermark, so a wrong folder date can't close a day early. Spark forgets a day's paths once
-    the watermark passes it. The stream must be in ``stored_at`` order.
+    the watermark passes it. The stream must be in ``stored_at`` order: a micro-batch in which
+    timely rows came after their day had been closed stops the job, once, before the next one.
 
     The paths of open days are kept in RocksDB, off the heap. ``state_partitions`` is fixed by the
     first start and defaults to the cluster's cores.
@@ -44,10 +45,11 @@ class TimelyDeviceDays(StreamJob):
         if lateness_days < 0:
             raise ValueError("lateness_days can't be negative")
         super().__init__(study)
-        self._counts = self.table("counts", DEVICE_DAY_COUNTS, by="file_date")
+        self._counts = self.table("counts", DEVICE_DAY_COUNTS, by="file_date", fold=_add_counts)
         self.set_aside = self.table("set_aside", SET_ASIDE, by="stored_at")
         self._lateness_days = lateness_days
         self._state_partitions = state_partitions or self.spark.sparkContext.defaultParallelism
+        self._query: StreamingQuery | None = None
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -74,18 +76,21 @@ class TimelyDeviceDays(StreamJob):
         return rows.where("NOT timely").unionByName(first_sightings, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, increment: int) -> None:
-        rows = stage(rows)
-        # Spark also runs a micro-batch without rows when it only has state to forget.
-        if rows.isEmpty():
-            return
-        gains = rows.groupBy(*DEVICE_DAY).agg(
-            F.expr("count_if(timely) AS files"), F.expr("count_if(NOT timely) AS rows_set_aside")
-        )
-        run_together(
-            self.spark,
-            lambda: self._counts.merge(gains, _add_counts, increment),
-            lambda: self.set_aside.append(rows.where("NOT timely"), increment),
-        )
+        self._refuse_losses()
+        with Scratch(self.spark) as scratch:
+            rows = scratch.stage(rows)
+            # Spark also runs a micro-batch without rows when it only has state to forget.
+            if rows.isEmpty():
+                return
+            gains = rows.groupBy(*DEVICE_DAY).agg(
+                F.expr("count_if(timely) AS files"),
+                F.expr("count_if(NOT timely) AS rows_set_aside"),
+            )
+            run_together(
+                self.spark,
+                lambda: self._counts.append(gains, increment),
+                lambda: self.set_aside.append(rows.where("NOT timely"), increment),
+            )
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         # A query copies the session's settings when it starts, so they can be restored at once.
@@ -98,13 +103,18 @@ class TimelyDeviceDays(StreamJob):
             for name, value in own.items():
                 restore.callback(conf.set, name, conf.get(name))
                 conf.set(name, value)
-            return super().start(stream, every)
+            self._query = None
+            self._query = super().start(stream, every)
+        return self._query
 
     def catch_up(self, stream: DataFrame) -> None:
-        """As for any job, but fail if timely rows came only after their day had been closed."""
-        query = self.start(stream)
-        query.awaitTermination()
-        states = (state for batch in query.recentProgress for state in batch.stateOperators)
+        super().catch_up(stream)
+        self._refuse_losses()
+
+    def _refuse_losses(self) -> None:
+        """Fail if rows were dropped. Spark forgets old micro-batches, so each new one asks."""
+        recent = self._query.recentProgress if self._query else []
+        states = (state for batch in recent for state in batch.stateOperators)
         if any(state.numRowsDroppedByWatermark for state in states):
             raise RuntimeError("files went uncounted because the stream isn't in stored_at order")
 

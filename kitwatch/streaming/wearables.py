@@ -6,11 +6,12 @@ from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from kitwatch.functions.times import DAY, in_calendar
-from kitwatch.operators import exports, samples, wearables
-from kitwatch.operators.frames import join_by_hash, join_same
+from kitwatch.operators import exports, repeats, samples, wearables
+from kitwatch.operators.frames import join_by_hash
+from kitwatch.operators.sample_bitmaps import BITMAPS, day_profiles, sample_bitmaps, unite
 from kitwatch.operators.sessions import SESSION_GAP_SECONDS, day_spans, merge_spans
 from kitwatch.runtime import Scratch, materialize, run_together, spread
 from kitwatch.schemas import (
@@ -23,14 +24,12 @@ from kitwatch.schemas import (
     TEXT,
     layout,
 )
-from kitwatch.sources.incremental import Draft
 from kitwatch.streaming.job import StreamJob
 from kitwatch.study import Study
 
-DIGESTED_SUMMARIES = StructType([*DAILY_SUMMARIES, StructField("digest", BinaryType())])
+DIGESTED_SUMMARIES = StructType([*DAILY_SUMMARIES, *layout(digest=BinaryType(), spelling=TEXT)])
 TOKEN_DATES = layout(token=TEXT, date=DATE)
-SEEN_INSTANTS = layout(token=TEXT, date=DATE, instants=ArrayType(LONG))
-SEEN_BLOCKS = StructType([*SEEN_INSTANTS, StructField("block", LONG)])
+SEEN_BLOCKS = layout(token=TEXT, date=DATE, instants=ArrayType(LONG), block=LONG)
 SESSIONS = layout(token=TEXT, first_epoch=LONG, last_epoch=LONG, samples=LONG, end_date=DATE)
 
 
@@ -74,16 +73,22 @@ class DailyExports(_ExportJob):
         self._records = self.table("records", DIGESTED_SUMMARIES, by="file_date")
 
     def result(self) -> DataFrame:
-        return self._records.read().drop("digest")
+        # A record is stored once for each spelling that was the best when it came.
+        stored = self._records.read().withColumn("row_id", F.xxhash64("spelling"))
+        return repeats.without_repeats(stored).select(DAILY_SUMMARIES.names)
 
     def _needed(self, parsed: DataFrame) -> DataFrame:
-        return exports.without_repeats(parsed)
+        return repeats.with_row_ids(parsed)
 
     def _apply_records(self, records: DataFrame, increment: int) -> None:
         # Stored records are recognised by their digest, so their text isn't read again.
-        identity = (*exports.LINEAGE, "digest")
-        stored = self._records.read_dates_of(records).select(*identity)
-        self._records.append(join_same(records, stored, identity, "left_anti"), increment)
+        stored = self._records.read_dates_of(records)
+        known = stored.selectExpr("digest AS held", "spelling AS best")
+        no_better = F.expr("digest = held AND spelling >= best")
+        with Scratch(self.spark) as scratch:
+            distinct = repeats.without_repeats(records, store=scratch.stage)
+            new = distinct.join(known.hint("shuffle_hash"), no_better, "left_anti")
+            self._records.append(new, increment)
 
 
 class _SummaryJob(_ExportJob):
@@ -96,11 +101,11 @@ class _SummaryJob(_ExportJob):
         self.rejected_summaries = self.table("rejected_summaries", REJECTED_SUMMARIES)
 
     def _needed(self, parsed: DataFrame) -> DataFrame:
-        return exports.as_summaries(parsed)
+        zone = self.settings.zone if self.needs_dates else None
+        return samples.screened(exports.as_summaries(parsed), zone, "rejected")
 
     def _apply_records(self, records: DataFrame, increment: int) -> None:
-        zone = self.settings.zone if self.needs_dates else None
-        rejected = samples.rejected_summaries(records, zone)
+        rejected = records.where("reason IS NOT NULL")
         run_together(
             self.spark,
             lambda: self._apply_summaries(records, increment),
@@ -109,78 +114,44 @@ class _SummaryJob(_ExportJob):
 
     @abstractmethod
     def _apply_summaries(self, summaries: DataFrame, increment: int) -> None:
-        """Update the stored tables with a micro-batch's summaries, repeats included."""
-
-
-class _SampleJob(_SummaryJob):
-    """Passes on each instant when it first arrives."""
-
-    seen_layout = SEEN_INSTANTS
-    day_key = ("token", "date")
+        """Update the stored tables with a micro-batch's screened summaries, repeats included."""
 
-    def __init__(self, study: Study) -> None:
-        super().__init__(study)
-        self._seen = self.table("seen_instants", self.seen_layout, by="date")
-
-    def _days(self, summaries: DataFrame) -> DataFrame:
-        return samples.sample_days(summaries, self.settings.zone)
 
-    def _apply_summaries(self, summaries: DataFrame, increment: int) -> None:
-        fresh = self._unseen(self._days(summaries))
-        if fresh.periods:
-            # Instants are recorded last, so a retry finds the same ones new as the first attempt.
-            self._apply_days(fresh.rows, increment)
-            self._seen.publish(fresh, increment)
-
-    def _unseen(self, days: DataFrame) -> Draft:
-        arrived, key = self._seen.draft(days), list(self.day_key)
-        shared = arrived.periods.keys() & self._seen.periods()
-        if not shared:
-            return arrived
-        # A day's stored arrays are disjoint, so together they hold no more than its seconds.
-        seen = (
-            self._seen.read(shared)
-            .join(arrived.rows, key, "left_semi")
-            .groupBy(key)
-            .agg(F.expr("flatten(collect_list(instants)) AS seen"))
-        )
-        return self._seen.draft(
-            arrived.rows.join(seen, key, "left")
-            .withColumn("instants", F.expr("coalesce(array_except(instants, seen), instants)"))
-            .where("size(instants) > 0")
-        )
+class HourlyCoverage(_SummaryJob):
+    """Keeps the number of samples per holder, local date and hour.
 
-    @abstractmethod
-    def _apply_days(self, days: DataFrame, increment: int) -> None:
-        """Update the stored tables with ``sample_days`` that hold new instants only."""
-
-
-class HourlyCoverage(_SampleJob):
-    """Keeps the number of samples per holder, local date and hour."""
+    The days that a micro-batch touches are counted anew from their bitmaps. Counts only grow, so
+    the greatest of an hour's stored counts is its current one.
+    """
 
     name = "hourly_coverage"
 
     def __init__(self, study: Study) -> None:
         super().__init__(study)
-        self._counts = self.table("counts", HOURLY_COVERAGE, by="date")
+        self._counts = self.table("counts", HOURLY_COVERAGE, by="date", fold=_greatest_counts)
+        self._seen = self.table("seen_instants", BITMAPS, by="date", fold=unite)
         self._holders = materialize(study.holders)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
-    def _apply_days(self, days: DataFrame, increment: int) -> None:
-        profiles = wearables.day_profiles(days, self.settings.zone)
-        gains = wearables.holder_hours(self._holders, profiles).where("measurements > 0")
-        self._counts.merge(gains, _add_measurements, increment)
+    def _apply_summaries(self, summaries: DataFrame, increment: int) -> None:
+        arrived = self._seen.draft(sample_bitmaps(summaries, self.settings.zone))
+        earlier = self._seen.read_unfolded(arrived.periods)
+        touched = earlier.join(arrived.rows, ["token", "date"], "left_semi")
+        profiles = day_profiles(unite(touched.unionByName(arrived.rows)))
+        hours = wearables.holder_hours(self._holders, profiles)
+        self._counts.append(hours.where("measurements > 0"), increment)
+        self._seen.publish(arrived, increment)
 
 
-def _add_measurements(counts: DataFrame) -> DataFrame:
+def _greatest_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("participant_id", "token", "date", "hour").agg(
-        F.expr("sum(measurements) AS measurements")
+        F.expr("max(measurements) AS measurements")
     )
 
 
-class WearSessions(_SampleJob):
+class WearSessions(_SummaryJob):
     """Keeps the periods of wear. Late samples extend sessions, or merge them into one.
 
     Dates only say where rows are stored, so instants beyond any calendar give sessions too.
@@ -188,20 +159,39 @@ class WearSessions(_SampleJob):
 
     name = "wear_sessions"
     needs_dates = False
-    seen_layout = SEEN_BLOCKS
-    day_key = ("token", "block")
 
     def __init__(self, study: Study, gap: int = SESSION_GAP_SECONDS) -> None:
         super().__init__(study)
-        self.sessions = self.table("sessions", SESSIONS, by="end_date")
+        self.sessions = self.table("sessions", SESSIONS, by="end_date", fold=_net_sessions)
+        self._seen = self.table("seen_instants", SEEN_BLOCKS, by="date")
         self._gap = gap
 
     def result(self) -> DataFrame:
         return self.sessions.read().drop("end_date")
 
-    def _days(self, summaries: DataFrame) -> DataFrame:
-        blocks = samples.sample_blocks(summaries)
-        return blocks.withColumn("date", _storage_date(F.col("block")))
+    def _apply_summaries(self, summaries: DataFrame, increment: int) -> None:
+        blocks = samples.sample_blocks(summaries).withColumn("date", _storage_date(F.col("block")))
+        with Scratch(self.spark) as scratch:
+            fresh = self._seen.draft(self._unseen(scratch.stage(blocks)))
+        if fresh.periods:
+            # Instants are recorded last, so a retry finds the same ones new as the first attempt.
+            self._apply_days(fresh.rows, increment)
+            self._seen.publish(fresh, increment)
+
+    def _unseen(self, blocks: DataFrame) -> DataFrame:
+        key = ["token", "block"]
+        # A day's stored arrays are disjoint, so together they hold no more than its seconds.
+        seen = (
+            self._seen.read_dates_of(blocks)
+            .join(blocks, key, "left_semi")
+            .groupBy(key)
+            .agg(F.expr("flatten(collect_list(instants)) AS seen"))
+        )
+        return (
+            blocks.join(seen, key, "left")
+            .withColumn("instants", F.expr("coalesce(array_except(instants, seen), instants)"))
+            .where("size(instants) > 0")
+        )
 
     def _apply_days(self, days: DataFrame, increment: int) -> None:
         spans = day_spans(days, self._gap)
@@ -210,23 +200,22 @@ class WearSessions(_SampleJob):
             F.try_add(F.max("last_epoch"), F.lit(self._gap)).alias("until"),
         )
         touched = (
-            join_by_hash(self.sessions.read(self._periods_in_reach(days)), reach, ["token"])
+            join_by_hash(self.sessions.read(since=self._first_in_reach(days)), reach, ["token"])
             .where("(last_epoch < since OR first_epoch > until) IS NOT TRUE")
             .select(spans.columns)
         )
-        # Old sessions are taken back by their negatives. Those that stay as they were cancel out,
-        # and their periods aren't rewritten.
+        # Old sessions are taken back by their negatives. Those that stay as they were cancel out.
         changes = (
             merge_spans(touched.union(spans), self._gap)
             .union(touched.withColumn("samples", -F.col("samples")))
             .withColumn("end_date", _storage_date(F.expr(f"last_epoch div {DAY}")))
         )
-        self.sessions.merge(_net_sessions(changes), _net_sessions, increment)
+        self.sessions.append(_net_sessions(changes), increment)
 
-    def _periods_in_reach(self, days: DataFrame) -> list[str]:
+    def _first_in_reach(self, days: DataFrame) -> str | None:
         """Sessions are stored by their end; one that ended before all new samples can't change."""
         earliest = _storage_date(F.min("block") - self._gap // DAY - 1).cast("string")
-        return self.sessions.periods_from(days.select(earliest).first()[0] or "")
+        return days.select(earliest).first()[0]
 
 
 def _storage_date(block: Column) -> Column:
@@ -245,11 +234,10 @@ class SampledDates(_SummaryJob):
 
     def __init__(self, study: Study) -> None:
         super().__init__(study)
-        self._dates = self.table("dates", TOKEN_DATES, by="date")
+        self._dates = self.table("dates", TOKEN_DATES, by="date", fold=lambda rows: rows.distinct())
 
     def result(self) -> DataFrame:
         return self._dates.read()
 
     def _apply_summaries(self, summaries: DataFrame, increment: int) -> None:
-        dates = samples.token_dates(summaries, self.settings.zone)
-        self._dates.merge(dates, lambda rows: rows.distinct(), increment)
+        self._dates.append(samples.token_dates(summaries, self.settings.zone), increment)

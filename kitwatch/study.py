@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitwatch.operators import exports, inventory, loans, roster, samples, snapshots, wearables
+from kitwatch.operators import exports, inventory, loans, roster, samples, snapshots
 from kitwatch.operators.delivery import mark_loan_days
 from kitwatch.operators.report import sampled_dates
+from kitwatch.operators.sample_bitmaps import day_profiles, sample_bitmaps
 from kitwatch.runtime import materialize, prepare_session, run_together, scratch_folder, spread
 from kitwatch.settings import Settings
 from kitwatch.sources.inputs import Inputs
 from kitwatch.sources.outputs import Outputs
-from kitwatch.sources.text_snapshots import SnapshotFolder, SnapshotTable
+from kitwatch.sources.text_snapshots import SnapshotFolder, SnapshotTable, snapshots_in
 from kitwatch.sources.trees import list_tree, with_bodies
 
 
@@ -135,16 +137,26 @@ class Study:
 
     @cached_property
     def daily_files(self) -> DataFrame:
-        return self.export_files(lambda files: exports.daily_files(files, self.settings))
+        choose = partial(exports.daily_files, settings=self.settings)
+        return self.export_files(choose, self.settings.start_date)
 
     @cached_property
     def typed_files(self) -> DataFrame:
-        return self.export_files(lambda files: exports.typed_files(files, self.settings))
+        choose = partial(exports.typed_files, settings=self.settings)
+        return self.export_files(choose, self.settings.start_date)
 
-    def export_files(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The exports that ``choose`` picks by their paths; in a tree, no others are opened."""
+    def export_files(
+        self, choose: Callable[[DataFrame], DataFrame], since: date | None = None
+    ) -> DataFrame:
+        """The exports that ``choose`` picks by their paths.
+
+        In a tree, no others are opened, and no folder is listed that is excluded or dated before
+        ``since``.
+        """
         if root := self.inputs.raw_folder("export_files"):
-            return with_bodies(choose(list_tree(self.spark, root, self.settings.zone)), root)
+            wanted = exports.is_delivery_since(since)
+            listed = list_tree(self.spark, root, self.settings.zone, where=wanted)
+            return with_bodies(choose(listed), root)
         return spread(choose(self.table("export_files")))
 
     # Text snapshots of daily summaries
@@ -152,7 +164,7 @@ class Study:
     @cached_property
     def snapshots(self) -> SnapshotFolder | SnapshotTable:
         if folder := self.inputs.raw_folder("snapshot_rows"):
-            return SnapshotFolder(self.spark, folder)
+            return snapshots_in(self.spark, folder)
         return SnapshotTable(self.table("snapshot_rows"))
 
     @cached_property
@@ -174,7 +186,7 @@ class Study:
 
     @cached_property
     def day_profiles(self) -> DataFrame:
-        return wearables.day_profiles(self.sample_days, self.settings.zone)
+        return day_profiles(sample_bitmaps(self.summaries, self.settings.zone))
 
     @cached_property
     def wearable_dates(self) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from kitwatch.cli import main
-from tests.support import csv_lines, daily_record, imei, january, upload
+from tests.support import csv_lines, daily_record, imei, january, rows, upload
 
 ENROLMENT = f"""\
 Studienummer;Deelname;Naam;Email;pakket verstuurd;pakket retour;IMEI statisch;\
@@ -65,6 +65,28 @@ def test_csv_snapshots_follow_the_chosen_types_and_start_date(run, tmp_path):
     assert csv_lines(stored) == [["file_name", "file_date"]]
 
 
+def test_the_statistics_and_the_report_follow_from_a_csv_snapshot(run, tmp_path):
+    run("csv-snapshot", "--export-types", "dailies")
+    run("csv-wearables")
+    run("report", "--sensors-since", "2026-01-22")
+    assert csv_lines(tmp_path / "out/reports/batch=january")[1:] == MATRIX
+
+
+def test_a_tree_of_sensor_files_is_searched_by_its_folders(run, tmp_path):
+    criteria = ["%.txt", "--dates", "folders", "--first", "2026-01-23"]
+    run("search", str(tmp_path / "in"), *criteria, "--save", str(tmp_path / "found.csv"))
+    found = [line[1:4] for line in csv_lines(tmp_path / "found.csv")[1:]]
+    assert found == [[f"_{imei(31)}.txt", "2026-01-23", "8"]]
+
+
+def test_the_start_date_hides_no_other_measure_in_a_tree(spark, run, tmp_path):
+    weighing = daily_record("tA", january(2), None, weightGrams=70_000)
+    store(tmp_path / "in", {"export_files/2026-01-02/bodycomposition.json": json.dumps([weighing])})
+    run("measures", "--start-date", "2026-01-25")
+    measures = spark.read.parquet(str(tmp_path / "out/daily_measures"))
+    assert rows(measures, "measure") == [("weight",)]
+
+
 def test_refresh_picks_up_new_files_and_a_corrected_roster(run, tmp_path):
     run("refresh")
     assert csv_lines(tmp_path / "out/reports/batch=january")[1:] == MATRIX

@@ -89,6 +89,7 @@ def test_no_field_is_too_rare_for_a_column(make_study):
 
 def test_numbers_keep_their_digits_and_are_compared_by_value(make_study):
     alike = [["0.0001", "1e-4", "10.0E-5"], ["-0.0", "0.0", "0e9"], ["[1.50]", "[15e-1]"]]
+    alike += [["60", "60.0", "6e1"], ["-1" + "0" * 17, "-1e17"], ["1" + "0" * 18, "1e18"]]
     apart = ["9007199254740993.0", "9007199254740992.0", "1" * 45, "1" * 44 + "2"]
     apart += ["1e400", '"1e-4"']
     values = [*apart, *(value for group in alike for value in group)]
@@ -100,7 +101,7 @@ def test_numbers_keep_their_digits_and_are_compared_by_value(make_study):
     assert rows(records, "record") == expected
     assert rows(exports.daily_summaries(study.daily_files), "other_fields") == expected
     kinds = rows(field_drift(records), "json_type", "records")
-    assert kinds == [("array", 1), ("number", 7), ("string", 1)]
+    assert kinds == [("array", 1), ("number", 10), ("string", 1)]
 
 
 def test_csv_snapshots_have_exact_headers_and_only_the_chosen_types_and_dates(make_study):
@@ -126,6 +127,15 @@ def test_csv_snapshots_have_exact_headers_and_only_the_chosen_types_and_dates(ma
     ]
 
 
+def test_line_breaks_in_names_and_values_survive_a_csv_snapshot(make_study):
+    record = {"a\rb": "x\ry", "c\r\nd": "x\r\ny", "e\n": '\n"\\', "f\r": "\r"}
+    settings = replace(PANEL, export_types=("stress",))
+    study = make_study(settings, export_files=[export(DAY, [record], "stress")])
+    described = consolidation.describe_csv_exports(study, consolidation.publish_csv_exports(study))
+    lineage = {"file_name": "stress.json", "file_date": str(DAY)}
+    assert dict(rows(described, "column_name", "max_value")) == record | lineage
+
+
 def test_a_shorter_resend_does_not_replace_the_fuller_summary(make_study):
     for number, series in enumerate([{"1": 60}, {"1": 60, "2": 61}, {"3": 62}]):
         file = export(january(24 + number), [daily_record("tA", DAY, series)])

@@ -10,8 +10,9 @@ import pytest
 from kitwatch import Study
 from kitwatch.operators import attribution, delivery, exports, report, sessions, wearables
 from kitwatch.operators.frames import join_by_hash
+from kitwatch.operators.repeats import winners, with_row_ids, without_repeats
 from kitwatch.plans.panel import PANEL
-from kitwatch.runtime import shared_folder, spread
+from kitwatch.runtime import shared_folder, spread, stage
 
 TODAY = PANEL.run_date
 OPERATORS = {
@@ -74,6 +75,22 @@ def test_each_export_is_parsed_once(study, plan_of):
     assert plan_of(fullest).count("from_json") == 1
 
 
+def test_repeats_are_decided_without_the_records_and_removed_without_sorting(study, plan_of):
+    stored = stage(with_row_ids(exports.parse_dailies(study.daily_files)))
+    assert not re.findall("samples|other_fields", plan_of(winners(stored)))
+    assert not re.findall("Sort|Aggregate", plan_of(without_repeats(stored)))
+
+
+def test_few_winners_spare_the_records_a_shuffle(spark, folders, plan_of):
+    plan = plan_of(exports.typed_records(Study(spark, folders["panel"], PANEL).typed_files))
+    assert "BroadcastHashJoin" in plan and not re.findall("hashpartitioning|from_json", plan)
+
+
+def test_hours_are_counted_from_bitmaps_that_are_united_before_the_shuffle(study, plan_of):
+    plan = plan_of(study.day_profiles)
+    assert "partial_bitmap_or_agg" in plan and "collect_" not in plan
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(study):
     listing = study.table("device_listing")
     assert spread(listing) is listing

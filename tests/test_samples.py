@@ -56,6 +56,22 @@ def test_hours_count_each_instant_once(make_study, zone):
     assert len(found) == 24 * len({key[:2] for key in expected})
 
 
+@pytest.mark.parametrize(
+    ("zone", "day"), [(ZONE, date(2025, 10, 26)), ("Australia/Lord_Howe", date(2025, 4, 5))]
+)
+def test_bitmaps_tell_every_second_apart_also_when_clocks_go_back(make_study, zone, day):
+    chance, seconds = random.Random(5), range(-5_000, 95_000)
+    versions = [chance.sample(seconds, size) for size in (40_000, 9_000, 1)]
+    twice = {"007": 60, "7": 61}
+    lines = [summary("tA", day, dict.fromkeys(map(str, own), 60) | twice) for own in versions]
+    instants = {midnight(day) + at for own in [*versions, [7]] for at in own}
+    moments = (datetime.fromtimestamp(instant, ZoneInfo(zone)) for instant in instants)
+
+    study = make_study(replace(PANEL, zone=zone), snapshot_rows=lines)
+    found = {(d, h): n for _, d, counts in rows(study.day_profiles) for h, n in enumerate(counts)}
+    assert Counter(found) == Counter((moment.date(), moment.hour) for moment in moments)
+
+
 @pytest.mark.parametrize("gap", [1800, 100_000])
 def test_sessions_end_only_at_a_longer_pause(make_study, gap):
     expected = []

@@ -17,6 +17,7 @@ from kitwatch.schemas import DATE, EXPORT_FILES, HOURLY_COVERAGE, LONG, TEXT, TR
 from kitwatch.sources import incremental, trees
 from kitwatch.sources.history import History
 from kitwatch.sources.incremental import IncrementalTable
+from kitwatch.sources.store import Folder
 from kitwatch.sources.tables import MissingColumnsError, read_table, write_table
 from tests.support import ZONE, csv_lines, frame, imei, january, rows
 
@@ -50,6 +51,13 @@ def test_typed_columns_accept_counts_written_as_decimals(spark, tmp_path):
     ]
 
 
+def test_any_integer_of_64_bits_survives_csv(spark, tmp_path):
+    path, kept = tmp_path / "counts.csv", [-(2**63), -5, 12_345_678_901, 2**63 - 1]
+    path.write_text("\n;".join(["day;total", *map(str, kept), "-7.00", "1.5", str(2**63)]))
+    totals = [total for (total,) in rows(read_table(spark, str(path), COUNTS), "total")]
+    assert totals == [None, None, *sorted([-7, *kept])]
+
+
 def test_a_missing_column_is_named_in_the_error(spark, tmp_path):
     path = tmp_path / "trackers.csv"
     path.write_text("gps_code;other\nG1;x\n")
@@ -64,8 +72,7 @@ def test_unknown_and_absent_tables_are_refused(spark, tmp_path):
         Study(spark, str(tmp_path), PANEL).table("trackers")
 
 
-def test_a_tree_is_listed_to_any_depth_with_its_empty_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(trees, "FOLDERS_PER_START", 2)
+def test_a_tree_is_listed_to_any_depth_with_its_empty_files(spark, tmp_path):
     sizes = {"top.txt": 1, "a b/%20+/empty.txt": 0, "x/y/z/w/v/é.txt": 3, "x/_y/empty too": 0}
     sizes |= {f".x_{imei(1)}.txt": 1, ".hidden/own.crc": 2}
     for name, size in {**sizes, "x/.top.txt.crc": 1}.items():
@@ -128,6 +135,38 @@ def test_a_rerun_that_fails_leaves_the_earlier_snapshot(spark, tmp_path):
     assert [entry.name for entry in tmp_path.iterdir()] == ["snapshot_date=2026-01-27"]
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+@pytest.mark.parametrize(("renames", "visible"), [(0, 1), (1, 1), (2, 2)])
+def test_a_swap_that_is_cut_off_leaves_a_whole_snapshot_and_is_mended_later(
+    spark, tmp_path, monkeypatch, file_format, renames, visible
+):
+    history, move, done = History(spark, str(tmp_path), COUNTS, file_format), Folder.move, []
+
+    def publish(day: int, total: int) -> None:
+        history.publish(frame(spark, COUNTS, [(january(1), total)]), january(day))
+
+    def move_until_lost(folder, *names):
+        if str(tmp_path) in folder.qualified:
+            if len(done) == renames:
+                raise OSError("machine lost")
+            done.append(names)
+        move(folder, *names)
+
+    publish(26, 0)
+    publish(27, 1)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="machine lost"):
+        patch.setattr(Folder, "move", move_until_lost)
+        publish(27, 2)
+
+    assert rows(history.read_latest(), "total") == [(visible,)]
+    assert rows(history.read_all(), "total") == [(0,), (visible,)]
+    by_path = read_table(spark, history.path(january(27)), COUNTS, file_format)
+    assert rows(by_path, "total") == [(visible,)]
+    publish(27, 3)
+    assert rows(history.read_all(), "total") == [(0,), (3,)]
+    assert list((tmp_path / "_held").iterdir()) == []
+
+
 def test_one_large_csv_handoff_is_read_by_several_tasks(spark, tmp_path):
     path, session = tmp_path / "hours.csv", spark.newSession()
     path.write_text(";".join(HOURLY_COVERAGE.names) + "\n001;tA;2026-01-23;7;240" * 2000)
@@ -148,42 +187,46 @@ def _add(counts):
     return counts.groupBy("day").agg(F.sum("total").alias("total"))
 
 
-def test_a_merge_rewrites_only_the_periods_it_touches_and_only_once(spark, tmp_path):
-    table, march = IncrementalTable(spark, str(tmp_path), COUNTS, by="day"), date(2025, 3, 9)
-    reader = IncrementalTable(spark, str(tmp_path), COUNTS, by="day")
-    table.merge(frame(spark, COUNTS, [(march, 1), (january(5), 1)]), _add, increment=0)
-    before = set(table.folders_in_use())
+def test_a_change_rewrites_nothing_and_is_applied_only_once(spark, tmp_path):
+    table, reader = (IncrementalTable(spark, str(tmp_path), COUNTS, "day", fold=_add) for _ in "12")
+    march = date(2025, 3, 9)
+    table.append(frame(spark, COUNTS, [(march, 1), (january(5), 1), (january(6), 1)]), increment=0)
+    [first] = table.folders_in_use()
     for _ in range(2):
-        table.merge(frame(spark, COUNTS, [(january(5), 2), (None, 4)]), _add, increment=1)
+        table.append(frame(spark, COUNTS, [(january(5), 2), (None, 4)]), increment=1)
 
-    assert rows(reader.read()) == [(None, 4), (march, 1), (january(5), 3)]
-    assert [kept[-10:] for kept in before & set(table.folders_in_use())] == ["2025-03-01"]
-    assert table.periods_from("2026-01-20") == ["2026-01-01", "undated"]
+    assert rows(reader.read()) == [(None, 4), (march, 1), (january(5), 3), (january(6), 1)]
+    kept, added = table.folders_in_use()
+    assert kept == first
+    assert rows(spark.read.parquet(added), "day", "total") == [(None, 4), (january(5), 2)]
+    assert rows(table.read(since="2026-01-20")) == [(None, 4), (january(5), 3), (january(6), 1)]
 
 
-def test_a_period_with_many_appends_is_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "FOLDERS_PER_PERIOD", 2)
-    table = IncrementalTable(spark, str(tmp_path), COUNTS, by="day")
-    for increment in (0, 1, 2, 2):
+@pytest.mark.parametrize(("fold", "totals"), [(None, [0, 1, 2, 3]), (_add, [6])])
+def test_many_deltas_are_folded_into_few(spark, tmp_path, monkeypatch, fold, totals):
+    monkeypatch.setattr(incremental, "DELTAS_PER_FOLD", 2)
+    table, in_use = IncrementalTable(spark, str(tmp_path), COUNTS, by="day", fold=fold), []
+    for increment in (0, 1, 2, 3, 3):
         table.append(frame(spark, COUNTS, [(january(5), increment)]), increment)
-    assert rows(table.read(), "total") == [(0,), (1,), (2,)]
-    assert len(table.folders_in_use()) == 1
-
+        in_use.append(len(table.folders_in_use()))
+    assert [total for (total,) in rows(table.read(), "total")] == totals
+    assert in_use == [1, 1, 2, 1, 1]
 
-def test_a_merge_that_stops_leaves_the_previous_version(spark, tmp_path):
-    table = IncrementalTable(spark, str(tmp_path), COUNTS, by="day", period="day")
-    table.merge(frame(spark, COUNTS, [(january(5), 1)]), _add)
 
-    def failing(counts):
-        return counts.withColumn("total", F.raise_error(F.lit("executor lost")).cast("bigint"))
+def test_a_change_that_stops_leaves_the_previous_version(spark, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path), COUNTS, "day", "day", _add)
+    table.append(frame(spark, COUNTS, [(january(5), 1)]))
+    change = frame(spark, COUNTS, [(january(5), 2), (january(6), 2)]).repartition(2)
+    failure = F.when(F.col("day") == january(6), F.raise_error(F.lit("executor lost")))
 
     with pytest.raises(Exception, match="executor lost"):
-        table.merge(frame(spark, COUNTS, [(january(5), 2), (january(6), 2)]), failing)
-    assert rows(IncrementalTable(spark, str(tmp_path), COUNTS).read()) == [(january(5), 1)]
+        table.append(change.withColumn("total", failure.otherwise(F.col("total"))))
+    reader = IncrementalTable(spark, str(tmp_path), COUNTS, "day", "day", _add)
+    assert rows(reader.read()) == [(january(5), 1)]
 
 
 def test_a_table_keeps_the_period_it_was_made_with(spark, tmp_path):
     day = frame(spark, COUNTS, [(january(5), 1)])
-    IncrementalTable(spark, str(tmp_path), COUNTS, "day", "month").merge(day, _add)
+    IncrementalTable(spark, str(tmp_path), COUNTS, "day", "month").append(day)
     with pytest.raises(ValueError, match="split by month"):
-        IncrementalTable(spark, str(tmp_path), COUNTS, "day", "week").merge(day, _add)
+        IncrementalTable(spark, str(tmp_path), COUNTS, "day", "week").append(day)

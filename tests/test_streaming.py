@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kitwatch import Study
+from kitwatch import Study, runtime
 from kitwatch.plans import sql
 from kitwatch.plans.panel import PANEL
 from kitwatch.schemas import INPUT_TABLES
@@ -105,7 +105,7 @@ def test_a_late_sample_merges_two_stored_sessions(make_study, tmp_path):
     assert deliver("late", {"0": 60, "1800": 61}) == [(-1800, 1800, 3)]
 
 
-def test_a_late_sample_rewrites_only_the_month_that_it_changes(make_study, tmp_path):
+def test_a_late_sample_stores_only_the_session_that_it_changes(spark, make_study, tmp_path):
     job, days = WearSessions(make_study()), [date(2025, month, 9) for month in (4, 5, 6)]
     records = [daily_record(token, day, {"0": 60}) for token in ("tA", "tB") for day in days]
     job.catch_up(land(job, tmp_path / "in", [export(january(1), records)]))
@@ -113,7 +113,9 @@ def test_a_late_sample_rewrites_only_the_month_that_it_changes(make_study, tmp_p
     late = export(january(2), [daily_record("tA", days[0], {"60": 60})])
     job.catch_up(land(job, tmp_path / "in", [late]))
 
-    assert [gone[-10:] for gone in before - set(job.sessions.folders_in_use())] == ["2025-04-01"]
+    *kept, added = job.sessions.folders_in_use()
+    assert set(kept) == before
+    assert rows(spark.read.parquet(added), "token", "samples") == [("tA", -1), ("tA", 2)]
     assert rows(job.result(), "samples") == [(1,)] * 5 + [(2,)]
 
 
@@ -141,6 +143,40 @@ def test_a_record_that_returns_in_another_spelling_is_a_repeat(make_study, tmp_p
     assert kept == ["0.0001", "9007199254740992.0", "9007199254740993.0"]
 
 
+@pytest.mark.parametrize("spellings", [("60.0", "60"), ("60", "6e1")])
+def test_the_integer_spelling_of_a_record_wins_in_any_order(make_study, tmp_path, spellings):
+    job = DailyExports(make_study())
+    for folder, steps in enumerate(spellings):
+        file = export(january(1), f'[{{"steps":{steps}}}]', folder=str(folder))
+        job.catch_up(land(job, tmp_path / "in", [file]))
+    assert rows(job.result(), "steps") == [(60,)]
+
+
+def test_one_late_file_adds_one_row_to_its_month(make_study, tmp_path):
+    job = DeviceDayCounts(make_study())
+    job.catch_up(land(job, tmp_path / "in", [upload(1, january(day)) for day in range(1, 31)]))
+    before = set(Path(job.root, "counts").rglob("*.parquet"))
+    job.catch_up(land(job, tmp_path / "in", [upload(1, january(5), "late")]))
+
+    [added] = set(Path(job.root, "counts").rglob("*.parquet")) - before
+    assert pq.read_metadata(added).num_rows == 1
+    assert rows(job.result(), "files") == [(1,)] * 29 + [(2,)]
+
+
+@pytest.mark.parametrize("job_type", [TimelyDeviceDays, SilenceAlerts])
+def test_micro_batches_leave_no_scratch_data(make_study, tmp_path, monkeypatch, job_type):
+    study = make_study()
+    session = study.spark.newSession()
+    own = Study(session, write_study(tmp_path), study.settings)
+    job, scratch, shared_folder = job_type(own), tmp_path / "scratch", runtime.shared_folder
+    monkeypatch.setattr(
+        runtime, "shared_folder", lambda s: str(scratch) if s is session else shared_folder(s)
+    )
+    for day in (1, 2):
+        job.catch_up(land(job, tmp_path / "in", [upload(1, january(day))]))
+    assert list(scratch.rglob("*")) == [scratch / "kitwatch"]
+
+
 def test_a_repeated_path_is_stored_once_but_may_have_come_earlier(make_study, tmp_path):
     job = DeviceDayCounts(make_study())
     for hour in (12, 9):
@@ -185,6 +221,19 @@ def test_files_lost_to_a_stream_out_of_order_do_not_go_unnoticed(make_study, tmp
         job.catch_up(land(job, tmp_path / "in", [upload(1, january(2))]))
 
 
+def test_a_job_that_keeps_running_stops_right_after_it_has_lost_files(make_study, tmp_path):
+    job = TimelyDeviceDays(make_study(), state_partitions=1)
+    query = job.start(land(job, tmp_path / "in", [upload(1, january(20))]), every="0 seconds")
+    with pytest.raises(StreamingQueryException, match="stored_at order"):
+        for day in (2, 21, 22):
+            query.processAllAvailable()
+            land(job, tmp_path / "waiting", [upload(1, january(day))])
+            [file] = (tmp_path / "waiting").iterdir()
+            file.rename(tmp_path / "in" / file.name)
+    query.stop()
+    assert rows(job.result(), "file_date") == [(january(20),)]
+
+
 def test_an_alert_is_raised_by_the_clock_and_closed_by_the_next_file(make_study, tmp_path):
     kit = [enrol("001", static_imei=imei(1))]
     job = SilenceAlerts(make_study(study_batches=[("january", january(22))], enrolment=kit))

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
+from kitwatch import Study
 from kitwatch.jobs import wearables as jobs
+from kitwatch.jobs.consolidation import publish_csv_exports
 from kitwatch.operators import report, wearables
 from kitwatch.plans.panel import PANEL
 from kitwatch.schemas import HOURLY_COVERAGE
@@ -42,6 +50,60 @@ def test_without_a_snapshot_everything_is_published_with_zeros(make_study):
     assert rows(availability) == [("001", "garmin", 0, [])]
 
 
+@pytest.mark.parametrize("event_is_lost", [False, True])
+def test_a_snapshot_is_read_once_and_its_rejects_are_logged_by_reason(
+    spark, make_study, caplog, monkeypatch, event_is_lost
+):
+    if event_is_lost:
+        monkeypatch.setattr(Observation, "get", {})
+    sound, cut = {"1": 60, "2": 61, "3": None}, "{'1': 6"
+    lines = [summary("tA", DAY, series) for series in (sound, cut, cut, {}, None)]
+    lines += [summary(None, DAY, sound), summary("tA", DAY, sound, start_epoch="nan")]
+    study, reads = make_study(**WEARER, snapshot_rows=lines), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    summaries = study.summaries.withColumn("samples", counted("samples"))
+    with caplog.at_level(logging.INFO, "kitwatch"):
+        hourly = jobs.publish_hourly_coverage(study, summaries, DAY)
+
+    assert reads.value == len(lines)
+    assert (
+        "the snapshot of 2026-01-23 has 7 summaries with 2 samples; "
+        "rejected: 2 bad_map, 1 no_start, 1 no_token, 0 beyond_calendar"
+    ) in caplog.messages
+    assert rows(hourly.where("measurements > 0")) == [("001", "tA", DAY, 0, 2)]
+    assert rows(study.outputs.rejected_summaries.read(DAY), "reason", "samples") == [
+        *[("bad_map", cut)] * 2,
+        ("no_start", str(sound)),
+        ("no_token", str(sound)),
+    ]
+
+
+def test_statistics_read_the_published_csv_snapshot_with_the_greatest_date(spark, make_study):
+    def publish(day: int, *records: dict) -> None:
+        settings = replace(PANEL, run_time=datetime(2026, 1, day, 7), export_types=("dailies",))
+        publish_csv_exports(make_study(settings, export_files=[export(DAY, list(records))]))
+
+    def statistics() -> list[tuple]:
+        jobs.publish_csv_statistics(study)
+        return rows(jobs.stored_statistics(study))
+
+    study, nothing = make_study(**WEARER), [("001", "tA", 0, None, None, 0, 0, 0)]
+    assert statistics() == nothing
+    publish(26, {"userAccessToken": "tA"})
+    assert statistics() == nothing
+
+    decoys = {"token": "tB", "UserAccessToken": "tB", "a\r": 'two\nlines; "quoted"'}
+    resent = [daily_record("tA", DAY, {"0": 60, str(at): 61}) | decoys for at in (15, 3600)]
+    publish(29, *resent, daily_record("tA", january(24), {"x": 60}))
+    publish(28, daily_record("tA", january(1), {"0": 60}))
+    assert statistics() == [("001", "tA", 2, DAY, january(24), 24, 2, 3)]
+    assert rows(study.outputs.rejected_summaries.read(january(29)), "reason") == [("bad_map",)]
+
+    folder = {"snapshot_rows": study.outputs.export_csv_snapshots("dailies").root}
+    as_input = Study(spark, None, replace(PANEL, locations=folder))
+    assert rows(as_input.summaries, "snapshot_path") == [("dailies_2026-01-29",)] * 3
+
+
 def test_samples_are_stored_in_time_order_across_files(make_study):
     series = {str(offset): 60 for offset in (900, -30, 86_400, 15)}
     summaries = [summary(token, january(day), series) for day in (24, 22, 23) for token in "BA"]
