@@ -73,14 +73,14 @@ class _PrefixMaxima:
         return found
 
 
-def merge_seeds(starts: np.ndarray, sources: np.ndarray, length: int) -> list[Match]:
-    """Join the seeds that touch on one diagonal, and return the matches in the text's order."""
+def merge_seeds(starts: np.ndarray, sources: np.ndarray, length: int) -> np.ndarray:
+    """Join the seeds that touch on one diagonal: the fields of the matches, in the text's order."""
     order = np.lexsort((starts, starts - sources))
     starts, sources = starts[order], sources[order]
     apart = (np.diff(starts - sources) != 0) | (np.diff(starts) > length)
-    firsts, lasts = np.append(True, apart), np.append(apart, True)
-    lengths = starts[lasts] + length - starts[firsts]
-    return sorted(map(Match, starts[firsts].tolist(), sources[firsts].tolist(), lengths.tolist()))
+    firsts, lasts = np.append(True, apart)[: len(starts)], np.append(apart, True)[: len(starts)]
+    matches = np.stack([starts[firsts], sources[firsts], starts[lasts] + length - starts[firsts]])
+    return matches[:, np.argsort(matches[0], kind="stable")]
 
 
 def best_chains(matches: list[Match], gap_cost: float) -> list[list[Match]]:

@@ -1,91 +1,31 @@
 """Substring deduplication: find passages that repeat earlier text, even with edits; remove them.
 
-1. Each text gives *seeds*: all its word k-mers, so short that no passage can be without one.
-2. A seed is matched with its first place in the corpus and its previous one in the same text.
-   That gives at most two matches for each seed, however common a passage is.
-3. The matches between two documents are chained. Promising chains fetch an excerpt of the source.
-4. Chains are aligned and extended word by word, so every passage is confirmed on the texts.
-5. The seeds of a repeat may all lead to places that hold only parts of it. Such *doubtful*
-   stretches are settled exactly, by comparing their windows of a passage's least length.
-6. For edited copies, the doubtful seeds outside all passages are matched again among themselves,
-   which leads each to its next source, until none is in doubt.
-
-No window of that length is therefore left whole in two places.
+Shared k-mer seeds are joined and chained into leads, as the module ``leads`` describes. Each lead
+fetches an excerpt of its source, and its chains are aligned and extended word by word, so every
+passage is confirmed on the texts.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import partial
 from itertools import islice
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from kitwatch.llm import arrays, chaining
 from kitwatch.llm.documents import KEY, id_in, key_columns, texts
 from kitwatch.llm.excerpts import SOURCE, with_excerpts
-from kitwatch.llm.seeds import rematched_seeds, repeated_seeds
-from kitwatch.operators.frames import join_by_hash
+from kitwatch.llm.leads import ROUNDING, Repeats, find_leads
+from kitwatch.llm.seeds import shuffles_removed
 from kitwatch.runtime import Scratch, stage
 
-_PAIR = dict.fromkeys([*KEY, *SOURCE], pa.int64())
-_CHAINS = pa.list_(pa.list_(pa.struct({name: pa.int32() for name in chaining.Match._fields})))
-# A lead is a stretch of a source's words with a document's chains in it, or else a doubtful stretch
-# of the document's own words, or else the words at which its doubtful seeds start.
-_STRETCH = dict.fromkeys(["low", "high"], pa.int64())
-_LEADS = pa.schema(
-    {**_PAIR, **_STRETCH, "chains": _CHAINS, "pack": pa.int64(), "doubtful": pa.list_(pa.int32())}
-)
-_WINDOWS = "content long, doc long, digest long, word long, start long, end long"
+_PAIR = [*KEY, *SOURCE]
 _PASSAGE = ("start", "end", "source_start", "source_end", "first_word", "words", "edits")
-# Keeps a passage at exactly the least identity from being lost to rounding.
-_ROUNDING = 1e-9
-# Whole documents are chained in slices of about this many seeds.
-_SLICE_SEEDS = 1 << 16
-
-
-@dataclass(frozen=True)
-class Repeats:
-    """What counts as a repeated passage, and how it is searched for."""
-
-    # A passage has at least this many words, and at least this share of them needs no edit.
-    min_words: int = 50
-    min_identity: float = 0.8
-    # The cost of a skipped word, against 1 for a matched word, and the longest gap that is aligned.
-    gap_cost: float = 0.1
-    max_gap: int = 64
-    # A document meets the excerpts of its sources in packs of about this many words.
-    pack_words: int = 1 << 18
-
-    def __post_init__(self) -> None:
-        if self.min_words < 1 or not 0 < self.min_identity <= 1:
-            raise ValueError("min_words must be positive, and min_identity above 0 and at most 1")
-
-    @cached_property
-    def seed_words(self) -> int:
-        """The longest k-mer of which every passage shares one with its source."""
-        return max(k for k in range(1, self.min_words + 1) if self._spared(k) > 0)
-
-    @cached_property
-    def min_seeds(self) -> int:
-        """How many seeds every passage shares with its source."""
-        return self._spared(self.seed_words)
-
-    def most_edits(self, words: int) -> int:
-        return int((1 - self.min_identity) * words + _ROUNDING)
-
-    def _spared(self, k: int) -> int:
-        """The k-mers of a passage that are left if each edit spoils ``k`` of them."""
-        return ceil(self.min_words * (1 - k * (1 - self.min_identity)) - _ROUNDING) - k + 1
 
 
 def repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -130,27 +70,11 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _passages(keyed: DataFrame, repeats: Repeats) -> DataFrame:
-    with Scratch(keyed.sparkSession) as scratch:
-        with Scratch(keyed.sparkSession) as seeding:
-            seeds = repeated_seeds(keyed, repeats.seed_words, seeding)
-            leads = scratch.stage(_leads_of(seeds, repeats))
-        # Every join here takes the texts in the same shape, so that Spark shuffles them only once.
-        stretches = leads.where("chains IS NULL AND doubtful IS NULL")
-        exact = _equal_windows(stretches, keyed, repeats.min_words)
-        found = [scratch.stage(_aligned(leads, keyed, repeats).unionByName(exact))]
-        turns = 1
-        left = scratch.stage(_still_doubtful(leads, found[-1], repeats, turns).join(keyed, KEY))
-        # The first places of a seed are never in doubt, so every pass leaves fewer.
-        while not left.isEmpty():
-            scratch.release(leads)
-            keyed, turns = left.drop("doubtful"), 2 * turns
-            seeds = rematched_seeds(left, repeats.seed_words, turns)
-            leads = scratch.stage(_leads_of(seeds, repeats, "turn"))
-            found.append(scratch.stage(_aligned(leads, keyed, repeats)))
-            doubtful = _still_doubtful(leads, found[-1], repeats, turns)
-            previous, left = left, scratch.stage(doubtful.join(keyed, KEY))
-            scratch.release(previous)
-        passages = reduce(DataFrame.unionByName, map(scratch.keep, found))
+    spark, columns = keyed.sparkSession, ", ".join(f"{name} long" for name in (*_PAIR, *_PASSAGE))
+    with shuffles_removed(spark), Scratch(spark) as scratch:
+        with Scratch(spark) as seeding:
+            leads = scratch.stage(find_leads(keyed, repeats, seeding))
+        passages = stage(with_excerpts(leads, keyed).mapInArrow(partial(_align, repeats), columns))
     end = F.col("first_word") + F.col("words")
     before = (
         Window.partitionBy(*KEY)
@@ -164,201 +88,6 @@ def _passages(keyed: DataFrame, repeats: Repeats) -> DataFrame:
     )
 
 
-def _leads_of(seeds: DataFrame, repeats: Repeats, *apart: str) -> DataFrame:
-    return (
-        seeds.groupBy(*KEY, "n_words", *apart)
-        .agg(F.collect_set(F.struct("word", "own_word", "first")).alias("seeds"))
-        .mapInArrow(partial(_leads, repeats), from_arrow_schema(_LEADS))
-    )
-
-
-def _aligned(leads: DataFrame, keyed: DataFrame, repeats: Repeats) -> DataFrame:
-    return with_excerpts(leads.where("chains IS NOT NULL").drop("doubtful"), keyed).mapInArrow(
-        partial(_align, repeats), ", ".join(f"{name} long" for name in (*_PAIR, *_PASSAGE))
-    )
-
-
-def _still_doubtful(leads: DataFrame, found: DataFrame, repeats: Repeats, turns: int) -> DataFrame:
-    """Each document's seeds that were ``doubtful`` in all turns and lie in no passage ``found``."""
-    inside = F.expr(f"sequence(int(first_word), int(first_word + words - {repeats.seed_words}))")
-    settled = found.groupBy(*KEY).agg(F.flatten(F.collect_list(inside)).alias("settled"))
-    return (
-        leads.where("doubtful IS NOT NULL")
-        .groupBy(*KEY)
-        .agg(F.collect_list("doubtful").alias("by_turn"))
-        .where(F.size("by_turn") == turns)
-        .withColumn("doubtful", F.reduce("by_turn", F.col("by_turn")[0], F.array_intersect))
-        .join(settled, KEY, "left")
-        .selectExpr(*KEY, "array_except(doubtful, coalesce(settled, array())) AS doubtful")
-        .where("size(doubtful) > 0")
-    )
-
-
-def _equal_windows(doubtful: DataFrame, keyed: DataFrame, width: int) -> DataFrame:
-    """The passages of doubtful stretches whose windows stand earlier in other such stretches."""
-    windows = (
-        doubtful.groupBy(*KEY)
-        .agg(F.collect_set(F.array("low", "high")).alias("stretches"))
-        .join(keyed, KEY)
-        .mapInArrow(partial(_windows, width), _WINDOWS)
-        .distinct()
-    )
-    place = F.struct(*KEY, "word", "start", "end")
-    firsts = windows.groupBy("content").agg(F.min(place).alias("first"))
-    diagonal = [*KEY, *SOURCE, "shift"]
-    along = Window.partitionBy(*diagonal).orderBy("word")
-    return (
-        join_by_hash(windows, firsts, ["content"])
-        .where(F.col("first") != place)
-        .withColumns({f"source_{key}": F.col("first")[key] for key in KEY})
-        .withColumn("shift", F.expr("word - first.word"))
-        .withColumn("run", F.col("word") - F.row_number().over(along))
-        .groupBy(*diagonal, "run")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.min("first.start").alias("source_start"),
-            F.max("first.end").alias("source_end"),
-            F.min("word").alias("first_word"),
-            (F.count("*") + width - 1).alias("words"),
-            F.lit(0).alias("edits"),
-        )
-        .drop("shift", "run")
-    )
-
-
-def _leads(repeats: Repeats, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    slices = (
-        batch[part]
-        for batch in batches
-        for part in arrays.sized_slices(batch["seeds"].value_lengths().to_numpy(), _SLICE_SEEDS)
-    )
-    for batch in slices:
-        word, own_word, first = batch["seeds"].flatten().flatten()
-        word, own_word = np.asarray(word), np.asarray(own_word)
-        *first_key, first_length, first_word = map(np.asarray, first.flatten())
-        rows = arrays.owners_of(batch["seeds"].offsets.to_numpy())
-        key = np.stack([batch[name].to_numpy()[rows] for name in KEY])
-        pair = np.concatenate([key, np.where(own_word < 0, first_key, key)])
-        source_word = np.where(own_word < 0, first_word, own_word)
-        lengths = np.stack([batch["n_words"].to_numpy()[rows], first_length])
-        both = (own_word >= 0) & (key != first_key).any(axis=0)
-        nearest = pair, lengths, word, source_word
-        earliest = np.vstack([key, first_key]), lengths, word, first_word
-        matches = (np.hstack([one, other[..., both]]) for one, other in zip(nearest, earliest))
-        diagonal = np.vstack([pair, word - source_word])
-        leads = [*_chained(*matches, repeats), *_doubtful_seeds(rows, diagonal, word, repeats)]
-
-        # A long row of seeds on one diagonal is sure to be aligned. Any other row of seeds that is
-        # long enough is doubtful, both where it stands and where its seeds first stood.
-        low, high = _row_of(diagonal, word, repeats)
-        unsure = high - low < repeats.min_words
-        stretch = _row_of(np.vstack([key, unsure]), word, repeats)
-        doubtful = unsure & (stretch[1] - stretch[0] >= repeats.min_words)
-        for place in (key, stretch), (first_key, stretch + first_word - word):
-            distinct = set(map(tuple, np.vstack(place)[:, doubtful].T.tolist()))
-            leads += (dict(zip([*KEY, "low", "high"], lead)) for lead in distinct)
-        yield pa.RecordBatch.from_pylist(leads, _LEADS)
-
-
-def _doubtful_seeds(
-    rows: np.ndarray, diagonal: np.ndarray, word: np.ndarray, repeats: Repeats
-) -> Iterator[dict]:
-    """For each document, the seeds that are dense enough for a passage but lead different ways."""
-    places = (rows << 32) + word
-    order = np.argsort(places)
-    places, ways, low = places[order], diagonal[:, order], np.arange(len(word))
-    high = np.searchsorted(places, places + repeats.min_words)
-    forks = arrays.bounds_of((ways[:, 1:] != ways[:, :-1]).any(axis=0))
-    unsure = (high - low >= repeats.min_seeds) & (forks[high - 1] > forks)
-    chosen = order[low < np.maximum.accumulate(np.where(unsure, high, 0))]
-    for own in filter(len, np.split(chosen, np.flatnonzero(np.diff(rows[chosen])) + 1)):
-        yield dict(zip(KEY, diagonal[:, own[0]].tolist()), doubtful=word[own])
-
-
-def _sorted_runs(groups: np.ndarray, word: np.ndarray, gap: float) -> tuple[np.ndarray, np.ndarray]:
-    """The seeds' order by group and word, and the bounds of the runs without a longer gap."""
-    order = np.lexsort([word, *groups])
-    groups = groups[:, order]
-    apart = (groups[:, 1:] != groups[:, :-1]).any(axis=0) | (np.diff(word[order]) > gap)
-    return order, np.flatnonzero(np.concatenate([[True], apart, [True]]))
-
-
-def _row_of(groups: np.ndarray, word: np.ndarray, repeats: Repeats) -> np.ndarray:
-    """For each seed, the first word and the end of its group's unbroken row of seeds around it."""
-    order, bounds = _sorted_runs(groups, word, 1)
-    ends = np.stack([word[order[bounds[:-1]]], word[order[bounds[1:] - 1]] + repeats.seed_words])
-    spans = np.empty((2, len(word)), np.int64)
-    spans[:, order] = ends[:, arrays.owners_of(bounds)]
-    return spans
-
-
-def _chained(
-    pair: np.ndarray,
-    lengths: np.ndarray,
-    word: np.ndarray,
-    source_word: np.ndarray,
-    repeats: Repeats,
-) -> Iterator[dict]:
-    """A lead for each excerpt of a source in which a document has chains worth aligning.
-
-    A lone match is worth it only among as many seeds from its source as a passage must have.
-    """
-    margin = repeats.most_edits(repeats.min_words)
-    fetched: Counter[tuple[int, ...]] = Counter()
-    order, bounds = _sorted_runs(pair, word, np.inf)
-    counts, spans = np.diff(bounds), word[order[bounds[1:] - 1]] + 1 - word[order[bounds[:-1]]]
-    for number in np.flatnonzero((counts >= repeats.min_seeds) | (spans > counts)):
-        own = order[bounds[number] : bounds[number + 1]]
-        places = word[own].tolist()
-        matches = chaining.merge_seeds(word[own], source_word[own], repeats.seed_words)
-        chains = [
-            part
-            for chain in chaining.best_chains(matches, repeats.gap_cost)
-            for part in chaining.split_at_gaps(chain, repeats.max_gap)
-            if len(part) > 1 or _around(part[0], places, repeats.min_words) >= repeats.min_seeds
-        ]
-        keys = tuple(pair[:, own[0]].tolist())
-        if chains and keys[:2] == keys[2:]:
-            # A text that repeats itself is at hand in full, so it asks for a single word.
-            excerpts = [chaining.Excerpt(0, 1, chains)]
-        else:
-            excerpts = chaining.needed_excerpts(chains, *lengths[:, own[0]].tolist(), margin)
-        for excerpt in excerpts:
-            pack = fetched[keys[:2]] // repeats.pack_words
-            fetched[keys[:2]] += excerpt.high - excerpt.low
-            yield dict(zip(_PAIR, keys), **excerpt._asdict(), pack=pack)
-
-
-def _around(match: chaining.Match, places: list[int], reach: int) -> int:
-    """How many of the sorted places are within ``reach`` of a match."""
-    return bisect_left(places, match.end + reach) - bisect_left(places, match.start - reach)
-
-
-def _windows(width: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    """The hash and place of every ``width`` words in a row inside a text's ``stretches``."""
-    for batch in arrays.text_slices(batches):
-        data, bounds = arrays.flat_bytes(pc.ascii_lower(batch["text"]))
-        words = arrays.split_words(data, bounds)
-        hashes, firsts, window_bounds = arrays.window_hashes(words, width)
-        inside = np.zeros(len(hashes), bool)
-        for own, stretches in zip(np.split(inside, window_bounds[1:-1]), batch["stretches"]):
-            for low, high in stretches.as_py():
-                own[max(low, 0) : max(high - width + 1, 0)] = True
-        rows, firsts = arrays.owners_of(window_bounds)[inside], firsts[inside]
-        offsets = np.stack([bounds[rows], words.starts[firsts], words.ends[firsts + width - 1]])
-        origin, start, end = arrays.code_point_offsets(data, offsets)
-        yield pa.record_batch(
-            {
-                "content": hashes[inside].view(np.int64),
-                **{key: batch[key].take(rows) for key in KEY},
-                "word": firsts - words.bounds[rows],
-                "start": start - origin,
-                "end": end - origin,
-            }
-        )
-
-
 def _located_words(column: pa.Array) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
     """For each text: its words' hashes, and their starts and ends in code points."""
     for part in arrays.text_slices([pa.record_batch({"text": column})]):
@@ -401,7 +130,7 @@ def _align_chains(
         chain = [chaining.Match(**match) for match in described]
         if covered[chain[0].start : chain[-1].end].all():
             continue
-        for core in chaining.align(chain, text, source, repeats.min_identity - _ROUNDING):
+        for core in chaining.align(chain, text, source, repeats.min_identity - ROUNDING):
             if covered[core.start : core.end].all():
                 continue
             if passage := _widened(core, text, source, repeats):
@@ -415,7 +144,7 @@ def _widened(
     """The passage around ``core``, if any, in which agreeing words most outnumber the edits."""
     passages = (
         wide
-        for wide in chaining.widenings(core, text, source, repeats.most_edits(repeats.min_words))
+        for wide in chaining.widenings(core, text, source, repeats.margin)
         if (words := wide.end - wide.start) >= repeats.min_words
         and wide.edits <= repeats.most_edits(words)
     )

@@ -1,109 +1,239 @@
-"""Seeds, all the word k-mers of a text, and where each of them first stands."""
+"""The words of a corpus laid end to end, and where each seed first and last stood before.
+
+Documents lie in *blocks* in the order of their keys, so that one number, its *place*, both names a
+word and tells what is earlier. A seed is a hash of some words from a place on. It crosses the
+network in eight bytes, packed with the others of its block and hash range, and only its first and
+last occurrence in a block do. No seed is therefore too common for one task.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial, reduce
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from kitwatch.llm import arrays
 from kitwatch.llm.documents import KEY
-from kitwatch.operators.frames import join_by_hash
 from kitwatch.runtime import Scratch
 
-_SEEDS = (
-    "seed long, doc long, digest long, n_words int, word int, own_word int, "
-    "salt long, crowded boolean"
-)
-# A batch has about this much text, which bounds the seeds that a task sorts at once.
-_BATCH_BYTES = 1 << 22
+# A place is a partition, a block in it and an offset in that. A slot is a place and a kind of seed.
+OFFSET_BITS = 27
+_BLOCK_BITS, _KIND_BITS = 14, 3
+_SLOT_BITS = OFFSET_BITS + _KIND_BITS
+
+_BLOCK_BYTES = 1 << 21
+# A hash range has at most about this many seeds.
+_RANGE_SEEDS = 1 << 20
+_LEAST_RANGES = 32
+
+_PLACED = "block long, origin long, doc long, digest long, words binary"
+_ANSWERS = "block long, slots binary, firsts binary, steps binary"
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+class Block:
+    """Some or all documents of a block, with their ``words`` at their offsets and 0 elsewhere."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self.rows = rows.sort_by("origin").combine_chunks()
+        self.base = self.rows["block"][0].as_py() << OFFSET_BITS
+        data, bounds = arrays.flat_bytes(self.rows["words"].chunk(0))
+        self.starts, self.lengths = self.rows["origin"].to_numpy() - self.base, np.diff(bounds) // 4
+        self.words = np.zeros(self.starts[-1] + self.lengths[-1], np.uint32)
+        self.words[arrays.ranges(self.starts, self.lengths)] = data.view(np.uint32)
+
+    def owners(self, offsets: np.ndarray) -> np.ndarray:
+        """The row of the document at each offset."""
+        return np.searchsorted(self.starts, offsets, "right") - 1
+
+    def hashes(self, offsets: np.ndarray, width: int) -> np.ndarray:
+        """A hash of the ``width`` words from each offset on."""
+        rolled = np.zeros(len(offsets), np.uint64)
+        for step in range(width):
+            rolled *= arrays.GOLDEN
+            rolled += self.words[step:][offsets]
+        return arrays.scramble(rolled)
+
 
+class Partners(NamedTuple):
+    """The ascending offsets of a block's seeds that stood before, and the places where they did."""
 
-def repeated_seeds(keyed: DataFrame, seed_words: int, scratch: Scratch) -> DataFrame:
-    """The ``KEY`` and ``word`` of every seed that occurred before, and its ``first`` place.
+    offsets: np.ndarray
+    first: np.ndarray
+    previous: np.ndarray
 
-    ``own_word`` is its previous place in the same text, or -1. Both places come with the
-    ``n_words`` of their text. Two texts share a seed wherever ``seed_words`` words in a row agree.
 
-    Seeds are shuffled once. Of those that are equal within a batch of documents, only the first
-    competes to be the first of the corpus. The others are salted, and look up the winner later.
-    Documents are sorted beforehand, so that a task that runs again forms the same batches.
+# Gives the hashes and offsets of a block's seeds, for up to eight kinds of seed.
+Seeding = Callable[[Block], list[tuple[np.ndarray, np.ndarray]]]
+
+
+def placed_words(keyed: DataFrame, gap: int) -> DataFrame:
+    """Each document's ``block``, the place that is its ``origin``, and its ``words`` as hashes.
+
+    ``gap`` places are left empty after each document.
     """
-    place = F.struct(*KEY, "n_words", "word")
-    rivals = Window.partitionBy("seed", "salt").orderBy(*KEY, "word")
-    seeds = scratch.stage(
-        keyed.sortWithinPartitions(KEY)
-        .mapInArrow(partial(_seeds, seed_words), _SEEDS)
-        .withColumn("first", F.first(place).over(rivals.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(F.col("crowded") | (F.col("first") != place))
-        .withColumn("seed", F.when(F.col("crowded"), F.col("seed")))
-    )
-    winners = scratch.stage(seeds.where("crowded AND salt = 0").select("seed", "first").distinct())
-    return (
-        seeds.where("salt = 0")
-        .unionByName(seeds.where("salt != 0").drop("first").join(winners, "seed"))
-        .where(F.col("first") != place)
-        .select(*KEY, "n_words", "word", "own_word", "first")
-    )
+    return keyed.orderBy(KEY).mapInArrow(partial(_place, gap), _PLACED)
 
 
-def rematched_seeds(keyed: DataFrame, seed_words: int, turns: int) -> DataFrame:
-    """Like :func:`repeated_seeds`, among the seeds at the texts' ``doubtful`` words alone.
+def with_partners(
+    placed: DataFrame,
+    seeding: Seeding,
+    seeds: int,
+    turns: int,
+    use: Callable[[Block, Partners], pa.Table],
+    schema: pa.Schema,
+    scratch: Scratch,
+) -> DataFrame:
+    """What ``use`` makes of each block and the partners of its seeds, about ``seeds`` in all.
 
-    In each ``turn``, the next of a seed's places counts as its ``first``.
+    Hash ranges, and then blocks, are worked through in ``turns``, each with its share of the disk.
     """
-    place = F.struct(*KEY, "n_words", "word")
-    seeds = keyed.mapInArrow(partial(_seeds, seed_words), _SEEDS)
-    turn = F.row_number().over(Window.partitionBy("seed").orderBy(*KEY, "word"))
-    sources = seeds.select("seed", place.alias("first"), turn.alias("turn"))
-    return (
-        join_by_hash(seeds, sources.where(F.col("turn") <= turns), ["seed"])
-        .where(F.col("first") < place)
-        .select(*KEY, "n_words", "word", F.lit(-1).alias("own_word"), "first", "turn")
-    )
+    ranges = turns * max(_LEAST_RANGES, ceil(seeds / turns / _RANGE_SEEDS))
 
+    def answered(turn: int) -> DataFrame:
+        packs = placed.mapInArrow(
+            partial(_pack, seeding, ranges, turns, turn), "range long, block long, entries binary"
+        )
+        return packs.groupBy("range").applyInArrow(_answer, _ANSWERS)
+
+    def resolve(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(rows)
+        return use(block, _partners(block, seeding, answers))
+
+    def used(answers: DataFrame, turn: int) -> DataFrame:
+        own, told = (t.where(F.col("block") % turns == turn) for t in (placed, answers))
+        together = own.groupBy("block").cogroup(told.groupBy("block"))
+        return together.applyInArrow(resolve, from_arrow_schema(schema))
+
+    with Scratch(placed.sparkSession) as own:
+        answers = reduce(DataFrame.union, [own.stage(answered(turn)) for turn in range(turns)])
+        return reduce(DataFrame.union, [scratch.stage(used(answers, n)) for n in range(turns)])
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove a query's shuffle files when it ends, not at some later collection."""
+    before = spark.conf.get(_REMOVE_SHUFFLES)
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
+
+
+def _place(gap: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+    last = None
+    for number, batch in enumerate(arrays.text_slices(batches, _BLOCK_BYTES)):
+        keys = np.column_stack([batch[key].to_numpy() for key in KEY])
+        is_new = np.append(keys[0].tolist() != last, (keys[1:] != keys[:-1]).any(axis=1))
+        batch, last = batch.filter(is_new), keys[-1].tolist()
+        words = arrays.split_words(*arrays.flat_bytes(pc.ascii_lower(batch["text"])))
+        offsets = words.bounds + gap * np.arange(len(words.bounds))
+        if number >> _BLOCK_BITS or offsets[-1] >> OFFSET_BITS:
+            raise ValueError("a partition has over 32 GB of text, or a text over 130 million words")
+        # Partitions begin at different numbers, so that their first blocks fall in different turns.
+        block = TaskContext.get().partitionId() * ((1 << _BLOCK_BITS) + 1) + number
+        hashes = np.maximum(words.hashes.astype(np.uint32), 1)
+        yield pa.record_batch(
+            {
+                "block": np.full(len(batch), block),
+                "origin": (block << OFFSET_BITS) + offsets[:-1],
+                **{key: batch[key] for key in KEY},
+                "words": arrays.binary_runs(hashes, words.bounds),
+            }
+        )
+
+
+def _entries(block: Block, seeding: Seeding) -> tuple[np.ndarray, np.ndarray]:
+    """For each seed, the high bits of its hash, and the other bits together with its slot."""
+    kinds = seeding(block)
+    hashes = np.concatenate([own for own, _ in kinds])
+    slots = np.concatenate([(own << _KIND_BITS) + kind for kind, (_, own) in enumerate(kinds)])
+    high = (hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int32)
+    return high, (hashes.view(np.int64) << _SLOT_BITS) + slots
+
+
+def _slots(entries: np.ndarray) -> np.ndarray:
+    return entries & ((1 << _SLOT_BITS) - 1)
+
+
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    return np.append(np.flatnonzero(np.diff(values, prepend=~values[:1])), len(values))
 
-def _kmers(batch: pa.RecordBatch, seed_words: int) -> np.ndarray:
-    """The hash, text, text length and first word of each k-mer, or of each ``doubtful`` one."""
-    words = arrays.split_words(*arrays.flat_bytes(pc.ascii_lower(batch["text"])))
-    hashes, firsts, bounds = arrays.window_hashes(words, seed_words)
-    owners = arrays.owners_of(bounds)
-    lengths, places = np.diff(words.bounds)[owners], firsts - words.bounds[owners]
-    found = np.stack([hashes.view(np.int64), owners, lengths, places])
-    if "doubtful" not in batch.column_names:
-        return found
-    rows = arrays.owners_of(batch["doubtful"].offsets.to_numpy())
-    return found[:, np.sort(bounds[rows] + batch["doubtful"].flatten().to_numpy())]
-
-
-def _seeds(seed_words: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.text_slices(batches, _BATCH_BYTES):
-        found, done = [], 0
-        for part in arrays.text_slices([batch]):
-            found.append(_kmers(part, seed_words))
-            found[-1][1] += done
-            done += len(part)
-        found = np.concatenate(found, axis=1)
-        seeds, rows, lengths, words = found[:, np.argsort(found[0], kind="stable")]
-        again = np.zeros(len(seeds), bool)
-        again[1:] = seeds[1:] == seeds[:-1]
-        words, digests = words.astype(np.int32), batch["digest"].to_numpy()[rows]
-        result = pa.table(
+
+def _unpacked(column: pa.ChunkedArray, dtype: type = np.int64) -> np.ndarray:
+    return arrays.flat_bytes(column.combine_chunks())[0].view(dtype)
+
+
+def _pack(
+    seeding: Seeding, ranges: int, turns: int, turn: int, batches: arrays.Batches
+) -> Iterator[pa.RecordBatch]:
+    for rows in arrays.groups(batches, ["block"]):
+        high, entries = _entries(Block(pa.table(rows)), seeding)
+        chosen = np.flatnonzero(high % turns == turn)
+        chosen = chosen[np.argsort(entries[chosen])]
+        same = (np.diff(high[chosen]) == 0) & (np.diff(entries[chosen] >> _SLOT_BITS) == 0)
+        chosen = np.delete(chosen, np.flatnonzero(same[1:] & same[:-1]) + 1)
+        numbers = (high[chosen] % ranges).astype(np.min_scalar_type(ranges))
+        order = np.argsort(numbers, kind="stable")
+        bounds = _run_bounds(numbers[order])
+        yield pa.record_batch(
             {
-                "seed": np.ascontiguousarray(seeds),
-                "doc": batch["doc"].to_numpy()[rows],
-                "digest": digests,
-                "n_words": lengths.astype(np.int32),
-                "word": words,
-                "own_word": np.where(again & (rows == np.roll(rows, 1)), np.roll(words, 1), -1),
-                "salt": np.where(again, digests | 1, 0),
-                "crowded": again | np.roll(again, -1),
+                "range": numbers[order[bounds[:-1]]].astype(np.int64),
+                "block": np.full(len(bounds) - 1, rows["block"][0].as_py()),
+                "entries": arrays.binary_runs(entries[chosen[order]], bounds),
             }
         )
-        # In the order of their documents, seeds compress much better.
-        yield from result.take(np.argsort(rows, kind="stable")).to_batches(1 << 16)
+
+
+def _answer(packs: pa.Table) -> pa.Table:
+    """For each seed of a range that opens its block but not the corpus, its earlier slots."""
+    packs = packs.sort_by("block")
+    entries, sizes = _unpacked(packs["entries"]), pc.binary_length(packs["entries"]).to_numpy() // 8
+    slots = np.repeat(packs["block"].to_numpy() << _SLOT_BITS, sizes) + _slots(entries)
+    shared = np.flatnonzero(arrays.is_repeated(entries >> _SLOT_BITS))
+    shared = shared[np.argsort(slots[shared])]
+    ranked = np.sort(entries[shared] - _slots(entries[shared]) + np.arange(len(shared)))
+    slots, bounds = slots[shared[_slots(ranked)]], _run_bounds(ranked >> _SLOT_BITS)
+    first, previous = np.repeat(slots[bounds[:-1]], np.diff(bounds)), np.roll(slots, 1)
+    told = np.flatnonzero((first < slots) & (previous >> _SLOT_BITS != slots >> _SLOT_BITS))
+    told = told[np.argsort(slots[told])]
+    bounds = _run_bounds(slots[told] >> _SLOT_BITS)
+    return pa.table(
+        {
+            "block": slots[told[bounds[:-1]]] >> _SLOT_BITS,
+            "slots": arrays.binary_runs(_slots(slots[told]).astype(np.int32), bounds),
+            "firsts": arrays.binary_runs(slots[told] - first[told], bounds),
+            "steps": arrays.binary_runs(previous[told] - first[told], bounds),
+        }
+    )
+
+
+def _partners(block: Block, seeding: Seeding, answers: pa.Table) -> Partners:
+    entries = np.sort(_entries(block, seeding)[1])
+    own, bounds = _slots(entries), _run_bounds(entries >> _SLOT_BITS)
+    first = own + (block.base << _KIND_BITS)
+    previous = np.roll(first, 1)
+    previous[bounds[:-1]] = first[bounds[:-1]]
+
+    numbers = np.empty(len(block.words) << _KIND_BITS, np.int32)
+    numbers[own] = np.arange(len(own))
+    told = numbers[_unpacked(answers["slots"], np.int32)]
+    first[told] -= _unpacked(answers["firsts"])
+    previous[told] = first[told] + _unpacked(answers["steps"])
+    first = np.repeat(first[bounds[:-1]], np.diff(bounds))
+
+    offsets, first, previous = (slots >> _KIND_BITS for slots in (own, first, previous))
+    repeated = np.flatnonzero(previous < block.base + offsets)
+    repeated = repeated[np.argsort(offsets[repeated])]
+    return Partners(offsets[repeated], first[repeated], previous[repeated])

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import permutations, product
 
 import pyarrow.parquet as pq
 import pytest
 
 from kitwatch.llm import queries
 from kitwatch.llm.chaining import edit_distance
+from kitwatch.llm.documents import key_columns
+from kitwatch.llm.leads import Repeats, find_matches
 from kitwatch.llm.passages import remove_repeated_passages, repeated_passages
+from kitwatch.llm.seeds import placed_words
+from kitwatch.runtime import Scratch
 from tests.llm.support import ODD_ROWS, documents, edited, prose, words_of
 
 
@@ -142,6 +146,51 @@ def test_an_edited_copy_is_found_although_its_parts_stood_earlier(spark, parts):
     ]
 
 
+def test_a_copy_is_found_by_the_few_seeds_that_an_earlier_part_leaves_it(spark):
+    words = _own("passage", 55).split()
+    texts = [words[:45], words, [*words[:45], "new", *words[46:]]]
+    found = repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    assert [(row.doc_id, row.source_id, row.words, row.edits) for row in found] == [(2, 1, 55, 1)]
+
+
+def test_copies_are_found_although_parts_stand_before_and_after_their_source(spark, uncoalesced):
+    cases = list(product([50, 60], [80, 90], ["replaced", "mixed"], [False, True], range(25)))
+    texts, copies = [], []
+    for n, (*shape, part_between, _) in enumerate(cases):
+        source, copy = _planted(("parts", n), *shape)
+        assert edit_distance(copy.split(), source.split()) <= 0.2 * shape[0]
+        part = " ".join(source.split()[:38])
+        for passage in (part, source, *[part] * part_between, copy):
+            texts.append(f"{_own(len(texts))} {passage} {_own(f'{len(texts)}b')}")
+        copies.append(len(texts) - 1)
+
+    found = {row.doc_id for row in repeated_passages(documents(spark, enumerate(texts))).collect()}
+    missed = [case for case, copy in zip(cases, copies) if copy not in found]
+    assert found <= set(copies)
+    assert all(part_between for *_, part_between, _ in missed) and len(missed) < 0.05 * len(cases)
+
+
+def test_an_edited_copy_of_two_common_lines_is_found_among_their_other_uses(spark, uncoalesced):
+    lines = [_own(f"line{n}", 30) for n in range(6)]
+    texts = [f"{lines[a]} {_own(f'{a}x{b}', 1)} {lines[b]}" for a, b in permutations(range(6), 2)]
+    texts.append(f"{lines[2]} two words {lines[3]}")
+    found = repeated_passages(documents(spark, enumerate(texts))).collect()
+    assert [(row.doc_id, row.source_id, row.words, row.edits) for row in found] == [(30, 12, 62, 2)]
+
+
+def test_twice_the_documents_that_share_only_phrases_give_twice_the_matches(spark):
+    def matches(size: int) -> int:
+        texts = [
+            " ".join(f"{_own(at, 8)} {_own(f'{n}x{at}', 3 + (n + at) % 7)}" for at in range(3))
+            for n in range(size)
+        ]
+        keyed = documents(spark, enumerate(texts)).select(*key_columns(), "text")
+        with Scratch(spark) as scratch:
+            return find_matches(scratch.stage(placed_words(keyed, 15)), Repeats(), scratch).count()
+
+    assert 0 < matches(256) < 2.1 * matches(128)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
