@@ -92,6 +92,7 @@ def _bits(instants: str, origin: str) -> str:
     mates = " + ".join(f"if({digit(at)} = {digit('own')}, {bit(at)}, 0)" for at in following)
     value = f"{bit('own')} + if({following[0]} - own < 4, {mates}, 0)"
     previous, last = digit(f"get({instants}, i - 1)"), digit(f"element_at({instants}, -1)")
-    width = f"int({digit('own')} - coalesce({previous}, -1))"
-    digits = f"array_join(transform({instants}, (own, i) -> lpad(hex({value}), {width}, '0')), '')"
+    zeros = f"int({digit('own')} - coalesce({previous} + 1, 0))"
+    written = f"if({zeros} < 0, '', repeat('0', {zeros}) || hex({value}))"
+    digits = f"array_join(transform({instants}, (own, i) -> {written}), '')"
     return f"unhex(concat({digits}, if({last} % 2 = 0, '0', '')))"
