@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Thread
 from typing import TypeVar
 
@@ -20,6 +21,8 @@ T = TypeVar("T")
 CONCURRENT_JOBS = 8
 OBSERVATION_SECONDS = 30
 
+_adopter: ContextVar[Scratch | None] = ContextVar("adopter", default=None)
+
 REQUIRED_CONF = {
     # Without this, a name that occurs twice in one JSON object would reject the whole export file.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -94,6 +97,8 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     Unlike a checkpoint, the table has a true size, so loops don't compound size estimates from
     one step to the next, and its consumers can skip partitions and columns.
     """
+    if adopter := _adopter.get():
+        return adopter.stage(rows, *partition_by)
     return _stored(rows, scratch_folder(rows.sparkSession, "stage"), partition_by)
 
 
@@ -135,10 +140,23 @@ class Scratch:
         self._drafts.pop(table).discard()
 
     def keep(self, table: DataFrame) -> DataFrame:
-        del self._drafts[table]
+        draft = self._drafts.pop(table)
+        if adopter := _adopter.get():
+            adopter._drafts[table] = draft
         return table
 
 
+@contextmanager
+def leaving_nothing(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, release the tables that this thread staged or kept during it."""
+    with Scratch(spark) as scratch:
+        token = _adopter.set(scratch)
+        try:
+            yield
+        finally:
+            _adopter.reset(token)
+
+
 def _stored(rows: DataFrame, path: str, partition_by: tuple[str, ...]) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
