@@ -63,7 +63,11 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of ``docs``, each as often as :func:`plan_mix` says, in a seeded random order."""
+    """The rows of ``docs``, each as often as :func:`plan_mix` says, in a seeded random order.
+
+    Rows keep all their columns, whatever those are called. Null, empty, long and repeated rows are
+    drawn as in the plan, and an empty table gives no rows.
+    """
     with Scratch(docs.sparkSession) as scratch:
         quotas = _quotas(scratch.stage(_sized(docs, mix)), mix)
     rows = docs.select(F.struct("*").alias("row"), _source(mix), _draw(mix))

@@ -69,7 +69,11 @@ def pack_documents(
 def assemble_sequences(
     pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0
 ) -> DataFrame:
-    """One row per sequence: its padded ``ids``, ``n_tokens`` and the pieces' ``boundaries``."""
+    """One row per sequence: its padded ``ids``, ``n_tokens`` and the pieces' ``boundaries``.
+
+    A piece without a ``doc_id`` keeps its place, other columns are ignored, and no pieces give no
+    sequences.
+    """
     padding = F.lit(np.array(pad_id, TOKEN).tobytes())
     joined = F.expr("aggregate(pieces.ids, X'', (front, ids) -> concat(front, ids))")
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -40,6 +41,30 @@ def test_the_score_is_the_posterior_and_ties_go_to_the_first_language(spark):
     assert rows(found) == [(1, "y", pytest.approx(3 / 5)), (2, "x", 0.5)]
 
 
+def test_posteriors_are_those_of_plain_naive_bayes(spark):
+    def grams(text: str) -> list[str]:
+        padded = f" {text.lower()} "
+        return [padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1)]
+
+    syllables, buckets, smoothing = {"x": "a ab", "y": "b ab é"}, 2**20, 1e-4
+    labelled = [(n, prose(n, 4, syllables[name]), None, name) for n, name in enumerate("xxxyy")]
+    texts = [prose(("new", n), 1, "a b").upper() for n in range(30)]
+    expected = []
+    for text in texts:
+        joint = {}
+        for name in syllables:
+            own = [row[1] for row in labelled if row[3] == name]
+            seen = Counter(gram for known in own for gram in grams(known))
+            total = seen.total() + smoothing * buckets
+            joint[name] = len(own) * math.prod((seen[g] + smoothing) / total for g in grams(text))
+        best = max(joint, key=joint.get)
+        expected.append((best, pytest.approx(joint[best] / sum(joint.values()), rel=1e-4)))
+
+    model = fit_languages(documents(spark, labelled), Ngrams(longest=3, bits=20), smoothing)
+    found = identify_languages(documents(spark, enumerate(texts)), model)
+    assert [row[1:] for row in rows(found)] == expected
+
+
 def test_no_documents_give_no_languages(spark):
     model = fit_languages(documents(spark, []))
     assert identify_languages(documents(spark, []), model).collect() == []

@@ -6,6 +6,10 @@ import random
 from collections import Counter
 from os.path import commonprefix
 
+import pyarrow.parquet as pq
+import pytest
+
+from kitwatch.llm import queries
 from kitwatch.llm.line_dedup import remove_repeated_runs, repeated_runs
 from kitwatch.llm.suffix_arrays import suffix_array
 from kitwatch.runtime import Scratch
@@ -35,13 +39,20 @@ def test_the_suffix_array_and_its_common_prefixes(spark, uncoalesced):
     assert [row[1:] for row in found] == expected
 
 
-def test_runs_are_those_of_a_search_through_all_earlier_lines(spark, uncoalesced):
-    texts = _sequences(["a", "bb", "a longer line"])[:-3]
+@pytest.mark.parametrize(
+    ("lines", "min_lines", "min_chars"),
+    [(["a", "bb", "a longer line"], 2, 18), (["a" * 9, "b" * 24, "c" * 49], 1, 50)],
+)
+def test_runs_are_those_of_a_search_through_all_earlier_lines(
+    spark, uncoalesced, lines, min_lines, min_chars
+):
+    texts = _sequences(lines)[:-3]
     texts[3][1:1] = ["a line that occurs only once"]
     suffixes = [(doc, at, s[at:]) for doc, s in enumerate(texts) for at in range(len(s))]
     expected, reached = [], Counter()
     for number, (doc, at, own) in enumerate(suffixes):
-        long_enough = (n for n in range(2, len(own) + 1) if len("\n".join(own[:n])) + 1 >= 18)
+        counts = range(min_lines, len(own) + 1)
+        long_enough = (n for n in counts if len("\n".join(own[:n])) + 1 >= min_chars)
         need = next(long_enough, 0)
         sources = [other for other in suffixes[:number] if need and other[2][:need] == own[:need]]
         if sources and at + (length := len(commonprefix([own, sources[0][2]]))) > reached[doc]:
@@ -49,7 +60,19 @@ def test_runs_are_those_of_a_search_through_all_earlier_lines(spark, uncoalesced
             expected.append((doc, at, length, *sources[0][:2]))
 
     docs = documents(spark, [(doc, "\n".join(lines)) for doc, lines in enumerate(texts)])
-    assert rows(repeated_runs(docs, min_lines=2, min_chars=18)) == expected
+    assert rows(repeated_runs(docs, min_lines=min_lines, min_chars=min_chars)) == expected
+
+
+def test_the_query_leaves_each_long_line_once_in_its_first_document(spark, data_dir):
+    def long_lines(docs: list[tuple]) -> list[tuple]:
+        lines = ((line.strip(), doc_id) for doc_id, text, *_ in docs for line in text.split("\n"))
+        return sorted(entry for entry in lines if len(entry[0]) >= 50)
+
+    table = pq.read_table(data_dir / "sf0.001/documents.parquet", columns=["doc_id", "text"])
+    before = long_lines(list(zip(*table.to_pydict().values())))
+    after = queries.deduplicated_lines(spark, str(data_dir / "sf0.001")).collect()
+    assert len(after) == len(table)
+    assert long_lines(after) == sorted(dict(reversed(before)).items()) != before
 
 
 def test_later_copies_go_and_everything_else_stays_as_it_is(spark, without_python):

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import cycle
 
+import pyarrow.parquet as pq
 import pytest
 
+from kitwatch.llm import queries
 from kitwatch.llm.mixing import Mix, mix_documents, plan_mix
 from tests.llm.support import ODD_ROWS, assert_columns_untouched, documents, prose, words_of
 
@@ -47,6 +50,24 @@ def test_the_mix_holds_what_was_planned_however_the_rows_are_arranged(spark, wit
     assert_columns_untouched(result, mixed)
 
 
+def test_the_query_meets_the_targets_of_plain_water_filling(spark, data_dir):
+    sizes = Counter()
+    for doc in pq.read_table(data_dir / "sf0.01/documents.parquet").to_pylist():
+        sizes[doc["source"]] += len(words_of(doc["text"]))
+    weights, targets = dict(zip(sorted(sizes), cycle([3, 1, 2]))), {}
+    while weights:
+        level = (1.5 * sizes.total() - sum(targets.values())) / sum(weights.values())
+        for source in [s for s in weights if weights[s] * level > 2 * sizes[s]] or list(weights):
+            targets[source] = min(weights.pop(source) * level, 2 * sizes[source])
+
+    plan = queries.source_mix(spark, str(data_dir / "sf0.01")).collect()
+    assert {row.source: row.target for row in plan} == pytest.approx(targets)
+    for source, target in targets.items():
+        own, epochs = [row for row in plan if row.source == source], target // sizes[source]
+        assert {row.copies for row in own} <= {epochs, min(epochs + 1, 2)}
+        assert abs(sum(row.taken for row in own) - target) <= max(row["size"] for row in own) / 2
+
+
 def test_a_budget_beyond_the_caps_reads_everything_as_often_as_allowed(spark):
     plan = plan_mix(documents(spark, RECORDS[:20]), Mix((1,), budget=9, max_epochs=3))
     assert {row.copies for row in plan.collect()} == {3}

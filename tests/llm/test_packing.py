@@ -59,6 +59,10 @@ def test_no_documents_give_no_pieces(spark):
     assert pack_documents(documents(spark, [])).collect() == []
 
 
+def test_no_pieces_give_no_sequences(spark):
+    assert assemble_sequences(pack_documents(documents(spark, []))).collect() == []
+
+
 def test_the_query_checksums_each_piece(spark, data_dir):
     folder, encode = data_dir / "sf0.001", Tokenizer.from_file(default_tokenizer()).encode
     ids = {

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
+import pyarrow.parquet as pq
+
+from kitwatch.llm import queries
 from kitwatch.llm.quality import QualityRules, assess_documents, filter_documents
 from tests.llm.support import ODD_ROWS, assert_columns_untouched, documents, prose, words_of
 
@@ -65,5 +69,27 @@ def test_boilerplate_goes_per_host_and_takes_depleted_documents_with_it(spark):
     assert_columns_untouched(result, found)
 
 
+def test_the_verdicts_of_the_query_are_those_of_counting_lines_by_hand(spark, data_dir):
+    def lines(text: str) -> list[tuple[str, ...]]:
+        plain = re.sub("[0-9]", "0", text.lower())
+        return list(filter(None, (tuple(words_of(line)) for line in plain.split("\n"))))
+
+    docs = pq.read_table(data_dir / "sf0.01/documents.parquet").to_pylist()
+    distinct = {(doc["source"], doc["text"]) for doc in docs}
+    hosts = Counter(host for host, _ in distinct)
+    counts = Counter((host, line) for host, text in distinct for line in set(lines(text)))
+    expected = {}
+    for doc in docs:
+        host, (words, *_, failed) = doc["source"], _measures(doc["text"])
+        limit = max(5, 0.01 * hosts[host])
+        removed = sum(len(line) for line in lines(doc["text"]) if counts[host, line] > limit)
+        depleted = words - removed < 20 or 100 * removed > 70 * words
+        expected[doc["doc_id"]] = (*_measures(doc["text"]), not failed and not depleted, removed)
+
+    found = queries.quality_verdicts(spark, str(data_dir / "sf0.01")).collect()
+    assert {row[0]: row[1:] for row in found} == expected
+    assert any(row.removed_words for row in found)
+
+
 def test_no_documents_give_no_rows(spark):
     assert filter_documents(documents(spark, [])).collect() == []
