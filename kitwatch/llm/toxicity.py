@@ -29,6 +29,8 @@ from kitwatch.runtime import Scratch, spread
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 MIN_LOG_ODDS = 1.0
+# The model is gathered and broadcast, so it may have no more markers than this: 128 MB as stored.
+MAX_MARKERS = 1 << 22
 
 _COUNTED_BYTES = 16 << 20
 _SIGNATURE_WORDS = 5
@@ -43,9 +45,8 @@ class Training:
     sample_size: int = 100_000
     # The Dirichlet prior: as if every token had been seen in this many more, typical, documents.
     prior_documents: float = 5.0
-    # The likelihood-ratio statistic that a marker must reach, and how many are kept at most.
+    # The likelihood-ratio statistic that a marker must reach.
     min_evidence: float = 12.0
-    max_markers: int = 200_000
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,8 @@ def fit_toxicity(
 
     Null ids and other labels are ignored, and an id with both labels counts as toxic. Repeated ids,
     copies and most near copies count once. The calibration scores each document as if it had been
-    left out. Without both classes there are no markers, and all texts get the same score.
+    left out. Without both classes there are no markers, and all texts get the same score. No marker
+    is ever dropped: more than ``MAX_MARKERS`` raise ``ValueError``.
     """
     sample = (
         labels.where("doc_id IS NOT NULL AND CAST(toxic AS int) IN (0, 1)")
@@ -172,11 +174,12 @@ def _fit_markers(examples: DataFrame, training: Training, scratch: Scratch) -> M
     table = (
         counts.withColumns(variants)
         .where("less_clean IS NOT NULL")
-        .orderBy(F.desc("toxic"), "feature")
-        .limit(training.max_markers)
+        .limit(MAX_MARKERS + 1)
         .toArrow()
         .to_pandas()
     )
+    if len(table) > MAX_MARKERS:
+        raise ValueError(f"over {MAX_MARKERS} markers: lower sample_size or raise min_evidence")
     marked = table[table["counted"].notna()]
     unmarked_toxic = 1 - marked["toxic"].sum() / (all_toxic + prior)
     unmarked_clean = 1 - marked["clean"].sum() / (all_clean + prior)

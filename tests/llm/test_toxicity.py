@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from itertools import combinations
+from math import log
 
 import pyarrow.parquet as pq
 import pytest
 
-from kitwatch.llm import queries
+from kitwatch.llm import queries, toxicity
 from kitwatch.llm.toxicity import fit_toxicity, score_toxicity
 from kitwatch.schemas import INT, LONG, layout
 from tests.llm.support import ODD_ROWS, documents, prose
@@ -40,6 +43,53 @@ def test_every_passage_is_found_wherever_it_lies(spark, model):
     assert all(score < 0.1 and not found for _, score, found in clean)
 
 
+def _features(word: str) -> set[str]:
+    return {f"<{word}>", *(word[:size] for size in toxicity.STEM_BYTES if size <= len(word))}
+
+
+def _best_segments(scores: list[float], low: int, high: int) -> list[tuple[int, int, float]]:
+    """The best of all segments, and then the same on either side of it."""
+    segments = ((a, b, sum(scores[a:b])) for a, b in combinations(range(low, high + 1), 2))
+    a, b, total = best = max(segments, key=lambda segment: segment[2], default=(0, 0, 0))
+    if total <= 0:
+        return []
+    return [*_best_segments(scores, low, a), best, *_best_segments(scores, b, high)]
+
+
+def test_passages_are_those_of_plain_counting_and_trying_every_segment(spark, monkeypatch):
+    plain = "ka lo mi ne su"
+    texts = [f"{prose(n, 12, plain)} {INSULTS[n % 4] * (n < 40)}" for n in range(160)]
+    docs = documents(spark, enumerate(texts))
+    labels = frame(spark, LABELS, [(n, int(n < 40)) for n in range(160)])
+    toxic, clean = (
+        Counter(f for text in own for f in set().union(*map(_features, text.split())))
+        for own in (texts[:40], texts[40:])
+    )
+    share, markers = toxic.total() / (toxic + clean).total(), {}
+    for feature, seen in (toxic + clean).items():
+        classes = (toxic[feature], share), (clean[feature], 1 - share)
+        odds = log((toxic[feature] / share + 5) / (clean[feature] / (1 - share) + 5))
+        if odds >= 1 and 2 * sum(n * log(n / seen / part) for n, part in classes if n) >= 12:
+            markers[feature] = odds
+    unmarked = [1 - sum(own[f] for f in markers) / (own.total() + 5) for own in (toxic, clean)]
+    background = log(unmarked[0] / unmarked[1])
+
+    text = " ".join(f"{INSULTS[gap % 4]} {prose(gap, gap, plain)}" for gap in (3, 70, 1, 8, 90, 2))
+    words = list(re.finditer(r"\w+", text))
+    scores = [max(markers.get(f, background) for f in _features(word[0])) for word in words]
+    expected = [
+        (words[a].start(), words[b - 1].end(), pytest.approx(total))
+        for a, b, total in _best_segments(scores, 0, len(words))
+    ]
+    scored = score_toxicity(documents(spark, [(1, text)]), fit_toxicity(docs, labels), 1)
+    assert [passage[:3] for passage in scored.first().passages] == expected
+    assert len(expected) > 1
+
+    monkeypatch.setattr(toxicity, "MAX_MARKERS", len(markers) - 1)
+    with pytest.raises(ValueError, match="markers"):
+        fit_toxicity(docs, labels)
+
+
 def test_odd_rows_score_like_clean_text(spark, model):
     found = score_toxicity(documents(spark, ODD_ROWS), model).collect()
     assert Counter(row.doc_id for row in found) == Counter(row[0] for row in ODD_ROWS)
