@@ -13,7 +13,6 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 from threading import Lock
-from weakref import WeakSet
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +33,6 @@ FILES_PER_TASK = 10_000
 _UNSTORABLE_PATH = r":|(?:\A|/)(?:[._/]|\z)"
 _LONGEST_NAME = 255
 
-_knowing_the_source: WeakSet[SparkSession] = WeakSet()
 _registering = Lock()
 
 
@@ -125,24 +123,17 @@ def write_tree(files: DataFrame, root: str, keep_empty: bool = False) -> int:
 
 
 def _load(spark: SparkSession, reader, root: str, zone: str, options: dict) -> DataFrame:
-    """A new scan for each use, so that no use sees the filters that were pushed into another."""
+    """A scan with a registration of its own, because Spark can't plan two of one at a time."""
     given = {name: value for name, value in options.items() if value is not None}
     source = reader.format(tree_source.TreeSource.name())
     source = source.option("tasks", spark.sparkContext.defaultParallelism).options(**given)
     # Spark looks for a source in the thread's active session, not in the one that reads.
-    with as_active(spark):
-        _register(spark)
+    with _registering, as_active(spark):
+        prepare_session(spark).dataSource.register(tree_source.TreeSource)
         files = source.load(Folder(spark, root).require().qualified)
     stored_at = local_time(F.expr("modified_ns div 1000000000"), zone)
     return files.withColumn("stored_at", stored_at).drop("modified_ns")
 
 
-def _register(spark: SparkSession) -> None:
-    with _registering:
-        if spark not in _knowing_the_source:
-            prepare_session(spark).dataSource.register(tree_source.TreeSource)
-            _knowing_the_source.add(spark)
-
-
 def _as_text(files: DataFrame) -> DataFrame:
     return files.withColumn("body", F.col("body").cast("string"))

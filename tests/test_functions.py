@@ -123,9 +123,16 @@ def test_an_offset_written_twice_keeps_its_greatest_reading(spark):
 
 
 def _record_texts(body):
+    def written(value):
+        entries = json_records.object_entries(value)
+        return json_records.as_written(json_records.rendered(value, entries))
+
+    def whole(fields):
+        names = F.transform(F.map_keys(fields), json_records.field_name)
+        return json_records.object_text(names, F.transform(F.map_values(fields), written))
+
     records = json_records.parse_records(json_records.repair_body(body))
-    fields = F.transform(records, json_records.object_entries)
-    return F.transform(F.transform(fields, json_records.rendered_record), json_records.as_written)
+    return F.transform(F.transform(records, json_records.object_entries), whole)
 
 
 def test_a_body_is_taken_whole_or_not_at_all(spark):
