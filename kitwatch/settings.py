@@ -35,7 +35,7 @@ class Settings:
         export_types: The words in paths that mark the types to consolidate with a column per field.
         all_loan_days: Whether a batch's matrix also has columns for loan days without any data.
         storage_period: How much of the calendar one partition of an incrementally kept table
-            holds. A merge rewrites only the periods it touches, so large fleets want ``day``.
+            holds. An increment looks up only the periods it touches, so large fleets want ``day``.
         batch_bytes: How much of a backlog a stream takes on in one micro-batch.
         sensors_since: In a tree of raw sensor files, the folders of earlier days aren't listed,
             and undated files are ignored. None takes them all.
