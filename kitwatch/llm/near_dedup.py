@@ -8,6 +8,8 @@ share a *bucket*. No bucket is capped, and none is expanded into all its pairs:
 2. Buckets whose nodes didn't all end up with the same anchor are cut into *tiles* of bounded size.
    A tile screens its undecided pairs by likelihood, verifies the rest on the full sets, and
    reports only links that join nodes which it hasn't joined yet.
+3. Nodes that have too many shingles of their own to link with each other, as the pages of one
+   template do, are *aloof*. They share tiles only with nodes that aren't.
 """
 
 from __future__ import annotations
@@ -133,11 +135,12 @@ def _links(
     )
     labelled = scratch.stage(
         members.join(anchored, "node", "left").selectExpr(
-            "bucket", "band", "node", "coalesce(other, node) AS label"
+            "bucket", "band", "node", "size", "coalesce(other, node) AS label"
         )
     )
     sketches = nodes.select("node", "n_shingles", "registers")
-    tiles = _tiles(labelled, similarity.tile_nodes).join(sketches, "node")
+    camps = _with_camps(labelled, node_texts, similarity, scratch).drop("size")
+    tiles = _tiles(camps, similarity.tile_nodes).join(sketches, "node")
     screened = _by_tile(tiles).mapInArrow(partial(_screen_tiles, similarity), tiles.schema)
     verified = _by_tile(screened.join(node_texts, "node")).mapInArrow(
         partial(_verify_tiles, similarity), _LINKS
@@ -177,25 +180,51 @@ def _anchors(members: DataFrame) -> DataFrame:
     )
 
 
+def _with_camps(
+    members: DataFrame, node_texts: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """Add a ``camp`` within which no pair needs a look: the label, or -1 for all aloof nodes.
+
+    The smaller of two linked sets has at least ``2p / (100 + p)`` of its shingles in the other. Two
+    nodes that both share less than that with all the unsettled nodes of large buckets can't link.
+    """
+    unsettled = members.where(f"size > {similarity.tile_nodes} AND label = node")
+    if unsettled.isEmpty():
+        return members.withColumn("camp", F.col("label"))
+    percent = similarity.percent
+    aloof = scratch.stage(
+        look_up(node_texts, unsettled.select("node").distinct(), ["node"])
+        .mapInArrow(partial(_holders, similarity), "shingle long, node long, n_shingles long")
+        .groupBy("shingle")
+        .agg(F.expr("min(node) node"), F.expr("max(n_shingles) n"), F.expr("count(*) times"))
+        .where("times = 1 AND node >= 0")
+        .groupBy("node", "n")
+        .agg(F.expr("count(*) AS own"))
+        .where(f"(n - own) * {100 + percent} < n * {2 * percent}")
+        .selectExpr("node", "-1L AS camp")
+    )
+    return members.join(aloof, "node", "left").withColumn("camp", F.coalesce("camp", "label"))
+
+
 def _tiles(members: DataFrame, tile_nodes: int) -> DataFrame:
-    """Deal the members of buckets with several labels to tiles ``(bucket, low, high)``.
+    """Deal the members of buckets with several camps to tiles ``(bucket, low, high)``.
 
-    The nodes with a bucket's most common label fill blocks of their own, which are never paired
+    The nodes of a bucket's largest camp fill blocks of their own, which are never paired
     with each other. A large settled group with a few strays therefore costs a linear amount.
     """
     plans = (
-        members.groupBy("bucket", "label")
+        members.groupBy("bucket", "camp")
         .count()
         .groupBy("bucket")
         .agg(
-            F.expr("max_by(label, struct(count, label)) AS common"),
+            F.expr("max_by(camp, struct(count, camp)) AS common"),
             F.expr(f"ceil(max(count) / {tile_nodes}) AS settled"),
             F.expr(f"ceil((sum(count) - max(count)) / {tile_nodes}) AS stray"),
         )
         .where("stray > 0")
     )
-    block = "if(label = common, stray + pmod(xxhash64(node), settled), pmod(xxhash64(node), stray))"
-    partners = "sequence(0, if(label = common, stray, stray + settled) - 1)"
+    block = "if(camp = common, stray + pmod(xxhash64(node), settled), pmod(xxhash64(node), stray))"
+    partners = "sequence(0, if(camp = common, stray, stray + settled) - 1)"
     return (
         join_by_hash(members, plans, ["bucket"])
         .selectExpr(*members.columns, f"{block} AS block", f"explode({partners}) AS partner")
@@ -242,6 +271,21 @@ def _sketch(similarity: Similarity, batches: arrays.Batches) -> Iterator[pa.Reco
         )
 
 
+def _holders(similarity: Similarity, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+    """Each distinct shingle of a slice of texts with its node, or with -1 if it has several."""
+    for batch in arrays.text_slices(batches):
+        shingles, bounds = shingle_sets(batch["text"], similarity.shingle_words)
+        distinct, firsts, counts = np.unique(shingles, return_index=True, return_counts=True)
+        rows = arrays.owners_of(bounds)[firsts]
+        yield pa.record_batch(
+            {
+                "shingle": distinct.view(np.int64),
+                "node": np.where(counts == 1, batch["node"].to_numpy()[rows], -1),
+                "n_shingles": np.diff(bounds)[rows],
+            }
+        )
+
+
 def _sets(column: pa.Array, similarity: Similarity) -> list[np.ndarray]:
     sets = []
     for batch in arrays.text_slices([pa.record_batch({"text": column})]):

@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections import Counter
 from itertools import combinations
 
+import pyarrow.parquet as pq
+
+from kitwatch.llm import near_dedup, queries
 from kitwatch.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_ROWS, assert_columns_untouched, documents, edited, prose, words_of
 
@@ -39,8 +42,8 @@ def _shingles(text: str | None) -> set[tuple[bytes, ...]]:
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()}
 
 
-def _components() -> tuple[list[set], list[int]]:
-    sets, labels = [_shingles(record[1]) for record in RECORDS], list(range(len(RECORDS)))
+def _components(records: list[tuple]) -> tuple[list[set], list[int]]:
+    sets, labels = [_shingles(record[1]) for record in records], list(range(len(records)))
     for (a, first), (b, second) in combinations(enumerate(sets), 2):
         common = len(first & second)
         if common and 100 * common >= 75 * (len(first) + len(second) - common):
@@ -48,16 +51,43 @@ def _components() -> tuple[list[set], list[int]]:
     return sets, labels
 
 
-def test_groups_are_the_components_of_all_similar_pairs(spark):
-    sets, labels = _components()
+def _groups(records: list[tuple]) -> Counter:
+    sets, labels = _components(records)
     expected = Counter()
-    for record, shingles, label in zip(RECORDS, sets, labels):
-        ids = {other[0] for other, same in zip(RECORDS, labels) if same == label} - {None}
+    for record, shingles, label in zip(records, sets, labels):
+        ids = {other[0] for other, same in zip(records, labels) if same == label} - {None}
         first = min(ids, default=None)
         expected[record[0], len(shingles), first, record[0] == first] += 1
+    return expected
+
 
+def test_groups_are_the_components_of_all_similar_pairs(spark):
     found = near_duplicate_groups(documents(spark, RECORDS), Similarity(tile_nodes=8))
-    assert Counter(map(tuple, found.collect())) == expected
+    assert Counter(map(tuple, found.collect())) == _groups(RECORDS)
+
+
+def test_pages_of_one_template_are_not_tiled_against_each_other(spark, monkeypatch):
+    sizes, tiles, template = [], near_dedup._tiles, prose("template", 140)
+
+    def counted(*arguments):
+        sizes.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(near_dedup, "_tiles", counted)
+    for pages in (200, 600):
+        texts = [f"{template} {prose(('page', n), 46)}" for n in range(pages)]
+        # One page is short enough to link with the bare template, and one has a near copy.
+        texts += [template, f"{template} {prose('short', 45)}", edited(texts[7], 1, 2)]
+        records = list(enumerate(texts))
+        found = near_duplicate_groups(documents(spark, records), Similarity(tile_nodes=8))
+        assert Counter(map(tuple, found.collect())) == _groups(records)
+    assert sizes[1] < 3.5 * sizes[0]
+
+
+def test_the_query_groups_all_documents(spark, data_dir):
+    table = pq.read_table(data_dir / "sf0.001/documents.parquet", columns=["doc_id", "text"])
+    found = queries.near_duplicates(spark, str(data_dir / "sf0.001")).collect()
+    assert Counter(map(tuple, found)) == _groups(list(zip(*table.to_pydict().values())))
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
