@@ -34,6 +34,7 @@ from kitwatch.runtime import Scratch, stage
 
 _SKETCHED = "doc_id long, doc long, digest long, n_shingles long, content binary, registers binary"
 _LINKS = "node long, other long"
+_HOLDERS = "shingle long, node long, n_shingles long"
 _TILE = ("bucket", "low", "high")
 
 
@@ -133,14 +134,18 @@ def _links(
         .join(node_texts.toDF("other", "other_text"), "other")
         .mapInArrow(partial(_verify_pairs, similarity), _LINKS)
     )
+    crowded = members.where(F.col("size") > similarity.tile_nodes).select("node").distinct()
+    unsettled = crowded.join(anchored, "node", "left_anti")
+    aloof = _aloof(look_up(node_texts, unsettled, ["node"], "left_semi"), similarity)
+    # Within a camp no pair needs a look: its nodes have one anchor, or they are all aloof.
+    camps = anchored.selectExpr("*", "other AS camp").union(aloof.selectExpr("node", "node", "-1L"))
     labelled = scratch.stage(
-        members.join(anchored, "node", "left").selectExpr(
-            "bucket", "band", "node", "size", "coalesce(other, node) AS label"
+        members.join(scratch.stage(camps), "node", "left").selectExpr(
+            "bucket", "band", "node", "coalesce(other, node) label", "coalesce(camp, node) camp"
         )
     )
     sketches = nodes.select("node", "n_shingles", "registers")
-    camps = _with_camps(labelled, node_texts, similarity, scratch).drop("size")
-    tiles = _tiles(camps, similarity.tile_nodes).join(sketches, "node")
+    tiles = _tiles(labelled, similarity.tile_nodes).join(sketches, "node")
     screened = _by_tile(tiles).mapInArrow(partial(_screen_tiles, similarity), tiles.schema)
     verified = _by_tile(screened.join(node_texts, "node")).mapInArrow(
         partial(_verify_tiles, similarity), _LINKS
@@ -180,30 +185,22 @@ def _anchors(members: DataFrame) -> DataFrame:
     )
 
 
-def _with_camps(
-    members: DataFrame, node_texts: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """Add a ``camp`` within which no pair needs a look: the label, or -1 for all aloof nodes.
+def _aloof(node_texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those of some nodes that share too little with all the others for any two of them to link.
 
-    The smaller of two linked sets has at least ``2p / (100 + p)`` of its shingles in the other. Two
-    nodes that both share less than that with all the unsettled nodes of large buckets can't link.
+    The smaller of two linked sets has at least ``2p / (100 + p)`` of its shingles in the other.
     """
-    unsettled = members.where(f"size > {similarity.tile_nodes} AND label = node")
-    if unsettled.isEmpty():
-        return members.withColumn("camp", F.col("label"))
     percent = similarity.percent
-    aloof = scratch.stage(
-        look_up(node_texts, unsettled.select("node").distinct(), ["node"])
-        .mapInArrow(partial(_holders, similarity), "shingle long, node long, n_shingles long")
+    return (
+        node_texts.mapInArrow(partial(_holders, similarity), _HOLDERS)
         .groupBy("shingle")
         .agg(F.expr("min(node) node"), F.expr("max(n_shingles) n"), F.expr("count(*) times"))
         .where("times = 1 AND node >= 0")
         .groupBy("node", "n")
         .agg(F.expr("count(*) AS own"))
         .where(f"(n - own) * {100 + percent} < n * {2 * percent}")
-        .selectExpr("node", "-1L AS camp")
+        .select("node")
     )
-    return members.join(aloof, "node", "left").withColumn("camp", F.coalesce("camp", "label"))
 
 
 def _tiles(members: DataFrame, tile_nodes: int) -> DataFrame:
