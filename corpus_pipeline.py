@@ -17,7 +17,7 @@ from kitwatch.llm.near_dedup import drop_near_duplicates
 from kitwatch.llm.packing import pack_documents
 from kitwatch.llm.quality import filter_documents
 from kitwatch.llm.queries import TRAINING_MIX
-from kitwatch.runtime import Scratch
+from kitwatch.runtime import Scratch, leaving_nothing
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,12 +57,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents.parquet`` in ``sf_dir``, and return the packed pieces.
 
-    Each stage's table lies in the cluster's shared folder until the next one has been written.
+    Each stage's table lies in the cluster's shared folder until the next one has been written, and
+    its operator's own tables go as soon as it has been. Only the result is left.
     """
     docs = read_table(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
         for number, (_, step) in enumerate(STAGES):
-            previous, docs = docs, scratch.stage(step(spark, docs, sf_dir))
+            with leaving_nothing(spark):
+                previous, docs = docs, scratch.stage(step(spark, docs, sf_dir))
             if number:
                 scratch.release(previous)
         return scratch.keep(docs)

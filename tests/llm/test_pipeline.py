@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from kitwatch import runtime
 from kitwatch.llm.tokens import TOKEN, default_tokenizer
 from tests.llm.support import ODD_ROWS, documents, edited, prose, words_of
 
@@ -35,6 +36,7 @@ def test_the_decisions_of_every_stage_reach_the_packed_tokens(spark, tmp_path):
         (13, edited(own[11], 1, 1), None),
         (14, f"{own[1]}\n{own[14]}", own[14]),
     ]
+    # The very long text would outweigh all others in the mix, and has the next test to itself.
     odd = [row[:2] for row in ODD_ROWS if len(words_of(row[1])) < 1000]
     cases += [(n, text, ... if len(words_of(text)) >= 20 else None) for n, text in odd]
     packed = _packed_texts(spark, tmp_path, [(n, text, "only") for n, text, _ in cases])
@@ -46,5 +48,28 @@ def test_the_decisions_of_every_stage_reach_the_packed_tokens(spark, tmp_path):
     assert abs(taken - 1.5 * once) <= 100
 
 
+def test_a_very_long_text_passes_whole_and_only_the_result_is_left(spark, tmp_path, monkeypatch):
+    session, scratch = spark.newSession(), tmp_path / "scratch"
+    shared_folder = runtime.shared_folder
+    monkeypatch.setattr(
+        runtime, "shared_folder", lambda s: str(scratch) if s is session else shared_folder(s)
+    )
+    long = max((row[1] or "" for row in ODD_ROWS), key=len)
+    near = " ".join(edited(long, 1, 20).split())
+    packed = _packed_texts(session, tmp_path, [(1, long, "a"), (2, long, "a"), (3, near, "a")])
+    assert packed.keys() == {(1, long)}
+    assert len(list((scratch / "kitwatch").iterdir())) == 1
+
+
+def test_stages_that_shorten_a_text_recount_its_characters(spark):
+    shared = prose("shared", 30)
+    records = [(n, f"Accept cookies\n{shared * (n < 2)}\n{prose(n, 40)}", "a") for n in range(8)]
+    docs = documents(spark, records).withColumn("n_chars", F.length("text"))
+    for _, step in corpus_pipeline.STAGES[:2]:
+        kept = step(spark, docs, "").collect()
+        assert all(row.n_chars == len(row.text) for row in kept) and len(kept) == 8
+        assert any(row.text != records[row.doc_id][1] for row in kept)
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert not _packed_texts(spark, tmp_path, [])
