@@ -11,7 +11,7 @@
 
 The work grows with the corpus, not with the pairs in it. No window of the least length is left
 whole in two places; an edited copy is missed only if every seed that it shares with its source
-stood both before that source and between the two.
+stood both before that source and between the two, or if it lies mostly in a proved passage.
 """
 
 from __future__ import annotations
