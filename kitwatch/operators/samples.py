@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from kitwatch.functions import sample_maps
 from kitwatch.functions.sample_maps import MAX_OFFSET, map_status, parse_sample_map
-from kitwatch.functions.times import DAY, in_calendar, local_date, local_time, steady_offset, utc_offset
+from kitwatch.functions.times import (
+    DAY,
+    in_calendar,
+    local_date,
+    local_time,
+    steady_offset,
+    utc_offset,
+)
 from kitwatch.operators.frames import with_parsed
 from kitwatch.schemas import REJECTED_SUMMARIES
 
