@@ -1,98 +1,63 @@
 """Distinct samples as bitmaps, with a bit for each second of the wall clock.
 
-A day is three *shifts* of eight hours, since Spark's bitmaps hold 32,768 bits. However often a day
-is resent, and in however many versions, uniting it takes one bitmap per shift. Seconds are told
-apart by how far the clocks were ``ahead`` of UTC, so the repeated autumn hour has a bitmap more.
+Wearables sample on a grid of 15-second *ticks*, so an hour's seconds are dealt out by their
+``phase`` within the tick. The 60 ticks of a quarter of an hour then fit in one integer. A device
+that keeps to its grid fills four integers an hour, and no hour has more than 15 such bitmaps,
+however often and in however many versions it is resent. Seconds are told apart by how far the
+clocks were ``ahead`` of UTC, so the repeated autumn hour has bitmaps of its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from kitwatch.functions.times import DAY, HOUR
-from kitwatch.operators.frames import with_parsed
-from kitwatch.operators.samples import steady_series
-from kitwatch.schemas import DATE, INT, TEXT, layout
+from kitwatch.operators.samples import sample_instants
+from kitwatch.schemas import DATE, INT, LONG, TEXT, layout
 
-BITMAPS = layout(token=TEXT, date=DATE, shift=INT, ahead=INT, seconds=BinaryType())
+_TICK = 15
+_QUARTER = HOUR // 4
+_QUARTERS = tuple(f"quarter_{number}" for number in range(4))
+_KEY = {"token": TEXT, "date": DATE, "hour": INT, "phase": INT, "ahead": INT}
 
-_SHIFT_HOURS = 8
-_SHIFT = _SHIFT_HOURS * HOUR
-_SHIFTS = DAY // _SHIFT
+BITMAPS = layout(**_KEY, **dict.fromkeys(_QUARTERS, LONG))
 
 
 def sample_bitmaps(summaries: DataFrame, zone: str) -> DataFrame:
-    """The ``seconds`` with a sample, for each token and shift of a local date that has any.
+    """The ticks with a sample, for each token, local hour and phase that has any.
 
-    A summary's bits are set inside its own row, so no sample ever becomes a row.
+    Samples are unpacked and folded into a hash table in one generated loop, before the shuffle.
     """
-    size = _SHIFT // 8
-    shifts = f"sequence(0, int((length(bits) - 1) div {size}))"
-    cut = f"posexplode(transform({shifts}, n -> substring(bits, n * {size} + 1, {size})))"
-    series = with_parsed(
-        steady_series(summaries, zone),
-        moments=F.array_distinct("instants"),
-        first_shift=F.expr(f"floor((instants[0] + ahead) / {_SHIFT})"),
-    )
+    bit = f"shiftleft(1L, int(second % {_QUARTER} div {_TICK}))"
     return unite(
-        series.withColumn("origin", F.expr(f"first_shift * {_SHIFT} - ahead"))
-        .withColumn("bits", F.expr(_bits("moments", "origin")))
-        .selectExpr("token", "ahead", "first_shift", f"{cut} AS (later, seconds)")
-        .where("bitmap_count(seconds) > 0")
+        sample_instants(summaries, zone)
+        .withColumn("second", F.expr(f"int(pmod(instant + ahead, {DAY}))"))
         .selectExpr(
             "token",
-            f"date_from_unix_date(int(floor((first_shift + later) / {_SHIFTS}))) AS date",
-            f"int(pmod(first_shift + later, {_SHIFTS})) AS shift",
+            f"date_from_unix_date(int((instant + ahead - second) div {DAY})) AS date",
+            f"int(second div {HOUR}) AS hour",
+            f"second % {_TICK} AS phase",
             "int(ahead) AS ahead",
-            "seconds",
+            *(
+                f"if(second % {HOUR} div {_QUARTER} = {number}, {bit}, 0L) AS {name}"
+                for number, name in enumerate(_QUARTERS)
+            ),
         )
     )
 
 
 def unite(bitmaps: DataFrame) -> DataFrame:
-    """Merge the bitmaps of equal shifts. Their order and any repeats make no difference."""
-    return bitmaps.groupBy(BITMAPS.names[:-1]).agg(F.bitmap_or_agg("seconds").alias("seconds"))
+    """Merge the bitmaps of equal hours and phases. Their order and repeats make no difference."""
+    return bitmaps.groupBy(*_KEY).agg(*(F.bit_or(name).alias(name) for name in _QUARTERS))
 
 
 def day_profiles(bitmaps: DataFrame) -> DataFrame:
     """Each token and date with its ``counts``: 24 numbers of samples, one per wall-clock hour."""
-    size = HOUR // 8
-    own_hours = (
-        f"bitmap_count(substring(seconds, {hour * size + 1}, {size})) AS hour_{hour}"
-        for hour in range(_SHIFT_HOURS)
-    )
-    totals = ", ".join(
-        f"sum(if(shift = {shift}, hour_{hour}, 0))"
-        for shift in range(_SHIFTS)
-        for hour in range(_SHIFT_HOURS)
-    )
+    samples = " + ".join(f"bit_count({name})" for name in _QUARTERS)
+    totals = ", ".join(f"sum(if(hour = {hour}, samples, 0))" for hour in range(24))
     return (
-        bitmaps.selectExpr("token", "date", "shift", *own_hours)
+        bitmaps.withColumn("samples", F.expr(samples))
         .groupBy("token", "date")
         .agg(F.expr(f"array({totals}) AS counts"))
     )
-
-
-def _bits(instants: str, origin: str) -> str:
-    """SQL for the bytes in which each of some sorted, distinct instants sets its second's bit.
-
-    They are written as hexadecimal text. The first instant among the four seconds of a digit writes
-    that digit and the zeros before it, and the others write nothing.
-    """
-
-    def digit(at: str) -> str:
-        return f"shiftright({at} - {origin}, 2)"
-
-    def bit(at: str) -> str:
-        return f"shiftleft(1, int(({at} - {origin}) & 3))"
-
-    following = [f"get({instants}, i + {step})" for step in (1, 2, 3)]
-    mates = " + ".join(f"if({digit(at)} = {digit('own')}, {bit(at)}, 0)" for at in following)
-    value = f"{bit('own')} + if({following[0]} - own < 4, {mates}, 0)"
-    previous, last = digit(f"get({instants}, i - 1)"), digit(f"element_at({instants}, -1)")
-    zeros = f"int({digit('own')} - coalesce({previous} + 1, 0))"
-    written = f"if({zeros} < 0, '', repeat('0', {zeros}) || hex({value}))"
-    digits = f"array_join(transform({instants}, (own, i) -> {written}), '')"
-    return f"unhex(concat({digits}, if({last} % 2 = 0, '0', '')))"

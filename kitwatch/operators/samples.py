@@ -171,13 +171,17 @@ def _dated_series(summaries: DataFrame, zone: str) -> DataFrame:
     return parts.withColumn("date", local_date(first, zone))
 
 
-def steady_series(summaries: DataFrame, zone: str) -> DataFrame:
-    """The series, cut so that each spans two days at most, with clocks equally far ``ahead``."""
+def sample_instants(summaries: DataFrame, zone: str) -> DataFrame:
+    """Each sample's ``instant``, resent ones again, and how far clocks were ``ahead`` of UTC."""
     first, last = (F.try_element_at("instants", F.lit(end)) for end in (1, -1))
-    spells = F.transform("instants", lambda at: F.floor(at / DAY) * 4 * DAY + utc_offset(at, zone))
-    is_steady = steady_offset(first, last, zone).isNotNull()
-    parts = _cut_at_days(_series(summaries, zone), spells, is_steady)
-    return parts.withColumn("ahead", utc_offset(first, zone))
+    ahead = F.coalesce("steady", utc_offset(F.col("instant"), zone))
+    return (
+        _series(summaries, zone)
+        .withColumn("steady", steady_offset(first, last, zone))
+        .select("token", "steady", F.explode_outer("instants").alias("instant"))
+        .where("instant IS NOT NULL")
+        .select("token", "instant", ahead.alias("ahead"))
+    )
 
 
 def token_dates(summaries: DataFrame, zone: str) -> DataFrame:

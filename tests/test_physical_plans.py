@@ -88,7 +88,7 @@ def test_few_winners_spare_the_records_a_shuffle(spark, folders, plan_of):
 
 def test_hours_are_counted_from_bitmaps_that_are_united_before_the_shuffle(study, plan_of):
     plan = plan_of(study.day_profiles)
-    assert "partial_bitmap_or_agg" in plan and "collect_" not in plan
+    assert "partial_bit_or" in plan and not re.findall("collect_|SortAggregate|ObjectHash", plan)
 
 
 def test_a_scan_with_enough_splits_is_not_shuffled(study):
