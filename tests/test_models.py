@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime, time, timedelta
-from itertools import product
+from itertools import compress, product
 
 import numpy as np
 import pytest
@@ -152,3 +152,52 @@ def test_failing_devices_rank_first_although_sound_ones_have_odd_days_too(make_s
     assert {unit.imei: unit.fault for unit in ranked[:4]} == planted
     assert all(january(12) <= unit.first_flagged <= january(21) for unit in ranked[:4])
     assert not any(unit.is_failing for unit in ranked[4:])
+
+
+def _plainly_odd_days(folder: str, listing: str) -> dict[tuple, dict[date, tuple[int, set[str]]]]:
+    """Each device's days with their number of files, and the signals that are far off on them."""
+    inventory = sql.statement("device_inventory").replace("device_listing", listing)
+    days = database(folder).sql(f"""
+        WITH sizes AS (SELECT file_path, max(size_bytes) AS size FROM {listing} GROUP BY ALL),
+        days AS (
+            SELECT family, imei, file_date, count(*) AS files, max(size) AS largest,
+                min(first_stored_at) AS earliest
+            FROM ({inventory}) JOIN sizes USING (file_path) WHERE file_date IS NOT NULL GROUP BY ALL
+        )
+        SELECT family, imei, file_date, files, files > 5 * median(files) OVER kin,
+            largest BETWEEN 1 AND median(largest) OVER kin / 5, largest = 0,
+            earliest >= file_date + 2
+        FROM days WINDOW kin AS (PARTITION BY family)
+    """)
+    signals, found = ("file_count", "file_size", "empty_share", "arrival_time"), defaultdict(dict)
+    for family, number, day, files, *odd in days.fetchall():
+        found[family, number][day] = files, set(compress(signals, odd))
+    return found
+
+
+@pytest.mark.parametrize("study", ["panel", "awkward"])
+def test_every_dated_device_day_gets_one_score(spark, folders, study):
+    devices = _plainly_odd_days(folders[study], "device_listing")
+    expected = [(*key, day, n) for key, days in devices.items() for day, (n, _) in days.items()]
+    scores = models.device_anomaly_scores(spark, folders[study]).collect()
+    assert sorted((s.family, s.imei, s.file_date, s.files) for s in scores) == sorted(expected)
+    assert all(0 <= s.score < np.inf and s.is_anomaly == (s.score > 3.5) for s in scores)
+    assert sum(s.is_anomaly for s in scores) <= 0.1 * len(scores)
+
+
+def test_endurance_verdicts_agree_with_counting_the_bad_days_of_each_week(spark, folders):
+    devices = _plainly_odd_days(folders["panel"], "endurance_listing")
+
+    def faults(days: dict, least: int) -> set[str]:
+        weeks = ([days[day][1] for day in days if 0 <= (day - first).days < 7] for first in days)
+        counts = (Counter(signal for odd in week for signal in odd) for week in weeks)
+        return {signal for week in counts for signal, n in week.items() if n >= least}
+
+    verdicts = models.endurance_verdicts(spark, folders["panel"]).collect()
+    assert sorted(v[:3] for v in verdicts) == sorted((*key, len(d)) for key, d in devices.items())
+    failing = {v[:2]: v for v in verdicts if v.is_failing}
+    plain = {key for key, days in devices.items() if faults(days, least=6)}
+    assert plain and plain <= failing.keys()
+    for key, verdict in failing.items():
+        assert verdict.fault in faults(devices[key], least=3)
+        assert {verdict.first_flagged, verdict.last_flagged} <= devices[key].keys()
