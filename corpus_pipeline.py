@@ -15,7 +15,7 @@ from kitwatch.llm.line_dedup import remove_repeated_runs
 from kitwatch.llm.mixing import mix_documents
 from kitwatch.llm.near_dedup import drop_near_duplicates
 from kitwatch.llm.packing import pack_documents
-from kitwatch.llm.quality import filter_documents
+from kitwatch.llm.quality import QualityRules, filter_documents
 from kitwatch.llm.queries import TRAINING_MIX
 from kitwatch.runtime import Scratch, leaving_nothing
 
@@ -26,8 +26,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove later copies of runs of lines, and the documents that held nothing else."""
-    return _recounted(remove_repeated_runs(docs, drop_emptied=True))
+    """Remove later copies of runs of lines, and the documents that this leaves too short."""
+    return _recounted(remove_repeated_runs(docs, min_words=QualityRules().min_words))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -56,14 +56,15 @@ def remove_repeated_runs(
     docs: DataFrame,
     min_lines: int = MIN_LINES,
     min_chars: int = MIN_CHARS,
-    drop_emptied: bool = False,
+    min_words: int = 0,
     count_as: str | None = None,
 ) -> DataFrame:
     """The rows of ``docs`` with all their columns, without the lines of :func:`repeated_runs`.
 
-    Texts without such lines stay exactly as they are, null ones too. A text that loses every line
-    becomes empty, or takes its row with it if ``drop_emptied``. ``count_as`` names a column to add,
-    or to replace, with the number of lines removed.
+    Texts without such lines stay exactly as they are, null and short ones too. A text that loses
+    every line becomes empty. One that loses any and is left with fewer than ``min_words`` words
+    takes its row with it. ``count_as`` names a column to add, or to replace, with the number of
+    lines removed.
     """
     deleted = (
         _runs(docs, min_lines, min_chars)
@@ -71,8 +72,9 @@ def remove_repeated_runs(
         .agg(F.expr("flatten(collect_list(sequence(fresh, position + n_lines - 1))) AS deleted"))
     )
     rows = delete_lines(look_up(keyed_rows(docs), deleted, KEY, "left"), "deleted", _LINE_END)
-    if drop_emptied:
-        rows = rows.where("deleted IS NULL OR row.text != ''")
+    if min_words > 0:
+        enough = F.col("row.text").rlike(rf"\A(?:\s*+\S++){{{min_words}}}+")
+        rows = rows.where(F.col("deleted").isNull() | enough)
     if count_as:
         count = F.coalesce(F.array_size("deleted"), F.lit(0)).cast("long")
         rows = rows.withColumn("row", F.col("row").withField(count_as, count))

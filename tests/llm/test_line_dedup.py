@@ -107,5 +107,20 @@ def test_one_line_is_a_run_if_it_is_long_enough(spark):
     assert rows(remove_repeated_runs(docs), "doc_id", "text") == [case[::2] for case in cases]
 
 
+def test_only_texts_that_lose_lines_are_held_to_the_least_words(spark):
+    shared = prose("shared", 30)
+    cases = [
+        (1, shared, shared),
+        (2, shared, ...),
+        (3, f"one\u00a0word two\n{shared}\n \t", ...),
+        (4, f" one\x0btwo\n{shared}\n😀", " one\x0btwo\n😀"),
+        (5, "short", "short"),
+        (6, "", ""),
+        (7, None, None),
+    ]
+    found = remove_repeated_runs(documents(spark, [case[:2] for case in cases]), min_words=3)
+    assert rows(found, "doc_id", "text") == [case[::2] for case in cases if case[2] is not ...]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_runs(documents(spark, [])).collect() == []

@@ -35,6 +35,8 @@ def test_the_decisions_of_every_stage_reach_the_packed_tokens(spark, tmp_path):
         (12, edited(own[0], 1, 1), None),
         (13, edited(own[11], 1, 1), None),
         (14, f"{own[1]}\n{own[14]}", own[14]),
+        (15, f"{own[2]}\n{prose(15, 19)}", None),
+        (16, f"{own[3]}\n{prose(16, 20)}", prose(16, 20)),
     ]
     # The very long text would outweigh all others in the mix, and has the next test to itself.
     odd = [row[:2] for row in ODD_ROWS if len(words_of(row[1])) < 1000]
