@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import permutations, product
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -170,6 +171,44 @@ def test_copies_are_found_although_parts_stand_before_and_after_their_source(spa
     assert all(part_between for *_, part_between, _ in missed) and len(missed) < 0.05 * len(cases)
 
 
+def _with_an_earlier_window(texts: list[str], words: int, edits: int) -> set[int]:
+    """The texts in which any window aligns with any part of any earlier text, trying them all."""
+    numbers = defaultdict(lambda: len(numbers))
+    coded = [[numbers[word] for word in words_of(text)] for text in texts]
+    width = max(map(len, coded))
+    table = np.array([own + [-1] * (width - len(own)) for own in coded], np.int16).T
+    found = set()
+    for n, own in list(enumerate(coded))[1:]:
+        if len(own) < words:
+            continue
+        windows = np.lib.stride_tricks.sliding_window_view(np.array(own, np.int16), words)
+        cost = np.zeros((width + 1, n, len(windows)), np.int8)
+        for word in windows.T:
+            aligned = cost[:-1] + (table[:, :n, None] != word)
+            cost += 1
+            for at in range(width):
+                cost[at + 1] = np.minimum(np.minimum(cost[at + 1], aligned[at]), cost[at] + 1)
+        if cost.min() <= edits:
+            found.add(n)
+    return found
+
+
+def test_recall_against_aligning_every_window_with_every_earlier_text(spark, uncoalesced):
+    chance, passages = random.Random(11), []
+    for n, shape in enumerate(product([50, 60], [76, 80, 80, 84], ["replaced", "mixed"] * 3)):
+        source, copy = _planted(("all pairs", n), *shape)
+        passages += [source, copy, " ".join(source.split()[:38]), " ".join(copy.split()[-30:])]
+    chance.shuffle(passages)
+    texts = [f"{_own(n, 3)} {passage} {_own(f'{n}b', 3)}" for n, passage in enumerate(passages)]
+
+    # A passage of any other length is allowed no more edits than its part of one of these lengths.
+    lengths = range(50, max(len(words_of(text)) for text in texts) + 1, 5)
+    expected = set().union(*(_with_an_earlier_window(texts, n, n // 5) for n in lengths))
+    found = {row.doc_id for row in repeated_passages(documents(spark, enumerate(texts))).collect()}
+    assert len(expected) >= 24 and found <= expected
+    assert len(found) >= 0.9 * len(expected)
+
+
 def test_an_edited_copy_of_two_common_lines_is_found_among_their_other_uses(spark, uncoalesced):
     lines = [_own(f"line{n}", 30) for n in range(6)]
     texts = [f"{lines[a]} {_own(f'{a}x{b}', 1)} {lines[b]}" for a, b in permutations(range(6), 2)]
