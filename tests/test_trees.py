@@ -7,6 +7,7 @@ import os
 import re
 import time
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given
@@ -193,6 +194,28 @@ def test_old_files_arrive_when_they_or_their_folders_are_moved_in(tmp_path, poll
     assert poll() == []
 
 
+def test_another_store_delivers_each_file_once_after_its_upload_time(tmp_path, poll, monkeypatch):
+    root, now = tmp_path / "tree", [0]
+    remote = tree_walk.RemoteTree(fs.LocalFileSystem(), f"{root}/")
+    monkeypatch.setattr(tree_source, "open_tree", lambda _: remote)
+    clock = SimpleNamespace(time_ns=lambda: now[-1], sleep=lambda _: None)
+    monkeypatch.setattr(tree_source, "time", clock)
+
+    def poll_at(millis: int, begun: dict[str, int]) -> list[str]:
+        store(root, *begun)
+        for path, at in begun.items():
+            os.utime(root / path, ns=(at * 10**6,) * 2)
+        now.append(millis * 10**6)
+        return poll()
+
+    assert poll_at(1000, {"2026-01-01/a": 500, "2026-01-01/young": 950}) == ["2026-01-01/a"]
+    shown_late = {"2026-01-01/slow": 960, "2026-01-02/b": 1040}
+    assert poll_at(1070, shown_late) == ["2026-01-01/slow", "2026-01-01/young"]
+    late = {"2026-01-01/deep/late": 1500, "loose": 1600}
+    assert poll_at(2000, late) == ["2026-01-01/deep/late", "2026-01-02/b", "loose"]
+    assert poll_at(3000, {}) == []
+
+
 def test_a_stream_repeats_an_interrupted_batch_and_then_catches_up(spark, tmp_path):
     batches = []
 
