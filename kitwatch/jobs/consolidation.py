@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Mapping
 from functools import partial, reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,13 +15,29 @@ from kitwatch.functions.times import wall_time
 from kitwatch.operators import export_audits, exports, inference
 from kitwatch.operators.inference import FieldType
 from kitwatch.operators.repeats import with_row_ids, without_repeats
-from kitwatch.runtime import Scratch, materialize, run_together, spread, stage
+from kitwatch.runtime import (
+    Scratch,
+    materialize,
+    observed,
+    run_together,
+    spread,
+    stage,
+    task_shares,
+)
 from kitwatch.sources.field_snapshots import read_cells, write_with_headers
 from kitwatch.study import Study
 
 log = logging.getLogger(__name__)
 
 
+class _ByType(NamedTuple):
+    """The distinct ``records`` of all export types, and each type's field names and bytes."""
+
+    records: DataFrame
+    names: dict[str, list[str]]
+    sizes: dict[str, int]
+
+
 def quarantine_files(study: Study, parsed: DataFrame, selection: str) -> None:
     """Keep the files of a selection that can't be repaired, so that somebody can look at them."""
     history = study.outputs.rejected_files(selection)
@@ -76,9 +93,9 @@ def consolidate_types(study: Study) -> DataFrame:
         snapshot = exports.column_per_field(records, names)
         study.outputs.export_snapshots(export_type).publish(snapshot, study.settings.run_date)
 
-    records, names = _typed_records(study, "all_types", stage)
-    _for_each_type(study, records, names, publish)
-    return records.select("export_type", *exports.LINEAGE, "token", "field_count", "record")
+    stored = _typed_records(study, "all_types", stage)
+    _for_each_type(study, stored, stored.names, publish)
+    return stored.records.select("export_type", *exports.LINEAGE, "token", "field_count", "record")
 
 
 def publish_typed_exports(study: Study) -> None:
@@ -92,9 +109,9 @@ def publish_typed_exports(study: Study) -> None:
         study.outputs.typed_snapshots(export_type).publish(snapshot, study.settings.run_date)
 
     with Scratch(study.spark) as scratch:
-        records, _ = _typed_records(study, _selection(study, "typed"), scratch.stage)
-        types = inference.infer_types(exports.field_values(records))
-        _for_each_type(study, records, types, publish)
+        stored = _typed_records(study, _selection(study, "typed"), scratch.stage)
+        types = inference.infer_types(exports.field_values(stored.records))
+        _for_each_type(study, stored, types, publish)
 
 
 def describe_typed_exports(study: Study) -> DataFrame:
@@ -141,8 +158,8 @@ def publish_csv_exports(study: Study) -> dict[str, int]:
         widths[export_type] = len(headers)
 
     with Scratch(study.spark) as scratch:
-        records, names = _typed_records(study, _selection(study, "csv"), scratch.stage)
-        _for_each_type(study, records, names, publish)
+        stored = _typed_records(study, _selection(study, "csv"), scratch.stage)
+        _for_each_type(study, stored, stored.names, publish)
     return widths
 
 
@@ -174,14 +191,22 @@ def _selection(study: Study, prefix: str) -> str:
     return "_".join([prefix, *sorted(study.settings.export_types)])
 
 
-def _typed_records(
-    study: Study, selection: str, store: Callable[..., DataFrame]
-) -> tuple[DataFrame, dict[str, list[str]]]:
-    """The distinct records of all types, and each type's field names. Rejects are quarantined.
+def _typed_records(study: Study, selection: str, store: Callable[..., DataFrame]) -> _ByType:
+    """The records of the chosen types, after quarantining the files that are rejected.
 
     All types are parsed in one pass and stored by type, so each snapshot reads only its own.
     """
-    parsed = store(with_row_ids(exports.parse_types(study.typed_files)), "export_type")
+    types = sorted(set(study.settings.export_types))
+    own_bytes = (F.when(F.col("export_type") == name, F.col("text_bytes")) for name in types)
+    parsed, totals = observed(
+        lambda rows: store(rows, "export_type"),
+        with_row_ids(exports.parse_types(study.typed_files)),
+        F.expr("count(export_type) AS records"),
+        F.expr("count(rejected) AS files"),
+        *(F.sum(size).alias(f"bytes_{place}") for place, size in enumerate(own_bytes)),
+    )
+    log.info("read %(records)d export records and rejected %(files)d files", totals)
+    sizes = {name: totals[f"bytes_{place}"] or 0 for place, name in enumerate(types)}
     accepted = parsed.where("export_type IS NOT NULL").drop("rejected")
     records, names, _ = run_together(
         study.spark,
@@ -189,15 +214,20 @@ def _typed_records(
         lambda: dict(exports.field_names(accepted).collect()),
         lambda: quarantine_files(study, parsed.where("export_type IS NULL"), selection),
     )
-    return records, names
+    return _ByType(records, names, sizes)
 
 
 def _for_each_type(
-    study: Study, records: DataFrame, fields: Mapping[str, Collection[str]], publish: Callable
+    study: Study, stored: _ByType, fields: Mapping[str, Collection[str]], publish: Callable
 ) -> None:
-    """Call ``publish`` with each type, its records and its fields, even if it has none."""
-    writes = (
-        partial(publish, name, records.where(F.col("export_type") == name), fields.get(name, {}))
-        for name in set(study.settings.export_types)
-    )
-    run_together(study.spark, *writes)
+    """Call ``publish`` with each type, its records and its fields, even if it has none.
+
+    The types share the cores by their sizes, so a small one isn't cut into a file for each core.
+    """
+
+    def write(name: str, tasks: int) -> None:
+        records = stored.records.where(F.col("export_type") == name).coalesce(tasks)
+        publish(name, records, fields.get(name, {}))
+
+    shares = task_shares(study.spark, stored.sizes)
+    run_together(study.spark, *(partial(write, *share) for share in shares.items()))

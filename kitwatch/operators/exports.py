@@ -21,8 +21,8 @@ from kitwatch.functions.json_records import integer_value, object_entries, rende
 from kitwatch.functions.paths import base_name, iso_date_in
 from kitwatch.functions.times import iso_date
 from kitwatch.operators.frames import with_parsed
-from kitwatch.operators.repeats import BOOKKEEPING, Store, with_row_ids, without_repeats
-from kitwatch.runtime import stage
+from kitwatch.operators.repeats import BOOKKEEPING, with_row_ids, without_repeats
+from kitwatch.runtime import Store, stage
 from kitwatch.schemas import DAILY_SUMMARIES
 from kitwatch.settings import Settings
 
@@ -207,7 +207,8 @@ def parse_types(files: DataFrame) -> DataFrame:
     """The records of ``typed_files``, repeats included. A file that serves two types is read once.
 
     A record is the sorted ``names`` of its fields and the JSON ``texts`` of their values, from
-    which its cells, its types and its whole text all follow without parsing it again.
+    which its cells, its types and its whole text all follow without parsing it again. Together
+    they have about ``text_bytes``.
     """
     fields, values, joined = F.col("fields"), F.col("values"), F.col("joined")
     records = with_parsed(
@@ -224,6 +225,7 @@ def parse_types(files: DataFrame) -> DataFrame:
         string_value(fields[TOKEN_FIELD]).alias("token"),
         "names",
         texts.alias("texts"),
+        F.octet_length("whole").alias("text_bytes"),
         *_identity(F.col("whole")),
         "rejected",
     )

@@ -1,25 +1,24 @@
 """Removing repeated records by late materialisation: decide on digests, then filter the records.
 
 Records have a ``digest`` that repeats share, and a short ``spelling`` of which the least is kept.
-Only those and a row id are shuffled to find the winners. The records themselves are never sorted
-or aggregated, and they aren't shuffled either while the winners are few.
+Only those and a row id are shuffled to find the winners. All other rows are marked in a deletion
+vector, with a bit for each. The records themselves are never sorted or aggregated, and they aren't
+shuffled either while that vector is small. Beyond that they meet it by row id, 64 to a key, so one
+record may be repeated as often as it likes without crowding a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitwatch.runtime import may_broadcast, stage
+from kitwatch.runtime import Store, may_broadcast, observed, stage
 
 BOOKKEEPING = ("digest", "spelling", "row_id")
 
-Store = Callable[[DataFrame], DataFrame]
-
-# The most that a digest, an export type and a row id take in a hash table.
-_WINNER_BYTES = 160
+_WORD, _BIT = "shiftright(row_id, 6)", "int(row_id & 63)"
+# The most that a word of a deletion vector, and a digest with a spelling, take in a hash table.
+_WORD_BYTES, _SPELLING_BYTES = 96, 256
 
 
 def with_row_ids(records: DataFrame) -> DataFrame:
@@ -28,20 +27,45 @@ def with_row_ids(records: DataFrame) -> DataFrame:
 
 
 def winners(stored: DataFrame, *within: str) -> DataFrame:
-    """The row id of the ``winner`` for each digest that repeats ``within`` some other columns."""
+    """The ``row_id`` that stays of each digest ``within`` some other columns."""
+    least = F.expr("min(struct(spelling, row_id)).row_id AS row_id")
+    return stored.groupBy("digest", *within).agg(least).select("row_id")
+
+
+def deletion_vector(stored: DataFrame, *within: str) -> DataFrame:
+    """The rows that aren't :func:`winners`, as the ``lost_bits`` of each ``lost_word`` with any.
+
+    Every row flips its bit, and every winner flips its own back, so nothing is joined on digests.
+    """
     return (
-        stored.groupBy("digest", *within)
-        .agg(F.expr("count(*) AS copies"), F.expr("min(struct(spelling, row_id)).row_id AS winner"))
-        .where("copies > 1")
-        .drop("copies")
+        stored.select("row_id")
+        .union(winners(stored, *within))
+        .groupBy(F.expr(f"{_WORD} AS lost_word"))
+        .agg(F.expr(f"bit_xor(shiftleft(1L, {_BIT})) AS lost_bits"))
+        .where("lost_bits != 0")
     )
 
 
 def without_repeats(stored: DataFrame, *within: str, store: Store = stage) -> DataFrame:
-    """The stored records :func:`with_row_ids` that lose to no other; ``store`` holds winners."""
-    keys = ["digest", *within]
-    chosen = store(winners(stored, *within)).toDF(*(f"won_{key}" for key in keys), "winner")
-    is_small = may_broadcast(stored.sparkSession, chosen.count() * _WINNER_BYTES)
-    beaten = " AND ".join(["row_id != winner", *(f"{key} = won_{key}" for key in keys)])
-    chosen = chosen.hint("broadcast" if is_small else "shuffle_hash")
-    return stored.join(chosen, F.expr(beaten), "left_anti")
+    """The stored records :func:`with_row_ids` that lose to no other; ``store`` holds the vector."""
+    lost = _sized_for_join(deletion_vector(stored, *within), _WORD_BYTES, store)
+    is_lost = F.expr(f"{_WORD} = lost_word AND getbit(lost_bits, {_BIT}) = 1")
+    return stored.join(lost, is_lost, "left_anti")
+
+
+def least_spellings(stored: DataFrame) -> DataFrame:
+    """:func:`without_repeats` for records without row ids, each stored once per spelling."""
+    respelled = (
+        stored.groupBy(F.expr("digest AS respelled"))
+        .agg(F.expr("count(*) AS spellings"), F.expr("min(spelling) AS least"))
+        .where("spellings > 1")
+    )
+    least = _sized_for_join(respelled, _SPELLING_BYTES, stage)
+    return stored.join(least, F.expr("digest = respelled AND spelling > least"), "left_anti")
+
+
+def _sized_for_join(rows: DataFrame, row_bytes: int, store: Store) -> DataFrame:
+    """The rows as stored, to be broadcast if they turn out to be few and else hashed in parts."""
+    table, totals = observed(store, rows, F.expr("count(*) AS size"))
+    is_small = may_broadcast(rows.sparkSession, totals["size"] * row_bytes)
+    return table.hint("broadcast" if is_small else "shuffle_hash")

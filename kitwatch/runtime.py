@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from kitwatch.sources.store import Draft, Folder
 
 T = TypeVar("T")
+Store = Callable[[DataFrame], DataFrame]
 
 CONCURRENT_JOBS = 8
 OBSERVATION_SECONDS = 30
+TASK_BYTES = 128 << 20
 
 _adopter: ContextVar[Scratch | None] = ContextVar("adopter", default=None)
 
@@ -102,6 +104,17 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     return _stored(rows, scratch_folder(rows.sparkSession, "stage"), partition_by)
 
 
+def observed(store: Store, rows: DataFrame, *totals: Column) -> tuple[DataFrame, dict]:
+    """The table that ``store`` makes of ``rows``, and named aggregates taken in the same pass."""
+    observation, figures = Observation(), {}
+    table = store(rows.observe(observation, *totals))
+    # The figures come as an event, and a very busy cluster may drop events.
+    waiting = Thread(target=lambda: figures.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(OBSERVATION_SECONDS)
+    return table, dict(figures) or table.select(*totals).first().asDict()
+
+
 class Scratch:
     """Staged tables that are released at the end of a ``with`` block, unless they are kept.
 
@@ -127,13 +140,7 @@ class Scratch:
 
     def stage_observed(self, rows: DataFrame, *totals: Column) -> tuple[DataFrame, dict]:
         """As :meth:`stage`, with named aggregates that are taken on the way, in the same pass."""
-        observation, figures = Observation(), {}
-        table = self.stage(rows.observe(observation, *totals))
-        # The figures come as an event, and a very busy cluster may drop events.
-        waiting = Thread(target=lambda: figures.update(observation.get), daemon=True)
-        waiting.start()
-        waiting.join(OBSERVATION_SECONDS)
-        return table, dict(figures) or table.select(*totals).first().asDict()
+        return observed(self.stage, rows, *totals)
 
     def release(self, table: DataFrame) -> None:
         """Free a table early, such as the previous step of a loop."""
@@ -180,6 +187,15 @@ def may_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     return size_bytes <= spark._jconf.autoBroadcastJoinThreshold()
 
 
+def task_shares(spark: SparkSession, sizes: Mapping[T, int]) -> dict[T, int]:
+    """The tasks for each of some tables, given by their bytes, that are written side by side.
+
+    Together they keep the cores busy, and none has more than ``TASK_BYTES`` for each of its tasks.
+    """
+    per_task = min(TASK_BYTES, sum(sizes.values()) // spark.sparkContext.defaultParallelism + 1)
+    return {table: size // per_task + 1 for table, size in sizes.items()}
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -74,8 +74,7 @@ class DailyExports(_ExportJob):
 
     def result(self) -> DataFrame:
         # A record is stored once for each spelling that was the best when it came.
-        stored = self._records.read().withColumn("row_id", F.xxhash64("spelling"))
-        return repeats.without_repeats(stored).select(DAILY_SUMMARIES.names)
+        return repeats.least_spellings(self._records.read()).select(DAILY_SUMMARIES.names)
 
     def _needed(self, parsed: DataFrame) -> DataFrame:
         return repeats.with_row_ids(parsed)

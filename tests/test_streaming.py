@@ -152,6 +152,18 @@ def test_the_integer_spelling_of_a_record_wins_in_any_order(make_study, tmp_path
     assert rows(job.result(), "steps") == [(60,)]
 
 
+def test_a_better_spelling_replaces_only_the_records_of_its_own_file_name(make_study, tmp_path):
+    job = DailyExports(make_study())
+    for steps, names in (("60.0", "abc"), ("60", "ab")):
+        files = [export(january(1), f'[{{"steps":{steps}}}]', f"dailies_{n}", steps) for n in names]
+        job.catch_up(land(job, tmp_path / "in", files))
+    assert rows(job.result(), "file_name", "other_fields") == [
+        ("dailies_a.json", '{"steps":60}'),
+        ("dailies_b.json", '{"steps":60}'),
+        ("dailies_c.json", '{"steps":60.0}'),
+    ]
+
+
 def test_one_late_file_adds_one_row_to_its_month(make_study, tmp_path):
     job = DeviceDayCounts(make_study())
     job.catch_up(land(job, tmp_path / "in", [upload(1, january(day)) for day in range(1, 31)]))
