@@ -6,6 +6,7 @@ Each function maps Arrow batches to Arrow batches. Paths are relative to the tre
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from posixpath import dirname
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,9 +23,8 @@ def read_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bodies, size = [], 0
         for done, file_path in enumerate(batch["file_path"].to_pylist(), start=1):
-            with store.open_input_file(base + file_path) as stream:
-                bodies.append(stream.read())
-            size += len(bodies[-1])
+            bodies.append(_content(store, base + file_path))
+            size += len(bodies[-1] or b"")
             if size >= _BATCH_BYTES or done == len(batch):
                 files = batch[done - len(bodies) : done]
                 yield files.append_column("body", pa.array(bodies, pa.binary()))
@@ -51,3 +51,14 @@ def open_store(root: str) -> tuple[fs.FileSystem, str]:
     else:
         store, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
     return store, base.rstrip("/") + "/"
+
+
+def _content(store: fs.FileSystem, path: str) -> bytes | None:
+    """A file's bytes, or None if it is missing from a folder that is still there."""
+    try:
+        with store.open_input_file(path) as stream:
+            return stream.read()
+    except FileNotFoundError:
+        if store.get_file_info(dirname(path)).type != fs.FileType.Directory:
+            raise
+        return None

@@ -1,7 +1,7 @@
 """The Spark data source ``file_tree``: the files under a folder, as a table or as a stream.
 
 Its options are ``path``, the number of ``tasks``, those of a ``PathFilter`` (``dates``,
-``name_pattern`` and ``path_word``), a first date ``since``, and ``bodies`` to read the files too.
+``name_pattern`` and ``path_word``), and a first date ``since``. No file is opened.
 A stream also takes ``upload_seconds``, the longest time from a file's creation to its last byte.
 """
 
@@ -25,7 +25,6 @@ from pyspark.sql.datasource import (
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from kitwatch.sources.file_tasks import read_files
 from kitwatch.sources.path_filters import PathFilter, is_about_paths
 from kitwatch.sources.tree_walk import Branch, files_of, open_tree, plan_branches
 
@@ -52,8 +51,7 @@ class TreeSource(DataSource):
         return "file_tree"
 
     def schema(self) -> StructType:
-        listing = from_arrow_schema(_LISTING)
-        return listing.add("body", "binary") if self.options.get("bodies") == "true" else listing
+        return from_arrow_schema(_LISTING)
 
     def reader(self, schema: StructType) -> TreeReader:
         return TreeReader(self.options)
@@ -72,7 +70,6 @@ class _Listing:
         self._wanted = wanted
         self._root = options["path"]
         self._tasks = int(options.get("tasks", 64))
-        self._with_bodies = options.get("bodies") == "true"
 
     def _dealt(self, spans: Iterable[tuple[Branch, float, float]]) -> list[InputPartition]:
         """Tasks for the files that arrived in a branch after one moment and up to another."""
@@ -81,10 +78,6 @@ class _Listing:
         return [InputPartition(shares[task::tasks]) for task in range(tasks)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        batches = self._listed(partition)
-        return read_files(self._root, batches) if self._with_bodies else batches
-
-    def _listed(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         tree = open_tree(self._root)
         files = (
             file[: len(_LISTING)]

@@ -11,7 +11,8 @@ from collections import deque
 from collections.abc import Iterator
 from contextlib import suppress
 from datetime import date
-from itertools import islice
+from itertools import accumulate, islice
+from pathlib import Path
 from typing import NamedTuple
 
 from pyarrow import fs
@@ -61,7 +62,11 @@ class MountedTree:
 
     def entries(self, folder: str) -> Iterator[tuple[str, bool, os.DirEntry]]:
         with suppress(FileNotFoundError), os.scandir(self._base + folder) as found:
-            yield from ((entry.name, entry.is_dir(), entry) for entry in found)
+            for entry in found:
+                if entry.is_symlink() and self._is_dead_end(folder, entry):
+                    continue
+                if entry.is_file() or entry.is_dir():
+                    yield entry.name, entry.is_dir(), entry
             return
         # A folder may vanish while the tree is listed, but a tree that isn't mounted isn't empty.
         os.stat(self._base)
@@ -76,6 +81,14 @@ class MountedTree:
         shares = min(status.st_size // SHARE_BYTES + 1, MAX_SHARES)
         return Branch(folder, False, shares, status.st_ctime_ns), status.st_nlink - 2
 
+    def _is_dead_end(self, folder: str, link: os.DirEntry) -> bool:
+        """Whether a link leads nowhere, or back to or above a folder on the way to it."""
+        if not os.path.isdir(link):
+            return not os.path.exists(link)
+        target = Path(link).resolve()
+        on_the_way = accumulate(folder.split("/")[:-1], Path.joinpath, initial=Path(self._base))
+        return any(passed.resolve().is_relative_to(target) for passed in on_the_way)
+
 
 class RemoteTree:
     """Any other store that PyArrow knows. It answers with a whole folder at once, with sizes."""
@@ -143,18 +156,23 @@ def files_of(tree: Tree, wanted: PathFilter, branch: Branch, share: int) -> Iter
     waiting = [branch.folder]
     while waiting:
         folder = waiting.pop()
-        is_shared = folder == branch.folder and branch.shares > 1
+        is_shared, shown = folder == branch.folder and branch.shares > 1, _legible(folder)
         for name, is_folder, entry in tree.entries(folder):
             if is_shared and zlib.crc32(os.fsencode(name)) % branch.shares != share:
                 continue
             if is_folder:
                 if branch.deep and wanted.enters(f"{folder}{name}/"):
                     waiting.append(f"{folder}{name}/")
-            elif not _is_checksum(name) and (described := wanted.describe(folder, name)):
+            elif not _is_checksum(name) and (described := wanted.describe(shown, _legible(name))):
                 with suppress(FileNotFoundError):
                     yield File(*described, *tree.facts(entry))
 
 
+def _legible(name: str) -> str:
+    """A name from the file system, with any bytes that aren't UTF-8 as backslash escapes."""
+    return name.encode(errors="surrogateescape").decode(errors="backslashreplace")
+
+
 def _is_checksum(name: str) -> bool:
     """Whether this is the side file in which Hadoop keeps another file's checksum."""
     return name.startswith(".") and name.endswith(".crc")

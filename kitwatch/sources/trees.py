@@ -4,8 +4,9 @@ Spark's own file sources gather every path in one place before they read, and th
 files, which count as deliveries here. So trees are listed and read by tasks instead.
 
 Rows have ``file_path``, relative to the root, ``file_name``, ``file_date``, ``size_bytes`` and
-``stored_at``. Only ``.NAME.crc`` side files are left out. Further keyword arguments are the options
-that ``tree_source`` describes.
+``stored_at``. Of regular files, only ``.NAME.crc`` side files are left out. Links are followed
+unless they lead nowhere or in a circle, and bytes of a name that aren't UTF-8 are shown escaped.
+Further keyword arguments are the options that ``tree_source`` describes.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitwatch.functions.times import local_time
-from kitwatch.runtime import as_active, prepare_session, stage
+from kitwatch.runtime import TASK_BYTES, as_active, prepare_session, stage
 from kitwatch.sources import file_tasks, path_filters, tree_source, tree_walk
 from kitwatch.sources.store import Folder
 
@@ -71,10 +72,16 @@ def search_tree(
     return list_tree(spark, root, zone, where=in_range, name_pattern=name_pattern, **options)
 
 
-def stream_tree(spark: SparkSession, root: str, zone: str, **options: object) -> DataFrame:
-    """The files as they arrive; with ``bodies=True``, also each one's content as UTF-8 text."""
+def stream_tree(
+    spark: SparkSession, root: str, zone: str, bodies: bool = False, **options: object
+) -> DataFrame:
+    """The files as they arrive; with ``bodies``, also their content as in :func:`with_bodies`.
+
+    Most new files lie in the newest folder, so their paths are dealt out before any is opened.
+    """
     files = _load(spark, spark.readStream, root, zone, options)
-    return _as_text(files) if "body" in files.columns else files
+    tasks = options.get("tasks") or spark.sparkContext.defaultParallelism
+    return _read_bodies(files, root, int(tasks)) if bodies else files
 
 
 def read_tree(spark: SparkSession, root: str, zone: str, name_prefix: str = "") -> DataFrame:
@@ -83,12 +90,14 @@ def read_tree(spark: SparkSession, root: str, zone: str, name_prefix: str = "")
 
 
 def with_bodies(files: DataFrame, root: str) -> DataFrame:
-    """Read the files that rows of ``list_tree`` name. Filter the rows first to open fewer."""
-    spark = files.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK)
-    read = partial(file_tasks.read_files, Folder(spark, root).qualified)
-    shared = files.repartition(tasks, "file_path")
-    return _as_text(shared.mapInArrow(read, f"{files.schema.toDDL()}, body binary"))
+    """Read the files that rows of ``list_tree`` name. Filter the rows first to open fewer.
+
+    A file that is no longer found under its listed name has a null ``body``, so that it ends up in
+    quarantine. If its whole folder has gone, as when a disk isn't mounted, the read fails.
+    """
+    needed = f"greatest(count(*) div {FILES_PER_TASK}, sum(size_bytes) div {TASK_BYTES})"
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return _read_bodies(files, root, max(cores, files.selectExpr(needed).first()[0]))
 
 
 def storable(files: DataFrame) -> DataFrame:
@@ -135,5 +144,10 @@ def _load(spark: SparkSession, reader, root: str, zone: str, options: dict) -> D
     return files.withColumn("stored_at", stored_at).drop("modified_ns")
 
 
-def _as_text(files: DataFrame) -> DataFrame:
-    return files.withColumn("body", F.col("body").cast("string"))
+def _read_bodies(files: DataFrame, root: str, tasks: int) -> DataFrame:
+    read = partial(file_tasks.read_files, Folder(files.sparkSession, root).qualified)
+    return (
+        files.repartition(tasks, "file_path")
+        .mapInArrow(read, f"{files.schema.toDDL()}, body binary")
+        .withColumn("body", F.col("body").cast("string"))
+    )

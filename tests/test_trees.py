@@ -6,9 +6,11 @@ import json
 import os
 import re
 import time
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -18,6 +20,7 @@ from pyspark.sql import datasource as pushed
 
 from kitwatch.schemas import EXPORT_FILES
 from kitwatch.sources import tree_source, tree_walk, trees
+from kitwatch.sources.file_tasks import read_files
 from kitwatch.sources.path_filters import PathFilter
 from kitwatch.sources.tree_source import TreeReader, TreeStreamReader
 from tests.support import ZONE, frame, january, rows
@@ -235,3 +238,56 @@ def test_a_stream_repeats_an_interrupted_batch_and_then_catches_up(spark, tmp_pa
     store(tmp_path / "tree", "x/_a", text="")
     catch_up()
     assert batches == [*[(0, [("x/A", "first")])] * 2, (1, [("x/_a", "")])]
+
+
+def test_the_new_files_of_one_folder_are_opened_by_many_tasks(spark, tmp_path):
+    names = [f"2026-01-23/{number:02}.json" for number in range(60)]
+    store(tmp_path / "tree", *names, text="[]")
+    stream = trees.stream_tree(spark, str(tmp_path / "tree"), ZONE, bodies=True, tasks=4)
+    found = []
+
+    def take(files, _: int) -> None:
+        found.extend(rows(files.selectExpr("file_path", "body", "spark_partition_id()")))
+
+    writer = stream.writeStream.foreachBatch(take).trigger(availableNow=True)
+    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert [row[:2] for row in found] == [(name, "[]") for name in names]
+    assert max(Counter(task for *_, task in found).values()) < len(names) / 2
+
+
+def test_links_are_followed_unless_they_lead_nowhere_or_in_a_circle(tmp_path):
+    store(tmp_path, "tree/a/one", "tree/b/two", "outside/three")
+    links = {"a/to_b": "../b", "b/to_a": "../a", "more": "../outside", "a/same": "one"}
+    links |= {"a/up": "..", "a/above": "../..", "a/self": "self", "a/broken": "absent"}
+    for name, target in links.items():
+        (tmp_path / "tree" / name).symlink_to(target)
+    os.mkfifo(tmp_path / "tree/a/pipe")
+
+    through_links = ["a/same", "a/to_b/two", "b/to_a/one", "b/to_a/same", "more/three"]
+    assert search(tmp_path / "tree", []) == sorted(["a/one", "b/two", *through_links])
+
+
+def test_a_name_that_is_not_utf8_is_listed_and_stops_no_other_file(spark, tmp_path):
+    store(tmp_path, "day/café.json", os.fsdecode(b"day/caf\xe9.json"), text="[]")
+    found = trees.read_tree(spark, str(tmp_path), ZONE)
+    assert rows(found, "file_name", "size_bytes", "body") == [
+        (r"caf\xe9.json", 2, None),
+        ("café.json", 2, "[]"),
+    ]
+
+
+def test_a_file_that_has_gone_has_no_body_but_a_missing_folder_is_an_error(tmp_path):
+    def bodies(*paths: str) -> list[bytes | None]:
+        [batch] = read_files(f"file:{tmp_path}", [pa.record_batch({"file_path": list(paths)})])
+        return batch["body"].to_pylist()
+
+    store(tmp_path, "day/here", text="[]")
+    assert bodies("day/gone", "day/here") == [None, b"[]"]
+    with pytest.raises(FileNotFoundError):
+        bodies("unmounted/file")
+
+
+def test_large_files_get_more_tasks_than_their_number_would(spark, tmp_path, monkeypatch):
+    store(tmp_path, "a", "b", text="x" * 600)
+    monkeypatch.setattr(trees, "TASK_BYTES", 100)
+    assert trees.read_tree(spark, str(tmp_path), ZONE).rdd.getNumPartitions() == 12
