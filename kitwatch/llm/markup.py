@@ -26,8 +26,22 @@ _BLOCKS = (_PROSE | _DIVISIONS | _FURNITURE) | set(
     "address blockquote caption dd details dl dt fieldset figcaption figure hgroup hr legend li ol "
     "pre summary table th tr ul".split()
 )
-# The elements whose end tag may be left out before another of their kind.
-_SELF_ENDING = set("a dd dt li td th tr".split())
+# The elements that head a part of running text, and whose class may well say so.
+_HEADS = set("caption dt h1 h2 h3 h4 h5 h6 summary th thead tr".split())
+# Those of them that, outside an article or main element, rather head the whole page.
+_PAGE_HEADS = set("h1 tr".split())
+# The elements that hold source code, where a class such as "comment" is about its syntax.
+_CODE = set("code pre".split())
+# For a start tag, the elements whose end tags may be left out before it, innermost first.
+_IMPLIED_ENDS = {
+    "a": ("a",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "li": ("li",),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # The words by which a class, id or role marks an element as furniture.
 FURNITURE_WORDS = set(
@@ -83,6 +97,7 @@ class _Element:
     strand: object = None
     standing: int = 0
     in_link: bool = False
+    in_code: bool = False
     unseen: bool = False
     # What it holds: lines of its own as a division, and all text below it as furniture.
     lines: int = 0
@@ -195,8 +210,9 @@ def _blocks(page: str) -> tuple[list[tuple[str, int, _Element]], list[_Element]]
             continue
         if name in _BLOCKS and top.block in _PROSE:
             close(top.block)
-        if name in _SELF_ENDING and name in (top.name, top.block):
-            close(name)
+        for ended in _IMPLIED_ENDS.get(name, ()):
+            if ended in (top.name, top.block):
+                close(ended)
         if name not in _VOID and not (name in _WIDGETS and attributes.endswith("/")):
             top = _open(name, attributes, top)
             opened[name] += 1
@@ -209,7 +225,8 @@ def _blocks(page: str) -> tuple[list[tuple[str, int, _Element]], list[_Element]]
 
 
 def _open(name: str, attributes: str, parent: _Element) -> _Element:
-    style, is_marked, is_hidden, is_link, standing = _traits(name, attributes)
+    style, is_marked, is_hidden, is_link, standing = _traits(name, attributes, parent.standing > 0)
+    is_marked &= name in _BLOCKS or not parent.in_code
     element = _Element(
         name,
         parent,
@@ -219,6 +236,7 @@ def _open(name: str, attributes: str, parent: _Element) -> _Element:
         parent.strand,
         max(standing, parent.standing),
         is_link or parent.in_link,
+        name in _CODE or parent.in_code,
         # Furniture inside a line, such as a share button, goes without breaking the line.
         is_hidden or parent.unseen or (is_marked and name not in _BLOCKS),
     )
@@ -232,15 +250,17 @@ def _open(name: str, attributes: str, parent: _Element) -> _Element:
 
 
 @lru_cache(maxsize=1024)
-def _traits(name: str, attributes: str) -> tuple[str, bool, bool, bool, int]:
+def _traits(name: str, attributes: str, in_content: bool) -> tuple[str, bool, bool, bool, int]:
     """A start tag's class; whether it opens furniture, hidden text or a link; and its standing."""
     values = {key.lower(): value.lstrip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     style, role = values.get("class", ""), values.get("role", "")
     labels = f"{style} {role} {'' if name in _PROSE else values.get('id', '')}".split()
     words = ([word.lower() for word in _NAME_PART.findall(label)] for label in labels)
+    heads_text = name in _HEADS and (in_content or name not in _PAGE_HEADS)
+    marks = FURNITURE_WORDS - {"header"} if heads_text else FURNITURE_WORDS
     is_marked = name in _FURNITURE or (
         name not in ("html", "body", "main")
-        and any(FURNITURE_WORDS.intersection(own) and own[0] not in _QUALIFIERS for own in words)
+        and any(marks.intersection(own) and own[0] not in _QUALIFIERS for own in words)
     )
     is_hidden = (
         name in _WIDGETS

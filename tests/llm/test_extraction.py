@@ -75,6 +75,22 @@ LAYOUTS = {
         f"<table><tr><td>1<td>2<tr><td>3<td>4</table><pre>x\n  y</pre></div><div>{ASIDE}</div>",
         f"{TOLD} a b c 1 2 3 4 x y",
     ),
+    "with highlighted code": (
+        f'<article><p>{ONE}</p><pre>x = 1 <span class="hljs-comment"># why</span></pre>'
+        '<p>Write <code><i class="token comment">// note</i></code><i class="comments">3</i></p>'
+        f'<code>unclosed<div class="ad">{ASIDE}</div></article>',
+        f"{ONE} x = 1 # why Write // note unclosed",
+    ),
+    "with headings and table heads that are called headers": (
+        f'<article><h1 class="page-header">Title</h1><p>{ONE}</p><h2 class="sectionHeader">Part'
+        '</h2><table><thead class="table-header"><tr class="header"><th>Year</tr></thead>'
+        '<tr><td>2020</table><h2 class="comments-header">3 comments</h2></article>',
+        f"Title {ONE} Part Year 2020",
+    ),
+    "with a heading and a row for its own header": (
+        f'<h1 class="header">Site</h1><table><tr class="header"><td>{FOUR * 20}<tr><td>{STORY}',
+        TOLD,
+    ),
     "wrapped in a form": (f"<form><nav>{ASIDE}</nav><div>{STORY}</div></form>", TOLD),
     "wrapped in misleading classes": (
         f'<body class="comments"><div class="has-sidebar"><div class="menu-closed">{STORY}',
