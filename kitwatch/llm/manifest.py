@@ -124,12 +124,9 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     """
     entry = F.min(F.struct(*_PLACE, F.col("hash").alias("leaf")))
     claim = F.coalesce(F.col("doc_id").cast("string"), "hash").alias("claim")
-    presented = spread(docs.select(*{"doc_id", *manifest.fields})).select(
-        F.col("doc_id").cast("long"), leaf_hash(manifest.fields).alias("hash")
-    )
     same = manifest.leaves.groupBy("hash").agg(entry.alias("same"))
     claimed = manifest.leaves.groupBy(claim).agg(entry.alias("claimed"))
-    matched = look_up(presented.select("*", claim), same, ["hash"], "left")
+    matched = look_up(_rehashed(docs, manifest).select("*", claim), same, ["hash"], "left")
     entries = (
         look_up(matched, claimed, ["claim"], "left")
         .select("doc_id", "hash", F.coalesce("same", "claimed").alias("entry"))
@@ -145,6 +142,42 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     )
 
 
+def changed_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
+    """Each ``doc_id`` whose rows aren't those of the manifest; none if the table is unchanged.
+
+    A proof shows that a row belongs, but not that no row is missing or doubled. So this counts an
+    id's ``n_recorded`` leaves, its ``n_found`` rows, and the ``n_intact`` ones that are both. Its
+    ``change`` is ``added`` if it only gained rows, ``removed`` if it only lost some, and else
+    ``altered``. Null ids count as one id; all else is as for :func:`build_manifest`.
+    """
+    recorded = manifest.leaves.selectExpr("doc_id", "hash", "true AS is_leaf")
+    found = _rehashed(docs, manifest).selectExpr("doc_id", "hash", "false AS is_leaf")
+    change = (
+        F.when(F.col("n_intact") == F.col("n_recorded"), "added")
+        .when(F.col("n_intact") == F.col("n_found"), "removed")
+        .otherwise("altered")
+    )
+    return (
+        recorded.union(found)
+        .groupBy("doc_id", "hash")
+        .agg(F.expr("count_if(is_leaf) AS recorded"), F.expr("count_if(NOT is_leaf) AS found"))
+        .groupBy("doc_id")
+        .agg(
+            F.expr("sum(recorded) AS n_recorded"),
+            F.expr("sum(found) AS n_found"),
+            F.expr("sum(least(recorded, found)) AS n_intact"),
+        )
+        .where("n_intact < greatest(n_recorded, n_found)")
+        .withColumn("change", change)
+    )
+
+
+def _rehashed(docs: DataFrame, manifest: Manifest) -> DataFrame:
+    return spread(docs.select(*{"doc_id", *manifest.fields})).select(
+        F.col("doc_id").cast("long"), leaf_hash(manifest.fields).alias("hash")
+    )
+
+
 def _numbered(rows: DataFrame, *order: str) -> DataFrame:
     """The rows as bottom nodes. Only the sizes of the sorted blocks are added up per tree."""
     tree = Window.partitionBy("tree")

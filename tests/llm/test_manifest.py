@@ -14,6 +14,7 @@ from kitwatch.llm.manifest import (
     FIELDS,
     Manifest,
     build_manifest,
+    changed_documents,
     inclusion_proofs,
     verify_documents,
 )
@@ -102,12 +103,29 @@ def test_a_stored_manifest_tells_sound_rows_from_changed_and_foreign_ones(spark,
     assert {row.folded_root for row in result if row.verified} == {manifest.root()}
 
 
+def test_missing_altered_and_doubled_rows_show_as_changes(spark):
+    records = [(number, f"text {number}", "s") for number in range(5)] + ODD_ROWS
+    manifest = build_manifest(table_of(spark, records), OWN_FIELDS)
+    assert changed_documents(table_of(spark, records[::-1]), manifest).collect() == []
+
+    copy = [(1, "Text 1", "s"), records[2], *records[2:], (77, None, None)]
+    assert rows(changed_documents(table_of(spark, copy), manifest)) == [
+        (0, 1, 0, 0, "removed"),
+        (1, 1, 1, 0, "altered"),
+        (2, 1, 2, 1, "added"),
+        (77, 0, 1, 0, "added"),
+    ]
+    lost = changed_documents(table_of(spark, []), manifest)
+    assert dict(rows(lost, "doc_id", "n_recorded")) == Counter(row[0] for row in records)
+
+
 def test_an_empty_table_has_no_root_and_vouches_for_nothing(spark):
     manifest = build_manifest(documents(spark, []), OWN_FIELDS)
     assert manifest.root() is None
     assert inclusion_proofs(manifest).collect() == []
     stranger = documents(spark, [(1, "a", "s")])
     assert rows(verify_documents(stranger, manifest), "verified") == [(False,)]
+    assert rows(changed_documents(stranger, manifest), "doc_id", "change") == [(1, "added")]
 
 
 def test_the_query_proves_every_document(spark, data_dir):
