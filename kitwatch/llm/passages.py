@@ -21,7 +21,7 @@ from kitwatch.llm import arrays, chaining
 from kitwatch.llm.documents import KEY, id_in, key_columns, texts
 from kitwatch.llm.excerpts import SOURCE, with_excerpts
 from kitwatch.llm.leads import ROUNDING, Repeats, find_leads
-from kitwatch.llm.seeds import shuffles_removed
+from kitwatch.llm.seeds import CODEC, shuffles_removed
 from kitwatch.runtime import Scratch, stage
 
 _PAIR = [*KEY, *SOURCE]
@@ -72,7 +72,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _passages(keyed: DataFrame, repeats: Repeats) -> DataFrame:
     spark, columns = keyed.sparkSession, ", ".join(f"{name} long" for name in (*_PAIR, *_PASSAGE))
     with shuffles_removed(spark), Scratch(spark) as scratch:
-        with Scratch(spark) as seeding:
+        with Scratch(spark, CODEC) as seeding:
             leads = scratch.stage(find_leads(keyed, repeats, seeding))
         passages = stage(with_excerpts(leads, keyed).mapInArrow(partial(_align, repeats), columns))
     end = F.col("first_word") + F.col("words")

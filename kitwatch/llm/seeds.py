@@ -36,6 +36,9 @@ _BLOCK_BYTES = 1 << 21
 _RANGE_SEEDS = 1 << 20
 _LEAST_RANGES = 32
 
+# Tables of hashes and places hardly shrink without entropy coding, which the default codec lacks.
+CODEC = "zstd"
+
 _PLACED = "block long, origin long, doc long, digest long, words binary"
 _ANSWERS = "block long, slots binary, firsts binary, steps binary"
 _REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -44,13 +47,14 @@ _REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 class Block:
     """Some or all documents of a block, with their ``words`` at their offsets and 0 elsewhere."""
 
-    def __init__(self, rows: pa.Table) -> None:
+    def __init__(self, rows: pa.Table, dtype: type = np.uint32) -> None:
         self.rows = rows.sort_by("origin").combine_chunks()
         self.base = self.rows["block"][0].as_py() << OFFSET_BITS
         data, bounds = arrays.flat_bytes(self.rows["words"].chunk(0))
-        self.starts, self.lengths = self.rows["origin"].to_numpy() - self.base, np.diff(bounds) // 4
-        self.words = np.zeros(self.starts[-1] + self.lengths[-1], np.uint32)
-        self.words[arrays.ranges(self.starts, self.lengths)] = data.view(np.uint32)
+        self.starts = self.rows["origin"].to_numpy() - self.base
+        self.lengths = np.diff(bounds) // np.dtype(dtype).itemsize
+        self.words = np.zeros(self.starts[-1] + self.lengths[-1], dtype)
+        self.words[arrays.ranges(self.starts, self.lengths)] = data.view(dtype)
 
     def owners(self, offsets: np.ndarray) -> np.ndarray:
         """The row of the document at each offset."""
@@ -115,7 +119,7 @@ def with_partners(
         together = own.groupBy("block").cogroup(told.groupBy("block"))
         return together.applyInArrow(resolve, from_arrow_schema(schema))
 
-    with Scratch(placed.sparkSession) as own:
+    with Scratch(placed.sparkSession, CODEC) as own:
         answers = reduce(DataFrame.union, [own.stage(answered(turn)) for turn in range(turns)])
         return reduce(DataFrame.union, [scratch.stage(used(answers, n)) for n in range(turns)])
 

@@ -119,9 +119,11 @@ class Scratch:
     """Staged tables that are released at the end of a ``with`` block, unless they are kept.
 
     What the block hands on must read only kept tables, or be given to :func:`stage` first.
+    Tables are compressed with ``codec``, or else as the session says.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, codec: str | None = None) -> None:
+        self._codec = codec
         self._folder = Folder(spark, f"{shared_folder(spark).rstrip('/')}/kitwatch")
         self._drafts: dict[DataFrame, Draft] = {}
 
@@ -134,7 +136,7 @@ class Scratch:
 
     def stage(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         draft = self._folder.draft("step")
-        table = _stored(rows, f"{draft.qualified}/rows", partition_by)
+        table = _stored(rows, f"{draft.qualified}/rows", partition_by, self._codec)
         self._drafts[table] = draft
         return table
 
@@ -164,8 +166,10 @@ def leaving_nothing(spark: SparkSession) -> Iterator[None]:
             _adopter.reset(token)
 
 
-def _stored(rows: DataFrame, path: str, partition_by: tuple[str, ...]) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(path)
+def _stored(
+    rows: DataFrame, path: str, partition_by: tuple[str, ...], codec: str | None = None
+) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(path, compression=codec)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(rows.columns) if partition_by else stored
 

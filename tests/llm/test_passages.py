@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from kitwatch.llm import queries
+from kitwatch.llm import leads, queries
 from kitwatch.llm.chaining import edit_distance
 from kitwatch.llm.documents import key_columns
 from kitwatch.llm.leads import Repeats, find_matches
@@ -230,6 +230,29 @@ def test_twice_the_documents_that_share_only_phrases_give_twice_the_matches(spar
     assert 0 < matches(256) < 2.1 * matches(128)
 
 
+def test_prints_are_never_stored_and_many_matches_take_turns(spark, uncoalesced, monkeypatch):
+    texts = [
+        " ".join(f"{_own(at, 8)} {_own(f'{n}x{at}', 3 + (n + at) % 7)}" for at in range(3))
+        for n in range(256)
+    ]
+    texts += [text for n in range(20) for text in _planted(("turns", n), 60, 85, "mixed")]
+    random.Random(4).shuffle(texts)
+    docs = documents(spark, enumerate(texts))
+    at_once = sorted(repeated_passages(docs).collect())
+    stored, stage = [], Scratch.stage
+
+    def recording(scratch, rows, *partition_by):
+        stored.append(rows.columns)
+        return stage(scratch, rows, *partition_by)
+
+    monkeypatch.setattr(Scratch, "stage", recording)
+    monkeypatch.setattr(leads, "_LEAST_TURN", 1 << 13)
+    assert sorted(repeated_passages(docs).collect()) == at_once
+    assert len({row.doc_id for row in at_once}) == 20
+    assert not any("prints" in columns for columns in stored)
+    assert sum(columns[-1] == "chains" for columns in stored) > 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
