@@ -33,6 +33,10 @@ REASONS = ("bad_map", "no_start", "no_token", BEYOND_CALENDAR)
 # The different versions of one day are merged in up to this many shares, and then the shares are.
 _SHARES = 256
 
+# A packed reading is one integer. From the top it has its second, its value raised to be positive,
+# and a bit that tells whether a smaller value was read in that second too. It sorts in that order.
+_SECOND_SHIFT, _RAISED_BY = 32, 1 << 30
+
 
 def with_map_status(summaries: DataFrame) -> DataFrame:
     return with_parsed(summaries, map_status=map_status(F.col("samples")))
@@ -122,40 +126,91 @@ def _series(summaries: DataFrame, zone: str | None) -> DataFrame:
 
 
 def readings(summaries: DataFrame, zone: str, *kept: str) -> DataFrame:
-    """``token, sample_epoch, reading`` of every reading; a resent instant appears again."""
-    entry = F.explode(parse_sample_map(F.col("samples"))).alias("offset", "reading")
-    instant = F.expr("try_add(start_epoch, CAST(offset AS int)) AS sample_epoch")
-    return (
+    """The greatest ``reading`` per token, ``kept`` and ``sample_epoch``, and if ``conflicting``.
+
+    Resends are merged while a day's readings are still one array, so no task hashes a row per sample.
+    """
+    day = ["token", *kept, "block"]
+    share = F.pmod(F.xxhash64("packed"), F.lit(_SHARES))
+    days = _folded(_folded(_packed_days(summaries, zone, *kept), *day, share), *day)
+    packed = F.col("packed")
+    raised = F.shiftright(packed.bitwiseAND((1 << _SECOND_SHIFT) - 1), 1)
+    # No day is empty, and the check that a plain explode adds would fold each of them again.
+    return days.select(*day, F.explode_outer(packed).alias("packed")).select(
+        "token",
+        (F.col("block") * DAY + _second(packed)).alias("sample_epoch"),
+        (raised - _RAISED_BY).cast("int").alias("reading"),
+        (packed.bitwiseAND(1) == 1).alias("conflicting"),
+        *kept,
+    )
+
+
+def _second(packed: Column) -> Column:
+    return F.shiftright(packed, _SECOND_SHIFT)
+
+
+def _packed_days(summaries: DataFrame, zone: str, *kept: str) -> DataFrame:
+    """Each summary's ``packed`` readings by ``block``, the day from which their seconds count."""
+    start, packed = F.col("start_epoch"), F.col("packed")
+
+    def pack(entry: Column) -> Column:
+        second = F.shiftleft(entry["key"].cast("bigint"), _SECOND_SHIFT)
+        return second + F.shiftleft(entry["value"].cast("bigint") + _RAISED_BY, 1)
+
+    def block(reading: Column) -> Column:
+        return F.floor((start + _second(reading)) / DAY)
+
+    entries = F.map_entries(parse_sample_map(F.col("samples")))
+    placed = F.filter(packed, lambda reading: _is_placed(F.try_add(start, _second(reading)), zone))
+    first, last = (F.try_element_at(packed, F.lit(end)) for end in (1, -1))
+    series = (
         usable_summaries(summaries)
-        .select("token", "start_epoch", entry, *kept)
-        .select("token", instant, "reading", *kept)
-        .where(F.col("reading").isNotNull() & _is_placed(F.col("sample_epoch"), zone))
+        .select("token", *kept, start, F.array_compact(F.transform(entries, pack)).alias("packed"))
+        .withColumn("packed", F.sort_array(F.when(_all_placed(zone), packed).otherwise(placed)))
     )
+    moved = F.shiftleft(start - F.col("block") * DAY, _SECOND_SHIFT)
+    return (
+        _cut_at_days(series, F.transform(packed, block), block(first) == block(last), "packed")
+        .withColumn("block", block(first))
+        .withColumn("packed", F.transform(packed, lambda reading: reading + moved))
+    )
+
+
+def _folded(parts: DataFrame, *keys: str | Column) -> DataFrame:
+    """Unite arrays of ``packed`` readings by ``keys``, in order and with one for each second."""
+    united = F.sort_array(F.array_distinct(F.flatten(F.collect_set("packed"))))
+
+    def greatest(reading: Column, at: Column) -> Column:
+        before, after = (_second(F.get("packed", at + by)) == _second(reading) for by in (-1, 1))
+        return F.when(after, None).when(before, reading.bitwiseOR(1)).otherwise(reading)
+
+    merged = parts.groupBy(*keys).agg(united.alias("packed"))
+    return merged.withColumn("packed", F.array_compact(F.transform("packed", greatest)))
 
 
 def heart_rate_samples(summaries: DataFrame, zone: str) -> DataFrame:
     """One row per token and instant, with its greatest reading and whether resends disagree."""
-    return (
-        readings(summaries, zone)
-        .groupBy("token", "sample_epoch")
-        .agg(
-            local_time(F.col("sample_epoch"), zone).alias("local_time"),
-            F.expr("max(reading) AS heart_rate"),
-            F.expr("min(reading) < max(reading) AS conflicting"),
-        )
+    return readings(summaries, zone).select(
+        "token",
+        "sample_epoch",
+        local_time(F.col("sample_epoch"), zone).alias("local_time"),
+        F.col("reading").alias("heart_rate"),
+        "conflicting",
     )
 
 
-def _cut_at_days(series: DataFrame, days: Column, one_day: Column) -> DataFrame:
-    """A row for each run of a series' ``instants`` that have the same number in ``days``."""
+def _cut_at_days(
+    series: DataFrame, days: Column, one_day: Column, values: str = "instants"
+) -> DataFrame:
+    """A row for each run of a series' ``values`` that have the same number in ``days``."""
     cuts = "filter(sequence(0, size(days)), i -> NOT get(days, i) <=> get(days, i - 1))"
-    part = "slice(instants, cuts[n] + 1, cut - cuts[n])"
-    parts = f"coalesce(transform(slice(cuts, 2, size(cuts)), (cut, n) -> {part}), array(instants))"
+    part = f"slice({values}, cuts[n] + 1, cut - cuts[n])"
+    parts = f"coalesce(transform(slice(cuts, 2, size(cuts)), (cut, n) -> {part}), array({values}))"
     return (
         series.withColumn("days", F.when(~one_day, days))
         .withColumn("cuts", F.when(F.col("days").isNotNull(), F.expr(cuts)))
-        .select("token", F.explode(F.expr(parts)).alias("instants"))
-        .where("size(instants) > 0")
+        .select(*series.drop(values).columns, F.explode(F.expr(parts)).alias(values))
+        .where(f"size({values}) > 0")
     )
 
 

@@ -45,6 +45,23 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, collected), key=lambda row: [(v is not None, v) for v in row])
 
 
+def most_rows_held(result: DataFrame) -> int:
+    """Run a query, and count the rows that its largest aggregate or shuffle hands on."""
+
+    def counts(node) -> Iterable[int]:
+        name = node.nodeName()
+        if name.endswith("Aggregate") or name == "Exchange":
+            metric = "shuffleRecordsWritten" if name == "Exchange" else "numOutputRows"
+            yield node.metrics().apply(metric).value()
+        if name.endswith("QueryStage"):
+            yield from counts(node.plan())
+        for at in range(node.children().size()):
+            yield from counts(node.children().apply(at))
+
+    result.collect()
+    return max(counts(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def apply(spark: SparkSession, function, values: Iterable, kind=TEXT) -> list:
     """What a column function makes of each value."""
     column = frame(spark, layout(value=kind), [(value,) for value in values])

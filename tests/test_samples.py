@@ -12,10 +12,11 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
-from kitwatch.operators import sketches
+from kitwatch.operators import sample_audits, samples, sketches
 from kitwatch.operators.sessions import wear_sessions
 from kitwatch.plans.panel import PANEL
-from tests.support import ZONE, january, midnight, rows, summary
+from kitwatch.schemas import LONG, TEXT, layout
+from tests.support import ZONE, frame, january, midnight, most_rows_held, rows, summary
 
 
 def _series() -> list[tuple[str, date, dict]]:
@@ -72,6 +73,37 @@ def test_bitmaps_tell_every_second_apart_also_when_clocks_go_back(make_study, zo
     assert Counter(found) == Counter((moment.date(), moment.hour) for moment in moments)
 
 
+def test_an_instant_has_its_greatest_reading_whatever_the_values_and_offsets(spark):
+    most = 999_999_999
+    edges = {"0": -most, "-1": most, f"{most}": 0, f"-{most}": -1, "007": 60, "7": 61, "8": None}
+    series = [
+        *((token, midnight(day), rates) for token, day, rates in SERIES),
+        ("tEdge", 0, edges),
+        ("tEdge", -86_400, {"86400": -most, "86399": -most, "86407": 61, "-1": 3}),
+        ("tNone", 0, {"0": None}),
+    ]
+    read = defaultdict(set)
+    for token, start, rates in series:
+        for at, rate in rates.items():
+            if rate is not None:
+                read[token, start + int(at)].add(rate)
+
+    undatable = [("tFar", start, edges) for start in (2**63 - 1, -(2**63), 10**15)]
+    lines = [(token, start, str(rates)) for token, start, rates in series + undatable]
+    summaries = frame(spark, layout(token=TEXT, start_epoch=LONG, samples=TEXT), lines)
+    assert rows(samples.heart_rate_samples(summaries, ZONE).drop("local_time")) == sorted(
+        (token, at, max(rates), len(rates) > 1) for (token, at), rates in read.items()
+    )
+
+
+def test_quality_is_judged_without_holding_a_row_per_sample(make_study):
+    versions = [dict.fromkeys(map(str, range(0, 86_400, step)), step) for step in (30, 60)]
+    study = make_study(snapshot_rows=[summary("tA", january(5), own) for own in versions])
+    quality = sample_audits.heart_rate_quality(samples.heart_rate_samples(study.summaries, ZONE))
+    assert most_rows_held(quality) <= 4
+    assert rows(quality) == [("tA", january(5), 2880, 0, 1440, 30, 60, False, True)]
+
+
 @pytest.mark.parametrize("gap", [1800, 100_000])
 def test_sessions_end_only_at_a_longer_pause(make_study, gap):
     expected = []
