@@ -157,11 +157,11 @@ def publish_measures(study: Study) -> DataFrame:
 def publish_samples(study: Study) -> DataFrame:
     """Store the newest snapshot as one row per token and instant in time order, and return it.
 
-    Ranges are cut on both columns, so a token with very many samples spans several files.
+    Ranges are cut on token and day, so a token with very many samples spans several files.
     """
     path = study.outputs.path("heart_rate_samples")
-    rows = samples.heart_rate_samples(study.summaries, study.settings.zone)
-    write_table(rows.orderBy("token", "sample_epoch"), path)
+    rows = samples.heart_rate_samples(study.summaries, study.settings.zone, in_order=True)
+    write_table(rows, path)
     return study.spark.read.schema(rows.schema).parquet(path)
 
 

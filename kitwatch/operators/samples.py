@@ -125,14 +125,17 @@ def _series(summaries: DataFrame, zone: str | None) -> DataFrame:
     return series.select("token", _placed_in_order(F.col("written"), zone))
 
 
-def readings(summaries: DataFrame, zone: str, *kept: str) -> DataFrame:
+def readings(summaries: DataFrame, zone: str, *kept: str, in_order: bool = False) -> DataFrame:
     """The greatest ``reading`` per token, ``kept`` and ``sample_epoch``, and if ``conflicting``.
 
-    Resends are merged while a day's readings are still one array, so no task hashes a row per sample.
+    Resends are merged, and rows put ``in_order`` of those columns, while a day's readings are still
+    one array. No task therefore hashes or sorts a row per sample.
     """
     day = ["token", *kept, "block"]
     share = F.pmod(F.xxhash64("packed"), F.lit(_SHARES))
     days = _folded(_folded(_packed_days(summaries, zone, *kept), *day, share), *day)
+    if in_order:
+        days = days.orderBy(day)
     packed = F.col("packed")
     raised = F.shiftright(packed.bitwiseAND((1 << _SECOND_SHIFT) - 1), 1)
     # No day is empty, and the check that a plain explode adds would fold each of them again.
@@ -188,9 +191,9 @@ def _folded(parts: DataFrame, *keys: str | Column) -> DataFrame:
     return merged.withColumn("packed", F.array_compact(F.transform("packed", greatest)))
 
 
-def heart_rate_samples(summaries: DataFrame, zone: str) -> DataFrame:
+def heart_rate_samples(summaries: DataFrame, zone: str, in_order: bool = False) -> DataFrame:
     """One row per token and instant, with its greatest reading and whether resends disagree."""
-    return readings(summaries, zone).select(
+    return readings(summaries, zone, in_order=in_order).select(
         "token",
         "sample_epoch",
         local_time(F.col("sample_epoch"), zone).alias("local_time"),

@@ -26,6 +26,7 @@ from tests.support import (
     export,
     january,
     midnight,
+    most_rows_held,
     rows,
     summary,
 )
@@ -117,6 +118,22 @@ def test_samples_are_stored_in_time_order_across_files(make_study):
     assert keys == sorted(keys)
 
 
+def test_samples_are_put_in_order_as_whole_days(make_study, monkeypatch):
+    series = dict.fromkeys(map(str, range(86_340, -1, -60)), 60)
+    study = make_study(snapshot_rows=[summary(token, DAY, series) for token in "BA"])
+    written, write = {}, jobs.write_table
+
+    def recording(table, path, *arguments, **options):
+        written[path] = table
+        write(table, path, *arguments, **options)
+
+    monkeypatch.setattr(jobs, "write_table", recording)
+    assert jobs.publish_samples(study).count() == 2880
+    table = written[study.outputs.path("heart_rate_samples")]
+    assert most_rows_held(table) <= 8
+    assert list(map(tuple, table.collect())) == rows(table)
+
+
 def test_typed_snapshots_hold_maps_and_can_be_read_one_by_one(spark, make_study):
     older = {"snapshot_path": "dailies_2026-01-24.csv"}
     summaries = [
