@@ -33,13 +33,13 @@ def device_and_holder_effects(
     mean = F.lit(pairs.selectExpr("coalesce(sum(shares) / sum(loans), 0)").first()[0])
     load = (F.sum("loans").alias("total_loans"), (F.sum("loans") + shrinkage).alias("weight"))
     excess = F.sum(F.col("shares") - F.col("loans") * mean).alias("excess")
-    links = stage(join_by_hash(pairs, pairs.groupBy(*DEVICE).agg(*load, excess), DEVICE))
+    links = stage(_joined(pairs, pairs.groupBy(*DEVICE).agg(*load, excess), *DEVICE))
     unexplained = F.col("shares") - F.col("loans") * (mean + F.expr("excess / weight"))
     holders = links.groupBy(_HOLDER).agg(*load, F.sum(unexplained).alias("residual"))
     # Every diagonal entry exceeds the rest of its row by the shrinkage, which bounds the error.
     holders = _solve(holders, links, max_residual=tolerance * shrinkage)
     devices = (
-        links.join(holders.select(_HOLDER, "effect"), _HOLDER)
+        _joined(links, holders.select(_HOLDER, "effect"), _HOLDER)
         .groupBy(*DEVICE, "total_loans", "weight", "excess")
         .agg(F.expr("(excess - sum(loans * effect)) / weight AS effect"))
     )
@@ -50,6 +50,14 @@ def device_and_holder_effects(
     )
 
 
+def _joined(links: DataFrame, vector: DataFrame, *keys: str) -> DataFrame:
+    """The links with their entries of a vector, which is hashed partition by partition.
+
+    Vectors grow with the study, and a broadcast would take them through the driver in every step.
+    """
+    return join_by_hash(links, vector.hint("shuffle_hash"), keys)
+
+
 def _solve(holders: DataFrame, links: DataFrame, max_residual: float) -> DataFrame:
     """Conjugate gradients, with each holder's ``weight`` as the preconditioner."""
     state = holders.selectExpr("*", "0D AS effect", "residual / weight AS direction")
@@ -79,15 +87,15 @@ def _solve(holders: DataFrame, links: DataFrame, max_residual: float) -> DataFra
 def _with_response(state: DataFrame, links: DataFrame) -> DataFrame:
     """How each holder's equation responds to ``direction``, once devices have adjusted to it."""
     devices = (
-        links.join(state.select(_HOLDER, "direction"), _HOLDER)
+        _joined(links, state.select(_HOLDER, "direction"), _HOLDER)
         .groupBy(*DEVICE)
         .agg(F.expr("sum(loans * direction / weight) AS shift"))
     )
     absorbed = (
-        join_by_hash(links, devices, DEVICE)
+        _joined(links, devices, *DEVICE)
         .groupBy(_HOLDER)
         .agg(F.expr("sum(loans * shift) AS absorbed"))
     )
-    return state.join(absorbed, _HOLDER).selectExpr(
+    return state.join(absorbed.hint("shuffle_hash"), _HOLDER).selectExpr(
         *state.columns, "weight * direction - absorbed AS response"
     )

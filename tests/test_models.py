@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from kitwatch import Study
-from kitwatch.models import anomalies, forecasts
+from kitwatch.models import anomalies, effects, forecasts
 from kitwatch.plans import models, sql
 from kitwatch.plans.panel import PANEL
-from kitwatch.runtime import materialize
+from kitwatch.runtime import materialize, stage
 from kitwatch.schemas import LOAN
 from tests.support import database, imei, january, rows, upload
 
@@ -47,6 +47,26 @@ def test_effects_equal_the_exact_ridge_solution(spark, folders, study):
     assert [row[3] for row in found] == pytest.approx(exact, abs=1e-8)
 
 
+def test_no_step_of_the_effects_takes_a_table_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def recording(table):
+        table.collect()
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return stage(table)
+
+    monkeypatch.setattr(effects, "stage", recording)
+    outcomes = spark.range(7).selectExpr(
+        "'air' AS family",
+        "string(id % 2) AS imei",
+        "string(id % 3) AS participant_id",
+        "id AS present_days",
+        "7 - id AS missing_days",
+    )
+    assert recording(effects.device_and_holder_effects(outcomes)).count() == 5
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_silence_forecast_beats_repeating_yesterday(spark, data_dir, scale):
     folder = str(data_dir / scale)
