@@ -104,15 +104,15 @@ def daily_measures(holders: DataFrame, records: DataFrame, zone: str) -> DataFra
     """Per holder, measure and date, a summary of the readings. An instant has only its greatest."""
     day = ["token", "measure", "date"]
     series = samples.readings(records, zone, "measure").select(
-        "token", "measure", local_date(F.col("sample_epoch"), zone), "sample_epoch", "reading"
+        "token", "measure", local_date(F.col("sample_epoch"), zone), "reading"
     )
     return (
         _single_readings(records, zone)
         .where("date IS NOT NULL")
-        .select(*day, "start_epoch", "value")
-        .union(series)
         .groupBy(*day, "start_epoch")
         .agg(F.expr("max(value) AS value"))
+        .select(*day, "value")
+        .union(series)
         .groupBy(*day)
         .agg(
             F.expr("count(*) AS readings"),
