@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,9 +64,18 @@ class IncrementalTable:
         """The rows that the deltas hold for some periods, each named by its first date."""
         return self._load(self._manifest()["deltas"], F.col("period").isin(list(periods)))
 
-    def read_dates_of(self, rows: DataFrame) -> DataFrame:
-        """As :meth:`read_unfolded`, for just the dates that some other ``rows`` have."""
-        touched = dict(rows.select(self._day, self._label(self._day)).distinct().collect())
+    def touched_dates(self) -> Column:
+        """An aggregate over some other rows: their distinct dates, each with its period."""
+        return F.collect_set(F.struct(self._day, self._label(self._day)))
+
+    def read_dates_of(self, rows: DataFrame | Collection[Row]) -> DataFrame:
+        """As :meth:`read_unfolded`, for just the dates that some other ``rows`` have.
+
+        Where their :meth:`touched_dates` are known, giving those instead saves a pass over them.
+        """
+        if isinstance(rows, DataFrame):
+            rows = rows.select(self._day, self._label(self._day)).distinct().collect()
+        touched = dict(rows)
         wanted = self._day.isin(list(filter(None, touched))) | self._day.isNull()
         return self.read_unfolded(set(touched.values())).where(wanted)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kitwatch.operators.frames import join_by_hash
@@ -49,19 +49,30 @@ class DeviceDayCounts(StreamJob):
     def apply(self, rows: DataFrame, increment: int) -> None:
         files = device_inventory(rows, self.settings).where("file_date IS NOT NULL")
         with Scratch(self.spark) as scratch:
-            arrived = scratch.stage(files.select(SEEN_FILES.names))
+            arrived, batch = scratch.stage_observed(
+                files.select(SEEN_FILES.names),
+                self.seen_files.touched_dates().alias("dates"),
+                F.expr("string(min(first_stored_at)) AS earliest"),
+            )
             # Paths compress so well that their stored size would make Spark broadcast far too many.
-            seen = self.seen_files.read_dates_of(arrived).hint("merge")
+            seen = self.seen_files.read_dates_of(batch["dates"]).hint("merge")
             new = self.seen_files.draft(join_by_hash(arrived, seen, ["file_path"], "left_anti"))
-            # A known path adds no file, but it may turn out to have been stored earlier.
-            weighted = arrived.withColumn("files", F.lit(0)).unionByName(
-                new.rows.withColumn("files", F.lit(1))
-            )
+            weighted = new.rows.withColumn("files", F.lit(1))
+            if self._known_paths_matter(batch["dates"], batch["earliest"]):
+                weighted = weighted.unionByName(arrived.withColumn("files", F.lit(0)))
             gains = self._per_owner(_add_counts(DEVICE, weighted))
             self._counts.append(gains, increment)
         # Paths are recorded last, so that a retry finds the same ones new as the first attempt.
         self.seen_files.publish(new, increment)
 
+    def _known_paths_matter(self, dates: Sequence[Row], earliest: str | None) -> bool:
+        """A known path adds no file, but it may turn out to have been stored earlier.
+
+        That changes no day whose first file had come by the micro-batch's ``earliest`` arrival.
+        """
+        had_come = F.col("first_stored_at") <= F.lit(earliest).cast(WALL_TIME)
+        return self._counts.read_dates_of(dates).where(~had_come.eqNullSafe(True)).count() > 0
+
     def _per_owner(self, device_days: DataFrame) -> DataFrame:
         return device_days
 
@@ -76,6 +87,10 @@ class LoanDayCounts(DeviceDayCounts):
         super().__init__(study)
         self._loans = materialize(study.loans)
 
+    def _known_paths_matter(self, dates: Sequence[Row], earliest: str | None) -> bool:
+        """Always, as a path's loan may have been entered only since the path first came."""
+        return True
+
     def _per_owner(self, device_days: DataFrame) -> DataFrame:
         return join_covering_loans(device_days, self._loans, self.settings.run_date)
 

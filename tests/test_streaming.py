@@ -7,6 +7,7 @@ import uuid
 from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -198,6 +199,38 @@ def test_a_repeated_path_is_stored_once_but_may_have_come_earlier(make_study, tm
     assert job.seen_files.read().count() == len(job.seen_files.folders_in_use()) == 1
 
 
+def test_paths_that_arrive_in_order_are_counted_from_the_new_ones_alone(make_study, tmp_path):
+    job = DeviceDayCounts(make_study())
+    job.catch_up(land(job, tmp_path / "in", [upload(1, january(5), "a")]))
+    job._counts.append = append = Mock(wraps=job._counts.append)
+    later = [upload(1, january(5), name, stored_at=datetime(2026, 1, 6)) for name in "abb"]
+    job.catch_up(land(job, tmp_path / "in", later))
+
+    [counted] = append.call_args.args[0].inputFiles()
+    assert job.seen_files.folders_in_use()[-1] in counted
+    assert rows(job.result()) == [("air", imei(1), january(5), 2, datetime(2026, 1, 5, 12))]
+
+
+def test_a_known_path_gives_its_time_to_a_day_that_has_none(make_study, tmp_path):
+    job, (path, size, noon) = DeviceDayCounts(make_study()), upload(1, january(5))
+
+    def deliver(*listed: tuple) -> list[tuple]:
+        job.catch_up(land(job, tmp_path / "in", list(listed)))
+        return rows(job.result(), "files", "first_stored_at")
+
+    assert deliver((None, None, noon), ("", size, noon)) == []
+    assert deliver((path, size, None), (path, None, None)) == [(1, None)]
+    assert deliver((path, size, noon)) == [(1, noon)]
+    assert deliver((path, size, None)) == deliver() == [(1, noon)]
+
+
+def test_a_known_path_marks_the_day_of_a_loan_that_was_entered_since(make_study, tmp_path):
+    for kits in ([], [enrol("001", static_imei=imei(1))]):
+        job = LoanDayCounts(make_study(study_batches=[("january", january(22))], enrolment=kits))
+        job.catch_up(land(job, tmp_path / "in", [upload(1, january(23))]))
+    assert rows(job.result(), "files", "first_stored_at") == [(0, datetime(2026, 1, 23, 12))]
+
+
 def test_a_backlog_in_any_order_runs_in_bounded_batches(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
