@@ -55,7 +55,8 @@ def publish_matrices(study: Study, rows: DataFrame) -> DataFrame:
     def publish(folder: str, calendar: list[date], size: int) -> None:
         order = [F.asc_nulls_last(name) for name in _ROW_ORDER]
         own = stored.where(F.col("batch") == folder)
-        files = own.repartitionByRange(size // _ROWS_PER_FILE + 1, *order)
+        parts = size // _ROWS_PER_FILE + 1
+        files = own.repartitionByRange(parts, *order) if parts > 1 else own.coalesce(1)
         matrix = report.matrix(files.sortWithinPartitions(*order), calendar)
         write_table(matrix, _matrix_path(study, folder), "csv")
 

@@ -205,3 +205,18 @@ def test_each_matrix_reads_only_the_partition_of_its_batch(make_study, monkeypat
     jobs.publish_report(make_study(MONDAY, **STUDY))
     written[0].explain("formatted")
     assert re.search(r"PartitionFilters: .*batch#\d+ = \w+", capsys.readouterr().out)
+
+
+def test_a_matrix_of_one_file_is_sorted_without_a_shuffle(make_study, monkeypatch, capsys):
+    monkeypatch.setattr(jobs, "write_table", lambda matrix, *_: matrix.explain())
+    jobs.publish_report(make_study(MONDAY, **STUDY))
+    plan = capsys.readouterr().out
+    assert "Sort" in plan and "Exchange" not in plan
+
+
+def test_a_matrix_of_several_files_keeps_its_order(make_study, monkeypatch):
+    monkeypatch.setattr(jobs, "_ROWS_PER_FILE", 3)
+    study = make_study(MONDAY, **STUDY)
+    jobs.publish_report(study)
+    assert len(list(Path(study.outputs.reports).glob("batch=january/part-*"))) == 3
+    assert matrix_of(study) == MATRIX
