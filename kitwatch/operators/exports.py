summary_upsert: fold stored versions without their payload

Symptom: Listing the current summaries read, sorted and shuffled every stored sample map, only to drop it.
Evidence: The payload breaks the last ties, so Spark could not prune it; at ten times sf0.1 that fold wrote 48 of the 143 MB shuffled.
Fix: A reader can leave columns out before the fold, which picks the same values in all others; the table still stores the samples.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 663 -> 507 s, shuffle 1.44 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.75 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 2441 -> 1870 s, shuffle 8.70 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 4.56 GB, longest task 71 -> 53 s, peak JVM execution memory of a task 344 -> 277 MB; with hot keys, at 1 GB of input CPU 673 -> 582 s, shuffle 1.44 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.75 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -191,15 +191,18 @@ def as_summaries(records: DataFrame) -> DataFrame:
 def fullest_summaries(summaries: DataFrame) -> DataFrame:
     """The version with the most sample entries of each wearable's day.
 
-    Ties are broken all the way down, so the winner doesn't depend on the order of arrival.
+    Ties are broken all the way down, so the winner doesn't depend on the order of arrival. The
+    ``PAYLOAD`` comes last, so leaving it out changes none of the winner's other columns.
     """
-    ranking = F.struct("sample_entries", "file_date", "file_name", "steps", "start_epoch", *PAYLOAD)
+    columns = [name for name in DAILY_SUMMARIES.names if name in summaries.columns]
+    payload = [name for name in PAYLOAD if name in columns]
+    ranking = F.struct("sample_entries", "file_date", "file_name", "steps", "start_epoch", *payload)
     return (
         summaries.dropna(subset=["token", "calendar_date"])
         .groupBy("token", "calendar_date")
         .agg(F.max(ranking).alias("winner"))
         .select("token", "calendar_date", "winner.*")
-        .select(DAILY_SUMMARIES.names)
+        .select(columns)
     )
 
 

@@ -140,7 +140,7 @@ def summary_upsert(spark: SparkSession, folder: str, settings: Settings = PANEL)
     study = Study(spark, folder, settings)
     for increment in split_by_arrival(study.table("export_files"), EXPORT_CUTS):
         upserts.merge_exports(study.with_tables(export_files=increment))
-    return upserts.current_summaries(study).read().drop(*exports.PAYLOAD)
+    return upserts.current_summaries(study).read(without=exports.PAYLOAD)
 
 
 def export_field_drift(spark: SparkSession, folder: str, settings: Settings = PANEL) -> DataFrame:

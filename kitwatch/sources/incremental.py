@@ -55,10 +55,13 @@ class IncrementalTable:
         versions = (name.removesuffix(".json") for name in self._manifests.names())
         self._version = max((int(number) for number in versions if number.isdigit()), default=0)
 
-    def read(self, since: str | None = None) -> DataFrame:
-        """The current rows, or those of the periods from a day written ``yyyy-MM-dd`` on."""
+    def read(self, since: str | None = None, without: Collection[str] = ()) -> DataFrame:
+        """The current rows, or those of the periods from a day written ``yyyy-MM-dd`` on.
+
+        The columns in ``without`` aren't read or shuffled, so ``fold`` must not need them.
+        """
         first = self._label(F.lit(since).cast("date")) if since else ""
-        return self._folded(self._manifest()["deltas"], F.col("period") >= first)
+        return self._folded(self._manifest()["deltas"], F.col("period") >= first, without)
 
     def read_unfolded(self, periods: Collection[str]) -> DataFrame:
         """The rows that the deltas hold for some periods, each named by its first date."""
@@ -121,8 +124,10 @@ class IncrementalTable:
         first_day = day if self._period == "day" else F.trunc(day, self._period)
         return F.coalesce(first_day.cast("string"), F.lit("undated"))
 
-    def _folded(self, deltas: Collection[str], where: Column | str = "true") -> DataFrame:
-        rows = self._load(deltas, where)
+    def _folded(
+        self, deltas: Collection[str], where: Column | str = "true", without: Collection[str] = ()
+    ) -> DataFrame:
+        rows = self._load(deltas, where).drop(*without)
         return self._fold(rows).select(rows.columns) if self._fold and len(deltas) > 1 else rows
 
     def _load(self, deltas: Collection[str], where: Column | str = "true") -> DataFrame:

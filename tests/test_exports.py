@@ -145,6 +145,23 @@ def test_a_shorter_resend_does_not_replace_the_fuller_summary(make_study):
     assert rows(current, "file_date", "samples") == [(january(25), '{"1":60,"2":61}')]
 
 
+def test_current_summaries_are_the_same_without_their_payload(make_study):
+    # The records are made up: ties down to the samples, a repeat, and missing keys and values.
+    deliveries = [
+        [],
+        [daily_record("tA", DAY, {"1": 60}, steps=5), daily_record("tB", DAY, None)] * 2,
+        [daily_record("tA", DAY, {"1": 61}, steps=5), daily_record(None, DAY, {"1": 60}), {}],
+        [daily_record("tA", DAY, {"1": 99}), daily_record("tB", DAY, {}, calendarDate="never")],
+    ]
+    for records in deliveries:
+        study = make_study(export_files=[export(DAY, records), export(DAY, None, "dailies_2")])
+        upserts.merge_exports(study)
+        table = upserts.current_summaries(study)
+        assert rows(table.read(without=exports.PAYLOAD)) == [row[:-2] for row in rows(table.read())]
+    winners = rows(table.read(), "token", "steps", "samples")
+    assert winners == [("tA", 5, '{"1":61}'), ("tB", None, "null")]
+
+
 def test_a_start_beyond_any_calendar_is_set_aside_instead_of_stopping_the_run(make_study):
     starts = [{"startTimeInSeconds": start} for start in (2**63 - 1, -(10**15))]
     records = [daily_record("tA", DAY, {"15": 60}, **start) for start in [{}, *starts]]

@@ -11,6 +11,7 @@ from kitwatch import Study
 from kitwatch.operators import attribution, delivery, exports, report, sessions, wearables
 from kitwatch.operators.frames import join_by_hash
 from kitwatch.operators.repeats import winners, with_row_ids, without_repeats
+from kitwatch.plans.exports import summary_upsert
 from kitwatch.plans.panel import PANEL
 from kitwatch.runtime import shared_folder, spread, stage
 
@@ -75,6 +76,11 @@ def test_each_export_is_parsed_once(study, plan_of):
     assert plan_of(fullest).count("from_json") == 1
 
 
+def test_merged_summaries_are_listed_without_reading_their_payload(spark, folders, plan_of):
+    plan = plan_of(summary_upsert(spark, folders["panel"]))
+    assert "Aggregate" in plan and not re.findall("samples|other_fields", plan)
+
+
 def test_repeats_are_decided_without_the_records_and_removed_without_sorting(study, plan_of):
     stored = stage(with_row_ids(exports.parse_dailies(study.daily_files)))
     assert not re.findall("samples|other_fields", plan_of(winners(stored)))
