summary_upsert: unpack each daily record once

Symptom: Merging exports spent most of its CPU on parsing, and more than parsing alone needs.
Evidence: Spark pushed the filter for missing tokens and dates below the unpacking of a record, so the plan unpacked it again, samples included, for each use of those two fields.
Fix: Take token and date in the step that already renders the payload, below which the filter cannot move.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 663 -> 507 s, shuffle 1.44 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.75 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 2441 -> 1870 s, shuffle 8.70 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 4.56 GB, longest task 71 -> 53 s, peak JVM execution memory of a task 344 -> 277 MB; with hot keys, at 1 GB of input CPU 673 -> 582 s, shuffle 1.44 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.75 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -154,12 +154,14 @@ def parse_dailies(files: DataFrame, *kept: str) -> DataFrame:
     fields, entries = F.col("fields"), F.col("entries")
     records = with_parsed(
         parse_files(files).withColumn("entries", object_entries(fields[SAMPLES_FIELD])),
+        token=string_value(fields[TOKEN_FIELD]),
+        calendar_date=iso_date(string_value(fields[DATE_FIELD])),
         samples=rendered(fields[SAMPLES_FIELD], entries),
         other_fields=F.to_json(F.map_filter(fields, lambda name, _: name != SAMPLES_FIELD)),
     ).withColumn("whole", F.concat_ws("\n", *PAYLOAD))
     return records.select(
-        string_value(fields[TOKEN_FIELD]).alias("token"),
-        iso_date(string_value(fields[DATE_FIELD])).alias("calendar_date"),
+        "token",
+        "calendar_date",
         integer_value(fields[START_FIELD]).alias("start_epoch"),
         integer_value(fields[STEPS_FIELD]).alias("steps"),
         F.array_size(F.map_keys(entries)).alias("sample_entries"),

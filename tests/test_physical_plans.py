@@ -76,6 +76,11 @@ def test_each_export_is_parsed_once(study, plan_of):
     assert plan_of(fullest).count("from_json") == 1
 
 
+def test_dropping_records_without_a_key_does_not_unpack_them_again(study, plan_of):
+    fullest = exports.fullest_summaries(exports.daily_records(study.daily_files))
+    assert len(re.findall(r"try_cast\(fields#\d+ as map", plan_of(fullest))) == 1
+
+
 def test_merged_summaries_are_listed_without_reading_their_payload(spark, folders, plan_of):
     plan = plan_of(summary_upsert(spark, folders["panel"]))
     assert "Aggregate" in plan and not re.findall("samples|other_fields", plan)
