@@ -16,6 +16,7 @@ from kitwatch.operators import exports, measures, samples, snapshots, wearables
 from kitwatch.operators.sample_bitmaps import day_profiles, sample_bitmaps
 from kitwatch.runtime import Scratch, run_together, spread
 from kitwatch.schemas import HOURLY_COVERAGE, TYPED_SNAPSHOTS
+from kitwatch.sources.history import History
 from kitwatch.sources.store import Folder
 from kitwatch.sources.swaps import readable_path
 from kitwatch.sources.tables import write_partitions, write_table
@@ -102,10 +103,9 @@ def _publish_hours(study: Study, screened: DataFrame, snapshot_date: date) -> Da
     rejected = screened.where("reason IS NOT NULL")
     hourly, _ = run_together(
         study.spark,
-        lambda: replace_handoff(study, screened),
+        lambda: replace_handoff(study, screened, study.outputs.hourly_coverage),
         lambda: study.outputs.rejected_summaries.publish(rejected, snapshot_date),
     )
-    study.outputs.hourly_coverage.publish(hourly, study.settings.run_date)
     return hourly
 
 
@@ -116,12 +116,18 @@ def quarantine_summaries(study: Study, summaries: DataFrame, snapshot_date: date
     return history.read(snapshot_date)
 
 
-def replace_handoff(study: Study, summaries: DataFrame) -> DataFrame:
-    """Count samples per holder and hour into the table that the report reads, and return it."""
+def replace_handoff(study: Study, summaries: DataFrame, copies: History | None = None) -> DataFrame:
+    """Count samples per holder and hour into the table that the report reads, and return it.
+
+    ``copies`` gets the same rows under the run date. Both are written from the checkpoint of
+    ``hourly_coverage``, which has one row for every 24 of the hand-off.
+    """
     profiles = day_profiles(sample_bitmaps(summaries, study.settings.zone))
     hourly = wearables.hourly_coverage(study.holders, profiles)
     notes = {_RUN_DATE: str(study.settings.run_date)}
     write_table(hourly, study.outputs.hourly_handoff, notes=notes)
+    if copies is not None:
+        copies.publish(hourly, study.settings.run_date)
     return read_handoff(study)
 
 

@@ -6,6 +6,7 @@ import logging
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +19,7 @@ from kitwatch.jobs.consolidation import publish_csv_exports
 from kitwatch.operators import report, wearables
 from kitwatch.plans.panel import PANEL
 from kitwatch.schemas import HOURLY_COVERAGE
+from kitwatch.sources import history
 from tests.support import (
     ZONE,
     csv_lines,
@@ -79,6 +81,22 @@ def test_a_snapshot_is_read_once_and_its_rejects_are_logged_by_reason(
     ]
 
 
+def test_the_dated_hours_equal_the_handoff_without_reading_it(make_study, monkeypatch):
+    monkeypatch.setattr(history, "write_table", write := Mock(wraps=history.write_table))
+    study = make_study(
+        enrolment=[enrol(number) for number in ("001", "001", "002", "003", None)],
+        account_links=[("L1", "001"), ("L1", "002"), (None, "003")],
+        wearable_accounts=[("L1", "tA"), ("L1", "tA"), ("L1", None)],
+        snapshot_rows=[summary(t, DAY, s) for t in ("tA", "tA", None) for s in ({"1": 60}, None)],
+    )
+    handoff = rows(jobs.publish_hourly_coverage(study, study.summaries, DAY))
+
+    copies, today = study.outputs.hourly_coverage, PANEL.run_date
+    assert rows(copies.read(today)) == handoff and len(handoff) == 2 * 24 + 1
+    [copy] = [call.args[0] for call in write.call_args_list if call.args[1] == copies.path(today)]
+    assert copy.inputFiles() == []
+
+
 def test_statistics_read_the_published_csv_snapshot_with_the_greatest_date(spark, make_study):
     def publish(day: int, *records: dict) -> None:
         settings = replace(PANEL, run_time=datetime(2026, 1, day, 7), export_types=("dailies",))
