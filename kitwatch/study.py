@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,11 +66,7 @@ class Study:
     @cached_property
     def settled(self) -> Study:
         """The same study with its roster computed once, for a job that uses it several times."""
-        study = self.with_tables()
-        study.inputs, study.settled = self.inputs, study
-        parts = (partial(materialize, rows) for rows in (self.equipment, self.holders))
-        study.equipment, study.holders = run_together(self.spark, *parts)
-        return study
+        return _SettledStudy(self)
 
     @cached_property
     def account_tokens(self) -> DataFrame:
@@ -194,3 +191,28 @@ class Study:
         if self.inputs.is_given("hourly_coverage"):
             return sampled_dates(self.table("hourly_coverage"))
         return self.holders.join(samples.token_dates(self.summaries, self.settings.zone), "token")
+
+
+class _SettledStudy(Study):
+    """Computes each part of a study's roster once, and only if a job asks for it."""
+
+    def __init__(self, study: Study) -> None:
+        super().__init__(study.spark, study._folder, study.settings, **study._given)
+        self.inputs, self.settled = study.inputs, self
+        self._source, self._lock = study, Lock()
+        self._parts: dict[str, DataFrame] = {}
+
+    @property
+    def equipment(self) -> DataFrame:
+        return self._once("equipment")
+
+    @property
+    def holders(self) -> DataFrame:
+        return self._once("holders")
+
+    def _once(self, part: str) -> DataFrame:
+        # Steps that run side by side may ask at the same moment.
+        with self._lock:
+            if part not in self._parts:
+                self._parts[part] = materialize(getattr(self._source, part))
+            return self._parts[part]

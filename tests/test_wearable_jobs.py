@@ -18,6 +18,7 @@ from kitwatch.jobs import wearables as jobs
 from kitwatch.jobs.consolidation import publish_csv_exports
 from kitwatch.operators import report, wearables
 from kitwatch.plans.panel import PANEL
+from kitwatch.runtime import run_together
 from kitwatch.schemas import HOURLY_COVERAGE
 from kitwatch.sources import history
 from tests.support import (
@@ -123,6 +124,19 @@ def test_statistics_read_the_published_csv_snapshot_with_the_greatest_date(spark
     assert rows(as_input.summaries, "snapshot_path") == [("dailies_2026-01-29",)] * 3
 
 
+def test_statistics_open_no_table_about_sensor_kits(spark, make_study):
+    whole = make_study(**WEARER)
+    study = Study(spark, None, whole.settings, **{name: whole.table(name) for name in WEARER})
+    jobs.publish_csv_statistics(study)
+    assert rows(jobs.stored_statistics(study)) == [("001", "tA", 0, None, None, 0, 0, 0)]
+
+
+def test_steps_that_run_side_by_side_share_the_settled_holders(spark, make_study):
+    study = make_study(**WEARER).settled
+    first, second = run_together(spark, lambda: study.holders, lambda: study.settled.holders)
+    assert first is second and rows(first) == [("001", "tA")]
+
+
 def test_samples_are_stored_in_time_order_across_files(make_study):
     series = {str(offset): 60 for offset in (900, -30, 86_400, 15)}
     summaries = [summary(token, january(day), series) for day in (24, 22, 23) for token in "BA"]
