@@ -32,7 +32,7 @@ def token_reports(summaries: DataFrame) -> DataFrame:
 
 def wearable_overview(holders: DataFrame, summaries: DataFrame) -> DataFrame:
     """Days reported per holder, with the first and last date over all the participant's tokens."""
-    reports = join_by_hash(holders, token_reports(summaries), ["token"], "left")
+    reports = materialize(join_by_hash(holders, token_reports(summaries), ["token"], "left"))
     periods = reports.groupBy("participant_id").agg(
         F.expr("min(min_date) AS min_date"), F.expr("max(max_date) AS max_date")
     )

@@ -82,6 +82,27 @@ def test_a_snapshot_is_read_once_and_its_rejects_are_logged_by_reason(
     ]
 
 
+def test_the_overview_takes_one_pass_over_the_summaries(spark, make_study):
+    lines = [summary(token, DAY, None) for token in ("tA", "tA", None)]
+    lines += [summary("tA", january(25), None), summary("tB", DAY, None, calendar_date=None)]
+    study = make_study(
+        enrolment=[enrol(number) for number in ("001", "001", "002", None)],
+        account_links=[("L1", "001")],
+        wearable_accounts=[("L1", "tA"), ("L1", "tB")],
+        snapshot_rows=lines,
+    )
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda token: reads.add(1) or token).asNondeterministic()
+    overview = jobs.publish_overview(study, study.summaries.withColumn("token", counted("token")))
+
+    assert rows(overview) == [
+        ("001", "tA", 2, DAY, january(25)),
+        ("001", "tB", 0, DAY, january(25)),
+        ("002", None, 0, None, None),
+    ]
+    assert reads.value == len(lines)
+
+
 def test_the_dated_hours_equal_the_handoff_without_reading_it(make_study, monkeypatch):
     monkeypatch.setattr(history, "write_table", write := Mock(wraps=history.write_table))
     study = make_study(
